@@ -1,0 +1,156 @@
+"""Hierarchies and dependency graphs of any depth, cycles included.
+
+Every pass doubles the distance that has been covered, so paths of length d take about log2(d)
+passes. A pass is a few joins over the nodes that are still undecided. It is written to the shared
+folder, which cuts the lineage, and the counts that end the loop are taken during that write.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shiptally.operators.frames import stack
+from shiptally.sources.scratch import materialize_measuring
+
+
+def find_roots(nodes: DataFrame) -> DataFrame:
+    """(id, root_id, depth) of each (id, parent_id); both are null on a cycle and below one.
+
+    A root is a node whose `parent_id` is null or names no node.
+    """
+    parents = nodes.selectExpr("id AS sought", "true AS found")
+    state = (
+        nodes.withColumn("sought", F.coalesce("parent_id", "id"))
+        .join(parents, "sought", "left")
+        .withColumn("settled", F.expr("parent_id IS NULL OR found IS NULL"))
+        .selectExpr("id", "IF(settled, id, parent_id) AS up", "IF(settled, 0L, 1L) AS depth", "settled")
+    )
+    finished = []
+    while True:
+        state, seen = materialize_measuring(state, nodes=F.count("*"), settled=F.count_if("settled"))
+        finished.append(state.where("settled"))
+        undecided = state.where("NOT settled")
+        # Depths have no gaps, so once a pass settles nothing, only cycles are left.
+        if seen["settled"] in (0, seen["nodes"]):
+            rooted = stack(finished).selectExpr("id", "up AS root_id", "CAST(depth AS INT) AS depth")
+            return stack([rooted, undecided.select("id")])
+        above = stack([*finished[:-1], state]).selectExpr("id AS up", "struct(*) AS above")
+        state = undecided.join(above, "up").selectExpr(
+            "id", "above.up", "depth + above.depth AS depth", "above.settled"
+        )
+
+
+def subtree_sums(nodes: DataFrame, measures: list[str]) -> DataFrame:
+    """Each (id, parent_id)'s non-null `measures`, summed over itself and all nodes below it.
+
+    After k passes a node holds the sums of the nodes fewer than 2**k steps below it and points
+    `up` 2**k steps; in the next pass it hands its sums to that node. No (ancestor, descendant)
+    pairs are formed, and the children of a hot parent are added up before the shuffle.
+
+    On a cycle sums keep going in circles. Its nodes end up as the only ones that still receive
+    any, and each is then given the total of all nodes that lead into the cycle.
+    """
+    sums = [F.sum(measure).alias(measure) for measure in measures]
+    active = nodes.select(
+        "id",
+        F.col("parent_id").alias("up"),
+        F.col("id").alias("least_id"),
+        F.struct(*measures).alias("own"),
+        *measures,
+    )
+    finished, receivers = [], None
+    while True:
+        handed = active.where("up IS NOT NULL").groupBy(F.col("up").alias("id"))
+        handed = handed.agg(F.struct(F.min("least_id").alias("least_id"), *sums).alias("handed"))
+        state = (
+            active.join(handed, "id", "left")
+            .withColumn("sought", F.coalesce("up", "id"))
+            .join(active.selectExpr("id AS sought", "up AS further"), "sought", "left")
+            .selectExpr(
+                "id",
+                "further AS up",
+                "least(least_id, handed.least_id) AS least_id",
+                "own",
+                *(f"{m} + coalesce(handed.{m}, 0) AS {m}" for m in measures),
+                "handed IS NOT NULL AS received",
+                "handed.least_id < least_id AS relabelled",
+            )
+        )
+        state, seen = materialize_measuring(
+            state, receivers=F.count_if("received"), relabelled=F.count_if("relabelled")
+        )
+        if seen["receivers"] == 0:
+            return stack([*finished, state]).select("id", *measures)
+        if seen["receivers"] == receivers and not seen["relabelled"]:
+            break
+        receivers = seen["receivers"]
+        finished.append(state.where("NOT received AND up IS NULL"))
+        active = state.where("received OR up IS NOT NULL")
+
+    on_cycles = state.where("received").select("id", "least_id")
+    leading_in = state.selectExpr("up AS id", "own.*").groupBy("id").agg(*sums)
+    per_cycle = leading_in.join(on_cycles, "id").groupBy("least_id").agg(*sums)
+    parts = [*finished, state.where("NOT received"), on_cycles.join(per_cycle, "least_id")]
+    return stack(parts).select("id", *measures)
+
+
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """(source, target, distance) for all that each source reaches over distinct `edges`.
+
+    A shortest path longer than 2**k starts with a shortest path of exactly 2**k edges, so only
+    those are extended. Further columns of an edge describe its target and are carried along.
+    """
+    carried = edges.drop("source", "target").columns
+    found, longest = [], 1
+    paths = edges.withColumn("distance", F.lit(1))
+    while True:
+        paths, seen = materialize_measuring(paths, longest=F.max("distance"))
+        found.append(paths)
+        known = stack(found)
+        if seen["longest"] != longest:
+            return known
+        heads = paths.where(f"distance = {longest} AND source != target")
+        paths = (
+            heads.selectExpr("source", "target AS via")
+            .join(known.withColumnRenamed("source", "via"), "via")
+            .groupBy("source", "target", *carried)
+            .agg((F.min("distance") + longest).alias("distance"))
+            .join(known, ["source", "target"], "left_anti")
+        )
+        longest *= 2
+
+
+def reach(edges: DataFrame) -> DataFrame:
+    """For each source of distinct (source, target, flagged) edges, what it reaches.
+
+    Gives the number of other nodes `reached`, how many of them are `flagged`, the distance to the
+    `farthest`, and whether the source is `cyclic`. Exact counts need the reached sets, because
+    branches can meet again. A node with a single way out and no way in needs none of its own: it
+    adds one to its target's figures, so the many nodes that lead to one hub share the hub's set.
+    """
+    outward = edges.groupBy("source").agg(F.count("*").alias("ways_out"))
+    tips = outward.where("ways_out = 1").join(
+        edges.selectExpr("target AS source").distinct(), "source", "left_anti"
+    )
+    other = F.col("source") != F.col("target")
+    inner = (
+        shortest_paths(edges.join(tips, "source", "left_anti"))
+        .groupBy("source")
+        .agg(
+            F.count_if(other).alias("reached"),
+            F.count_if(other & F.col("flagged")).alias("flagged"),
+            F.max(F.when(other, F.col("distance")).otherwise(0)).alias("farthest"),
+            F.bool_or(~other).alias("cyclic"),
+        )
+    )
+    outer = (
+        edges.join(tips, "source", "left_semi")
+        .join(inner.selectExpr("source AS target", "struct(*) AS next"), "target", "left")
+        .selectExpr(
+            "source",
+            "coalesce(next.reached, 0) + 1 AS reached",
+            "coalesce(next.flagged, 0) + CAST(flagged AS INT) AS flagged",
+            "coalesce(next.farthest, 0) + 1 AS farthest",
+            "false AS cyclic",
+        )
+    )
+    return inner.unionByName(outer)

@@ -40,15 +40,18 @@ def _visits(as_of: datetime) -> str:
         place + 1 = size(entries) AS is_last))"""
 
 
-def stage_totals(tasks: DataFrame, as_of: datetime) -> DataFrame:
-    """One row per task and visited stage, with the task's columns other than `status_changelog`."""
+def stage_totals(tasks: DataFrame, as_of: datetime, keep_empty: bool = False) -> DataFrame:
+    """One row per task and visited stage, with the task's columns other than `status_changelog`.
+
+    With `keep_empty`, a task that visited no stage gets one row of 0 visits.
+    """
     carried = tasks.drop("status_changelog").columns
     return (
         tasks.selectExpr(*carried, _ENTRIES)
-        .selectExpr(*carried, f"inline({_visits(as_of)})")
+        .selectExpr(*carried, f"{'inline_outer' if keep_empty else 'inline'}({_visits(as_of)})")
         .groupBy(*carried, *STAGE)
         .agg(
-            F.count("*").alias("visits"),
+            F.count("is_last").alias("visits"),
             F.try_sum("ms").alias("duration_ms"),
             F.bool_or("is_last").alias("is_current"),
         )
@@ -155,7 +158,7 @@ def task_stage_pivot(
         _tasks(spark, data, origin)
         .where(f"{FINISHED} OR exists(status_changelog, entry -> entry.changed_at IS NOT NULL)")
         .selectExpr("id", f"{FINISHED} AS finished", _ENTRIES)
-        .selectExpr("id", "finished", f"{_visits(as_of)} AS visits")
+        .selectExpr("id", "finished", f"coalesce({_visits(as_of)}, array()) AS visits")
         .selectExpr("id", *totals)
     )
 

@@ -7,7 +7,7 @@ however late or often that input arrives.
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiptally.model import load_tiers
@@ -20,7 +20,7 @@ from shiptally.plans.ingest.endpoints import (
     delete_endpoint,
     endpoints_writing,
 )
-from shiptally.plans.ingest.validation import POST_POSITION, judge_posts, valid_posts
+from shiptally.plans.ingest.validation import POST_POSITION, judge_posts
 from shiptally.session import concurrently
 from shiptally.sources import Commit, Store
 
@@ -29,17 +29,23 @@ def quarantine_of(journal: str) -> str:
     return f"{journal}_quarantine"
 
 
+def received_near(feed: DataFrame, margin_micros: int = 0) -> Column:
+    """Filter for the span of a batch's `received_at`, as literals that a scan can push down."""
+    micros = F.unix_micros("received_at")
+    span = feed.agg(F.min(micros) - margin_micros, F.max(micros) + margin_micros).first()
+    return F.col("received_at").between(*(F.timestamp_micros(F.lit(end or 0)) for end in span))
+
+
 def unseen(store: Store, journal: str, feed: DataFrame, id_column: str) -> DataFrame:
     """One copy of each row of the feed that is in neither the journal nor its quarantine."""
     fresh = feed.dropDuplicates([id_column])
     if not store.has_written(journal):
         return fresh
-    # A copy has the time of its original, so only that stretch of the history needs reading.
-    span = feed.selectExpr("unix_micros(min(received_at))", "unix_micros(max(received_at))").first()
     seen = store.read_together(
         [journal, quarantine_of(journal)], {id_column: "bigint", "received_at": "timestamp"}
-    ).where(F.col("received_at").between(*(F.timestamp_micros(F.lit(end)) for end in span)))
-    return fresh.join(seen, id_column, "left_anti")
+    )
+    # A copy has the time of its original, so only that stretch of the history needs reading.
+    return fresh.join(seen.where(received_near(feed)), id_column, "left_anti")
 
 
 def write_journal(
@@ -101,13 +107,12 @@ def replay_posts(commit: Commit, posts: DataFrame, journal: str, models: Collect
     The table `<journal>_deletes` tells how many rows each delete removed. A delete is final, so
     unlike upserts, it is put in order only among the posts of one call.
     """
-    writing = endpoints_writing(*models)
-    wanted = F.col("endpoint").isin(*writing, *map(delete_endpoint, models))
+    wanted = F.col("endpoint").isin(*endpoints_writing(*models), *map(delete_endpoint, models))
     accepted = _admit(commit, journal, posts.where(wanted))
     called = {row.endpoint for row in accepted.select("endpoint").distinct().collect()}
 
     def apply(model: str) -> DataFrame:
-        changes = fan_out(model, [(accepted, _writes(writing))])
+        changes = posted_changes(accepted, model)
         calls = accepted.where(F.col("endpoint") == delete_endpoint(model)).selectExpr(
             "post_id", "position", "endpoint", "variables['data_origin'] AS origin"
         )
@@ -128,10 +133,9 @@ def replay_posts(commit: Commit, posts: DataFrame, journal: str, models: Collect
     )
 
 
-def posted_model(posts: DataFrame, model: str, endpoints: Collection[str] = ()) -> DataFrame:
-    """What the posts would make of one model in an empty store, without writing anything."""
-    endpoints = endpoints or endpoints_writing(model)
-    return fan_out(model, [(valid_posts(posts, endpoints), _writes(endpoints))]).applied_to(None)
+def posted_changes(valid_posts: DataFrame, model: str) -> Changes:
+    """The changes that validated posts make to one model."""
+    return fan_out(model, [(valid_posts, _writes(endpoints_writing(model)))])
 
 
 def _admit(commit: Commit, journal: str, posts: DataFrame) -> DataFrame:

@@ -80,10 +80,10 @@ class Store(Models):
         """A job's record of its progress, as last committed."""
         return self.state["marks"].get(name, default)
 
-    def live_paths(self) -> list[str]:
-        """All that this version reads under `data/`; a retention job may remove the rest."""
-        tables = self.state["tables"].values()
-        return sorted(self.folder / f"data/{path}" for table in tables for path in table["paths"])
+    def paths(self, *tables: str) -> list[str]:
+        """The folders and files of some tables, or of all; retention may remove the rest of `data/`."""
+        entries = [self.state["tables"][table] for table in tables or self.state["tables"]]
+        return [self.folder / f"data/{path}" for entry in entries for path in entry["paths"]]
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
