@@ -49,7 +49,13 @@ def is_object(value: str) -> str:
 
 
 def as_string(value: str) -> str:
-    return _if_typed(value, "STRING")
+    """Only a string casts to BINARY, so this checks the type and takes the text in one step."""
+    return f"CAST(try_cast({value} AS BINARY) AS STRING)"
+
+
+def string_members(value: str) -> str:
+    """An object as a map of its members' texts, null for those that are not strings."""
+    return f"CAST(try_cast({value} AS MAP<STRING, BINARY>) AS MAP<STRING, STRING>)"
 
 
 def as_boolean(value: str) -> str:
@@ -75,9 +81,12 @@ def as_rounded_int(value: str) -> str:
 
 
 def as_timestamp(value: str) -> str:
-    """An ISO 8601 string naming a real instant, with seconds and an offset or `Z`."""
-    text = f"try_cast({value} AS STRING)"
-    return f"IF({text} RLIKE r'{_INSTANT}', try_cast({text} AS TIMESTAMP), NULL)"
+    return instant(as_string(value))
+
+
+def instant(text: str) -> str:
+    """ISO 8601 text as a timestamp, if it names a real time with seconds and an offset or `Z`."""
+    return f"try_cast(regexp_extract({text}, r'{_INSTANT}', 0) AS TIMESTAMP)"
 
 
 def as_epoch_seconds(value: str) -> str:
@@ -85,8 +94,8 @@ def as_epoch_seconds(value: str) -> str:
 
 
 def as_enum(value: str) -> str:
-    """`{category, detail}` as a struct; what is absent reads as null."""
-    return enum(member_text(value, "category"), member_text(value, "detail"))
+    """`{category, detail}` as a struct of texts; null unless the value is an object."""
+    return f"try_cast({value} AS STRUCT<category: STRING, detail: STRING>)"
 
 
 def enum(category: str, detail: str = "CAST(NULL AS STRING)") -> str:
@@ -107,8 +116,8 @@ def serialize(value: str) -> str:
     return let("compact", f"to_json({value})", body)
 
 
-def canonical(compact_text: str) -> str:
-    """The one spelling of compact JSON text that ids use: `{"detail": "x", "category": "y"}`.
+def canonical(value: str) -> str:
+    """The one spelling of a JSON value that ids use: `{"detail": "x", "category": "y"}`.
 
     Members are ordered by the length of their name, then its bytes, at every depth. A variant
     keeps members in name order, so each name gets that sort key as a prefix, the text is parsed
@@ -117,7 +126,7 @@ def canonical(compact_text: str) -> str:
     name = "CAST(parse_json(left(token, length(token) - 1)) AS STRING)"
     sort_key = f"lpad(CAST(octet_length({name}) AS STRING), 9, '0'), hex({name})"
     prefixed = _rewrite_tokens(
-        compact_text, f"""concat('"', {sort_key}, ' ', substr(token, 2))""", "token"
+        f"to_json({value})", f"""concat('"', {sort_key}, ' ', substr(token, 2))""", "token"
     )
     return _rewrite_tokens(
         serialize(f"try_parse_json({prefixed})"),

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shiptally.functions.times import MINUTE
 from shiptally.operators.asof import as_of_join
 from shiptally.operators.fanout import Changes
-from shiptally.operators.frames import stack
-from shiptally.sources.scratch import materialize_measuring
+from shiptally.operators.frames import splittable, stack
+from shiptally.sources.scratch import materialize, materialize_measuring
 
 
 def replay(
@@ -35,8 +35,8 @@ def replay(
         found.append(removals)
         if seen["count"]:
             last = removals.groupBy("id").agg(F.max("removed_at").alias("removed_at"))
-            rows = rows.join(last, "id", "left").where("removed_at IS NULL OR position > removed_at")
-            rows = rows.drop("removed_at")
+            rows = rows.join(splittable(last), "id", "left")
+            rows = rows.where("removed_at IS NULL OR position > removed_at").drop("removed_at")
             stored = None if stored is None else stored.join(last, "id", "left_anti")
         if not (seen["count"] and has_stubs):
             return replace(changes, rows=rows).applied_to(stored), stack(found)
@@ -66,10 +66,10 @@ def _removals(
         )
         return matched.withColumn(name, F.col("match.position")).drop("match")
 
-    first_deletes = deletes.groupBy("origin").agg(F.min("position").alias("removed_at"))
+    first_deletes = splittable(deletes.groupBy("origin").agg(F.min("position").alias("removed_at")))
     at_risk = given.join(first_deletes, "origin", "left_semi")
     doomed = following(at_risk, deletes, "origin", "removed_at").where("removed_at IS NOT NULL")
-    cases = [following(doomed, settings, "id", "moved_at")]
+    cases = [following(materialize(doomed), settings, "id", "moved_at")]
     if stored is not None:
         first_moves = settings.groupBy("id").agg(F.min("position").alias("moved_at"))
         held = stored.select("id", "origin").join(first_deletes, "origin")

@@ -22,6 +22,26 @@ def evaluated_once(frame: DataFrame) -> DataFrame:
     return frame.selectExpr("inline(array(struct(*)))")
 
 
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own key in which the other side may have a hot key.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. Hiding
+    that the aggregate is partitioned by the key already gives it one.
+    """
+    return evaluated_once(aggregate)
+
+
+def having_keys_of(frame: DataFrame, other: DataFrame, *key: str) -> DataFrame:
+    """The rows whose key occurs in `other`, which is reduced first in case one key is hot there."""
+    return frame.join(other.select(*key).distinct(), list(key), "left_semi")
+
+
+def left_join_many(frame: DataFrame, many: DataFrame, key: str) -> DataFrame:
+    """A left join to a side with a hot key, which Spark can split only in an inner join."""
+    alone = frame.join(many.select(key).distinct(), key, "left_anti")
+    return stack([frame.join(many, key), alone])
+
+
 def newest_per_key(frame: DataFrame, key: list[str], order: list[str], *also: Column) -> DataFrame:
     """The row of each key that is greatest by `order`, with further aggregates over the key.
 

@@ -8,8 +8,8 @@ folder, which cuts the lineage, and the counts that end the loop are taken durin
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiptally.operators.frames import stack
-from shiptally.sources.scratch import materialize_measuring
+from shiptally.operators.frames import splittable, stack
+from shiptally.sources.scratch import materialize, materialize_measuring
 
 
 def find_roots(nodes: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def subtree_sums(nodes: DataFrame, measures: list[str]) -> DataFrame:
 
     on_cycles = state.where("received").select("id", "least_id")
     leading_in = state.selectExpr("up AS id", "own.*").groupBy("id").agg(*sums)
-    per_cycle = leading_in.join(on_cycles, "id").groupBy("least_id").agg(*sums)
+    per_cycle = splittable(leading_in.join(on_cycles, "id").groupBy("least_id").agg(*sums))
     parts = [*finished, state.where("NOT received"), on_cycles.join(per_cycle, "least_id")]
     return stack(parts).select("id", *measures)
 
@@ -132,7 +132,7 @@ def reach(edges: DataFrame) -> DataFrame:
         edges.selectExpr("target AS source").distinct(), "source", "left_anti"
     )
     other = F.col("source") != F.col("target")
-    inner = (
+    inner = materialize(
         shortest_paths(edges.join(tips, "source", "left_anti"))
         .groupBy("source")
         .agg(

@@ -123,10 +123,5 @@ def with_stem(frame: DataFrame, word: str) -> DataFrame:
     return rows.selectExpr(*frame.columns, "coalesce(exception, replace(stem, 'Y', 'y')) AS stem")
 
 
-def shared_start(stem: str) -> str:
-    """What every word with this stem begins with: stemming rewrites at most its last two letters."""
-    return stem[: max(1, len(stem) - 2)]
-
-
 def _as_map(table: dict[str, str]) -> str:
     return f"map({', '.join(f'{key!r}, {value!r}' for key, value in table.items())})"

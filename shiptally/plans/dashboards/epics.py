@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shiptally.functions.text import Choice, chosen, differs, not_empty
 from shiptally.functions.times import week_of
-from shiptally.operators.frames import stack
+from shiptally.operators.frames import left_join_many, stack
 from shiptally.operators.relations import look_up
 from shiptally.sources import Models, Source, open_models
 
@@ -125,7 +125,7 @@ def epic_list(
     )
     twins = models["tms_Task"].selectExpr("id AS task_id", "uid", "status_changed_at")
     return (
-        listed.join(twins, "uid", "left")
+        left_join_many(listed, twins, "uid")
         .select("epic_id", "task_id", *listed.columns[1:], "status_changed_at")
         .orderBy(F.desc_nulls_first("status_changed_at"), "epic_id", "task_id")
     )

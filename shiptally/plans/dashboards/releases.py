@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shiptally.functions.text import Choice, chosen, is_set
 from shiptally.functions.times import Days, utc_date
+from shiptally.operators.frames import having_keys_of, stack
 from shiptally.operators.relations import linked, look_up
 from shiptally.plans.dashboards.epics import TRACKER
 from shiptally.sources import Models, Source, open_models
@@ -18,7 +19,7 @@ def released_tasks(models: Models, board: Choice, released: Days | None) -> Data
     tasks = done.select(F.col("id").alias("task_id"), "epic_id")
     if is_set(board):
         on_board = linked(models, "tms_TaskBoardRelationship", "board_id", chosen("name", board))
-        tasks = tasks.join(on_board, "task_id", "left_semi")
+        tasks = having_keys_of(tasks, on_board, "task_id")
     releases = models["tms_Release"]
     if released:
         releases = releases.where(released.contain("released_at"))
@@ -38,9 +39,9 @@ def release_summary(
     """Done tasks per release, and the known users who were assigned to them."""
     models = open_models(spark, data)
     assigned = linked(models, "tms_TaskAssignment", "assignee_id").select("task_id", "assignee_id")
+    tasks = released_tasks(models, board, released).select(*RELEASE, "task_id")
     return (
-        released_tasks(models, board, released)
-        .join(assigned, "task_id", "left")
+        stack([tasks, tasks.join(assigned, "task_id").drop("task_id")])
         .groupBy(*RELEASE)
         .agg(
             F.count_distinct("task_id").alias("done_tasks"),

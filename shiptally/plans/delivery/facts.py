@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiptally.functions.times import HOUR, micros_between
+from shiptally.operators.frames import splittable
 from shiptally.operators.relations import look_up
 from shiptally.sources import Models
 
@@ -45,12 +46,12 @@ def lead_times(models: Models, how: str) -> DataFrame:
     )
     per_commit = (
         models["cicd_ArtifactCommitAssociation"]
-        .join(per_artifact, "artifact_id")
+        .join(splittable(per_artifact), "artifact_id")
         .groupBy(F.col("commit_id").alias("merge_commit_id"))
         .agg(F.min("first").alias("first"))
     )
     merged = models["vcs_PullRequest"].where("merged_at IS NOT NULL")
-    return merged.join(per_commit, "merge_commit_id", how).select(
+    return merged.join(splittable(per_commit), "merge_commit_id", how).select(
         F.col("id").alias("pull_request_id"),
         F.col("first.id").alias("deployment_id"),
         "first.application_id",

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from shiptally.functions import json
 from shiptally.functions.keys import entity_key
+from shiptally.model.spec import ENUM
 from shiptally.operators.fanout import FanOut
 
 NO_ORIGIN = "NULL"
@@ -23,6 +24,10 @@ class Variable:
     type: str
     required: bool
 
+    @property
+    def is_text(self) -> bool:
+        return self.type in ("string", "timestamp")
+
 
 class Endpoint(FanOut):
     """The variables and writes of one endpoint. A name ending in `?` is an optional variable."""
@@ -34,26 +39,29 @@ class Endpoint(FanOut):
     def require_origin(self) -> None:
         self.text("data_origin")
 
-    def text(self, name: str, type: str = "string") -> str:
-        """SQL for a variable's text in a validated post."""
-        variable = Variable(name.removesuffix("?"), type, required=not name.endswith("?"))
-        self.variables[variable.name] = variable
-        return f"variables['{variable.name}']"
+    def text(self, name: str) -> str:
+        """SQL for a string variable of a validated post; the other readers work alike."""
+        return self._declare(name, "string")
 
     def texts(self, prefix: str, names: str) -> list[str]:
         return [self.text(f"{prefix}_{name}") for name in names.split()]
 
     def typed(self, name: str, sql_type: str) -> str:
-        return f"try_cast({self.text(name, sql_type)} AS {sql_type})"
+        return f"try_cast({self._declare(name, sql_type)} AS {sql_type})"
 
     def time(self, name: str) -> str:
         return self.typed(name, "timestamp")
 
     def json(self, name: str) -> str:
-        return f"try_parse_json({self.text(name, 'json')})"
+        return self._declare(name, "json")
 
     def enum(self, name: str) -> str:
-        return f"IF({self.text(name, 'json')} IS NULL, NULL, {json.as_enum(self.json(name))})"
+        return json.as_enum(self.json(name))
+
+    def _declare(self, name: str, json_type: str) -> str:
+        variable = Variable(name.removesuffix("?"), json_type, required=not name.endswith("?"))
+        self.variables[variable.name] = variable
+        return f"{'texts' if variable.is_text else 'variants'}['{variable.name}']"
 
 
 ENDPOINTS: dict[str, Endpoint] = {}
@@ -179,10 +187,10 @@ def ims_incident_application_impact(post: Endpoint) -> None:
 
 def changelog(post: Endpoint) -> str:
     """A task post's typed changelog: null unless it is an array, and as long as that array."""
-    entries = f"try_cast({post.json('data_task_status_changelog')} AS ARRAY<VARIANT>)"
-    status = json.as_enum(json.member("entry", "status"))
-    changed_at = json.as_bigint(json.member("entry", "changedAt"))
-    return f"transform({entries}, entry -> struct({status} AS status, {changed_at} AS changed_at))"
+    sent = post.json("data_task_status_changelog")
+    entries = f"try_cast({sent} AS ARRAY<STRUCT<status: {ENUM}, changedAt: VARIANT>>)"
+    entry = f"struct(entry.status AS status, {json.as_bigint('entry.changedAt')} AS changed_at)"
+    return f"transform({entries}, entry -> {entry})"
 
 
 @endpoint
@@ -253,7 +261,7 @@ def seat_key(post: Endpoint) -> dict[str, str]:
     return {
         "user_id": post.stub("vcs_User", *user, origin=NO_ORIGIN),
         "organization_id": post.stub("vcs_Organization", *organization, origin=NO_ORIGIN),
-        "tool": json.canonical(post.text("data_tool", "json")),
+        "tool": json.canonical(post.json("data_tool")),
     }
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shiptally.functions.json import enum
 from shiptally.model.spec import ENUM
-from shiptally.operators.fanout import FanOut, Write
+from shiptally.operators.fanout import FanOut, Write, fan_out
 from shiptally.operators.upsert import position
 from shiptally.plans.ingest.loading import unseen, upsert_models, write_journal
 from shiptally.sources import Commit, Export, open_store
@@ -119,7 +119,7 @@ def load_events(commit: Commit, events: DataFrame, kind: EventKind) -> None:
     fresh = unseen(commit.store, journal, events.where(F.col("kind") == kind.kind), "event_id")
     accepted = write_journal(commit, journal, fresh.selectExpr("*", kind.verdict))
     placed = accepted.selectExpr("*", position("received_at", "event_id"))
-    upsert_models(commit, kind.models, [(placed, kind.writes)])
+    upsert_models(commit, kind.models, lambda model: fan_out(model, [(placed, kind.writes)]))
 
 
 def ingest_ci_events(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -5,16 +5,18 @@ either all of a batch or none of it, and tells new input from old by the ids it
 however late or often that input arrives.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiptally.model import load_tiers
 from shiptally.operators.deletes import replay
-from shiptally.operators.fanout import Changes, Mapped, Write, fan_out
-from shiptally.operators.frames import stack
+from shiptally.operators.fanout import Changes, fan_out
+from shiptally.operators.frames import having_keys_of, stack
 from shiptally.plans.ingest.endpoints import (
+    DELETE_PREFIX,
     ENDPOINTS,
     POSTED_MODELS,
     delete_endpoint,
@@ -49,14 +51,18 @@ def unseen(store: Store, journal: str, feed: DataFrame, id_column: str) -> DataF
 
 
 def write_journal(
-    commit: Commit, journal: str, judged: DataFrame, rejected_only: Collection[str] = ()
+    commit: Commit,
+    journal: str,
+    judged: DataFrame,
+    rejected_only: Collection[str] = (),
+    sorted_by: Collection[str] = (),
 ) -> DataFrame:
     """Append rows to the journal or its quarantine by their `verdict`; return the valid ones."""
     valid = F.col("verdict") == "valid"
     routed = judged.withColumns(
         {"table": F.when(valid, journal).otherwise(quarantine_of(journal))}
         | {column: F.when(~valid, F.col(column)) for column in rejected_only}
-    )
+    ).sortWithinPartitions("table", *sorted_by)
     columns = dict(judged.dtypes)
     kept = {name: kind for name, kind in columns.items() if name not in ("verdict", *rejected_only)}
     return commit.append_split(routed, {journal: kept, quarantine_of(journal): columns})(journal)
@@ -66,20 +72,17 @@ def merge_changes(commit: Commit, changes: Changes) -> None:
     """Upsert into a model's table, rewriting only the files that hold a changed id."""
     table = changes.model.name
     if commit.store.has_written(table):
-        commit.rewrite(
-            table, lambda rows: rows.join(changes.rows, "id", "left_semi"), changes.applied_to
-        )
+        commit.rewrite(table, lambda rows: having_keys_of(rows, changes.rows, "id"), changes.applied_to)
     else:
         commit.replace(table, changes.applied_to(commit.store.stored(table)))
 
 
-def upsert_models(commit: Commit, models: Collection[str], batches: Sequence[Mapped]) -> None:
-    """Apply events to several models, starting with the parents."""
-    concurrently(
-        commit.store.spark,
-        lambda model: merge_changes(commit, fan_out(model, batches)),
-        [model for tier in load_tiers(models) for model in tier],
-    )
+def upsert_models(
+    commit: Commit, models: Collection[str], changes_to: Callable[[str], Changes]
+) -> None:
+    """Apply a batch's changes to several models, starting with the parents."""
+    in_order = [model for tier in load_tiers(models) for model in tier]
+    concurrently(commit.store.spark, lambda model: merge_changes(commit, changes_to(model)), in_order)
 
 
 def load_posts(
@@ -98,7 +101,7 @@ def load_posts(
         endpoints = endpoints or endpoints_writing(*models)
         posts = posts.where(F.col("endpoint").isin(*endpoints))
     accepted = _admit(commit, journal, posts)
-    upsert_models(commit, models or POSTED_MODELS, [(accepted, _writes(endpoints or ENDPOINTS))])
+    upsert_models(commit, models or POSTED_MODELS, partial(posted_changes, accepted))
 
 
 def replay_posts(commit: Commit, posts: DataFrame, journal: str, models: Collection[str]) -> None:
@@ -109,24 +112,24 @@ def replay_posts(commit: Commit, posts: DataFrame, journal: str, models: Collect
     """
     wanted = F.col("endpoint").isin(*endpoints_writing(*models), *map(delete_endpoint, models))
     accepted = _admit(commit, journal, posts.where(wanted))
-    called = {row.endpoint for row in accepted.select("endpoint").distinct().collect()}
-
-    def apply(model: str) -> DataFrame:
-        changes = posted_changes(accepted, model)
-        calls = accepted.where(F.col("endpoint") == delete_endpoint(model)).selectExpr(
-            "post_id", "position", "endpoint", "variables['data_origin'] AS origin"
-        )
-        if delete_endpoint(model) not in called:
+    calls = accepted.where(F.col("endpoint").startswith(DELETE_PREFIX)).selectExpr(
+        "post_id", "position", "endpoint", "texts['data_origin'] AS origin"
+    )
+    called = {row.endpoint for row in calls.select("endpoint").distinct().collect()}
+    removals = [calls.limit(0).select("position")]
+
+    def apply(model: str) -> None:
+        changes, endpoint = posted_changes(accepted, model), delete_endpoint(model)
+        if endpoint not in called:
             merge_changes(commit, changes)
-            return calls.limit(0).withColumn("count", F.lit(0).cast("bigint"))
-        table, removals = replay(
-            commit.store.stored(model), changes, calls.select("origin", "position")
-        )
+            return
+        deletes = calls.where(F.col("endpoint") == endpoint).select("origin", "position")
+        table, removed = replay(commit.store.stored(model), changes, deletes)
         commit.replace(model, table)
-        removed = removals.groupBy(F.col("removed_at").alias("position")).count()
-        return calls.join(removed, "position", "left")
+        removals.append(removed.selectExpr("removed_at AS position"))
 
-    report = stack(concurrently(commit.store.spark, apply, models))
+    concurrently(commit.store.spark, apply, models)
+    report = calls.join(stack(removals).groupBy("position").count(), "position", "left")
     commit.append(
         f"{journal}_deletes",
         report.selectExpr("post_id", "endpoint", "origin", "coalesce(count, 0) AS rows_removed"),
@@ -135,14 +138,13 @@ def replay_posts(commit: Commit, posts: DataFrame, journal: str, models: Collect
 
 def posted_changes(valid_posts: DataFrame, model: str) -> Changes:
     """The changes that validated posts make to one model."""
-    return fan_out(model, [(valid_posts, _writes(endpoints_writing(model)))])
+    endpoints = endpoints_writing(model)
+    writes = [write for name in endpoints for write in ENDPOINTS[name].writes]
+    return fan_out(model, [(valid_posts.where(F.col("endpoint").isin(endpoints)), writes)])
 
 
 def _admit(commit: Commit, journal: str, posts: DataFrame) -> DataFrame:
+    """The journal is sorted by endpoint, so each model's scan skips the posts it has no use for."""
     judged = judge_posts(unseen(commit.store, journal, posts, "post_id"))
-    accepted = write_journal(commit, journal, judged, rejected_only=["body", "at_fault"])
+    accepted = write_journal(commit, journal, judged, ["body", "at_fault"], sorted_by=["endpoint"])
     return accepted.selectExpr("*", POST_POSITION)
-
-
-def _writes(endpoints: Collection[str]) -> list[Write]:
-    return [write for name in endpoints for write in ENDPOINTS[name].writes]

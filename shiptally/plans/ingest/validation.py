@@ -1,10 +1,10 @@
 """Judging each post against the variables that its endpoint declares."""
 
-import json as json_text
 from collections.abc import Collection
 from dataclasses import asdict
+from json import dumps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiptally.functions import json
@@ -14,38 +14,35 @@ from shiptally.plans.ingest.endpoints import DELETE_PREFIX, ENDPOINTS, Endpoint
 
 POST_POSITION = position("received_at", "post_id")
 
+_TEXT, _MEMBER = "texts[variable.name]", "members[variable.name]"
+_ABSENT = f"({_MEMBER} IS NULL OR is_variant_null({_MEMBER}))"
+_UNREADABLE = f"""CASE variable.type
+    WHEN 'string' THEN {_TEXT} IS NULL
+    WHEN 'timestamp' THEN {json.instant(_TEXT)} IS NULL
+    WHEN 'json' THEN {_ABSENT}
+    WHEN 'int' THEN {json.as_int(_MEMBER)} IS NULL
+    WHEN 'double' THEN {json.as_number(_MEMBER)} IS NULL
+    WHEN 'boolean' THEN {json.as_boolean(_MEMBER)} IS NULL END"""
+
 
 def judge_posts(posts: DataFrame) -> DataFrame:
-    """Add a `verdict`, the names of the variables at fault, and the text of all `variables`.
+    """Add a `verdict`, the names of the variables `at_fault`, and the variables themselves.
 
-    The declarations are looked up per row as data, so the plan is the same size for one endpoint
-    as for all, and a body is parsed once and checked for its own endpoint's variables only.
+    Those that are JSON strings are in the map `texts`, and the others in the map `variants`.
     """
     json.allow_repeated_members(posts.sparkSession)
-    declarations = {
-        name: [asdict(endpoint.variables[variable]) for variable in sorted(endpoint.variables)]
-        for name, endpoint in (ENDPOINTS | {DELETE_PREFIX: Endpoint(DELETE_PREFIX)}).items()
-    }
-    declared = F.from_json(
-        F.lit(json_text.dumps(declarations)),
-        "map<string, array<struct<name: string, type: string, required: boolean>>>",
-    )[F.expr(f"IF(startswith(endpoint, '{DELETE_PREFIX}'), '{DELETE_PREFIX}', endpoint)")]
-    members = F.expr(json.parse("body", "MAP<STRING, VARIANT>"))
-    sent = "members[variable.name]"
     return (
-        posts.withColumns({"declared": declared, "members": members})
+        posts.withColumns({"declared": _declaration(), "document": F.expr(json.parse("body"))})
         .selectExpr(
             "*",
-            f"""transform(declared, variable -> named_struct(
-                    'name', variable.name,
-                    'required', variable.required,
-                    'present', {sent} IS NOT NULL AND NOT is_variant_null({sent}),
-                    'text', {_text_if_well_typed(sent, "variable.type")})) AS checked""",
+            "try_cast(document AS MAP<STRING, VARIANT>) AS members",
+            f"{json.string_members('document')} AS texts",
         )
+        .selectExpr("*", f"filter(declared.variables, variable -> {_UNREADABLE}) AS unread")
         .selectExpr(
             "*",
-            "filter(checked, v -> v.required AND NOT v.present).name AS missing",
-            "filter(checked, v -> v.present AND v.text IS NULL).name AS mistyped",
+            f"filter(unread, variable -> variable.required AND {_ABSENT}).name AS missing",
+            f"filter(unread, variable -> NOT {_ABSENT}).name AS mistyped",
         )
         .selectExpr(
             *posts.columns,
@@ -57,7 +54,9 @@ def judge_posts(posts: DataFrame) -> DataFrame:
             """CASE WHEN members IS NULL THEN NULL
                     WHEN size(missing) > 0 THEN array_join(missing, ',')
                     WHEN size(mistyped) > 0 THEN array_join(mistyped, ',') END AS at_fault""",
-            "map_from_arrays(checked.name, checked.text) AS variables",
+            "texts",
+            """map_from_arrays(declared.variants,
+                    transform(declared.variants, name -> members[name])) AS variants""",
         )
     )
 
@@ -65,15 +64,24 @@ def judge_posts(posts: DataFrame) -> DataFrame:
 def valid_posts(posts: DataFrame, endpoints: Collection[str]) -> DataFrame:
     """The valid posts to some endpoints, for readers to which a repeated post is harmless."""
     judged = judge_posts(posts.where(F.col("endpoint").isin(*endpoints)))
-    needed = judged.selectExpr(POST_POSITION, "endpoint", "variables", "verdict")
+    needed = judged.selectExpr(POST_POSITION, "endpoint", "texts", "variants", "verdict")
     return evaluated_once(needed).where("verdict = 'valid'").drop("verdict")
 
 
-def _text_if_well_typed(value: str, declared_type: str) -> str:
-    others = " ".join(
-        f"WHEN '{name}' THEN IF({json.READERS[name](value)} IS NULL, NULL, CAST({value} AS STRING))"
-        for name in ("timestamp", "int", "double", "boolean")
-    )
-    return f"""CASE {declared_type}
-        WHEN 'string' THEN {json.as_string(value)}
-        WHEN 'json' THEN IF(is_variant_null({value}), NULL, to_json({value})) {others} END"""
+def _declaration() -> Column:
+    """The variables of a post's endpoint, sorted by name; null if the endpoint is unknown.
+
+    They are looked up as data, so the plan is no larger for all endpoints than for one.
+    """
+    declarations = {
+        name: {
+            "variables": [asdict(variable) for _, variable in sorted(endpoint.variables.items())],
+            "variants": [v.name for v in endpoint.variables.values() if not v.is_text],
+        }
+        for name, endpoint in (ENDPOINTS | {DELETE_PREFIX: Endpoint(DELETE_PREFIX)}).items()
+    }
+    schema = """map<string, struct<
+        variables: array<struct<name: string, type: string, required: boolean>>,
+        variants: array<string>>>"""
+    listed_as = f"IF(startswith(endpoint, '{DELETE_PREFIX}'), '{DELETE_PREFIX}', endpoint)"
+    return F.from_json(F.lit(dumps(declarations)), schema)[F.expr(listed_as)]

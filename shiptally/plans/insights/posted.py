@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shiptally.functions import json
 from shiptally.functions.text import decimal_number
 from shiptally.functions.times import utc_date, week_of
+from shiptally.operators.frames import left_join_many, splittable
 from shiptally.operators.relations import look_up
 from shiptally.plans.ingest.endpoints import Endpoint, asked_key, endpoints_writing, seat_key
 from shiptally.plans.ingest.loading import posted_changes
@@ -27,8 +28,8 @@ def metric_series_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     definitions, values, tags = (posted_changes(posts, model).applied_to(None) for model in models)
     number = decimal_number("value")
     series = (
-        values.where("computed_at IS NOT NULL")
-        .join(tags.selectExpr("value_id AS id", "tag_id"), "id", "left")
+        left_join_many(values, tags.selectExpr("value_id AS id", "tag_id"), "id")
+        .where("computed_at IS NOT NULL")
         .groupBy("definition_id", "tag_id", utc_date("computed_at").alias("day"))
         .agg(
             F.count(number).alias("numbers"),
@@ -58,7 +59,7 @@ def survey_results(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = look_up(
         responses.groupBy(*asked, "text").count(),
         "question_id",
-        materialize(questions.applied_to(None).select("id", "response_type")),
+        splittable(questions.applied_to(None).select("id", "response_type")),
         "left",
         response_type="response_type.category",
     )
@@ -72,7 +73,7 @@ def survey_results(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     totals = answers.groupBy(*asked).agg(F.sum("responses").alias("total"))
-    return answers.join(totals, list(asked)).selectExpr(
+    return answers.join(splittable(totals), list(asked)).selectExpr(
         *asked, "answer", "response_type", "responses", "responses / total AS share", "mean_value"
     )
 

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiptally.operators.frames import overlay
+from shiptally.operators.frames import overlay, splittable
 from shiptally.operators.relations import linked, look_up, with_child_list, with_parent
 from shiptally.sources import Source, open_models
-from shiptally.sources.scratch import materialize
 
 
 def builds_with_ancestors(spark: SparkSession, data: Source) -> DataFrame:
@@ -56,7 +55,7 @@ def commit_lineage(spark: SparkSession, data: Source) -> DataFrame:
         "started_at": "started_at",
         "application_incidents": F.coalesce("incidents", F.lit(0)),
     }
-    deployments = models["cicd_Deployment"].join(materialize(applications), "application_id", "left")
+    deployments = models["cicd_Deployment"].join(splittable(applications), "application_id", "left")
     shipped = models["cicd_ArtifactDeployment"].select("artifact_id", "deployment_id")
     return (
         linked(models, "cicd_ArtifactCommitAssociation", "commit_id")

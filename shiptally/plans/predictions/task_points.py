@@ -20,9 +20,9 @@ from shiptally.sources import Commit, Store, open_store
 from shiptally.sources.scratch import materialize_measuring
 
 MODEL_FOLDER = "task_points/model"
-# Up to 4,096 features, MLlib solves the regression exactly in one pass over the examples.
-VOCABULARY_SIZE = 2048
-MIN_TASKS_PER_WORD = 5
+# With this few features, MLlib solves the regression exactly in one pass over the examples.
+VOCABULARY_SIZE = 1024
+MIN_SHARE_OF_TASKS = 0.002
 RIDGE_PENALTY = 3.0
 
 
@@ -50,7 +50,7 @@ def train(commit: Commit, sized_tasks: DataFrame) -> None:
         inputCol="tokens",
         outputCol="features",
         vocabSize=VOCABULARY_SIZE,
-        minDF=MIN_TASKS_PER_WORD if seen["tasks"] > VOCABULARY_SIZE else 1,
+        minDF=MIN_SHARE_OF_TASKS,
         binary=True,
     )
     regression = LinearRegression(

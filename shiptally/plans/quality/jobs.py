@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shiptally.functions.keys import register_key_function
 from shiptally.model import MODELS
-from shiptally.operators.frames import stack
+from shiptally.operators.frames import splittable, stack
 from shiptally.plans.quality.checks import unmatched
 from shiptally.sources import Export, Models, open_store
 from shiptally.sources.layout import CONTENTS, SHARED, STORED_TABLES
@@ -54,7 +54,7 @@ def _key_findings(keys: DataFrame) -> DataFrame:
     repeated = materialize(hashed.groupBy("hash").count().where("count > 1"))
     suspects = hashed.join(repeated, "hash", "left").where("count > 1 OR id != key")
     suspects = materialize(suspects.select("table_name", "id", "key"))
-    holders = suspects.groupBy("table_name", "key").count()
+    holders = splittable(suspects.groupBy("table_name", "key").count())
     judged = suspects.join(holders, ["table_name", "key"]).selectExpr(
         "table_name", "id", "key", "id != key AS mismatched", "count > 1 AS colliding"
     )

@@ -1,20 +1,23 @@
 """Word search over whole commit messages, with or without a stored index."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from json import dumps
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiptally.functions.text import terms
 from shiptally.operators.frames import evaluated_once
-from shiptally.operators.stemming import shared_start, with_stem
+from shiptally.operators.stemming import with_stem
 from shiptally.sources import Source, Store, open_models, open_store
 
 INDEX_TABLE = "commit_terms"
 SEARCHES = ("cache", "fix timeout", "Session TOKEN retry", "größe", "qqqq cache")
 ENGLISH_SEARCHES = ("caching", "fixing the timeouts", "retries of a session token", "migrated")
 
+Wanted = Mapping[str, list[str]]
+
 
 def commit_term_index(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store which commits hold each term, how often, and where first.
@@ -24,7 +27,9 @@ def commit_term_index(spark: SparkSession, data_dir: str, store_dir: str | None
     """
     store = open_store(spark, store_dir, start_from=data_dir)
     index = (
-        _occurrences(store["vcs_Commit"].repartition("id"))
+        store["vcs_Commit"]
+        .repartition("id")
+        .select(F.col("id").alias("commit_id"), F.posexplode(terms("message")).alias("place", "term"))
         .groupBy("term", "commit_id")
         .agg(F.count("*").alias("occurrences"), (F.min("place") + 1).alias("first_position"))
     )
@@ -35,20 +40,27 @@ def commit_term_index(spark: SparkSession, data_dir: str, store_dir: str | None
 
 def search_index(store: Store, searches: Sequence[str]) -> DataFrame:
     """(search, commit_id, hits) from the stored index, reading only the searched terms."""
-    wanted = _terms_by_search(_search_terms(store.spark, searches))
-    return _holding_all(store.read(INDEX_TABLE), wanted, "commit_id")
+    wanted = _by_search(_search_terms(store.spark, searches))
+    found = (
+        store.read(INDEX_TABLE)
+        .where(F.col("term").isin(_all_terms(wanted)))
+        .groupBy("commit_id")
+        .agg(F.expr("flatten(collect_list(array_repeat(term, int(occurrences)))) AS found"))
+    )
+    return _matches(found, wanted)
 
 
 def commit_search(
     spark: SparkSession, data: Source, searches: Sequence[str] = SEARCHES
 ) -> DataFrame:
-    """For a batch of searches, the commits whose message holds all their words, in one scan.
+    """For a batch of searches, the commits whose message holds all their words.
 
-    Words match whole and in any case. `hits` counts how often the search's words occur.
+    Words match whole and in any case, and `hits` counts how often the search's words occur. All
+    searches are answered in one scan, without a shuffle.
     """
-    wanted = _terms_by_search(_search_terms(spark, searches))
-    words = _occurrences(open_models(spark, data)["vcs_Commit"])
-    return _holding_all(words, wanted, "commit_id", "repository_id")
+    wanted = _by_search(_search_terms(spark, searches))
+    commits = open_models(spark, data)["vcs_Commit"]
+    return _matches(_found_in(commits, {term: term for term in _all_terms(wanted)}), wanted)
 
 
 def commit_search_english(
@@ -56,58 +68,56 @@ def commit_search_english(
 ) -> DataFrame:
     """`commit_search` in which inflected forms match each other and stop words are ignored.
 
-    A search of nothing but stop words finds nothing.
+    Each distinct word is stemmed once, and the messages are then searched for the forms of the
+    searched stems, of which the suffix rules allow only a few. Stop words alone find nothing.
     """
-    stop_words = F.expr(f"term IN ({_quoted(StopWordsRemover.loadDefaultStopWords('english'))})")
+    is_stop_word = F.col("term").isin(StopWordsRemover.loadDefaultStopWords("english"))
 
     def stemmed(words: DataFrame) -> DataFrame:
-        stems = with_stem(words.where(~stop_words), "term")
-        return evaluated_once(stems.drop("term").withColumnRenamed("stem", "term"))
-
-    wanted = _terms_by_search(stemmed(_search_terms(spark, searches)))
-    # Only words that begin like a searched stem can have that stem, so only they are stemmed.
-    starts = {shared_start(stem) for stems in wanted.values() for stem in stems}
-    words = _occurrences(open_models(spark, data)["vcs_Commit"])
-    candidates = words.where(F.col("term").rlike(f"^({'|'.join(sorted(starts))})"))
-    return _holding_all(stemmed(candidates), wanted, "commit_id", "repository_id")
-
+        return evaluated_once(with_stem(words.where(~is_stop_word), "term"))
 
-def _quoted(words: Sequence[str]) -> str:
-    return ", ".join(f"'{word}'" for word in words if word.isalpha())
-
-
-def _occurrences(commits: DataFrame) -> DataFrame:
-    return commits.select(
-        F.col("id").alias("commit_id"),
-        "repository_id",
-        F.posexplode(terms("message")).alias("place", "term"),
-        F.lit(1).alias("occurrences"),
-    )
+    wanted = _by_search(stemmed(_search_terms(spark, searches)).select("search", "stem"))
+    commits = open_models(spark, data)["vcs_Commit"]
+    vocabulary = commits.select(F.explode(terms("message")).alias("term")).distinct()
+    forms = stemmed(vocabulary).where(F.col("stem").isin(_all_terms(wanted)))
+    return _matches(_found_in(commits, dict(forms.collect())), wanted)
 
 
 def _search_terms(spark: SparkSession, searches: Sequence[str]) -> DataFrame:
     """Searches are cut into terms by the very expression that cuts the messages."""
-    texts = F.explode(F.lit(list(searches)).cast("array<string>")).alias("search")
+    texts = F.explode(_literal(list(searches), "array<string>")).alias("search")
     return spark.range(0, 1, 1, 1).select(texts).withColumn("term", F.explode(terms("search")))
 
 
-def _terms_by_search(search_terms: DataFrame) -> dict[str, set[str]]:
-    wanted: dict[str, set[str]] = {}
-    for row in search_terms.collect():
-        wanted.setdefault(row.search, set()).add(row.term)
+def _by_search(search_terms: DataFrame) -> Wanted:
+    wanted: dict[str, list[str]] = {}
+    for search, term in search_terms.collect():
+        wanted.setdefault(search, []).append(term)
     return wanted
 
 
-def _holding_all(words: DataFrame, wanted: dict[str, set[str]], *commit: str) -> DataFrame:
-    searched = sorted(set().union(*wanted.values()))
-    askers = [[search for search in wanted if term in wanted[search]] for term in searched]
-    searches_of = F.map_from_arrays(F.lit(searched), F.lit(askers)).cast("map<string,array<string>>")
-    lengths = F.map_from_arrays(F.lit(list(wanted)), F.lit([len(t) for t in wanted.values()]))
-    return (
-        words.where(F.col("term").isin(searched))
-        .withColumn("search", F.explode(searches_of[F.col("term")]))
-        .groupBy("search", *commit)
-        .agg(F.sum("occurrences").alias("hits"), F.count_distinct("term").alias("found"))
-        .where(F.col("found") == lengths.cast("map<string,int>")[F.col("search")])
-        .drop("found")
+def _all_terms(wanted: Wanted) -> list[str]:
+    return sorted(set().union(*wanted.values()))
+
+
+def _found_in(commits: DataFrame, forms: Mapping[str, str]) -> DataFrame:
+    """Each commit with `found`: the searched term for every word that is one of its `forms`."""
+    term_of = _literal(forms, "map<string, string>")
+    words = F.filter(terms("message"), lambda word: word.isin(list(forms)))
+    found = F.transform(words, lambda word: term_of[word])
+    return commits.select(F.col("id").alias("commit_id"), "repository_id", found.alias("found"))
+
+
+def _matches(commits: DataFrame, wanted: Wanted) -> DataFrame:
+    searches = F.map_entries(_literal(wanted, "map<string, array<string>>"))
+    met = F.filter(searches, lambda s: F.forall(s.value, lambda term: F.array_contains("found", term)))
+    return commits.select("*", F.inline(met).alias("search", "searched")).selectExpr(
+        "search",
+        *commits.drop("found").columns,
+        "bigint(size(filter(found, term -> array_contains(searched, term)))) AS hits",
     )
+
+
+def _literal(value, sql_type: str) -> Column:
+    """A nested constant of a given type, which `lit` cannot make of a dict or an empty list."""
+    return F.from_json(F.lit(dumps(value)), sql_type)

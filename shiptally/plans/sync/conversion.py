@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiptally.functions.json import enum
-from shiptally.operators.fanout import FanOut
+from shiptally.operators.fanout import FanOut, fan_out
 from shiptally.operators.frames import stack
 from shiptally.operators.upsert import position
 from shiptally.plans.ingest.loading import upsert_models
@@ -123,7 +123,7 @@ def convert_streams(
             batches.append((rows.selectExpr("*", emitted), conversion.record.writes))
             rejected.append(_unconvertible(rows, conversion))
             commit.mark(mark, store.mark(landed_mark(kind)))
-        upsert_models(commit, models, batches)
+        upsert_models(commit, models, lambda model: fan_out(model, batches))
         commit.append(f"{name}_quarantine", stack(rejected))
 
 

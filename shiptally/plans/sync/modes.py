@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiptally.operators.frames import newest_per_key, stack
+from shiptally.operators.frames import having_keys_of, newest_per_key, stack
 from shiptally.plans.sync.catalog import DEDUPLICATED, INCREMENTAL, Mode, StreamKind
 from shiptally.plans.sync.records import of_kind, read_records, unusable
 from shiptally.session import concurrently
@@ -77,7 +77,7 @@ def merge_newest(commit: Commit, table: str, kind: StreamKind, records: DataFram
         )
 
     if commit.store.has_written(table):
-        commit.rewrite(table, lambda rows: rows.join(records, key, "left_semi"), newest)
+        commit.rewrite(table, lambda rows: having_keys_of(rows, records, *key), newest)
     else:
         commit.replace(table, newest())
 

@@ -78,7 +78,7 @@ class Export(Models):
             return rows.where(f"NOT {_is_any(CONTENTS[exported])}")
         if exported in SHARED:
             rows = rows.where(_is_any([table]))
-        return rows.selectExpr(*aliased(_values(table)))
+        return _parsed(rows).selectExpr(*aliased(_values(table)))
 
     def read_all(self, exported: str) -> tuple[DataFrame, dict[str, dict[str, str]]]:
         """All models of a shared table in one scan, for `Commit.append_split`.
@@ -101,13 +101,20 @@ class Export(Models):
             if column in SCHEMAS[exported]:
                 branches.append(f"WHEN NOT {_is_any(models)} THEN {column}")
             columns[column] = f"CASE {' '.join(branches)} END"
-        return self.table(exported).selectExpr(*aliased(columns)), schemas
+        return _parsed(self.table(exported)).selectExpr(*aliased(columns)), schemas
 
 
 def _is_any(models: Iterable[str]) -> str:
     return f"model IN ({', '.join(map(repr, models))})"
 
 
+def _parsed(rows: DataFrame) -> DataFrame:
+    """Parse `attributes` once, if the rows have them, keeping numbers as they are written."""
+    if "attributes" not in rows.columns:
+        return rows
+    return rows.selectExpr("*", f"{json.parse(json.quote_numbers('attributes'))} AS parsed_attributes")
+
+
 def _values(name: str) -> dict[str, str]:
     """SQL over the exported table for each column that it has of a model, and for the others."""
     model, exported = MODELS[name], EXPORTED_IN[name]
@@ -117,9 +124,8 @@ def _values(name: str) -> dict[str, str]:
     if "id" not in values:
         values["id"] = model.id_from(values)
     if "attributes" in values:
-        document = json.parse(json.quote_numbers("attributes"))
         for column, sql_type in model.columns.items():
             if sql_type in (MEASURE, CONDITION) or column in ATTRIBUTES.get(name, ()):
                 member = re.sub("_(.)", lambda letter: letter[1].upper(), column)
-                values[column] = f"try_variant_get({document}, '$.{member}', '{sql_type}')"
+                values[column] = f"try_variant_get(parsed_attributes, '$.{member}', '{sql_type}')"
     return values

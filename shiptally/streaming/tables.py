@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shiptally.operators.frames import newest_per_key, stack
+from shiptally.operators.frames import having_keys_of, newest_per_key, stack
 from shiptally.plans.dashboards.stages import stage_totals
 from shiptally.plans.ingest.loading import load_posts, posted_changes
 from shiptally.plans.ingest.validation import valid_posts
@@ -86,7 +86,7 @@ def _replace_stages(commit: Commit, posts: DataFrame, as_of: datetime) -> None:
         return ranked.where("rank = 1").select(*stages.columns)
 
     if commit.store.has_written(table):
-        commit.rewrite(table, lambda stored: stored.join(posted, "id", "left_semi"), merged)
+        commit.rewrite(table, lambda stored: having_keys_of(stored, posted, "id"), merged)
     else:
         commit.replace(table, stages)
 

@@ -2,13 +2,17 @@
 
 import json
 import math
+from collections.abc import Callable
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -110,3 +114,21 @@ def _assert_close(actual: list[tuple], expected: list[tuple]) -> None:
     for left, right in zip(actual, expected):
         assert all(map(close, left, right)), f"got {left}, expected {right}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
+
+
+class Stopped(Exception):
+    """Stands in for a job that is killed."""
+
+
+@contextmanager
+def stopped_at(owner, method: str, when: Callable[..., bool] = lambda *_: True):
+    """Make a method raise for matching arguments, and expect the block to end with that."""
+    original = getattr(owner, method)
+
+    def failing(self, *arguments, **options):
+        if when(*arguments):
+            raise Stopped("stopped on purpose")
+        return original(self, *arguments, **options)
+
+    with patch.object(owner, method, failing), pytest.raises(Exception, match="stopped on purpose"):
+        yield
