@@ -1,16 +1,19 @@
-"""Looking after a store: loading it, purging it, migrating it and backfilling derived columns."""
+"""Looking after a store: loading, compacting, purging, migrating and backfilling it."""
 
 from shiptally.plans.maintenance.flattening import (
     backfill_pull_request_columns,
     expand_quality_attributes,
     expand_test_executions,
 )
-from shiptally.plans.maintenance.lifecycle import load_model_store, purge_origin
+from shiptally.plans.maintenance.lifecycle import compact_store, load_model_store, purge_origin
+from shiptally.plans.maintenance.migrations import migrate_store
 
 __all__ = [
     "backfill_pull_request_columns",
+    "compact_store",
     "expand_quality_attributes",
     "expand_test_executions",
     "load_model_store",
+    "migrate_store",
     "purge_origin",
 ]

@@ -1,4 +1,4 @@
-"""Filling a store from an export, and removing an origin from it again."""
+"""Filling a store from an export, keeping it compact, and removing an origin from it."""
 
 from collections.abc import Collection
 
@@ -40,6 +40,20 @@ def load_model_store(spark: SparkSession, data_dir: str, store_dir: str | None =
     )
 
 
+def compact_store(spark: SparkSession, store_dir: str, max_writes: int = 100) -> DataFrame:
+    """Rewrite the tables that many small writes have fragmented, as streams do.
+
+    Returns the folders that the store no longer reads. They are left for the file system's
+    retention to remove, because a reader of an earlier version may still be using them.
+    """
+    store = Store(spark, store_dir)
+    for table in filter(store.has_written, store.tables()):
+        if len(store.writes(table)) > max_writes:
+            with store.commit() as commit:
+                commit.replace(table, store.read(table).hint("rebalance"))
+    return spark.createDataFrame([(path,) for path in store.unused_folders()], "unused string")
+
+
 def purge_origin(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, origin: str = "demo-data"
 ) -> DataFrame:

@@ -7,7 +7,7 @@ ones are composed before anything is written, so a table is rewritten once howev
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiptally.model import MODELS
@@ -96,6 +96,13 @@ def migrate(store: Store, migrations: Sequence[Migration] = MIGRATIONS) -> list[
     return versions
 
 
+def migrate_store(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Bring a store up to the current layout; list the migrations and which were applied now."""
+    applied = migrate(Store(spark, store_dir))
+    listed = [(m.version, m.description, m.version in applied) for m in MIGRATIONS]
+    return spark.createDataFrame(listed, "version int, description string, applied_now boolean")
+
+
 def _with_version(store: Store, table: str) -> DataFrame:
     rows = store.read(table)
     if table not in LAYOUT_VERSIONS or "from_version" in rows.columns:

@@ -7,8 +7,9 @@ from shiptally.functions.keys import register_key_function
 from shiptally.model import MODELS
 from shiptally.operators.frames import splittable, stack
 from shiptally.plans.quality.checks import unmatched
-from shiptally.sources import Export, Models, open_store
-from shiptally.sources.layout import CONTENTS, SHARED, STORED_TABLES
+from shiptally.sources import Export, Models, Source, open_models, open_store
+from shiptally.sources.layout import CONTENTS, SHARED
+from shiptally.sources.models import EMBEDDED
 from shiptally.sources.scratch import materialize
 
 AUDITED = {table: next(iter(models)) for table, models in CONTENTS.items() if table not in SHARED}
@@ -61,64 +62,55 @@ def _key_findings(keys: DataFrame) -> DataFrame:
     return judged.where("mismatched OR colliding")
 
 
-def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every id that a column of an export refers to and no row of the target model has.
+def orphan_references(spark: SparkSession, data: Source) -> DataFrame:
+    """List every id that a column refers to and no row of the target model has.
 
     The targets come from the model catalog. Each table is scanned once for all its references,
-    and all references are checked in one anti-join.
+    and all references are checked in one anti-join. Tables and columns are named as `data` has
+    them, so `model` is set only for the tables that models share in an export.
     """
-    export = Export(spark, data_dir)
-    references, ids = [], []
-    for table, models in CONTENTS.items():
-        rows, shared = export.table(table), table in SHARED
-        model = "model" if shared else f"'{next(iter(models))}'"
-        if "id" in rows.columns:
-            known = rows.where(F.expr(model).isin(*models))
-            ids.append(known.selectExpr(f"{model} AS target", "id"))
-        checks = [
-            f"struct('{column}' AS column_name, {column} AS missing_id, "
-            f"CASE {model} {' '.join(cases)} END AS target)"
-            for column, cases in _targets(table).items()
-        ]
-        if checks:
-            references.append(
-                rows.selectExpr(
-                    f"'{table}' AS table_name",
-                    "model" if shared else "CAST(NULL AS STRING) AS model",
-                    f"inline(array({', '.join(checks)}))",
-                )
-            )
+    models = open_models(spark, data)
+    gather = _references_in_export if isinstance(models, Export) else _references_in_store
+    references, ids = gather(models)
     return unmatched(stack(references), stack(ids)).select(
         "table_name", "model", "column_name", "missing_id", "referring_rows"
     )
 
 
-def _targets(table: str) -> dict[str, list[str]]:
-    """For each referring column of an exported table, SQL cases from a row's model to its target."""
-    cases: dict[str, list[str]] = {}
-    for name, renamed in CONTENTS[table].items():
-        for column in STORED_TABLES[table]:
-            target = MODELS[name].references.get(renamed.get(column, column))
-            if target:
-                cases.setdefault(column, []).append(f"WHEN '{name}' THEN '{target}'")
-    return cases
-
-
-def model_orphans(models: Models) -> DataFrame:
-    """The same check for all references of all models in a store, under their canonical names."""
-    present = [MODELS[name] for name in MODELS if name in models]
+def _references_in_export(export: Export) -> tuple[list[DataFrame], list[DataFrame]]:
+    references, ids = [], []
+    for table, held in CONTENTS.items():
+        rows = export.table(table)
+        model = "model" if table in SHARED else repr(AUDITED[table])
+        if "id" in rows.columns:
+            ids.append(rows.where(F.expr(model).isin(*held)).selectExpr(f"{model} AS target", "id"))
+        cases: dict[str, str] = {}
+        for name, renamed in held.items():
+            for column in rows.columns:
+                if target := MODELS[name].references.get(renamed.get(column, column)):
+                    cases[column] = f"{cases.get(column, '')} WHEN '{name}' THEN '{target}'"
+        if cases:
+            targets = {column: f"CASE {model} {whens} END" for column, whens in cases.items()}
+            references.append(_references(table, rows, targets))
+    return references, ids
+
+
+def _references_in_store(store: Models) -> tuple[list[DataFrame], list[DataFrame]]:
+    referring = {name: model.references for name, model in MODELS.items() if model.references}
     references = [
-        models[model.name].selectExpr(
-            f"'{model.name}' AS model",
-            f"stack({len(model.references)}, "
-            + ", ".join(f"'{column}', {column}, '{to}'" for column, to in model.references.items())
-            + ") AS (column_name, missing_id, target)",
-        )
-        for model in present
-        if model.references
+        _references(name, store[name], {column: repr(to) for column, to in targets.items()})
+        for name, targets in referring.items()
+        if name in store or name not in EMBEDDED
     ]
-    targets = {target for model in present for target in model.references.values()}
-    ids = [models[name].selectExpr(f"'{name}' AS target", "id") for name in sorted(targets)]
-    return unmatched(stack(references), stack(ids)).select(
-        "model", "column_name", "missing_id", "referring_rows"
+    parents = sorted({to for targets in referring.values() for to in targets.values()})
+    return references, [store[name].selectExpr(f"'{name}' AS target", "id") for name in parents]
+
+
+def _references(table: str, rows: DataFrame, targets: dict[str, str]) -> DataFrame:
+    """One row per row and referring column; `targets` has SQL for each column's target model."""
+    cells = ", ".join(f"'{column}', {column}, {target}" for column, target in targets.items())
+    return rows.selectExpr(
+        f"'{table}' AS table_name",
+        "model" if table in SHARED else "CAST(NULL AS STRING) AS model",
+        f"stack({len(targets)}, {cells}) AS (column_name, missing_id, target)",
     )

@@ -1,11 +1,13 @@
 """Reading connector output: lines of JSON, `{type, record: {stream, data, emitted_at}}`."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiptally.functions import json
+from shiptally.functions.times import in_utc
 from shiptally.model.columns import aliased
 from shiptally.operators.frames import evaluated_once
 from shiptally.plans.sync.catalog import StreamKind
@@ -17,6 +19,21 @@ RECORD_COLUMNS = ["line_id", "stream", "run_started_at", "emitted_at"]
 QUARANTINE_COLUMNS = ["line_id", "origin", "run_started_at", "line", "reason"]
 
 
+def read_connector_output(
+    spark: SparkSession, path: str, origin: str, run_started_at: datetime, after_line_id: int = 0
+) -> DataFrame:
+    """The text files that one connector run printed, in the form of `sync_lines`.
+
+    Line ids grow along each file, with gaps, from above `after_line_id`, the last one synced.
+    """
+    return spark.read.text(path).select(
+        (F.monotonically_increasing_id() + after_line_id + 1).alias("line_id"),
+        F.lit(origin).alias("origin"),
+        F.lit(in_utc(run_started_at)).alias("run_started_at"),
+        F.col("value").alias("line"),
+    )
+
+
 def read_envelopes(lines: DataFrame) -> DataFrame:
     """Add each line's `outcome` and, for records, `stream`, `kind`, `emitted_at` and `data`.
 

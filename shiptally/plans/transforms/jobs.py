@@ -10,6 +10,7 @@ from shiptally.plans.transforms.materialization import as_table, run_incremental
 from shiptally.plans.transforms.models import (
     RANKING_NOT_NULL,
     RANKING_TABLE,
+    base,
     creator_ranking,
     deployments_from_builds,
     incidents_from_tasks,
@@ -27,7 +28,7 @@ def builds_to_deployments(
 ) -> DataFrame:
     """Merge the newly refreshed builds of deploy workflows into the deployments; return them all."""
     store = open_store(spark, store_dir, start_from=data_dir)
-    derived = deployments_from_builds(store["cicd_Build"], store["cicd_Pipeline"])
+    derived = deployments_from_builds(base(store, "cicd_Build"), base(store, "cicd_Pipeline"))
     run_incrementally(store, "cicd_Deployment", derived, as_of)
     return store["cicd_Deployment"].selectExpr(
         "id",
@@ -52,7 +53,7 @@ def tasks_to_incidents(
 ) -> DataFrame:
     """Merge the newly refreshed tasks that were filed as incidents into the incidents."""
     store = open_store(spark, store_dir, start_from=data_dir)
-    run_incrementally(store, "ims_Incident", incidents_from_tasks(store["tms_Task"]), as_of)
+    run_incrementally(store, "ims_Incident", incidents_from_tasks(base(store, "tms_Task")), as_of)
     return store["ims_Incident"].selectExpr(
         "id",
         "uid",
@@ -75,13 +76,13 @@ def task_creator_ranking(
     """Rank task creators by month, and store the ranking in place of the last one."""
     store = open_store(spark, store_dir, start_from=data_dir)
     with store.commit() as commit:
-        commit.replace(RANKING_TABLE, creator_ranking(store["tms_Task"]))
+        commit.replace(RANKING_TABLE, creator_ranking(base(store, "tms_Task")))
     return store.read(RANKING_TABLE)
 
 
 def task_creator_null_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the not-null tests declared for the creator ranking, and count each one's failures."""
-    ranking = creator_ranking(open_models(spark, data_dir)["tms_Task"])
+    ranking = creator_ranking(base(open_models(spark, data_dir), "tms_Task"))
     return not_null_tests(ranking, RANKING_NOT_NULL)
 
 
@@ -98,7 +99,8 @@ def transforms_full_refresh(
     with the build or task that each came from.
     """
     store = open_store(spark, store_dir, start_from=data_dir)
-    builds, workflows, tasks = store["cicd_Build"], store["cicd_Pipeline"], store["tms_Task"]
+    builds, workflows = base(store, "cicd_Build"), base(store, "cicd_Pipeline")
+    tasks = base(store, "tms_Task")
     derived = {
         "cicd_Deployment": deployments_from_builds(builds, workflows),
         "ims_Incident": incidents_from_tasks(tasks),

@@ -10,12 +10,25 @@ from pyspark.sql import functions as F
 from shiptally.functions.json import enum
 from shiptally.functions.times import utc_date
 from shiptally.operators.ranking import rank_by_count
+from shiptally.sources import Models
 
 DEPLOYMENT_SOURCE = "transformed_build"
 
 RANKING_TABLE = "task_creator_ranking"
 RANKING_NOT_NULL = ("year", "month", "creator_id", "num_tasks_created", "rank")
 
+# The base projections: all that the derived models may read of the canonical ones.
+BASE_COLUMNS = {
+    "cicd_Build": "id uid pipeline_id status started_at ended_at origin refreshed_at",
+    "cicd_Pipeline": "id name",
+    "tms_Task": "id source uid name description url type priority status creator_id "
+    "created_at updated_at origin refreshed_at",
+}
+
+
+def base(models: Models, name: str) -> DataFrame:
+    return models[name].select(*BASE_COLUMNS[name].split())
+
 
 def deployments_from_builds(builds: DataFrame, workflows: DataFrame) -> DataFrame:
     """A deployment for each build of a workflow with 'deploy' in its name."""

@@ -50,14 +50,14 @@ class Export(Models):
         """A table for work that costs much per row, such as parsing.
 
         A scan cannot split a row group, so a table with fewer of them than there are cores is
-        dealt out by its first column. A larger one is left as the scan cuts it.
+        dealt out to them. A larger one is left as the scan cuts it.
         """
         rows, size = self.table(table), self.size(table)
         cores = self.spark.sparkContext.defaultParallelism
         tasks = min(cores, size // TASK_WORTHY_BYTES)
         if tasks < 2 or size > cores * ROW_GROUP_BYTES:
             return rows
-        return rows.repartition(tasks, rows.columns[0])
+        return rows.repartition(tasks)
 
     def check_schema(self, table: str) -> None:
         """Refuse a table with missing, extra or mistyped columns, which a read would hide."""
@@ -69,7 +69,14 @@ class Export(Models):
             )
 
     def tables(self) -> Collection[str]:
-        return EXPORTED_IN.keys()
+        return [table for table in EXPORTED_IN if table in self]
+
+    def __contains__(self, table: str) -> bool:
+        return table in EXPORTED_IN and self.folder.exists(f"{EXPORTED_IN[table]}.parquet")
+
+    def stored(self, name: str) -> DataFrame | None:
+        """A table that an export should have is not taken to be empty if it is missing."""
+        return self.read(name) if name in EXPORTED_IN else super().stored(name)
 
     def read(self, table: str) -> DataFrame:
         exported = EXPORTED_IN[table]

@@ -30,6 +30,10 @@ class Folder:
         matches = self._fs.globStatus(self._at(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def names(self, pattern: str) -> list[str]:
+        """The names of all that matches a glob pattern."""
+        return [match.getPath().getName() for match in self._fs.globStatus(self._at(pattern)) or ()]
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:
@@ -49,3 +53,14 @@ class Folder:
 
     def _at(self, name: str):
         return self._path_class(self / name)
+
+
+class NewFolder(Folder):
+    """A folder under a name that this run made up, and so the only kind that it may remove."""
+
+    def __init__(self, spark: SparkSession, path_prefix: str):
+        super().__init__(spark, f"{path_prefix}{uuid4().hex}")
+        self.name = self.path.rpartition("/")[2]
+
+    def discard(self) -> None:
+        self._fs.delete(self._path_class(self.path), True)

@@ -3,20 +3,19 @@
 Spark writes every result to a new folder under `data/`. A small JSON file under `commits/` then
 says which folders make up each table and how far each job has read its input. Readers follow the
 newest such file, so they never see a half-written table, and a job that stops midway leaves the
-store as it was. Nothing is ever overwritten or deleted.
+store as it was. Published data is never overwritten or deleted.
 """
 
 import json
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from threading import Lock
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shiptally.functions.json import allow_repeated_members
 from shiptally.sources.export import Export
-from shiptally.sources.files import Folder
+from shiptally.sources.files import Folder, NewFolder
 from shiptally.sources.layout import ddl
 from shiptally.sources.models import Models
 from shiptally.sources.scratch import parquet_writer
@@ -54,6 +53,9 @@ class Store(Models):
     def tables(self) -> Collection[str]:
         return self.state["tables"].keys() | (self.export.tables() if self.export else ())
 
+    def __contains__(self, table: str) -> bool:
+        return self.has_written(table) or (self.export is not None and table in self.export)
+
     def has_written(self, table: str) -> bool:
         return table in self.state["tables"]
 
@@ -80,16 +82,29 @@ class Store(Models):
         """A job's record of its progress, as last committed."""
         return self.state["marks"].get(name, default)
 
-    def paths(self, *tables: str) -> list[str]:
-        """The folders and files of some tables, or of all; retention may remove the rest of `data/`."""
-        entries = [self.state["tables"][table] for table in tables or self.state["tables"]]
-        return [self.folder / f"data/{path}" for entry in entries for path in entry["paths"]]
+    def paths(self, table: str) -> list[str]:
+        """The folders and files that make up a written table."""
+        return [self.folder / f"data/{path}" for path in self.state["tables"][table]["paths"]]
+
+    def writes(self, table: str) -> set[str]:
+        """The names of the folders under `data/` that a written table has rows in."""
+        return {path.partition("/")[0] for path in self.state["tables"][table]["paths"]}
+
+    def unused_folders(self) -> list[str]:
+        """Folders that only earlier versions read, or that a killed or still running job wrote."""
+        used = set().union(*map(self.writes, self.state["tables"]))
+        return [self.folder / f"data/{n}" for n in self.folder.names("data/write=*") if n not in used]
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
-        """Publish all that the block writes at once, unless it raises."""
+        """Publish all that the block writes at once, or discard it if the block raises."""
         commit, started_from = Commit(self), self.state
-        yield commit
+        try:
+            yield commit
+        except Exception:
+            for folder in commit.folders:
+                folder.discard()
+            raise
         if commit.tables or commit.marks:
             with self._publishing:
                 self._publish({"tables": commit.tables, "marks": commit.marks}, started_from)
@@ -124,6 +139,7 @@ class Commit:
         self.store = store
         self.tables: dict[str, dict | None] = {}
         self.marks: dict = {}
+        self.folders: list[NewFolder] = []
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
@@ -140,12 +156,12 @@ class Commit:
 
         Returns a function that reads the rows just added to one of the tables.
         """
-        folder = f"write={uuid4().hex}"
-        parquet_writer(rows).partitionBy("table").parquet(self.store.folder / f"data/{folder}")
+        folder = self._new_folder()
+        parquet_writer(rows).partitionBy("table").parquet(folder.path)
         added = {}
         for table, columns in schemas.items():
-            path = f"{folder}/table={table}"
-            added[table] = [path] if self.store.folder.exists(f"data/{path}") else []
+            part = f"table={table}"
+            added[table] = [f"{folder.name}/{part}"] if folder.exists(part) else []
             self.tables[table] = {"columns": columns, "paths": self._paths(table) + added[table]}
         return lambda table: self.store.scan(schemas[table], added[table])
 
@@ -188,12 +204,17 @@ class Commit:
         self.marks[name] = value
 
     def _write(self, table: str, rows: DataFrame, kept: list[str]) -> DataFrame:
-        path = f"write={uuid4().hex}/table={table}"
+        path = f"{self._new_folder().name}/table={table}"
         parquet_writer(rows).parquet(self.store.folder / f"data/{path}")
         columns = dict(rows.dtypes)
         self.tables[table] = {"columns": columns, "paths": [*kept, path]}
         return self.store.scan(columns, [path])
 
+    def _new_folder(self) -> NewFolder:
+        folder = NewFolder(self.store.spark, self.store.folder / "data/write=")
+        self.folders.append(folder)
+        return folder
+
     def _entry(self, table: str) -> dict | None:
         return self.tables.get(table, self.store.state["tables"].get(table))
 

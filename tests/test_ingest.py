@@ -4,7 +4,7 @@ from shiptally.plans import ingest
 from shiptally.plans.dashboards import pr_summary
 from shiptally.plans.ingest.endpoints import ENDPOINTS, POSTED_MODELS, delete_endpoint
 from shiptally.plans.ingest.events import CD, CI
-from shiptally.plans.quality.jobs import model_orphans
+from shiptally.plans.quality import orphan_references
 from shiptally.sources import Commit, Store
 from tests.support import START, assert_same_rows, at, enum, post, read_rows, rows, stopped_at
 
@@ -87,7 +87,7 @@ def test_posts_write_their_rows_and_stubs_of_all_they_name(spark, export, store_
     assert {key: rows(store[key[0]], "id", key[1]) for key in expected} == expected
     seat = 'git|kim|git|acme|{"detail": null, "category": "Assistant"}'
     assert rows(store["vcs_UserToolUsage"], "id") == [(f"{seat}|1001",)]
-    assert model_orphans(store).isEmpty()
+    assert orphan_references(spark, store).isEmpty()
 
 
 def test_loading_in_pieces_with_a_stop_and_a_rerun_equals_loading_once(spark, tiny, export, store_dir):

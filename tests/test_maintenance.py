@@ -4,7 +4,6 @@ import pytest
 from shiptally.model import MODELS
 from shiptally.plans import dashboards, delivery, maintenance, quality
 from shiptally.plans.maintenance.migrations import MIGRATIONS, OLD_BUILD_TABLE, migrate
-from shiptally.plans.quality.jobs import model_orphans
 from shiptally.sources import Commit, Export, Store
 from shiptally.sources.export import SchemaMismatch
 from tests.support import assert_same_rows, rows, stopped_at
@@ -18,7 +17,8 @@ def test_a_loaded_store_answers_like_its_export_and_loading_twice_leaves_one_cop
         assert_same_rows(store[name], export[name])
     for report in (dashboards.release_summary, dashboards.pr_summary, delivery.delivery_scorecard):
         assert_same_rows(report(spark, store_dir), report(spark, tiny))
-    assert model_orphans(store).count() == quality.orphan_references(spark, tiny).count()
+    orphans = (quality.orphan_references(spark, data) for data in (store_dir, tiny))
+    assert_same_rows(*(found.select("missing_id", "referring_rows") for found in orphans))
     for origin, count in rows(store.count_by_origin("cicd_Build")):
         assert store.by_origin("cicd_Build", origin).count() == count
 
@@ -59,7 +59,7 @@ def test_migrations_apply_once_in_order_and_resume_after_a_stop(spark, store_dir
         migrate(store)
     assert migrate(Store(spark, store_dir), MIGRATIONS[::-1]) == [2, 3, 4]
     store = Store(spark, store_dir)
-    assert migrate(store) == []
+    assert rows(maintenance.migrate_store(spark, store_dir), "applied_now") == [(False,)] * 4
 
     builds, current = store.read("cicd_Build"), list(MODELS["cicd_Build"].columns.items())
     assert builds.dtypes[: len(current)] == current
@@ -68,6 +68,19 @@ def test_migrations_apply_once_in_order_and_resume_after_a_stop(spark, store_dir
     assert OLD_BUILD_TABLE not in store and store.paths("tms_Label") == untouched
 
 
+def test_compaction_merges_fragments_and_lists_the_folders_it_frees(spark, store_dir):
+    store = Store(spark, store_dir)
+    with store.commit() as commit:
+        commit.replace("whole", spark.range(3))
+        for start in range(3):
+            commit.append("pieces", spark.range(start, start + 1))
+    unused = rows(maintenance.compact_store(spark, store_dir, max_writes=2))
+    assert unused == sorted((path.rpartition("/")[0],) for path in store.paths("pieces"))
+    compacted = Store(spark, store_dir)
+    assert_same_rows(compacted.read("pieces"), compacted.read("whole"))
+    assert len(compacted.read("pieces").inputFiles()) == 1
+
+
 def test_the_backfill_reports_each_unusable_value_and_keeps_other_columns(spark, export, store_dir):
     diff = '{"linesAdded": "12", "linesDeleted": 3000000000, "filesChanged": null}'
     data = export(vcs_pull_requests=[{"id": "p", "title": "Fix", "diff_stats": diff, "reviews": [{}]}])

@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shiptally.sources import Export, Store, open_models, open_store
@@ -20,7 +21,9 @@ def test_a_commit_shows_all_of_its_changes_or_none(spark, store_dir):
         assert Store(spark, store_dir).read("a").count() == 1
         raise Stopped
     reopened = Store(spark, store_dir)
-    assert (rows(reopened.read("a")), "b" in reopened, reopened.mark("progress")) == ([(0,)], False, None)
+    assert rows(reopened.read("a")) == [(0,)]
+    assert "b" not in reopened and reopened.mark("progress") is None
+    assert reopened.unused_folders() == []
 
 
 def test_earlier_versions_stay_readable(spark, store_dir):
@@ -29,7 +32,7 @@ def test_earlier_versions_stay_readable(spark, store_dir):
         with store.commit() as commit:
             commit.replace("a", spark.range(size))
     assert [Store(spark, store_dir, version=v).read("a").count() for v in (1, 2)] == [1, 2]
-    assert len(store.paths()) == 1
+    assert len(store.unused_folders()) == 1
 
 
 def test_two_jobs_may_change_different_tables_but_not_the_same(spark, store_dir):
@@ -78,6 +81,11 @@ def test_a_store_reads_unwritten_tables_from_the_export_it_started_from(spark, t
     assert models["cicd_Build"].count() == Export(spark, tiny).table("cicd_builds").count()
 
 
+def test_a_report_on_a_folder_without_its_tables_fails(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="tms_tasks"):
+        open_models(spark, str(tmp_path))["tms_Task"]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(0, 3, 1, 1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -3,11 +3,12 @@ import json
 import pytest
 
 from shiptally.plans import sync
-from shiptally.plans.quality.jobs import model_orphans
-from shiptally.plans.sync.catalog import CATALOG, Field, Mode, StreamKind, parse_catalog
-from shiptally.plans.sync.modes import QUARANTINE, read_stream
+from shiptally.plans.quality import orphan_references
+from shiptally.plans.sync.catalog import CATALOG, PULL_REQUESTS, Field, Mode, StreamKind, parse_catalog
+from shiptally.plans.sync.modes import QUARANTINE, landed_mark, read_stream, sync_streams
+from shiptally.plans.sync.records import read_connector_output
 from shiptally.sources import Commit, Store
-from tests.support import assert_same_rows, enum, line, read_rows, rows, stopped_at
+from tests.support import assert_same_rows, at, enum, line, read_rows, rows, stopped_at
 
 
 def pull_request(line_id: int, run: int, key: int | None, day: int) -> dict:
@@ -46,6 +47,17 @@ def test_the_saved_cursor_drops_late_records_even_of_new_keys(spark, export, sto
     assert quarantined == [(4, lines[3]["line"], "no_key"), (5, lines[4]["line"], "no_cursor")]
 
 
+def test_runs_can_be_synced_from_the_text_files_of_a_connector(spark, tmp_path, store_dir):
+    store = Store(spark, store_dir)
+    for day in (1, 2):
+        printed = tmp_path / f"run-{day}.jsonl"
+        printed.write_text('{"type": "LOG"}\n' + pull_request(0, day, 7, day)["line"] + "\n")
+        synced = store.mark(landed_mark(PULL_REQUESTS), 0)
+        lines = read_connector_output(spark, str(printed), "c", at(f"2025-07-0{day}"), synced)
+        sync_streams(store, lines, [PULL_REQUESTS])
+    assert rows(store.read(PULL_REQUESTS.table), "id", "updated_at") == [(7, at("2025-06-02"))]
+
+
 def test_a_stream_name_may_be_spelled_with_escapes(spark, export):
     escaped = line(1, 1, "a__git__branches", name="main")
     escaped["line"] = escaped["line"].replace("branches", r"\u0062ranches")
@@ -134,4 +146,4 @@ def test_every_kind_is_converted_once_to_rows_that_refer_to_each_other(spark, ex
     assert rows(store["vcs_PullRequest"], "state", "origin") == [(enum("Merged", "merged"), "c")]
     assert rows(store["vcs_Commit"], "message") == [("Fix",)]
     assert rows(store.read("conversion_quarantine"), "line_id") == [(5,)]
-    assert model_orphans(store).isEmpty()
+    assert orphan_references(spark, store).isEmpty()

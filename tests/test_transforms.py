@@ -2,7 +2,7 @@ from shiptally.plans import transforms
 from shiptally.plans.transforms.materialization import run_incrementally
 from shiptally.plans.transforms.models import incidents_from_tasks
 from shiptally.sources import Commit, Export, Store
-from tests.support import assert_same_rows, at, enum, rows, stopped_at
+from tests.support import assert_same_rows, at, enum, rows, stopped_at, write_rows
 
 
 def incident_task(task_id: str, uid: str, refreshed: str, **columns) -> dict:
@@ -35,12 +35,17 @@ def test_an_incremental_model_is_created_and_then_takes_only_newer_rows(spark, e
     assert store.version == version
 
 
+def test_a_target_that_the_export_lacks_is_created_from_all_rows(spark, tmp_path):
+    write_rows(tmp_path / "tms_tasks.parquet", "tms_tasks", [incident_task("a", "1", "1960-01-01")])
+    assert rows(transforms.tasks_to_incidents(spark, str(tmp_path)), "id") == [("|1",)]
+
+
 def test_a_second_run_on_the_store_itself_changes_nothing(spark, tiny, store_dir):
     first = transforms.builds_to_deployments(spark, tiny, store_dir)
     assert_same_rows(transforms.builds_to_deployments(spark, store_dir), first)
 
 
-def test_a_stopped_full_refresh_leaves_the_old_tables_and_no_trace_in_the_next(spark, tiny, store_dir):
+def test_a_stopped_full_refresh_leaves_the_old_tables_and_nothing_else(spark, tiny, store_dir):
     def refreshed() -> set:
         return set(rows(Store(spark, store_dir).read("cicd_Deployment"), "refreshed_at"))
 
@@ -48,6 +53,6 @@ def test_a_stopped_full_refresh_leaves_the_old_tables_and_no_trace_in_the_next(s
     with stopped_at(Commit, "replace", lambda table, _: table == "ims_Incident"):
         transforms.transforms_full_refresh(spark, tiny, store_dir, at("2025-07-02"))
     assert refreshed() == {(at("2025-07-01"),)}
+    assert Store(spark, store_dir).unused_folders() == []
     transforms.transforms_full_refresh(spark, tiny, store_dir, at("2025-07-03"))
     assert refreshed() == {(at("2025-07-03"),)}
-    assert len(Store(spark, store_dir).paths()) == 3
