@@ -17,8 +17,9 @@ from shiptally.session import build_session
 
 def jobs() -> dict[str, Callable]:
     """Every job by name, as the packages list them in `__all__`."""
-    subjects = [import_module(m.name) for m in pkgutil.iter_modules(plans.__path__, "shiptally.plans.")]
-    return {name: getattr(p, name) for p in (*subjects, streaming) for name in p.__all__}
+    subjects = pkgutil.iter_modules(plans.__path__, "shiptally.plans.")
+    packages = [*(import_module(subject.name) for subject in subjects), streaming]
+    return {name: getattr(package, name) for package in packages for name in package.__all__}
 
 
 def day_range(text: str) -> Days:
@@ -61,7 +62,8 @@ def parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="write the result to this new folder; else show it")
         command.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            flag, option = f"--{parameter.name.replace('_', '-')}", OPTIONS.get(parameter.annotation, {})
+            flag = f"--{parameter.name.replace('_', '-')}"
+            option = OPTIONS.get(parameter.annotation, {})
             command.add_argument(flag, default=argparse.SUPPRESS, **option)
     return top
 

@@ -18,7 +18,7 @@ COUNT_MEMBERS = {
         f"stats_{outcome}": outcome
         for outcome in ("failure", "success", "skipped", "unknown", "custom", "total")
     },
-    "stats": {f"{thing}_count": f"{thing}Count" for thing in ("question", "invitation", "response")},
+    "stats": {f"{kind}_count": f"{kind}Count" for kind in ("question", "invitation", "response")},
 }
 TEXT_MEMBERS = {"tool": {"tool_category": "category", "tool_detail": "detail"}}
 VERBATIM_MEMBERS = {

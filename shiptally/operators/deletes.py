@@ -28,7 +28,9 @@ def replay(
     has_stubs = len(setters) < len(changes.overwrites)
     rows, found = changes.rows, []
     while True:
-        timeline = rows.select("id", "position", "origin", F.col("rule").isin(setters).alias("sets"))
+        timeline = rows.select(
+            "id", "position", "origin", F.col("rule").isin(setters).alias("sets")
+        )
         removals, seen = materialize_measuring(
             _removals(stored, timeline, deletes, has_stubs), count=F.count("*")
         )
@@ -74,4 +76,5 @@ def _removals(
         first_moves = settings.groupBy("id").agg(F.min("position").alias("moved_at"))
         held = stored.select("id", "origin").join(first_deletes, "origin")
         cases.append(held.join(first_moves, "id", "left"))
-    return stack(cases).where("moved_at IS NULL OR removed_at < moved_at").select("id", "removed_at")
+    removed = stack(cases).where("moved_at IS NULL OR removed_at < moved_at")
+    return removed.select("id", "removed_at")

@@ -133,6 +133,8 @@ def _written_rows(events: DataFrame, writes: dict[int, Write], types: dict[str,
     stamps = ["position", "position.at AS refreshed_at"]
     if len(writes) == 1:
         return events.selectExpr(*stamps, *row(*next(iter(writes.items()))))
-    options = [f"IF({w.when}, struct({', '.join(row(rule, w))}), NULL)" for rule, w in writes.items()]
+    options = [
+        f"IF({w.when}, struct({', '.join(row(rule, w))}), NULL)" for rule, w in writes.items()
+    ]
     rows = events.selectExpr(*stamps, f"inline(array({', '.join(options)}))")
     return rows.where("rule IS NOT NULL")

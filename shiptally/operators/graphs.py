@@ -22,21 +22,24 @@ def find_roots(nodes: DataFrame) -> DataFrame:
         nodes.withColumn("sought", F.coalesce("parent_id", "id"))
         .join(parents, "sought", "left")
         .withColumn("settled", F.expr("parent_id IS NULL OR found IS NULL"))
-        .selectExpr("id", "IF(settled, id, parent_id) AS up", "IF(settled, 0L, 1L) AS depth", "settled")
+        .selectExpr(
+            "id", "IF(settled, id, parent_id) AS up", "IF(settled, 0L, 1L) AS depth", "settled"
+        )
     )
-    finished = []
+    finished, covered = [], 1
     while True:
-        state, seen = materialize_measuring(state, nodes=F.count("*"), settled=F.count_if("settled"))
+        state, seen = materialize_measuring(state, deepest=F.expr("max(IF(settled, depth, NULL))"))
         finished.append(state.where("settled"))
         undecided = state.where("NOT settled")
-        # Depths have no gaps, so once a pass settles nothing, only cycles are left.
-        if seen["settled"] in (0, seen["nodes"]):
-            rooted = stack(finished).selectExpr("id", "up AS root_id", "CAST(depth AS INT) AS depth")
+        # Depths have no gaps, so unless the greatest one covered occurs, only cycles are left.
+        if seen["deepest"] != covered - 1:
+            rooted = stack(finished).selectExpr("id", "up AS root_id", "int(depth) AS depth")
             return stack([rooted, undecided.select("id")])
         above = stack([*finished[:-1], state]).selectExpr("id AS up", "struct(*) AS above")
         state = undecided.join(above, "up").selectExpr(
             "id", "above.up", "depth + above.depth AS depth", "above.settled"
         )
+        covered *= 2
 
 
 def subtree_sums(nodes: DataFrame, measures: list[str]) -> DataFrame:

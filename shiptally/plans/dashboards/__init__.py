@@ -25,6 +25,7 @@ from shiptally.plans.dashboards.refresh import refresh_all_dashboards
 from shiptally.plans.dashboards.releases import release_done_by_epic, release_summary
 from shiptally.plans.dashboards.sprints import sprint_points_by_epic, sprint_velocity
 from shiptally.plans.dashboards.stages import (
+    task_cumulative_flow,
     task_stage_distribution,
     task_stage_durations,
     task_stage_pivot,
@@ -52,6 +53,7 @@ __all__ = [
     "release_summary",
     "sprint_points_by_epic",
     "sprint_velocity",
+    "task_cumulative_flow",
     "task_flow_daily",
     "task_stage_distribution",
     "task_stage_durations",

@@ -88,7 +88,8 @@ def build_cards(
     """The eight cards of the builds dashboard. One scan makes the daily totals they all read."""
     wanted = created.contain("created_at") if created else F.lit(True)
     grain = [times.utc_date("created_at").alias("day"), F.col("status.category").alias("category")]
-    daily = materialize(build_totals(models, wanted, *grain).where(chosen("pipeline_name", workflow)))
+    totals = build_totals(models, wanted, *grain)
+    daily = materialize(totals.where(chosen("pipeline_name", workflow)))
 
     def card(value: Column, *by: Column) -> DataFrame:
         return daily.groupBy(*by).agg(value.cast("double").alias("value"))

@@ -116,7 +116,7 @@ def epic_list(
 ) -> DataFrame:
     """The tracker's named epics, those whose status changed last first.
 
-    An epic does not carry that time. The tracker also files it as a task of the same uid, which does.
+    An epic does not carry that time, but the task of the same uid that mirrors it does.
     """
     models = open_models(spark, data)
     epics = EpicWork(models, epic_status, epic).epics

@@ -50,7 +50,9 @@ def prs_by_repository_week(
     """Merged pull requests per repository name and Sunday week."""
     models = open_models(spark, data)
     counts = _merged(models, as_of, days, "repository_id", week_of("merged_at").alias("week"))
-    named = look_up(counts, "repository_id", models["vcs_Repository"], "left", repository_name="name")
+    named = look_up(
+        counts, "repository_id", models["vcs_Repository"], "left", repository_name="name"
+    )
     return named.groupBy("repository_name", "week").agg(F.sum("count").alias("merged"))
 
 

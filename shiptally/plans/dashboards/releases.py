@@ -15,16 +15,17 @@ RELEASE = ["release_name", "released_on"]
 
 def released_tasks(models: Models, board: Choice, released: Days | None) -> DataFrame:
     """One row per done tracker task and existing release that it belongs to."""
-    done = models["tms_Task"].where((F.col("source") == TRACKER) & (F.col("status.category") == "Done"))
-    tasks = done.select(F.col("id").alias("task_id"), "epic_id")
+    tracked = models["tms_Task"].where(F.col("source") == TRACKER)
+    tasks = tracked.where("status.category = 'Done'").selectExpr("id AS task_id", "epic_id")
     if is_set(board):
         on_board = linked(models, "tms_TaskBoardRelationship", "board_id", chosen("name", board))
         tasks = having_keys_of(tasks, on_board, "task_id")
     releases = models["tms_Release"]
     if released:
         releases = releases.where(released.contain("released_at"))
+    links = models["tms_TaskReleaseRelationship"].select("task_id", "release_id")
     return look_up(
-        tasks.join(models["tms_TaskReleaseRelationship"].select("task_id", "release_id"), "task_id"),
+        tasks.join(links, "task_id"),
         "release_id",
         releases,
         "inner",

@@ -6,11 +6,11 @@ A stage is a status category and detail. A changelog entry lasts until the next,
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiptally.functions.text import Choice, chosen, differs
-from shiptally.functions.times import epoch_ms
+from shiptally.functions.times import epoch_ms, from_epoch_ms, utc_date
 from shiptally.sources import Source, open_models
 from shiptally.sources.layout import DEFAULT_AS_OF
 
@@ -64,7 +64,7 @@ def task_stage_durations(
     origin: Choice = DEFAULT_ORIGIN,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Milliseconds per task and stage, with 0 for each stage in use that a finished task skipped."""
+    """Milliseconds per task and stage, with 0 for each stage that a finished task skipped."""
     described = ["id", "uid", "name", "created_at", "current_category", "status_changed_at"]
     tasks = _tasks(spark, data, origin).select(*described, "status_changelog")
     with_zero = f"{FINISHED} AND {VAGUE} AND duration_ms != 0"
@@ -81,7 +81,7 @@ def _skipped_stages(tasks: DataFrame) -> DataFrame:
     """Finished tasks, each with every `stage` that some task visited and it did not.
 
     The tasks are dealt into lanes and each lane gets a copy of the distinct stages. That is an
-    evenly keyed join, which adaptive execution broadcasts once it has seen how few stages there are.
+    evenly keyed join, which adaptive execution broadcasts if it finds that the stages are few.
     """
     lanes = tasks.sparkSession.sparkContext.defaultParallelism * 4
     own_stages = F.expr("""array_distinct(transform(
@@ -163,6 +163,24 @@ def task_stage_pivot(
     )
 
 
+def task_cumulative_flow(spark: SparkSession, data: Source, origin: Choice = None) -> DataFrame:
+    """Tasks that entered and left each status category on a day, and those in it at the day's end.
+
+    A growing number of tasks in progress shows a bottleneck before the stage times do.
+    """
+    logs = _tasks(spark, data, origin).selectExpr(_ENTRIES)
+    stays = logs.selectExpr("""inline(transform(entries, (entry, place) -> struct(
+        entry.category AS category, entry.at AS since, get(entries, place + 1).at AS until)))""")
+    ends = stays.selectExpr("category", "stack(2, since, true, until, false) AS (ms, enters)")
+    so_far = Window.partitionBy("category").orderBy("day")
+    return (
+        ends.where("ms IS NOT NULL")
+        .groupBy("category", utc_date(from_epoch_ms("ms")).alias("day"))
+        .agg(F.count_if("enters").alias("entered"), F.count_if(~F.col("enters")).alias("exited"))
+        .withColumn("tasks", F.sum(F.expr("entered - exited")).over(so_far))
+    )
+
+
 def _tasks(spark: SparkSession, data: Source, origin: Choice) -> DataFrame:
     tasks = open_models(spark, data)["tms_Task"].where(chosen("origin", origin))
     return tasks.withColumn("current_category", F.col("status.category"))

@@ -26,7 +26,7 @@ def task_summary(
 def task_flow_daily(
     spark: SparkSession, data: Source, as_of: datetime = DEFAULT_AS_OF, days: int = 30
 ) -> DataFrame:
-    """Per day, the tasks created then that are still to do, and the done tasks last updated then."""
+    """Per day, the tasks created then and still to do, and the done ones last updated then."""
     category, lately = F.col("status.category"), Days.past(days, as_of, include_today=True)
     created = (category == "Todo") & lately.contain("created_at")
     completed = (category == "Done") & lately.contain("updated_at")

@@ -39,8 +39,9 @@ def lead_times(models: Models, how: str) -> DataFrame:
     """
     deployments = production_deployments(models).where("successful")
     first = F.struct("started_at", "id", "application_id")
+    shipped = models["cicd_ArtifactDeployment"]
     per_artifact = (
-        look_up(models["cicd_ArtifactDeployment"], "deployment_id", deployments, "inner", first=first)
+        look_up(shipped, "deployment_id", deployments, "inner", first=first)
         .groupBy("artifact_id")
         .agg(F.min("first").alias("first"))
     )

@@ -84,8 +84,8 @@ def _deployments_and_incidents(
 
 def _failure_counts() -> list[Column]:
     deployments, incidents = F.count("started_at"), F.count("created_at")
-    rate = F.try_divide(incidents, deployments)
-    return [deployments.alias("deployments"), incidents.alias("incidents"), rate.alias("failure_rate")]
+    rate = F.try_divide(incidents, deployments).alias("failure_rate")
+    return [deployments.alias("deployments"), incidents.alias("incidents"), rate]
 
 
 def incident_suspect_deployment(spark: SparkSession, data: Source) -> DataFrame:
@@ -103,7 +103,7 @@ def incident_suspect_deployment(spark: SparkSession, data: Source) -> DataFrame:
 
 
 def environment_promotion_times(spark: SparkSession, data: Source) -> DataFrame:
-    """How long artifacts wait between first reaching one environment and first reaching the next."""
+    """How long artifacts wait between their first arrivals in one environment and the next."""
     models = open_models(spark, data)
     deployed = look_up(
         models["cicd_ArtifactDeployment"].select("artifact_id", "deployment_id"),

@@ -18,7 +18,7 @@ from shiptally.sources import Commit, Export, open_store
 
 
 def well_formed(uri: str) -> str:
-    """SQL that is true if a URI has four non-empty parts without slashes, and null if it is null."""
+    """SQL for whether a URI has four non-empty parts without slashes; null if it is null."""
     return rf"{uri} RLIKE r'^[^/]+://[^/]+/[^/]+/[^/]+\z'"
 
 

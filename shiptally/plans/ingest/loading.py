@@ -72,7 +72,9 @@ def merge_changes(commit: Commit, changes: Changes) -> None:
     """Upsert into a model's table, rewriting only the files that hold a changed id."""
     table = changes.model.name
     if commit.store.has_written(table):
-        commit.rewrite(table, lambda rows: having_keys_of(rows, changes.rows, "id"), changes.applied_to)
+        commit.rewrite(
+            table, lambda rows: having_keys_of(rows, changes.rows, "id"), changes.applied_to
+        )
     else:
         commit.replace(table, changes.applied_to(commit.store.stored(table)))
 
@@ -81,8 +83,8 @@ def upsert_models(
     commit: Commit, models: Collection[str], changes_to: Callable[[str], Changes]
 ) -> None:
     """Apply a batch's changes to several models, starting with the parents."""
-    in_order = [model for tier in load_tiers(models) for model in tier]
-    concurrently(commit.store.spark, lambda model: merge_changes(commit, changes_to(model)), in_order)
+    ordered = [name for tier in load_tiers(models) for name in tier]
+    concurrently(commit.store.spark, lambda name: merge_changes(commit, changes_to(name)), ordered)
 
 
 def load_posts(

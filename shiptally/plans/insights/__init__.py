@@ -3,6 +3,8 @@
 from shiptally.plans.insights.engineering import (
     active_authors_rolling,
     build_duration_percentiles,
+    build_recovery_times,
+    build_step_failures,
     flaky_test_cases,
     pr_review_wait_percentiles,
 )
@@ -15,6 +17,8 @@ from shiptally.plans.insights.posted import (
 __all__ = [
     "active_authors_rolling",
     "build_duration_percentiles",
+    "build_recovery_times",
+    "build_step_failures",
     "flaky_test_cases",
     "metric_series_by_tag",
     "pr_review_wait_percentiles",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiptally.functions.times import HOUR, SECOND, micros_between, utc_date
+from shiptally.operators.asof import as_of_join
 from shiptally.operators.relations import join_embedded, look_up
 from shiptally.sources import Source, open_models
 
@@ -29,6 +30,45 @@ def build_duration_percentiles(spark: SparkSession, data: Source) -> DataFrame:
     return _percentiles(builds.select("pipeline_id", seconds), "seconds", "builds", 50, 90, 99)
 
 
+def build_recovery_times(spark: SparkSession, data: Source) -> DataFrame:
+    """How often each workflow broke, and how long it stayed broken.
+
+    A breakage lasts from the end of a failed build to the end of the next successful one, and
+    takes in all failures on the way. One that no build has ended yet is `broken_since`.
+    """
+    builds = open_models(spark, data)["cicd_Build"].dropna(subset=["pipeline_id", "ended_at"])
+    failures, successes = (
+        builds.where(F.col("status.category") == outcome).select("pipeline_id", "ended_at")
+        for outcome in ("Failed", "Success")
+    )
+    hours = micros_between("broke_at", "fixed_at") / HOUR
+    return (
+        as_of_join(failures, successes, "pipeline_id", "ended_at", forward=True, strict=True)
+        .groupBy("pipeline_id", F.col("match.ended_at").alias("fixed_at"))
+        .agg(F.min("ended_at").alias("broke_at"))
+        .groupBy("pipeline_id")
+        .agg(
+            F.count("*").alias("breakages"),
+            F.avg(hours).alias("avg_hours"),
+            F.max(hours).alias("max_hours"),
+            F.max(F.when(F.isnull("fixed_at"), F.col("broke_at"))).alias("broken_since"),
+        )
+    )
+
+
+def build_step_failures(spark: SparkSession, data: Source) -> DataFrame:
+    """How often each step of each workflow ran and failed, to find where builds break."""
+    models = open_models(spark, data)
+    failed = F.col("step.status.category") == "Failed"
+    return (
+        join_embedded(models, models["cicd_Build"], "cicd_BuildStep", "step")
+        .where("step.name IS NOT NULL")
+        .groupBy("pipeline_id", F.col("step.name").alias("step_name"))
+        .agg(F.count("*").alias("runs"), F.count_if(failed).alias("failures"))
+        .withColumn("failure_rate", F.expr("failures / runs"))
+    )
+
+
 def pr_review_wait_percentiles(spark: SparkSession, data: Source) -> DataFrame:
     """Approximate median and tail wait for a first review, per repository and over all of them."""
     models = open_models(spark, data)
@@ -53,7 +93,8 @@ def active_authors_rolling(spark: SparkSession, data: Source, days: int = 30) ->
     """
     models = open_models(spark, data)
     commits = models["vcs_Commit"].where("created_at IS NOT NULL AND author_id IS NOT NULL")
-    daily = commits.groupBy("repository_id", "author_id", utc_date("created_at").alias("day")).count()
+    day = utc_date("created_at").alias("day")
+    daily = commits.groupBy("repository_id", "author_id", day).count()
     repositories = models["vcs_Repository"]
     next_day = F.lead("day").over(Window.partitionBy("organization_id", "author_id").orderBy("day"))
     spells = (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shiptally.functions import json
 from shiptally.functions.text import decimal_number
 from shiptally.functions.times import utc_date, week_of
+from shiptally.model.columns import aliased
 from shiptally.operators.frames import left_join_many, splittable
 from shiptally.operators.relations import look_up
 from shiptally.plans.ingest.endpoints import Endpoint, asked_key, endpoints_writing, seat_key
@@ -49,9 +50,10 @@ def survey_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     post = Endpoint("survey_question_response")
     asked = asked_key(post, "uid? source?")
+    key = aliased(asked | {"uid": post.text("data_uid")})
     responses = (
         _valid_posts(spark, data_dir, "survey_question_response")
-        .groupBy(*(F.expr(sql).alias(key) for key, sql in asked.items()), F.expr(post.text("data_uid")))
+        .groupBy(*map(F.expr, key))
         .agg(F.min_by(F.expr(post.text("data_response?")), "position").alias("text"))
         .where("text IS NOT NULL")
     )
@@ -79,7 +81,10 @@ def survey_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tool_adoption_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users of each tool category per organization and week: all, new, and kept from the last week."""
+    """Users of each tool category per organization and week: active, new, and retained.
+
+    A user is retained if they were also active in the week before.
+    """
     post = Endpoint("vcs_user_tool_usage")
     seat = seat_key(post)
     tool = ["organization_id", "tool_category"]

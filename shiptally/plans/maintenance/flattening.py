@@ -34,7 +34,9 @@ def unusable_counts(flattened: DataFrame, column: str) -> DataFrame:
     """(id, field, value) for each member of a JSON column that has a value but gave no count."""
     counts = COUNT_MEMBERS[column]
     incomplete = flattened.where(" OR ".join(f"{name} IS NULL" for name in counts))
-    parsed = evaluated_once(incomplete.selectExpr("id", *counts, f"{json.parse(column)} AS document"))
+    parsed = evaluated_once(
+        incomplete.selectExpr("id", *counts, f"{json.parse(column)} AS document")
+    )
     members = ", ".join(
         f"'{member}', {json.member('document', member)}, {name}" for name, member in counts.items()
     )

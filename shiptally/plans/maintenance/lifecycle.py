@@ -36,7 +36,9 @@ def load_model_store(spark: SparkSession, data_dir: str, store_dir: str | None =
         concurrently(spark, load, CONTENTS)
     counts = provenance(store, EXPORTED_IN).groupBy("table", "model", "origin")
     return _by_export_name(
-        counts.agg(F.count("*").alias("row_count"), F.max("refreshed_at").alias("last_refreshed_at"))
+        counts.agg(
+            F.count("*").alias("row_count"), F.max("refreshed_at").alias("last_refreshed_at")
+        )
     )
 
 

@@ -65,12 +65,12 @@ MIGRATIONS = (
     Migration(1, "flat build status", derive_columns("cicd_Build", *LAYOUT_VERSIONS)),
     Migration(2, "builds take their model's name", rename_table(OLD_BUILD_TABLE, "cicd_Build")),
     Migration(3, "attempt number of builds", add_column("cicd_Build", "run_attempt", "int")),
-    Migration(4, "report time of usage", add_column("vcs_UserToolUsage", "recorded_at", "timestamp")),
+    Migration(4, "usage report time", add_column("vcs_UserToolUsage", "recorded_at", "timestamp")),
 )
 
 
 def migrate(store: Store, migrations: Sequence[Migration] = MIGRATIONS) -> list[int]:
-    """Apply the migrations that the store has not recorded, in version order; return those versions.
+    """Apply the migrations that the store has not recorded, in order; return their versions.
 
     The tables and the record change in one commit, so a stopped run is simply run again.
     """
@@ -78,7 +78,9 @@ def migrate(store: Store, migrations: Sequence[Migration] = MIGRATIONS) -> list[
     pending = sorted((m for m in migrations if m.version not in applied), key=lambda m: m.version)
     if not pending:
         return []
-    before = {name: _with_version(store, name) for name in store.tables() if store.has_written(name)}
+    before = {
+        name: _with_version(store, name) for name in store.tables() if store.has_written(name)
+    }
     after = before
     for migration in pending:
         after = migration.apply(after)

@@ -3,6 +3,7 @@
 from shiptally.plans.navigation.nesting import (
     builds_with_ancestors,
     commit_lineage,
+    task_commit_activity,
     tasks_with_children,
 )
 from shiptally.plans.navigation.task_graph import task_blockers, task_hierarchy, task_subtree_points
@@ -11,6 +12,7 @@ __all__ = [
     "builds_with_ancestors",
     "commit_lineage",
     "task_blockers",
+    "task_commit_activity",
     "task_hierarchy",
     "task_subtree_points",
     "tasks_with_children",

@@ -7,6 +7,9 @@ from shiptally.operators.frames import overlay, splittable
 from shiptally.operators.relations import linked, look_up, with_child_list, with_parent
 from shiptally.sources import Source, open_models
 
+# A tracker's key for a task, such as CORE-42.
+TASK_KEY = "(?<![A-Z0-9])[A-Z0-9]++-[0-9]+"
+
 
 def builds_with_ancestors(spark: SparkSession, data: Source) -> DataFrame:
     """Each build with its workflow nested in it, and the organization nested in that."""
@@ -17,7 +20,9 @@ def builds_with_ancestors(spark: SparkSession, data: Source) -> DataFrame:
         models["cicd_Organization"].select("id", "uid", "source"),
         "organization",
     )
-    builds = models["cicd_Build"].selectExpr("id", "status.category AS status_category", "pipeline_id")
+    builds = models["cicd_Build"].selectExpr(
+        "id", "status.category AS status_category", "pipeline_id"
+    )
     return with_parent(builds, "pipeline_id", workflows, "workflow")
 
 
@@ -35,6 +40,27 @@ def tasks_with_children(spark: SparkSession, data: Source) -> DataFrame:
     )
 
 
+def task_commit_activity(spark: SparkSession, data: Source) -> DataFrame:
+    """For each task that commit messages name by its key, how many do, and from when until when.
+
+    This ties code to the tracker where no connector supplies that link.
+    """
+    models = open_models(spark, data)
+    keys = F.array_distinct(F.regexp_extract_all("message", F.lit(TASK_KEY), 0))
+    activity = (
+        models["vcs_Commit"]
+        .select(F.explode(keys).alias("uid"), "created_at")
+        .groupBy("uid")
+        .agg(
+            F.count("*").alias("commits"),
+            F.min("created_at").alias("first_commit_at"),
+            F.max("created_at").alias("last_commit_at"),
+        )
+    )
+    tasks = models["tms_Task"].selectExpr("id AS task_id", "uid")
+    return tasks.join(splittable(activity), "uid").drop("uid")
+
+
 def commit_lineage(spark: SparkSession, data: Source) -> DataFrame:
     """Every path from a stored commit through an artifact to a stored deployment.
 
@@ -44,7 +70,9 @@ def commit_lineage(spark: SparkSession, data: Source) -> DataFrame:
     impacts = models["ims_IncidentApplicationImpact"].groupBy("application_id")
     applications = overlay(
         ["application_id"],
-        models["compute_Application"].selectExpr("id AS application_id", "name AS application_name"),
+        models["compute_Application"].selectExpr(
+            "id AS application_id", "name AS application_name"
+        ),
         impacts.agg(F.count("incident_id").alias("incidents")),
     )
     described = {

@@ -33,7 +33,9 @@ def task_blockers(spark: SparkSession, data: Source) -> DataFrame:
     waiting = linked(models, "tms_TaskDependency", "dependent_task_id").where("blocking")
     is_open = differs("status.category", "Done")
     edges = look_up(waiting, "fulfilling_task_id", models["tms_Task"], "inner", flagged=is_open)
-    edges = edges.selectExpr("dependent_task_id AS source", "fulfilling_task_id AS target", "flagged")
+    edges = edges.selectExpr(
+        "dependent_task_id AS source", "fulfilling_task_id AS target", "flagged"
+    )
     return reach(materialize(edges)).selectExpr(
         "source AS id",
         "reached AS blockers",

@@ -36,7 +36,7 @@ def labelled_builds(builds: DataFrame) -> DataFrame:
 
 
 def train(commit: Commit, examples: DataFrame) -> None:
-    """Save the overall failure rate, and each feature's shifts as the table `build_risk_<feature>`."""
+    """Save the overall failure rate, and each feature's shifts in `build_risk_<feature>`."""
     counts = materialize(
         examples.unpivot("failed", list(FEATURES), "feature", "value")
         .groupBy("feature", "value")
@@ -60,13 +60,16 @@ def score(store: Store, builds: DataFrame) -> DataFrame:
     scored = builds.withColumn("log_odds", _log_odds(F.lit(store.mark(BASE_RATE))))
     for feature in FEATURES:
         shifts = store.read(f"build_risk_{feature}").withColumnRenamed("value", feature)
-        scored = scored.join(shifts, feature, "left")
-        scored = scored.withColumn("log_odds", F.expr("log_odds + coalesce(shift, 0)")).drop("shift")
+        scored = (
+            scored.join(shifts, feature, "left")
+            .withColumn("log_odds", F.expr("log_odds + coalesce(shift, 0)"))
+            .drop("shift")
+        )
     return scored.selectExpr(*builds.columns, "1 / (1 + exp(-log_odds)) AS risk")
 
 
 def quality(scored: DataFrame) -> DataFrame:
-    """One row: the Brier score, and the area under the ROC curve from at most 10,001 risk levels."""
+    """The Brier score, and the area under the ROC curve from at most 10,001 risk levels."""
     failed = F.col("failed")
     levels = scored.groupBy(F.round("risk", 4).alias("level")).agg(
         F.count_if(failed).cast("double").alias("bad"),

@@ -32,7 +32,9 @@ def with_tokens(tasks: DataFrame) -> DataFrame:
     def marked(field: str, values: Column) -> Column:
         return F.transform(values, lambda value: F.concat_ws(":", F.lit(field), value))
 
-    labels = [marked(field, F.array(field)) for field in ("type.category", "type.detail", "priority")]
+    labels = [
+        marked(field, F.array(field)) for field in ("type.category", "type.detail", "priority")
+    ]
     words = [marked(field, F.array_distinct(terms(field))) for field in ("name", "description")]
     return tasks.withColumn("tokens", F.flatten(F.array_compact(F.array(*labels, *words))))
 
@@ -77,7 +79,7 @@ def task_points_estimate(
     store_dir: str | None = None,
     cutoff: datetime = DEFAULT_CUTOFF,
 ) -> DataFrame:
-    """Train on the sized tasks created before `cutoff`, and estimate all others with the saved model.
+    """Train on the sized tasks created before `cutoff`, and let the saved model size the rest.
 
     `task_points_quality` compares the error on those that have points with that of guessing the
     median of the training tasks.
@@ -89,7 +91,9 @@ def task_points_estimate(
         train(commit, tasks.where(trains))
     with store.commit() as commit:
         others = estimate(store, tasks.where(~trains.eqNullSafe(True)))
-        estimates = commit.replace("task_points_estimates", others.select("id", "points", "estimate"))
+        estimates = commit.replace(
+            "task_points_estimates", others.select("id", "points", "estimate")
+        )
         median = tasks.where(trains).agg(F.percentile_approx("points", 0.5)).scalar()
         errors = estimates.withColumn("median", median).selectExpr(
             "count(points) AS tasks",

@@ -19,7 +19,9 @@ ENGLISH_SEARCHES = ("caching", "fixing the timeouts", "retries of a session toke
 Wanted = Mapping[str, list[str]]
 
 
-def commit_term_index(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def commit_term_index(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Store which commits hold each term, how often, and where first.
 
     The table is sorted by term, so a lookup skips all other row groups; a frequent term is spread
@@ -29,7 +31,9 @@ def commit_term_index(spark: SparkSession, data_dir: str, store_dir: str | None
     index = (
         store["vcs_Commit"]
         .repartition("id")
-        .select(F.col("id").alias("commit_id"), F.posexplode(terms("message")).alias("place", "term"))
+        .select(
+            F.col("id").alias("commit_id"), F.posexplode(terms("message")).alias("place", "term")
+        )
         .groupBy("term", "commit_id")
         .agg(F.count("*").alias("occurrences"), (F.min("place") + 1).alias("first_position"))
     )
@@ -110,7 +114,9 @@ def _found_in(commits: DataFrame, forms: Mapping[str, str]) -> DataFrame:
 
 def _matches(commits: DataFrame, wanted: Wanted) -> DataFrame:
     searches = F.map_entries(_literal(wanted, "map<string, array<string>>"))
-    met = F.filter(searches, lambda s: F.forall(s.value, lambda term: F.array_contains("found", term)))
+    met = F.filter(
+        searches, lambda s: F.forall(s.value, lambda term: F.array_contains("found", term))
+    )
     return commits.select("*", F.inline(met).alias("search", "searched")).selectExpr(
         "search",
         *commits.drop("found").columns,

@@ -1,13 +1,12 @@
 """Jobs over `sync_lines`, the output of the source connectors."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiptally.functions.text import Choice, chosen, is_set
-from shiptally.functions.times import from_epoch_ms
+from shiptally.functions.times import DAY, from_epoch_ms, micros_between
 from shiptally.operators.frames import count_differences
 from shiptally.plans.sync import catalog
 from shiptally.plans.sync.catalog import CATALOG, StreamKind
@@ -39,7 +38,9 @@ def sync_route_records(
         spark.read.schema(routed.schema)
         .parquet(landing_dir)
         .groupBy("origin", "outcome", "stream", "kind")
-        .agg(F.count("*").alias("lines"), from_epoch_ms(F.max("emitted_at")).alias("last_emitted_at"))
+        .agg(
+            F.count("*").alias("lines"), from_epoch_ms(F.max("emitted_at")).alias("last_emitted_at")
+        )
     )
 
 
@@ -151,14 +152,14 @@ def sync_scope_and_cutoff(
     """
     organization, repository = F.col("org"), F.concat_ws("/", "org", "repo")
     in_scope = chosen(organization, organizations) & chosen(repository, repositories)
-    for name, excluded in (organization, excluded_organizations), (repository, excluded_repositories):
-        if is_set(excluded):
-            in_scope &= ~chosen(name, excluded)
-    age = F.unix_micros("run_started_at") - F.unix_micros("committed_at")
+    if is_set(excluded_organizations):
+        in_scope &= ~chosen(organization, excluded_organizations)
+    if is_set(excluded_repositories):
+        in_scope &= ~chosen(repository, excluded_repositories)
     outcome = (
         F.when(F.expr("org IS NULL OR repo IS NULL OR committed_at IS NULL"), "incomplete")
         .when(~in_scope, "out_of_scope")
-        .when(age > timedelta(cutoff_days) // timedelta(microseconds=1), "too_old")
+        .when(micros_between("committed_at", "run_started_at") > cutoff_days * DAY, "too_old")
         .otherwise("kept")
     )
     judged = read_kind(_lines(spark, data_dir), catalog.COMMITS).withColumn("outcome", outcome)

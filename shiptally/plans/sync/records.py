@@ -114,7 +114,7 @@ def unusable(records: DataFrame) -> DataFrame:
 
 
 def mentioning(lines: DataFrame, kind: StreamKind) -> DataFrame:
-    """Skip, unparsed, the lines that cannot be of a kind. An escape could spell it, so those stay."""
+    """Skip, unparsed, the lines that hold neither a kind's name nor an escape to spell it with."""
     return lines.where(F.col("line").contains(kind.name) | F.col("line").contains("\\u"))
 
 

@@ -26,7 +26,7 @@ def builds_to_deployments(
     store_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Merge the newly refreshed builds of deploy workflows into the deployments; return them all."""
+    """Merge the newly refreshed builds of deploy workflows into the deployments."""
     store = open_store(spark, store_dir, start_from=data_dir)
     derived = deployments_from_builds(base(store, "cicd_Build"), base(store, "cicd_Pipeline"))
     run_incrementally(store, "cicd_Deployment", derived, as_of)
@@ -105,7 +105,9 @@ def transforms_full_refresh(
         "cicd_Deployment": deployments_from_builds(builds, workflows),
         "ims_Incident": incidents_from_tasks(tasks),
     }
-    tables = {name: as_table(rows, name, as_of, ("source_row_id",)) for name, rows in derived.items()}
+    tables = {
+        name: as_table(rows, name, as_of, ("source_row_id",)) for name, rows in derived.items()
+    }
     tables[RANKING_TABLE] = creator_ranking(tasks)
     with store.commit() as commit:
         concurrently(spark, lambda name: commit.replace(name, tables[name]), tables)

@@ -32,7 +32,8 @@ def run_incrementally(store: Store, target: str, derived: DataFrame, run_at: dat
         mark = store.read(target).agg(F.unix_micros(F.max("refreshed_at"))).first()[0]
         derived = derived.where(F.col("refreshed_at") > F.timestamp_micros(F.lit(mark or 0)))
     keyed = derived.withColumn("id", F.expr(model.id_from()))
-    rows = as_table(newest_per_key(keyed, ["id"], ["refreshed_at", "source_row_id"]), target, run_at)
+    winners = newest_per_key(keyed, ["id"], ["refreshed_at", "source_row_id"])
+    rows = as_table(winners, target, run_at)
 
     with store.commit() as commit:
         if not exists:

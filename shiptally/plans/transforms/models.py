@@ -70,7 +70,6 @@ def incidents_from_tasks(tasks: DataFrame) -> DataFrame:
 def creator_ranking(tasks: DataFrame) -> DataFrame:
     """Creators ranked by the tasks they created in each UTC month; ties share a rank."""
     day = utc_date("created_at")
-    counts = tasks.groupBy(F.year(day).alias("year"), F.month(day).alias("month"), "creator_id").agg(
-        F.count("*").alias("num_tasks_created")
-    )
+    year, month = F.year(day).alias("year"), F.month(day).alias("month")
+    counts = tasks.groupBy(year, month, "creator_id").agg(F.count("*").alias("num_tasks_created"))
     return rank_by_count(counts, ["year", "month"], "num_tasks_created", "rank")

@@ -17,7 +17,13 @@ from shiptally.sources.models import Models
 ATTRIBUTES = {"compute_Application": ["platform"], "qa_TestCase": ["type"]}
 
 ROW_GROUP_BYTES = 128 << 20
-TASK_WORTHY_BYTES = 128 << 10
+TASK_WORTHY_BYTES = 256 << 10
+
+
+def tasks_for(spark: SparkSession, size: int) -> int:
+    """Tasks for so many bytes: one per row group, or up to one per core if that is worthwhile."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, size // TASK_WORTHY_BYTES)
+    return max(1, busy_cores, size // ROW_GROUP_BYTES)
 
 
 class SchemaMismatch(ValueError):
@@ -52,12 +58,9 @@ class Export(Models):
         A scan cannot split a row group, so a table with fewer of them than there are cores is
         dealt out to them. A larger one is left as the scan cuts it.
         """
-        rows, size = self.table(table), self.size(table)
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // TASK_WORTHY_BYTES)
-        if tasks < 2 or size > cores * ROW_GROUP_BYTES:
-            return rows
-        return rows.repartition(tasks)
+        rows, tasks = self.table(table), tasks_for(self.spark, self.size(table))
+        is_small = 1 < tasks <= self.spark.sparkContext.defaultParallelism
+        return rows.repartition(tasks) if is_small else rows
 
     def check_schema(self, table: str) -> None:
         """Refuse a table with missing, extra or mistyped columns, which a read would hide."""
@@ -119,7 +122,8 @@ def _parsed(rows: DataFrame) -> DataFrame:
     """Parse `attributes` once, if the rows have them, keeping numbers as they are written."""
     if "attributes" not in rows.columns:
         return rows
-    return rows.selectExpr("*", f"{json.parse(json.quote_numbers('attributes'))} AS parsed_attributes")
+    document = json.parse(json.quote_numbers("attributes"))
+    return rows.selectExpr("*", f"{document} AS parsed_attributes")
 
 
 def _values(name: str) -> dict[str, str]:

@@ -1,4 +1,4 @@
-"""The layout of an export: three raw feeds and nine tables of stored rows, one Parquet path each."""
+"""The layout of an export: three raw feeds and nine stored tables, one Parquet path each."""
 
 from datetime import datetime, timezone
 

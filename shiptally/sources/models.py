@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiptally.functions.json import enum
+from shiptally.functions.keys import register_key_function
 from shiptally.model import MODELS
-from shiptally.model.columns import aliased, conform
+from shiptally.model.columns import aliased, conform, flatten
 
 
 @dataclass(frozen=True)
@@ -106,6 +107,12 @@ class Models(ABC):
     def count_by_origin(self, name: str) -> DataFrame:
         return self[name].groupBy("origin").agg(F.count("*").alias("row_count"))
 
+    def create_views(self) -> None:
+        """Offer SQL users each model that has a table, with its flat columns, and `entity_key`."""
+        register_key_function(self.spark)
+        for name in MODELS.keys() & {*self.tables(), *EMBEDDED}:
+            flatten(self[name], MODELS[name]).createOrReplaceTempView(name)
+
 
 def _unnest(parents: DataFrame, child: str) -> DataFrame:
     """One row per embedded child that has a uid; of several with one uid, the first is kept."""

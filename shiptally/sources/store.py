@@ -93,7 +93,8 @@ class Store(Models):
     def unused_folders(self) -> list[str]:
         """Folders that only earlier versions read, or that a killed or still running job wrote."""
         used = set().union(*map(self.writes, self.state["tables"]))
-        return [self.folder / f"data/{n}" for n in self.folder.names("data/write=*") if n not in used]
+        written = self.folder.names("data/write=*")
+        return [self.folder / f"data/{name}" for name in written if name not in used]
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
@@ -110,7 +111,7 @@ class Store(Models):
                 self._publish({"tables": commit.tables, "marks": commit.marks}, started_from)
 
     def _publish(self, changes: dict[str, dict], started_from: dict) -> None:
-        """Apply changes to the newest version, which may hold other jobs' changes to other tables."""
+        """Apply changes to the newest version, where other jobs may have changed other tables."""
         for _ in range(PUBLISH_ATTEMPTS):
             version, state = self._load()
             state["export"] = self.export.folder.path if self.export else state["export"]

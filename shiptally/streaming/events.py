@@ -82,7 +82,8 @@ def _builds_and_releases(events: DataFrame) -> DataFrame:
     _, application, env, _ = uri_parts("deploy_uri")
     is_release = f"""kind = 'CD' AND deploy_status = 'Success'
                      AND {well_formed("deploy_uri")} AND lower({env}) = 'prod'"""
-    return events.where(f"{well_formed('artifact_uri')} AND (kind = 'CI' OR {is_release})").selectExpr(
+    relevant = events.where(well_formed("artifact_uri")).where(f"kind = 'CI' OR {is_release}")
+    return relevant.selectExpr(
         "event_id",
         "received_at",
         "kind",

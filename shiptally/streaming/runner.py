@@ -1,14 +1,14 @@
 """Reading a feed as a stream, and applying each micro-batch to a store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shiptally.sources import Commit, Export, Store, open_store
-from shiptally.sources.export import ROW_GROUP_BYTES, TASK_WORTHY_BYTES
+from shiptally.sources.export import tasks_for
 from shiptally.sources.layout import FEEDS, ddl
 
 
@@ -61,16 +61,28 @@ def catch_up(
     A feed of fewer files than `batches` is first dealt out over more, in no particular order.
     """
     export, store = Export(spark, data_dir), open_store(spark, store_dir)
+    tasks = tasks_for(spark, export.size(job.feed) // batches)
     folder, files = export.path(job.feed), len(export.table(job.feed).inputFiles())
     dealt = f"{job.name}_input"
-    if files < batches or store.has_written(dealt):
-        share = export.size(job.feed) / batches
-        busy_cores = min(spark.sparkContext.defaultParallelism, int(share / TASK_WORTHY_BYTES))
-        files = batches * max(1, busy_cores, ceil(share / ROW_GROUP_BYTES))
-        if not store.has_written(dealt):
-            with store.commit() as commit:
-                commit.replace(dealt, export.table(job.feed).repartition(files))
-        (folder,) = store.paths(dealt)
-    stream = follow(spark, folder, job.feed, files // batches)
-    start(job, stream, store.folder.path, availableNow=True).awaitTermination()
+    if files < batches and not store.has_written(dealt):
+        with store.commit() as commit:
+            commit.replace(dealt, export.table(job.feed).repartition(batches * tasks))
+    if store.has_written(dealt):
+        (folder,), files = store.paths(dealt), batches * tasks
+    with _shuffle_partitions(spark, tasks):
+        stream = follow(spark, folder, job.feed, files // batches)
+        query = start(job, stream, store.folder.path, availableNow=True)
+    query.awaitTermination()
     return Store(spark, store.folder.path)
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """A stream keeps the partition count that it starts with, and its state is never coalesced."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

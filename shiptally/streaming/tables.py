@@ -1,4 +1,4 @@
-"""Streams that keep a table current. Each row remembers how new it is, so nothing is ever too late."""
+"""Streams that keep a table current. Rows remember how new they are, so nothing is too late."""
 
 from datetime import datetime, timezone
 from functools import partial
@@ -76,7 +76,9 @@ def _replace_stages(commit: Commit, posts: DataFrame, as_of: datetime) -> None:
     """A task without stages keeps one row of 0 visits, so that an older post cannot revive any."""
     table = "live_task_stages"
     posted = posted_changes(valid_posts(posts, ["tms_task"]), "tms_Task").rows
-    latest = newest_per_key(posted.select("id", "position", "status_changelog"), ["id"], ["position"])
+    latest = newest_per_key(
+        posted.select("id", "position", "status_changelog"), ["id"], ["position"]
+    )
     stages = stage_totals(latest, as_of, keep_empty=True)
 
     def merged(stored: DataFrame) -> DataFrame:

@@ -11,7 +11,10 @@ from tests.support import assert_same_rows, at
 def test_options_are_parsed_by_the_type_of_their_parameter():
     arguments = "sprint_velocity data --project a b --ended 2025-05-01..2025-06-01".split()
     options = cli.parser().parse_args(arguments)
-    assert (options.project, options.ended) == (["a", "b"], Days(date(2025, 5, 1), date(2025, 6, 1)))
+    assert (options.project, options.ended) == (
+        ["a", "b"],
+        Days(date(2025, 5, 1), date(2025, 6, 1)),
+    )
     assert cli.parser().parse_args("builds_dashboard data --days all".split()).days is None
 
 

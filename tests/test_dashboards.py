@@ -6,6 +6,7 @@ from shiptally.functions.times import Days, epoch_ms
 from shiptally.plans import dashboards
 from shiptally.plans.dashboards.refresh import PUBLISHED_AS_OF, refresh_dashboards
 from shiptally.sources import Commit, Export, Store
+from shiptally.sources.layout import CONTENTS
 from tests.support import assert_same_rows, at, enum, rows, stopped_at, write_export
 
 MAY = Days(date(2025, 5, 1), date(2025, 6, 1))
@@ -15,15 +16,20 @@ MAY = Days(date(2025, 5, 1), date(2025, 6, 1))
 def two_teams(spark, tmp_path_factory) -> str:
     """Teams `a` and `b` have one of everything, named after the team; `a` finished in May."""
     tables = {"entities": [], "entity_links": [], "tms_tasks": [], "cicd_builds": []}
-    models = "tms_Epic tms_Project tms_TaskBoard tms_Release tms_Sprint tms_User cicd_Pipeline".split()
+    models = CONTENTS["entities"]
     links = "Assignment ProjectRelationship BoardRelationship ReleaseRelationship".split()
-    for team, ended, status, points in ("a", "2025-05-20", "In Progress", 2), ("b", "2025-06-20", "Done", 5):
+    teams = [("a", "2025-05-20", "In Progress", 2), ("b", "2025-06-20", "Done", 5)]
+    for team, ended, status, points in teams:
         row = {"id": team, "name": team, "source": "Jira", "status": enum("Done", status)}
         tables["entities"] += [row | {"model": model, "ended_at": at(ended)} for model in models]
-        tables["entity_links"] += [{"model": f"tms_Task{k}", "from_id": team, "to_id": team} for k in links]
+        tables["entity_links"] += [
+            {"model": f"tms_Task{k}", "from_id": team, "to_id": team} for k in links
+        ]
         tables["tms_tasks"].append(row | {"points": points, "epic_id": team, "sprint_id": team})
         tables["cicd_builds"].append(row | {"pipeline_id": team, "created_at": at(ended)})
-    tables["entity_links"].append({"model": "tms_TaskProjectRelationship", "from_id": "a", "to_id": "b"})
+    tables["entity_links"].append(
+        {"model": "tms_TaskProjectRelationship", "from_id": "a", "to_id": "b"}
+    )
     return write_export(tmp_path_factory.mktemp("two-teams"), tables)
 
 
@@ -54,7 +60,9 @@ def test_filters(spark, two_teams, report, filters, column, expected):
 @pytest.mark.parametrize(
     ("filters", "names"), [({}, "b"), ({"days": None}, "ab"), ({"days": 60, "workflow": "a"}, "a")]
 )
-def test_the_filters_of_the_builds_dashboard_reach_its_cards(spark, two_teams, store_dir, filters, names):
+def test_the_filters_of_the_builds_dashboard_reach_its_cards(
+    spark, two_teams, store_dir, filters, names
+):
     dashboards.builds_dashboard(spark, two_teams, store_dir, **filters)
     store = Store(spark, store_dir)
     assert rows(store.read("builds_by_name"), "label") == [(name,) for name in names]
@@ -71,7 +79,9 @@ def test_stage_durations_of_a_chosen_origin_and_time(spark, export):
     as_of = at("2025-01-01")
 
     def log(*entries: tuple) -> list[dict]:
-        return [{"status": enum(*stage), "changed_at": epoch_ms(as_of) - ago} for *stage, ago in entries]
+        return [
+            {"status": enum(*stage), "changed_at": epoch_ms(as_of) - ago} for *stage, ago in entries
+        ]
 
     visits = log(("Doing", "QA", 10), ("Todo", None, 100), ("Doing", "QA", 70), ("Todo", None, 30))
     tasks = [
@@ -96,8 +106,12 @@ def test_all_cards_are_published_and_equal_their_reports(spark, tiny, store_dir)
     assert set(store.tables()) == {f"{dashboard}.{card}" for dashboard, card, *_ in cards}
     for dashboard, card, row_count, _ in cards:
         assert store.read(f"{dashboard}.{card}").count() == row_count
-    assert_same_rows(store.read("tasks.stage_durations"), dashboards.task_stage_durations(spark, tiny))
-    assert_same_rows(store.read("welcome.builds"), dashboards.welcome_totals(spark, tiny).select("builds"))
+    assert_same_rows(
+        store.read("tasks.stage_durations"), dashboards.task_stage_durations(spark, tiny)
+    )
+    assert_same_rows(
+        store.read("welcome.builds"), dashboards.welcome_totals(spark, tiny).select("builds")
+    )
 
 
 def test_a_stopped_refresh_publishes_nothing_and_resumes_where_it_was(spark, tiny, store_dir):

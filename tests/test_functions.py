@@ -53,7 +53,10 @@ def test_members_are_read_only_as_their_own_type(check):
 
 def test_counts_round_half_away_from_zero_and_must_fit(check):
     cases = {"2.5": 3, "-2.5": -3, "0.49999999999999999": 0, "1e1": 10, "2147483647.4": 2**31 - 1}
-    check(json.as_rounded_int(json.parse("x")), cases | dict.fromkeys(["2147483647.5", "1e300", '"3"']))
+    check(
+        json.as_rounded_int(json.parse("x")),
+        cases | dict.fromkeys(["2147483647.5", "1e300", '"3"']),
+    )
 
 
 def test_a_time_needs_seconds_a_zone_and_a_real_date(check):
@@ -73,7 +76,8 @@ def test_numbers_can_be_kept_as_written(check):
 
 def test_canonical_json_agrees_with_a_recursive_writer(evaluate):
     chance = random.Random(1)
-    words = ["", "b", "aa", "é", "zz", 'q":', "a, b", "\\", "\\u001F", "\x1f\n", "😀", "\uffffa", "a b"]
+    words = ["", "b", "aa", "é", "zz", 'q":', "a, b"]
+    words += ["\\", "\\u001F", "\x1f\n", "😀", "\uffffa", "a b"]
 
     def document(depth: int):
         shape = chance.choice(["scalar", "list", "object", "object"] if depth else ["scalar"])
@@ -90,7 +94,9 @@ def test_canonical_json_agrees_with_a_recursive_writer(evaluate):
         return list(map(ordered, value)) if isinstance(value, list) else value
 
     documents = [document(4) for _ in range(200)]
-    written = evaluate(json.canonical(json.parse("x")), [json_text.dumps(d, indent=1) for d in documents])
+    written = evaluate(
+        json.canonical(json.parse("x")), [json_text.dumps(d, indent=1) for d in documents]
+    )
     assert written == [json_text.dumps(ordered(d), ensure_ascii=False) for d in documents]
 
 
@@ -99,7 +105,9 @@ def test_days_and_weeks_are_those_of_utc(evaluate):
     moments = [start + timedelta(hours=hours) for start in starts for hours in range(0, 200, 12)]
     days = [moment.date() for moment in moments]
     assert evaluate(times.utc_date("x"), moments, "timestamp") == days
-    assert evaluate(times.monday_of("x"), days, "date") == [d - timedelta(d.weekday()) for d in days]
+    assert evaluate(times.monday_of("x"), days, "date") == [
+        d - timedelta(d.weekday()) for d in days
+    ]
     sundays = [day - timedelta(day.isoweekday() % 7) for day in days]
     assert evaluate(times.week_of("x"), moments, "timestamp") == sundays
 
@@ -132,4 +140,6 @@ def test_each_360_days_count_as_a_calendar_year(check):
 def test_terms_and_plain_numbers(check):
     check(text.terms("x"), {"Don't re_TRY 2x GRÖßE": "don t re try 2x größe".split(), "--": []})
     numbers = {" -2.50 ": -2.5, "007": 7.0}
-    check(text.decimal_number("x"), numbers | dict.fromkeys(["1e3", "+1", "1.", ".5", "٣", "1\n", ""]))
+    check(
+        text.decimal_number("x"), numbers | dict.fromkeys(["1e3", "+1", "1.", ".5", "٣", "1\n", ""])
+    )

@@ -16,7 +16,9 @@ def chain(name: str, length: int, top: str | None) -> dict:
 
 def tangle(seed: int) -> dict:
     chance = random.Random(seed)
-    return {f"r{n}": chance.choice([None, "r0", *[f"r{chance.randrange(130)}"] * 6]) for n in range(120)}
+    return {
+        f"r{n}": chance.choice([None, "r0", *[f"r{chance.randrange(130)}"] * 6]) for n in range(120)
+    }
 
 
 HIERARCHIES = {
@@ -42,7 +44,9 @@ def test_roots_depths_and_subtree_sums(spark, parents):
     roots, sums = [], Counter()
     for node in sorted(parents):
         path = way_up(parents, node)
-        roots.append((node, None, None) if parents[path[-1]] in path else (node, path[-1], len(path) - 1))
+        roots.append(
+            (node, None, None) if parents[path[-1]] in path else (node, path[-1], len(path) - 1)
+        )
         sums.update(dict.fromkeys(path, weights[node]))
     assert rows(find_roots(nodes)) == roots
     assert rows(subtree_sums(nodes, ["weight"])) == sorted(sums.items())
@@ -65,5 +69,7 @@ def test_reach_equals_a_breadth_first_search(spark, seed):
         return source, len(distances), flagged, max(distances.values(), default=0), cyclic
 
     listed = [(source, target, "1" in target) for source, target in edges]
-    frame = materialize(spark.createDataFrame(listed, "source string, target string, flagged boolean"))
+    frame = materialize(
+        spark.createDataFrame(listed, "source string, target string, flagged boolean")
+    )
     assert rows(reach(frame)) == [search(source) for source in sorted({a for a, _ in edges})]

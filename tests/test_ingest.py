@@ -47,7 +47,9 @@ def test_verdicts_name_the_first_kind_of_fault_and_all_its_variables(spark, expo
             "data_origin,run_end_time,run_start_time",
         ),
     ]
-    judged = ingest.validate_posts(spark, export(api_posts=[case[0] for case in cases] * 2), store_dir)
+    judged = ingest.validate_posts(
+        spark, export(api_posts=[case[0] for case in cases] * 2), store_dir
+    )
     assert rows(judged.drop("endpoint")) == [(sent["post_id"], *found) for sent, *found in cases]
     rejected = Store(spark, store_dir).read("rejected_posts")
     assert rows(rejected, "post_id", "body") == [(c[0]["post_id"], c[0]["body"]) for c in cases[2:]]
@@ -56,6 +58,7 @@ def test_verdicts_name_the_first_kind_of_fault_and_all_its_variables(spark, expo
 def test_posts_write_their_rows_and_stubs_of_all_they_name(spark, export, store_dir):
     pull = named("pull_request", source="git", organization="acme", repository="api", id="3")
     pull |= named("pull_request", author="lee", state={}, create_time=NOON, merge_time=NOON)
+    pull["data_merge_commit_sha"] = "abc"
     tool = {"detail": None, "category": "Assistant"}
     posts = [
         post(1, "cicd_artifact_with_build", **ARTIFACT, **RUN, data_origin="one"),
@@ -63,9 +66,15 @@ def test_posts_write_their_rows_and_stubs_of_all_they_name(spark, export, store_
         post(3, "cicd_artifact_deployment", **ARTIFACT, **DEPLOY, data_origin="two"),
         post(4, "cicd_pipeline", data_run_pipeline="loose"),
         post(5, "compute_application", uid="shop", name="Shop", platform="k8s"),
-        post(6, "vcs_pull_request", **pull, data_merge_commit_sha="abc", data_pull_request_lines_added=4),
-        post(7, "vcs_pull_request", **pull, data_merge_commit_sha="abc", data_pull_request_lines_added=9),
-        post(8, "vcs_user_tool_usage", **SEAT, data_tool=tool, data_used_at="1970-01-01T00:00:01.0019Z"),
+        post(6, "vcs_pull_request", **pull, data_pull_request_lines_added=4),
+        post(7, "vcs_pull_request", **pull, data_pull_request_lines_added=9),
+        post(
+            8,
+            "vcs_user_tool_usage",
+            **SEAT,
+            data_tool=tool,
+            data_used_at="1970-01-01T00:00:01.0019Z",
+        ),
         post(9, "metrics_tag", data_uid="t", data_key="team", data_value="old"),
         post(10, "metrics_tag", data_uid="t", data_key="team", data_value="new"),
     ]
@@ -90,7 +99,9 @@ def test_posts_write_their_rows_and_stubs_of_all_they_name(spark, export, store_
     assert orphan_references(spark, store).isEmpty()
 
 
-def test_loading_in_pieces_with_a_stop_and_a_rerun_equals_loading_once(spark, tiny, export, store_dir):
+def test_loading_in_pieces_with_a_stop_and_a_rerun_equals_loading_once(
+    spark, tiny, export, store_dir
+):
     posts = read_rows(tiny, "api_posts")
     ingest.ingest_all_posts(spark, export(api_posts=posts[::2]), store_dir)
     with stopped_at(Commit, "replace"):
@@ -103,11 +114,15 @@ def test_loading_in_pieces_with_a_stop_and_a_rerun_equals_loading_once(spark, ti
     assert journaled == len({sent["post_id"] for sent in posts})
 
 
-def test_applying_the_same_posts_again_changes_nothing_and_keeps_all_columns(spark, tiny, store_dir):
+def test_applying_the_same_posts_again_changes_nothing_and_keeps_all_columns(
+    spark, tiny, store_dir
+):
     first = ingest.ingest_builds(spark, tiny, store_dir)
     assert_same_rows(ingest.ingest_builds(spark, tiny, store_dir), first)
     stored_steps = dict(rows(Store(spark, store_dir)["cicd_Build"], "id", "steps"))
-    assert all(stored_steps[build["id"]] == build["steps"] for build in read_rows(tiny, "cicd_builds"))
+    assert all(
+        stored_steps[build["id"]] == build["steps"] for build in read_rows(tiny, "cicd_builds")
+    )
 
 
 def test_posted_reviews_join_the_exported_ones(spark, export, store_dir):
@@ -116,7 +131,9 @@ def test_posted_reviews_join_the_exported_ones(spark, export, store_dir):
     review = named("review", source="git", organization="acme", repository="api", submitted_at=NOON)
     review |= {"data_pull_request_id": "3", "data_review_state": enum("Approved")}
     posts = [post(n, "vcs_pull_request_review", **review, data_review_id=f"r{n}") for n in (1, 2)]
-    ingest.ingest_pull_requests(spark, export(vcs_pull_requests=[stored], api_posts=posts), store_dir)
+    ingest.ingest_pull_requests(
+        spark, export(vcs_pull_requests=[stored], api_posts=posts), store_dir
+    )
     reviews = Store(spark, store_dir)["vcs_PullRequestReview"]
     expected = [("r1", "git|kim", "Approved"), ("r2", None, "Approved")]
     assert rows(reviews, "uid", "reviewer_id", "state.category") == expected
@@ -124,7 +141,9 @@ def test_posted_reviews_join_the_exported_ones(spark, export, store_dir):
 
 
 def test_a_delete_removes_what_has_its_origin_at_that_moment(spark, export, store_dir):
-    stored = [{"id": f"t|{name}", "name": name, "origin": "old"} for name in ("gone", "moved", "back")]
+    stored = [
+        {"id": f"t|{name}", "name": name, "origin": "old"} for name in ("gone", "moved", "back")
+    ]
     posts = [
         task_post(1, "moved", "new"),
         task_post(2, "ownerless", None),
@@ -132,8 +151,14 @@ def test_a_delete_removes_what_has_its_origin_at_that_moment(spark, export, stor
         task_post(4, "back", "old"),
         post(5, "delete_tms_task"),
     ]
-    left = ingest.replay_tasks_with_deletes(spark, export(tms_tasks=stored, api_posts=posts), store_dir)
-    assert rows(left, "id", "name") == [("t|back", None), ("t|moved", "moved"), ("t|ownerless", None)]
+    left = ingest.replay_tasks_with_deletes(
+        spark, export(tms_tasks=stored, api_posts=posts), store_dir
+    )
+    assert rows(left, "id", "name") == [
+        ("t|back", None),
+        ("t|moved", "moved"),
+        ("t|ownerless", None),
+    ]
     report = Store(spark, store_dir).read("task_replay_deletes")
     assert rows(report, "post_id", "rows_removed") == [(3, 2), (5, 0)]
 
@@ -144,7 +169,9 @@ def test_each_delete_endpoint_touches_only_its_own_model(spark, export, store_di
         post(2, "delete_cicd_artifact", data_origin="o"),
         post(3, "delete_vcs_commit", data_origin="o"),
     ]
-    data = export(api_posts=posts, vcs_commits=[{"id": "a", "origin": "o"}, {"id": "b", "origin": "o"}])
+    data = export(
+        api_posts=posts, vcs_commits=[{"id": "a", "origin": "o"}, {"id": "b", "origin": "o"}]
+    )
     report = ingest.replay_all_posts(spark, data, store_dir)
     assert rows(report, "post_id", "rows_removed") == [(2, 1), (3, 2)]
     store = Store(spark, store_dir)
@@ -168,14 +195,20 @@ EVENT = {
 }
 
 
-@pytest.mark.parametrize(("kind", "job"), [(CI, ingest.ingest_ci_events), (CD, ingest.ingest_cd_events)])
+@pytest.mark.parametrize(
+    ("kind", "job"), [(CI, ingest.ingest_ci_events), (CD, ingest.ingest_cd_events)]
+)
 def test_one_event_writes_one_row_of_each_model_once(spark, export, store_dir, kind, job):
     good = EVENT | {"event_id": 1, "kind": kind.kind}
     data = export(cicd_events=[good, good, good | {"event_id": 2, "run_uri": "host://acme//1"}])
     for _ in range(2):
-        assert rows(job(spark, data, store_dir), "model", "events") == [(m, 1) for m in sorted(kind.models)]
+        assert rows(job(spark, data, store_dir), "model", "events") == [
+            (m, 1) for m in sorted(kind.models)
+        ]
     store = Store(spark, store_dir)
-    assert set(rows(store.read_together(kind.models, {"origin": "string"}), "origin")) == {("script",)}
+    assert set(
+        rows(store.read_together(kind.models, {"origin": "string"}), "origin")
+    ) == {("script",)}
     build = rows(store["cicd_Build"], "status", "unix_millis(started_at)", "unix_millis(ended_at)")
     assert build == [(enum("Success", "cached"), 1000, 2000)]
     deployed = rows(store["cicd_Deployment"], "application_id", "build_id", "unix_millis(ended_at)")

@@ -9,7 +9,9 @@ from shiptally.sources.export import SchemaMismatch
 from tests.support import assert_same_rows, rows, stopped_at
 
 
-def test_a_loaded_store_answers_like_its_export_and_loading_twice_leaves_one_copy(spark, tiny, store_dir):
+def test_a_loaded_store_answers_like_its_export_and_loading_twice_leaves_one_copy(
+    spark, tiny, store_dir
+):
     first = maintenance.load_model_store(spark, tiny, store_dir)
     assert_same_rows(maintenance.load_model_store(spark, tiny, store_dir), first)
     store, export = Store(spark, store_dir), Export(spark, tiny)
@@ -36,7 +38,9 @@ def test_a_purge_takes_children_first_and_can_be_finished_after_a_stop(spark, ex
     demo = {"origin": "demo-data"}
     data = export(
         entities=[demo | {"model": "cicd_Pipeline", "id": "p"}],
-        cicd_builds=[demo | {"id": "a"}, {"id": "b", "pipeline_id": "p"}, {"id": "c", "origin": "Demo-data"}],
+        cicd_builds=[
+            demo | {"id": "a"}, {"id": "b", "pipeline_id": "p"}, {"id": "c", "origin": "Demo-data"}
+        ],
     )
     maintenance.load_model_store(spark, data, store_dir)
     with stopped_at(Commit, "replace", lambda table, _: table == "cicd_Pipeline"):
@@ -47,7 +51,8 @@ def test_a_purge_takes_children_first_and_can_be_finished_after_a_stop(spark, ex
 
 
 def test_migrations_apply_once_in_order_and_resume_after_a_stop(spark, store_dir):
-    store, status = Store(spark, store_dir), "named_struct('category', 'Failed', 'detail', 'oom') AS status"
+    store = Store(spark, store_dir)
+    status = "named_struct('category', 'Failed', 'detail', 'oom') AS status"
     with store.commit() as commit:
         commit.replace(OLD_BUILD_TABLE, spark.sql(f"SELECT {status}, 'old' AS id"))
         commit.replace("cicd_Build", spark.sql(f"SELECT 'new' AS id, {status}, 2L AS run_attempt"))
@@ -83,12 +88,16 @@ def test_compaction_merges_fragments_and_lists_the_folders_it_frees(spark, store
 
 def test_the_backfill_reports_each_unusable_value_and_keeps_other_columns(spark, export, store_dir):
     diff = '{"linesAdded": "12", "linesDeleted": 3000000000, "filesChanged": null}'
-    data = export(vcs_pull_requests=[{"id": "p", "title": "Fix", "diff_stats": diff, "reviews": [{}]}])
+    data = export(
+        vcs_pull_requests=[{"id": "p", "title": "Fix", "diff_stats": diff, "reviews": [{}]}]
+    )
     maintenance.backfill_pull_request_columns(spark, data, store_dir)
     store = Store(spark, store_dir)
     faults = [("p", "linesAdded", '"12"'), ("p", "linesDeleted", "3000000000")]
     assert rows(store.read("pull_request_bad_fields")) == faults
-    assert rows(store["vcs_PullRequest"], "title", "diff_stats", "size(reviews)") == [("Fix", diff, 1)]
+    assert rows(store["vcs_PullRequest"], "title", "diff_stats", "size(reviews)") == [
+        ("Fix", diff, 1)
+    ]
 
 
 def test_the_key_audit_writes_the_rows_at_fault(spark, export, store_dir):

@@ -34,7 +34,9 @@ def test_flattening_reads_enums_counts_and_verbatim_members(spark):
     assert rows(flat, "question_count", "invitation_count", "response_count") == [(4, None, None)]
 
     model = MODELS["qa_TestExecution"]
-    run = spark.range(1).selectExpr("""'{"name": "Tab", "os": 12.10, "type": null}' AS device_info""")
+    run = spark.range(1).selectExpr(
+        """'{"name": "Tab", "os": 12.10, "type": null}' AS device_info"""
+    )
     devices = rows(flatten(conform(run, model), model), *list(derived_columns(model))[-4:])
     assert devices == [('"Tab"', "12.10", None, "null")]
 
@@ -50,3 +52,11 @@ def test_embedded_children_are_readable_as_models(spark, export):
     steps = [{"uid": "1", "status_category": "Failed"}, {"uid": "1"}, {"name": "no uid"}, None]
     models = Export(spark, export(cicd_builds=[{"id": "p|b", "steps": steps}]))
     assert rows(models["cicd_BuildStep"], "id", "status") == [("p|b|1", enum("Failed"))]
+
+
+def test_sql_users_get_flat_views_and_the_key_function(spark, export):
+    session = spark.newSession()
+    task = {"id": "|1", "uid": "1", "status": enum("Done")}
+    Export(session, export(tms_tasks=[task])).create_views()
+    query = "SELECT status_category FROM tms_Task WHERE id = entity_key(array(source, uid))"
+    assert rows(session.sql(query)) == [("Done",)]

@@ -26,15 +26,21 @@ def test_as_of_join_equals_a_search_through_all_candidates(spark, forward, stric
         usable = [(t, n) for t, n in usable if (not strict if t == time else (t > time) == forward)]
         return (min if forward else max)(usable)[1] if usable else None
 
-    left, right = (spark.createDataFrame(r, "n int, key string, at timestamp") for r in (asks, offers))
+    left, right = (
+        spark.createDataFrame(r, "n int, key string, at timestamp") for r in (asks, offers)
+    )
     joined = as_of_join(left, right, "key", "at", forward=forward, strict=strict)
-    assert rows(joined, "n", "match.n AS found") == [(n, nearest(key, time)) for n, key, time in asks]
+    assert rows(joined, "n", "match.n AS found") == [
+        (n, nearest(key, time)) for n, key, time in asks
+    ]
 
 
 def test_rank_by_count_equals_the_window_function(spark):
     counts = spark.range(200).selectExpr("id", "nullif(id % 3, 0) AS month", "id * id % 7 AS made")
     plain = F.rank().over(Window.partitionBy("month").orderBy(F.desc("made")))
-    assert_same_rows(rank_by_count(counts, ["month"], "made", "rank"), counts.withColumn("rank", plain))
+    assert_same_rows(
+        rank_by_count(counts, ["month"], "made", "rank"), counts.withColumn("rank", plain)
+    )
 
 
 def test_row_numbers_run_on_across_ranges(spark):
@@ -57,7 +63,11 @@ def test_row_differences_count_repeats_and_equate_nulls(spark):
 def test_overlay_aligns_series_on_null_too(spark):
     created = spark.createDataFrame([(None, 1), (1, 2)], "day int, created int")
     done = spark.createDataFrame([(None, 3), (2, 4)], "day int, done int")
-    assert rows(frames.overlay(["day"], created, done)) == [(None, 1, 3), (1, 2, None), (2, None, 4)]
+    assert rows(frames.overlay(["day"], created, done)) == [
+        (None, 1, 3),
+        (1, 2, None),
+        (2, None, 4),
+    ]
 
 
 def test_left_join_many_equals_a_left_join(spark):

@@ -27,7 +27,9 @@ def test_held_out_outcomes_do_not_reach_the_risks(spark, tiny, export):
     for build in builds:
         if build["status"] and not is_early(build):
             build["status"] = enum(swapped.get(build["status"]["category"]))
-    risks = (build_failure_risk(spark, d).drop("failed") for d in (tiny, export(cicd_builds=builds)))
+    risks = (
+        build_failure_risk(spark, d).drop("failed") for d in (tiny, export(cicd_builds=builds))
+    )
     assert_same_rows(*risks)
 
 
@@ -46,13 +48,17 @@ def test_estimates_beat_the_median_on_held_out_tasks(spark, sample, store_dir):
 
 def test_held_out_points_do_not_reach_the_estimates(spark, tiny, export):
     tasks = [t if is_early(t) else t | {"points": 99} for t in read_rows(tiny, "tms_tasks")]
-    estimates = (task_points_estimate(spark, d).drop("points") for d in (tiny, export(tms_tasks=tasks)))
+    estimates = (
+        task_points_estimate(spark, d).drop("points") for d in (tiny, export(tms_tasks=tasks))
+    )
     assert_same_rows(*estimates)
 
 
 @pytest.mark.parametrize(("known", "expected"), [([], 1), ([0, 0], 0), ([3, float("nan")], 3)])
 def test_estimates_from_next_to_no_history(spark, export, known, expected):
-    tasks = [{"id": str(n), "points": p, "created_at": at("2025-01-01")} for n, p in enumerate(known)]
+    tasks = [
+        {"id": str(n), "points": p, "created_at": at("2025-01-01")} for n, p in enumerate(known)
+    ]
     estimates = task_points_estimate(spark, export(tms_tasks=[*tasks, {"id": "blank"}]))
     assert rows(estimates) == [("blank", None, expected)]
 

@@ -26,7 +26,12 @@ def test_stemming(spark):
 
 
 def test_english_search_matches_other_forms_and_ignores_stop_words(spark, export):
-    messages = ["Fixed the caches, fixes caching", "x " * 20_000 + "FIX cache", "prefix cache", None]
+    messages = [
+        "Fixed the caches, fixes caching",
+        "x " * 20_000 + "FIX cache",
+        "prefix cache",
+        None,
+    ]
     data = export(vcs_commits=[{"id": str(n), "message": text} for n, text in enumerate(messages)])
     found = search.commit_search_english(spark, data, ["fixing of a cache", "the", ""])
     assert rows(found, "search", "commit_id", "hits") == [

@@ -14,7 +14,7 @@ JOBS = jobs()
 STATED = sorted(JOBS.keys() & FILES.keys())
 
 # Columns that are never null, and those that tell the rows of a table apart.
-FILLED = "id uid model refreshed_at post_id event_id line_id received_at endpoint run_started_at".split()
+FILLED = ["uid", "refreshed_at", "received_at", "endpoint", "run_started_at"]
 IDENTITY = {"entities": ["id", "model"], "entity_links": ["model", "from_id", "to_id"]}
 JSON_COLUMNS = ["body", "line", "attributes", "diff_stats", "result_stats", "device_info"]
 

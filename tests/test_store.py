@@ -65,7 +65,8 @@ def test_rewriting_a_large_table_keeps_its_unaffected_files(spark, tmp_path):
 
 
 def test_one_pass_can_fill_several_tables_and_leave_some_empty(spark, store_dir):
-    store, schemas = Store(spark, store_dir), dict.fromkeys(["low", "high", "none"], {"id": "bigint"})
+    store = Store(spark, store_dir)
+    schemas = dict.fromkeys(["low", "high", "none"], {"id": "bigint"})
     for _ in range(2):
         with store.commit() as commit:
             routed = spark.range(3).selectExpr("id", "IF(id < 2, 'low', 'high') AS table")

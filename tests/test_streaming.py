@@ -35,7 +35,9 @@ def land(spark, tmp_path, store_dir):
 
     def run(job, feed_rows: list[dict]) -> Store:
         write_rows(folder / f"{len(list(folder.glob('*')))}.parquet", job.feed, feed_rows)
-        start(job, follow(spark, str(folder), job.feed), store_dir, availableNow=True).awaitTermination()
+        start(
+            job, follow(spark, str(folder), job.feed), store_dir, availableNow=True
+        ).awaitTermination()
         return Store(spark, store_dir)
 
     return run
@@ -45,7 +47,9 @@ def test_a_late_post_cannot_bring_back_the_stages_of_an_emptied_changelog(land):
     def stages_after(post_id: int, changelog) -> list[tuple]:
         fields = dict(source="t", id="1", type={}, status={}, points=1, priority="")
         fields |= dict.fromkeys(["created_at", "updated_at"], "2025-07-01T00:00:00Z")
-        variables = {f"data_task_{k}": v for k, v in (fields | {"status_changelog": changelog}).items()}
+        variables = {
+            f"data_task_{k}": v for k, v in (fields | {"status_changelog": changelog}).items()
+        }
         store = land(task_stages_job(START), [post(post_id, "tms_task", **variables)])
         return rows(store.read("live_task_stages").where("visits > 0"), "stage_category", "visits")
 
@@ -65,5 +69,9 @@ def test_bounded_state_still_counts_a_timely_repeat_once(land):
 
 
 def test_all_endpoints_can_be_loaded_as_a_stream(land):
-    store = land(ALL_POSTS, [post(1, "compute_application", uid="shop", name="Shop", platform="k8s")])
-    assert rows(store.read_together(POSTED_MODELS, {"id": "string"})) == [("shop", "compute_Application")]
+    store = land(
+        ALL_POSTS, [post(1, "compute_application", uid="shop", name="Shop", platform="k8s")]
+    )
+    assert rows(store.read_together(POSTED_MODELS, {"id": "string"})) == [
+        ("shop", "compute_Application")
+    ]

@@ -4,7 +4,14 @@ import pytest
 
 from shiptally.plans import sync
 from shiptally.plans.quality import orphan_references
-from shiptally.plans.sync.catalog import CATALOG, PULL_REQUESTS, Field, Mode, StreamKind, parse_catalog
+from shiptally.plans.sync.catalog import (
+    CATALOG,
+    PULL_REQUESTS,
+    Field,
+    Mode,
+    StreamKind,
+    parse_catalog,
+)
 from shiptally.plans.sync.modes import QUARANTINE, landed_mark, read_stream, sync_streams
 from shiptally.plans.sync.records import read_connector_output
 from shiptally.sources import Commit, Store
@@ -25,7 +32,9 @@ def test_syncing_as_lines_land_with_a_stop_equals_syncing_once(spark, sample, ex
     with stopped_at(Commit, "replace", lambda table, _: table == "sync_runs"):
         sync.sync_all_streams(spark, everything, pieces)
     sync.sync_all_streams(spark, everything, pieces)
-    assert_same_rows(*(sync.sync_all_streams(spark, everything, folder) for folder in (pieces, once)))
+    assert_same_rows(
+        *(sync.sync_all_streams(spark, everything, folder) for folder in (pieces, once))
+    )
     for table in (QUARANTINE, *(kind.table for kind in CATALOG)):
         assert_same_rows(Store(spark, pieces).read(table), Store(spark, once).read(table))
 
@@ -61,7 +70,9 @@ def test_runs_can_be_synced_from_the_text_files_of_a_connector(spark, tmp_path,
 def test_a_stream_name_may_be_spelled_with_escapes(spark, export):
     escaped = line(1, 1, "a__git__branches", name="main")
     escaped["line"] = escaped["line"].replace("branches", r"\u0062ranches")
-    assert rows(sync.sync_overwrite_branches(spark, export(sync_lines=[escaped])), "name") == [("main",)]
+    assert rows(
+        sync.sync_overwrite_branches(spark, export(sync_lines=[escaped])), "name"
+    ) == [("main",)]
 
 
 def test_routing_gives_any_stream_a_folder_and_keeps_bad_lines_unchanged(spark, export, tmp_path):
@@ -73,7 +84,9 @@ def test_routing_gives_any_stream_a_folder_and_keeps_bad_lines_unchanged(spark,
     assert rows(counts.where("outcome = 'record'"), "stream") == sorted((s,) for s in streams[:3])
     assert len(list(tmp_path.glob("landing/route=*"))) == 4
     quarantine = spark.read.parquet(str(tmp_path / "landing/route=quarantine"))
-    assert rows(quarantine, "line_id", "line") == [(row["line_id"], row["line"]) for row in lines[3:]]
+    assert rows(quarantine, "line_id", "line") == [
+        (row["line_id"], row["line"]) for row in lines[3:]
+    ]
 
 
 def test_a_catalog_file_can_add_a_kind_with_a_nested_composite_key(spark, export, store_dir):
@@ -81,11 +94,16 @@ def test_a_catalog_file_can_add_a_kind_with_a_nested_composite_key(spark, export
     fields["seen"] = {"path": "seen", "type": "epoch_seconds"}
     entry = {"mode": "append_dedup", "key": ["repo", "sha"], "cursor": "seen", "fields": fields}
     lines = [
-        line(n, 1, "c__git__tags", repo=repo, commit={"sha": "x"}, seen=n) for n, repo in enumerate("aab")
+        line(
+            n, 1, "c__git__tags", repo=repo, commit={"sha": "x"}, seen=n
+        ) for n, repo in enumerate("aab")
     ]
     kinds = parse_catalog(json.dumps({"tags": entry}))
     sync.sync_all_streams(spark, export(sync_lines=lines), store_dir, kinds)
-    assert rows(read_stream(Store(spark, store_dir), "c__git__tags"), "repo", "line_id") == [("a", 1), ("b", 2)]
+    assert rows(read_stream(Store(spark, store_dir), "c__git__tags"), "repo", "line_id") == [
+        ("a", 1),
+        ("b", 2),
+    ]
 
 
 def test_an_incremental_kind_needs_a_key_and_a_time_as_cursor():
@@ -97,7 +115,9 @@ def test_an_incremental_kind_needs_a_key_and_a_time_as_cursor():
 
 def test_include_and_exclude_lists_and_the_cutoff(spark, export, store_dir):
     def commit(line_id: int, org: str, repo: str, date: str) -> dict:
-        return line(line_id, 0, "c__git__commits", oid="x", org=org, repo=repo, committer={"date": date})
+        return line(
+            line_id, 0, "c__git__commits", oid="x", org=org, repo=repo, committer={"date": date}
+        )
 
     lines = [
         commit(1, "acme", "api", "2025-06-30T00:00:00Z"),
@@ -118,8 +138,19 @@ def test_every_kind_is_converted_once_to_rows_that_refer_to_each_other(spark, ex
     when, api = "2025-06-01T00:00:00Z", {"repository": "acme/api"}
     lines = [
         line(1, 1, "c__git__branches", **api, name="main", commit={"sha": "abc"}),
-        line(2, 1, "c__git__commits", oid="abc", org="acme", repo="api", message="Fix", committer={"date": when}),
-        line(3, 1, "c__git__pull_requests", **api, id=5, title="Fix", state="open", updated_at=when),
+        line(
+            2,
+            1,
+            "c__git__commits",
+            oid="abc",
+            org="acme",
+            repo="api",
+            message="Fix",
+            committer={"date": when},
+        ),
+        line(
+            3, 1, "c__git__pull_requests", **api, id=5, title="Fix", state="open", updated_at=when
+        ),
         line(4, 1, "c__git__collaborators", **api, login="kim", type="Mannequin"),
         line(5, 1, "c__git__collaborators", **api, login=""),
         line(6, 1, "c__git__labels", id=1, name="bug"),
@@ -127,7 +158,9 @@ def test_every_kind_is_converted_once_to_rows_that_refer_to_each_other(spark, ex
     ]
     sync.sync_convert_all_sources(spark, export(sync_lines=lines), store_dir)
     later = "2025-06-02T00:00:00Z"
-    lines.append(line(8, 2, "c__git__pull_requests", 9, **api, id=5, state="merged", updated_at=later))
+    lines.append(
+        line(8, 2, "c__git__pull_requests", 9, **api, id=5, state="merged", updated_at=later)
+    )
     converted = sync.sync_convert_all_sources(spark, export(sync_lines=lines), store_dir)
     assert rows(converted, "model", "id", "records") == [
         ("vcs_Branch", "git|acme|api|main", 1),

@@ -39,13 +39,17 @@ def one_at_a_time(stored: list[dict], steps: list[dict]) -> tuple[list[tuple], l
     table, removals = {row["id"]: dict(row) for row in stored}, []
     for step in sorted(steps, key=lambda step: step["position"]):
         if "id" not in step:
-            gone = [key for key, row in table.items() if row["origin"] == (step["origin"] or "none")]
+            gone = [
+                key for key, row in table.items() if row["origin"] == (step["origin"] or "none")
+            ]
             removals += [(table.pop(key)["id"], step["position"][1]) for key in gone]
         elif step["id"] in table:
             table[step["id"]].update({column: step[column] for column in RULES[step["rule"]]})
         else:
             table[step["id"]] = dict(step)
-    return [tuple(table[key][c] for c in ["id", *COLUMNS]) for key in sorted(table)], sorted(removals)
+    return [
+        tuple(table[key][c] for c in ["id", *COLUMNS]) for key in sorted(table)
+    ], sorted(removals)
 
 
 def as_changes(spark, changes: list[dict]):
@@ -76,7 +80,9 @@ def test_deletes_among_upserts_equal_one_call_at_a_time(spark, seed, rules):
     stored, changes, deletes = random_history(random.Random(seed), rules)
     table, removals = replay(
         materialize(spark.createDataFrame(stored, ROW)),
-        Changes(MODELS["compute_Application"], materialize(as_changes(spark, changes)), RULES[:rules]),
+        Changes(
+            MODELS["compute_Application"], materialize(as_changes(spark, changes)), RULES[:rules]
+        ),
         materialize(spark.createDataFrame(deletes, f"origin string, position {POSITION}")),
     )
     found = rows(table, "id", *COLUMNS), rows(removals, "id", "removed_at.seq")
