@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
+from statistics import mode
 
 from pyspark.sql import DataFrame
 
@@ -110,7 +111,8 @@ def fan_out(model: str, batches: Iterable[Mapped]) -> Changes:
             frames.append(_written_rows(events, dict(enumerate(writes, first_rule)), types))
             first_rule += len(writes)
     overwrites = [(*write.overwrites, "refreshed_at") for write in rules]
-    return Changes(MODELS[model], stack(frames), overwrites)
+    rows = stack(frames).selectExpr("*", f"{MODELS[model].id_from()} AS id")
+    return Changes(MODELS[model], rows, overwrites)
 
 
 def _distinct_writes(model: str, writes: list[Write]) -> list[Write]:
@@ -125,16 +127,18 @@ def _distinct_writes(model: str, writes: list[Write]) -> list[Write]:
 
 
 def _written_rows(events: DataFrame, writes: dict[int, Write], types: dict[str, str]) -> DataFrame:
-    def row(rule: int, write: Write) -> list[str]:
-        values = {c: f"CAST({write.values.get(c, 'NULL')} AS {kind})" for c, kind in types.items()}
-        return aliased({"rule": str(rule), "id": write.id, **values})
-
-    events = events.where(" OR ".join(write.when for write in writes.values()))
-    stamps = ["position", "position.at AS refreshed_at"]
-    if len(writes) == 1:
-        return events.selectExpr(*stamps, *row(*next(iter(writes.items()))))
-    options = [
-        f"IF({w.when}, struct({', '.join(row(rule, w))}), NULL)" for rule, w in writes.items()
-    ]
-    rows = events.selectExpr(*stamps, f"inline(array({', '.join(options)}))")
-    return rows.where("rule IS NOT NULL")
+    """One row per event and `rule` that applies to it, with that rule's values."""
+
+    def value(column: str) -> str:
+        by_rule = {rule: write.values.get(column, "NULL") for rule, write in writes.items()}
+        usual = mode(by_rule.values())
+        others = [f"WHEN {rule} THEN {sql}" for rule, sql in by_rule.items() if sql != usual]
+        return f"CASE rule {' '.join(others)} ELSE {usual} END" if others else usual
+
+    rules = ", ".join(f"IF({write.when}, {rule}, NULL)" for rule, write in writes.items())
+    values = {column: f"CAST({value(column)} AS {kind})" for column, kind in types.items()}
+    return (
+        events.selectExpr("*", f"explode(array({rules})) AS rule")
+        .where("rule IS NOT NULL")
+        .selectExpr("rule", "position", "position.at AS refreshed_at", *aliased(values))
+    )

@@ -6,7 +6,8 @@ WITH recent AS (
         CAST(count(*) AS DOUBLE) AS value
     FROM recent GROUP BY name
     UNION ALL SELECT 'by_status', category, NULL, count(*) FROM recent GROUP BY category
-    UNION ALL SELECT 'unsuccessful', name, NULL, count(*) FROM recent WHERE success = 0 GROUP BY name
+    UNION ALL SELECT 'unsuccessful', name, NULL, count(*) FROM recent
+        WHERE success = 0 GROUP BY name
     UNION ALL SELECT 'reliability', NULL, NULL, avg(success) FROM recent
     UNION ALL SELECT 'avg_minutes', NULL, NULL, avg(minutes) FROM recent
     UNION ALL SELECT 'weekly_minutes', name, monday, avg(minutes)

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from shiptally.model import load_tiers
 from shiptally.operators.deletes import replay
 from shiptally.operators.fanout import Changes, fan_out
-from shiptally.operators.frames import having_keys_of, stack
+from shiptally.operators.frames import stack
 from shiptally.plans.ingest.endpoints import (
-    DELETE_PREFIX,
     ENDPOINTS,
     POSTED_MODELS,
     delete_endpoint,
@@ -25,6 +24,7 @@ from shiptally.plans.ingest.endpoints import (
 from shiptally.plans.ingest.validation import POST_POSITION, judge_posts
 from shiptally.session import concurrently
 from shiptally.sources import Commit, Store
+from shiptally.sources.scratch import cached
 
 
 def quarantine_of(journal: str) -> str:
@@ -69,14 +69,24 @@ def write_journal(
 
 
 def merge_changes(commit: Commit, changes: Changes) -> None:
-    """Upsert into a model's table, rewriting only the files that hold a changed id."""
+    """Upsert into a model's table; of a large one, only the files with a changed id are rewritten.
+
+    Their other rows bypass the merge and get files of their own. That keeps rows that are still
+    changing apart from settled ones, so the next batch touches few files too.
+    """
     table = changes.model.name
-    if commit.store.has_written(table):
-        commit.rewrite(
-            table, lambda rows: having_keys_of(rows, changes.rows, "id"), changes.applied_to
-        )
-    else:
+    if not commit.store.is_large(table):
         commit.replace(table, changes.applied_to(commit.store.stored(table)))
+        return
+    with cached(changes.rows.select("id").distinct()) as ids:
+
+        def changed(rows: DataFrame) -> DataFrame:
+            return rows.join(ids, "id", "left_semi")
+
+        def merged(rows: DataFrame) -> DataFrame:
+            return stack([changes.applied_to(changed(rows)), rows.join(ids, "id", "left_anti")])
+
+        commit.rewrite(table, changed, merged)
 
 
 def upsert_models(
@@ -106,15 +116,19 @@ def load_posts(
     upsert_models(commit, models or POSTED_MODELS, partial(posted_changes, accepted))
 
 
-def replay_posts(commit: Commit, posts: DataFrame, journal: str, models: Collection[str]) -> None:
+def replay_posts(
+    commit: Commit, posts: DataFrame, journal: str, models: Collection[str] | None = None
+) -> None:
     """`load_posts` that also carries out each model's delete endpoint, in order with the upserts.
 
     The table `<journal>_deletes` tells how many rows each delete removed. A delete is final, so
     unlike upserts, it is put in order only among the posts of one call.
     """
-    wanted = F.col("endpoint").isin(*endpoints_writing(*models), *map(delete_endpoint, models))
-    accepted = _admit(commit, journal, posts.where(wanted))
-    calls = accepted.where(F.col("endpoint").startswith(DELETE_PREFIX)).selectExpr(
+    is_delete = F.col("endpoint").isin(*map(delete_endpoint, models or POSTED_MODELS))
+    if models:
+        posts = posts.where(F.col("endpoint").isin(*endpoints_writing(*models)) | is_delete)
+    accepted = _admit(commit, journal, posts)
+    calls = accepted.where(is_delete).selectExpr(
         "post_id", "position", "endpoint", "texts['data_origin'] AS origin"
     )
     called = {row.endpoint for row in calls.select("endpoint").distinct().collect()}
@@ -130,7 +144,7 @@ def replay_posts(commit: Commit, posts: DataFrame, journal: str, models: Collect
         commit.replace(model, table)
         removals.append(removed.selectExpr("removed_at AS position"))
 
-    concurrently(commit.store.spark, apply, models)
+    concurrently(commit.store.spark, apply, models or POSTED_MODELS)
     report = calls.join(stack(removals).groupBy("position").count(), "position", "left")
     commit.append(
         f"{journal}_deletes",

@@ -17,7 +17,8 @@ WITH named AS (
         AND (run_uri IS NULL OR run_parts IS NOT NULL)
 ), merged AS (
     SELECT r.model, array_to_string(r.parts, '|') AS id,
-        last(IF(r.model = 'cicd_Deployment', rollout, NULL) ORDER BY received_at, event_id) AS latest,
+        last(IF(r.model = 'cicd_Deployment', rollout, NULL) ORDER BY received_at, event_id)
+            AS latest,
         count(DISTINCT event_id) AS events, max(received_at) AS refreshed_at
     FROM named
     WHERE r.parts IS NOT NULL

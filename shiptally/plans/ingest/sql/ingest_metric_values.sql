@@ -10,7 +10,8 @@ WITH definitions AS (
     ORDER BY seq
 ), mentions AS (
     SELECT seq, doc->>'data_definition' AS definition, doc->>'data_uid' AS uid,
-        doc->>'data_value' AS value, try_cast(doc->>'data_computedAt' AS TIMESTAMPTZ) AS computed_at,
+        doc->>'data_value' AS value,
+        try_cast(doc->>'data_computedAt' AS TIMESTAMPTZ) AS computed_at,
         origin, NULL AS tag_id
     FROM valid_posts WHERE endpoint = 'metrics_value'
     UNION ALL

@@ -9,7 +9,8 @@ WITH history AS (
         doc->>'$.data_pull_request_state.category' AS state_category,
         try_cast(doc->>'data_pull_request_create_time' AS TIMESTAMPTZ) AS created_at,
         try_cast(doc->>'data_pull_request_merge_time' AS TIMESTAMPTZ) AS merged_at,
-        concat(doc->>'data_pull_request_source', '|', doc->>'data_pull_request_author') AS author_id,
+        concat(doc->>'data_pull_request_source', '|', doc->>'data_pull_request_author')
+            AS author_id,
         sha AS merge_commit_id, origin, received_at AS refreshed_at
     FROM valid_posts
     WHERE endpoint = 'vcs_pull_request'

@@ -1,6 +1,7 @@
 -- Each row that each valid post names: (endpoint pattern, model, id, parent id).
 -- uses: valid_posts
-SELECT DISTINCT seq, received_at, endpoint, doc, origin, r[2] AS model, r[3] AS id, r[4] AS parent_id
+SELECT DISTINCT seq, received_at, endpoint, doc, origin, r[2] AS model, r[3] AS id,
+    r[4] AS parent_id
 FROM (
     SELECT *, unnest([
         ['cicd_(build.*|.*_with_build|pipeline|.*_from_run)', 'cicd_Organization', run_org],

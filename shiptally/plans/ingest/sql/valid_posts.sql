@@ -1,6 +1,7 @@
 -- Valid posts numbered in order of arrival, with the key parts that their variables spell.
 -- uses: judged_posts
-SELECT row_number() OVER (ORDER BY received_at, post_id) AS seq, post_id, received_at, endpoint, doc,
+SELECT row_number() OVER (ORDER BY received_at, post_id) AS seq, post_id, received_at, endpoint,
+    doc,
     doc->>'data_origin' AS origin,
     concat(doc->>'data_run_source', '|', doc->>'data_run_organization') AS run_org,
     concat(run_org, '|', doc->>'data_run_pipeline') AS run_pipeline,

@@ -6,5 +6,6 @@ WITH commits AS (
 SELECT d.organization_id, d.day, count(*) AS commits, count(DISTINCT author_id) AS active_authors
 FROM (SELECT DISTINCT organization_id, day FROM commits) d
 JOIN commits c
-    ON c.organization_id IS NOT DISTINCT FROM d.organization_id AND c.day BETWEEN d.day - 29 AND d.day
+    ON c.organization_id IS NOT DISTINCT
+        FROM d.organization_id AND c.day BETWEEN d.day - 29 AND d.day
 GROUP BY ALL

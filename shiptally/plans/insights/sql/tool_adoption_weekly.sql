@@ -3,7 +3,8 @@ WITH active AS (
     SELECT DISTINCT organization_id, tool_category, seat_user,
         CAST(used_at AS DATE) - CAST(dayofweek(used_at) AS INT) AS week
     FROM (
-        SELECT seat_org AS organization_id, doc->>'$.data_tool.category' AS tool_category, seat_user,
+        SELECT seat_org AS organization_id, doc->>'$.data_tool.category' AS tool_category,
+            seat_user,
             try_cast(doc->>'data_used_at' AS TIMESTAMPTZ) AS used_at
         FROM valid_posts WHERE endpoint = 'vcs_user_tool_usage')
 ), histories AS (

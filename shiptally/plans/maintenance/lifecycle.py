@@ -19,7 +19,7 @@ def load_model_store(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Copy an export into a store with one table per model; count the stored rows by origin.
 
     An export whose tables do not have the declared columns is refused before anything is written.
-    Loading again replaces the tables.
+    Loading again replaces the models, and with them all that feeds have written to them since.
     """
     export, store = Export(spark, data_dir), open_store(spark, store_dir)
     concurrently(spark, export.check_schema, CONTENTS)

@@ -7,7 +7,8 @@ WITH scoped AS (
     UNION ALL SELECT 'vcs_commits', id, uid, repository_id FROM vcs_commits
     UNION ALL SELECT 'qa_test_executions', id, uid, source FROM qa_test_executions
 ), keyed AS (
-    SELECT *, concat(scope, '|', uid) AS key, count(*) OVER (PARTITION BY table_name, key) AS holders
+    SELECT *, concat(scope, '|', uid) AS key,
+        count(*) OVER (PARTITION BY table_name, key) AS holders
     FROM scoped
 ), audited AS (
     SELECT unnest(['cicd_builds', 'cicd_deployments', 'ims_incidents', 'tms_tasks',

@@ -11,6 +11,7 @@ from shiptally.functions.text import terms
 from shiptally.operators.frames import evaluated_once
 from shiptally.operators.stemming import with_stem
 from shiptally.sources import Source, Store, open_models, open_store
+from shiptally.sources.scratch import cached
 
 INDEX_TABLE = "commit_terms"
 SEARCHES = ("cache", "fix timeout", "Session TOKEN retry", "größe", "qqqq cache")
@@ -37,7 +38,8 @@ def commit_term_index(
         .groupBy("term", "commit_id")
         .agg(F.count("*").alias("occurrences"), (F.min("place") + 1).alias("first_position"))
     )
-    with store.commit() as commit:
+    # Sorting reads its input twice, first to sample the ranges.
+    with store.commit() as commit, cached(index):
         commit.replace(INDEX_TABLE, index.orderBy("term", "commit_id"))
     return store.read(INDEX_TABLE)
 

@@ -5,7 +5,8 @@ WITH judged AS (
             WHEN kind = 'repositories' THEN 'snapshot_dedup'
             WHEN kind = 'pull_requests' THEN 'append_dedup'
             WHEN kind = 'commits' THEN 'append' END AS mode,
-        CASE mode WHEN 'overwrite' THEN true WHEN 'snapshot_dedup' THEN usable ELSE is_new END AS taken
+        CASE mode WHEN 'overwrite' THEN true WHEN 'snapshot_dedup' THEN usable
+            ELSE is_new END AS taken
     FROM typed_records
 ), runs AS (
     SELECT stream, run_started_at, mode, count(*) AS records, count(*) FILTER (taken) AS accepted

@@ -4,7 +4,8 @@ WITH members AS (
     SELECT *,
         map_from_entries([
             (p, IF(json_type(data, '$.' || p) = 'VARCHAR', data->>('$.' || p), NULL))
-            FOR p IN ['repository', 'name', 'commit.sha', 'login', 'type', 'html_url', 'fields.name',
+            FOR p IN ['repository', 'name', 'commit.sha', 'login', 'type', 'html_url',
+                'fields.name',
                 'title', 'state', 'updated_at', 'oid', 'org', 'repo', 'message', 'committer.date']
         ]) AS text,
         map_from_entries([
@@ -17,7 +18,8 @@ WITH members AS (
     WHERE outcome = 'record'
 )
 SELECT line_id, stream, kind, run_started_at, emitted_at, text, whole['id'] AS id,
-    IF(json_type(data, '$.protected') = 'BOOLEAN', (data->>'protected') = 'true', NULL) AS protected,
+    IF(json_type(data, '$.protected') = 'BOOLEAN', (data->>'protected') = 'true', NULL)
+        AS protected,
     IF(kind = 'commits', text['oid'], CAST(id AS VARCHAR)) AS key,
     CASE WHEN kind = 'repositories' THEN to_timestamp(whole['fields.dateModified'])
         WHEN regexp_full_match(moment,

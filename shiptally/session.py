@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One batch of a fan-out compiles more classes than the default cache of 100 keeps for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording Python call sites costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

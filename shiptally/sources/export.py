@@ -63,8 +63,12 @@ class Export(Models):
         return rows.repartition(tasks) if is_small else rows
 
     def check_schema(self, table: str) -> None:
-        """Refuse a table with missing, extra or mistyped columns, which a read would hide."""
-        found = set(self.spark.read.parquet(self.path(table)).dtypes)
+        """Refuse a table with missing, extra or mistyped columns, which a read would hide.
+
+        Times that were written without a zone are accepted, and read as UTC.
+        """
+        written = self.spark.read.parquet(self.path(table)).dtypes
+        found = {(name, kind.replace("timestamp_ntz", "timestamp")) for name, kind in written}
         declared = set(SCHEMAS[table].items())
         if found != declared:
             raise SchemaMismatch(

@@ -59,6 +59,11 @@ class Store(Models):
     def has_written(self, table: str) -> bool:
         return table in self.state["tables"]
 
+    def is_large(self, table: str) -> bool:
+        """Whether a table has more files than one wave of tasks would rewrite."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return self.has_written(table) and len(self.read(table).inputFiles()) > cores
+
     def read(self, table: str) -> DataFrame:
         if self.export and not self.has_written(table):
             return self.export.read(table)
@@ -179,14 +184,13 @@ class Commit:
         costs one narrow scan of a large table, not a shuffle and a copy of it.
         """
         stored = self.store.read(table)
-        files = stored.inputFiles() if self.store.has_written(table) else []
-        if len(files) <= self.store.spark.sparkContext.defaultParallelism:
+        if not self.store.is_large(table):
             self.replace(table, change(stored))
             return
         located = stored.selectExpr("*", "_metadata.file_name AS _file")
         hit = {row["_file"] for row in affected(located).select("_file").distinct().collect()}
         touched, kept = [], []
-        for file in files:
+        for file in stored.inputFiles():
             parts = file.split("/")[-3:]
             (touched if parts[-1] in hit else kept).append("/".join(parts))
         self._write(table, change(self.store.scan(dict(stored.dtypes), touched)), kept)

@@ -5,7 +5,8 @@ WITH latest AS (
     FROM valid_posts WHERE endpoint = 'tms_task' GROUP BY id
 ), entries AS (
     SELECT id, place, entry, try_cast(entry->>'$.changedAt' AS BIGINT) AS ms
-    FROM (SELECT id, unnest(changelog) AS entry, generate_subscripts(changelog, 1) AS place FROM latest)
+    FROM (SELECT id, unnest(changelog) AS entry, generate_subscripts(changelog, 1) AS place
+        FROM latest)
     WHERE json_type(entry, '$.changedAt') LIKE '%BIGINT' AND ms IS NOT NULL
 ), visits AS (
     SELECT *, lead(ms) OVER (PARTITION BY id ORDER BY ms, place) AS next_ms FROM entries

@@ -5,7 +5,7 @@ from shiptally.plans.dashboards import pr_summary
 from shiptally.plans.ingest.endpoints import ENDPOINTS, POSTED_MODELS, delete_endpoint
 from shiptally.plans.ingest.events import CD, CI
 from shiptally.plans.quality import orphan_references
-from shiptally.sources import Commit, Store
+from shiptally.sources import Commit, Export, Store
 from tests.support import START, assert_same_rows, at, enum, post, read_rows, rows, stopped_at
 
 NOON = "2025-06-20T12:00:00Z"
@@ -125,6 +125,27 @@ def test_applying_the_same_posts_again_changes_nothing_and_keeps_all_columns(
     )
 
 
+def test_a_table_of_many_files_gets_the_same_rows_and_keeps_most_files(
+    spark, tiny, export, store_dir
+):
+    store = Store(spark, store_dir)
+    files = 3 * spark.sparkContext.defaultParallelism
+    with store.commit() as commit:
+        commit.replace("cicd_Build", Export(spark, tiny)["cicd_Build"].repartition(files))
+    source, organization, pipeline, uid = read_rows(tiny, "cicd_builds")[0]["id"].split("|")
+    run = named("run", source=source, organization=organization, pipeline=pipeline, id=uid)
+    posts = [post(-1, "cicd_build", **run, run_status=enum("Canceled"))]
+
+    merged = ingest.ingest_builds(spark, export(api_posts=posts), store_dir)
+    assert len(set(store.read("cicd_Build").inputFiles()) - set(merged.inputFiles())) == 1
+
+    posts += read_rows(tiny, "api_posts")
+    data = export(api_posts=posts, cicd_builds=read_rows(tiny, "cicd_builds"))
+    assert_same_rows(
+        ingest.ingest_builds(spark, data, store_dir), ingest.ingest_builds(spark, data)
+    )
+
+
 def test_posted_reviews_join_the_exported_ones(spark, export, store_dir):
     stored = {"id": "git|acme|api|3", "merged_at": at("2025-06-20")}
     stored["reviews"] = [{"uid": "r1", "reviewer_id": "git|kim", "state_category": "Commented"}]

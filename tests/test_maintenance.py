@@ -6,7 +6,7 @@ from shiptally.plans import dashboards, delivery, maintenance, quality
 from shiptally.plans.maintenance.migrations import MIGRATIONS, OLD_BUILD_TABLE, migrate
 from shiptally.sources import Commit, Export, Store
 from shiptally.sources.export import SchemaMismatch
-from tests.support import assert_same_rows, rows, stopped_at
+from tests.support import assert_same_rows, at, rows, stopped_at
 
 
 def test_a_loaded_store_answers_like_its_export_and_loading_twice_leaves_one_copy(
@@ -34,6 +34,16 @@ def test_an_export_with_other_columns_is_refused(spark, export, store_dir):
     assert not Store(spark, store_dir).tables()
 
 
+def test_times_without_a_zone_are_loaded_as_utc(spark, export):
+    data = export(vcs_commits=[{"id": "c", "refreshed_at": at("2025-06-01T12:00")}])
+    commits = pq.read_table(f"{data}/vcs_commits.parquet")
+    zoneless = commits["refreshed_at"].cast("timestamp[us]")
+    commits = commits.drop_columns("refreshed_at").append_column("refreshed_at", zoneless)
+    pq.write_table(commits, f"{data}/vcs_commits.parquet")
+    loaded = maintenance.load_model_store(spark, data)
+    assert rows(loaded, "last_refreshed_at") == [(at("2025-06-01T12:00"),)]
+
+
 def test_a_purge_takes_children_first_and_can_be_finished_after_a_stop(spark, export, store_dir):
     demo = {"origin": "demo-data"}
     data = export(

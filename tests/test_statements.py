@@ -2,6 +2,7 @@
 
 import json
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -73,16 +74,25 @@ def empty(spark, tmp_path_factory) -> str:
     return write_export(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_export(spark, sample, name):
-    assert assert_matches_sql(JOBS[name](spark, sample), statement(name), sample) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run a few at a time, as one small job leaves most cores idle."""
 
+    def compare(name: str, folder: str) -> int:
+        return assert_matches_sql(JOBS[name](spark.newSession(), folder), statement(name), folder)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_a_scrambled_export(spark, scrambled, name):
-    assert assert_matches_sql(JOBS[name](spark, scrambled), statement(name), scrambled) > 0
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    selected = [(test.callspec.params["name"], test.callspec.params["data"]) for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, data): pool.submit(compare, name, request.getfixturevalue(data))
+        for name, data in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", ["sample", "scrambled", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_an_empty_export(spark, empty, name):
-    assert_matches_sql(JOBS[name](spark, empty), statement(name), empty)
+def test_a_job_returns_what_its_statement_returns(comparisons, name, data):
+    rows_compared = comparisons[name, data].result()
+    assert rows_compared > 0 or data == "empty"
