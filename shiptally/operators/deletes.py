@@ -26,22 +26,23 @@ def replay(
     """
     setters = [rule for rule, listed in enumerate(changes.overwrites) if "origin" in listed]
     has_stubs = len(setters) < len(changes.overwrites)
-    rows, found = changes.rows, []
+    sets_origin = F.col("rule").isin(setters).alias("sets")
+    live_changes, live_stored, found = changes.rows, stored, []
     while True:
-        timeline = rows.select(
-            "id", "position", "origin", F.col("rule").isin(setters).alias("sets")
-        )
+        timeline = live_changes.select("id", "position", "origin", sets_origin)
         removals, seen = materialize_measuring(
-            _removals(stored, timeline, deletes, has_stubs), count=F.count("*")
+            _removals(live_stored, timeline, deletes, has_stubs), count=F.count("*")
         )
         found.append(removals)
-        if seen["count"]:
-            last = removals.groupBy("id").agg(F.max("removed_at").alias("removed_at"))
-            rows = rows.join(splittable(last), "id", "left")
-            rows = rows.where("removed_at IS NULL OR position > removed_at").drop("removed_at")
-            stored = None if stored is None else stored.join(last, "id", "left_anti")
+        last = splittable(stack(found).groupBy("id").agg(F.max("removed_at").alias("removed_at")))
+        live_stored = None if stored is None else stored.join(last, "id", "left_anti")
+        live_changes = (
+            changes.rows.join(last, "id", "left")
+            .where("removed_at IS NULL OR position > removed_at")
+            .drop("removed_at")
+        )
         if not (seen["count"] and has_stubs):
-            return replace(changes, rows=rows).applied_to(stored), stack(found)
+            return replace(changes, rows=live_changes).applied_to(live_stored), stack(found)
 
 
 def _removals(

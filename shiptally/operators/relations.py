@@ -12,10 +12,12 @@ from shiptally.model.columns import aliased
 from shiptally.sources.models import EMBEDDED, Models
 
 
-def look_up(rows: DataFrame, reference: str, parents: DataFrame, how: str, **wanted) -> DataFrame:
-    """Join to each row the `wanted` columns (new name=column) of the parent it refers to."""
-    columns = [(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in wanted.items()]
-    return rows.join(parents.select(F.col("id").alias(reference), *columns), reference, how)
+def look_up(
+    rows: DataFrame, reference: str, parents: DataFrame, how: str, *same: str, **named: Column | str
+) -> DataFrame:
+    """Join to each row columns of the parent it refers to, under the `same` or new names."""
+    columns = [(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in named.items()]
+    return rows.join(parents.select(F.col("id").alias(reference), *same, *columns), reference, how)
 
 
 def with_parent(rows: DataFrame, reference: str, parents: DataFrame, name: str) -> DataFrame:

@@ -26,7 +26,7 @@ def impacts(models: Models) -> DataFrame:
         "incident_id",
         models["ims_Incident"],
         "inner",
-        created_at="created_at",
+        "created_at",
         restore_hours=F.when(hours >= 0, hours),
     )
 

@@ -110,9 +110,9 @@ def environment_promotion_times(spark: SparkSession, data: Source) -> DataFrame:
         "deployment_id",
         models["cicd_Deployment"].where("status.category = 'Success'"),
         "inner",
-        application_id="application_id",
+        "application_id",
+        "started_at",
         to_env="env.category",
-        started_at="started_at",
     )
     journey = Window.partitionBy("artifact_id", "application_id").orderBy("arrived_at", "to_env")
     hours = micros_between(F.lag("arrived_at").over(journey), "arrived_at") / HOUR

@@ -98,7 +98,7 @@ def active_authors_rolling(spark: SparkSession, data: Source, days: int = 30) ->
     repositories = models["vcs_Repository"]
     next_day = F.lead("day").over(Window.partitionBy("organization_id", "author_id").orderBy("day"))
     spells = (
-        look_up(daily, "repository_id", repositories, "left", organization_id="organization_id")
+        look_up(daily, "repository_id", repositories, "left", "organization_id")
         .groupBy("organization_id", "author_id", "day")
         .agg(F.sum("count").alias("made"))
         .withColumn("expiry", F.date_add("day", days))

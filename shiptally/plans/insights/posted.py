@@ -1,6 +1,7 @@
 """Reports on what only the write endpoints deliver: custom metrics, surveys and tool usage.
 
-They read the posts of an export directly, by the same rules as the ingest jobs, without a store.
+A store has these as models. An export has only the posts, which are then read directly, by the
+same rules as the ingest jobs follow.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,24 +10,26 @@ from pyspark.sql import functions as F
 from shiptally.functions import json
 from shiptally.functions.text import decimal_number
 from shiptally.functions.times import utc_date, week_of
-from shiptally.model.columns import aliased
+from shiptally.model import MODELS
+from shiptally.model.columns import aliased, flatten
 from shiptally.operators.frames import left_join_many, splittable
 from shiptally.operators.relations import look_up
 from shiptally.plans.ingest.endpoints import Endpoint, asked_key, endpoints_writing, seat_key
 from shiptally.plans.ingest.loading import posted_changes
 from shiptally.plans.ingest.validation import valid_posts
-from shiptally.sources import Export
+from shiptally.sources import Export, Models, Source, Store, open_models
 from shiptally.sources.scratch import materialize
 
+ASKED = ["survey_id", "question_id"]
+TOOL = ["organization_id", "tool_category"]
 
-def metric_series_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def metric_series_by_tag(spark: SparkSession, data: Source) -> DataFrame:
     """Daily count, total and mean of each numeric metric per tag; untagged values have a null tag.
 
     Values are posted as text, and those that are no plain decimal number count as `unreadable`.
     """
-    models = ["metrics_Definition", "metrics_Value", "metrics_ValueTag"]
-    posts = materialize(_valid_posts(spark, data_dir, *endpoints_writing(*models)))
-    definitions, values, tags = (posted_changes(posts, model).applied_to(None) for model in models)
+    definitions, values, tags = _metrics(open_models(spark, data))
     number = decimal_number("value")
     series = (
         left_join_many(values, tags.selectExpr("value_id AS id", "tag_id"), "id")
@@ -39,66 +42,79 @@ def metric_series_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
             F.avg(number).alias("mean"),
         )
     )
-    numeric = definitions.where("value_type.category = 'Numeric'")
-    return look_up(series, "definition_id", numeric, "left_semi")
+    numeric = definitions.where("value_type.category = 'Numeric'").select("id")
+    return look_up(series, "definition_id", splittable(numeric), "left_semi")
+
+
+def _metrics(models: Models) -> list[DataFrame]:
+    names = ["metrics_Definition", "metrics_Value", "metrics_ValueTag"]
+    if isinstance(models, Store):
+        return [models[name] for name in names]
+    posts = materialize(_posts_to(models, *endpoints_writing(*names)))
+    return [posted_changes(posts, name).applied_to(None) for name in names]
 
 
-def survey_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Responses per survey and question: shares of each answer to scales and choices, else a count.
+def survey_results(spark: SparkSession, data: Source) -> DataFrame:
+    """Responses per survey and question, split by answer where the question is a scale or choice.
 
     Numeric entries also get their mean. A response counts with the text it was first sent with.
     """
-    post = Endpoint("survey_question_response")
-    asked = asked_key(post, "uid? source?")
-    key = aliased(asked | {"uid": post.text("data_uid")})
-    responses = (
-        _valid_posts(spark, data_dir, "survey_question_response")
-        .groupBy(*map(F.expr, key))
-        .agg(F.min_by(F.expr(post.text("data_response?")), "position").alias("text"))
-        .where("text IS NOT NULL")
-    )
-    questions = posted_changes(_valid_posts(spark, data_dir, "survey_question"), "survey_Question")
+    responses, questions = _responses_and_questions(open_models(spark, data))
     texts = look_up(
-        responses.groupBy(*asked, "text").count(),
+        responses.where("response IS NOT NULL").groupBy(*ASKED, "response").count(),
         "question_id",
-        splittable(questions.applied_to(None).select("id", "response_type")),
+        splittable(questions.select("id", "response_type")),
         "left",
         response_type="response_type.category",
     )
     kind, count = F.col("response_type"), F.col("count")
-    answer = F.when(kind.isin("LikertScale", "MultipleChoice"), F.col("text"))
-    number = F.when(kind == "NumericEntry", decimal_number("text"))
+    answer = F.when(kind.isin("LikertScale", "MultipleChoice"), F.col("response"))
+    number = F.when(kind == "NumericEntry", decimal_number("response"))
     answers = materialize(
-        texts.groupBy(*asked, answer.alias("answer"), kind).agg(
+        texts.groupBy(*ASKED, answer.alias("answer"), kind).agg(
             F.sum(count).alias("responses"),
             (F.sum(number * count) / F.sum(F.when(number.isNotNull(), count))).alias("mean_value"),
         )
     )
-    totals = answers.groupBy(*asked).agg(F.sum("responses").alias("total"))
-    return answers.join(splittable(totals), list(asked)).selectExpr(
-        *asked, "answer", "response_type", "responses", "responses / total AS share", "mean_value"
+    totals = answers.groupBy(*ASKED).agg(F.sum("responses").alias("total"))
+    return answers.join(splittable(totals), ASKED).selectExpr(
+        *ASKED, "answer", "response_type", "responses", "responses / total AS share", "mean_value"
     )
 
 
-def tool_adoption_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+def _responses_and_questions(models: Models) -> tuple[DataFrame, DataFrame]:
+    if isinstance(models, Store):
+        responses = look_up(
+            models["survey_QuestionResponse"],
+            "survey_question_id",
+            models["survey_SurveyQuestionAssociation"],
+            "inner",
+            *ASKED,
+        )
+        return responses, models["survey_Question"]
+    post = Endpoint("survey_question_response")
+    key = aliased(asked_key(post, "uid? source?") | {"uid": post.text("data_uid")})
+    responses = (
+        _posts_to(models, "survey_question_response")
+        .groupBy(*map(F.expr, key))
+        .agg(F.min_by(F.expr(post.text("data_response?")), "position").alias("response"))
+    )
+    questions = posted_changes(_posts_to(models, "survey_question"), "survey_Question")
+    return responses, questions.applied_to(None)
+
+
+def tool_adoption_weekly(spark: SparkSession, data: Source) -> DataFrame:
     """Users of each tool category per organization and week: active, new, and retained.
 
     A user is retained if they were also active in the week before.
     """
-    post = Endpoint("vcs_user_tool_usage")
-    seat = seat_key(post)
-    tool = ["organization_id", "tool_category"]
-    active = _valid_posts(spark, data_dir, "vcs_user_tool_usage").select(
-        F.expr(seat["organization_id"]).alias("organization_id"),
-        F.expr(json.member_text(post.json("data_tool"), "category")).alias("tool_category"),
-        F.expr(seat["user_id"]).alias("user_id"),
-        week_of(F.expr(post.time("data_used_at"))).alias("week"),
-    )
-    last_seen = F.lag("week").over(Window.partitionBy(*tool, "user_id").orderBy("week"))
+    last_seen = F.lag("week").over(Window.partitionBy(*TOOL, "user_id").orderBy("week"))
     return (
-        active.distinct()
+        _tool_uses(open_models(spark, data))
+        .select(*TOOL, "user_id", week_of("used_at").alias("week"))
+        .distinct()
         .withColumn("days_away", F.datediff("week", last_seen))
-        .groupBy(*tool, "week")
+        .groupBy(*TOOL, "week")
         .agg(
             F.count("*").alias("active_users"),
             F.count_if(F.isnull("days_away")).alias("new_users"),
@@ -107,5 +123,18 @@ def tool_adoption_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _valid_posts(spark: SparkSession, data_dir: str, *endpoints: str) -> DataFrame:
-    return valid_posts(Export(spark, data_dir).spread("api_posts"), endpoints)
+def _tool_uses(models: Models) -> DataFrame:
+    if isinstance(models, Store):
+        uses = models["vcs_UserToolUsage"].select("user_tool_id", "used_at")
+        seats = flatten(models["vcs_UserTool"], MODELS["vcs_UserTool"])
+        return look_up(uses, "user_tool_id", seats, "inner", *TOOL, "user_id")
+    post = Endpoint("vcs_user_tool_usage")
+    columns = seat_key(post) | {
+        "tool_category": json.member_text(post.json("data_tool"), "category"),
+        "used_at": post.time("data_used_at"),
+    }
+    return _posts_to(models, "vcs_user_tool_usage").selectExpr(*aliased(columns))
+
+
+def _posts_to(export: Export, *endpoints: str) -> DataFrame:
+    return valid_posts(export.spread("api_posts"), endpoints)

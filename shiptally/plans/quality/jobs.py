@@ -12,7 +12,8 @@ from shiptally.sources.layout import CONTENTS, SHARED
 from shiptally.sources.models import EMBEDDED
 from shiptally.sources.scratch import materialize
 
-AUDITED = {table: next(iter(models)) for table, models in CONTENTS.items() if table not in SHARED}
+# The exported tables that hold one model each.
+SOLE_MODEL = {table: next(iter(held)) for table, held in CONTENTS.items() if table not in SHARED}
 
 
 def key_audit(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -30,11 +31,11 @@ def key_audit(spark: SparkSession, data_dir: str, store_dir: str | None = None)
             f"{MODELS[name].id_from()} AS key",
             f"coalesce({MODELS[name].key[0]}, '') = '' AS without_scope",
         )
-        for table, name in AUDITED.items()
+        for table, name in SOLE_MODEL.items()
     )
     with store.commit() as commit:
         findings = commit.replace("key_findings", _key_findings(keys))
-    every_table = spark.range(1).select(F.explode(F.lit(list(AUDITED))).alias("table_name"))
+    every_table = spark.range(1).select(F.explode(F.lit(list(SOLE_MODEL))).alias("table_name"))
     counted = [keys.select("table_name", "without_scope"), findings.drop("id", "key"), every_table]
     return (
         stack(counted)
@@ -81,7 +82,7 @@ def _references_in_export(export: Export) -> tuple[list[DataFrame], list[DataFra
     references, ids = [], []
     for table, held in CONTENTS.items():
         rows = export.table(table)
-        model = "model" if table in SHARED else repr(AUDITED[table])
+        model = "model" if table in SHARED else repr(SOLE_MODEL[table])
         if "id" in rows.columns:
             ids.append(rows.where(F.expr(model).isin(*held)).selectExpr(f"{model} AS target", "id"))
         cases: dict[str, str] = {}

@@ -27,9 +27,14 @@ def open_store(spark: SparkSession, folder: str | None, start_from: str | None =
     """The store in `folder`, or a new one under `spark.checkpoint.dir` if none is named.
 
     If `start_from` is an export, it supplies every table that the store has not written yet.
+    If it is a store, that is the one to write to.
     """
-    if start_from and Store(spark, start_from).version:
-        if folder not in (None, start_from):
-            raise ValueError(f"{start_from} is a store; a new store can only start from an export")
-        return Store(spark, start_from)
+    if start_from:
+        start = Store(spark, start_from)
+        if not start.folder.exists("."):
+            raise FileNotFoundError(start_from)
+        if start.version:
+            if folder not in (None, start_from):
+                raise ValueError(f"{start_from} is a store; only an export can start another one")
+            return start
     return Store(spark, folder or new_folder(spark, "store"), start_from)

@@ -1,12 +1,10 @@
-"""The approximate percentiles against the sorted values."""
-
 import random
 from collections import defaultdict
 from datetime import timedelta
 from math import ceil, floor
 
-from shiptally.plans import insights
-from tests.support import START, read_rows, rows
+from shiptally.plans import ingest, insights
+from tests.support import START, assert_same_rows, read_rows, rows
 
 
 def assert_within_ranks(found: list[tuple], values: dict, quantiles: list[float], error: float):
@@ -52,3 +50,10 @@ def test_review_wait_percentiles(spark, sample):
 def test_no_waits_give_no_overall_row(spark, export):
     data = export(vcs_pull_requests=[{"id": "p", "created_at": START, "reviews": [None, {}]}])
     assert insights.pr_review_wait_percentiles(spark, data).isEmpty()
+
+
+def test_reports_on_posted_data_agree_between_the_posts_and_a_store(spark, tiny, store_dir):
+    ingest.ingest_all_posts(spark, tiny, store_dir)
+    reports = insights.metric_series_by_tag, insights.survey_results, insights.tool_adoption_weekly
+    for report in reports:
+        assert_same_rows(report(spark, store_dir), report(spark, tiny))

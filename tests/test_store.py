@@ -85,6 +85,8 @@ def test_a_store_reads_unwritten_tables_from_the_export_it_started_from(spark, t
 def test_a_report_on_a_folder_without_its_tables_fails(spark, tmp_path):
     with pytest.raises(AnalysisException, match="tms_tasks"):
         open_models(spark, str(tmp_path))["tms_Task"]
+    with pytest.raises(FileNotFoundError):
+        open_store(spark, None, start_from=str(tmp_path / "misspelled"))
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
