@@ -34,8 +34,8 @@ def parse(text: str, as_type: str = "VARIANT") -> str:
 
 
 def member(value: str, path: str) -> str:
-    """The member at a dotted path, null if it is absent or `value` is no object."""
-    return f"try_variant_get({value}, '$.{path}')"
+    """The member at a dotted path, null if it is absent; the empty path is the value itself."""
+    return f"try_variant_get({value}, '$.{path}')" if path else value
 
 
 def member_text(value: str, path: str) -> str:
@@ -89,6 +89,15 @@ def instant(text: str) -> str:
     return f"try_cast(regexp_extract({text}, r'{_INSTANT}', 0) AS TIMESTAMP)"
 
 
+def as_loose_timestamp(value: str) -> str:
+    """Any spelling of a time that Spark can cast, such as an offset without a colon."""
+    return f"try_cast({as_string(value)} AS TIMESTAMP)"
+
+
+def as_epoch_ms(value: str) -> str:
+    return f"timestamp_micros(try_multiply({as_bigint(value)}, 1000))"
+
+
 def as_epoch_seconds(value: str) -> str:
     return f"timestamp_micros(try_multiply({as_bigint(value)}, 1000000))"
 
@@ -155,6 +164,8 @@ READERS = {
     "bigint": as_bigint,
     "double": as_number,
     "timestamp": as_timestamp,
+    "loose_timestamp": as_loose_timestamp,
+    "epoch_ms": as_epoch_ms,
     "epoch_seconds": as_epoch_seconds,
     "json": serialize,
 }

@@ -19,10 +19,15 @@ class Mode(StrEnum):
 INCREMENTAL = (Mode.APPEND, Mode.APPEND_DEDUP)
 DEDUPLICATED = (Mode.SNAPSHOT_DEDUP, Mode.APPEND_DEDUP)
 
+TIME_TYPES = ("timestamp", "loose_timestamp", "epoch_ms", "epoch_seconds")
+
 
 @dataclass(frozen=True)
 class Field:
-    """A dotted path into a record's data. A value of another JSON type counts as missing."""
+    """A dotted path into a record's data, or '' for all of it, read as one of `READERS`.
+
+    A value of another JSON type counts as missing.
+    """
 
     path: str
     type: str = "string"
@@ -30,7 +35,10 @@ class Field:
 
 @dataclass(frozen=True)
 class StreamKind:
-    """The streams named `<connection>__<source>__<name>`; `key` and `cursor` name `fields`."""
+    """The streams named `<connection>__<source>__<kind>`; `key` and `cursor` name `fields`.
+
+    `name` is the kind, or `<source>__<kind>` for an entry that takes precedence for one source.
+    """
 
     name: str
     mode: Mode
@@ -42,12 +50,16 @@ class StreamKind:
         unknown = {field.type for field in self.fields.values()} - READERS.keys()
         if unknown:
             raise ValueError(f"{self.name} has fields of unknown types {sorted(unknown)}")
-        if self.mode == Mode.OVERWRITE:
-            return
-        if not self.key or not {*self.key, self.cursor} <= self.fields.keys():
-            raise ValueError(f"{self.name} needs a key and a cursor among its fields")
-        if self.fields[self.cursor].type not in ("timestamp", "epoch_seconds"):
-            raise ValueError(f"the cursor of {self.name} must be a time")
+        if not {*self.key, self.cursor} - {None} <= self.fields.keys():
+            raise ValueError(f"the key and the cursor of {self.name} must be among its fields")
+        if self.mode in DEDUPLICATED and not (self.key and self.cursor):
+            raise ValueError(f"{self.name} needs a key and a cursor to be deduplicated")
+        if self.cursor and self.fields[self.cursor].type not in (*TIME_TYPES, "bigint"):
+            raise ValueError(f"the cursor of {self.name} must be a time or a bigint")
+
+    @property
+    def has_time_cursor(self) -> bool:
+        return self.cursor is not None and self.fields[self.cursor].type in TIME_TYPES
 
     @property
     def table(self) -> str:

@@ -59,7 +59,10 @@ def sync_streams(store: Store, lines: DataFrame, kinds: Sequence[StreamKind]) ->
 
 def read_stream(store: Store, stream: str) -> DataFrame:
     """The rows of one stream, such as `acme__codehost__commits`."""
-    return store.read(f"stream_{stream.split('__')[2]}").where(F.col("stream") == stream)
+    _, source, kind = stream.split("__")
+    own_table = f"stream_{source}__{kind}"
+    table = own_table if own_table in store else f"stream_{kind}"
+    return store.read(table).where(F.col("stream") == stream)
 
 
 def merge_newest(commit: Commit, table: str, kind: StreamKind, records: DataFrame) -> None:
@@ -83,7 +86,7 @@ def merge_newest(commit: Commit, table: str, kind: StreamKind, records: DataFram
 
 
 def run_report(store: Store, kinds: Sequence[StreamKind]) -> DataFrame:
-    """The run log, with the size of the stream's table and its cursor after each run."""
+    """The run log, with the size of the stream's table and any time cursor after each run."""
     log = store.read(RUN_LOG).where(F.col("kind").isin([kind.name for kind in kinds]))
     keyed = [kind.table for kind in kinds if kind.mode in DEDUPLICATED]
     new_keys = (
@@ -92,7 +95,8 @@ def run_report(store: Store, kinds: Sequence[StreamKind]) -> DataFrame:
         .agg(F.count("*").alias("new_keys"))
     )
     so_far = Window.partitionBy("stream").orderBy("run_started_at")
-    mode = F.col("mode")
+    timed = F.col("kind").isin([kind.name for kind in kinds if kind.has_time_cursor])
+    mode, time_cursor = F.col("mode"), F.when(timed, F.col("top_cursor"))
     rows_after = (
         F.when(mode == Mode.OVERWRITE.value, F.col("accepted"))
         .when(mode == Mode.APPEND.value, F.sum("accepted").over(so_far))
@@ -104,7 +108,7 @@ def run_report(store: Store, kinds: Sequence[StreamKind]) -> DataFrame:
         "records",
         "accepted",
         rows_after.alias("rows_after"),
-        F.max("top_cursor").over(so_far).alias("cursor_after"),
+        F.timestamp_micros(F.max(time_cursor).over(so_far)).alias("cursor_after"),
     )
 
 

@@ -69,8 +69,9 @@ def read_envelopes(lines: DataFrame) -> DataFrame:
 def read_records(lines: DataFrame, kinds: Sequence[StreamKind]) -> DataFrame:
     """Parse lines once for several kinds of stream; `of_kind` and `unusable` pick from the result.
 
-    A record's typed fields are in the struct `<kind>_data`. A line that cannot be loaded keeps
-    its text and gets a `reason`.
+    A record's `kind` becomes the name of its catalog entry, its typed fields are in the struct
+    `<kind>_data`, and its `cursor` is a number. A line that cannot be loaded keeps its text and
+    gets a `reason`.
     """
 
     def typed(kind: StreamKind) -> str:
@@ -81,17 +82,24 @@ def read_records(lines: DataFrame, kinds: Sequence[StreamKind]) -> DataFrame:
         return f"IF(kind = '{kind.name}', struct({', '.join(aliased(fields))}), NULL)"
 
     reasons = ["WHEN outcome IN ('corrupt', 'invalid') THEN outcome"]
-    cursors = ["CAST(NULL AS TIMESTAMP)"]
+    cursors = ["CAST(NULL AS BIGINT)"]
     for kind in kinds:
+        needed = dict.fromkeys(kind.key, "no_key")
         if kind.cursor:
-            cursors.append(f"{kind.name}_data.{kind.cursor}")
-            needed = {column: "no_key" for column in kind.key} | {kind.cursor: "no_cursor"}
-            reasons += [
-                f"WHEN kind = '{kind.name}' AND {kind.name}_data.{column} IS NULL THEN '{reason}'"
-                for column, reason in needed.items()
-            ]
+            needed[kind.cursor] = "no_cursor"
+            cursor = f"{kind.name}_data.{kind.cursor}"
+            cursors.append(f"unix_micros({cursor})" if kind.has_time_cursor else cursor)
+        reasons += [
+            f"WHEN kind = '{kind.name}' AND {kind.name}_data.{column} IS NULL THEN '{reason}'"
+            for column, reason in needed.items()
+        ]
+    qualified = F.substring_index("stream", "__", -2)
+    entry = F.when(
+        qualified.isin([kind.name for kind in kinds]), qualified
+    ).otherwise(F.col("kind"))
     records = (
         read_envelopes(lines)
+        .withColumn("kind", entry)
         .selectExpr("*", *aliased({f"{kind.name}_data": typed(kind) for kind in kinds}))
         .selectExpr("*", f"CASE {' '.join(reasons)} END AS reason")
     )

@@ -1,4 +1,5 @@
 import json
+from itertools import product
 
 import pytest
 
@@ -106,11 +107,38 @@ def test_a_catalog_file_can_add_a_kind_with_a_nested_composite_key(spark, export
     ]
 
 
-def test_an_incremental_kind_needs_a_key_and_a_time_as_cursor():
-    with pytest.raises(ValueError, match="key and a cursor"):
-        StreamKind("tags", Mode.APPEND, {"name": Field("name")})
-    with pytest.raises(ValueError, match="must be a time"):
-        StreamKind("tags", Mode.APPEND, {"name": Field("name")}, ("name",), "name")
+def test_a_source_can_have_its_own_mode_and_cursor_for_a_kind(spark, export, store_dir):
+    fields = {"number": Field("number", "bigint"), "at": Field("at", "loose_timestamp")}
+    kinds = [
+        StreamKind("builds", Mode.APPEND, {"data": Field("", "json")}),
+        StreamKind("counted__builds", Mode.APPEND, fields, cursor="number"),
+        StreamKind("timed__builds", Mode.APPEND, fields, cursor="at"),
+    ]
+    sent = [(1, 9, "12:00:00+0000"), (2, 10, "13:00:00+0200"), (2, 8, "13:00:00+0000")]
+    records = product(["counted", "timed", "other"], sent)
+    lines = [
+        line(n, run, f"c__{source}__builds", number=number, at=f"2025-06-01T{time}")
+        for n, (source, (run, number, time)) in enumerate(records)
+    ]
+    sync.sync_all_streams(spark, export(sync_lines=lines), store_dir, kinds)
+    store = Store(spark, store_dir)
+    assert rows(read_stream(store, "c__counted__builds"), "number") == [(9,), (10,)]
+    assert rows(read_stream(store, "c__timed__builds"), "number") == [(8,), (9,)]
+    whole = rows(read_stream(store, "c__other__builds"), "data")
+    assert sorted(json.loads(data)["number"] for (data,) in whole) == [8, 9, 10]
+
+
+@pytest.mark.parametrize(
+    ("key", "cursor", "complaint"),
+    [
+        ((), None, "needs a key"),
+        (("id",), "name", "among its fields"),
+        (("name",), "name", "a time"),
+    ],
+)
+def test_an_unusable_catalog_entry_is_refused(key, cursor, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        StreamKind("tags", Mode.APPEND_DEDUP, {"name": Field("name")}, key, cursor)
 
 
 def test_include_and_exclude_lists_and_the_cutoff(spark, export, store_dir):
