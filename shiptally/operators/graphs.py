@@ -11,6 +11,12 @@ from pyspark.sql import functions as F
 from shiptally.operators.frames import splittable, stack
 from shiptally.sources.scratch import materialize, materialize_measuring
 
+# Doubling finds a node once for each path end that leads to it. Where sources have more ends than
+# this on average, that waste outweighs the saved passes, and paths grow by one edge instead.
+NARROW_FRONTIER = 8
+# Paths compress so well that their files look small enough to broadcast long after they are not.
+MAX_BROADCAST_PATHS = 100_000
+
 
 def find_roots(nodes: DataFrame) -> DataFrame:
     """(id, root_id, depth) of each (id, parent_id); both are null on a cycle and below one.
@@ -99,27 +105,36 @@ def subtree_sums(nodes: DataFrame, measures: list[str]) -> DataFrame:
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """(source, target, distance) for all that each source reaches over distinct `edges`.
 
-    A shortest path longer than 2**k starts with a shortest path of exactly 2**k edges, so only
-    those are extended. Further columns of an edge describe its target and are carried along.
+    A shortest path longer than the `longest` found so far starts with one of exactly that length,
+    so only those are extended. Further columns of an edge describe its target and are carried.
     """
     carried = edges.drop("source", "target").columns
-    found, longest = [], 1
+    found, count, longest = [], 0, 1
     paths = edges.withColumn("distance", F.lit(1))
     while True:
-        paths, seen = materialize_measuring(paths, longest=F.max("distance"))
+        extensible = F.expr(f"distance = {longest} AND source != target")
+        paths, seen = materialize_measuring(
+            paths,
+            paths=F.count("*"),
+            ends=F.count_if(extensible),
+            sources=F.approx_count_distinct(F.when(extensible, F.col("source"))),
+        )
         found.append(paths)
-        known = stack(found)
-        if seen["longest"] != longest:
+        count += seen["paths"]
+        known = stack(found) if count <= MAX_BROADCAST_PATHS else stack(found).hint("merge")
+        if not seen["ends"]:
             return known
-        heads = paths.where(f"distance = {longest} AND source != target")
+        is_narrow = seen["ends"] <= NARROW_FRONTIER * seen["sources"]
+        tails, stride = (known, longest) if is_narrow else (found[0], 1)
         paths = (
-            heads.selectExpr("source", "target AS via")
-            .join(known.withColumnRenamed("source", "via"), "via")
+            paths.where(extensible)
+            .selectExpr("source", "target AS via")
+            .join(tails.withColumnRenamed("source", "via"), "via")
             .groupBy("source", "target", *carried)
             .agg((F.min("distance") + longest).alias("distance"))
             .join(known, ["source", "target"], "left_anti")
         )
-        longest *= 2
+        longest += stride
 
 
 def reach(edges: DataFrame) -> DataFrame:

@@ -52,10 +52,10 @@ def test_roots_depths_and_subtree_sums(spark, parents):
     assert rows(subtree_sums(nodes, ["weight"])) == sorted(sums.items())
 
 
-@pytest.mark.parametrize("seed", range(2))
-def test_reach_equals_a_breadth_first_search(spark, seed):
-    chance = random.Random(seed)
-    edges = {(f"r{chance.randrange(90)}", f"r{chance.randrange(90)}") for _ in range(110)}
+@pytest.mark.parametrize("random_edges", [70, 110, 300])
+def test_reach_equals_a_breadth_first_search(spark, random_edges):
+    chance = random.Random(random_edges)
+    edges = {(f"r{chance.randrange(90)}", f"r{chance.randrange(90)}") for _ in range(random_edges)}
     edges |= {*chain("c", 40, "r1").items(), *chain("ring", 9, "ring8").items(), ("self", "self")}
     edges |= {(f"tip{n}", "c39") for n in range(50)}
 
