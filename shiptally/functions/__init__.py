@@ -1,5 +1,5 @@
 """Row-level expressions, all made of Spark's built-in functions.
 
-`keys` and `json` map SQL text to SQL text, because the declarative mappings that use them are
-written in SQL. The other modules map columns to columns.
+`json`, `keys` and `uris` map SQL text to SQL text, because the declarative mappings that use them
+are written in SQL. The other modules map columns to columns.
 """

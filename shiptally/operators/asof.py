@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiptally.functions.times import HOUR
-from shiptally.operators.frames import stack
+from shiptally.operators.frames import union_all
 
 
 def as_of_join(
@@ -51,7 +51,7 @@ def as_of_join(
         Window.partitionBy(key).orderBy(along("_slice")).rowsBetween(Window.unboundedPreceding, -1)
     )
     handed_on = (
-        stack([offers, asks.where(placed).select(key, "_slice", "_asks")])
+        union_all([offers, asks.where(placed).select(key, "_slice", "_asks")])
         .groupBy(key, "_slice")
         .agg(nearest("match").alias("match"), F.bool_or("_asks").alias("_needed"))
         .withColumn("match", nearest("match").over(earlier_slices))
@@ -64,5 +64,7 @@ def as_of_join(
         .orderBy(along(order), on_ties)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    matched = stack([asks, offers, handed_on]).withColumn("match", nearest("match").over(so_far))
+    matched = union_all([asks, offers, handed_on]).withColumn(
+        "match", nearest("match").over(so_far)
+    )
     return matched.where("_asks").select(*rows.columns, "match")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shiptally.functions.times import MINUTE
 from shiptally.operators.asof import as_of_join
 from shiptally.operators.fanout import Changes
-from shiptally.operators.frames import splittable, stack
+from shiptally.operators.frames import splittable, union_all
 from shiptally.sources.scratch import materialize, materialize_measuring
 
 
@@ -34,7 +34,9 @@ def replay(
             _removals(live_stored, timeline, deletes, has_stubs), count=F.count("*")
         )
         found.append(removals)
-        last = splittable(stack(found).groupBy("id").agg(F.max("removed_at").alias("removed_at")))
+        last = splittable(
+            union_all(found).groupBy("id").agg(F.max("removed_at").alias("removed_at"))
+        )
         live_stored = None if stored is None else stored.join(last, "id", "left_anti")
         live_changes = (
             changes.rows.join(last, "id", "left")
@@ -42,7 +44,7 @@ def replay(
             .drop("removed_at")
         )
         if not (seen["count"] and has_stubs):
-            return replace(changes, rows=live_changes).applied_to(live_stored), stack(found)
+            return replace(changes, rows=live_changes).applied_to(live_stored), union_all(found)
 
 
 def _removals(
@@ -77,5 +79,5 @@ def _removals(
         first_moves = settings.groupBy("id").agg(F.min("position").alias("moved_at"))
         held = stored.select("id", "origin").join(first_deletes, "origin")
         cases.append(held.join(first_moves, "id", "left"))
-    removed = stack(cases).where("moved_at IS NULL OR removed_at < moved_at")
+    removed = union_all(cases).where("moved_at IS NULL OR removed_at < moved_at")
     return removed.select("id", "removed_at")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from shiptally.model import MODELS, Model
 from shiptally.model.columns import aliased, conform, derived_columns, flatten
-from shiptally.operators.frames import stack
+from shiptally.operators.frames import union_all
 from shiptally.operators.upsert import upsert
 
 
@@ -111,7 +111,7 @@ def fan_out(model: str, batches: Iterable[Mapped]) -> Changes:
             frames.append(_written_rows(events, dict(enumerate(writes, first_rule)), types))
             first_rule += len(writes)
     overwrites = [(*write.overwrites, "refreshed_at") for write in rules]
-    rows = stack(frames).selectExpr("*", f"{MODELS[model].id_from()} AS id")
+    rows = union_all(frames).selectExpr("*", f"{MODELS[model].id_from()} AS id")
     return Changes(MODELS[model], rows, overwrites)
 
 

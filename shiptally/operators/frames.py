@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, by column name; a column that a frame lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
@@ -39,7 +39,7 @@ def having_keys_of(frame: DataFrame, other: DataFrame, *key: str) -> DataFrame:
 def left_join_many(frame: DataFrame, many: DataFrame, key: str) -> DataFrame:
     """A left join to a side with a hot key, which Spark can split only in an inner join."""
     alone = frame.join(many.select(key).distinct(), key, "left_anti")
-    return stack([frame.join(many, key), alone])
+    return union_all([frame.join(many, key), alone])
 
 
 def newest_per_key(frame: DataFrame, key: list[str], order: list[str], *also: Column) -> DataFrame:
@@ -56,7 +56,7 @@ def newest_per_key(frame: DataFrame, key: list[str], order: list[str], *also: Co
 
 def overlay(axis: list[str], *series: DataFrame) -> DataFrame:
     """Put series that have one row per point of `axis` side by side; null is a point too."""
-    rows = stack(series)
+    rows = union_all(series)
     measures = [column for column in rows.columns if column not in axis]
     return rows.groupBy(*axis).agg(*(F.max(measure).alias(measure) for measure in measures))
 

@@ -8,7 +8,7 @@ folder, which cuts the lineage, and the counts that end the loop are taken durin
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiptally.operators.frames import splittable, stack
+from shiptally.operators.frames import splittable, union_all
 from shiptally.sources.scratch import materialize, materialize_measuring
 
 # Doubling finds a node once for each path end that leads to it. Where sources have more ends than
@@ -39,9 +39,9 @@ def find_roots(nodes: DataFrame) -> DataFrame:
         undecided = state.where("NOT settled")
         # Depths have no gaps, so unless the greatest one covered occurs, only cycles are left.
         if seen["deepest"] != covered - 1:
-            rooted = stack(finished).selectExpr("id", "up AS root_id", "int(depth) AS depth")
-            return stack([rooted, undecided.select("id")])
-        above = stack([*finished[:-1], state]).selectExpr("id AS up", "struct(*) AS above")
+            rooted = union_all(finished).selectExpr("id", "up AS root_id", "int(depth) AS depth")
+            return union_all([rooted, undecided.select("id")])
+        above = union_all([*finished[:-1], state]).selectExpr("id AS up", "struct(*) AS above")
         state = undecided.join(above, "up").selectExpr(
             "id", "above.up", "depth + above.depth AS depth", "above.settled"
         )
@@ -88,7 +88,7 @@ def subtree_sums(nodes: DataFrame, measures: list[str]) -> DataFrame:
             state, receivers=F.count_if("received"), relabelled=F.count_if("relabelled")
         )
         if seen["receivers"] == 0:
-            return stack([*finished, state]).select("id", *measures)
+            return union_all([*finished, state]).select("id", *measures)
         if seen["receivers"] == receivers and not seen["relabelled"]:
             break
         receivers = seen["receivers"]
@@ -99,7 +99,7 @@ def subtree_sums(nodes: DataFrame, measures: list[str]) -> DataFrame:
     leading_in = state.selectExpr("up AS id", "own.*").groupBy("id").agg(*sums)
     per_cycle = splittable(leading_in.join(on_cycles, "id").groupBy("least_id").agg(*sums))
     parts = [*finished, state.where("NOT received"), on_cycles.join(per_cycle, "least_id")]
-    return stack(parts).select("id", *measures)
+    return union_all(parts).select("id", *measures)
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         )
         found.append(paths)
         count += seen["paths"]
-        known = stack(found) if count <= MAX_BROADCAST_PATHS else stack(found).hint("merge")
+        known = union_all(found) if count <= MAX_BROADCAST_PATHS else union_all(found).hint("merge")
         if not seen["ends"]:
             return known
         is_narrow = seen["ends"] <= NARROW_FRONTIER * seen["sources"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shiptally.functions import times
 from shiptally.functions.text import Choice, chosen
-from shiptally.operators.frames import stack
+from shiptally.operators.frames import union_all
 from shiptally.operators.relations import count_embedded, look_up
 from shiptally.sources import Models, Source, open_models, open_store
 from shiptally.sources.layout import DEFAULT_AS_OF
@@ -123,7 +123,7 @@ def builds_dashboard(
     """
     created = None if days is None else times.Days.past(days, as_of)
     cards = build_cards(open_models(spark, data), created, workflow)
-    rows = stack(
+    rows = union_all(
         result.selectExpr("*", f"'{card}' AS card", f"'builds_{card}' AS table")
         for card, result in cards.items()
     )

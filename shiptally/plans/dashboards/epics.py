@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shiptally.functions.text import Choice, chosen, differs, not_empty
 from shiptally.functions.times import week_of
-from shiptally.operators.frames import left_join_many, stack
+from shiptally.operators.frames import left_join_many, union_all
 from shiptally.operators.relations import look_up
 from shiptally.sources import Models, Source, open_models
 
@@ -72,7 +72,7 @@ def epic_points_breakdown(spark: SparkSession, data: Source, epic: Choice = None
         "done_points",
     )
     always = spark.range(1).selectExpr("'total' AS dimension", "0D AS points", "0D AS done_points")
-    return _completion(stack([dimensions, always]), "dimension", "label")
+    return _completion(union_all([dimensions, always]), "dimension", "label")
 
 
 def epic_burnup(spark: SparkSession, data: Source, epic: Choice = None) -> DataFrame:
@@ -86,7 +86,7 @@ def epic_burnup(spark: SparkSession, data: Source, epic: Choice = None) -> DataF
     sums = [F.sum(column).alias(column) for column in ("added", "finished")]
     moved = work.named(moves.groupBy("epic_id", week_of("moved_at").alias("week")).agg(*sums))
     weekly = (
-        stack([moved, work.assignments(week_of("assigned_at").alias("week"))])
+        union_all([moved, work.assignments(week_of("assigned_at").alias("week"))])
         .where("week IS NOT NULL")
         .groupBy("week")
         .agg(*sums, F.count_distinct("assignee_id").alias("developers"))
@@ -154,7 +154,7 @@ def epics_weekly_activity(
     work = EpicWork(open_models(spark, data), epic_status, epic)
     finished = work.points("is_done", week_of("status_changed_at").alias("week")).where("is_done")
     return (
-        stack([finished, work.assignments(week_of("assigned_at").alias("week"))])
+        union_all([finished, work.assignments(week_of("assigned_at").alias("week"))])
         .groupBy("epic_name", "week")
         .agg(
             F.count_distinct("assignee_id").alias("developers"),

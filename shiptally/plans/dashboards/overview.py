@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiptally.operators.frames import overlay, stack
+from shiptally.operators.frames import overlay, union_all
 from shiptally.operators.ranking import number_rows
 from shiptally.sources import Source, open_models
 
@@ -33,7 +33,7 @@ def welcome_totals(spark: SparkSession, data: Source) -> DataFrame:
 def filter_choices(spark: SparkSession, data: Source) -> DataFrame:
     """The distinct values of each category filter, numbered in sorted order."""
     models = open_models(spark, data)
-    values = stack(
+    values = union_all(
         models[model].selectExpr(f"'{name}' AS filter_name", f"{column} AS value")
         for name, (model, column) in FILTERS.items()
     )

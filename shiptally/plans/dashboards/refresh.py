@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiptally.functions.times import Days, epoch_ms, in_utc
-from shiptally.operators.frames import stack
+from shiptally.operators.frames import union_all
 from shiptally.plans.dashboards import epics, pull_requests, releases, sprints, stages, tasks
 from shiptally.plans.dashboards.builds import build_cards
 from shiptally.plans.dashboards.overview import TOTALS
@@ -160,7 +160,7 @@ def refresh_all_dashboards(
     rows = store.read_together(tables, {}).withColumn("is_row", F.lit(True))
     every_card = spark.range(1).select(F.explode(F.lit(tables)).alias("table"))
     return (
-        stack([rows, every_card])
+        union_all([rows, every_card])
         .groupBy(
             F.expr("split_part(table, '.', -2) AS dashboard"),
             F.expr("split_part(table, '.', -1) AS card"),

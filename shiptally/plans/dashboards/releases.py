@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shiptally.functions.text import Choice, chosen, is_set
 from shiptally.functions.times import Days, utc_date
-from shiptally.operators.frames import having_keys_of, stack
+from shiptally.operators.frames import having_keys_of, union_all
 from shiptally.operators.relations import linked, look_up
 from shiptally.plans.dashboards.epics import TRACKER
 from shiptally.sources import Models, Source, open_models
@@ -42,7 +42,7 @@ def release_summary(
     assigned = linked(models, "tms_TaskAssignment", "assignee_id").select("task_id", "assignee_id")
     tasks = released_tasks(models, board, released).select(*RELEASE, "task_id")
     return (
-        stack([tasks, tasks.join(assigned, "task_id").drop("task_id")])
+        union_all([tasks, tasks.join(assigned, "task_id").drop("task_id")])
         .groupBy(*RELEASE)
         .agg(
             F.count_distinct("task_id").alias("done_tasks"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shiptally.functions.text import Choice, chosen, is_set, not_empty
 from shiptally.functions.times import Days, utc_date
-from shiptally.operators.frames import stack
+from shiptally.operators.frames import union_all
 from shiptally.operators.relations import linked, look_up, with_child_count
 from shiptally.plans.dashboards.epics import TRACKER
 from shiptally.sources import Models, Source, open_models
@@ -32,7 +32,7 @@ def sprint_velocity(
     )
     known = look_up(developers, "assignee_id", models["tms_User"], "left_semi")
     return (
-        _with_sprint(stack([tasks.groupBy("sprint_id").agg(*sums), known]), models, ended)
+        _with_sprint(union_all([tasks.groupBy("sprint_id").agg(*sums), known]), models, ended)
         .groupBy(*SPRINT)
         .agg(*sums, F.count_distinct("assignee_id").alias("developers"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shiptally.functions.times import HOUR, MINUTE, micros_between, month_of, utc_date, week_of
 from shiptally.operators.asof import as_of_join
-from shiptally.operators.frames import stack
+from shiptally.operators.frames import union_all
 from shiptally.operators.relations import look_up
 from shiptally.plans.delivery.facts import impacts, lead_times, production_deployments
 from shiptally.sources import Models, Source, open_models
@@ -60,7 +60,7 @@ def delivery_scorecard(spark: SparkSession, data: Source) -> DataFrame:
     )
     deployments, incidents, failure_rate = _failure_counts()
     return (
-        stack([_deployments_and_incidents(models, month_of, "month"), changes])
+        union_all([_deployments_and_incidents(models, month_of, "month"), changes])
         .where("application_id IS NOT NULL")
         .groupBy("application_id", "month")
         .agg(
@@ -79,7 +79,7 @@ def _deployments_and_incidents(
 ) -> DataFrame:
     deployments = production_deployments(models).withColumn(period, period_of("started_at"))
     incidents = impacts(models).withColumn(period, period_of("created_at"))
-    return stack([deployments, incidents]).dropna(subset=["application_id", period])
+    return union_all([deployments, incidents]).dropna(subset=["application_id", period])
 
 
 def _failure_counts() -> list[Column]:

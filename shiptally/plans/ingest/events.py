@@ -10,22 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiptally.functions.json import enum
+from shiptally.functions.uris import uri_parts, well_formed
 from shiptally.model.spec import ENUM
 from shiptally.operators.fanout import FanOut, Write, fan_out
+from shiptally.operators.merge import upsert_models
 from shiptally.operators.upsert import position
-from shiptally.plans.ingest.loading import unseen, upsert_models, write_journal
 from shiptally.sources import Commit, Export, open_store
-
-
-def well_formed(uri: str) -> str:
-    """SQL for whether a URI has four non-empty parts without slashes; null if it is null."""
-    return rf"{uri} RLIKE r'^[^/]+://[^/]+/[^/]+/[^/]+\z'"
-
-
-def uri_parts(uri: str) -> list[str]:
-    """SQL for the four parts of a well-formed URI."""
-    later = [f"split_part({uri}, '/', {place})" for place in (3, 4, 5)]
-    return [f"substring_index({uri}, '://', 1)", *later]
+from shiptally.sources.journal import unseen, write_journal
 
 
 @dataclass(frozen=True)

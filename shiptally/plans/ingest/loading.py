@@ -1,20 +1,15 @@
-"""Loading a feed exactly once: journal what is new, then upsert the rows that it names.
+"""Loading posts exactly once: journal those that are new, then upsert the rows that they name."""
 
-The journal, the quarantine and all models change in one commit. A restarted load therefore finds
-either all of a batch or none of it, and tells new input from old by the ids it has journaled,
-however late or often that input arrives.
-"""
-
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiptally.model import load_tiers
 from shiptally.operators.deletes import replay
 from shiptally.operators.fanout import Changes, fan_out
-from shiptally.operators.frames import stack
+from shiptally.operators.frames import union_all
+from shiptally.operators.merge import merge_changes, upsert_models
 from shiptally.plans.ingest.endpoints import (
     ENDPOINTS,
     POSTED_MODELS,
@@ -24,77 +19,7 @@ from shiptally.plans.ingest.endpoints import (
 from shiptally.plans.ingest.validation import POST_POSITION, judge_posts
 from shiptally.session import concurrently
 from shiptally.sources import Commit, Store
-from shiptally.sources.scratch import cached
-
-
-def quarantine_of(journal: str) -> str:
-    return f"{journal}_quarantine"
-
-
-def received_near(feed: DataFrame, margin_micros: int = 0) -> Column:
-    """Filter for the span of a batch's `received_at`, as literals that a scan can push down."""
-    micros = F.unix_micros("received_at")
-    span = feed.agg(F.min(micros) - margin_micros, F.max(micros) + margin_micros).first()
-    return F.col("received_at").between(*(F.timestamp_micros(F.lit(end or 0)) for end in span))
-
-
-def unseen(store: Store, journal: str, feed: DataFrame, id_column: str) -> DataFrame:
-    """One copy of each row of the feed that is in neither the journal nor its quarantine."""
-    fresh = feed.dropDuplicates([id_column])
-    if not store.has_written(journal):
-        return fresh
-    seen = store.read_together(
-        [journal, quarantine_of(journal)], {id_column: "bigint", "received_at": "timestamp"}
-    )
-    # A copy has the time of its original, so only that stretch of the history needs reading.
-    return fresh.join(seen.where(received_near(feed)), id_column, "left_anti")
-
-
-def write_journal(
-    commit: Commit,
-    journal: str,
-    judged: DataFrame,
-    rejected_only: Collection[str] = (),
-    sorted_by: Collection[str] = (),
-) -> DataFrame:
-    """Append rows to the journal or its quarantine by their `verdict`; return the valid ones."""
-    valid = F.col("verdict") == "valid"
-    routed = judged.withColumns(
-        {"table": F.when(valid, journal).otherwise(quarantine_of(journal))}
-        | {column: F.when(~valid, F.col(column)) for column in rejected_only}
-    ).sortWithinPartitions("table", *sorted_by)
-    columns = dict(judged.dtypes)
-    kept = {name: kind for name, kind in columns.items() if name not in ("verdict", *rejected_only)}
-    return commit.append_split(routed, {journal: kept, quarantine_of(journal): columns})(journal)
-
-
-def merge_changes(commit: Commit, changes: Changes) -> None:
-    """Upsert into a model's table; of a large one, only the files with a changed id are rewritten.
-
-    Their other rows bypass the merge and get files of their own. That keeps rows that are still
-    changing apart from settled ones, so the next batch touches few files too.
-    """
-    table = changes.model.name
-    if not commit.store.is_large(table):
-        commit.replace(table, changes.applied_to(commit.store.stored(table)))
-        return
-    with cached(changes.rows.select("id").distinct()) as ids:
-
-        def changed(rows: DataFrame) -> DataFrame:
-            return rows.join(ids, "id", "left_semi")
-
-        def merged(rows: DataFrame) -> DataFrame:
-            return stack([changes.applied_to(changed(rows)), rows.join(ids, "id", "left_anti")])
-
-        commit.rewrite(table, changed, merged)
-
-
-def upsert_models(
-    commit: Commit, models: Collection[str], changes_to: Callable[[str], Changes]
-) -> None:
-    """Apply a batch's changes to several models, starting with the parents."""
-    ordered = [name for tier in load_tiers(models) for name in tier]
-    concurrently(commit.store.spark, lambda name: merge_changes(commit, changes_to(name)), ordered)
+from shiptally.sources.journal import unseen, write_journal
 
 
 def load_posts(
@@ -113,7 +38,8 @@ def load_posts(
         endpoints = endpoints or endpoints_writing(*models)
         posts = posts.where(F.col("endpoint").isin(*endpoints))
     accepted = _admit(commit, journal, posts)
-    upsert_models(commit, models or POSTED_MODELS, partial(posted_changes, accepted))
+    due = _due(commit.store, accepted, models or POSTED_MODELS)
+    upsert_models(commit, due, partial(posted_changes, accepted))
 
 
 def replay_posts(
@@ -131,21 +57,22 @@ def replay_posts(
     calls = accepted.where(is_delete).selectExpr(
         "post_id", "position", "endpoint", "texts['data_origin'] AS origin"
     )
-    called = {row.endpoint for row in calls.select("endpoint").distinct().collect()}
+    deleting = _endpoints_in(calls)
+    due = _due(commit.store, accepted, models or POSTED_MODELS)
     removals = [calls.limit(0).select("position")]
 
     def apply(model: str) -> None:
         changes, endpoint = posted_changes(accepted, model), delete_endpoint(model)
-        if endpoint not in called:
+        if endpoint in deleting:
+            deletes = calls.where(F.col("endpoint") == endpoint).select("origin", "position")
+            table, removed = replay(commit.store.stored(model), changes, deletes)
+            commit.replace(model, table)
+            removals.append(removed.selectExpr("removed_at AS position"))
+        elif model in due:
             merge_changes(commit, changes)
-            return
-        deletes = calls.where(F.col("endpoint") == endpoint).select("origin", "position")
-        table, removed = replay(commit.store.stored(model), changes, deletes)
-        commit.replace(model, table)
-        removals.append(removed.selectExpr("removed_at AS position"))
 
     concurrently(commit.store.spark, apply, models or POSTED_MODELS)
-    report = calls.join(stack(removals).groupBy("position").count(), "position", "left")
+    report = calls.join(union_all(removals).groupBy("position").count(), "position", "left")
     commit.append(
         f"{journal}_deletes",
         report.selectExpr("post_id", "endpoint", "origin", "coalesce(count, 0) AS rows_removed"),
@@ -159,6 +86,18 @@ def posted_changes(valid_posts: DataFrame, model: str) -> Changes:
     return fan_out(model, [(valid_posts.where(F.col("endpoint").isin(endpoints)), writes)])
 
 
+def _due(store: Store, accepted: DataFrame, models: Collection[str]) -> Collection[str]:
+    """The models that have no table yet, or that one of the accepted posts writes."""
+    if not any(map(store.has_written, models)):
+        return models
+    called = _endpoints_in(accepted.where(F.col("endpoint").isin(*ENDPOINTS)))
+    return [m for m in models if not store.has_written(m) or called & set(endpoints_writing(m))]
+
+
+def _endpoints_in(posts: DataFrame) -> set[str]:
+    return {row.endpoint for row in posts.select("endpoint").distinct().collect()}
+
+
 def _admit(commit: Commit, journal: str, posts: DataFrame) -> DataFrame:
     """The journal is sorted by endpoint, so each model's scan skips the posts it has no use for."""
     judged = judge_posts(unseen(commit.store, journal, posts, "post_id"))

@@ -7,7 +7,7 @@ from shiptally.functions import json
 from shiptally.model import MODELS
 from shiptally.model.columns import COUNT_MEMBERS, conform, flatten
 from shiptally.model.spec import MEASURE
-from shiptally.operators.frames import evaluated_once, stack
+from shiptally.operators.frames import evaluated_once, union_all
 from shiptally.sources import open_models, open_store
 
 
@@ -65,4 +65,4 @@ def expand_quality_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = [name for name, kind in MODELS["qa_CodeQuality"].columns.items() if kind == MEASURE]
     conditions = ["before_description", "before_condition", "after_description", "after_condition"]
     reports = flat("qa_CodeQuality", *(f"{measure}_value AS {measure}" for measure in measures))
-    return stack([reports, flat("qa_TestCase", *conditions)])
+    return union_all([reports, flat("qa_TestCase", *conditions)])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shiptally.functions.text import differs
 from shiptally.model import MODELS, load_tiers
 from shiptally.model.columns import conform
-from shiptally.operators.frames import stack
+from shiptally.operators.frames import union_all
 from shiptally.session import concurrently
 from shiptally.sources import Export, Store, open_store
 from shiptally.sources.layout import CONTENTS, EXPORTED_IN, SHARED
@@ -94,7 +94,7 @@ def purge(store: Store, origin: str) -> DataFrame:
             concurrently(store.spark, delete_from, tier)
     kept = provenance(store, tables).select("table", "model", F.lit(True).alias("is_kept"))
     return (
-        stack([deleted, kept])
+        union_all([deleted, kept])
         .groupBy("table", "model")
         .agg(F.expr("coalesce(sum(deleted), 0) AS deleted"), F.count_if("is_kept").alias("kept"))
     )
@@ -118,7 +118,7 @@ def provenance(store: Store, tables: Collection[str]) -> DataFrame:
         else:
             (name,) = CONTENTS[exported]
             scans.append(rows.select(F.lit(name).alias("table"), "origin", "refreshed_at"))
-    return stack(scans)
+    return union_all(scans)
 
 
 def _by_export_name(counts: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shiptally.model import MODELS
 from shiptally.model.columns import conform, flatten
-from shiptally.operators.frames import stack
+from shiptally.operators.frames import union_all
 from shiptally.session import concurrently
 from shiptally.sources import Store
 
@@ -51,7 +51,7 @@ def rename_table(old: str, new: str) -> Callable[[Tables], Tables]:
     def apply(tables: Tables) -> Tables:
         if old not in tables:
             return tables
-        moved = stack(tables[name] for name in (new, old) if name in tables)
+        moved = union_all(tables[name] for name in (new, old) if name in tables)
         return {name: rows for name, rows in tables.items() if name != old} | {new: moved}
 
     return apply

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shiptally.functions.keys import register_key_function
 from shiptally.model import MODELS
-from shiptally.operators.frames import splittable, stack
+from shiptally.operators.frames import splittable, union_all
 from shiptally.plans.quality.checks import unmatched
 from shiptally.sources import Export, Models, Source, open_models, open_store
 from shiptally.sources.layout import CONTENTS, SHARED
@@ -24,7 +24,7 @@ def key_audit(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     """
     register_key_function(spark)
     store = open_store(spark, store_dir, start_from=data_dir)
-    keys = stack(
+    keys = union_all(
         store[name].selectExpr(
             f"'{table}' AS table_name",
             "id",
@@ -38,7 +38,7 @@ def key_audit(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     every_table = spark.range(1).select(F.explode(F.lit(list(SOLE_MODEL))).alias("table_name"))
     counted = [keys.select("table_name", "without_scope"), findings.drop("id", "key"), every_table]
     return (
-        stack(counted)
+        union_all(counted)
         .groupBy("table_name")
         .agg(
             F.count("without_scope").alias("row_count"),
@@ -73,7 +73,7 @@ def orphan_references(spark: SparkSession, data: Source) -> DataFrame:
     models = open_models(spark, data)
     gather = _references_in_export if isinstance(models, Export) else _references_in_store
     references, ids = gather(models)
-    return unmatched(stack(references), stack(ids)).select(
+    return unmatched(union_all(references), union_all(ids)).select(
         "table_name", "model", "column_name", "missing_id", "referring_rows"
     )
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from shiptally.functions.json import enum
 from shiptally.operators.fanout import FanOut, fan_out
-from shiptally.operators.frames import stack
+from shiptally.operators.frames import union_all
+from shiptally.operators.merge import upsert_models
 from shiptally.operators.upsert import position
-from shiptally.plans.ingest.loading import upsert_models
 from shiptally.plans.sync import catalog
 from shiptally.plans.sync.catalog import StreamKind
 from shiptally.plans.sync.modes import landed_mark
@@ -124,7 +124,7 @@ def convert_streams(
             rejected.append(_unconvertible(rows, conversion))
             commit.mark(mark, store.mark(landed_mark(kind)))
         upsert_models(commit, models, lambda model: fan_out(model, batches))
-        commit.append(f"{name}_quarantine", stack(rejected))
+        commit.append(f"{name}_quarantine", union_all(rejected))
 
 
 def _unconvertible(rows: DataFrame, conversion: Conversion) -> DataFrame:

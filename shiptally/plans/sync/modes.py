@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiptally.operators.frames import having_keys_of, newest_per_key, stack
+from shiptally.operators.frames import having_keys_of, newest_per_key, union_all
 from shiptally.plans.sync.catalog import DEDUPLICATED, INCREMENTAL, Mode, StreamKind
 from shiptally.plans.sync.records import of_kind, read_records, unusable
 from shiptally.session import concurrently
@@ -72,7 +72,7 @@ def merge_newest(commit: Commit, table: str, kind: StreamKind, records: DataFram
 
     def newest(*parts: DataFrame) -> DataFrame:
         return newest_per_key(
-            stack([seen, *parts]),
+            union_all([seen, *parts]),
             key,
             [kind.cursor, "emitted_at", "line_id"],
             F.min("first_seen_at").alias("first_seen_at"),
@@ -126,7 +126,7 @@ def _runs_with_saved_cursor(
     )
     logged = [store.read(RUN_LOG)] if store.has_written(RUN_LOG) else []
     runs = (
-        stack([landed, *logged])
+        union_all([landed, *logged])
         .groupBy(*RUN, "kind", "mode")
         .agg(
             F.sum("records").alias("records"),
@@ -162,7 +162,7 @@ def _replace_snapshots(commit: Commit, table: str, latest: DataFrame, runs: Data
     commit.rewrite(
         table,
         lambda rows: rows.join(superseded, RUN, "left_semi"),
-        lambda rows: stack([latest, rows.join(superseded, RUN, "left_anti")]),
+        lambda rows: union_all([latest, rows.join(superseded, RUN, "left_anti")]),
     )
 
 

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiptally.operators.frames import stack
+from shiptally.operators.frames import union_all
 from shiptally.plans.quality.checks import not_null_tests
 from shiptally.plans.transforms.materialization import as_table, run_incrementally
 from shiptally.plans.transforms.models import (
@@ -123,4 +123,4 @@ def transforms_full_refresh(
         )
 
     deployments = listed("cicd_Deployment", "deployment", "started_at")
-    return stack([deployments, listed("ims_Incident", "incident", "created_at")])
+    return union_all([deployments, listed("ims_Incident", "incident", "created_at")])

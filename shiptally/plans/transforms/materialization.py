@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shiptally.functions.times import in_utc
 from shiptally.model import MODELS
 from shiptally.model.columns import conform, flatten
-from shiptally.operators.frames import newest_per_key, stack
+from shiptally.operators.frames import newest_per_key, union_all
 from shiptally.sources import Store
 from shiptally.sources.scratch import materialize_measuring
 
@@ -43,7 +43,7 @@ def run_incrementally(store: Store, target: str, derived: DataFrame, run_at: dat
         increment, seen = materialize_measuring(rows, count=F.count("*"))
 
         def merged(stored: DataFrame) -> DataFrame:
-            both = stack([increment, stored.join(increment, "id", "left_anti")])
+            both = union_all([increment, stored.join(increment, "id", "left_anti")])
             return flatten(both, model)
 
         if seen["count"]:

@@ -88,11 +88,11 @@ class Export(Models):
     def read(self, table: str) -> DataFrame:
         exported = EXPORTED_IN[table]
         rows = self.table(exported)
+        if exported not in SHARED:
+            return rows
         if table not in MODELS:
             return rows.where(f"NOT {_is_any(CONTENTS[exported])}")
-        if exported in SHARED:
-            rows = rows.where(_is_any([table]))
-        return _parsed(rows).selectExpr(*aliased(_values(table)))
+        return _parsed(rows.where(_is_any([table]))).selectExpr(*aliased(_values(table)))
 
     def read_all(self, exported: str) -> tuple[DataFrame, dict[str, dict[str, str]]]:
         """All models of a shared table in one scan, for `Commit.append_split`.

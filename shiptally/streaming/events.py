@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from shiptally.functions.keys import entity_key
 from shiptally.functions.times import HOUR, from_epoch_ms, micros_between, monday_of, utc_date
-from shiptally.operators.frames import stack
-from shiptally.plans.ingest.events import uri_parts, well_formed
-from shiptally.plans.ingest.loading import received_near
+from shiptally.functions.uris import uri_parts, well_formed
+from shiptally.operators.frames import union_all
 from shiptally.sources import Commit
+from shiptally.sources.journal import received_near
 from shiptally.sources.scratch import cached
 from shiptally.streaming.runner import StreamJob, catch_up
 
@@ -58,7 +58,7 @@ def _update_weeks(commit: Commit, updated: DataFrame) -> None:
         commit.rewrite(
             table,
             lambda stored: stored.join(updated, key, "left_semi"),
-            lambda stored: stack([updated, stored.join(updated, key, "left_anti")]),
+            lambda stored: union_all([updated, stored.join(updated, key, "left_anti")]),
         )
 
 
@@ -123,8 +123,8 @@ def _match_new_events(commit: Commit, events: DataFrame) -> None:
         earlier = commit.store.read(table).where(received_near(events, MATCH_WITHIN))
     fresh = events.dropDuplicates(["event_id"]).join(earlier, "event_id", "left_anti")
     new = commit.append(table, fresh)
-    pairs = [_matches(new, stack([earlier, new])), _matches(earlier, new)]
-    commit.append("live_commit_to_production", stack(pairs))
+    pairs = [_matches(new, union_all([earlier, new])), _matches(earlier, new)]
+    commit.append("live_commit_to_production", union_all(pairs))
 
 
 COMMIT_TO_PRODUCTION = StreamJob(

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shiptally.operators.frames import having_keys_of, newest_per_key, stack
+from shiptally.operators.frames import having_keys_of, newest_per_key, union_all
 from shiptally.plans.dashboards.stages import stage_totals
 from shiptally.plans.ingest.loading import load_posts, posted_changes
 from shiptally.plans.ingest.validation import valid_posts
@@ -83,7 +83,7 @@ def _replace_stages(commit: Commit, posts: DataFrame, as_of: datetime) -> None:
 
     def merged(stored: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy("id").orderBy(F.desc("position"), F.desc("is_stored"))
-        both = stack([stages, stored.withColumn("is_stored", F.lit(True))])
+        both = union_all([stages, stored.withColumn("is_stored", F.lit(True))])
         ranked = both.withColumn("rank", F.rank().over(newest_first))
         return ranked.where("rank = 1").select(*stages.columns)
 

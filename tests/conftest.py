@@ -10,9 +10,9 @@ from tests.support import write_export
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session far from UTC, so that any result that depends on the time zone shows."""
+    """A session that retries failed tasks, far from UTC so that any use of its zone shows."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",

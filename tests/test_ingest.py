@@ -118,7 +118,9 @@ def test_applying_the_same_posts_again_changes_nothing_and_keeps_all_columns(
     spark, tiny, store_dir
 ):
     first = ingest.ingest_builds(spark, tiny, store_dir)
-    assert_same_rows(ingest.ingest_builds(spark, tiny, store_dir), first)
+    second = ingest.ingest_builds(spark, tiny, store_dir)
+    assert_same_rows(second, first)
+    assert second.inputFiles() == first.inputFiles()
     stored_steps = dict(rows(Store(spark, store_dir)["cicd_Build"], "id", "steps"))
     assert all(
         stored_steps[build["id"]] == build["steps"] for build in read_rows(tiny, "cicd_builds")
