@@ -64,10 +64,17 @@ def parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             flag = f"--{parameter.name.replace('_', '-')}"
             option = OPTIONS.get(parameter.annotation, {})
-            command.add_argument(flag, default=argparse.SUPPRESS, **option)
+            hint = "" if parameter.default is None else f"default: {_shown(parameter.default)}"
+            command.add_argument(flag, default=argparse.SUPPRESS, help=hint, **option)
     return top
 
 
+def _shown(default) -> str:
+    if isinstance(default, tuple):
+        return ", ".join(map(_shown, default))
+    return default.name if isinstance(default, StreamKind) else str(default)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser().parse_args(arguments))
     job, data, output, file_format = (options.pop(k) for k in ("job", "data", "output", "format"))

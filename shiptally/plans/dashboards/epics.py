@@ -114,7 +114,7 @@ def epic_top_assignees(
 def epic_list(
     spark: SparkSession, data: Source, epic_status: Choice = None, epic: Choice = None
 ) -> DataFrame:
-    """The tracker's named epics, those whose status changed last first.
+    """The tracker's named epics with their status, the most recently changed first.
 
     An epic does not carry that time, but the task of the same uid that mirrors it does.
     """

@@ -139,7 +139,7 @@ def task_stage_pivot(
     origin: Choice = DEFAULT_ORIGIN,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """One row per task with its milliseconds in each status category, computed without a shuffle.
+    """One row per task with its milliseconds in each status category.
 
     A category that the task never entered is 0 if the task is finished, and null if it still may.
     """

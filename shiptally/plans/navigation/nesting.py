@@ -41,7 +41,7 @@ def tasks_with_children(spark: SparkSession, data: Source) -> DataFrame:
 
 
 def task_commit_activity(spark: SparkSession, data: Source) -> DataFrame:
-    """For each task that commit messages name by its key, how many do, and from when until when.
+    """Per task, the number of commits whose message names it, and the first and last of them.
 
     This ties code to the tracker where no connector supplies that link.
     """

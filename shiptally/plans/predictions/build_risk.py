@@ -90,9 +90,10 @@ def build_failure_risk(
     store_dir: str | None = None,
     cutoff: datetime = DEFAULT_CUTOFF,
 ) -> DataFrame:
-    """Train on the builds created before `cutoff`, and score the later ones with the saved model.
+    """Learn from earlier builds how likely a new one is to fail.
 
-    How well the risks match those builds' outcomes is written to `build_risk_quality`.
+    Trains on the builds created before `cutoff` and scores the later ones with the saved model.
+    How well the risks match their outcomes is written to `build_risk_quality`.
     """
     store = open_store(spark, store_dir, start_from=data_dir)
     builds, earlier = labelled_builds(store["cicd_Build"]), F.col("created_at") < in_utc(cutoff)

@@ -79,8 +79,9 @@ def task_points_estimate(
     store_dir: str | None = None,
     cutoff: datetime = DEFAULT_CUTOFF,
 ) -> DataFrame:
-    """Train on the sized tasks created before `cutoff`, and let the saved model size the rest.
+    """Learn to estimate story points from a task's text and type, for tasks that have none.
 
+    Trains on the sized tasks created before `cutoff` and lets the saved model size all others.
     `task_points_quality` compares the error on those that have points with that of guessing the
     median of the training tasks.
     """

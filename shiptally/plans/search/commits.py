@@ -23,7 +23,7 @@ Wanted = Mapping[str, list[str]]
 def commit_term_index(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Store which commits hold each term, how often, and where first.
+    """Build the word index over commit messages: which hold a term, how often, and where first.
 
     The table is sorted by term, so a lookup skips all other row groups; a frequent term is spread
     over files by commit. Commits are shuffled while they are one row each, not their many terms.

@@ -64,7 +64,7 @@ def _update_weeks(commit: Commit, updated: DataFrame) -> None:
 
 def build_time_job(repeats_within: str | None = None) -> StreamJob:
     prepare = partial(weekly_build_times, repeats_within=repeats_within)
-    return StreamJob("build_time_weekly", "cicd_events", _update_weeks, prepare)
+    return StreamJob("build_time_weekly", "cicd_events", _update_weeks, prepare, keeps_state=True)
 
 
 def stream_build_time_weekly(

@@ -1,7 +1,7 @@
 """Reading a feed as a stream, and applying each micro-batch to a store exactly once."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ class StreamJob:
     feed: str
     apply: Callable[[Commit, DataFrame], None]
     prepare: Callable[[DataFrame], DataFrame] = lambda stream: stream
+    keeps_state: bool = False
 
 
 def follow(spark: SparkSession, folder: str, feed: str, files_per_batch: int = 1000) -> DataFrame:
@@ -69,15 +70,15 @@ def catch_up(
             commit.replace(dealt, export.table(job.feed).repartition(batches * tasks))
     if store.has_written(dealt):
         (folder,), files = store.paths(dealt), batches * tasks
-    with _shuffle_partitions(spark, tasks):
-        stream = follow(spark, folder, job.feed, files // batches)
+    stream = follow(spark, folder, job.feed, files // batches)
+    with _state_partitions(spark, tasks) if job.keeps_state else nullcontext():
         query = start(job, stream, store.folder.path, availableNow=True)
     query.awaitTermination()
     return Store(spark, store.folder.path)
 
 
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+def _state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
     """A stream keeps the partition count that it starts with, and its state is never coalesced."""
     setting = "spark.sql.shuffle.partitions"
     before = spark.conf.get(setting)

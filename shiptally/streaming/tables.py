@@ -28,8 +28,8 @@ BUILDS = StreamJob(
         load_posts,
         journal="live_build_posts",
         models=["cicd_Organization", "cicd_Pipeline", "cicd_Build"],
-        endpoints=["cicd_build", "cicd_build_with_start_end"],
     ),
+    lambda posts: posts.where("endpoint IN ('cicd_build', 'cicd_build_with_start_end')"),
 )
 
 
@@ -75,7 +75,7 @@ def stream_sync_pull_requests(
 def _replace_stages(commit: Commit, posts: DataFrame, as_of: datetime) -> None:
     """A task without stages keeps one row of 0 visits, so that an older post cannot revive any."""
     table = "live_task_stages"
-    posted = posted_changes(valid_posts(posts, ["tms_task"]), "tms_Task").rows
+    posted = posted_changes(posts, "tms_Task").rows
     latest = newest_per_key(
         posted.select("id", "position", "status_changelog"), ["id"], ["position"]
     )
@@ -94,7 +94,12 @@ def _replace_stages(commit: Commit, posts: DataFrame, as_of: datetime) -> None:
 
 
 def task_stages_job(as_of: datetime) -> StreamJob:
-    return StreamJob("task_stages", "api_posts", partial(_replace_stages, as_of=as_of))
+    return StreamJob(
+        "task_stages",
+        "api_posts",
+        partial(_replace_stages, as_of=as_of),
+        partial(valid_posts, endpoints=["tms_task"]),
+    )
 
 
 def stream_task_stages(

@@ -1,4 +1,6 @@
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -29,3 +31,8 @@ def test_a_job_writes_its_result(spark, tiny, tmp_path, monkeypatch):
     output = str(tmp_path / "flow")
     cli.main(["task_flow_daily", tiny, "--as-of", "2025-03-01", "--days", "90", "--output", output])
     assert_same_rows(spark.read.parquet(output), task_flow_daily(spark, tiny, at("2025-03-01"), 90))
+
+
+def test_the_list_of_jobs_is_complete():
+    listing = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^- `(\w+)`", listing, re.MULTILINE)) == cli.jobs().keys()
