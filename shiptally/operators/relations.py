@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiptally.model import MODELS
-from shiptally.model.columns import aliased
 from shiptally.sources.models import EMBEDDED, Models
 
 
@@ -52,22 +51,26 @@ def count_embedded(models: Models, parents: DataFrame, child: str, name: str) ->
     """`with_child_count` for a model that may be embedded in its parent, which spares the join."""
     embedding = EMBEDDED[child]
     if embedding.list_column in parents.columns:
-        length = F.array_size(f"{embedding.list_column}.{embedding.smallest_field}")
+        smallest, *_ = embedding.fields.values()
+        length = F.array_size(f"{embedding.list_column}.{smallest}")
         return parents.withColumn(name, F.coalesce(length, F.lit(0)).cast("bigint"))
     return with_child_count(parents, models[child], embedding.parent_column, name)
 
 
-def join_embedded(models: Models, parents: DataFrame, child: str, name: str) -> DataFrame:
-    """One row per child of a model that may be embedded in its parent, as the struct `name`."""
+def join_embedded(
+    models: Models, parents: DataFrame, child: str, name: str, columns: list[str]
+) -> DataFrame:
+    """One row per child of a model that may be embedded, with its `columns` as a struct."""
     embedding = EMBEDDED[child]
-    if embedding.list_column in parents.columns:
-        items = parents.selectExpr("*", f"posexplode({embedding.list_column}) AS (place, item)")
-        as_struct = F.expr(f"struct({', '.join(aliased(embedding.values))})")
-        return items.withColumn(name, as_struct).drop("place", "item", embedding.list_column)
-    children = models[child].select(
-        F.col(embedding.parent_column).alias("id"), F.struct(*embedding.values).alias(name)
-    )
-    return parents.join(children, "id")
+    if embedding.list_column not in parents.columns:
+        parent_id = F.col(embedding.parent_column).alias("id")
+        return parents.join(models[child].select(parent_id, F.struct(*columns).alias(name)), "id")
+    # Exploding the list itself would make the scan read all of its fields.
+    fields = [embedding.fields[column] for column in columns]
+    items = F.arrays_zip(*(F.col(f"{embedding.list_column}.{f}").alias(f) for f in fields))
+    values = [F.expr(embedding.value(column)).alias(column) for column in columns]
+    exploded = parents.withColumn("item", F.explode(items)).withColumn(name, F.struct(*values))
+    return exploded.drop("item", embedding.list_column)
 
 
 def linked(models: Models, link: str, end: str, condition: Column | str = "true") -> DataFrame:

@@ -61,7 +61,7 @@ def build_step_failures(spark: SparkSession, data: Source) -> DataFrame:
     models = open_models(spark, data)
     failed = F.col("step.status.category") == "Failed"
     return (
-        join_embedded(models, models["cicd_Build"], "cicd_BuildStep", "step")
+        join_embedded(models, models["cicd_Build"], "cicd_BuildStep", "step", ["name", "status"])
         .where("step.name IS NOT NULL")
         .groupBy("pipeline_id", F.col("step.name").alias("step_name"))
         .agg(F.count("*").alias("runs"), F.count_if(failed).alias("failures"))
@@ -72,8 +72,9 @@ def build_step_failures(spark: SparkSession, data: Source) -> DataFrame:
 def pr_review_wait_percentiles(spark: SparkSession, data: Source) -> DataFrame:
     """Approximate median and tail wait for a first review, per repository and over all of them."""
     models = open_models(spark, data)
+    pull_requests = models["vcs_PullRequest"]
     waits = (
-        join_embedded(models, models["vcs_PullRequest"], "vcs_PullRequestReview", "review")
+        join_embedded(models, pull_requests, "vcs_PullRequestReview", "review", ["submitted_at"])
         .where("review.submitted_at >= created_at")
         .groupBy("id", "repository_id")
         .agg((F.min(micros_between("created_at", "review.submitted_at")) / HOUR).alias("hours"))
@@ -127,7 +128,8 @@ def flaky_test_cases(spark: SparkSession, data: Source) -> DataFrame:
         "test_execution_id AS id", "commit_id"
     )
     executions = models["qa_TestExecution"].join(tested.dropna(), "id")
-    results = join_embedded(models, executions, "qa_TestCaseResult", "result").where(
+    columns = ["test_case_id", "status"]
+    results = join_embedded(models, executions, "qa_TestCaseResult", "result", columns).where(
         "result.test_case_id IS NOT NULL AND result.status.category IN ('Success', 'Failure')"
     )
     passed = F.col("result.status.category") == "Success"

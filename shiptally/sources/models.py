@@ -11,57 +11,47 @@ from shiptally.functions.json import enum
 from shiptally.functions.keys import register_key_function
 from shiptally.model import MODELS
 from shiptally.model.columns import aliased, conform, flatten
+from shiptally.model.spec import ENUM
 
 
 @dataclass(frozen=True)
 class Embedding:
-    """A list column of a parent that holds a child model; `values` reads one `item` of it.
+    """A list column of a parent that holds the rows of a `child` model.
 
-    Measuring the list by its `smallest_field` lets the scan skip the other fields.
+    `fields` maps the child's columns to the fields of a list item, which has only the category of
+    an enum. Measuring the list by the first and smallest field lets a scan skip the others.
     """
 
+    child: str
     parent_column: str
     list_column: str
-    smallest_field: str
-    values: dict[str, str]
+    fields: dict[str, str]
 
+    @property
+    def parent(self) -> str:
+        return MODELS[self.child].references[self.parent_column]
+
+    def value(self, column: str) -> str:
+        """SQL for one of the child's columns from an `item` of the list."""
+        field = f"item.{self.fields[column]}"
+        return enum(field) if MODELS[self.child].columns[column] == ENUM else field
+
+
+_STEP = {"status": "status_category", "uid": "uid", "name": "name"}
+_REVIEW = {"state": "state_category"} | {f: f for f in ("uid", "reviewer_id", "submitted_at")}
+_RESULT = {"status": "status_category", "test_case_id": "test_case_id"}
 
 # These children travel inside their parent's row until something gives them a table of their own.
 EMBEDDED = {
-    "cicd_BuildStep": Embedding(
-        "build_id",
-        "steps",
-        "status_category",
-        {"uid": "item.uid", "name": "item.name", "status": enum("item.status_category")},
-    ),
-    "vcs_PullRequestReview": Embedding(
-        "pull_request_id",
-        "reviews",
-        "state_category",
-        {
-            "uid": "item.uid",
-            "reviewer_id": "item.reviewer_id",
-            "state": enum("item.state_category"),
-            "submitted_at": "item.submitted_at",
-        },
-    ),
-    "qa_TestCaseResult": Embedding(
-        "test_execution_id",
-        "results",
-        "status_category",
-        {
-            "uid": "CAST(place + 1 AS STRING)",
-            "test_case_id": "item.test_case_id",
-            "status": enum("item.status_category"),
-        },
-    ),
+    embedding.child: embedding
+    for embedding in (
+        Embedding("cicd_BuildStep", "build_id", "steps", _STEP),
+        Embedding("vcs_PullRequestReview", "pull_request_id", "reviews", _REVIEW),
+        Embedding("qa_TestCaseResult", "test_execution_id", "results", _RESULT),
+    )
 }
 
 
-def embedding_parent(child: str) -> str:
-    return MODELS[child].references[EMBEDDED[child].parent_column]
-
-
 class Models(ABC):
     """A set of tables in which `models["cicd_Build"]` is that model with its canonical columns."""
 
@@ -86,7 +76,7 @@ class Models(ABC):
         lists = [
             embedding.list_column
             for child, embedding in EMBEDDED.items()
-            if embedding_parent(child) == name and child not in self
+            if embedding.parent == name and child not in self
         ]
         return conform(rows, MODELS[name], keep=lists)
 
@@ -94,8 +84,8 @@ class Models(ABC):
         """A model's table, else its rows embedded in their parents, else None."""
         if name in self:
             return self.read(name)
-        if name in EMBEDDED and embedding_parent(name) in self:
-            parents = self.read(embedding_parent(name))
+        if name in EMBEDDED and EMBEDDED[name].parent in self:
+            parents = self.read(EMBEDDED[name].parent)
             if EMBEDDED[name].list_column in parents.columns:
                 return _unnest(parents, name)
         return None
@@ -115,15 +105,19 @@ class Models(ABC):
 
 
 def _unnest(parents: DataFrame, child: str) -> DataFrame:
-    """One row per embedded child that has a uid; of several with one uid, the first is kept."""
+    """One row per embedded child that has a uid; of several with one uid, the first is kept.
+
+    Where a list has no uids at all, the places in it serve as such.
+    """
     embedding = EMBEDDED[child]
+    values = {"uid": "string(place + 1)"} | {c: embedding.value(c) for c in embedding.fields}
     items = parents.selectExpr(
         f"id AS {embedding.parent_column}",
         "origin",
         "refreshed_at",
         f"posexplode({embedding.list_column}) AS (place, item)",
     )
-    rows = items.selectExpr("*", *aliased(embedding.values)).drop("item").where("uid IS NOT NULL")
+    rows = items.selectExpr("*", *aliased(values)).drop("item").where("uid IS NOT NULL")
     first = rows.groupBy(F.expr(MODELS[child].id_from()).alias("id")).agg(
         F.min_by(F.struct(*rows.columns), "place").alias("row")
     )

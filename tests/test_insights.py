@@ -3,7 +3,9 @@ from collections import defaultdict
 from datetime import timedelta
 from math import ceil, floor
 
-from shiptally.plans import ingest, insights
+from shiptally.plans import dashboards, ingest, insights
+from shiptally.sources import open_store
+from shiptally.sources.models import EMBEDDED
 from tests.support import START, assert_same_rows, read_rows, rows
 
 
@@ -57,3 +59,26 @@ def test_reports_on_posted_data_agree_between_the_posts_and_a_store(spark, tiny,
     reports = insights.metric_series_by_tag, insights.survey_results, insights.tool_adoption_weekly
     for report in reports:
         assert_same_rows(report(spark, store_dir), report(spark, tiny))
+
+
+def test_children_with_tables_of_their_own_count_like_embedded_ones(spark, export, store_dir):
+    steps = [{"uid": str(n), "name": "test", "status_category": "Failed"} for n in range(2)]
+    reviews = [{"uid": str(n), "submitted_at": START + timedelta(hours=n)} for n in (-1, 2, 5)]
+    results = [{"test_case_id": "t", "status_category": s} for s in ("Success", "Failure")]
+    data = export(
+        cicd_builds=[{"id": "b", "steps": steps}, {"id": "bare"}],
+        vcs_pull_requests=[{"id": "p", "created_at": START, "reviews": reviews}],
+        qa_test_executions=[{"id": "x", "results": results}],
+        entity_links=[{"model": "qa_TestExecutionCommitAssociation", "from_id": "x", "to_id": "c"}],
+    )
+    store = open_store(spark, store_dir, start_from=data)
+    with store.commit() as commit:
+        for child in EMBEDDED:
+            commit.replace(child, store[child])
+    for report in (
+        insights.build_step_failures,
+        insights.pr_review_wait_percentiles,
+        insights.flaky_test_cases,
+        dashboards.build_health_by_workflow,
+    ):
+        assert rows(report(spark, store_dir)) == rows(report(spark, data)) != []

@@ -47,9 +47,16 @@ def test_filters_reach_the_scan(plan):
     assert "GreaterThanOrEqual(merged_at" in pushed and "EqualTo(model,vcs_User)" in pushed
 
 
-def test_counting_steps_reads_one_field_of_them(plan):
-    read = " ".join(re.findall("ReadSchema: .*", plan(dashboards.build_health_by_workflow)))
-    assert "steps:array<struct<status_category:string>>" in read and "attributes" not in read
+@pytest.mark.parametrize(
+    ("report", "needed"),
+    [
+        (dashboards.build_health_by_workflow, "steps:array<struct<status_category:string>>"),
+        (insights.pr_review_wait_percentiles, "reviews:array<struct<submitted_at:timestamp>>"),
+    ],
+)
+def test_only_the_needed_fields_of_a_list_are_read(plan, report, needed):
+    read = " ".join(re.findall("ReadSchema: .*", plan(report)))
+    assert needed in read and "attributes" not in read
 
 
 def test_a_post_is_parsed_once_however_it_is_filtered(plan):
