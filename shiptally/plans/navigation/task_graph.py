@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shiptally.functions.text import differs
-from shiptally.operators.graphs import find_roots, reach, subtree_sums
+from shiptally.operators.hierarchies import find_roots, subtree_sums
+from shiptally.operators.reachability import reach
 from shiptally.operators.relations import linked, look_up
 from shiptally.sources import Source, open_models
 from shiptally.sources.scratch import materialize

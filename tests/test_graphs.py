@@ -5,7 +5,8 @@ from collections import Counter
 
 import pytest
 
-from shiptally.operators.graphs import find_roots, reach, subtree_sums
+from shiptally.operators.hierarchies import find_roots, subtree_sums
+from shiptally.operators.reachability import reach
 from shiptally.sources.scratch import materialize
 from tests.support import rows
 
@@ -52,12 +53,17 @@ def test_roots_depths_and_subtree_sums(spark, parents):
     assert rows(subtree_sums(nodes, ["weight"])) == sorted(sums.items())
 
 
-@pytest.mark.parametrize("random_edges", [70, 110, 300])
-def test_reach_equals_a_breadth_first_search(spark, random_edges):
+@pytest.mark.parametrize(("random_edges", "length"), [(70, 40), (110, 40), (300, 40), (90, 4)])
+def test_reach_equals_a_breadth_first_search(spark, random_edges, length):
     chance = random.Random(random_edges)
     edges = {(f"r{chance.randrange(90)}", f"r{chance.randrange(90)}") for _ in range(random_edges)}
-    edges |= {*chain("c", 40, "r1").items(), *chain("ring", 9, "ring8").items(), ("self", "self")}
-    edges |= {(f"tip{n}", "c39") for n in range(50)}
+    edges |= {
+        *chain("c", length, "r1").items(),
+        *chain("ring", 9, "ring8").items(),
+        ("self", "self"),
+    }
+    edges |= {(f"tip{n}", f"c{length - 1}") for n in range(50)}
+    edges |= {*chain("into_ring", 3, "ring2").items(), ("fork", "c1"), ("fork", "self")}
 
     def search(source: str) -> tuple:
         distances, frontier, steps = {}, {source}, 0
@@ -73,3 +79,10 @@ def test_reach_equals_a_breadth_first_search(spark, random_edges):
         spark.createDataFrame(listed, "source string, target string, flagged boolean")
     )
     assert rows(reach(frame)) == [search(source) for source in sorted({a for a, _ in edges})]
+
+
+def test_a_chain_far_too_long_for_all_its_pairs_is_counted(spark):
+    length = 50_000
+    edges = spark.range(length).selectExpr("id + 1 AS source", "id AS target", "id < 9 AS flagged")
+    expected = [(n, n, min(n, 9), n, False) for n in range(1, length + 1)]
+    assert rows(reach(materialize(edges))) == expected
