@@ -10,7 +10,7 @@ from shiptally.model import MODELS, load_tiers
 from shiptally.model.columns import conform
 from shiptally.operators.frames import union_all
 from shiptally.session import concurrently
-from shiptally.sources import Export, Store, open_store
+from shiptally.sources import Export, Store, existing_store, open_store
 from shiptally.sources.layout import CONTENTS, EXPORTED_IN, SHARED
 from shiptally.sources.scratch import materialize
 
@@ -48,7 +48,7 @@ def compact_store(spark: SparkSession, store_dir: str, max_writes: int = 100) ->
     Returns the folders that the store no longer reads. They are left for the file system's
     retention to remove, because a reader of an earlier version may still be using them.
     """
-    store = Store(spark, store_dir)
+    store = existing_store(spark, store_dir)
     for table in filter(store.has_written, store.tables()):
         if len(store.writes(table)) > max_writes:
             with store.commit() as commit:

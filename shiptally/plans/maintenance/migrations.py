@@ -14,7 +14,7 @@ from shiptally.model import MODELS
 from shiptally.model.columns import conform, flatten
 from shiptally.operators.frames import union_all
 from shiptally.session import concurrently
-from shiptally.sources import Store
+from shiptally.sources import Store, existing_store
 
 APPLIED = "migrations"
 OLD_BUILD_TABLE = "ci_Build"
@@ -100,7 +100,7 @@ def migrate(store: Store, migrations: Sequence[Migration] = MIGRATIONS) -> list[
 
 def migrate_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """Bring a store up to the current layout; list the migrations and which were applied now."""
-    applied = migrate(Store(spark, store_dir))
+    applied = migrate(existing_store(spark, store_dir))
     listed = [(m.version, m.description, m.version in applied) for m in MIGRATIONS]
     return spark.createDataFrame(listed, "version int, description string, applied_now boolean")
 

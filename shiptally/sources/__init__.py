@@ -7,7 +7,16 @@ from shiptally.sources.models import Models
 from shiptally.sources.scratch import new_folder
 from shiptally.sources.store import Commit, Store
 
-__all__ = ["Commit", "Export", "Models", "Source", "Store", "open_models", "open_store"]
+__all__ = [
+    "Commit",
+    "Export",
+    "Models",
+    "Source",
+    "Store",
+    "existing_store",
+    "open_models",
+    "open_store",
+]
 
 Source = str | Models
 
@@ -23,6 +32,13 @@ def open_models(spark: SparkSession, source: Source) -> Models:
     return store if store.version else Export(spark, source)
 
 
+def existing_store(spark: SparkSession, folder: str) -> Store:
+    store = Store(spark, folder)
+    if not store.version:
+        raise FileNotFoundError(f"there is no store in {folder}")
+    return store
+
+
 def open_store(spark: SparkSession, folder: str | None, start_from: str | None = None) -> Store:
     """The store in `folder`, or a new one under `spark.checkpoint.dir` if none is named.
 

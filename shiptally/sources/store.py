@@ -104,6 +104,8 @@ class Store(Models):
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
         """Publish all that the block writes at once, or discard it if the block raises."""
+        if not self.version and self.folder.last("*.parquet"):
+            raise ValueError(f"{self.folder.path} holds an export, which a store there would hide")
         commit, started_from = Commit(self), self.state
         try:
             yield commit

@@ -44,6 +44,16 @@ def test_times_without_a_zone_are_loaded_as_utc(spark, export):
     assert rows(loaded, "last_refreshed_at") == [(at("2025-06-01T12:00"),)]
 
 
+def test_an_export_is_never_turned_into_a_store(spark, export):
+    data = export(tms_tasks=[{"id": "t"}])
+    for job in (maintenance.migrate_store, maintenance.compact_store):
+        with pytest.raises(FileNotFoundError, match="no store"):
+            job(spark, data)
+    with pytest.raises(ValueError, match="holds an export"):
+        dashboards.builds_dashboard(spark, data, store_dir=data)
+    assert rows(dashboards.welcome_totals(spark, data), "tasks") == [(1,)]
+
+
 def test_a_purge_takes_children_first_and_can_be_finished_after_a_stop(spark, export, store_dir):
     demo = {"origin": "demo-data"}
     data = export(
