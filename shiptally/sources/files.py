@@ -21,6 +21,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
+    def is_file(self, name: str) -> bool:
+        return self._fs.getFileStatus(self._at(name)).isFile()
+
     def size(self, name: str) -> int:
         """Bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._at(name)).getLength()

@@ -4,20 +4,30 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 
+from shiptally.sources.files import NewFolder
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder that `spark.checkpoint.dir` names."""
+_STEP_FOLDERS: WeakKeyDictionary[DataFrame, NewFolder] = WeakKeyDictionary()
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    """The folder that `spark.checkpoint.dir` names. Only a local session may leave it unset."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="shiptally-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{purpose}-{uuid4().hex}"
+    return shared.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{_shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def parquet_writer(frame: DataFrame) -> DataFrameWriter:
@@ -30,9 +40,12 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     Unlike `checkpoint()`, the result has a true size, so Spark plans later joins on facts.
     """
-    path = new_folder(frame.sparkSession, "step")
-    parquet_writer(frame).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    folder = NewFolder(spark, f"{_shared_folder(spark)}/step-")
+    parquet_writer(frame).parquet(folder.path)
+    written = spark.read.schema(frame.schema).parquet(folder.path)
+    _STEP_FOLDERS[written] = folder
+    return written
 
 
 def materialize_measuring(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -42,6 +55,16 @@ def materialize_measuring(frame: DataFrame, **measures: Column) -> tuple[DataFra
     return written, seen.get
 
 
+def discard(*frames: DataFrame) -> None:
+    """Remove the files that `materialize` wrote for these frames, once nothing reads them.
+
+    Any other frame is left alone, so this can remove nothing but what the same run wrote.
+    """
+    for frame in frames:
+        if folder := _STEP_FOLDERS.pop(frame, None):
+            folder.discard()
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame cached while several writes read it. Lost blocks are recomputed."""
