@@ -13,6 +13,7 @@ from shiptally.functions.text import Choice
 from shiptally.functions.times import Days
 from shiptally.plans.sync.catalog import CATALOG, StreamKind, parse_catalog
 from shiptally.session import build_session
+from shiptally.sources.scratch import temporary_steps
 
 
 def jobs() -> dict[str, Callable]:
@@ -78,8 +79,9 @@ def _shown(default) -> str:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser().parse_args(arguments))
     job, data, output, file_format = (options.pop(k) for k in ("job", "data", "output", "format"))
-    result = job(build_session(), data, **options)
-    if output:
-        result.write.format(file_format).option("header", True).save(output)
-    else:
-        result.show(truncate=False)
+    with temporary_steps():
+        result = job(build_session(), data, **options)
+        if output:
+            result.write.format(file_format).option("header", True).save(output)
+        else:
+            result.show(truncate=False)

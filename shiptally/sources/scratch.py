@@ -1,8 +1,9 @@
 """Intermediate results that outlive the executors that computed them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from shiptally.sources.files import NewFolder
 
 _STEP_FOLDERS: WeakKeyDictionary[DataFrame, NewFolder] = WeakKeyDictionary()
+_TEMPORARY: ContextVar[list[NewFolder]] = ContextVar("temporary steps")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -42,6 +44,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = NewFolder(spark, f"{_shared_folder(spark)}/step-")
+    _TEMPORARY.get([]).append(folder)
     parquet_writer(frame).parquet(folder.path)
     written = spark.read.schema(frame.schema).parquet(folder.path)
     _STEP_FOLDERS[written] = folder
@@ -65,6 +68,28 @@ def discard(*frames: DataFrame) -> None:
             folder.discard()
 
 
+@contextmanager
+def temporary_steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove all that the block materializes when it ends.
+
+    The block is given a function that exempts one of its materialized frames, and returns it.
+    """
+    outer, folders = _TEMPORARY.get([]), []
+
+    def keep(frame: DataFrame) -> DataFrame:
+        folders.remove(_STEP_FOLDERS[frame])
+        outer.append(_STEP_FOLDERS[frame])
+        return frame
+
+    token = _TEMPORARY.set(folders)
+    try:
+        yield keep
+    finally:
+        _TEMPORARY.reset(token)
+        for folder in folders:
+            folder.discard()
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame cached while several writes read it. Lost blocks are recomputed."""
