@@ -1,10 +1,12 @@
 """As-of join: for each row, the nearest earlier or later row of another frame with its key."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiptally.functions.times import HOUR
 from shiptally.operators.frames import union_all
+from shiptally.sources.scratch import materialize
 
 
 def as_of_join(
@@ -13,58 +15,48 @@ def as_of_join(
     key: str,
     order: str,
     *,
-    time: str | None = None,
     forward: bool = False,
     strict: bool = False,
-    slice_micros: int = HOUR,
+    prefer: Sequence[str] = (),
 ) -> DataFrame:
     """Add `match`: the candidate with the row's `key` that comes last at or before it by `order`.
 
     With `forward` it is the first at or after it, and with `strict` an equal `order` is no match.
     `match` is a struct of `order` and the candidate's other columns, which break ties (greatest
-    going back, smallest going forward). It is null where there is none, or key or order is null.
-    `order` is a timestamp, or anything that sorts by the timestamp `time` first.
+    going back, smallest going forward). Those named in `prefer` even count before nearness. It is
+    null where there is none, or key or order is null.
 
-    No pairs are formed, and no task sorts a whole key: time is cut into slices, each slice is
-    handed the best candidate from the slices before it, and is then scanned on its own.
+    No pairs are formed, and no task sorts a whole key: both sides are cut into ranges of about
+    equal size, however they crowd in time. Each range is handed the best candidate from the ranges
+    before it, and is then scanned on its own.
     """
-    nearest = F.min if forward else F.max
-
-    def along(column: str) -> Column:
-        return F.desc(column) if forward else F.asc(column)
-
+    nearest, along = (F.min, F.desc) if forward else (F.max, F.asc)
+    ranking = dict.fromkeys([*prefer, order, *(c for c in candidates.columns if c != key)])
     placed = F.col(key).isNotNull() & F.col(order).isNotNull()
-    time_slice = F.floor(F.unix_micros(time or order) / slice_micros)
-    payload = [column for column in candidates.columns if column not in (key, order)]
-    offers = candidates.where(placed).select(
-        key, order, time_slice.alias("_slice"), F.struct(order, *payload).alias("match")
-    )
-    # Rows that cannot match get no slice, and a salt so that they do not gather in one task.
-    asks = rows.select(
-        "*",
-        F.lit(True).alias("_asks"),
-        F.when(placed, time_slice).alias("_slice"),
-        F.when(~placed, F.hash(*rows.columns)).alias("_salt"),
+    offers = candidates.where(placed).select(key, order, F.struct(*ranking).alias("match"))
+    both = union_all([rows.withColumn("_asks", F.lit(True)), offers])
+    in_turn = along(order), F.desc_nulls_last("_asks") if strict else F.asc_nulls_first("_asks")
+    # The ranges are written out because Spark samples their bounds anew on each run.
+    ranges = materialize(
+        both.repartitionByRange(key, *in_turn, F.hash(*both.columns)).withColumn(
+            "_range", F.spark_partition_id()
+        )
     )
 
-    earlier_slices = (
-        Window.partitionBy(key).orderBy(along("_slice")).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    before = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     handed_on = (
-        union_all([offers, asks.where(placed).select(key, "_slice", "_asks")])
-        .groupBy(key, "_slice")
-        .agg(nearest("match").alias("match"), F.bool_or("_asks").alias("_needed"))
-        .withColumn("match", nearest("match").over(earlier_slices))
-        .where("_needed AND match IS NOT NULL")
-        .select(key, f"match.{order}", "_slice", "match")
+        ranges.where(placed)
+        .groupBy(key, "_range")
+        .agg(nearest("match").alias("match"))
+        .withColumn("match", nearest("match").over(before))
+        .where("match IS NOT NULL")
+        .select(key, f"match.{order}", "_range", "match")
     )
-    on_ties = F.desc_nulls_last("_asks") if strict else F.asc_nulls_first("_asks")
     so_far = (
-        Window.partitionBy(key, "_slice", "_salt")
-        .orderBy(along(order), on_ties)
+        Window.partitionBy(key, "_range")
+        .orderBy(*in_turn)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    matched = union_all([asks, offers, handed_on]).withColumn(
-        "match", nearest("match").over(so_far)
-    )
-    return matched.where("_asks").select(*rows.columns, "match")
+    matched = union_all([ranges, handed_on]).withColumn("match", nearest("match").over(so_far))
+    match = F.when(placed, F.col("match")).alias("match")
+    return matched.where("_asks").select(*rows.columns, match)

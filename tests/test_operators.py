@@ -26,8 +26,10 @@ def test_as_of_join_equals_a_search_through_all_candidates(spark, forward, stric
         usable = [(t, n) for t, n in usable if (not strict if t == time else (t > time) == forward)]
         return (min if forward else max)(usable)[1] if usable else None
 
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     left, right = (
-        spark.createDataFrame(r, "n int, key string, at timestamp") for r in (asks, offers)
+        session.createDataFrame(r, "n int, key string, at timestamp") for r in (asks, offers)
     )
     joined = as_of_join(left, right, "key", "at", forward=forward, strict=strict)
     assert rows(joined, "n", "match.n AS found") == [
@@ -35,6 +37,17 @@ def test_as_of_join_equals_a_search_through_all_candidates(spark, forward, stric
     ]
 
 
+def test_as_of_join_spreads_the_rows_of_one_key_and_instant_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    asks = session.range(8000).selectExpr("id", "'hot' AS key", "5 AS at")
+    offers = session.range(9).selectExpr("'hot' AS key", "int(id) AS at", "id * 7 % 9 AS rank")
+    joined = as_of_join(asks, offers, "key", "at", prefer=["rank"])
+    assert rows(joined.groupBy("match.at", "match.rank").count()) == [(5, 8, 8000)]
+    sizes = session.read.parquet(*joined.inputFiles()).groupBy("_range").count()
+    assert max(size for _, size in rows(sizes)) < 2000
+
+
 def test_rank_by_count_equals_the_window_function(spark):
     counts = spark.range(200).selectExpr("id", "nullif(id % 3, 0) AS month", "id * id % 7 AS made")
     plain = F.rank().over(Window.partitionBy("month").orderBy(F.desc("made")))
