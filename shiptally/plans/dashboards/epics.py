@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shiptally.functions.text import Choice, chosen, differs, not_empty
 from shiptally.functions.times import week_of
-from shiptally.operators.frames import left_join_many, union_all
+from shiptally.operators.frames import left_join_many, overlay, union_all
 from shiptally.operators.relations import look_up
 from shiptally.sources import Models, Source, open_models
 
@@ -47,6 +47,17 @@ class EpicWork:
         assigned = self.models["tms_TaskAssignment"].join(tasks, "task_id")
         return self.named(assigned.groupBy("epic_id", "assignee_id", *by).count())
 
+    def developers_weekly(self, *by: str) -> DataFrame:
+        """The `developers` who were given a task, per `by` and week that has assignments."""
+        weeks = self.assignments(week_of("assigned_at").alias("week")).groupBy(*by, "week")
+        return weeks.agg(F.count_distinct("assignee_id").alias("developers"))
+
+    def done_points_weekly(self, *by: str) -> DataFrame:
+        """The `done_points` per `by` and week in which tasks were finished."""
+        finished = self.points("is_done", week_of("status_changed_at").alias("week"))
+        weeks = finished.where("is_done").groupBy(*by, "week")
+        return weeks.agg(F.sum("done_points").alias("done_points"))
+
     def assignments_by_user_name(self, *by: str) -> DataFrame:
         users = self.models["tms_User"].where(not_empty("name"))
         named = look_up(self.assignments(), "assignee_id", users, "inner", user_name="name")
@@ -77,10 +88,15 @@ def epic_points_breakdown(spark: SparkSession, data: Source, epic: Choice = None
 
 def epic_burnup(spark: SparkSession, data: Source, epic: Choice = None) -> DataFrame:
     """Per Sunday week: points created and finished up to then, and developers assigned in it."""
-    work = EpicWork(open_models(spark, data), epic=epic)
+    weeks = burnup_series(EpicWork(open_models(spark, data), epic=epic))
+    return weeks.select("week", "total_points", "done_points", "developers")
+
+
+def burnup_series(work: EpicWork) -> DataFrame:
+    """The burn-up, with whether a week `has_created`, `has_finished` and `has_assigned` tasks."""
     moves = work.tasks.selectExpr(
         "epic_id",
-        """stack(2, created_at, points, 0D, IF(is_done, status_changed_at, NULL), 0D, points)
+        """stack(2, created_at, points, NULL, IF(is_done, status_changed_at, NULL), NULL, points)
            AS (moved_at, added, finished)""",
     )
     sums = [F.sum(column).alias(column) for column in ("added", "finished")]
@@ -89,7 +105,11 @@ def epic_burnup(spark: SparkSession, data: Source, epic: Choice = None) -> DataF
         union_all([moved, work.assignments(week_of("assigned_at").alias("week"))])
         .where("week IS NOT NULL")
         .groupBy("week")
-        .agg(*sums, F.count_distinct("assignee_id").alias("developers"))
+        .agg(
+            *sums,
+            F.count_distinct("assignee_id").alias("developers"),
+            (F.count("count") > 0).alias("has_assigned"),
+        )
     )
     # This window sees one row per calendar week, whatever the number of tasks.
     so_far = Window.orderBy("week")
@@ -98,6 +118,9 @@ def epic_burnup(spark: SparkSession, data: Source, epic: Choice = None) -> DataF
         F.coalesce(F.sum("added").over(so_far), F.lit(0.0)).alias("total_points"),
         F.coalesce(F.sum("finished").over(so_far), F.lit(0.0)).alias("done_points"),
         "developers",
+        F.isnotnull("added").alias("has_created"),
+        F.isnotnull("finished").alias("has_finished"),
+        "has_assigned",
     )
 
 
@@ -152,14 +175,9 @@ def epics_weekly_activity(
 ) -> DataFrame:
     """Developers assigned and points finished per epic name and Sunday week, null included."""
     work = EpicWork(open_models(spark, data), epic_status, epic)
-    finished = work.points("is_done", week_of("status_changed_at").alias("week")).where("is_done")
-    return (
-        union_all([finished, work.assignments(week_of("assigned_at").alias("week"))])
-        .groupBy("epic_name", "week")
-        .agg(
-            F.count_distinct("assignee_id").alias("developers"),
-            F.coalesce(F.sum("done_points"), F.lit(0.0)).alias("done_points"),
-        )
+    series = work.developers_weekly("epic_name"), work.done_points_weekly("epic_name")
+    return overlay(["epic_name", "week"], *series).withColumns(
+        {measure: F.coalesce(measure, F.lit(0)) for measure in ("developers", "done_points")}
     )
 
 

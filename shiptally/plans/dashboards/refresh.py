@@ -4,11 +4,14 @@ Each dashboard is a function that computes its parent results once and cuts its
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiptally.functions.text import Choice
 from shiptally.functions.times import Days, epoch_ms, in_utc
 from shiptally.operators.frames import union_all
 from shiptally.plans.dashboards import epics, pull_requests, releases, sprints, stages, tasks
@@ -17,23 +20,38 @@ from shiptally.plans.dashboards.overview import TOTALS
 from shiptally.session import concurrently
 from shiptally.sources import Models, Source, Store, open_models, open_store
 from shiptally.sources.layout import DEFAULT_AS_OF
-from shiptally.sources.scratch import materialize
-
-Cards = dict[str, DataFrame]
-Dashboard = Callable[[Models, datetime], Cards]
+from shiptally.sources.scratch import materialize, temporary_steps
 
 PUBLISHED_AS_OF = "dashboards/as_of"
 
 
-def _welcome(models: Models, as_of: datetime) -> Cards:
+@dataclass(frozen=True)
+class Filters:
+    """The dashboards' filters. Each reaches all cards that have it, as in the single reports."""
+
+    workflow: Choice = None
+    origin: Choice = stages.DEFAULT_ORIGIN
+    epic: Choice = None
+    epic_status: Choice = epics.IN_PROGRESS
+    board: Choice = None
+    released: Days | None = None
+    project: Choice = None
+    ended: Days | None = None
+
+
+Cards = dict[str, DataFrame]
+Dashboard = Callable[[Models, datetime, Filters], Cards]
+
+
+def _welcome(models: Models, as_of: datetime, filters: Filters) -> Cards:
     return {name: models[model].agg(F.count("*").alias(name)) for name, model in TOTALS.items()}
 
 
-def _builds(models: Models, as_of: datetime) -> Cards:
-    return build_cards(models, Days.past(30, as_of))
+def _builds(models: Models, as_of: datetime, filters: Filters) -> Cards:
+    return build_cards(models, Days.past(30, as_of), filters.workflow)
 
 
-def _pull_requests(models: Models, as_of: datetime) -> Cards:
+def _pull_requests(models: Models, as_of: datetime, filters: Filters) -> Cards:
     summary = materialize(pull_requests.pr_summary(models.spark, models, as_of))
     return {
         "merged": summary.select("merged"),
@@ -44,62 +62,67 @@ def _pull_requests(models: Models, as_of: datetime) -> Cards:
     }
 
 
-def _tasks(models: Models, as_of: datetime) -> Cards:
+def _tasks(models: Models, as_of: datetime, filters: Filters) -> Cards:
     summary = materialize(tasks.task_summary(models.spark, models, as_of))
     flow = materialize(tasks.task_flow_daily(models.spark, models, as_of))
+    chosen = models.spark, models, filters.origin, as_of
     return {
         "open": summary.select("open_tasks"),
         "created": summary.select("created"),
         "completed": summary.select("completed"),
         "created_daily": flow.where("created > 0").select("day", "created"),
         "completed_daily": flow.where("completed > 0").select("day", "completed"),
-        "stage_durations": stages.task_stage_durations(models.spark, models, as_of=as_of),
-        "stage_distribution": stages.task_stage_distribution(models.spark, models, as_of=as_of),
+        "stage_durations": stages.task_stage_durations(*chosen),
+        "stage_distribution": stages.task_stage_distribution(*chosen),
     }
 
 
-def _epic_detail(models: Models, as_of: datetime) -> Cards:
-    breakdown = materialize(epics.epic_points_breakdown(models.spark, models))
-    burnup = materialize(epics.epic_burnup(models.spark, models))
+def _epic_detail(models: Models, as_of: datetime, filters: Filters) -> Cards:
+    chosen = models.spark, models, filters.epic
+    breakdown = materialize(epics.epic_points_breakdown(*chosen))
+    burnup = materialize(epics.burnup_series(epics.EpicWork(models, epic=filters.epic)))
     return {
         "completion": breakdown.where("dimension = 'total'").select("completion"),
         "points_by_status": breakdown.where("dimension = 'status'").select("label", "points"),
         "points_by_type": breakdown.where("dimension = 'type'").select("label", "points"),
-        "cumulative_points": burnup.select("week", "total_points"),
-        "cumulative_done_points": burnup.select("week", "done_points"),
-        "developers_weekly": burnup.select("week", "developers"),
-        "top_assignees": epics.epic_top_assignees(models.spark, models),
-        "epics": epics.epic_list(models.spark, models),
+        "cumulative_points": burnup.where("has_created").select("week", "total_points"),
+        "cumulative_done_points": burnup.where("has_finished").select("week", "done_points"),
+        "developers_weekly": burnup.where("has_assigned").select("week", "developers"),
+        "top_assignees": epics.epic_top_assignees(*chosen),
+        "epics": epics.epic_list(models.spark, models, epic=filters.epic),
     }
 
 
-def _epics_overview(models: Models, as_of: datetime) -> Cards:
-    activity = materialize(epics.epics_weekly_activity(models.spark, models))
+def _epics_overview(models: Models, as_of: datetime, filters: Filters) -> Cards:
+    chosen = models.spark, models, filters.epic_status, filters.epic
+    work = epics.EpicWork(models, filters.epic_status, filters.epic)
     return {
-        "developers_weekly": activity.drop("done_points"),
-        "done_points_weekly": activity.drop("developers"),
-        "completion": epics.epics_completion(models.spark, models),
-        "points_by_status": epics.epics_points_by_status(models.spark, models),
-        "assignments": epics.epics_assignments(models.spark, models),
-        "epics": epics.epic_list(models.spark, models, epics.IN_PROGRESS),
+        "developers_weekly": work.developers_weekly("epic_name"),
+        "done_points_weekly": work.done_points_weekly("epic_name"),
+        "completion": epics.epics_completion(*chosen),
+        "points_by_status": epics.epics_points_by_status(*chosen),
+        "assignments": epics.epics_assignments(*chosen),
+        "epics": epics.epic_list(*chosen),
     }
 
 
-def _releases(models: Models, as_of: datetime) -> Cards:
-    summary = materialize(releases.release_summary(models.spark, models))
+def _releases(models: Models, as_of: datetime, filters: Filters) -> Cards:
+    chosen = models.spark, models, filters.board, filters.released
+    summary = materialize(releases.release_summary(*chosen))
     return {
         "done": summary.drop("developers"),
         "developers": summary.drop("done_tasks"),
-        "done_by_epic": releases.release_done_by_epic(models.spark, models),
+        "done_by_epic": releases.release_done_by_epic(*chosen),
     }
 
 
-def _velocity(models: Models, as_of: datetime) -> Cards:
-    velocity = materialize(sprints.sprint_velocity(models.spark, models))
+def _velocity(models: Models, as_of: datetime, filters: Filters) -> Cards:
+    chosen = models.spark, models, filters.project, filters.ended
+    velocity = materialize(sprints.sprint_velocity(*chosen))
     return {
         "points": velocity.drop("developers"),
         "developers": velocity.select(*sprints.SPRINT, "developers"),
-        "points_by_epic": sprints.sprint_points_by_epic(models.spark, models),
+        "points_by_epic": sprints.sprint_points_by_epic(*chosen),
     }
 
 
@@ -116,19 +139,23 @@ DASHBOARDS: dict[str, Dashboard] = {
 
 
 def refresh_dashboards(
-    models: Models, store: Store, as_of: datetime, dashboards: dict[str, Dashboard] = DASHBOARDS
+    models: Models,
+    store: Store,
+    as_of: datetime,
+    dashboards: dict[str, Dashboard] = DASHBOARDS,
+    filters: Filters = Filters(),
 ) -> dict[str, list[str]]:
     """Publish each card as the table `<dashboard>.<card>`, all at once; return the cards' names.
 
     A finished dashboard is first committed under a name of this run. A run that is started again
-    with the same `as_of` finds those and computes only the others.
+    with the same `as_of` and filters finds those and computes only the others.
     """
-    run = f"staged-{epoch_ms(as_of)}"
+    run = f"staged-{epoch_ms(as_of)}-{crc32(repr(filters).encode())}"
 
     def stage(name: str) -> list[str]:
         if store.mark(f"{run}.{name}") is None:
-            cards = dashboards[name](models, as_of)
-            with store.commit() as commit:
+            with temporary_steps(), store.commit() as commit:
+                cards = dashboards[name](models, as_of, filters)
                 for card, result in cards.items():
                     commit.replace(f"{run}.{name}.{card}", result)
                 commit.mark(f"{run}.{name}", list(cards))
@@ -149,13 +176,22 @@ def refresh_all_dashboards(
     data: Source,
     store_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    workflow: Choice = None,
+    origin: Choice = Filters.origin,
+    epic: Choice = None,
+    epic_status: Choice = Filters.epic_status,
+    board: Choice = None,
+    released: Days | None = None,
+    project: Choice = None,
+    ended: Days | None = None,
 ) -> DataFrame:
-    """Refresh every card under its default filters and publish them together; restartable.
+    """Refresh every card under the given filters and publish them together; restartable.
 
     Returns one row per card with the number of rows in its table, `<dashboard>.<card>`.
     """
     store = open_store(spark, store_dir)
-    published = refresh_dashboards(open_models(spark, data), store, as_of)
+    filters = Filters(workflow, origin, epic, epic_status, board, released, project, ended)
+    published = refresh_dashboards(open_models(spark, data), store, as_of, filters=filters)
     tables = [f"{name}.{card}" for name, cards in published.items() for card in cards]
     rows = store.read_together(tables, {}).withColumn("is_row", F.lit(True))
     every_card = spark.range(1).select(F.explode(F.lit(tables)).alias("table"))

@@ -166,18 +166,34 @@ def task_stage_pivot(
 def task_cumulative_flow(spark: SparkSession, data: Source, origin: Choice = None) -> DataFrame:
     """Tasks that entered and left each status category on a day, and those in it at the day's end.
 
-    A growing number of tasks in progress shows a bottleneck before the stage times do.
+    A move between two stages of one category is neither. A category has a row for every day from
+    its first move to the last move of any task. A growing number of tasks in progress shows a
+    bottleneck before the stage times do.
     """
-    logs = _tasks(spark, data, origin).selectExpr(_ENTRIES)
-    stays = logs.selectExpr("""inline(transform(entries, (entry, place) -> struct(
-        entry.category AS category, entry.at AS since, get(entries, place + 1).at AS until)))""")
+    arrivals = """filter(entries, (entry, place) ->
+        place = 0 OR NOT entry.category <=> get(entries, place - 1).category) AS arrivals"""
+    logs = _tasks(spark, data, origin).selectExpr(_ENTRIES).selectExpr(arrivals)
+    stays = logs.selectExpr("""inline(transform(arrivals, (entry, place) -> struct(
+        entry.category AS category, entry.at AS since, get(arrivals, place + 1).at AS until)))""")
     ends = stays.selectExpr("category", "stack(2, since, true, until, false) AS (ms, enters)")
-    so_far = Window.partitionBy("category").orderBy("day")
-    return (
-        ends.where("ms IS NOT NULL")
-        .groupBy("category", utc_date(from_epoch_ms("ms")).alias("day"))
+    moves = (
+        ends.groupBy("category", utc_date(from_epoch_ms("ms")).alias("moved_on"))
         .agg(F.count_if("enters").alias("entered"), F.count_if(~F.col("enters")).alias("exited"))
-        .withColumn("tasks", F.sum(F.expr("entered - exited")).over(so_far))
+        .where("moved_on IS NOT NULL")
+    )
+    so_far = Window.partitionBy("category").orderBy("moved_on")
+    return (
+        moves.withColumn("tasks", F.sum(F.expr("entered - exited")).over(so_far))
+        .withColumn("quiet_until", F.lead("moved_on").over(so_far) - 1)
+        .withColumn("last_day", moves.agg(F.max("moved_on")).scalar())
+        .selectExpr("*", "explode(sequence(moved_on, coalesce(quiet_until, last_day))) AS day")
+        .selectExpr(
+            "category",
+            "day",
+            "IF(day = moved_on, entered, 0) AS entered",
+            "IF(day = moved_on, exited, 0) AS exited",
+            "tasks",
+        )
     )
 
 

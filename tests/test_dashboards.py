@@ -99,6 +99,20 @@ def test_stage_durations_of_a_chosen_origin_and_time(spark, export):
     ]
 
 
+def test_a_move_within_a_category_is_no_move_and_quiet_days_have_rows(spark, export):
+    moves = [("Todo", "New", 1), ("InProgress", "Dev", 2), ("InProgress", "QA", 3), ("Done", "", 5)]
+    log = [{"status": enum(c, d), "changed_at": epoch_ms(at(f"2025-01-0{n}"))} for c, d, n in moves]
+    data = export(tms_tasks=[{"id": "t", "status_changelog": log[::-1]}])
+    flow = dashboards.task_cumulative_flow(spark, data)
+    assert rows(flow.where("category = 'InProgress'").drop("category")) == [
+        (date(2025, 1, 2), 1, 0, 1),
+        (date(2025, 1, 3), 0, 0, 1),
+        (date(2025, 1, 4), 0, 0, 1),
+        (date(2025, 1, 5), 0, 1, 0),
+    ]
+    assert rows(flow.groupBy("day").sum("tasks")) == [(date(2025, 1, n), 1) for n in range(1, 6)]
+
+
 def test_all_cards_are_published_and_equal_their_reports(spark, tiny, store_dir):
     cards = rows(dashboards.refresh_all_dashboards(spark, tiny, store_dir))
     assert (len(cards), len({card[0] for card in cards})) == (44, 8)
@@ -118,7 +132,7 @@ def test_a_stopped_refresh_publishes_nothing_and_resumes_where_it_was(spark, tin
     computed = []
 
     def dashboard(name: str):
-        def cards(_, as_of):
+        def cards(models, as_of, filters):
             computed.append(name)
             return {"days": spark.range(as_of.day)}
 
