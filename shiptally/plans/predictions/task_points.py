@@ -8,7 +8,7 @@ from datetime import datetime
 from uuid import uuid4
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +17,11 @@ from shiptally.functions.text import terms
 from shiptally.functions.times import in_utc
 from shiptally.plans.predictions.build_risk import DEFAULT_CUTOFF
 from shiptally.sources import Commit, Store, open_store
-from shiptally.sources.scratch import materialize_measuring
+from shiptally.sources.scratch import materialize_measuring, temporary_steps
 
 MODEL_FOLDER = "task_points/model"
-# With this few features, MLlib solves the regression exactly in one pass over the examples.
-VOCABULARY_SIZE = 1024
-MIN_SHARE_OF_TASKS = 0.002
+# Every token is hashed to one of so many features, so no vocabulary is collected or cut.
+HASHED_FEATURES = 1 << 17
 RIDGE_PENALTY = 3.0
 
 
@@ -48,15 +47,11 @@ def train(commit: Commit, sized_tasks: DataFrame) -> None:
     if not seen["tasks"]:
         commit.mark(MODEL_FOLDER, None)
         return
-    vectorizer = CountVectorizer(
-        inputCol="tokens",
-        outputCol="features",
-        vocabSize=VOCABULARY_SIZE,
-        minDF=MIN_SHARE_OF_TASKS,
-        binary=True,
+    vectorizer = HashingTF(
+        inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
     )
     regression = LinearRegression(
-        solver="normal", standardization=False, regParam=RIDGE_PENALTY / seen["tasks"]
+        solver="l-bfgs", standardization=False, regParam=RIDGE_PENALTY / seen["tasks"], maxIter=50
     )
     folder = f"models/task_points-{uuid4().hex}"
     Pipeline(stages=[vectorizer, regression]).fit(examples).save(commit.store.folder / folder)
@@ -88,7 +83,7 @@ def task_points_estimate(
     store = open_store(spark, store_dir, start_from=data_dir)
     tasks = store["tms_Task"]
     trains = F.isnotnull("points") & (F.col("created_at") < in_utc(cutoff))
-    with store.commit() as commit:
+    with temporary_steps(), store.commit() as commit:
         train(commit, tasks.where(trains))
     with store.commit() as commit:
         others = estimate(store, tasks.where(~trains.eqNullSafe(True)))
