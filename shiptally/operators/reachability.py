@@ -6,17 +6,13 @@ plus those of the node at which that ends. So neither the many nodes before one
 chain makes the work quadratic.
 """
 
-from math import inf
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiptally.operators.frames import union_all
+from shiptally.operators.frames import having_keys_of, union_all
 from shiptally.operators.hierarchies import find_roots, subtree_sums
-from shiptally.sources.scratch import materialize, materialize_measuring
+from shiptally.sources.scratch import materialize, materialize_measuring, temporary_steps
 
-# Following chains to their ends takes passes of its own, which pay off from this length on.
-LONG_CHAIN = 32
 # Doubling finds a node once for each path end that leads to it. Where sources have more ends than
 # this on average, that waste outweighs the saved passes, and paths grow by one edge instead.
 NARROW_FRONTIER = 8
@@ -24,12 +20,13 @@ NARROW_FRONTIER = 8
 MAX_BROADCAST_PATHS = 100_000
 
 
-def shortest_paths(edges: DataFrame, give_up_at: float = inf) -> DataFrame | None:
+def shortest_paths(edges: DataFrame) -> DataFrame:
     """(source, target, distance) for all that each source reaches over distinct `edges`.
 
     A shortest path longer than the `longest` found so far starts with one of exactly that length,
     so only those are extended. Further columns of an edge describe its target and are carried.
-    The result is None if there turn out to be paths of `give_up_at` edges.
+    A source without such a path is finished: its paths are no longer compared with new ones, and
+    take part only if another source has just arrived at it.
     """
     carried = edges.drop("source", "target").columns
     found, count, longest = [], 0, 1
@@ -44,17 +41,17 @@ def shortest_paths(edges: DataFrame, give_up_at: float = inf) -> DataFrame | Non
         )
         found.append(paths)
         count += seen["paths"]
-        known = union_all(found) if count <= MAX_BROADCAST_PATHS else union_all(found).hint("merge")
         if not seen["ends"]:
-            return known
-        if longest >= give_up_at:
-            return None
+            return union_all(found)
+        ends = paths.where(extensible).selectExpr("source", "target AS via")
         is_narrow = seen["ends"] <= NARROW_FRONTIER * seen["sources"]
-        tails, stride = (known, longest) if is_narrow else (found[0], 1)
+        tails, stride = (union_all(found), longest) if is_narrow else (found[0], 1)
+        tails = having_keys_of(tails.withColumnRenamed("source", "via"), ends, "via")
+        known = having_keys_of(union_all(found), ends, "source")
+        if count > MAX_BROADCAST_PATHS:
+            tails, known = tails.hint("merge"), known.hint("merge")
         paths = (
-            paths.where(extensible)
-            .selectExpr("source", "target AS via")
-            .join(tails.withColumnRenamed("source", "via"), "via")
+            ends.join(tails, "via")
             .groupBy("source", "target", *carried)
             .agg((F.min("distance") + longest).alias("distance"))
             .join(known, ["source", "target"], "left_anti")
@@ -74,22 +71,11 @@ def reach(edges: DataFrame) -> DataFrame:
         .where("ways = 1")
         .selectExpr("source", "edge.target", "1 AS steps", "bigint(edge.flagged) AS flagged")
     )
-    lead_ins = single.join(edges.selectExpr("target AS source").distinct(), "source", "left_anti")
-    lead_ins = materialize(lead_ins)
-    paths = shortest_paths(edges.join(lead_ins, "source", "left_anti"), give_up_at=LONG_CHAIN)
-    if paths is None:
-        lead_ins = materialize(_whole_lead_ins(edges, materialize(single)))
+    with temporary_steps() as keep:
+        lead_ins = keep(materialize(_lead_ins(edges, materialize(single))))
+    with temporary_steps() as keep:
         paths = shortest_paths(edges.join(lead_ins, "source", "left_anti"))
-
-    other = F.col("source") != F.col("target")
-    inner = materialize(
-        paths.groupBy("source").agg(
-            F.count_if(other).alias("reached"),
-            F.count_if(other & F.col("flagged")).alias("flagged"),
-            F.max(F.when(other, F.col("distance")).otherwise(0)).alias("farthest"),
-            F.bool_or(~other).alias("cyclic"),
-        )
-    )
+        inner = keep(materialize(_figures(paths)))
     ends = inner.selectExpr("source AS target", "struct(*) AS beyond")
     outer = lead_ins.join(ends, "target", "left").selectExpr(
         "source",
@@ -101,7 +87,17 @@ def reach(edges: DataFrame) -> DataFrame:
     return inner.unionByName(outer)
 
 
-def _whole_lead_ins(edges: DataFrame, single: DataFrame) -> DataFrame:
+def _figures(paths: DataFrame) -> DataFrame:
+    other = F.col("source") != F.col("target")
+    return paths.groupBy("source").agg(
+        F.count_if(other).alias("reached"),
+        F.count_if(other & F.col("flagged")).alias("flagged"),
+        F.max(F.when(other, F.col("distance")).otherwise(0)).alias("farthest"),
+        F.bool_or(~other).alias("cyclic"),
+    )
+
+
+def _lead_ins(edges: DataFrame, single: DataFrame) -> DataFrame:
     """Follow the `single` ways out for as long as no branch joins them, unless they circle."""
     forking = edges.join(single, "source", "left_anti")
     branches = forking.groupBy(F.col("target").alias("id")).count()
