@@ -1,5 +1,15 @@
 """Text search."""
 
-from shiptally.plans.search.commits import commit_search, commit_search_english, commit_term_index
+from shiptally.plans.search.commits import (
+    commit_search,
+    commit_search_english,
+    commit_search_indexed,
+    commit_term_index,
+)
 
-__all__ = ["commit_search", "commit_search_english", "commit_term_index"]
+__all__ = [
+    "commit_search",
+    "commit_search_english",
+    "commit_search_indexed",
+    "commit_term_index",
+]

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from shiptally.functions.text import terms
 from shiptally.operators.frames import evaluated_once
 from shiptally.operators.stemming import with_stem
-from shiptally.sources import Source, Store, open_models, open_store
+from shiptally.sources import Commit, Source, Store, open_models, open_store
 from shiptally.sources.scratch import cached
 
 INDEX_TABLE = "commit_terms"
+STEMS_TABLE = "commit_term_stems"
 SEARCHES = ("cache", "fix timeout", "Session TOKEN retry", "größe", "qqqq cache")
 ENGLISH_SEARCHES = ("caching", "fixing the timeouts", "retries of a session token", "migrated")
 
@@ -28,9 +29,15 @@ def commit_term_index(
     The table is sorted by term, so a lookup skips all other row groups; a frequent term is spread
     over files by commit. Commits are shuffled while they are one row each, not their many terms.
     """
-    store = open_store(spark, store_dir, start_from=data_dir)
+    with open_store(spark, store_dir, start_from=data_dir).commit() as commit:
+        # The stems of an earlier index would lack the new terms.
+        commit.drop(STEMS_TABLE)
+        return _write_index(commit)
+
+
+def _write_index(commit: Commit) -> DataFrame:
     index = (
-        store["vcs_Commit"]
+        commit.store["vcs_Commit"]
         .repartition("id")
         .select(
             F.col("id").alias("commit_id"), F.posexplode(terms("message")).alias("place", "term")
@@ -39,21 +46,38 @@ def commit_term_index(
         .agg(F.count("*").alias("occurrences"), (F.min("place") + 1).alias("first_position"))
     )
     # Sorting reads its input twice, first to sample the ranges.
-    with store.commit() as commit, cached(index):
-        commit.replace(INDEX_TABLE, index.orderBy("term", "commit_id"))
-    return store.read(INDEX_TABLE)
+    with cached(index):
+        return commit.replace(INDEX_TABLE, index.orderBy("term", "commit_id"))
 
 
 def search_index(store: Store, searches: Sequence[str]) -> DataFrame:
     """(search, commit_id, hits) from the stored index, reading only the searched terms."""
     wanted = _by_search(_search_terms(store.spark, searches))
-    found = (
-        store.read(INDEX_TABLE)
-        .where(F.col("term").isin(_all_terms(wanted)))
-        .groupBy("commit_id")
-        .agg(F.expr("flatten(collect_list(array_repeat(term, int(occurrences)))) AS found"))
-    )
-    return _matches(found, wanted)
+    return _matches(_indexed(store, {term: term for term in _all_terms(wanted)}), wanted)
+
+
+def search_english_index(store: Store, searches: Sequence[str]) -> DataFrame:
+    """`search_index` by stems, reading only those and the terms that the store lists for them."""
+    wanted = _by_search(_stemmed(_search_terms(store.spark, searches)).select("search", "stem"))
+    forms = store.read(STEMS_TABLE).where(F.col("stem").isin(_all_terms(wanted)))
+    return _matches(_indexed(store, dict(forms.collect())), wanted)
+
+
+def commit_search_indexed(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    searches: Sequence[str] = ENGLISH_SEARCHES,
+) -> DataFrame:
+    """Build the word index with the English stem of each term, and answer searches from it.
+
+    Later searches need only `search_english_index`, which reads no message.
+    """
+    store = open_store(spark, store_dir, start_from=data_dir)
+    with store.commit() as commit:
+        vocabulary = _write_index(commit).select("term").distinct()
+        commit.replace(STEMS_TABLE, _stemmed(vocabulary).sortWithinPartitions("stem"))
+    return search_english_index(store, searches)
 
 
 def commit_search(
@@ -77,18 +101,26 @@ def commit_search_english(
     Each distinct word is stemmed once, and the messages are then searched for the forms of the
     searched stems, of which the suffix rules allow only a few. Stop words alone find nothing.
     """
-    is_stop_word = F.col("term").isin(StopWordsRemover.loadDefaultStopWords("english"))
-
-    def stemmed(words: DataFrame) -> DataFrame:
-        return evaluated_once(with_stem(words.where(~is_stop_word), "term"))
-
-    wanted = _by_search(stemmed(_search_terms(spark, searches)).select("search", "stem"))
+    wanted = _by_search(_stemmed(_search_terms(spark, searches)).select("search", "stem"))
     commits = open_models(spark, data)["vcs_Commit"]
     vocabulary = commits.select(F.explode(terms("message")).alias("term")).distinct()
-    forms = stemmed(vocabulary).where(F.col("stem").isin(_all_terms(wanted)))
+    forms = _stemmed(vocabulary).where(F.col("stem").isin(_all_terms(wanted)))
     return _matches(_found_in(commits, dict(forms.collect())), wanted)
 
 
+def _stemmed(words: DataFrame) -> DataFrame:
+    is_stop_word = F.col("term").isin(StopWordsRemover.loadDefaultStopWords("english"))
+    return evaluated_once(with_stem(words.where(~is_stop_word), "term"))
+
+
+def _indexed(store: Store, forms: Mapping[str, str]) -> DataFrame:
+    """`_found_in` from the stored index, for the commits that hold any of the forms."""
+    searched = _literal(forms, "map<string, string>")[F.col("term")]
+    found = F.flatten(F.collect_list(F.array_repeat(searched, F.col("occurrences").cast("int"))))
+    postings = store.read(INDEX_TABLE).where(F.col("term").isin(list(forms)))
+    return postings.groupBy("commit_id").agg(found.alias("found"))
+
+
 def _search_terms(spark: SparkSession, searches: Sequence[str]) -> DataFrame:
     """Searches are cut into terms by the very expression that cuts the messages."""
     texts = F.explode(_literal(list(searches), "array<string>")).alias("search")
