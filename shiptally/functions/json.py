@@ -5,11 +5,14 @@ Feeds are judged on exactly that, so a document is parsed once to a variant and
 taken only if it has the expected JSON type. No function here raises on bad input.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _INSTANT = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)\z"
-_END = "end of document"
+# Random, so that no document can hold it and pass for ending early.
+_END = uuid4().hex
 
 
 def allow_repeated_members(spark: SparkSession) -> None:

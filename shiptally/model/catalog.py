@@ -1,6 +1,7 @@
 """All models by name, and the order in which their references let them be loaded."""
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import cache
 from itertools import groupby
 
@@ -22,3 +23,32 @@ def depth(table: str) -> int:
 def load_tiers(tables: Iterable[str]) -> list[list[str]]:
     """The tables in groups, parents first. No table refers to another of its own group."""
     return [list(tier) for _, tier in groupby(sorted(tables, key=depth), depth)]
+
+
+@dataclass(frozen=True)
+class Relation:
+    """The reference in `column`, followed to the `model` at its other end."""
+
+    model: str
+    column: str
+    to_parent: bool
+
+
+@cache
+def relations(name: str) -> dict[str, Relation]:
+    """Both directions of every reference of a model or to it, by name.
+
+    A parent is named after the column, as `pipeline` after `pipeline_id`. Children are named after
+    their model and that, as in `cicd_Build_by_pipeline`.
+    """
+    parents = {
+        column.removesuffix("_id"): Relation(parent, column, to_parent=True)
+        for column, parent in MODELS[name].references.items()
+    }
+    children = {
+        f"{child.name}_by_{column.removesuffix('_id')}": Relation(child.name, column, False)
+        for child in MODELS.values()
+        for column, parent in child.references.items()
+        if parent == name
+    }
+    return parents | children

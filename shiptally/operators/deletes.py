@@ -1,83 +1,164 @@
-"""Interleaving upserts with calls that delete every row of an origin."""
+"""Interleaving upserts with calls that delete every row of an origin, in any order of arrival.
 
+Whether a delete removes a row depends only on the row's origin at that moment. So a `DeleteLedger`
+keeps a narrow timeline of origins for all models, and the removals that follow from it. A batch
+recomputes the removals of just the rows that it concerns. All that happened to a row before its
+last removal is void, and the rest is a plain upsert.
+"""
+
+from collections.abc import Collection
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiptally.functions.times import MINUTE
 from shiptally.operators.asof import as_of_join
 from shiptally.operators.fanout import Changes
-from shiptally.operators.frames import splittable, union_all
+from shiptally.operators.frames import having_keys_of, union_all
+from shiptally.operators.upsert import POSITION
+from shiptally.sources import Commit
 from shiptally.sources.scratch import materialize, materialize_measuring
 
+ROW = ["model", "id"]
+TARGET = ["model", "origin"]
+
+# The position of a row that was stored before the ledger began. Nulls sort before all else.
+BEGINNING = f"CAST(named_struct('at', NULL, 'seq', NULL, 'feed', NULL) AS {POSITION})"
+
+_FOLD = f"""aggregate(
+    spells,
+    named_struct('made', false, 'doom', CAST(NULL AS {POSITION}),
+                 'removals', CAST(array() AS ARRAY<{POSITION}>)),
+    (past, spell) -> named_struct(
+        'made', true,
+        'doom', CASE WHEN spell.setter IS NOT NULL THEN spell.setter.doom
+                     WHEN NOT past.made OR past.doom < spell.first.position THEN spell.first.doom
+                     ELSE past.doom END,
+        'removals', IF(past.doom < spell.first.position,
+                       array_append(past.removals, past.doom), past.removals)),
+    past -> array_compact(array_append(past.removals, past.doom)))"""
 
-def replay(
-    stored: DataFrame | None, changes: Changes, deletes: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Apply changes and `deletes` (origin, position) in order; give the table and the removals.
 
-    A removal (id, removed_at) is a row that had the deleted origin at the position of the delete.
-    All that happened to an id before its last removal is void, and the rest is a plain upsert.
+def find_removals(timeline: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Each time that a row (model, id) is `removed_at`, and whether it `was_stored` to begin with.
 
-    Where every change sets the origin, one pass finds all removals. A change that only touches a
-    row sets the origin just when it creates the row, which depends on earlier removals, so such
-    models take one more pass for each time that a stub is removed and comes back.
+    `timeline` is as `named_rows` gives it, and `deletes` has model, origin and position. Each
+    write is given its doom, the next delete of its origin. Between two deletes of a model only a
+    row's first write and its last that sets the origin matter, so however often a row is written,
+    it has at most one such spell per delete to go through.
     """
-    setters = [rule for rule, listed in enumerate(changes.overwrites) if "origin" in listed]
-    has_stubs = len(setters) < len(changes.overwrites)
-    sets_origin = F.col("rule").isin(setters).alias("sets")
-    live_changes, live_stored, found = changes.rows, stored, []
-    while True:
-        timeline = live_changes.select("id", "position", "origin", sets_origin)
-        removals, seen = materialize_measuring(
-            _removals(live_stored, timeline, deletes, has_stubs), count=F.count("*")
-        )
-        found.append(removals)
-        last = splittable(
-            union_all(found).groupBy("id").agg(F.max("removed_at").alias("removed_at"))
+
+    def with_next_delete(writes: DataFrame, name: str, *alike: str) -> DataFrame:
+        key = F.struct(*alike).alias("alike")
+        calls = deletes.where("origin IS NOT NULL").select(key, "position")
+        matched = as_of_join(writes.select("*", key), calls, "alike", "position", forward=True)
+        return matched.select(*writes.columns, F.col("match.position").alias(name))
+
+    doomed = with_next_delete(with_next_delete(timeline, "doom", *TARGET), "until", "model")
+    write = F.struct("position", "doom")
+    return (
+        doomed.groupBy(*ROW, "until")
+        .agg(F.min(write).alias("first"), F.max(F.when(F.col("sets"), write)).alias("setter"))
+        .groupBy(*ROW)
+        .agg(F.sort_array(F.collect_list(F.struct("first", "setter"))).alias("spells"))
+        .selectExpr(
+            *ROW,
+            f"explode({_FOLD}) AS removed_at",
+            "spells[0].first.position.at IS NULL AS was_stored",
         )
-        live_stored = None if stored is None else stored.join(last, "id", "left_anti")
-        live_changes = (
-            changes.rows.join(last, "id", "left")
-            .where("removed_at IS NULL OR position > removed_at")
-            .drop("removed_at")
+    )
+
+
+class DeleteLedger:
+    """Enters one batch in the tables `<name>_timeline`, `<name>_removals` and `<name>_deletes`.
+
+    `named` has the rows that the batch writes, and `calls` its deletes, to which the last table
+    adds `rows_removed`. After that, `apply` brings each of the `models` up to date.
+    """
+
+    def __init__(
+        self, commit: Commit, name: str, models: Collection[str], named: DataFrame, calls: DataFrame
+    ):
+        self._commit, self._name, store = commit, name, commit.store
+        earlier = store.read_like(f"{name}_timeline", named)
+        named = commit.append(f"{name}_timeline", named)
+        found = self._stored_rows_met(models, named, calls).join(earlier, ROW, "left_anti")
+        found = commit.append(f"{name}_timeline", found.select(named.columns))
+        timeline = union_all([earlier, named, found])
+        deletes = union_all([calls, store.read_like(f"{name}_deletes", calls)]).drop("rows_removed")
+
+        concerned = union_all([named, having_keys_of(timeline, calls, *TARGET)])
+        concerned = materialize(having_keys_of(concerned, deletes, "model").select(ROW).distinct())
+        now = materialize(find_removals(timeline.join(concerned, ROW, "left_semi"), deletes))
+        known = store.read_like(f"{name}_removals", now)
+        removals = union_all([now, known.join(concerned, ROW, "left_anti")])
+        removed = commit.replace(f"{name}_removals", removals).groupBy("removed_at").count()
+        report = deletes.join(removed, F.col("position") == F.col("removed_at"), "left")
+        report = report.selectExpr(*calls.columns, "coalesce(count, 0) AS rows_removed")
+        commit.replace(f"{name}_deletes", report)
+
+        before = known.join(concerned, ROW, "left_semi").withColumnRenamed("removed_at", "before")
+        last = [F.max(column).alias(column) for column in ("removed_at", "before", "was_stored")]
+        fates = union_all([now, before]).groupBy(*ROW).agg(*last)
+        self._fates, self._models = materialize_measuring(
+            fates.selectExpr("*", "NOT removed_at <=> before AS redone"),
+            removed=F.collect_set("model"),
+            redone=F.expr("collect_set(IF(redone, model, NULL))"),
+            stored_redone=F.expr("collect_set(IF(redone AND was_stored, model, NULL))"),
         )
-        if not (seen["count"] and has_stubs):
-            return replace(changes, rows=live_changes).applied_to(live_stored), union_all(found)
-
-
-def _removals(
-    stored: DataFrame | None, timeline: DataFrame, deletes: DataFrame, has_stubs: bool
-) -> DataFrame:
-    """Origins given to a row whose next delete comes before the row is given another."""
-    settings = timeline.where("sets")
-    given = settings
-    if has_stubs:
-        first = timeline.groupBy("id").agg(F.min(F.struct("position", "origin", "sets")).alias("c"))
-        created = first if stored is None else first.join(stored, "id", "left_anti")
-        given = settings.unionByName(created.select("id", "c.*").where("NOT sets"))
-
-    def following(rows: DataFrame, candidates: DataFrame, key: str, name: str) -> DataFrame:
-        matched = as_of_join(
-            rows,
-            candidates.select(key, "position"),
-            key,
-            "position",
-            time="position.at",
-            forward=True,
-            strict=True,
-            slice_micros=MINUTE,
+
+    @property
+    def models_to_redo(self) -> list[str]:
+        """The models in which the batch has changed when some row was last removed."""
+        return self._models["redone"]
+
+    def apply(self, changes: Changes, earlier: DataFrame | None) -> None:
+        """Upsert what is not void of a model's new changes.
+
+        A row whose last removal has changed is built again. That takes the `earlier` changes,
+        which only the `models_to_redo` need be given.
+        """
+        model, rows = changes.model.name, changes.rows
+        stored = self._commit.store.stored(model)
+        fates = self._fates.where(F.col("model") == model)
+        if model in self.models_to_redo and stored is not None:
+            redone = fates.where("redone")
+            rows = union_all([rows, earlier.join(redone, "id", "left_semi")])
+            parts = [stored.join(redone, "id", "left_anti")]
+            if model in self._models["stored_redone"]:
+                parts.append(self._spared(model, stored, redone.where("was_stored")))
+            stored = union_all(parts)
+        if model in self._models["removed"]:
+            void = F.expr("change.id = fate.id AND change.position < fate.removed_at")
+            rows = rows.alias("change").join(fates.alias("fate"), void, "left_anti")
+        self._commit.replace(model, replace(changes, rows=rows).applied_to(stored))
+
+    def _spared(self, model: str, stored: DataFrame, redone: DataFrame) -> DataFrame:
+        """Set aside removed rows that no changes could build again; return those that come back.
+
+        One does if a late write turns out to have moved it to another origin before the delete.
+        """
+        table = f"{self._name}_removed_{model}"
+        aside = self._commit.store.read_like(table, stored)
+        spared, removed = redone.where("removed_at IS NULL"), redone.where("before IS NULL")
+        kept = [stored.join(removed, "id", "left_semi"), aside.join(spared, "id", "left_anti")]
+        self._commit.replace(table, union_all(kept))
+        return aside.join(spared, "id", "left_semi")
+
+    def _stored_rows_met(
+        self, models: Collection[str], named: DataFrame, calls: DataFrame
+    ) -> DataFrame:
+        """The stored rows that the batch writes or may delete, as writes at the `BEGINNING`."""
+        store, columns = self._commit.store, {"id": "string", "origin": "string"}
+        tables = [store.read_together(list(filter(store.has_written, models)), columns)]
+        for model in models:
+            if not store.has_written(model) and (rows := store.stored(model)) is not None:
+                tables.append(rows.select(*columns, F.lit(model).alias("table")))
+        return (
+            union_all(tables)
+            .withColumnRenamed("table", "model")
+            .join(named.selectExpr(*ROW, "true AS written").distinct(), ROW, "left")
+            .join(calls.selectExpr(*TARGET, "true AS targeted").distinct(), TARGET, "left")
+            .where("written OR targeted")
+            .selectExpr(*ROW, "origin", f"{BEGINNING} AS position", "true AS sets")
         )
-        return matched.withColumn(name, F.col("match.position")).drop("match")
-
-    first_deletes = splittable(deletes.groupBy("origin").agg(F.min("position").alias("removed_at")))
-    at_risk = given.join(first_deletes, "origin", "left_semi")
-    doomed = following(at_risk, deletes, "origin", "removed_at").where("removed_at IS NOT NULL")
-    cases = [following(materialize(doomed), settings, "id", "moved_at")]
-    if stored is not None:
-        first_moves = settings.groupBy("id").agg(F.min("position").alias("moved_at"))
-        held = stored.select("id", "origin").join(first_deletes, "origin")
-        cases.append(held.join(first_moves, "id", "left"))
-    removed = union_all(cases).where("moved_at IS NULL OR removed_at < moved_at")
-    return removed.select("id", "removed_at")

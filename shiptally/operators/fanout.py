@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from shiptally.model import MODELS, Model
 from shiptally.model.columns import aliased, conform, derived_columns, flatten
-from shiptally.operators.frames import union_all
+from shiptally.operators.frames import change_matching, union_all
 from shiptally.operators.upsert import upsert
 
 
@@ -86,8 +86,16 @@ class Changes:
     overwrites: list[tuple[str, ...]]
 
     def applied_to(self, stored: DataFrame | None) -> DataFrame:
-        """The model's table after these changes; derived columns that it has stay current."""
-        merged = upsert(stored, self.rows, self.overwrites)
+        """The model's table after these changes; derived columns that it has stay current.
+
+        Only the stored rows with a changed id take part in the merge.
+        """
+
+        def merge(touched: DataFrame | None) -> DataFrame:
+            return upsert(touched, self.rows, self.overwrites)
+
+        ids = self.rows.select("id")
+        merged = merge(None) if stored is None else change_matching(stored, ids, merge)
         merged = conform(merged, self.model, keep=merged.columns)
         is_flattened = derived_columns(self.model).keys() & merged.columns
         return flatten(merged, self.model) if is_flattened else merged
@@ -115,6 +123,23 @@ def fan_out(model: str, batches: Iterable[Mapped]) -> Changes:
     return Changes(MODELS[model], rows, overwrites)
 
 
+def named_rows(events: DataFrame, writes: list[Write]) -> DataFrame:
+    """Each `model` and `id` that each event writes, in one scan for all models.
+
+    With it go the event's `position`, the `origin` that it creates the row with, and whether it
+    `sets` that origin on a row that exists.
+    """
+    models = dict.fromkeys(write.model for write in writes)
+    items = ", ".join(
+        f"""IF({write.when}, struct('{model}' AS model, {write.id} AS id,
+            CAST({write.values["origin"]} AS STRING) AS origin,
+            {"origin" in write.overwrites} AS sets), NULL)"""
+        for model in models
+        for write in _distinct_writes(model, writes)
+    )
+    return events.selectExpr("position", f"inline(array_compact(array({items})))")
+
+
 def _distinct_writes(model: str, writes: list[Write]) -> list[Write]:
     """The writes to a model, with those that differ only in their condition made one."""
     merged: dict[tuple, Write] = {}

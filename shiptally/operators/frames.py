@@ -1,6 +1,6 @@
 """Small helpers for composing DataFrames."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +36,19 @@ def having_keys_of(frame: DataFrame, other: DataFrame, *key: str) -> DataFrame:
     return frame.join(other.select(*key).distinct(), list(key), "left_semi")
 
 
+def change_matching(
+    stored: DataFrame, keys: DataFrame, change: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """`stored` with the rows that have one of the `keys` replaced by what `change` makes of them.
+
+    The other rows bypass `change`. While Spark knows the keys to be few it broadcasts them, so a
+    small batch does not shuffle a large table.
+    """
+    keys = keys.distinct()
+    changed = change(stored.join(keys, keys.columns, "left_semi"))
+    return union_all([changed, stored.join(keys, keys.columns, "left_anti")])
+
+
 def left_join_many(frame: DataFrame, many: DataFrame, key: str) -> DataFrame:
     """A left join to a side with a hot key, which Spark can split only in an inner join."""
     alone = frame.join(many.select(key).distinct(), key, "left_anti")

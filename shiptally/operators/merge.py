@@ -6,31 +6,15 @@ from pyspark.sql import DataFrame
 
 from shiptally.model import load_tiers
 from shiptally.operators.fanout import Changes
-from shiptally.operators.frames import union_all
+from shiptally.operators.frames import change_matching
 from shiptally.session import concurrently
 from shiptally.sources import Commit
-from shiptally.sources.scratch import cached
 
 
 def merge_changes(commit: Commit, changes: Changes) -> None:
-    """Upsert into a model's table; of a large one, only the files with a changed id are rewritten.
-
-    Their other rows bypass the merge and get files of their own. That keeps rows that are still
-    changing apart from settled ones, so the next batch touches few files too.
-    """
+    """Upsert into a model's table."""
     table = changes.model.name
-    if not commit.store.is_large(table):
-        commit.replace(table, changes.applied_to(commit.store.stored(table)))
-        return
-    with cached(changes.rows.select("id").distinct()) as ids:
-
-        def changed(rows: DataFrame) -> DataFrame:
-            return rows.join(ids, "id", "left_semi")
-
-        def merged(rows: DataFrame) -> DataFrame:
-            return union_all([changes.applied_to(changed(rows)), rows.join(ids, "id", "left_anti")])
-
-        commit.rewrite(table, changed, merged)
+    commit.replace(table, changes.applied_to(commit.store.stored(table)))
 
 
 def upsert_models(
@@ -39,3 +23,16 @@ def upsert_models(
     """Apply a batch's changes to several models, starting with the parents."""
     ordered = [name for tier in load_tiers(models) for name in tier]
     concurrently(commit.store.spark, lambda name: merge_changes(commit, changes_to(name)), ordered)
+
+
+def merge_rows(
+    commit: Commit, table: str, keys: DataFrame, merge: Callable[..., DataFrame]
+) -> None:
+    """Replace a table's rows that have one of the `keys` by `merge(those rows)`.
+
+    A table that does not exist yet is made of `merge()`.
+    """
+    if commit.store.has_written(table):
+        commit.replace(table, change_matching(commit.store.read(table), keys, merge))
+    else:
+        commit.replace(table, merge())

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from shiptally.model.columns import aliased
 
-POSITION = "struct<at:timestamp,seq:bigint>"
+POSITION = "struct<at:timestamp,seq:bigint,feed:int>"
 
 
-def position(at: str, seq: str) -> str:
-    """SQL for a change's place in the order of all changes: a time, then a tie-breaker."""
-    return f"named_struct('at', {at}, 'seq', {seq}) AS position"
+def position(at: str, seq: str, feed: str = "0") -> str:
+    """SQL for a change's place in the order of all changes: a time, then two tie-breakers."""
+    return f"named_struct('at', {at}, 'seq', {seq}, 'feed', {feed}) AS position"
 
 
 def upsert(

@@ -6,11 +6,12 @@ loading cannot disagree. `put` overwrites its keyword columns on an existing row
 so deleting the poster's origin leaves it in place.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from shiptally.functions import json
 from shiptally.functions.keys import entity_key
+from shiptally.model import MODELS
 from shiptally.model.spec import ENUM
 from shiptally.operators.fanout import FanOut
 
@@ -357,7 +358,8 @@ def survey_survey_question_association(post: Endpoint) -> None:
 @endpoint
 def survey_question_response(post: Endpoint) -> None:
     post.require_origin()
-    asked = post.touch("survey_SurveyQuestionAssociation", **asked_key(post, "uid? source?"))
+    key = asked_key(post, "uid? source?")
+    asked = post.touch("survey_SurveyQuestionAssociation", **key, origin=NO_ORIGIN)
     on_creation = {
         "uid": post.text("data_uid"),
         "survey_question_id": asked,
@@ -378,4 +380,13 @@ def endpoints_writing(*models: str) -> list[str]:
     return [name for name, e in ENDPOINTS.items() if any(w.model in models for w in e.writes)]
 
 
+def with_parents(models: Collection[str], endpoints: Collection[str]) -> list[str]:
+    """The models, and all of their ancestors for which these endpoints write stubs."""
+    written = {write.model for name in endpoints for write in ENDPOINTS[name].writes}
+    found = list(models)
+    for model in found:
+        found += sorted(written.intersection(MODELS[model].references.values()).difference(found))
+    return found
+
+
 POSTED_MODELS = tuple(dict.fromkeys(w.model for e in ENDPOINTS.values() for w in e.writes))

@@ -6,20 +6,24 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiptally.operators.deletes import replay
-from shiptally.operators.fanout import Changes, fan_out
-from shiptally.operators.frames import union_all
-from shiptally.operators.merge import merge_changes, upsert_models
+from shiptally.operators.deletes import DeleteLedger
+from shiptally.operators.fanout import Changes, fan_out, named_rows
+from shiptally.operators.merge import upsert_models
+from shiptally.operators.upsert import position
 from shiptally.plans.ingest.endpoints import (
     ENDPOINTS,
     POSTED_MODELS,
     delete_endpoint,
     endpoints_writing,
 )
-from shiptally.plans.ingest.validation import POST_POSITION, judge_posts
+from shiptally.plans.ingest.validation import judge_posts
 from shiptally.session import concurrently
 from shiptally.sources import Commit, Store
 from shiptally.sources.journal import unseen, write_journal
+from shiptally.sources.scratch import temporary_steps
+
+# Posts may come from several feeds, numbered by the column `feed`, whose ids are unrelated.
+PLACE = position("received_at", "post_id", "feed")
 
 
 def load_posts(
@@ -47,36 +51,31 @@ def replay_posts(
 ) -> None:
     """`load_posts` that also carries out each model's delete endpoint, in order with the upserts.
 
-    The table `<journal>_deletes` tells how many rows each delete removed. A delete is final, so
-    unlike upserts, it is put in order only among the posts of one call.
+    The table `<journal>_deletes` tells how many rows each delete removed. The order holds across
+    calls: a late upsert does not bring back a row that a newer delete removed, and a late delete
+    removes what had its origin then.
     """
-    is_delete = F.col("endpoint").isin(*map(delete_endpoint, models or POSTED_MODELS))
+    deleted = {delete_endpoint(model): model for model in models or POSTED_MODELS}
     if models:
-        posts = posts.where(F.col("endpoint").isin(*endpoints_writing(*models)) | is_delete)
+        posts = posts.where(F.col("endpoint").isin(*endpoints_writing(*models), *deleted))
+    store, models = commit.store, list(deleted.values())
     accepted = _admit(commit, journal, posts)
-    calls = accepted.where(is_delete).selectExpr(
+    earlier = store.read_like(journal, accepted.drop("position")).selectExpr("*", PLACE)
+    model_of = F.map_from_arrays(F.lit(list(deleted)), F.lit(models))[F.col("endpoint")]
+    calls = accepted.where(F.col("endpoint").isin(*deleted)).selectExpr(
         "post_id", "position", "endpoint", "texts['data_origin'] AS origin"
     )
-    deleting = _endpoints_in(calls)
-    due = _due(commit.store, accepted, models or POSTED_MODELS)
-    removals = [calls.limit(0).select("position")]
+    writes = [w for endpoint in ENDPOINTS.values() for w in endpoint.writes if w.model in models]
 
     def apply(model: str) -> None:
-        changes, endpoint = posted_changes(accepted, model), delete_endpoint(model)
-        if endpoint in deleting:
-            deletes = calls.where(F.col("endpoint") == endpoint).select("origin", "position")
-            table, removed = replay(commit.store.stored(model), changes, deletes)
-            commit.replace(model, table)
-            removals.append(removed.selectExpr("removed_at AS position"))
-        elif model in due:
-            merge_changes(commit, changes)
-
-    concurrently(commit.store.spark, apply, models or POSTED_MODELS)
-    report = calls.join(union_all(removals).groupBy("position").count(), "position", "left")
-    commit.append(
-        f"{journal}_deletes",
-        report.selectExpr("post_id", "endpoint", "origin", "coalesce(count, 0) AS rows_removed"),
-    )
+        history = posted_changes(earlier, model).rows if model in ledger.models_to_redo else None
+        ledger.apply(posted_changes(accepted, model), history)
+
+    with temporary_steps():
+        named = named_rows(accepted, writes)
+        ledger = DeleteLedger(commit, journal, models, named, calls.withColumn("model", model_of))
+        due = {*_due(store, accepted, models), *ledger.models_to_redo}
+        concurrently(store.spark, apply, [model for model in models if model in due])
 
 
 def posted_changes(valid_posts: DataFrame, model: str) -> Changes:
@@ -100,6 +99,8 @@ def _endpoints_in(posts: DataFrame) -> set[str]:
 
 def _admit(commit: Commit, journal: str, posts: DataFrame) -> DataFrame:
     """The journal is sorted by endpoint, so each model's scan skips the posts it has no use for."""
-    judged = judge_posts(unseen(commit.store, journal, posts, "post_id"))
+    if "feed" not in posts.columns:
+        posts = posts.withColumn("feed", F.lit(0))
+    judged = judge_posts(unseen(commit.store, journal, posts, "post_id", "feed"))
     accepted = write_journal(commit, journal, judged, ["body", "at_fault"], sorted_by=["endpoint"])
-    return accepted.selectExpr("*", POST_POSITION)
+    return accepted.selectExpr("*", PLACE)

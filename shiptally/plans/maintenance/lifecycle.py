@@ -1,4 +1,4 @@
-"""Filling a store from an export, keeping it compact, and removing an origin from it."""
+"""Filling a store from an export, and removing an origin from it."""
 
 from collections.abc import Collection
 
@@ -10,19 +10,35 @@ from shiptally.model import MODELS, load_tiers
 from shiptally.model.columns import conform
 from shiptally.operators.frames import union_all
 from shiptally.session import concurrently
-from shiptally.sources import Export, Store, existing_store, open_store
+from shiptally.sources import Export, Store, open_store
 from shiptally.sources.layout import CONTENTS, EXPORTED_IN, SHARED
 from shiptally.sources.scratch import materialize
 
+LOADED_FROM = "loaded_from"
+
 
 def load_model_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Copy an export into a store with one table per model; count the stored rows by origin.
 
     An export whose tables do not have the declared columns is refused before anything is written.
-    Loading again replaces the models, and with them all that feeds have written to them since.
+    A store is loaded once. Loading it again from the same folder leaves it as it is, with all that
+    feeds have written since, and a store that has these models from elsewhere is refused.
     """
     export, store = Export(spark, data_dir), open_store(spark, store_dir)
-    concurrently(spark, export.check_schema, CONTENTS)
+    if store.mark(LOADED_FROM) != export.folder.path:
+        _copy_models(export, store)
+    counts = provenance(store, EXPORTED_IN).groupBy("table", "model", "origin")
+    return _by_export_name(
+        counts.agg(
+            F.count("*").alias("row_count"), F.max("refreshed_at").alias("last_refreshed_at")
+        )
+    )
+
+
+def _copy_models(export: Export, store: Store) -> None:
+    if held := sorted(filter(store.has_written, EXPORTED_IN)):
+        raise ValueError(f"loading would replace {held}; load into a new store instead")
+    concurrently(store.spark, export.check_schema, CONTENTS)
 
     def load(exported: str) -> None:
         if exported in SHARED:
@@ -33,27 +49,8 @@ def load_model_store(spark: SparkSession, data_dir: str, store_dir: str | None =
             commit.replace(name, conform(rows, MODELS[name], keep=rows.columns))
 
     with store.commit() as commit:
-        concurrently(spark, load, CONTENTS)
-    counts = provenance(store, EXPORTED_IN).groupBy("table", "model", "origin")
-    return _by_export_name(
-        counts.agg(
-            F.count("*").alias("row_count"), F.max("refreshed_at").alias("last_refreshed_at")
-        )
-    )
-
-
-def compact_store(spark: SparkSession, store_dir: str, max_writes: int = 100) -> DataFrame:
-    """Rewrite the tables that many small writes have fragmented, as streams do.
-
-    Returns the folders that the store no longer reads. They are left for the file system's
-    retention to remove, because a reader of an earlier version may still be using them.
-    """
-    store = existing_store(spark, store_dir)
-    for table in filter(store.has_written, store.tables()):
-        if len(store.writes(table)) > max_writes:
-            with store.commit() as commit:
-                commit.replace(table, store.read(table).hint("rebalance"))
-    return spark.createDataFrame([(path,) for path in store.unused_folders()], "unused string")
+        concurrently(store.spark, load, CONTENTS)
+        commit.mark(LOADED_FROM, export.folder.path)
 
 
 def purge_origin(
@@ -73,21 +70,16 @@ def purge(store: Store, origin: str) -> DataFrame:
     leaves none of the origin's rows without a parent, and running it again finishes the work.
     """
     tables = [name for name in store.tables() if name in MODELS or name in EXPORTED_IN]
-    of_origin = F.col("origin") == origin
     deleted = materialize(
         provenance(store, tables)
-        .where(of_origin)
+        .where(F.col("origin") == origin)
         .groupBy("table", "model")
         .agg(F.count("*").alias("deleted"))
     )
     holding = [row.table for row in deleted.select("table").distinct().collect()]
 
     def delete_from(table: str) -> None:
-        commit.rewrite(
-            table,
-            affected=lambda rows: rows.where(of_origin),
-            change=lambda rows: rows.where(differs("origin", origin)),
-        )
+        commit.replace(table, store.read(table).where(differs("origin", origin)))
 
     for tier in reversed(load_tiers(holding)):
         with store.commit() as commit:

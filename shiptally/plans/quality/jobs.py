@@ -8,6 +8,7 @@ from shiptally.model import MODELS
 from shiptally.operators.frames import splittable, union_all
 from shiptally.plans.quality.checks import unmatched
 from shiptally.sources import Export, Models, Source, open_models, open_store
+from shiptally.sources.export import reference_targets
 from shiptally.sources.layout import CONTENTS, SHARED
 from shiptally.sources.models import EMBEDDED
 from shiptally.sources.scratch import materialize
@@ -85,13 +86,7 @@ def _references_in_export(export: Export) -> tuple[list[DataFrame], list[DataFra
         model = "model" if table in SHARED else repr(SOLE_MODEL[table])
         if "id" in rows.columns:
             ids.append(rows.where(F.expr(model).isin(*held)).selectExpr(f"{model} AS target", "id"))
-        cases: dict[str, str] = {}
-        for name, renamed in held.items():
-            for column in rows.columns:
-                if target := MODELS[name].references.get(renamed.get(column, column)):
-                    cases[column] = f"{cases.get(column, '')} WHEN '{name}' THEN '{target}'"
-        if cases:
-            targets = {column: f"CASE {model} {whens} END" for column, whens in cases.items()}
+        if targets := reference_targets(table, model):
             references.append(_references(table, rows, targets))
     return references, ids
 

@@ -61,6 +61,11 @@ class StreamKind:
     def has_time_cursor(self) -> bool:
         return self.cursor is not None and self.fields[self.cursor].type in TIME_TYPES
 
+    @property
+    def recency(self) -> list[str]:
+        """The columns by which one record is newer than another."""
+        return [*filter(None, [self.cursor]), "emitted_at", "line_id"]
+
     @property
     def table(self) -> str:
         """All streams of a kind share a table, told apart by its `stream` column."""
@@ -81,8 +86,14 @@ def parse_catalog(text: str) -> list[StreamKind]:
     ]
 
 
-def _strings(*names: str) -> dict[str, Field]:
-    return {name: Field(name) for name in names}
+def strings(*paths: str) -> dict[str, Field]:
+    """Text fields, each named after the last part of its path."""
+    return {path.rpartition(".")[2]: Field(path) for path in paths}
+
+
+def newest_by_id(name: str, fields: Mapping[str, Field], cursor: str) -> StreamKind:
+    """The commonest kind: records past the cursor are taken, and the newest per `id` is kept."""
+    return StreamKind(name, Mode.APPEND_DEDUP, fields, ("id",), cursor)
 
 
 _ID = {"id": Field("id", "bigint")}
@@ -90,17 +101,17 @@ _ID = {"id": Field("id", "bigint")}
 BRANCHES = StreamKind(
     "branches",
     Mode.OVERWRITE,
-    _strings("repository", "name")
+    strings("repository", "name")
     | {"commit_sha": Field("commit.sha"), "protected": Field("protected", "boolean")},
 )
 COLLABORATORS = StreamKind(
     "collaborators",
     Mode.OVERWRITE,
     _ID
-    | _strings("login", "type", "html_url", "repository")
+    | strings("login", "type", "html_url", "repository")
     | {"site_admin": Field("site_admin", "boolean"), "permissions": Field("permissions", "json")},
 )
-LABELS = StreamKind("labels", Mode.OVERWRITE, _ID | _strings("name"))
+LABELS = StreamKind("labels", Mode.OVERWRITE, _ID | strings("name"))
 REPOSITORIES = StreamKind(
     "repositories",
     Mode.SNAPSHOT_DEDUP,
@@ -113,7 +124,7 @@ PULL_REQUESTS = StreamKind(
     "pull_requests",
     Mode.APPEND_DEDUP,
     _ID
-    | _strings("repository", "title", "body", "state")
+    | strings("repository", "title", "body", "state")
     | {"updated_at": Field("updated_at", "timestamp")},
     key=("id",),
     cursor="updated_at",
@@ -121,7 +132,7 @@ PULL_REQUESTS = StreamKind(
 COMMITS = StreamKind(
     "commits",
     Mode.APPEND,
-    _strings("oid", "org", "repo", "message")
+    strings("oid", "org", "repo", "message")
     | {"committed_at": Field("committer.date", "timestamp")},
     key=("oid",),
     cursor="committed_at",

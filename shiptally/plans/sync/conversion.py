@@ -1,136 +1,136 @@
-"""Mappings from synced streams to canonical models, and their upsert.
+"""Converting synced streams to canonical models by declared mappings.
 
 The second piece of a stream's name is the `source` of the rows it writes, and the first piece, the
-connection, is their `origin`. Of several records for one row, the one emitted last wins.
+`connection`, is their `origin`. Streams that share both are siblings, and look each other up. Of
+several records for one row, the one emitted last wins.
+
+A later sync can change what a record looks up, or take the record back. So a conversion derives
+its rows anew from the stream tables whenever those have changed, and drops the rows that it made
+before unless another job has written them since.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiptally.functions.json import enum
-from shiptally.operators.fanout import FanOut, fan_out
-from shiptally.operators.frames import union_all
-from shiptally.operators.merge import upsert_models
+from shiptally.operators.fanout import Changes, FanOut, fan_out
+from shiptally.operators.frames import newest_per_key, splittable, union_all
 from shiptally.operators.upsert import position
-from shiptally.plans.sync import catalog
 from shiptally.plans.sync.catalog import StreamKind
-from shiptally.plans.sync.modes import landed_mark
-from shiptally.sources import Store
+from shiptally.plans.sync.modes import landed_mark, sync_streams
+from shiptally.session import concurrently
+from shiptally.sources import Commit, Store
 
-SOURCE = "split_part(stream, '__', 2)"
-CONNECTION = "split_part(stream, '__', 1)"
-NAMES_REPOSITORY = "repository LIKE '_%/_%'"
-REPOSITORY_PATH = (
-    SOURCE,
-    "substring_index(repository, '/', 1)",
-    "substr(repository, instr(repository, '/') + 1)",
-)
+SIBLINGS = ["connection", "source"]
+EMITTED = position("timestamp_micros(try_multiply(emitted_at, 1000))", "line_id")
 
 
 @dataclass(frozen=True)
 class Conversion:
-    """What a record of one kind writes. Records that fail `record.when` cannot be converted."""
+    """What a record of one kind writes. Records that fail `record.when` cannot be converted.
+
+    `resolve` gives the records with what they take from streams of the kinds in `looks_up`.
+    """
 
+    name: str
     kind: StreamKind
     record: FanOut
+    resolve: Callable[[Store], DataFrame] | None = None
+    looks_up: Sequence[StreamKind] = ()
+    reason: str = "incomplete_key"
 
-
-def categorized(detail: str, *categories: str) -> str:
-    """An enum from a source's own word: the category that it spells in any case, else 'Custom'."""
-    known = " ".join(f"WHEN '{category.lower()}' THEN '{category}'" for category in categories)
-    return enum(f"CASE lower({detail}) {known} ELSE 'Custom' END", detail)
+    @property
+    def table(self) -> str:
+        """Where the result of `resolve` is kept."""
+        return f"resolved_{self.name}"
 
 
-def _users() -> Conversion:
-    record = FanOut(CONNECTION, when="login != ''")
-    user = record.put(
-        "vcs_User",
-        record.key("vcs_User", SOURCE, "login"),
-        url="html_url",
-        type=categorized("type", "User", "Bot", "Organization"),
+def synced(store: Store, kind: StreamKind) -> DataFrame:
+    """A kind's synced records, with their `connection` and `source`."""
+    return store.read(kind.table).selectExpr(
+        "*", "split_part(stream, '__', 1) AS connection", "split_part(stream, '__', 2) AS source"
     )
-    member = record.only_if(NAMES_REPOSITORY)
-    member.link("vcs_Membership", member.stub("vcs_Organization", *REPOSITORY_PATH[:2]), user)
-    return Conversion(catalog.COLLABORATORS, record)
-
-
-def _repositories() -> Conversion:
-    """These records name no organization, so their connection stands in for it."""
-    record = FanOut(CONNECTION, when="name != ''")
-    key = record.key("vcs_Repository", SOURCE, CONNECTION, "name")
-    record.put("vcs_Repository", key, name="name", updated_at="modified_at")
-    return Conversion(catalog.REPOSITORIES, record)
-
-
-def _branches() -> Conversion:
-    record = FanOut(CONNECTION, when=f"({NAMES_REPOSITORY} AND name != '')")
-    key = record.key("vcs_Branch", *REPOSITORY_PATH, "name")
-    branch = record.put("vcs_Branch", key, name="name")
-    headed = record.only_if("commit_sha != ''")
-    head = headed.touch("vcs_Commit", repository_id=key["repository_id"], uid="commit_sha")
-    headed.link("vcs_BranchCommitAssociation", head, branch)
-    return Conversion(catalog.BRANCHES, record)
-
-
-def _commits() -> Conversion:
-    record = FanOut(CONNECTION, when="(org != '' AND repo != '' AND oid != '')")
-    key = record.key("vcs_Commit", SOURCE, "org", "repo", "oid")
-    record.put("vcs_Commit", key, sha="oid", message="message", created_at="committed_at")
-    return Conversion(catalog.COMMITS, record)
-
-
-def _pull_requests() -> Conversion:
-    record = FanOut(CONNECTION, when=NAMES_REPOSITORY)
-    record.put(
-        "vcs_PullRequest",
-        record.key("vcs_PullRequest", *REPOSITORY_PATH, "CAST(id AS STRING)"),
-        title="title",
-        state=categorized("state", "Open", "Merged", "Closed"),
-        updated_at="updated_at",
-    )
-    return Conversion(catalog.PULL_REQUESTS, record)
 
 
-def _labels() -> Conversion:
-    record = FanOut(CONNECTION, when="name != ''")
-    record.put("vcs_Label", {"name": "name"})
-    return Conversion(catalog.LABELS, record)
+def sibling_lookup(store: Store, kind: StreamKind, key: str, *columns: str) -> DataFrame:
+    """Some columns of each stream's newest record per `key`, to be joined by `SIBLINGS`."""
+    newest = newest_per_key(synced(store, kind), [*SIBLINGS, key], kind.recency)
+    return splittable(newest.selectExpr(*SIBLINGS, *columns))
+
 
+def categorized(detail: str, *categories: str) -> str:
+    """An enum from a source's own word: the category that it spells in any case, else 'Custom'."""
+    spellings = {category.lower(): category for category in categories}
+    return enum(translated(f"lower({detail})", spellings, "Custom"), detail)
+
+
+def translated(word: str, meanings: Mapping[str, str], otherwise: str) -> str:
+    known = " ".join(f"WHEN '{spelling}' THEN '{meant}'" for spelling, meant in meanings.items())
+    return f"CASE {word} {known} ELSE '{otherwise}' END"
 
-USERS = _users()
-CONVERSIONS = (USERS, _repositories(), _branches(), _commits(), _pull_requests(), _labels())
-CONVERTED_MODELS = tuple(dict.fromkeys(w.model for c in CONVERSIONS for w in c.record.writes))
 
+def models_of(conversions: Sequence[Conversion]) -> list[str]:
+    return list(dict.fromkeys(write.model for c in conversions for write in c.record.writes))
 
-def convert_streams(
-    store: Store, name: str, conversions: Sequence[Conversion], models: Collection[str]
+
+def sync_and_convert(
+    store: Store,
+    lines: DataFrame,
+    name: str,
+    conversions: Sequence[Conversion],
+    models: Collection[str] | None = None,
+    always: bool = False,
 ) -> None:
-    """Upsert `models` from what was synced since the conversion called `name` last ran.
+    """Sync the kinds that the conversions read, then write `models`, by default all of theirs.
 
-    Records that lack a part of their canonical key go to the table `<name>_quarantine`.
+    Records that cannot be converted go to the table `<name>_quarantine`. If no line has landed
+    since the conversion called `name` last ran, it is run again only if `always`.
     """
-    batches, rejected = [], []
+    kinds = {kind.name: kind for c in conversions for kind in (c.kind, *c.looks_up)}
+    sync_streams(store, lines, list(kinds.values()))
+    landed = {kind.name: store.mark(landed_mark(kind)) for kind in kinds.values()}
+    if landed == store.mark(name) and not always:
+        return
+
+    def records_of(conversion: Conversion) -> DataFrame:
+        if conversion.resolve:
+            return commit.replace(conversion.table, conversion.resolve(store))
+        return synced(store, conversion.kind)
+
+    def write(model: str) -> None:
+        _derive_again(commit, name, fan_out(model, batches))
+
     with store.commit() as commit:
-        for conversion in conversions:
-            kind, mark = conversion.kind, f"{name}/{conversion.kind.name}"
-            rows = store.read(kind.table)
-            if store.mark(mark) is not None:
-                rows = rows.where(F.col("line_id") > store.mark(mark))
-            emitted = position("timestamp_micros(try_multiply(emitted_at, 1000))", "line_id")
-            batches.append((rows.selectExpr("*", emitted), conversion.record.writes))
-            rejected.append(_unconvertible(rows, conversion))
-            commit.mark(mark, store.mark(landed_mark(kind)))
-        upsert_models(commit, models, lambda model: fan_out(model, batches))
-        commit.append(f"{name}_quarantine", union_all(rejected))
+        records = list(zip(concurrently(store.spark, records_of, conversions), conversions))
+        batches = [(rows.selectExpr("*", EMITTED), c.record.writes) for rows, c in records]
+        concurrently(store.spark, write, models or models_of(conversions))
+        commit.replace(f"{name}_quarantine", union_all(_unconvertible(*pair) for pair in records))
+        commit.mark(name, landed)
+
+
+def _derive_again(commit: Commit, name: str, changes: Changes) -> None:
+    """A row that a conversion creates is stamped with its name and the row's number of writes, so
+    the stamp holds for as long as nobody else writes the row."""
+    stamp, model = F.concat_ws("/", F.lit(name), "_writes"), changes.model.name
+    stored = commit.store.stored(model)
+    if stored is not None:
+        if "_derived" not in stored.columns:
+            stored = stored.withColumn("_derived", F.lit(""))
+        else:
+            stored = stored.fillna({"_derived": ""}).where(F.col("_derived") != stamp)
+    merged = changes.applied_to(stored)
+    earlier = [] if stored is None else ["_derived"]
+    commit.replace(model, merged.withColumn("_derived", F.coalesce(*earlier, stamp)))
 
 
 def _unconvertible(rows: DataFrame, conversion: Conversion) -> DataFrame:
+    fields = [column for column in conversion.kind.fields if column in rows.columns]
     return rows.where(f"({conversion.record.when}) IS NOT TRUE").select(
         "line_id",
         "stream",
-        F.to_json(F.struct(*conversion.kind.fields)).alias("data"),
-        F.lit("incomplete_key").alias("reason"),
+        F.to_json(F.struct(*fields)).alias("data"),
+        F.lit(conversion.reason).alias("reason"),
     )

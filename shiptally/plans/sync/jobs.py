@@ -1,4 +1,4 @@
-"""Jobs over `sync_lines`, the output of the source connectors."""
+"""Jobs over connector output: `sync_lines` of code hosts, and `connector_lines` of the rest."""
 
 from collections.abc import Sequence
 
@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from shiptally.functions.text import Choice, chosen, is_set
 from shiptally.functions.times import DAY, from_epoch_ms, micros_between
 from shiptally.operators.frames import count_differences
-from shiptally.plans.sync import catalog
+from shiptally.plans.sync import catalog, ci_runs, code_host, pager, tracker
 from shiptally.plans.sync.catalog import CATALOG, StreamKind
-from shiptally.plans.sync.conversion import CONVERSIONS, CONVERTED_MODELS, USERS, convert_streams
+from shiptally.plans.sync.conversion import Conversion, models_of, sync_and_convert
 from shiptally.plans.sync.modes import RUN, run_report, sync_streams
 from shiptally.plans.sync.records import mentioning, read_envelopes, read_kind
 from shiptally.sources import Export, open_store
@@ -98,8 +98,8 @@ def sync_collaborators_to_users(
 ) -> DataFrame:
     """Sync collaborators and upsert a code-host user for each login in the latest snapshots."""
     store = open_store(spark, store_dir)
-    sync_streams(store, _lines(spark, data_dir), [USERS.kind])
-    convert_streams(store, "user_conversion", [USERS], ["vcs_User"])
+    lines = _lines(spark, data_dir)
+    sync_and_convert(store, lines, "user_conversion", [code_host.USERS], ["vcs_User"])
     return store["vcs_User"].selectExpr(
         "id",
         "uid",
@@ -116,14 +116,15 @@ def sync_convert_all_sources(
 ) -> DataFrame:
     """Sync every stream, and upsert the canonical models that the declared mappings make of them.
 
-    Returns each written row with its name or title and the number of records that named it.
+    A repository's organization is taken from the other streams of its connection; where they do
+    not settle it, the record goes to `conversion_quarantine`. Returns each written row with its
+    name or title and the number of records that named it.
     """
-    store = open_store(spark, store_dir)
-    sync_streams(store, _lines(spark, data_dir), [conversion.kind for conversion in CONVERSIONS])
-    convert_streams(store, "conversion", CONVERSIONS, CONVERTED_MODELS)
+    store, conversions = open_store(spark, store_dir), code_host.conversions()
+    sync_and_convert(store, _lines(spark, data_dir), "conversion", conversions)
     texts = dict.fromkeys(["id", "name", "title", "origin"], "string")
     rows = store.read_together(
-        CONVERTED_MODELS, texts | {"refreshed_at": "timestamp", "_writes": "bigint"}
+        models_of(conversions), texts | {"refreshed_at": "timestamp", "_writes": "bigint"}
     )
     return rows.where("_writes > 0").selectExpr(
         "table AS model",
@@ -135,6 +136,99 @@ def sync_convert_all_sources(
     )
 
 
+def sync_owned_repositories(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """`sync_convert_all_sources` with the repositories placed as `sync_repository_owners` declares.
+
+    Returns each repository record with the id of its row, which is null if nothing places it.
+    """
+    store, export = open_store(spark, store_dir), Export(spark, data_dir)
+    conversions = code_host.conversions(export.table("sync_repository_owners"))
+    sync_and_convert(store, _lines(spark, data_dir), "conversion", conversions, always=True)
+    return store.read("resolved_repositories").selectExpr(
+        "stream",
+        "id AS record_id",
+        "name",
+        "source || '|' || place.organization || '|' || place.uid AS repository_id",
+    )
+
+
+def sync_tracker_to_tasks(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Sync an issue tracker into the tasks, epics, sprints and links that the dashboards read.
+
+    A task is named by its key, and a status has the category that its own connection gives it.
+    Returns the tasks, each with its changes of status in order of time.
+    """
+    issues = _convert(spark, data_dir, store_dir, "tracker", tracker.CONVERSIONS, tracker.TASKS)
+    return issues.selectExpr(
+        "source || '|' || key AS id",
+        "summary AS name",
+        "issuetype AS type_detail",
+        "category AS status_category",
+        "status AS status_detail",
+        "points",
+        "created_at",
+        "updated_at",
+        "try_element_at(changes, -1).changed_at AS status_changed_at",
+        """transform(changes, change -> struct(
+            change.category AS category, change.status AS detail, change.changed_at AS changed_at
+        )) AS status_changelog""",
+        "source || '|' || epic AS epic_id",
+        "source || '|' || sprint AS sprint_id",
+        "connection AS origin",
+    )
+
+
+def sync_ci_runs_to_builds(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Sync CI workflows and their runs into builds, with their parents and commit links.
+
+    A run that is tried again stays one build, and only a completed one has an end.
+    """
+    runs = _convert(spark, data_dir, store_dir, "ci_runs", ci_runs.CONVERSIONS, ci_runs.BUILDS)
+    return runs.selectExpr(
+        "concat_ws('|', source, organization, workflow_id, id) AS id",
+        "concat_ws('|', source, organization, workflow_id) AS pipeline_id",
+        "workflow_name",
+        "number",
+        "run_attempt",
+        "status_category",
+        "status_detail",
+        "created_at",
+        "started_at",
+        "ended_at",
+        "source || '|' || replace(repository, '/', '|') || '|' || head_sha AS commit_id",
+        "connection AS origin",
+    )
+
+
+def sync_pager_to_incidents(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Sync a paging service into incidents, with their events and the applications they hit.
+
+    An incident's status follows its log, so one that is triggered again is open. Log entries
+    without an incident go to `pager_quarantine`.
+    """
+    incidents = _convert(spark, data_dir, store_dir, "pager", pager.CONVERSIONS, pager.INCIDENTS)
+    return incidents.selectExpr(
+        "source || '|' || id AS id",
+        "title",
+        "service AS application_id",
+        "priority AS priority_detail",
+        "status_category",
+        "created_at",
+        "acknowledged_at",
+        "resolved_at",
+        "coalesce(entries, 0) AS events",
+        "connection AS origin",
+    )
+
+
 def sync_scope_and_cutoff(
     spark: SparkSession,
     data_dir: str,
@@ -209,3 +303,17 @@ def _sync_one(
     store = open_store(spark, store_dir)
     sync_streams(store, mentioning(_lines(spark, data_dir), kind), [kind])
     return store.read(kind.table)
+
+
+def _convert(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None,
+    name: str,
+    conversions: Sequence[Conversion],
+    reported: Conversion,
+) -> DataFrame:
+    """Sync and convert `connector_lines`; return the records that one conversion has written."""
+    store = open_store(spark, store_dir)
+    sync_and_convert(store, Export(spark, data_dir).spread("connector_lines"), name, conversions)
+    return store.read(reported.table).where(reported.record.when)

@@ -3,20 +3,25 @@
 A sync is defined run by run, but needs no loop. All that a run depends on is the greatest cursor
 of the runs before it, which is a running maximum over one summary row per stream and run. With
 that joined back, the records of all streams and runs are judged at once.
+
+A run that lands late can raise the cursor of later runs that were synced before it. Their records
+are then judged again, so the tables never depend on when a sync was called.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiptally.operators.frames import having_keys_of, newest_per_key, union_all
+from shiptally.operators.frames import change_matching, having_keys_of, newest_per_key, union_all
+from shiptally.operators.merge import merge_rows
 from shiptally.plans.sync.catalog import DEDUPLICATED, INCREMENTAL, Mode, StreamKind
-from shiptally.plans.sync.records import of_kind, read_records, unusable
+from shiptally.plans.sync.records import of_kind, read_connector_output, read_records, unusable
 from shiptally.session import concurrently
 from shiptally.sources import Commit, Store
-from shiptally.sources.scratch import cached, materialize
+from shiptally.sources.scratch import cached, materialize_measuring, temporary_steps
 
 RUN_LOG = "sync_runs"
 QUARANTINE = "sync_quarantine"
@@ -37,26 +42,42 @@ def sync_streams(store: Store, lines: DataFrame, kinds: Sequence[StreamKind]) ->
     done = {kind.name: store.mark(landed_mark(kind)) for kind in kinds}
     fresh = lines if None in done.values() else lines.where(F.col("line_id") > min(done.values()))
     parsed = read_records(fresh, kinds)
-    with store.commit() as commit, cached(parsed):
+    with temporary_steps(), store.commit() as commit, cached(parsed):
         records = parsed.where(F.col("kind").isNull() | F.col("kind").isin(*done))
         for name, last in done.items():
             if last is not None:
                 records = records.where(f"NOT (kind <=> '{name}' AND line_id <= {last})")
-        runs = materialize(_runs_with_saved_cursor(store, records, kinds))
+        runs, seen = materialize_measuring(
+            _runs_with_saved_cursor(store, records, kinds),
+            overtaken=F.expr("collect_set(IF(is_overtaken, kind, NULL))"),
+        )
+        upheld = {k.name: _upheld(store, k, runs) for k in kinds if k.name in seen["overtaken"]}
         accepted = (
             records.where("reason IS NULL")
             .join(runs.select(*RUN, "saved_cursor", "is_latest"), RUN)
             .where("saved_cursor IS NULL OR cursor > saved_cursor")
         )
         steps = [
-            *(partial(_load, commit, kind, accepted, runs) for kind in kinds),
-            partial(_log_runs, commit, runs, accepted),
+            *(partial(_load, commit, k, accepted, runs, upheld.get(k.name)) for k in kinds),
+            partial(_log_runs, commit, runs, accepted, *upheld.values()),
             partial(commit.append, QUARANTINE, unusable(records)),
             partial(_mark_progress, commit, kinds, lines),
         ]
         concurrently(store.spark, lambda step: step(), steps)
 
 
+def sync_connector_output(
+    store: Store, path: str, origin: str, run_started_at: datetime, kinds: Sequence[StreamKind]
+) -> None:
+    """Sync the text files that one connector run printed.
+
+    Their lines are numbered on from the last that the store has synced for these kinds.
+    """
+    last = max(store.mark(landed_mark(kind), 0) for kind in kinds)
+    lines = read_connector_output(store.spark, path, origin, run_started_at, last)
+    sync_streams(store, lines, kinds)
+
+
 def read_stream(store: Store, stream: str) -> DataFrame:
     """The rows of one stream, such as `acme__codehost__commits`."""
     _, source, kind = stream.split("__")
@@ -67,22 +88,19 @@ def read_stream(store: Store, stream: str) -> DataFrame:
 
 def merge_newest(commit: Commit, table: str, kind: StreamKind, records: DataFrame) -> None:
     """Keep per stream and key the record with the latest cursor, then emission, then landing."""
-    key = ["stream", *kind.key]
-    seen = records.withColumns(dict.fromkeys(["first_seen_at", "last_seen_at"], F.col(RUN[1])))
+    keys = records.select("stream", *kind.key)
+    merge_rows(commit, table, keys, partial(_newest, kind, records))
 
-    def newest(*parts: DataFrame) -> DataFrame:
-        return newest_per_key(
-            union_all([seen, *parts]),
-            key,
-            [kind.cursor, "emitted_at", "line_id"],
-            F.min("first_seen_at").alias("first_seen_at"),
-            F.max("last_seen_at").alias("last_seen_at"),
-        )
 
-    if commit.store.has_written(table):
-        commit.rewrite(table, lambda rows: having_keys_of(rows, records, *key), newest)
-    else:
-        commit.replace(table, newest())
+def _newest(kind: StreamKind, records: DataFrame, *stored: DataFrame) -> DataFrame:
+    seen = records.withColumns(dict.fromkeys(["first_seen_at", "last_seen_at"], F.col(RUN[1])))
+    return newest_per_key(
+        union_all([seen, *stored]),
+        ["stream", *kind.key],
+        kind.recency,
+        F.min("first_seen_at").alias("first_seen_at"),
+        F.max("last_seen_at").alias("last_seen_at"),
+    )
 
 
 def run_report(store: Store, kinds: Sequence[StreamKind]) -> DataFrame:
@@ -115,13 +133,16 @@ def run_report(store: Store, kinds: Sequence[StreamKind]) -> DataFrame:
 def _runs_with_saved_cursor(
     store: Store, records: DataFrame, kinds: Sequence[StreamKind]
 ) -> DataFrame:
-    """One row per stream and run, logged or new, with the cursor that the run starts from."""
+    """One row per stream and run, logged or new, with the cursor that the run starts from.
+
+    A run `is_overtaken` if it has accepted records against a lower cursor than that.
+    """
     modes = F.create_map(*(F.lit(text) for kind in kinds for text in (kind.name, kind.mode.value)))
     incremental = F.col("mode").isin([mode.value for mode in INCREMENTAL])
     landed = (
         records.where("kind IS NOT NULL")
         .select(*RUN, "kind", "cursor", modes[F.col("kind")].alias("mode"))
-        .withColumns({"records": F.lit(1), "accepted": F.lit(0)})
+        .selectExpr("*", "1 AS records", "0 AS accepted", "CAST(NULL AS BIGINT) AS saved_cursor")
         .withColumn("top_cursor", F.when(incremental, F.col("cursor")))
     )
     logged = [store.read(RUN_LOG)] if store.has_written(RUN_LOG) else []
@@ -132,44 +153,68 @@ def _runs_with_saved_cursor(
             F.sum("records").alias("records"),
             F.sum("accepted").alias("accepted"),
             F.max("top_cursor").alias("top_cursor"),
+            F.max("saved_cursor").alias("judged_by"),
         )
     )
     in_order = Window.partitionBy("stream").orderBy("run_started_at")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    return runs.withColumns(
-        {
-            "saved_cursor": F.max("top_cursor").over(earlier),
-            "is_latest": F.lead("run_started_at").over(in_order).isNull(),
-        }
+    return (
+        runs.withColumn("saved_cursor", F.max("top_cursor").over(earlier))
+        .withColumn("is_latest", F.lead("run_started_at").over(in_order).isNull())
+        .withColumn("is_overtaken", F.expr("accepted > 0 AND NOT saved_cursor <=> judged_by"))
+        .drop("judged_by")
     )
 
 
-def _load(commit: Commit, kind: StreamKind, accepted: DataFrame, runs: DataFrame) -> None:
-    if kind.mode in DEDUPLICATED:
-        merge_newest(commit, kind.table, kind, of_kind(accepted, kind))
-    elif kind.mode == Mode.APPEND:
-        commit.append(kind.table, of_kind(accepted, kind))
-    else:
-        _replace_snapshots(commit, kind.table, of_kind(accepted.where("is_latest"), kind), runs)
-
-
-def _replace_snapshots(commit: Commit, table: str, latest: DataFrame, runs: DataFrame) -> None:
-    """Swap out the snapshots that a later run of their stream has superseded."""
-    if not commit.store.has_written(table):
-        commit.replace(table, latest)
-        return
-    superseded = runs.where("NOT is_latest")
-    commit.rewrite(
-        table,
-        lambda rows: rows.join(superseded, RUN, "left_semi"),
-        lambda rows: union_all([latest, rows.join(superseded, RUN, "left_anti")]),
+def _accepted_table(kind: StreamKind) -> str:
+    """Where an incremental kind keeps all records that it accepted, superseded ones too."""
+    return kind.table if kind.mode == Mode.APPEND else f"accepted_{kind.name}"
+
+
+def _upheld(store: Store, kind: StreamKind, runs: DataFrame) -> DataFrame:
+    """The records that streams with an overtaken run accepted before, and still would."""
+    cursors = having_keys_of(runs, runs.where("is_overtaken"), "stream")
+    cursor = f"unix_micros({kind.cursor})" if kind.has_time_cursor else kind.cursor
+    return (
+        store.read(_accepted_table(kind))
+        .join(cursors.select(*RUN, "saved_cursor"), RUN)
+        .where(f"saved_cursor IS NULL OR {cursor} > saved_cursor")
+        .drop("saved_cursor")
     )
 
 
-def _log_runs(commit: Commit, runs: DataFrame, accepted: DataFrame) -> None:
-    counted = runs.join(accepted.groupBy(*RUN).count(), RUN, "left")
-    totals = counted.withColumn("accepted", F.expr("accepted + coalesce(count, 0)"))
-    commit.replace(RUN_LOG, totals.drop("count", "saved_cursor", "is_latest"))
+def _load(
+    commit: Commit, kind: StreamKind, accepted: DataFrame, runs: DataFrame, upheld: DataFrame | None
+) -> None:
+    store, new = commit.store, of_kind(accepted, kind)
+    if kind.mode == Mode.APPEND_DEDUP:
+        new = commit.append(_accepted_table(kind), new)
+    if upheld is not None:
+        rows = union_all([new, upheld])
+        streams = runs.where("is_overtaken").select("stream").distinct()
+        others = store.read(kind.table).join(streams, "stream", "left_anti")
+        if kind.mode == Mode.APPEND:
+            commit.replace(kind.table, union_all([rows, others]))
+        else:
+            keys = rows.select("stream", *kind.key)
+            commit.replace(kind.table, change_matching(others, keys, partial(_newest, kind, rows)))
+    elif kind.mode in DEDUPLICATED:
+        merge_newest(commit, kind.table, kind, new)
+    elif kind.mode == Mode.APPEND:
+        commit.append(kind.table, new)
+    else:
+        latest = of_kind(accepted.where("is_latest"), kind)
+        held = store.read_like(kind.table, latest).join(runs.where("is_latest"), RUN, "left_semi")
+        commit.replace(kind.table, union_all([latest, held]))
+
+
+def _log_runs(commit: Commit, runs: DataFrame, accepted: DataFrame, *upheld: DataFrame) -> None:
+    records = [accepted.selectExpr(*RUN, "true AS is_new"), *(rows.select(RUN) for rows in upheld)]
+    tally = [F.count("is_new").alias("new"), F.count("*").alias("valid")]
+    counted = runs.join(union_all(records).groupBy(*RUN).agg(*tally), RUN, "left")
+    total = F.expr("IF(is_overtaken, coalesce(valid, 0), accepted + coalesce(new, 0))")
+    logged = counted.withColumn("accepted", total).drop("new", "valid", "is_latest", "is_overtaken")
+    commit.replace(RUN_LOG, logged)
 
 
 def _mark_progress(commit: Commit, kinds: Sequence[StreamKind], lines: DataFrame) -> None:

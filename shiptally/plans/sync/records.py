@@ -20,7 +20,7 @@ QUARANTINE_COLUMNS = ["line_id", "origin", "run_started_at", "line", "reason"]
 
 
 def read_connector_output(
-    spark: SparkSession, path: str, origin: str, run_started_at: datetime, after_line_id: int = 0
+    spark: SparkSession, path: str, origin: str, run_started_at: datetime, after_line_id: int
 ) -> DataFrame:
     """The text files that one connector run printed, in the form of `sync_lines`.
 

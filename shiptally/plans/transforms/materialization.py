@@ -10,7 +10,7 @@ from shiptally.model import MODELS
 from shiptally.model.columns import conform, flatten
 from shiptally.operators.frames import newest_per_key, union_all
 from shiptally.sources import Store
-from shiptally.sources.scratch import materialize_measuring
+from shiptally.sources.scratch import materialize_measuring, temporary_steps
 
 
 def as_table(rows: DataFrame, target: str, run_at: datetime, keep: tuple = ()) -> DataFrame:
@@ -35,16 +35,12 @@ def run_incrementally(store: Store, target: str, derived: DataFrame, run_at: dat
     winners = newest_per_key(keyed, ["id"], ["refreshed_at", "source_row_id"])
     rows = as_table(winners, target, run_at)
 
-    with store.commit() as commit:
+    with temporary_steps(), store.commit() as commit:
         if not exists:
             commit.replace(target, rows)
             return
         # Once written, a small increment is known to be small, and the target is not shuffled.
         increment, seen = materialize_measuring(rows, count=F.count("*"))
-
-        def merged(stored: DataFrame) -> DataFrame:
-            both = union_all([increment, stored.join(increment, "id", "left_anti")])
-            return flatten(both, model)
-
         if seen["count"]:
-            commit.rewrite(target, lambda stored: stored.join(increment, "id", "left_semi"), merged)
+            others = store.read(target).join(increment, "id", "left_anti")
+            commit.replace(target, flatten(union_all([increment, others]), model))

@@ -118,6 +118,19 @@ class Export(Models):
         return _parsed(self.table(exported)).selectExpr(*aliased(columns)), schemas
 
 
+def reference_targets(table: str, model: str) -> dict[str, str]:
+    """For each referring column of a stored table, SQL for the model that it refers to.
+
+    `model` is SQL for a row's own model, on which that depends in the shared tables.
+    """
+    cases: dict[str, str] = {}
+    for name, renamed in CONTENTS[table].items():
+        for column in SCHEMAS[table]:
+            if target := MODELS[name].references.get(renamed.get(column, column)):
+                cases[column] = f"{cases.get(column, '')} WHEN '{name}' THEN '{target}'"
+    return {column: f"CASE {model} {whens} END" for column, whens in cases.items()}
+
+
 def _is_any(models: Iterable[str]) -> str:
     return f"model IN ({', '.join(map(repr, models))})"
 

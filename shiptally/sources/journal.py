@@ -6,34 +6,50 @@ however late or often that input arrives.
 """
 
 from collections.abc import Collection
+from functools import reduce
+from itertools import batched, pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiptally.functions.times import DAY
 from shiptally.sources.store import Commit, Store
 
+MAX_STRETCHES = 32
+
 
 def quarantine_of(journal: str) -> str:
     return f"{journal}_quarantine"
 
 
 def received_near(feed: DataFrame, margin_micros: int = 0) -> Column:
-    """Filter for the span of a batch's `received_at`, as literals that a scan can push down."""
+    """Filter for the stretches of `received_at` that a batch covers, which a scan can push down.
+
+    A late row adds a short stretch of its own, not all the time since. If the batch is scattered
+    over more than `MAX_STRETCHES`, the shortest gaps between them are admitted too.
+    """
     micros = F.unix_micros("received_at")
-    span = feed.agg(F.min(micros) - margin_micros, F.max(micros) + margin_micros).first()
-    return F.col("received_at").between(*(F.timestamp_micros(F.lit(end or 0)) for end in span))
+    weeks = feed.groupBy(F.floor(micros / (7 * DAY))).agg(F.min(micros), F.max(micros)).dropna()
+    spans = sorted((low - margin_micros, high + margin_micros) for _, low, high in weeks.collect())
+    if not spans:
+        return F.lit(False)
+    gaps = [(end, start) for (_, end), (start, _) in pairwise(spans) if end < start]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_STRETCHES - 1]
+    bounds = sorted([spans[0][0], *(bound for gap in widest for bound in gap), spans[-1][1]])
+    instants = (F.timestamp_micros(F.lit(bound)) for bound in bounds)
+    return reduce(or_, (F.col("received_at").between(*ends) for ends in batched(instants, 2)))
 
 
-def unseen(store: Store, journal: str, feed: DataFrame, id_column: str) -> DataFrame:
+def unseen(store: Store, journal: str, feed: DataFrame, *key: str) -> DataFrame:
     """One copy of each row of the feed that is in neither the journal nor its quarantine."""
-    fresh = feed.dropDuplicates([id_column])
-    if not store.has_written(journal):
+    fresh = feed.dropDuplicates(list(key))
+    tables = list(filter(store.has_written, [journal, quarantine_of(journal)]))
+    if not tables:
         return fresh
-    seen = store.read_together(
-        [journal, quarantine_of(journal)], {id_column: "bigint", "received_at": "timestamp"}
-    )
-    # A copy has the time of its original, so only that stretch of the history needs reading.
-    return fresh.join(seen.where(received_near(feed)), id_column, "left_anti")
+    seen = store.read_together(tables, dict(feed.select(*key, "received_at").dtypes))
+    # A copy has the time of its original, so only those stretches of the history need reading.
+    return fresh.join(seen.where(received_near(feed)), list(key), "left_anti").select(feed.columns)
 
 
 def write_journal(

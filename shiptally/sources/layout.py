@@ -1,4 +1,4 @@
-"""The layout of an export: three raw feeds and nine stored tables, one Parquet path each."""
+"""The layout of an export: five raw feeds and nine stored tables, one Parquet path each."""
 
 from datetime import datetime, timezone
 
@@ -17,8 +17,12 @@ def _stored(names: str, **types: str) -> dict[str, str]:
     return _columns(f"{names} origin refreshed_at", **types)
 
 
+_POSTS = _columns("post_id received_at endpoint body", post_id="bigint")
+_LINES = _columns("line_id origin run_started_at line", line_id="bigint")
+
+# The first column of a feed identifies a row; rows that are equal in it are copies.
 FEEDS = {
-    "api_posts": _columns("post_id received_at endpoint body", post_id="bigint"),
+    "api_posts": _POSTS,
     "cicd_events": _columns(
         "event_id received_at kind origin run_uri commit_uri pull_request_number artifact_uri "
         "run_status run_status_details run_start_ms run_end_ms "
@@ -30,7 +34,9 @@ FEEDS = {
         deploy_start_ms="bigint",
         deploy_end_ms="bigint",
     ),
-    "sync_lines": _columns("line_id origin run_started_at line", line_id="bigint"),
+    "sync_lines": _LINES,
+    "delete_posts": _POSTS,
+    "connector_lines": _LINES,
 }
 
 STORED_TABLES = {
@@ -81,7 +87,10 @@ STORED_TABLES = {
     ),
 }
 
-SCHEMAS = FEEDS | STORED_TABLES
+# Where the records of repositories belong, which they do not say themselves.
+REPOSITORY_OWNERS = _columns("record_id stream organization repository", record_id="bigint")
+
+SCHEMAS = FEEDS | STORED_TABLES | {"sync_repository_owners": REPOSITORY_OWNERS}
 
 # The models that each stored table holds, and the columns that a model knows by another name.
 CONTENTS = {

@@ -3,10 +3,11 @@
 Spark writes every result to a new folder under `data/`. A small JSON file under `commits/` then
 says which folders make up each table and how far each job has read its input. Readers follow the
 newest such file, so they never see a half-written table, and a job that stops midway leaves the
-store as it was. Published data is never overwritten or deleted.
+store as it was. Published data is never overwritten or deleted, and one job writes at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from threading import Lock
@@ -20,31 +21,21 @@ from shiptally.sources.layout import ddl
 from shiptally.sources.models import Models
 from shiptally.sources.scratch import parquet_writer
 
-Transform = Callable[[DataFrame], DataFrame]
-
-PUBLISH_ATTEMPTS = 5
-
 
 class ConcurrentChange(RuntimeError):
-    """Another job changed the same tables first. Running this job again is safe."""
+    """Another job published first. Running this job again is safe."""
 
 
 class Store(Models):
-    """The newest version of the store in `folder`, or an earlier `version` of it.
+    """The store in `folder`, as it is when opened.
 
     A store that is started from an `export` reads the tables it has not written yet from there.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        export: str | None = None,
-        version: int | None = None,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, export: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, folder)
-        self.version, self.state = self._load(version)
+        self.version, self.state = self._load()
         export = self.state["export"] or export
         self.export = Export(spark, export) if export else None
         self._publishing = Lock()
@@ -59,16 +50,15 @@ class Store(Models):
     def has_written(self, table: str) -> bool:
         return table in self.state["tables"]
 
-    def is_large(self, table: str) -> bool:
-        """Whether a table has more files than one wave of tasks would rewrite."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return self.has_written(table) and len(self.read(table).inputFiles()) > cores
-
     def read(self, table: str) -> DataFrame:
         if self.export and not self.has_written(table):
             return self.export.read(table)
         return self.scan(**self.state["tables"][table])
 
+    def read_like(self, table: str, like: DataFrame) -> DataFrame:
+        """A table that the store has written, or else no rows with the columns of `like`."""
+        return self.read(table) if self.has_written(table) else self.scan(dict(like.dtypes), [])
+
     def read_together(self, tables: Collection[str], columns: dict[str, str]) -> DataFrame:
         """Columns that several written tables share, in one scan, with the `table` of each row."""
         paths = [path for table in tables for path in self.state["tables"][table]["paths"]]
@@ -88,16 +78,13 @@ class Store(Models):
         return self.state["marks"].get(name, default)
 
     def paths(self, table: str) -> list[str]:
-        """The folders and files that make up a written table."""
+        """The folders that make up a written table."""
         return [self.folder / f"data/{path}" for path in self.state["tables"][table]["paths"]]
 
-    def writes(self, table: str) -> set[str]:
-        """The names of the folders under `data/` that a written table has rows in."""
-        return {path.partition("/")[0] for path in self.state["tables"][table]["paths"]}
-
     def unused_folders(self) -> list[str]:
-        """Folders that only earlier versions read, or that a killed or still running job wrote."""
-        used = set().union(*map(self.writes, self.state["tables"]))
+        """Folders of replaced tables, and those that a killed or still running job wrote."""
+        tables = self.state["tables"].values()
+        used = {path.partition("/")[0] for table in tables for path in table["paths"]}
         written = self.folder.names("data/write=*")
         return [self.folder / f"data/{name}" for name in written if name not in used]
 
@@ -106,7 +93,7 @@ class Store(Models):
         """Publish all that the block writes at once, or discard it if the block raises."""
         if not self.version and self.folder.last("*.parquet"):
             raise ValueError(f"{self.folder.path} holds an export, which a store there would hide")
-        commit, started_from = Commit(self), self.state
+        commit = Commit(self)
         try:
             yield commit
         except Exception:
@@ -115,26 +102,26 @@ class Store(Models):
             raise
         if commit.tables or commit.marks:
             with self._publishing:
-                self._publish({"tables": commit.tables, "marks": commit.marks}, started_from)
-
-    def _publish(self, changes: dict[str, dict], started_from: dict) -> None:
-        """Apply changes to the newest version, where other jobs may have changed other tables."""
-        for _ in range(PUBLISH_ATTEMPTS):
-            version, state = self._load()
-            state["export"] = self.export.folder.path if self.export else state["export"]
-            for part, entries in changes.items():
-                clashes = [n for n in entries if state[part].get(n) != started_from[part].get(n)]
-                if clashes:
-                    raise ConcurrentChange(f"another job has changed {clashes}")
-                state[part] = {n: v for n, v in (state[part] | entries).items() if v is not None}
-            if self.folder.create(_commit_file(version + 1), json.dumps(state)):
-                self.version, self.state = version + 1, state
-                return
-        raise ConcurrentChange(f"could not add a commit to {self.folder.path}")
-
-    def _load(self, version: int | None = None) -> tuple[int, dict]:
-        if version is None:
-            version = int((self.folder.last("commits/*.json") or "0").removesuffix(".json"))
+                self._publish(commit)
+
+    def _publish(self, commit: "Commit") -> None:
+        state = {"export": self.export.folder.path if self.export else None}
+        for part, changes in {"tables": commit.tables, "marks": commit.marks}.items():
+            state[part] = {n: v for n, v in (self.state[part] | changes).items() if v is not None}
+        if not self.folder.create(_commit_file(self.version + 1), json.dumps(state)):
+            raise ConcurrentChange(f"another job has changed {self.folder.path}")
+        self.version, self.state = self.version + 1, state
+
+    def _load(self) -> tuple[int, dict]:
+        """Commits are numbered without gaps, so bisection finds the newest without a listing."""
+
+        def is_free(version: int) -> bool:
+            return not self.folder.exists(_commit_file(version))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        version = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_free) - 1
         if version == 0:
             return 0, {"export": None, "tables": {}, "marks": {}}
         return version, json.loads(self.folder.read_text(_commit_file(version)))
@@ -179,24 +166,6 @@ class Commit:
             self.drop(table)
         self.append_split(rows, schemas)
 
-    def rewrite(self, table: str, affected: Transform, change: Transform) -> None:
-        """Pass the files that hold an `affected` row through `change`, and keep the other files.
-
-        `change` must return all unaffected rows it is given, and may add rows. A small batch thus
-        costs one narrow scan of a large table, not a shuffle and a copy of it.
-        """
-        stored = self.store.read(table)
-        if not self.store.is_large(table):
-            self.replace(table, change(stored))
-            return
-        located = stored.selectExpr("*", "_metadata.file_name AS _file")
-        hit = {row["_file"] for row in affected(located).select("_file").distinct().collect()}
-        touched, kept = [], []
-        for file in stored.inputFiles():
-            parts = file.split("/")[-3:]
-            (touched if parts[-1] in hit else kept).append("/".join(parts))
-        self._write(table, change(self.store.scan(dict(stored.dtypes), touched)), kept)
-
     def drop(self, table: str) -> None:
         """Forget what the store has written of a table."""
         self.tables[table] = None

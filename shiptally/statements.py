@@ -2,7 +2,8 @@
 
 A statement is the `sql/<name>.sql` file beside its job. It favours being obviously right over
 being fast, and the tests hold each job to it. A line `-- uses: a, b` makes other statements
-available to it as tables. The connection's time zone must be UTC.
+available to it as tables, and `-- reads: b as a` lets all of them read `b` where they name `a`. The
+connection's time zone must be UTC.
 """
 
 import re
@@ -18,4 +19,6 @@ def statement(name: str) -> str:
     if not uses:
         return text
     parts = [f"{used} AS MATERIALIZED (\n{statement(used)})" for used in uses[1].split(", ")]
+    if reads := re.search(r"^-- reads: (.+) as (\w+)$", text, re.MULTILINE):
+        parts = [part.replace(f"FROM {reads[2]}", f"FROM {reads[1]}") for part in parts]
     return f"WITH {', '.join(parts)}\nSELECT * FROM (\n{text})\n"

@@ -1,12 +1,13 @@
 """Structured Streaming jobs. Their results do not depend on batch boundaries, order or repeats.
 
 The `stream_*` functions work through an exported feed and stop. To keep one running, hand its
-`StreamJob` and a live stream to `runner.start`.
+`StreamJob` and live streams to `runner.start`.
 """
 
 from shiptally.streaming.events import stream_build_time_weekly, stream_commit_to_production
 from shiptally.streaming.tables import (
     stream_ingest_builds,
+    stream_ingest_with_deletes,
     stream_sync_pull_requests,
     stream_task_stages,
 )
@@ -15,6 +16,7 @@ __all__ = [
     "stream_build_time_weekly",
     "stream_commit_to_production",
     "stream_ingest_builds",
+    "stream_ingest_with_deletes",
     "stream_sync_pull_requests",
     "stream_task_stages",
 ]

@@ -1,7 +1,5 @@
 """Live delivery figures from the stream of CI and CD events."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,62 +7,51 @@ from shiptally.functions.keys import entity_key
 from shiptally.functions.times import HOUR, from_epoch_ms, micros_between, monday_of, utc_date
 from shiptally.functions.uris import uri_parts, well_formed
 from shiptally.operators.frames import union_all
+from shiptally.operators.merge import merge_rows
 from shiptally.sources import Commit
-from shiptally.sources.journal import received_near
-from shiptally.sources.scratch import cached
+from shiptally.sources.journal import received_near, unseen
 from shiptally.streaming.runner import StreamJob, catch_up
 
 LATE_AFTER = 168 * HOUR
 MATCH_WITHIN = 336 * HOUR
 MS_PER_MINUTE = 60_000
+WEEK = ["pipeline_id", "week"]
 
 
-def weekly_build_times(events: DataFrame, repeats_within: str | None = None) -> DataFrame:
-    """Runs, failures and mean duration per workflow and Monday week; late events count apart.
-
-    Event ids are remembered for good, so that no order of arrival changes the result. Where a feed
-    is known to deliver each event and its repeats within some time, such as '2 days', of its
-    `received_at`, `repeats_within` bounds that state.
-    """
+def _timed_runs(events: DataFrame) -> DataFrame:
+    """What each CI event adds to the sums of its workflow and Monday week."""
     runs = events.where(
         f"kind = 'CI' AND {well_formed('run_uri')} "
         "AND run_start_ms IS NOT NULL AND run_end_ms IS NOT NULL"
     )
-    if repeats_within:
-        runs = runs.withWatermark("received_at", repeats_within)
-    is_late = micros_between(from_epoch_ms("run_end_ms"), "received_at") > LATE_AFTER
-    minutes = (F.col("run_end_ms") - F.col("run_start_ms")) / MS_PER_MINUTE
-    return (
-        runs.dropDuplicates(["event_id", "received_at"])
-        .groupBy(
-            F.expr(entity_key(*uri_parts("run_uri")[:3])).alias("pipeline_id"),
-            monday_of(utc_date(from_epoch_ms("run_start_ms"))).alias("week"),
-        )
-        .agg(
-            F.count_if(~is_late).alias("runs"),
-            F.count_if(~is_late & (F.col("run_status") == "Failed")).alias("failed"),
-            F.avg(F.when(~is_late, minutes)).alias("avg_minutes"),
-            F.count_if(is_late).alias("late_events"),
-        )
+    start, end = (F.col(ms).cast("decimal(20, 0)") for ms in ("run_start_ms", "run_end_ms"))
+    is_late = F.unix_micros("received_at") - end * 1000 > LATE_AFTER
+    return runs.select(
+        "event_id",
+        "received_at",
+        F.expr(entity_key(*uri_parts("run_uri")[:3])).alias("pipeline_id"),
+        monday_of(utc_date(from_epoch_ms("run_start_ms"))).alias("week"),
+        (~is_late).cast("long").alias("runs"),
+        (~is_late & F.col("run_status").eqNullSafe("Failed")).cast("long").alias("failed"),
+        F.when(~is_late, end - start).alias("total_ms"),
+        is_late.cast("long").alias("late_events"),
     )
 
 
-def _update_weeks(commit: Commit, updated: DataFrame) -> None:
-    table, key = "live_build_time_weekly", ["pipeline_id", "week"]
-    if not commit.store.has_written(table):
-        commit.replace(table, updated)
-        return
-    with cached(updated):
-        commit.rewrite(
-            table,
-            lambda stored: stored.join(updated, key, "left_semi"),
-            lambda stored: union_all([updated, stored.join(updated, key, "left_anti")]),
-        )
+def _add_to_weeks(commit: Commit, runs: DataFrame) -> None:
+    """Whole numbers add up alike in any order, so a batch is simply added, less its repeats."""
+    journal = "live_timed_runs"
+    new = commit.append(journal, unseen(commit.store, journal, runs, "event_id"))
+    sums = [F.sum(column).alias(column) for column in ("runs", "failed", "total_ms", "late_events")]
+    mean = F.expr(f"try_divide(CAST(total_ms AS DOUBLE), runs * {MS_PER_MINUTE})")
+
+    def added(*stored: DataFrame) -> DataFrame:
+        return union_all([new, *stored]).groupBy(*WEEK).agg(*sums).withColumn("avg_minutes", mean)
+
+    merge_rows(commit, "live_build_time_weekly", new.select("pipeline_id"), added)
 
 
-def build_time_job(repeats_within: str | None = None) -> StreamJob:
-    prepare = partial(weekly_build_times, repeats_within=repeats_within)
-    return StreamJob("build_time_weekly", "cicd_events", _update_weeks, prepare, keeps_state=True)
+BUILD_TIME_WEEKLY = StreamJob("build_time_weekly", ["cicd_events"], _add_to_weeks, _timed_runs)
 
 
 def stream_build_time_weekly(
@@ -74,8 +61,9 @@ def stream_build_time_weekly(
 
     An event received more than a week after its run ended is counted as late and nowhere else.
     """
-    store = catch_up(spark, build_time_job(), data_dir, store_dir, batches)
-    return store.read("live_build_time_weekly")
+    store = catch_up(spark, BUILD_TIME_WEEKLY, data_dir, store_dir, batches)
+    weeks = store.read("live_build_time_weekly")
+    return weeks.select(*WEEK, "runs", "failed", "avg_minutes", "late_events")
 
 
 def _builds_and_releases(events: DataFrame) -> DataFrame:
@@ -95,10 +83,14 @@ def _builds_and_releases(events: DataFrame) -> DataFrame:
 
 
 def _matches(builds: DataFrame, releases: DataFrame) -> DataFrame:
-    build, release = builds.where("kind = 'CI'"), releases.where("kind = 'CD'")
+    """Events that match lie in the same or in neighbouring periods, so only those are compared."""
+    period = F.expr(f"unix_micros(received_at) DIV {MATCH_WITHIN}")
+    build = builds.where("kind = 'CI'").withColumn("period", period)
+    around = F.explode(F.sequence(period - 1, period + 1))
+    release = releases.where("kind = 'CD'").withColumn("period", around)
     return (
         build.alias("ci")
-        .join(release.alias("cd"), "artifact_uri")
+        .join(release.alias("cd"), ["artifact_uri", "period"])
         .where(F.abs(micros_between("ci.received_at", "cd.received_at")) <= MATCH_WITHIN)
         .selectExpr(
             "ci.event_id AS ci_event_id",
@@ -128,7 +120,7 @@ def _match_new_events(commit: Commit, events: DataFrame) -> None:
 
 
 COMMIT_TO_PRODUCTION = StreamJob(
-    "commit_to_production", "cicd_events", _match_new_events, _builds_and_releases
+    "commit_to_production", ["cicd_events"], _match_new_events, _builds_and_releases
 )
 
 

@@ -1,7 +1,6 @@
-"""Reading a feed as a stream, and applying each micro-batch to a store exactly once."""
+"""Reading feeds as streams, and applying each micro-batch to a store exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,42 +13,43 @@ from shiptally.sources.layout import FEEDS, ddl
 
 @dataclass(frozen=True)
 class StreamJob:
-    """`prepare` turns the stream of a `feed` into the stream whose batches `apply` writes."""
+    """`prepare` turns the streams of the `feeds` into the one whose batches `apply` writes.
+
+    It keeps no state; all that a job remembers is in the tables of the store.
+    """
 
     name: str
-    feed: str
+    feeds: Sequence[str]
     apply: Callable[[Commit, DataFrame], None]
-    prepare: Callable[[DataFrame], DataFrame] = lambda stream: stream
-    keeps_state: bool = False
+    prepare: Callable[..., DataFrame] = lambda stream: stream
 
 
 def follow(spark: SparkSession, folder: str, feed: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the feed's declared schema."""
-    reader = spark.readStream.schema(ddl(FEEDS[feed]))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    # By default Spark would skip a file that is a week older than one it has read.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(ddl(FEEDS[feed])).options(**options).parquet(folder)
 
 
 def apply_once(store: Store, job: StreamJob, batch: DataFrame, batch_id: int) -> None:
-    """Apply a batch unless the store has it: its number is committed together with its rows.
-
-    Spark repeats the last batch after a stop. It is still read, for the state of earlier operators.
-    """
+    """Apply a batch unless the store has it: its number is committed together with its rows."""
     mark = f"stream/{job.name}"
-    if batch_id <= store.mark(mark, -1):
-        batch.write.format("noop").mode("overwrite").save()
-        return
-    with store.commit() as commit:
-        job.apply(commit, batch)
-        commit.mark(mark, batch_id)
+    if batch_id > store.mark(mark, -1):
+        with store.commit() as commit:
+            job.apply(commit, batch)
+            commit.mark(mark, batch_id)
+
 
+def start(job: StreamJob, store_dir: str, *streams: DataFrame, **trigger) -> StreamingQuery:
+    """Start a job on one stream per feed, resuming from its checkpoint in the store.
 
-def start(job: StreamJob, stream: DataFrame, store_dir: str, **trigger) -> StreamingQuery:
-    """Start a job, resuming from its checkpoint in the store; `trigger` is as for `writeStream`."""
+    `trigger` is as for `writeStream`.
+    """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         apply_once(Store(batch.sparkSession, store_dir), job, batch, batch_id)
 
-    writer = job.prepare(stream).writeStream.outputMode("update").foreachBatch(on_batch)
+    writer = job.prepare(*streams).writeStream.foreachBatch(on_batch)
     writer = writer.option("checkpointLocation", f"{store_dir}/checkpoints/{job.name}")
     return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -57,33 +57,25 @@ def start(job: StreamJob, stream: DataFrame, store_dir: str, **trigger) -> Strea
 def catch_up(
     spark: SparkSession, job: StreamJob, data_dir: str, store_dir: str | None, batches: int
 ) -> Store:
-    """Run a job over an exported feed in several batches, and return the store as it then is.
-
-    A feed of fewer files than `batches` is first dealt out over more, in no particular order.
-    """
+    """Run a job over what is new in exported feeds, and return the store as it then is."""
     export, store = Export(spark, data_dir), open_store(spark, store_dir)
-    tasks = tasks_for(spark, export.size(job.feed) // batches)
-    folder, files = export.path(job.feed), len(export.table(job.feed).inputFiles())
-    dealt = f"{job.name}_input"
-    if files < batches and not store.has_written(dealt):
-        with store.commit() as commit:
-            commit.replace(dealt, export.table(job.feed).repartition(batches * tasks))
-    if store.has_written(dealt):
-        (folder,), files = store.paths(dealt), batches * tasks
-    stream = follow(spark, folder, job.feed, files // batches)
-    with _state_partitions(spark, tasks) if job.keeps_state else nullcontext():
-        query = start(job, stream, store.folder.path, availableNow=True)
-    query.awaitTermination()
+    streams = [_deliver(export, feed, store, job, batches) for feed in job.feeds]
+    start(job, store.folder.path, *streams, availableNow=True).awaitTermination()
     return Store(spark, store.folder.path)
 
 
-@contextmanager
-def _state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A stream keeps the partition count that it starts with, and its state is never coalesced."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+def _deliver(export: Export, feed: str, store: Store, job: StreamJob, batches: int) -> DataFrame:
+    """Add the rows that a job's inbox lacks to it, as files for so many batches, and follow it.
+
+    A file stream tells new from old by a file's path, and a later export may hold more rows under
+    the same path. So on every run, new rows are told by their ids instead.
+    """
+    inbox, rows = f"inbox/{job.name}/{feed}", export.table(feed)
+    tasks = tasks_for(store.spark, export.size(feed) // batches)
+    is_first = not store.folder.exists(inbox)
+    if not is_first:
+        delivered = store.spark.read.schema(rows.schema).parquet(store.folder / inbox)
+        rows = rows.join(delivered, rows.columns[0], "left_anti")
+    if is_first or not rows.isEmpty():
+        rows.repartition(batches * tasks).write.mode("append").parquet(store.folder / inbox)
+    return follow(store.spark, store.folder / inbox, feed, tasks)

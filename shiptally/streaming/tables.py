@@ -6,9 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shiptally.operators.frames import having_keys_of, newest_per_key, union_all
+from shiptally.operators.frames import newest_per_key, union_all
+from shiptally.operators.merge import merge_rows
+from shiptally.operators.upsert import POSITION
 from shiptally.plans.dashboards.stages import stage_totals
-from shiptally.plans.ingest.loading import load_posts, posted_changes
+from shiptally.plans.ingest.endpoints import POSTED_MODELS
+from shiptally.plans.ingest.loading import load_posts, posted_changes, replay_posts
 from shiptally.plans.ingest.validation import valid_posts
 from shiptally.plans.sync.catalog import PULL_REQUESTS
 from shiptally.plans.sync.modes import merge_newest
@@ -20,10 +23,9 @@ from shiptally.streaming.runner import StreamJob, catch_up
 
 STAGES_AS_OF = datetime(2025, 9, 1, tzinfo=timezone.utc)
 
-ALL_POSTS = StreamJob("posts", "api_posts", load_posts)
 BUILDS = StreamJob(
     "builds",
-    "api_posts",
+    ["api_posts"],
     partial(
         load_posts,
         journal="live_build_posts",
@@ -49,6 +51,31 @@ def stream_ingest_builds(
     )
 
 
+def _numbered(*feeds: DataFrame) -> DataFrame:
+    return union_all(posts.withColumn("feed", F.lit(n)) for n, posts in enumerate(feeds))
+
+
+# Either feed may hold writes and deletes, and the job can also be started on the first alone.
+ALL_POSTS = StreamJob(
+    "posts", ["api_posts", "delete_posts"], partial(replay_posts, journal="live_posts"), _numbered
+)
+
+
+def stream_ingest_with_deletes(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Keep all models current from writes and deletes by origin, however late either comes.
+
+    Returns each row that is left, with the time of the post that last created it.
+    """
+    store = catch_up(spark, ALL_POSTS, data_dir, store_dir, batches)
+    texts = {"id": "string", "origin": "string"}
+    times = {"_created": POSITION, "refreshed_at": "timestamp"}
+    return store.read_together(POSTED_MODELS, texts | times).selectExpr(
+        "table AS model", "id", "origin", "_created.at AS inserted_at", "refreshed_at"
+    )
+
+
 def _merge_pull_requests(commit: Commit, lines: DataFrame) -> None:
     with cached(read_records(lines, [PULL_REQUESTS])) as records:
         usable = of_kind(records.where("reason IS NULL"), PULL_REQUESTS)
@@ -59,7 +86,7 @@ def _merge_pull_requests(commit: Commit, lines: DataFrame) -> None:
         concurrently(lines.sparkSession, lambda step: step(), steps)
 
 
-PULL_REQUEST_RECORDS = StreamJob("pull_requests", "sync_lines", _merge_pull_requests)
+PULL_REQUEST_RECORDS = StreamJob("pull_requests", ["sync_lines"], _merge_pull_requests)
 
 
 def stream_sync_pull_requests(
@@ -74,29 +101,27 @@ def stream_sync_pull_requests(
 
 def _replace_stages(commit: Commit, posts: DataFrame, as_of: datetime) -> None:
     """A task without stages keeps one row of 0 visits, so that an older post cannot revive any."""
-    table = "live_task_stages"
     posted = posted_changes(posts, "tms_Task").rows
     latest = newest_per_key(
         posted.select("id", "position", "status_changelog"), ["id"], ["position"]
     )
     stages = stage_totals(latest, as_of, keep_empty=True)
 
-    def merged(stored: DataFrame) -> DataFrame:
+    def merged(stored: DataFrame | None = None) -> DataFrame:
+        if stored is None:
+            return stages
         newest_first = Window.partitionBy("id").orderBy(F.desc("position"), F.desc("is_stored"))
         both = union_all([stages, stored.withColumn("is_stored", F.lit(True))])
         ranked = both.withColumn("rank", F.rank().over(newest_first))
         return ranked.where("rank = 1").select(*stages.columns)
 
-    if commit.store.has_written(table):
-        commit.rewrite(table, lambda stored: having_keys_of(stored, posted, "id"), merged)
-    else:
-        commit.replace(table, stages)
+    merge_rows(commit, "live_task_stages", posted.select("id"), merged)
 
 
 def task_stages_job(as_of: datetime) -> StreamJob:
     return StreamJob(
         "task_stages",
-        "api_posts",
+        ["api_posts"],
         partial(_replace_stages, as_of=as_of),
         partial(valid_posts, endpoints=["tms_task"]),
     )

@@ -46,6 +46,7 @@ def test_verdicts_name_the_first_kind_of_fault_and_all_its_variables(spark, expo
             "bad_type",
             "data_origin,run_end_time,run_start_time",
         ),
+        (post(7, "delete_anything") | {"body": '{},"end of document"]'}, "bad_body", None),
     ]
     judged = ingest.validate_posts(
         spark, export(api_posts=[case[0] for case in cases] * 2), store_dir
@@ -127,9 +128,7 @@ def test_applying_the_same_posts_again_changes_nothing_and_keeps_all_columns(
     )
 
 
-def test_a_table_of_many_files_gets_the_same_rows_and_keeps_most_files(
-    spark, tiny, export, store_dir
-):
+def test_a_table_of_many_files_gets_the_same_rows(spark, tiny, export, store_dir):
     store = Store(spark, store_dir)
     files = 3 * spark.sparkContext.defaultParallelism
     with store.commit() as commit:
@@ -138,9 +137,7 @@ def test_a_table_of_many_files_gets_the_same_rows_and_keeps_most_files(
     run = named("run", source=source, organization=organization, pipeline=pipeline, id=uid)
     posts = [post(-1, "cicd_build", **run, run_status=enum("Canceled"))]
 
-    merged = ingest.ingest_builds(spark, export(api_posts=posts), store_dir)
-    assert len(set(store.read("cicd_Build").inputFiles()) - set(merged.inputFiles())) == 1
-
+    ingest.ingest_builds(spark, export(api_posts=posts), store_dir)
     posts += read_rows(tiny, "api_posts")
     data = export(api_posts=posts, cicd_builds=read_rows(tiny, "cicd_builds"))
     assert_same_rows(
@@ -186,6 +183,28 @@ def test_a_delete_removes_what_has_its_origin_at_that_moment(spark, export, stor
     assert rows(report, "post_id", "rows_removed") == [(3, 2), (5, 0)]
 
 
+def test_a_single_subject_ingest_writes_the_parents_of_its_rows(spark, export, store_dir):
+    data = export(api_posts=[post(1, "cicd_artifact_with_build", **ARTIFACT, **RUN)])
+    ingest.ingest_artifacts(spark, data, store_dir)
+    assert rows(Store(spark, store_dir)["cicd_Pipeline"], "id") == [("ci|acme|main",)]
+    assert orphan_references(spark, store_dir).isEmpty()
+
+
+def test_late_posts_are_put_in_order_with_the_deletes_of_earlier_calls(spark, export, store_dir):
+    stored = [{"id": f"t|{name}", "name": name, "origin": "old"} for name in ("gone", "moved")]
+
+    def replay(*posts: dict) -> list[tuple]:
+        data = export(tms_tasks=stored, api_posts=posts)
+        return rows(ingest.replay_tasks_with_deletes(spark, data, store_dir), "id", "name", "origin")
+
+    assert replay(post(5, "delete_tms_task", data_origin="old")) == []
+    late_writes = task_post(2, "gone", "old"), task_post(3, "moved", "new")
+    assert replay(*late_writes) == [("t|moved", "moved", "new")]
+    assert replay(post(1, "delete_tms_task", data_origin="old")) == [("t|moved", None, "new")]
+    report = Store(spark, store_dir).read("task_replay_deletes")
+    assert rows(report, "post_id", "rows_removed") == [(1, 2), (5, 1)]
+
+
 def test_each_delete_endpoint_touches_only_its_own_model(spark, export, store_dir):
     posts = [
         post(1, "cicd_artifact_commit_association", **ARTIFACT, **COMMIT, data_origin="o"),

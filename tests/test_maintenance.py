@@ -2,7 +2,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shiptally.model import MODELS
-from shiptally.plans import dashboards, delivery, maintenance, quality
+from shiptally.plans import dashboards, delivery, ingest, maintenance, quality, sync, transforms
 from shiptally.plans.maintenance.migrations import MIGRATIONS, OLD_BUILD_TABLE, migrate
 from shiptally.sources import Commit, Export, Store
 from shiptally.sources.export import SchemaMismatch
@@ -46,9 +46,8 @@ def test_times_without_a_zone_are_loaded_as_utc(spark, export):
 
 def test_an_export_is_never_turned_into_a_store(spark, export):
     data = export(tms_tasks=[{"id": "t"}])
-    for job in (maintenance.migrate_store, maintenance.compact_store):
-        with pytest.raises(FileNotFoundError, match="no store"):
-            job(spark, data)
+    with pytest.raises(FileNotFoundError, match="no store"):
+        maintenance.migrate_store(spark, data)
     with pytest.raises(ValueError, match="holds an export"):
         dashboards.builds_dashboard(spark, data, store_dir=data)
     assert rows(dashboards.welcome_totals(spark, data), "tasks") == [(1,)]
@@ -93,17 +92,28 @@ def test_migrations_apply_once_in_order_and_resume_after_a_stop(spark, store_dir
     assert OLD_BUILD_TABLE not in store and store.paths("tms_Label") == untouched
 
 
-def test_compaction_merges_fragments_and_lists_the_folders_it_frees(spark, store_dir):
-    store = Store(spark, store_dir)
-    with store.commit() as commit:
-        commit.replace("whole", spark.range(3))
-        for start in range(3):
-            commit.append("pieces", spark.range(start, start + 1))
-    unused = rows(maintenance.compact_store(spark, store_dir, max_writes=2))
-    assert unused == sorted((path.rpartition("/")[0],) for path in store.paths("pieces"))
-    compacted = Store(spark, store_dir)
-    assert_same_rows(compacted.read("pieces"), compacted.read("whole"))
-    assert len(compacted.read("pieces").inputFiles()) == 1
+def test_running_the_whole_sequence_again_leaves_every_table_as_it_is(spark, tiny, store_dir):
+    def run_sequence() -> list[tuple]:
+        maintenance.load_model_store(spark, tiny, store_dir)
+        ingest.replay_all_posts(spark, tiny, store_dir)
+        ingest.ingest_ci_events(spark, tiny, store_dir)
+        sync.sync_convert_all_sources(spark, tiny, store_dir)
+        transforms.tasks_to_incidents(spark, store_dir, as_of=at("2025-09-01"))
+        store = Store(spark, store_dir)
+        columns = {"id": "string", "origin": "string", "refreshed_at": "timestamp"}
+        return rows(store.read_together(MODELS.keys() & store.tables(), columns))
+
+    first = run_sequence()
+    builds = sum(table == "cicd_Build" for *_, table in first)
+    assert builds > Export(spark, tiny).table("cicd_builds").count()
+    assert run_sequence() == first
+
+
+def test_loading_another_export_over_a_store_is_refused(spark, export, store_dir):
+    maintenance.load_model_store(spark, export(tms_tasks=[{"id": "kept"}]), store_dir)
+    with pytest.raises(ValueError, match="new store"):
+        maintenance.load_model_store(spark, export(), store_dir)
+    assert rows(Store(spark, store_dir)["tms_Task"], "id") == [("kept",)]
 
 
 def test_the_backfill_reports_each_unusable_value_and_keeps_other_columns(spark, export, store_dir):

@@ -1,10 +1,14 @@
 """Properties of the physical plans that decide whether a report scales."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
-from shiptally.plans import dashboards, delivery, insights, maintenance, navigation, search
+from shiptally.plans import dashboards, delivery, ingest, insights, maintenance, navigation, search
+from shiptally.sources import Commit
+from tests.support import enum, post, read_rows
+from tests.test_ingest import RUN
 
 REPORTS = [getattr(package, name) for package in (delivery, insights) for name in package.__all__]
 REPORTS += [getattr(dashboards, name) for name in dashboards.__all__ if "dashboard" not in name]
@@ -61,3 +65,38 @@ def test_only_the_needed_fields_of_a_list_are_read(plan, report, needed):
 
 def test_a_post_is_parsed_once_however_it_is_filtered(plan):
     assert plan(insights.tool_adoption_weekly).count("parseJson") == 1
+
+
+def scans_before_any_shuffle(node) -> list[str]:
+    """The scans of a physical plan whose rows reach its top without passing an exchange."""
+    if "Exchange" in node.nodeName():
+        return []
+    children = [node.children().apply(n) for n in range(node.children().size())]
+    scans = [scan for child in children for scan in scans_before_any_shuffle(child)]
+    return scans if children else [node.schema().catalogString()]
+
+
+@pytest.mark.parametrize(
+    ("job", "is_loaded"),
+    [(ingest.ingest_builds, False), (ingest.ingest_builds, True), (ingest.replay_all_posts, False)],
+)
+def test_builds_that_a_small_batch_leaves_alone_are_not_shuffled(
+    spark, tiny, export, store_dir, job, is_loaded
+):
+    posts = [
+        post(1, "cicd_build", **RUN, run_status=enum("Failed")),
+        post(2, "delete_cicd_build", data_origin="demo-data"),
+    ]
+    data, scans = export(api_posts=posts, cicd_builds=read_rows(tiny, "cicd_builds")), []
+    if is_loaded:
+        maintenance.load_model_store(spark, data, store_dir)
+
+    def recording(commit, table, rows, replace=Commit.replace):
+        if table == "cicd_Build":
+            plan = rows._jdf.queryExecution().executedPlan().executedPlan()
+            scans.extend(scans_before_any_shuffle(plan))
+        return replace(commit, table, rows)
+
+    with patch.object(Commit, "replace", recording):
+        job(spark, data, store_dir)
+    assert len(scans) == 1 and "steps:array" in scans[0]

@@ -16,7 +16,11 @@ STATED = sorted(JOBS.keys() & FILES.keys())
 
 # Columns that are never null, and those that tell the rows of a table apart.
 FILLED = ["uid", "refreshed_at", "received_at", "endpoint", "run_started_at"]
-IDENTITY = {"entities": ["id", "model"], "entity_links": ["model", "from_id", "to_id"]}
+IDENTITY = {
+    "entities": ["id", "model"],
+    "entity_links": ["model", "from_id", "to_id"],
+    "sync_repository_owners": ["record_id", "stream"],
+}
 JSON_COLUMNS = ["body", "line", "attributes", "diff_stats", "result_stats", "device_info"]
 
 
@@ -39,7 +43,7 @@ def damaged(value, chance: random.Random):
 def scrambled_table(table: str, rows: list[dict], chance: random.Random) -> list[dict]:
     """Rows deliberately corrupted for the test, with nulls at any depth, ties and mistyped JSON."""
     identity = IDENTITY.get(table, list(SCHEMAS[table])[:1])
-    filled = [*FILLED, "origin"] if table == "sync_lines" else FILLED
+    filled = [*FILLED, "origin"] if table.endswith("_lines") else FILLED
     fixed = {"model"} if table == "entity_links" else set(identity)
     result = {}
     for row in map(dict, rows):
@@ -58,7 +62,7 @@ def scrambled_table(table: str, rows: list[dict], chance: random.Random) -> list
             row["model"] = chance.choice([row["model"].lower(), "", "cicd_Build"])
         result[tuple(row[column] for column in identity)] = row
     kept = list(result.values())
-    copies = chance.sample(kept, len(kept) // 10) if table in ("api_posts", "cicd_events") else []
+    copies = chance.sample(kept, len(kept) // 10) if table.endswith(("_posts", "_events")) else []
     return chance.sample(kept + copies, len(kept + copies))
 
 

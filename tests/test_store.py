@@ -1,11 +1,14 @@
 from pathlib import Path
+from unittest.mock import patch
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
+from shiptally.session import concurrently
 from shiptally.sources import Export, Store, open_models, open_store
-from shiptally.sources.scratch import materialize
+from shiptally.sources.files import Folder
+from shiptally.sources.scratch import discard, materialize, temporary_steps
 from shiptally.sources.store import ConcurrentChange
 from tests.support import Stopped, rows
 
@@ -26,42 +29,32 @@ def test_a_commit_shows_all_of_its_changes_or_none(spark, store_dir):
     assert reopened.unused_folders() == []
 
 
-def test_earlier_versions_stay_readable(spark, store_dir):
-    store = Store(spark, store_dir)
+def test_a_reader_keeps_its_tables_while_a_job_replaces_them(spark, store_dir):
+    store, readers = Store(spark, store_dir), []
     for size in (1, 2):
         with store.commit() as commit:
             commit.replace("a", spark.range(size))
-    assert [Store(spark, store_dir, version=v).read("a").count() for v in (1, 2)] == [1, 2]
+        readers.append(Store(spark, store_dir))
+    assert [reader.read("a").count() for reader in readers] == [1, 2]
     assert len(store.unused_folders()) == 1
 
 
-def test_two_jobs_may_change_different_tables_but_not_the_same(spark, store_dir):
-    first, second, third = (Store(spark, store_dir) for _ in range(3))
+def test_a_job_cannot_publish_over_changes_that_it_has_not_seen(spark, store_dir):
+    first, second = (Store(spark, store_dir) for _ in range(2))
     with first.commit() as commit:
         commit.append("a", spark.range(1))
-    with second.commit() as commit:
+    with pytest.raises(ConcurrentChange), second.commit() as commit:
         commit.append("b", spark.range(1))
-    with pytest.raises(ConcurrentChange), third.commit() as commit:
-        commit.append("a", spark.range(1))
-    assert set(Store(spark, store_dir).tables()) == {"a", "b"}
+    assert set(Store(spark, store_dir).tables()) == {"a"}
 
 
-def test_rewriting_a_large_table_keeps_its_unaffected_files(spark, tmp_path):
-    store = Store(spark, str(tmp_path / "a store"))
-    files = 2 * spark.sparkContext.defaultParallelism + 2
-    with store.commit() as commit:
-        commit.replace("t", spark.range(0, 10 * files, 1, files).withColumn("value", F.lit(0)))
-    before = set(store.read("t").inputFiles())
-    for changed in (3, 15):
+def test_opening_finds_the_newest_commit_without_listing_them(spark, store_dir):
+    store = Store(spark, store_dir)
+    for number in range(1, 19):
         with store.commit() as commit:
-            commit.rewrite(
-                "t",
-                lambda stored: stored.where(f"id = {changed}"),
-                lambda stored: stored.selectExpr("id", f"IF(id = {changed}, 1, value) AS value"),
-            )
-    assert len(before - set(store.read("t").inputFiles())) == 2
-    expected = [(n, int(n in (3, 15)), "t") for n in range(10 * files)]
-    assert rows(store.read_together(["t"], {"id": "bigint", "value": "int"})) == expected
+            commit.mark("number", number)
+        with patch.object(Folder, "last", None), patch.object(Folder, "names", None):
+            assert Store(spark, store_dir).mark("number") == number
 
 
 def test_one_pass_can_fill_several_tables_and_leave_some_empty(spark, store_dir):
@@ -93,3 +86,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(0, 3, 1, 1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert Path(shared).name in file.split("/")
+
+
+def test_a_run_removes_the_steps_it_has_finished_with_and_nothing_else(spark, tmp_path):
+    def folder(frame) -> Path:
+        return Path(urlparse(frame.inputFiles()[0]).path).parent
+
+    spark.range(1).write.parquet(str(tmp_path / "input"))
+    given, earlier = spark.read.parquet(str(tmp_path / "input")), materialize(spark.range(1))
+    with temporary_steps() as keep:
+        made = [keep(materialize(given)), *concurrently(spark, materialize, [given, given])]
+        folders = list(map(folder, [given, earlier, *made]))
+    assert [path.exists() for path in folders] == [True, True, True, False, False]
+    discard(given, earlier)
+    assert [path.exists() for path in folders[:3]] == [True, False, True]

@@ -1,22 +1,40 @@
+from datetime import timedelta
+
 import pytest
 
 from shiptally import streaming
 from shiptally.plans.ingest.endpoints import POSTED_MODELS
 from shiptally.sources import Commit, Export, Store
+from shiptally.sources.journal import received_near
+from shiptally.sources.layout import FEEDS
 from shiptally.statements import statement
-from shiptally.streaming.events import COMMIT_TO_PRODUCTION, build_time_job
+from shiptally.streaming.events import BUILD_TIME_WEEKLY, COMMIT_TO_PRODUCTION
 from shiptally.streaming.runner import apply_once, follow, start
 from shiptally.streaming.tables import ALL_POSTS, task_stages_job
-from tests.support import START, assert_matches_sql, enum, post, rows, stopped_at, write_rows
+from tests.support import (
+    START,
+    assert_matches_sql,
+    enum,
+    post,
+    read_rows,
+    rows,
+    stopped_at,
+    write_export,
+    write_rows,
+)
 
 
 @pytest.mark.parametrize("name", streaming.__all__)
-def test_a_stream_resumes_after_a_stop_within_a_batch(spark, tiny, store_dir, name):
-    job = getattr(streaming, name)
+def test_a_stream_resumes_after_a_stop_and_takes_in_what_landed_since(
+    spark, tiny, tmp_path, store_dir, name
+):
+    job, feeds = getattr(streaming, name), {feed: read_rows(tiny, feed) for feed in FEEDS}
+    data = write_export(tmp_path / "growing", {feed: sent[::2] for feed, sent in feeds.items()})
     with stopped_at(Commit, "mark", lambda _, batch_id: batch_id == 1):
-        job(spark, tiny, store_dir, batches=4)
+        job(spark, data, store_dir, batches=2)
     assert list(Store(spark, store_dir).state["marks"].values()) == [0]
-    assert assert_matches_sql(job(spark, tiny, store_dir, batches=4), statement(name), tiny) > 0
+    write_export(tmp_path / "growing", feeds)
+    assert assert_matches_sql(job(spark, data, store_dir, batches=2), statement(name), tiny) > 0
     assert list(Store(spark, store_dir).state["marks"].values()) == [3]
 
 
@@ -34,10 +52,9 @@ def land(spark, tmp_path, store_dir):
     folder = tmp_path / "landing"
 
     def run(job, feed_rows: list[dict]) -> Store:
-        write_rows(folder / f"{len(list(folder.glob('*')))}.parquet", job.feed, feed_rows)
-        start(
-            job, follow(spark, str(folder), job.feed), store_dir, availableNow=True
-        ).awaitTermination()
+        write_rows(folder / f"{len(list(folder.glob('*')))}.parquet", job.feeds[0], feed_rows)
+        stream = follow(spark, str(folder), job.feeds[0])
+        start(job, store_dir, stream, availableNow=True).awaitTermination()
         return Store(spark, store_dir)
 
     return run
@@ -58,14 +75,38 @@ def test_a_late_post_cannot_bring_back_the_stages_of_an_emptied_changelog(land):
     assert stages_after(3, "not an array") == stages_after(1, todo) == []
 
 
-def test_bounded_state_still_counts_a_timely_repeat_once(land):
+def test_a_repeat_counts_once_and_an_event_from_long_ago_is_not_dropped(land):
     end = int(START.timestamp() * 1000)
     event = {"event_id": 1, "received_at": START, "kind": "CI", "run_uri": "s://a/b/c"}
     event |= {"run_start_ms": end - 120_000, "run_end_ms": end}
-    job = build_time_job(repeats_within="2 days")
-    land(job, [event])
-    weekly = land(job, [event, event | {"event_id": 2}]).read("live_build_time_weekly")
-    assert rows(weekly, "pipeline_id", "runs", "avg_minutes") == [("s|a|b", 2, 2.0)]
+    land(BUILD_TIME_WEEKLY, [event, event | {"event_id": 3, "received_at": START + timedelta(400)}])
+    store = land(BUILD_TIME_WEEKLY, [event, event | {"event_id": 2, "run_start_ms": end}])
+    weekly = rows(store.read("live_build_time_weekly"), "runs", "avg_minutes", "late_events")
+    assert weekly == [(2, 1.0, 1)]
+
+
+def test_a_hot_artifact_is_paired_within_two_weeks_across_batches(land):
+    def events(kind: str, days: range) -> list[dict]:
+        sent = {"kind": kind, "artifact_uri": "s://a/b/c", "deploy_uri": "s://shop/Prod/1"}
+        sent["deploy_status"] = "Success"
+        return [
+            sent | {"event_id": 2 * day + (kind == "CD"), "received_at": START + timedelta(day)}
+            for day in days
+        ]
+
+    built, released = range(0, 365, 2), range(0, 365, 7)
+    land(COMMIT_TO_PRODUCTION, events("CI", built[::2]) + events("CD", released))
+    pairs = land(COMMIT_TO_PRODUCTION, events("CI", built)).read("live_commit_to_production")
+    expected = [(2 * b, 2 * r + 1) for b in built for r in released if abs(b - r) <= 14]
+    assert rows(pairs, "ci_event_id", "cd_event_id") == expected
+
+
+def test_one_late_row_does_not_make_a_batch_read_all_history_since(spark):
+    days = spark.range(3000).selectExpr("id", "timestamp_seconds(id * 86400) AS received_at")
+    near = received_near(days.where("id IN (3, 2998)"), margin_micros=86_400_000_000)
+    assert rows(days.where(near), "id") == [(2,), (3,), (4,), (2997,), (2998,), (2999,)]
+    scattered = days.where("id % 20 = 0")
+    assert scattered.where(received_near(scattered)).count() == 150
 
 
 def test_all_endpoints_can_be_loaded_as_a_stream(land):

@@ -1,9 +1,10 @@
 import json
+import random
 from itertools import product
 
 import pytest
 
-from shiptally.plans import sync
+from shiptally.plans import dashboards, delivery, sync
 from shiptally.plans.quality import orphan_references
 from shiptally.plans.sync.catalog import (
     CATALOG,
@@ -13,8 +14,7 @@ from shiptally.plans.sync.catalog import (
     StreamKind,
     parse_catalog,
 )
-from shiptally.plans.sync.modes import QUARANTINE, landed_mark, read_stream, sync_streams
-from shiptally.plans.sync.records import read_connector_output
+from shiptally.plans.sync.modes import QUARANTINE, read_stream, sync_connector_output
 from shiptally.sources import Commit, Store
 from tests.support import assert_same_rows, at, enum, line, read_rows, rows, stopped_at
 
@@ -25,8 +25,10 @@ def pull_request(line_id: int, run: int, key: int | None, day: int) -> dict:
 
 
 def test_syncing_as_lines_land_with_a_stop_equals_syncing_once(spark, sample, export, tmp_path):
-    in_order = sorted(read_rows(sample, "sync_lines"), key=lambda row: row["run_started_at"])
-    lines = [row | {"line_id": number} for number, row in enumerate(in_order)]
+    """The lines land in any order, so parts of most runs come after later runs."""
+    sent = read_rows(sample, "sync_lines")
+    random.Random(0).shuffle(sent)
+    lines = [row | {"line_id": number} for number, row in enumerate(sent)]
     everything, pieces, once = export(sync_lines=lines), str(tmp_path / "a"), str(tmp_path / "b")
     for landed in (len(lines) // 3, len(lines) - 30):
         sync.sync_all_streams(spark, export(sync_lines=lines[:landed]), pieces)
@@ -57,14 +59,20 @@ def test_the_saved_cursor_drops_late_records_even_of_new_keys(spark, export, sto
     assert quarantined == [(4, lines[3]["line"], "no_key"), (5, lines[4]["line"], "no_cursor")]
 
 
+def test_a_late_run_takes_back_what_a_later_one_should_not_have_accepted(spark, export, store_dir):
+    lines = [pull_request(*sent) for sent in [(1, 0, 6, 1), (2, 2, 6, 4), (3, 2, 7, 5), (4, 2, 8, 6)]]
+    sync.sync_dedup_pull_requests(spark, export(sync_lines=lines), store_dir)
+    lines.append(pull_request(5, 1, 9, 5))
+    synced = sync.sync_dedup_pull_requests(spark, export(sync_lines=lines), store_dir)
+    assert rows(synced, "id", "line_id") == [(6, 1), (8, 4), (9, 5)]
+
+
 def test_runs_can_be_synced_from_the_text_files_of_a_connector(spark, tmp_path, store_dir):
     store = Store(spark, store_dir)
     for day in (1, 2):
         printed = tmp_path / f"run-{day}.jsonl"
         printed.write_text('{"type": "LOG"}\n' + pull_request(0, day, 7, day)["line"] + "\n")
-        synced = store.mark(landed_mark(PULL_REQUESTS), 0)
-        lines = read_connector_output(spark, str(printed), "c", at(f"2025-07-0{day}"), synced)
-        sync_streams(store, lines, [PULL_REQUESTS])
+        sync_connector_output(store, str(printed), "c", at(f"2025-07-0{day}"), [PULL_REQUESTS])
     assert rows(store.read(PULL_REQUESTS.table), "id", "updated_at") == [(7, at("2025-06-02"))]
 
 
@@ -182,7 +190,8 @@ def test_every_kind_is_converted_once_to_rows_that_refer_to_each_other(spark, ex
         line(4, 1, "c__git__collaborators", **api, login="kim", type="Mannequin"),
         line(5, 1, "c__git__collaborators", **api, login=""),
         line(6, 1, "c__git__labels", id=1, name="bug"),
-        line(7, 1, "c__git__repositories", id=1, fields={"name": "web", "dateModified": 60}),
+        line(7, 1, "c__git__repositories", id=1, fields={"name": "api", "dateModified": 60}),
+        line(0, 1, "c__git__repositories", id=2, fields={"name": "web", "dateModified": 60}),
     ]
     sync.sync_convert_all_sources(spark, export(sync_lines=lines), store_dir)
     later = "2025-06-02T00:00:00Z"
@@ -197,14 +206,103 @@ def test_every_kind_is_converted_once_to_rows_that_refer_to_each_other(spark, ex
         ("vcs_Label", "bug", 1),
         ("vcs_Membership", "git|acme|git|kim", 1),
         ("vcs_Organization", "git|acme", 5),
-        ("vcs_Organization", "git|c", 1),
-        ("vcs_PullRequest", "git|acme|api|5", 2),
+        ("vcs_PullRequest", "git|acme|api|5", 1),
         ("vcs_Repository", "git|acme|api", 4),
-        ("vcs_Repository", "git|c|web", 1),
         ("vcs_User", "git|kim", 1),
     ]
     store = Store(spark, store_dir)
     assert rows(store["vcs_PullRequest"], "state", "origin") == [(enum("Merged", "merged"), "c")]
     assert rows(store["vcs_Commit"], "message") == [("Fix",)]
-    assert rows(store.read("conversion_quarantine"), "line_id") == [(5,)]
+    repositories = store["vcs_Repository"].selectExpr("id AS repository_id", "name AS shown")
+    for child in ("vcs_Branch", "vcs_PullRequest"):
+        assert rows(store[child].join(repositories, "repository_id"), "shown") == [("api",)]
+    quarantined = rows(store.read("conversion_quarantine"), "line_id", "reason")
+    assert quarantined == [(0, "unknown_organization"), (5, "incomplete_key")]
+    assert orphan_references(spark, store).isEmpty()
+
+
+def test_a_declared_owner_places_a_repository_that_the_streams_leave_open(spark, export):
+    stream = "c__git__repositories"
+    lines = [line(n, 1, stream, id=n, fields={"name": "api", "dateModified": 1}) for n in (1, 2)]
+    lines += [line(n, 1, "c__git__branches", repository=f"org{n}/api", name="x") for n in (3, 4)]
+    owners = [
+        {"record_id": n, "stream": stream, "organization": organization, "repository": "api-v2"}
+        for n, organization in [(1, "org3"), (2, "")]
+    ]
+    data = export(sync_lines=lines, sync_repository_owners=owners)
+    placed = rows(sync.sync_owned_repositories(spark, data), "record_id", "repository_id")
+    assert placed == [(1, "git|org3|api-v2"), (2, None)]
+
+
+def june(day: int) -> str:
+    return f"2025-06-{day:02}T00:00:00Z"
+
+
+def test_tracker_rows_follow_new_keys_and_statuses_and_feed_the_dashboards(spark, export, store_dir):
+    def issue(line_id: int, run: int, key: str, **fields) -> dict:
+        moves = [(3, "Closed"), (2, "Open"), (2, "Unheard of")]
+        log = [{"created": june(d), "items": [{"field": "status", "to": to}]} for d, to in moves]
+        fields |= {"status": "Closed", "epic": "E-1", "project": "P", "updated": june(run)}
+        return line(line_id, run, "c__Jira__issues", id="1", key=key, fields=fields, changelog=log)
+
+    epic = {"summary": "Checkout", "status": "In Progress", "updated": june(1)}
+    lines = [
+        issue(1, 1, "OLD-1", assignee="kim", labels=["a"]),
+        line(2, 1, "c__Jira__workflow_statuses", name="Closed", category="Todo"),
+        line(3, 1, "c__Jira__epics", id="9", key="E-1", fields=epic),
+        line(4, 1, "other__Jira__workflow_statuses", name="Open", category="Todo"),
+    ]
+    sync.sync_tracker_to_tasks(spark, export(connector_lines=lines), store_dir)
+    lines.append(issue(5, 2, "NEW-1", assignee="lee", labels=["b", "b", 7], points=5))
+    lines.append(line(6, 2, "c__Jira__workflow_statuses", name="Closed", category="Done"))
+    tasks = sync.sync_tracker_to_tasks(spark, export(connector_lines=lines), store_dir)
+
+    assert rows(tasks, "id", "status_changelog.detail", "status_changelog.category") == [
+        ("Jira|NEW-1", ["Open", "Unheard of", "Closed"], [None, None, "Done"])
+    ]
+    store = Store(spark, store_dir)
+    assert rows(store["tms_TaskAssignment"], "id") == [("Jira|NEW-1|Jira|lee",)]
+    assert rows(store["tms_TaskTag"], "id") == [("b|Jira|NEW-1",)]
+    assert rows(dashboards.epics_completion(spark, store)) == [("Checkout", 5, 5, 1)]
     assert orphan_references(spark, store).isEmpty()
+
+
+def test_a_run_tried_again_stays_one_build_beside_the_stored_ones(spark, export, store_dir):
+    run = {"id": 7, "workflow_id": 3, "repository": "acme/api", "head_sha": "abc"}
+    failed = {"status": "completed", "conclusion": "timed_out", "updated_at": june(1)}
+    lines = [
+        line(1, 1, "c__ci__workflow_runs", **run, **failed, run_attempt=1),
+        line(2, 1, "c__ci__workflow_runs", **run | {"id": 8, "repository": "a/b/c"}, **failed),
+        line(3, 1, "c__ci__workflows", id=3, name="CI", repository="acme/api", updated_at=june(1)),
+        line(4, 2, "c__ci__workflow_runs", **run, status="queued", updated_at=june(2)),
+    ]
+    with Store(spark, store_dir).commit() as commit:
+        commit.replace("cicd_Build", spark.sql("SELECT 'stored' AS id"))
+    for landed, outcome in [(3, ("Failed", at("2025-06-01"))), (4, ("Queued", None))]:
+        builds = sync.sync_ci_runs_to_builds(spark, export(connector_lines=lines[:landed]), store_dir)
+        found = rows(builds, "id", "workflow_name", "commit_id", "status_category", "ended_at")
+        assert found == [("ci|acme|3|7", "CI", "ci|acme|api|abc", *outcome)]
+    store = Store(spark, store_dir)
+    assert rows(store["cicd_Build"], "id") == [("ci|acme|3|7",), ("stored",)]
+    assert rows(store.read("ci_runs_quarantine"), "line_id") == [(2,)]
+
+
+def test_an_incident_follows_its_log_and_is_open_once_triggered_again(spark, export, store_dir):
+    log = [("a", "acknowledge", 2), ("a", "resolve", 3), ("a", "annotate", 4)]
+    log += [("b", "resolve", 2), ("b", "trigger", 3), ("unknown", "resolve", 2)]
+    lines = [
+        line(-n, 1, "c__pager__incidents", id=name, service="shop", created_at=june(1))
+        for n, name in enumerate("ab", 1)
+    ]
+    for n, (incident, kind, day) in enumerate(log):
+        entry = {"id": str(n), "incident": {"id": incident}, "type": kind, "created_at": june(day)}
+        lines.append(line(n, 1, "c__pager__incident_log_entries", **entry))
+    incidents = sync.sync_pager_to_incidents(spark, export(connector_lines=lines), store_dir)
+    assert rows(incidents, "id", "status_category", "acknowledged_at", "resolved_at", "events") == [
+        ("pager|a", "Resolved", at("2025-06-02"), at("2025-06-03"), 3),
+        ("pager|b", "Created", None, None, 2),
+    ]
+    store = Store(spark, store_dir)
+    assert rows(delivery.time_to_restore(spark, store)) == [("shop", 2, 1, 48, 48)]
+    assert store["ims_IncidentEvent"].count() == 5
+    assert rows(store.read("pager_quarantine"), "line_id", "reason") == [(5, "no_incident")]

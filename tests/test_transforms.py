@@ -40,6 +40,19 @@ def test_a_target_that_the_export_lacks_is_created_from_all_rows(spark, tmp_path
     assert rows(transforms.tasks_to_incidents(spark, str(tmp_path)), "id") == [("|1",)]
 
 
+def test_flat_columns_are_stored_alike_whatever_the_number_of_files(spark, tiny, tmp_path):
+    def stored(files: int):
+        folder = str(tmp_path / str(files))
+        with Store(spark, folder, tiny).commit() as commit:
+            commit.replace("cicd_Deployment", commit.store["cicd_Deployment"].repartition(files))
+        transforms.builds_to_deployments(spark, folder)
+        return Store(spark, folder).read("cicd_Deployment")
+
+    few, many = stored(2), stored(40)
+    assert_same_rows(few, many)
+    assert many.where("NOT status_category <=> status.category").isEmpty()
+
+
 def test_a_second_run_on_the_store_itself_changes_nothing(spark, tiny, store_dir):
     first = transforms.builds_to_deployments(spark, tiny, store_dir)
     assert_same_rows(transforms.builds_to_deployments(spark, store_dir), first)

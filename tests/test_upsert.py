@@ -6,9 +6,10 @@ from datetime import timedelta
 import pytest
 
 from shiptally.model import MODELS
-from shiptally.operators.deletes import replay
+from shiptally.operators.deletes import DeleteLedger
 from shiptally.operators.fanout import Changes
 from shiptally.operators.upsert import POSITION, upsert
+from shiptally.sources import Store
 from shiptally.sources.scratch import materialize
 from tests.support import START, rows
 
@@ -23,7 +24,7 @@ def random_values(chance: random.Random) -> dict:
 
 def random_history(chance: random.Random, rules: int) -> tuple[list[dict], list[dict], list[dict]]:
     """Stored rows, changes and deletes. A third of the changes hit one id, and times often tie."""
-    positions = [(START + timedelta(seconds=20 * chance.randrange(40)), seq) for seq in range(160)]
+    positions = [(START + timedelta(seconds=20 * chance.randrange(40)), n, 0) for n in range(160)]
     stored = [{"id": str(n)} | random_values(chance) for n in range(0, 60, 2)]
     changes = [
         {"id": str(max(0, chance.randrange(-25, 50))), "position": position}
@@ -70,20 +71,29 @@ def test_batches_in_any_order_with_repeats_equal_one_change_at_a_time(spark, see
 
 def test_columns_that_changes_do_not_carry_are_passed_on(spark):
     stored = spark.createDataFrame([("1", "kept")], "id string, note string")
-    change = {"id": "1", "position": (START, 1), "rule": 1, "name": "new", "platform": "ignored"}
+    change = {"id": "1", "position": (START, 1, 0), "rule": 1, "name": "new", "platform": "ignored"}
     merged = upsert(stored, as_changes(spark, [change]), RULES)
     assert rows(merged, "note", "name", "platform", "_writes") == [("kept", "new", None, 1)]
 
 
-@pytest.mark.parametrize(("seed", "rules"), [(1, 2), (2, 3), (3, 3)])
-def test_deletes_among_upserts_equal_one_call_at_a_time(spark, seed, rules):
+@pytest.mark.parametrize(("seed", "rules", "batches"), [(1, 2, 1), (2, 3, 2), (3, 3, 3)])
+def test_deletes_among_upserts_in_any_batches_equal_one_call_at_a_time(
+    spark, store_dir, seed, rules, batches
+):
+    model, store = MODELS["compute_Application"], Store(spark, store_dir)
     stored, changes, deletes = random_history(random.Random(seed), rules)
-    table, removals = replay(
-        materialize(spark.createDataFrame(stored, ROW)),
-        Changes(
-            MODELS["compute_Application"], materialize(as_changes(spark, changes)), RULES[:rules]
-        ),
-        materialize(spark.createDataFrame(deletes, f"origin string, position {POSITION}")),
-    )
-    found = rows(table, "id", *COLUMNS), rows(removals, "id", "removed_at.seq")
+    with store.commit() as commit:
+        commit.replace(model.name, spark.createDataFrame(stored, ROW))
+    for batch in range(batches):
+        written = materialize(as_changes(spark, changes[batch::batches]))
+        calls = spark.createDataFrame(deletes[batch::batches], f"origin string, position {POSITION}")
+        of_model = f"'{model.name}' AS model"
+        named = written.selectExpr("position", of_model, "id", "origin", "rule < 2 AS sets")
+        with store.commit() as commit:
+            calls = materialize(calls.selectExpr("*", of_model))
+            ledger = DeleteLedger(commit, "posts", [model.name], named, calls)
+            ledger.apply(Changes(model, written, RULES[:rules]), store.read_like("sent", written))
+            commit.append("sent", written)
+    removals = rows(store.read("posts_removals"), "id", "removed_at.seq")
+    found = rows(store[model.name], "id", *COLUMNS), removals
     assert found == one_at_a_time(stored, changes + deletes)
