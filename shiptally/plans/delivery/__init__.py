@@ -1,5 +1,6 @@
 """Delivery performance, from merged pull requests over deployments to incidents."""
 
+from shiptally.plans.delivery.changesets import deployment_changesets
 from shiptally.plans.delivery.metrics import (
     change_failure_rate,
     delivery_scorecard,
@@ -9,13 +10,16 @@ from shiptally.plans.delivery.metrics import (
     lead_time_for_changes,
     time_to_restore,
 )
+from shiptally.plans.delivery.releases import release_bug_scorecard
 
 __all__ = [
     "change_failure_rate",
     "delivery_scorecard",
+    "deployment_changesets",
     "deployment_frequency",
     "environment_promotion_times",
     "incident_suspect_deployment",
     "lead_time_for_changes",
+    "release_bug_scorecard",
     "time_to_restore",
 ]

@@ -12,6 +12,7 @@ from shiptally.plans.insights.posted import (
     metric_series_by_tag,
     survey_results,
     tool_adoption_weekly,
+    tool_impact_on_pull_requests,
 )
 
 __all__ = [
@@ -24,4 +25,5 @@ __all__ = [
     "pr_review_wait_percentiles",
     "survey_results",
     "tool_adoption_weekly",
+    "tool_impact_on_pull_requests",
 ]

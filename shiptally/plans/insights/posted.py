@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiptally.functions import json
+from shiptally.functions.keys import entity_key
 from shiptally.functions.text import decimal_number
-from shiptally.functions.times import utc_date, week_of
+from shiptally.functions.times import HOUR, micros_between, utc_date, week_of
 from shiptally.model import MODELS
 from shiptally.model.columns import aliased, flatten
+from shiptally.operators.asof import as_of_join
 from shiptally.operators.frames import left_join_many, splittable
 from shiptally.operators.relations import look_up
 from shiptally.plans.ingest.endpoints import Endpoint, asked_key, endpoints_writing, seat_key
@@ -123,6 +125,63 @@ def tool_adoption_weekly(spark: SparkSession, data: Source) -> DataFrame:
     )
 
 
+def tool_impact_on_pull_requests(
+    spark: SparkSession,
+    data: Source,
+    tool_category: str = "CodeAssistant",
+    look_back_hours: int = 720,
+) -> DataFrame:
+    """Merged pull requests and their cycle time per organization and week, `assisted` or not.
+
+    One is assisted if its author used a tool of the category, anywhere, at the time of the merge or
+    up to `look_back_hours` before. Only the last use matters, so many uses count no more than one.
+    """
+    models = open_models(spark, data)
+    uses = _tool_uses(models).where(F.col("tool_category") == tool_category)
+    uses = uses.selectExpr("user_id AS author_id", "used_at AS merged_at")
+    merged = _pull_requests(models).where("state.category = 'Merged'").drop("state")
+    idle = micros_between("match.merged_at", "merged_at")
+    assisted = F.coalesce(idle <= look_back_hours * HOUR, F.lit(False))
+    return (
+        as_of_join(merged, uses, "author_id", "merged_at")
+        .groupBy("organization_id", week_of("merged_at").alias("week"), assisted.alias("assisted"))
+        .agg(
+            F.count("*").alias("pull_requests"),
+            F.count_distinct("author_id").alias("authors"),
+            (F.avg(micros_between("created_at", "merged_at")) / HOUR).alias("avg_cycle_hours"),
+        )
+    )
+
+
+def _pull_requests(models: Models) -> DataFrame:
+    if isinstance(models, Store):
+        requests = models["vcs_PullRequest"].where("merged_at IS NOT NULL")
+        requests = requests.select("repository_id", "author_id", "state", "created_at", "merged_at")
+        repositories = models["vcs_Repository"]
+        return look_up(requests, "repository_id", repositories, "left", "organization_id")
+    post = Endpoint("vcs_pull_request")
+    source, *path = post.texts("data_pull_request", "source organization repository id")
+    first = {
+        "organization_id": entity_key(source, path[0]),
+        "author_id": entity_key(source, post.text("data_pull_request_author")),
+    }
+    last = {
+        "state": post.enum("data_pull_request_state"),
+        "created_at": post.time("data_pull_request_create_time"),
+        "merged_at": post.time("data_pull_request_merge_time"),
+    }
+    return (
+        _posts_to(models, "vcs_pull_request")
+        .selectExpr("position", *aliased(first | last | {"id": entity_key(source, *path)}))
+        .groupBy("id")
+        .agg(
+            F.min_by(F.struct(*first), "position").alias("first"),
+            F.max_by(F.struct(*last), "position").alias("last"),
+        )
+        .select("first.*", "last.*")
+    )
+
+
 def _tool_uses(models: Models) -> DataFrame:
     if isinstance(models, Store):
         uses = models["vcs_UserToolUsage"].select("user_tool_id", "used_at")

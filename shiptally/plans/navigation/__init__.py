@@ -1,5 +1,6 @@
 """Reads that follow the references between models."""
 
+from shiptally.plans.navigation.catalog_reads import nested_reads_by_catalog
 from shiptally.plans.navigation.nesting import (
     builds_with_ancestors,
     commit_lineage,
@@ -11,6 +12,7 @@ from shiptally.plans.navigation.task_graph import task_blockers, task_hierarchy,
 __all__ = [
     "builds_with_ancestors",
     "commit_lineage",
+    "nested_reads_by_catalog",
     "task_blockers",
     "task_commit_activity",
     "task_hierarchy",
