@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shiptally.llm import jobs, pii, quality, simhash, toxicity
 from shiptally.llm.corpus import read_table
-from shiptally.sources.scratch import discard, materialize
+from shiptally.sources.scratch import discard, materialize, temporary_steps
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,6 +55,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        before, docs = docs, materialize(stage(spark, docs, sf_dir))
+        with temporary_steps() as keep:
+            before, docs = docs, keep(materialize(stage(spark, docs, sf_dir)))
         discard(before)
     return docs
