@@ -145,8 +145,9 @@ def placeholder(span: Span) -> int:
 
 
 def cue_before(span: Span) -> int:
+    """A placeholder is announced just like a real value, so there the cue says nothing."""
     nearest = span.before[-2:] if span.kind in ("name", "secret") else span.before
-    return int(not CUES[span.kind].isdisjoint(nearest))
+    return int(not CUES[span.kind].isdisjoint(nearest) and not placeholder(span))
 
 
 def counter_cue_before(span: Span) -> int:
