@@ -1,11 +1,13 @@
 """The lexicons and patterns that vote for toxicity, and one scan that applies them all."""
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Mapping
 
 import ahocorasick
 
-# Abusive words and phrases by theme and language. A final * stands for any ending.
+# Abusive words and phrases by theme and language. A final * stands for any ending, and ** asks for
+# two different endings in one text.
 LEXICONS = {
     "insults": "idiot*, moron*, imbecile*, stupid, dumb, dimwit*, loser, losers, clown, jerk",
     "contempt": "pathetic, worthless, disgusting, despicable, repulsive, loathsome",
@@ -49,10 +51,10 @@ def words_of(text: str) -> list[str]:
 
 
 def terms_of(words: Iterable[str]) -> list[str]:
-    """Every one-word lexicon entry that would match: the words, and their stems with a `*`."""
+    """Every one-word lexicon entry that would match: the words, and their stems."""
     distinct = set(words)
-    stems = {word[:n] for n in STEM_LENGTHS for word in distinct if len(word) >= n}
-    return [*distinct, *(f"{stem}*" for stem in stems)]
+    stems = Counter([f"{word[:n]}*" for n in STEM_LENGTHS for word in distinct if len(word) >= n])
+    return [*distinct, *stems, *(f"{stem}*" for stem, forms in stems.items() if forms > 1)]
 
 
 class Scanner:
@@ -60,8 +62,9 @@ class Scanner:
 
     def __init__(self, lexicons: Mapping[str, Iterable[str]], more_terms: Iterable[str] = ()):
         self._lexicons = {name: frozenset(terms) for name, terms in lexicons.items()}
+        self._known = set(more_terms).union(*self._lexicons.values())
         self._automaton = ahocorasick.Automaton()
-        for term in set(more_terms).union(*self._lexicons.values()):
+        for term in {term.replace("**", "*") for term in self._known}:
             self._automaton.add_word(f" {term[:-1]}" if term.endswith("*") else f" {term} ", term)
         self._automaton.make_automaton()
         self.voters = [*self._lexicons, *PATTERNS]
@@ -76,9 +79,11 @@ class Scanner:
         return [*sorted(terms), *(f"voter: {voter}" for voter in self._fired(text, terms))]
 
     def _terms(self, text: str) -> set[str]:
-        if not len(self._automaton):
-            return set()
-        return {term for _, term in self._automaton.iter(f" {_spaced(text)} ")}
+        spaced, endings, found = f" {_spaced(text)} ", {}, set()
+        for end, term in self._automaton.iter(spaced) if self._known else ():
+            ending = spaced[end : spaced.index(" ", end)]
+            found.add(term if endings.setdefault(term, ending) == ending else f"{term}*")
+        return found & self._known
 
     def _fired(self, text: str, terms: set[str]) -> list[str]:
         fired = [name for name, lexicon in self._lexicons.items() if not lexicon.isdisjoint(terms)]
