@@ -30,6 +30,11 @@ def enum(category: str | None, detail: str | None = None) -> dict:
     return {"category": category, "detail": detail}
 
 
+def links(model: str, **targets: list[str | None]) -> list[dict]:
+    """Links of one model, from each keyword to each of its values."""
+    return [{"model": model, "from_id": a, "to_id": b} for a, ends in targets.items() for b in ends]
+
+
 def post(post_id: int, endpoint: str, minute: int | None = None, **variables) -> dict:
     """A post that arrives `minute` minutes after START, by default in the order of the ids."""
     received_at = START + timedelta(minutes=post_id if minute is None else minute)

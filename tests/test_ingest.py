@@ -160,6 +160,74 @@ def test_posted_reviews_join_the_exported_ones(spark, export, store_dir):
     assert rows(pr_summary(spark, store_dir), "avg_reviews") == [(2.0,)]
 
 
+def test_a_deployment_gets_its_build_only_if_no_link_created_it_first(spark, export):
+    deployed = {"compute_Application": "shop", "status": enum("Success"), "env": enum("Prod")}
+    deployed |= RUN | {"deploy_start_time": NOON, "deploy_end_time": NOON, "data_origin": "cd"}
+    other = named("deploy", source="cd", id="10")
+    posts = [
+        post(1, "cicd_artifact_deployment", 0, **ARTIFACT, **DEPLOY, data_origin="hub"),
+        post(2, "cicd_deployment_with_build", 0, **DEPLOY, **deployed),
+        post(3, "cicd_deployment_with_build", **other, **deployed),
+        post(4, "cicd_artifact_deployment", **ARTIFACT, **other, data_origin="hub"),
+    ]
+    found = ingest.ingest_deployments(spark, export(api_posts=posts, cicd_deployments=[{"id": "x"}]))
+    assert rows(found, "id", "build_id", "env_category", "origin", "refreshed_at") == [
+        ("cd|10", "ci|acme|main|7", "Prod", "cd", posts[3]["received_at"]),
+        ("cd|9", None, "Prod", "cd", START),
+        ("x", None, None, None, at("2025-06-01")),
+    ]
+
+
+def test_an_artifact_counts_each_link_once_and_keeps_the_build_it_was_created_with(spark, export):
+    posts = [
+        post(1, "cicd_artifact", **ARTIFACT, data_origin="first"),
+        post(2, "cicd_artifact_with_build", **ARTIFACT, **RUN),
+        *(post(n, "cicd_artifact_commit_association", **ARTIFACT, **COMMIT) for n in (3, 4)),
+    ]
+    assert rows(ingest.ingest_artifacts(spark, export(api_posts=posts))) == [
+        ("hub|acme|images|v1", "hub|acme|images", None, None, 1, 0, posts[3]["received_at"])
+    ]
+
+
+def test_only_its_own_endpoint_changes_the_origin_of_a_parent(spark, export):
+    stored = [
+        {"model": "cicd_Organization", "id": "ci|acme", "name": "Acme", "origin": "old"},
+        {"model": "cicd_Pipeline", "id": "ci|acme|main", "name": "Main", "origin": "old"},
+    ]
+    posts = [
+        post(1, "cicd_pipeline", **RUN, data_origin="own"),
+        post(2, "cicd_artifact_with_build", **ARTIFACT, **RUN, data_origin="child"),
+    ]
+    found = ingest.ingest_ci_parents(spark, export(entities=stored, api_posts=posts))
+    assert rows(found, "id", "parent_id", "name", "origin") == [
+        ("ci|acme", None, "Acme", "old"),
+        ("ci|acme|main", None, "Main", "own"),
+        ("hub|acme", None, None, "child"),
+        ("hub|acme|images", "hub|acme", None, "child"),
+    ]
+
+
+def test_a_posted_impact_does_not_change_an_incident_that_exists(spark, export):
+    def impact(post_id: int, incident: str, application: str, status: str) -> dict:
+        sent = named("incident", id=incident, status=enum(status), severity={})
+        sent |= {"data_created_at": NOON, "data_resolved_at": NOON}
+        sent["compute_Application"] = application
+        return post(post_id, "ims_incident_application_impact", **sent)
+
+    sent = [(1, "old", "shop", "Created"), (2, "new", "shop", "Created"), (3, "new", "x", "Resolved")]
+    data = export(
+        api_posts=[impact(*fields) for fields in sent],
+        ims_incidents=[{"id": "|old", "status": enum("Resolved")}],
+        entities=[{"model": "compute_Application", "id": "shop"}],
+    )
+    columns = "incident_id", "application_id", "status_category", "application_stored"
+    assert rows(ingest.ingest_incidents(spark, data), *columns) == [
+        ("|new", "shop", "Created", True),
+        ("|new", "x", "Created", False),
+        ("|old", "shop", "Resolved", True),
+    ]
+
+
 def test_a_delete_removes_what_has_its_origin_at_that_moment(spark, export, store_dir):
     stored = [
         {"id": f"t|{name}", "name": name, "origin": "old"} for name in ("gone", "moved", "back")

@@ -55,3 +55,9 @@ def test_the_stored_index_answers_like_a_scan(spark, sample, store_dir):
     search.commit_term_index(spark, sample, store_dir)
     scanned = search.commit_search(spark, sample, searches).drop("repository_id")
     assert_same_rows(search_index(Store(spark, store_dir), searches), scanned)
+
+
+def test_the_stored_stems_answer_like_an_english_scan(spark, tiny):
+    scanned = search.commit_search_english(spark, tiny).drop("repository_id")
+    assert not scanned.isEmpty()
+    assert_same_rows(search.commit_search_indexed(spark, tiny), scanned)

@@ -76,6 +76,15 @@ def test_runs_can_be_synced_from_the_text_files_of_a_connector(spark, tmp_path,
     assert rows(store.read(PULL_REQUESTS.table), "id", "updated_at") == [(7, at("2025-06-02"))]
 
 
+def test_a_diff_compares_the_last_two_runs_and_counts_repeats(spark, export):
+    sent = [(3, "same"), (3, "twice"), (3, None), (2, "same"), (2, "twice"), (2, "twice"), (1, "old")]
+    lines = [line(n, run, "a__git__branches", name=name) for n, (run, name) in enumerate(sent)]
+    lines.append(line(9, 1, "b__git__branches", name="only"))
+    changed = sync.snapshot_diff(spark, export(sync_lines=lines))
+    expected = [(None, 0, 1), ("only", 0, 1), ("twice", 2, 1)]
+    assert rows(changed, "name", "old_count", "new_count") == expected
+
+
 def test_a_stream_name_may_be_spelled_with_escapes(spark, export):
     escaped = line(1, 1, "a__git__branches", name="main")
     escaped["line"] = escaped["line"].replace("branches", r"\u0062ranches")
