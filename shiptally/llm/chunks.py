@@ -51,7 +51,8 @@ class ChunkEncoder:
         chunks = pa.LargeStringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
         ).dictionary_encode()
-        ids = pa.array(list(map(self._encode, chunks.dictionary.to_pylist())), pa.large_binary())
+        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self._encode, distinct)), pa.large_binary())
         return concatenated(ids.take(chunks.indices), np.searchsorted(cuts, text_bounds))
 
 

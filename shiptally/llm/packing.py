@@ -12,6 +12,7 @@ Other columns are ignored, and no rows give no rows.
 
 import heapq
 import json
+import re
 import struct
 from collections.abc import Iterable, Iterator
 from pathlib import Path
@@ -32,6 +33,9 @@ PIECE_COLUMNS = (
     "ids binary"
 )
 
+# A chunk that the split pattern is sure to leave whole.
+LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
 
 class AttentionCost(NamedTuple):
     """The work for a piece: feed-forward layers per token, and attention per pair of tokens."""
@@ -170,9 +174,15 @@ def _chunk_encoder(definition: str) -> ChunkEncoder:
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    merge, split = tokenizer.model.tokenize, tokenizer.pre_tokenizer.pre_tokenize_str
+    spellings = [split(chr(code))[0][0] for code in range(256)]
 
     def encode(chunk: str) -> bytes:
-        ids = tokenizer.encode(chunk, add_special_tokens=False).ids
+        # For one word, the steps before and after the merges would take most of the time.
+        if LATIN_WORD.fullmatch(chunk):
+            ids = [token.id for token in merge(chunk.translate(spellings))]
+        else:
+            ids = tokenizer.encode(chunk, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
     return ChunkEncoder(encode)
