@@ -33,11 +33,15 @@ def row_identity(*content: str) -> Column:
     return F.struct(F.col("doc_id").alias("id"), F.xxhash64(*content).alias("content"))
 
 
+def lot(*key: str) -> Column:
+    """A number from 0 up to 1 that looks random, but is the same for a key in every run."""
+    return F.pmod(F.xxhash64(*key), F.lit(1 << 52)) / (1 << 52)
+
+
 def bounded_sample(frame: DataFrame, rows: int, *key: str) -> DataFrame:
-    """At most so many rows, those whose key hashes lowest, so every run draws the same ones.
+    """At most so many rows, those whose key has the lowest `lot`.
 
     The rows are thinned out before they are ranked, so the ranking task gets a bounded number.
     """
-    draw = F.pmod(F.xxhash64(*key), F.lit(1 << 52)) / (1 << 52)
     share = (2 * rows + 20) / max(1, frame.count())
-    return frame.where(draw < share).orderBy(draw, *key).limit(rows)
+    return frame.where(lot(*key) < share).orderBy(lot(*key), *key).limit(rows)

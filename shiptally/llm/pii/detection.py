@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiptally.llm.corpus import bounded_sample, or_empty
+from shiptally.llm.corpus import lot, or_empty
 from shiptally.llm.label_models import Reliabilities
 from shiptally.llm.linear import LinearClassifier, fit_classifier
 from shiptally.llm.pii.candidates import KINDS, candidates
@@ -55,7 +55,8 @@ def fit_pii_model(docs: DataFrame, *, balance: float = 0.3, max_examples: int =
     """Estimate the labelers' reliabilities from all spans of all texts, and train the classifier.
 
     `balance` is the chance that a span is personal if no labeler votes on it. The classifier is
-    fitted on at most `max_examples` spans, labelled with their probabilities.
+    fitted on at most `max_examples` spans, labelled with their probabilities. Every pattern of
+    votes has the same quota of those, so that rare kinds of data are not crowded out.
     """
 
     def vote(texts):
@@ -71,10 +72,10 @@ def fit_pii_model(docs: DataFrame, *, balance: float = 0.3, max_examples: int =
     votes = np.array(patterns["votes"].to_pylist(), int).reshape(-1, len(LABELERS))
     labelers = Reliabilities.fit(votes, patterns["count"].to_numpy(), balance)
     labels = patterns.append_column("positive", pa.array(labelers.posterior(votes)))
-    examples = bounded_sample(voted, max_examples, "doc_id", "number", "features")
-    classifier = fit_classifier(
-        examples.join(F.broadcast(docs.sparkSession.createDataFrame(labels)), "votes")
-    )
+    draw, quota = lot("doc_id", "number", "features"), max_examples / max(1, len(patterns))
+    labelled = voted.join(F.broadcast(docs.sparkSession.createDataFrame(labels)), "votes")
+    drawn = labelled.where(draw * F.col("count") < quota)
+    classifier = fit_classifier(drawn.orderBy(draw * F.col("count")).limit(max_examples))
     discard(voted)
     names = (labeler.__name__ for labeler in LABELERS)
     return PiiModel(dict(zip(names, labelers.reliability.tolist(), strict=True)), classifier)
