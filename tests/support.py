@@ -88,8 +88,8 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> int:
     """Compare names, types and rows with DuckDB's answer over an export; return the row count."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         expected = connection.sql(sql).to_arrow_table()
     assert frame.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     _assert_close(rows(frame), _sorted_rows(expected))
