@@ -81,7 +81,7 @@ class DeleteLedger:
     ):
         self._commit, self._name, store = commit, name, commit.store
         earlier = store.read_like(f"{name}_timeline", named)
-        named = commit.append(f"{name}_timeline", named)
+        self._named = named = commit.append(f"{name}_timeline", named)
         found = self._stored_rows_met(models, named, calls).join(earlier, ROW, "left_anti")
         found = commit.append(f"{name}_timeline", found.select(named.columns))
         timeline = union_all([earlier, named, found])
@@ -120,18 +120,19 @@ class DeleteLedger:
         """
         model, rows = changes.model.name, changes.rows
         stored = self._commit.store.stored(model)
-        fates = self._fates.where(F.col("model") == model)
+        fates, ids = (frame.where(F.col("model") == model) for frame in (self._fates, self._named))
         if model in self.models_to_redo and stored is not None:
             redone = fates.where("redone")
             rows = union_all([rows, earlier.join(redone, "id", "left_semi")])
             parts = [stored.join(redone, "id", "left_anti")]
             if model in self._models["stored_redone"]:
                 parts.append(self._spared(model, stored, redone.where("was_stored")))
+                ids = union_all([ids, redone])
             stored = union_all(parts)
         if model in self._models["removed"]:
             void = F.expr("change.id = fate.id AND change.position < fate.removed_at")
             rows = rows.alias("change").join(fates.alias("fate"), void, "left_anti")
-        self._commit.replace(model, replace(changes, rows=rows).applied_to(stored))
+        self._commit.replace(model, replace(changes, rows=rows).applied_to(stored, ids))
 
     def _spared(self, model: str, stored: DataFrame, redone: DataFrame) -> DataFrame:
         """Set aside removed rows that no changes could build again; return those that come back.

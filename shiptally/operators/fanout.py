@@ -85,16 +85,17 @@ class Changes:
     rows: DataFrame
     overwrites: list[tuple[str, ...]]
 
-    def applied_to(self, stored: DataFrame | None) -> DataFrame:
+    def applied_to(self, stored: DataFrame | None, ids: DataFrame | None = None) -> DataFrame:
         """The model's table after these changes; derived columns that it has stay current.
 
-        Only the stored rows with a changed id take part in the merge.
+        Only the stored rows with a changed id take part in the merge. A caller that has those `ids`
+        at hand, or more, spares their being worked out again.
         """
 
         def merge(touched: DataFrame | None) -> DataFrame:
             return upsert(touched, self.rows, self.overwrites)
 
-        ids = self.rows.select("id")
+        ids = (self.rows if ids is None else ids).select("id")
         merged = merge(None) if stored is None else change_matching(stored, ids, merge)
         merged = conform(merged, self.model, keep=merged.columns)
         is_flattened = derived_columns(self.model).keys() & merged.columns

@@ -3,8 +3,7 @@
 -- reads: both_post_feeds as api_posts
 WITH RECURSIVE writes AS (
     SELECT seq, received_at, model, id, lower(replace(model, '_', '')) AS spelling,
-        spelling = replace(
-            regexp_replace(endpoint, '_(with_build|with_start_end|from_run)$', ''), '_', '') AS sets,
+        spelling = replace(regexp_replace(endpoint, '_(with_.*|from_run)$', ''), '_', '') AS sets,
         IF(NOT sets AND (regexp_matches(endpoint, '^(metrics|survey|vcs_user_tool)')
             OR model = 'vcs_Commit' AND endpoint != 'vcs_pull_request'
             OR model = 'cicd_Build' AND endpoint = 'cicd_artifact_with_build'),
@@ -15,11 +14,12 @@ WITH RECURSIVE writes AS (
     FROM valid_posts
     WHERE starts_with(endpoint, 'delete_')
 ), fatal AS (
-    SELECT w.model, w.id, w.seq, w.sets, d.seq AS removed
+    SELECT model, id, seq, sets, (
+        SELECT min(d.seq) FROM deletes d
+        WHERE d.spelling = w.spelling AND d.origin = w.origin AND d.seq > w.seq) AS removed
     FROM writes w
-    ASOF JOIN deletes d ON d.spelling = w.spelling AND d.origin = w.origin AND w.seq < d.seq
-    ASOF LEFT JOIN (FROM writes WHERE sets) s ON s.model = w.model AND s.id = w.id AND w.seq < s.seq
-    WHERE s.seq IS NULL OR d.seq < s.seq
+    QUALIFY removed < coalesce(min(IF(sets, seq, NULL)) OVER (PARTITION BY model, id ORDER BY seq
+        ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), removed + 1)
 ), lives AS (
     SELECT model, id, min(seq) AS born FROM writes GROUP BY ALL
     UNION ALL
