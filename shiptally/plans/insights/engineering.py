@@ -127,15 +127,18 @@ def flaky_test_cases(spark: SparkSession, data: Source) -> DataFrame:
     tested = models["qa_TestExecutionCommitAssociation"].selectExpr(
         "test_execution_id AS id", "commit_id"
     )
-    executions = models["qa_TestExecution"].join(tested.dropna(), "id")
-    columns = ["test_case_id", "status"]
+    executions, columns = models["qa_TestExecution"], ["test_case_id", "status"]
     results = join_embedded(models, executions, "qa_TestCaseResult", "result", columns).where(
         "result.test_case_id IS NOT NULL AND result.status.category IN ('Success', 'Failure')"
     )
-    passed = F.col("result.status.category") == "Success"
+    # An execution's repeats of a case are reduced before they meet its commits.
+    outcomes = results.selectExpr(
+        "id", "result.test_case_id", "result.status.category = 'Success' AS passed"
+    ).distinct()
     return (
-        results.groupBy("result.test_case_id", "commit_id")
-        .agg((F.bool_or(passed) & ~F.bool_and(passed)).alias("flaky"))
+        outcomes.join(tested.dropna(), "id")
+        .groupBy("test_case_id", "commit_id")
+        .agg((F.bool_or("passed") & ~F.bool_and("passed")).alias("flaky"))
         .groupBy("test_case_id")
         .agg(F.count("*").alias("commits"), F.count_if("flaky").alias("flaky_commits"))
         .withColumn("flaky_share", F.expr("flaky_commits / commits"))
