@@ -2,5 +2,5 @@
 
 Tasks, code, builds, deployments and incidents are loaded from raw feeds into one canonical model
 and turned into dashboards and delivery metrics. The jobs are in `shiptally.plans` and
-`shiptally.streaming`; everything else is what they are made of.
+`shiptally.streaming`; the packages beside those are what they are made of.
 """

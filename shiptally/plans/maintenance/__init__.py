@@ -1,4 +1,4 @@
-"""Looking after a store: loading, compacting, purging, migrating and backfilling it."""
+"""Looking after a store: loading, purging, migrating and backfilling it."""
 
 from shiptally.plans.maintenance.flattening import (
     backfill_pull_request_columns,

@@ -24,7 +24,8 @@ def on(day: int) -> date:
 def build(day: int, status: str, minutes: int, steps: int) -> dict:
     times = dict.fromkeys(["created_at", "started_at"], june(day))
     times["ended_at"] = june(day) + timedelta(minutes=minutes)
-    return times | {"id": str(day), "pipeline_id": "CI", "status": enum(status), "steps": [{}] * steps}
+    outcome = {"status": enum(status), "steps": [{}] * steps}
+    return {"id": str(day), "pipeline_id": "CI"} | times | outcome
 
 
 def task(name: str, kind: str, points: int | None, *moves: tuple) -> dict:

@@ -33,7 +33,8 @@ def history(spark, tmp_path_factory) -> str:
     incidents = [
         {"id": "early", "created_at": at("2025-05-30"), "resolved_at": at("2025-05-29")},
         {"id": "at once", "created_at": at("2025-06-01"), "resolved_at": at("2025-06-01")},
-        {"id": "later", "created_at": at("2025-06-03T01:30"), "resolved_at": at("2025-06-03T07:30")},
+        {"id": "later", "created_at": at("2025-06-03T01:30")}
+        | {"resolved_at": at("2025-06-03T07:30")},
         {"id": "undated"},
     ]
     requests = [
@@ -41,7 +42,8 @@ def history(spark, tmp_path_factory) -> str:
         {"id": "waiting", "merged_at": at("2025-05-31T12:00"), "merge_commit_id": "c2"},
         {"id": "open", "merge_commit_id": "c1"},
     ]
-    related = links("cicd_ArtifactDeployment", v1=["staged", "failed", "first b", "first a", "again"])
+    deployed = ["staged", "failed", "first b", "first a", "again"]
+    related = links("cicd_ArtifactDeployment", v1=deployed)
     related += links("cicd_ArtifactCommitAssociation", v1=["c1"], v2=["c2"])
     hit = dict.fromkeys(["early", "at once", "later", "undated", "unknown"], ["shop"])
     tables = {
@@ -124,7 +126,8 @@ def test_the_tracker_scorecard_counts_first_releases_and_skips_planned_ones(spar
     data = export(
         tms_tasks=tasks,
         entities=[{"model": "tms_Release", "id": r, "ended_at": at(t)} for r, t in dates.items()],
-        entity_links=links("tms_TaskProjectRelationship", story=["P", None], fixed=["P"], open=["P"])
+        entity_links=links("tms_TaskProjectRelationship", story=["P", None])
+        + links("tms_TaskProjectRelationship", fixed=["P"], open=["P"])
         + links("tms_TaskReleaseRelationship", story=["r1", "r2", "r3", "r4"], fixed=["r2"]),
     )
     assert rows(delivery.release_bug_scorecard(spark, data)) == [

@@ -43,11 +43,12 @@ def test_an_author_is_active_for_thirty_days_from_each_commit(spark, export):
     ]
 
 
-def test_a_merge_is_assisted_by_any_use_in_the_look_back_both_ends_included(spark, export, store_dir):
+def test_a_merge_is_assisted_by_any_use_in_the_look_back_with_both_ends(spark, export, store_dir):
     merges = ["01T23:59:59", "02T00:00:00", "03T00:00:00", "03T00:00:01"]
     request = named("pull_request", source="git", organization="acme", repository="api")
     request |= named("pull_request", author="kim", state=enum("Merged"))
-    request |= {"data_pull_request_create_time": "2025-06-01T00:00:00Z", "data_merge_commit_sha": ""}
+    request |= named("pull_request", create_time="2025-06-01T00:00:00Z")
+    request["data_merge_commit_sha"] = "abc"
     own = [named("pull_request", id=time, merge_time=f"2025-06-{time}Z") for time in merges]
     use = named("user", source="git", uid="kim") | named("org", source="git", uid="elsewhere")
     use |= {"data_tool": enum("Pair"), "data_used_at": "2025-06-02T00:00:00Z"}

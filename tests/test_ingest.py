@@ -170,7 +170,8 @@ def test_a_deployment_gets_its_build_only_if_no_link_created_it_first(spark, exp
         post(3, "cicd_deployment_with_build", **other, **deployed),
         post(4, "cicd_artifact_deployment", **ARTIFACT, **other, data_origin="hub"),
     ]
-    found = ingest.ingest_deployments(spark, export(api_posts=posts, cicd_deployments=[{"id": "x"}]))
+    data = export(api_posts=posts, cicd_deployments=[{"id": "x"}])
+    found = ingest.ingest_deployments(spark, data)
     assert rows(found, "id", "build_id", "env_category", "origin", "refreshed_at") == [
         ("cd|10", "ci|acme|main|7", "Prod", "cd", posts[3]["received_at"]),
         ("cd|9", None, "Prod", "cd", START),
@@ -214,7 +215,8 @@ def test_a_posted_impact_does_not_change_an_incident_that_exists(spark, export):
         sent["compute_Application"] = application
         return post(post_id, "ims_incident_application_impact", **sent)
 
-    sent = [(1, "old", "shop", "Created"), (2, "new", "shop", "Created"), (3, "new", "x", "Resolved")]
+    sent = [(1, "old", "shop", "Created"), (2, "new", "shop", "Created")]
+    sent.append((3, "new", "x", "Resolved"))
     data = export(
         api_posts=[impact(*fields) for fields in sent],
         ims_incidents=[{"id": "|old", "status": enum("Resolved")}],
@@ -263,7 +265,8 @@ def test_late_posts_are_put_in_order_with_the_deletes_of_earlier_calls(spark, ex
 
     def replay(*posts: dict) -> list[tuple]:
         data = export(tms_tasks=stored, api_posts=posts)
-        return rows(ingest.replay_tasks_with_deletes(spark, data, store_dir), "id", "name", "origin")
+        left = ingest.replay_tasks_with_deletes(spark, data, store_dir)
+        return rows(left, "id", "name", "origin")
 
     assert replay(post(5, "delete_tms_task", data_origin="old")) == []
     late_writes = task_post(2, "gone", "old"), task_post(3, "moved", "new")

@@ -60,7 +60,8 @@ def test_the_saved_cursor_drops_late_records_even_of_new_keys(spark, export, sto
 
 
 def test_a_late_run_takes_back_what_a_later_one_should_not_have_accepted(spark, export, store_dir):
-    lines = [pull_request(*sent) for sent in [(1, 0, 6, 1), (2, 2, 6, 4), (3, 2, 7, 5), (4, 2, 8, 6)]]
+    sent = [(1, 0, 6, 1), (2, 2, 6, 4), (3, 2, 7, 5), (4, 2, 8, 6)]
+    lines = [pull_request(*fields) for fields in sent]
     sync.sync_dedup_pull_requests(spark, export(sync_lines=lines), store_dir)
     lines.append(pull_request(5, 1, 9, 5))
     synced = sync.sync_dedup_pull_requests(spark, export(sync_lines=lines), store_dir)
@@ -77,7 +78,8 @@ def test_runs_can_be_synced_from_the_text_files_of_a_connector(spark, tmp_path,
 
 
 def test_a_diff_compares_the_last_two_runs_and_counts_repeats(spark, export):
-    sent = [(3, "same"), (3, "twice"), (3, None), (2, "same"), (2, "twice"), (2, "twice"), (1, "old")]
+    sent = [(3, "same"), (3, "twice"), (3, None)]
+    sent += [(2, "same"), (2, "twice"), (2, "twice"), (1, "old")]
     lines = [line(n, run, "a__git__branches", name=name) for n, (run, name) in enumerate(sent)]
     lines.append(line(9, 1, "b__git__branches", name="only"))
     changed = sync.snapshot_diff(spark, export(sync_lines=lines))
@@ -247,7 +249,7 @@ def june(day: int) -> str:
     return f"2025-06-{day:02}T00:00:00Z"
 
 
-def test_tracker_rows_follow_new_keys_and_statuses_and_feed_the_dashboards(spark, export, store_dir):
+def test_tracker_rows_follow_new_keys_and_statuses_and_feed_dashboards(spark, export, store_dir):
     def issue(line_id: int, run: int, key: str, **fields) -> dict:
         moves = [(3, "Closed"), (2, "Open"), (2, "Unheard of")]
         log = [{"created": june(d), "items": [{"field": "status", "to": to}]} for d, to in moves]
@@ -288,7 +290,8 @@ def test_a_run_tried_again_stays_one_build_beside_the_stored_ones(spark, export,
     with Store(spark, store_dir).commit() as commit:
         commit.replace("cicd_Build", spark.sql("SELECT 'stored' AS id"))
     for landed, outcome in [(3, ("Failed", at("2025-06-01"))), (4, ("Queued", None))]:
-        builds = sync.sync_ci_runs_to_builds(spark, export(connector_lines=lines[:landed]), store_dir)
+        data = export(connector_lines=lines[:landed])
+        builds = sync.sync_ci_runs_to_builds(spark, data, store_dir)
         found = rows(builds, "id", "workflow_name", "commit_id", "status_category", "ended_at")
         assert found == [("ci|acme|3|7", "CI", "ci|acme|api|abc", *outcome)]
     store = Store(spark, store_dir)

@@ -15,6 +15,7 @@ from tests.support import START, rows
 
 COLUMNS = ["name", "platform", "origin"]
 ROW = "id string, name string, platform string, origin string"
+DELETE = f"origin string, position {POSITION}"
 RULES = [("name", "platform", "origin"), ("name", "origin"), ()]
 
 
@@ -86,7 +87,7 @@ def test_deletes_among_upserts_in_any_batches_equal_one_call_at_a_time(
         commit.replace(model.name, spark.createDataFrame(stored, ROW))
     for batch in range(batches):
         written = materialize(as_changes(spark, changes[batch::batches]))
-        calls = spark.createDataFrame(deletes[batch::batches], f"origin string, position {POSITION}")
+        calls = spark.createDataFrame(deletes[batch::batches], DELETE)
         of_model = f"'{model.name}' AS model"
         named = written.selectExpr("position", of_model, "id", "origin", "rule < 2 AS sets")
         with store.commit() as commit:
