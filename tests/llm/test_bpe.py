@@ -3,9 +3,9 @@ import random
 import struct
 
 import pytest
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tiktoken import Encoding
 
 from shiptally.llm import jobs
 from shiptally.llm.bpe import Codec, decode_documents, encode_documents, read_ranks
@@ -22,7 +22,7 @@ def packed(ids: list[int]) -> bytes:
 
 
 def merging_encoder(ranks: dict):
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: packed(encoding.encode_ordinary(text or ""))
 
 
@@ -76,7 +76,8 @@ def test_odd_documents_make_the_round_trip(spark, ranks):
 
 def test_no_ids_decode_to_nothing_and_unknown_ones_are_refused(spark, ranks):
     assert encode_documents(documents(spark, []), ranks).isEmpty()
-    assert decode_documents(frame(spark, [(1,)], "doc_id long, ids binary"), ranks).first()[1] == b""
+    without_ids = frame(spark, [(1,)], "doc_id long, ids binary")
+    assert decode_documents(without_ids, ranks).first().decoded == b""
     with pytest.raises(IndexError):
         Codec(ranks).decode([packed([len(ranks)])])
     with pytest.raises(ValueError, match="each of the 256 bytes"):

@@ -88,7 +88,7 @@ def test_no_link_is_lost_in_crowded_shards_or_without_a_broadcast(
     spark, radius, tree_size, broadcast
 ):
     values = dict(enumerate(clustered_fingerprints(7)))
-    listed = frame(spark, [(signed(v), n) for n, v in values.items()], "fingerprint long, node long")
+    listed = frame(spark, [*enumerate(map(signed, values.values()))], "node long, fingerprint long")
     roots = by_id(simhash.fingerprint_roots(listed, radius, tree_size, broadcast), "root")
     assert {n: roots.get(n, n) for n in values} == components_by_hand(values, radius)
 

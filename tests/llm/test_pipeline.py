@@ -8,6 +8,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from shiptally.llm import __main__ as command_line
 from shiptally.llm import jobs
 from shiptally.llm.chunks import ID, tokenizer_path
 from shiptally.sources.scratch import new_folder
@@ -45,3 +46,10 @@ def test_no_documents_give_no_pieces_and_only_the_result_is_left_behind(spark, t
     before = set(shared.iterdir())
     assert run(spark, tmp_path, documents(spark, []), []).isEmpty()
     assert len(set(shared.iterdir()) - before) == 1
+
+
+def test_a_job_can_be_run_from_the_command_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    documents(spark, ["hello world"]).write.parquet(str(tmp_path / "documents.parquet"))
+    command_line.main(["token_round_trips", str(tmp_path), str(tmp_path / "tokens")])
+    assert spark.read.parquet(str(tmp_path / "tokens")).first().n_tokens == 2

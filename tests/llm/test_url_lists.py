@@ -8,7 +8,9 @@ from tests.llm.support import by_id, frame, with_clashing_columns
 from tests.support import START, rows
 
 CAPTURES = "page_id long, url string, fetched_at timestamp"
-ENTRIES = "list_name string, pattern string, action string, listed_at timestamp, expires_at timestamp"
+ENTRIES = (
+    "list_name string, pattern string, action string, listed_at timestamp, expires_at timestamp"
+)
 
 
 def day(number: int):
