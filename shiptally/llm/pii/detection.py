@@ -91,13 +91,18 @@ def find_pii(docs: DataFrame, model: PiiModel, *, threshold: float = 0.5) -> Dat
 
 
 def redact(docs: DataFrame, model: PiiModel, *, threshold: float = 0.5) -> DataFrame:
-    """All rows and columns, with each span in `text` replaced by a marker such as `[EMAIL]`."""
+    """All rows and columns, with each span in `text` replaced by a marker such as `[EMAIL]`.
+
+    If there is a column `n_chars`, a changed text gets its new length there.
+    """
 
     @F.arrow_udf("string")
     def changed(texts: pa.Array) -> pa.Array:
         return pa.array([model.redacted(text.as_py(), threshold) for text in texts], pa.string())
 
-    return docs.withColumn("text", F.coalesce(changed(or_empty("text")), "text"))
+    new = changed(or_empty("text"))
+    updates = {"text": new, "n_chars": F.length(new)}
+    return docs.withColumns({c: F.coalesce(updates[c], c) for c in updates if c in docs.columns})
 
 
 def _describe(span: Span) -> tuple[list[int], list[str]]:
