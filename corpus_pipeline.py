@@ -5,7 +5,6 @@ the tables. All but the last return documents with the columns that they came wi
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shiptally.llm import jobs, pii, quality, simhash, toxicity
 from shiptally.llm.corpus import read_table
@@ -29,9 +28,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers, and set `n_chars` to the new length (null if no text)."""
-    redacted = pii.redact(docs, pii.fit_pii_model(docs))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by markers. Every document stays, and a clean one as it is."""
+    return pii.redact(docs, pii.fit_pii_model(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
