@@ -6,9 +6,10 @@ than the corpus's usual text, and boilerplate far more. The network is trained o
 the corpus: each task improves a copy on the documents that it reads, and the copies are averaged
 between rounds. Only the averaged weights are collected.
 
-A token is a run of letters and digits, or one other visible character. One that is too rare for
-the vocabulary is predicted as `RARE` and then spelled, each byte given the one before, so that it
-too has a true probability and nonsense costs more than a rare word.
+A token is a run of letters, digits and non-ASCII characters, or one other character that is not
+white space. One that is too rare for the vocabulary is predicted as `RARE` and then spelled, each
+byte given the one before, so that it too has a true probability and nonsense costs more than a
+rare word.
 
 A null text is empty. A text without tokens has the log-likelihood 0 and no perplexity. Tokens of
 equal frequency enter the vocabulary in alphabetical order. Every row is learned from and scored,
@@ -16,12 +17,14 @@ whatever its `doc_id`, and equal texts score alike. Other columns are ignored, a
 rows.
 """
 
-import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import compress, pairwise, repeat
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +33,12 @@ from shiptally.llm.corpus import or_empty
 from shiptally.llm.window_network import Shape, WindowNetwork
 from shiptally.llm.workers import map_batches, map_texts, text_slices
 
-# Spelled with ASCII ranges only, so that it cuts strings in Spark just as it cuts bytes in Python.
-TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|[^\x20\x09-\x0D]"
+_BLANK, _WORD, _MARK = range(3)
+_BYTE_CLASS = bytes(
+    _BLANK if byte.isspace() else _WORD if byte.isalnum() or not byte.isascii() else _MARK
+    for byte in (bytes([value]) for value in range(256))
+)
+
 OUTSIDE, RARE, FIRST_WORD = 0, 1, 2
 
 # The shares of the corpus at which the copies are averaged. The first rounds are short, so the
@@ -56,15 +63,29 @@ class MaskedModel:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
         """The ids of the texts with `OUTSIDE` around each, each text's number of tokens, and its
         rare tokens, with a space around each."""
-        tokenize, margin = re.compile(TOKEN.encode()).findall, np.full(self.shape.reach, OUTSIDE)
-        rows, lengths, spellings = [margin], [], []
-        for text in texts:
-            tokens = tokenize(text.encode())
-            ids = np.fromiter(map(self.vocabulary.get, tokens, repeat(RARE)), np.intp, len(tokens))
-            rows += ids, margin
-            lengths.append(len(ids))
-            spellings.append(b" ".join([b"", *compress(tokens, (ids == RARE).tolist()), b""]))
-        return np.concatenate(rows), np.array(lengths), spellings
+        tokens, bounds = tokenize(texts)
+        places = pc.index_in(tokens, pa.array(list(self.vocabulary), tokens.type))
+        lengths, reach = np.diff(bounds), self.shape.reach
+        ids = np.full(len(tokens) + reach * len(bounds), OUTSIDE)
+        margins = np.repeat(reach * np.arange(1, len(bounds)), lengths)
+        ids[np.arange(len(tokens)) + margins] = pc.add(places, FIRST_WORD).fill_null(RARE)
+        rare = np.flatnonzero(places.is_null())
+        by_text = pa.ListArray.from_arrays(np.searchsorted(rare, bounds), tokens.take(rare))
+        joined = pc.binary_join(by_text, pa.scalar(b" ", tokens.type)).to_pylist()
+        return ids, lengths, [b" %b " % spelling if spelling else b"" for spelling in joined]
+
+
+def tokenize(texts: list[str]) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+    """The tokens of all the texts, and the bounds of each text's among them."""
+    encoded = [text.encode() + b" " for text in texts]
+    data = b"".join(encoded)
+    classes = np.frombuffer(data.translate(_BYTE_CLASS), np.uint8)
+    starts = (classes == _MARK) | (classes == _WORD) & (np.roll(classes, 1) != _WORD)
+    visible = data.translate(None, string.whitespace.encode())
+    offsets = np.append(np.flatnonzero(starts.compress(classes != _BLANK)), len(visible))
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(visible)]
+    bounds = np.searchsorted(np.flatnonzero(starts), np.cumsum([0, *map(len, encoded)]))
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers), bounds
 
 
 def train_masked_model(
@@ -111,15 +132,20 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
 def _vocabulary(texts: DataFrame, size: int) -> tuple[dict[bytes, int], np.ndarray]:
     """The ids of the most frequent tokens, and how often each id occurs in all the texts."""
-    tokens = texts.select(F.explode(F.regexp_extract_all("text", F.lit(TOKEN), 0)).alias("token"))
-    counted = tokens.groupBy("token").count()
+
+    def count(batches):
+        for _, some in text_slices(batches):
+            yield tokenize(some)[0].value_counts().flatten()
+
+    counted = map_batches(texts.select("text"), count, "token binary, n long")
+    counted = counted.groupBy("token").agg(F.sum("n").alias("count"))
     # The row without a token is the total, which sorts first.
     with_total = counted.rollup("token").agg(F.sum("count").alias("n"))
     rows = with_total.orderBy(F.desc("n"), "token").limit(size - FIRST_WORD + 1).collect()
     counts = np.zeros(size)
     counts[RARE : RARE + len(rows)] = [row.n for row in rows]
     counts[RARE] -= counts[FIRST_WORD:].sum()
-    return {row.token.encode(): at for at, row in enumerate(rows[1:], FIRST_WORD)}, counts
+    return {bytes(row.token): at for at, row in enumerate(rows[1:], FIRST_WORD)}, counts
 
 
 def _train_round(

@@ -6,17 +6,12 @@ import numpy as np
 import pytest
 
 from shiptally.llm import jobs
-from shiptally.llm.masked_lm import (
-    OUTSIDE,
-    RARE,
-    TOKEN,
-    score_pseudo_likelihood,
-    train_masked_model,
-)
+from shiptally.llm.masked_lm import OUTSIDE, RARE, score_pseudo_likelihood, train_masked_model
 from shiptally.llm.window_network import Shape, WindowNetwork
 from tests.llm.support import ODD_TEXTS, by_id, documents, odd_documents
 from tests.support import read_rows
 
+TOKEN = r"[0-9A-Za-z\x80-\U0010FFFF]+|[^ \t-\r]"
 SMALL = Shape(reach=2, radix=3, embedding=8, hidden=16)
 
 
