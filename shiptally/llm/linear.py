@@ -42,7 +42,8 @@ def fit_classifier(examples: DataFrame) -> LinearClassifier:
 
 
 def _fit(rows: DataFrame, count: int) -> LinearClassifier:
-    rows = rows.coalesce(1 + count // EXAMPLES_PER_TASK)
+    # Sorted, so that sums are rounded alike in every run.
+    rows = rows.coalesce(1 + count // EXAMPLES_PER_TASK).sortWithinPartitions(*rows.columns)
     uses = rows.select(F.explode("features").alias("name")).groupBy("name").count()
     frequent = uses.orderBy(F.desc("count"), "name").limit(MAX_FEATURES).collect()
     names = [row.name for row in frequent] or [""]

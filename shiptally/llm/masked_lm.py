@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiptally.llm.corpus import or_empty
+from shiptally.llm.corpus import lot, or_empty
 from shiptally.llm.window_network import Shape, WindowNetwork
 from shiptally.llm.workers import map_batches, map_texts, text_slices
 
@@ -98,8 +98,7 @@ def train_masked_model(
     seed: int = 0,
 ) -> MaskedModel:
     """Count the tokens of all texts, then learn from each of them once per epoch."""
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1000)) / 1000
-    texts = docs.select(draw.alias("draw"), or_empty("text").alias("text"))
+    texts = docs.select(lot("doc_id").alias("draw"), or_empty("text").alias("text"))
     vocabulary, counts = _vocabulary(texts, shape.vocabulary)
     model = MaskedModel(shape, vocabulary, counts, shape.initial_weights(seed), np.ones(BYTE_PAIRS))
     for step, (start, end) in enumerate(list(pairwise(ROUNDS)) * epochs):
@@ -112,7 +111,7 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Each row's `doc_id`, `n_tokens`, `n_words`, `log_likelihood` and `pseudo_perplexity`.
 
     The logarithm is natural. The perplexity is per word, so padding a text with predictable
-    punctuation does not improve it.
+    punctuation does not improve it. For a text of endless words it may be infinite.
     """
 
     def score(texts):
@@ -197,7 +196,7 @@ def _byte_pairs(spelling: bytes) -> np.ndarray:
 
 
 def _count_words(text: str) -> int:
-    is_visible = np.frombuffer(b" " + text.encode(), np.uint8) > 0x20
+    is_visible = np.frombuffer(f" {text}".encode().translate(_BYTE_CLASS), np.uint8) != _BLANK
     return np.count_nonzero(is_visible[1:] > is_visible[:-1])
 
 

@@ -5,6 +5,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -13,6 +14,8 @@ from shiptally.llm import jobs
 from shiptally.llm.chunks import ID, tokenizer_path
 from shiptally.sources.scratch import new_folder
 from tests.llm.support import ODD_TEXTS, documents, frame, odd_documents, prose
+from tests.support import rows
+from tests.test_task_failures import failing_once
 
 LABELS = "doc_id long, toxic int"
 
@@ -48,6 +51,13 @@ def test_no_documents_give_no_pieces_and_only_the_result_is_left_behind(spark, t
     assert len(set(shared.iterdir()) - before) == 1
 
 
+@pytest.mark.parametrize("name", ["quality_rules", "simhash_near_dedup", "packing"])
+def test_a_stage_whose_tasks_fail_midway_and_are_retried_gives_the_same_rows(spark, name):
+    stage = dict(corpus_pipeline.STAGES)[name]
+    docs = documents(spark, [prose(n % 30, 40 + n % 30) for n in range(40)])
+    assert rows(stage(spark, failing_once(docs), "")) == rows(stage(spark, docs, ""))
+
+
 def test_a_job_can_be_run_from_the_command_line(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(command_line, "build_session", lambda: spark)
     documents(spark, ["hello world"]).write.parquet(str(tmp_path / "documents.parquet"))
