@@ -156,8 +156,8 @@ def refresh_dashboards(
         if store.mark(f"{run}.{name}") is None:
             with temporary_steps(), store.commit() as commit:
                 cards = dashboards[name](models, as_of, filters)
-                for card, result in cards.items():
-                    commit.replace(f"{run}.{name}.{card}", result)
+                tables = [(f"{run}.{name}.{card}", result) for card, result in cards.items()]
+                concurrently(store.spark, lambda table: commit.replace(*table), tables)
                 commit.mark(f"{run}.{name}", list(cards))
         return store.mark(f"{run}.{name}")
 
