@@ -2,8 +2,8 @@
 
 Whether a delete removes a row depends only on the row's origin at that moment. So a `DeleteLedger`
 keeps a narrow timeline of origins for all models, and the removals that follow from it. A batch
-recomputes the removals of just the rows that it concerns. All that happened to a row before its
-last removal is void, and the rest is a plain upsert.
+recomputes the removals of just the rows that its deletes or its late writes concern. All that
+happened to a row before its last removal is void, and the rest is a plain upsert.
 """
 
 from collections.abc import Collection
@@ -12,9 +12,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiptally.model.spec import TEXT
 from shiptally.operators.asof import as_of_join
 from shiptally.operators.fanout import Changes
-from shiptally.operators.frames import having_keys_of, union_all
+from shiptally.operators.frames import having_keys_of, splittable, union_all
 from shiptally.operators.upsert import POSITION
 from shiptally.sources import Commit
 from shiptally.sources.scratch import materialize, materialize_measuring
@@ -22,7 +23,7 @@ from shiptally.sources.scratch import materialize, materialize_measuring
 ROW = ["model", "id"]
 TARGET = ["model", "origin"]
 
-# The position of a row that was stored before the ledger began. Nulls sort before all else.
+# The position of a row that was loaded rather than upserted. Nulls sort before all else.
 BEGINNING = f"CAST(named_struct('at', NULL, 'seq', NULL, 'feed', NULL) AS {POSITION})"
 
 _FOLD = f"""aggregate(
@@ -40,12 +41,12 @@ _FOLD = f"""aggregate(
 
 
 def find_removals(timeline: DataFrame, deletes: DataFrame) -> DataFrame:
-    """Each time that a row (model, id) is `removed_at`, and whether it `was_stored` to begin with.
+    """Each time that a row (model, id) is `removed_at`, and whether any write of it `was_stored`.
 
-    `timeline` is as `named_rows` gives it, and `deletes` has model, origin and position. Each
-    write is given its doom, the next delete of its origin. Between two deletes of a model only a
-    row's first write and its last that sets the origin matter, so however often a row is written,
-    it has at most one such spell per delete to go through.
+    `timeline` has those writes as `named_rows` gives them, and `deletes` has model, origin and
+    position. Each write is given its doom, the next delete of its origin. Between two deletes of a
+    model only a row's first write and its last that sets the origin matter, so however often a row
+    is written, it has at most one such spell per delete to go through.
     """
 
     def with_next_delete(writes: DataFrame, name: str, *alike: str) -> DataFrame:
@@ -55,17 +56,14 @@ def find_removals(timeline: DataFrame, deletes: DataFrame) -> DataFrame:
         return matched.select(*writes.columns, F.col("match.position").alias(name))
 
     doomed = with_next_delete(with_next_delete(timeline, "doom", *TARGET), "until", "model")
-    write = F.struct("position", "doom")
+    write, was_stored = F.struct("position", "doom"), F.max("was_stored").alias("was_stored")
+    first, setter = F.min(write).alias("first"), F.max(F.when(F.col("sets"), write)).alias("setter")
     return (
         doomed.groupBy(*ROW, "until")
-        .agg(F.min(write).alias("first"), F.max(F.when(F.col("sets"), write)).alias("setter"))
+        .agg(first, setter, was_stored)
         .groupBy(*ROW)
-        .agg(F.sort_array(F.collect_list(F.struct("first", "setter"))).alias("spells"))
-        .selectExpr(
-            *ROW,
-            f"explode({_FOLD}) AS removed_at",
-            "spells[0].first.position.at IS NULL AS was_stored",
-        )
+        .agg(F.sort_array(F.collect_list(F.struct("first", "setter"))).alias("spells"), was_stored)
+        .selectExpr(*ROW, f"explode({_FOLD}) AS removed_at", "was_stored")
     )
 
 
@@ -80,15 +78,21 @@ class DeleteLedger:
         self, commit: Commit, name: str, models: Collection[str], named: DataFrame, calls: DataFrame
     ):
         self._commit, self._name, store = commit, name, commit.store
-        earlier = store.read_like(f"{name}_timeline", named)
-        self._named = named = commit.append(f"{name}_timeline", named)
-        found = self._stored_rows_met(models, named, calls).join(earlier, ROW, "left_anti")
+        named = commit.append(f"{name}_timeline", named.withColumn("was_stored", F.lit(False)))
+        self._named, earlier = named, store.read_like(f"{name}_timeline", named)
+        involved = union_all([named, having_keys_of(earlier, calls, *TARGET)])
+        involved = materialize(involved.select(ROW).distinct())
+        found = self._stored_rows_met(models, involved, calls).join(
+            earlier.join(involved, ROW, "left_semi"), [*ROW, "position"], "left_anti"
+        )
         found = commit.append(f"{name}_timeline", found.select(named.columns))
         timeline = union_all([earlier, named, found])
         deletes = union_all([calls, store.read_like(f"{name}_deletes", calls)]).drop("rows_removed")
 
-        concerned = union_all([named, having_keys_of(timeline, calls, *TARGET)])
-        concerned = materialize(having_keys_of(concerned, deletes, "model").select(ROW).distinct())
+        last_deletes = splittable(deletes.groupBy("model").agg(F.max("position").alias("last")))
+        late = union_all([named, found]).join(last_deletes, "model").where("position < last")
+        concerned = union_all([late, having_keys_of(timeline, calls, *TARGET)])
+        concerned = materialize(concerned.select(ROW).distinct())
         now = materialize(find_removals(timeline.join(concerned, ROW, "left_semi"), deletes))
         known = store.read_like(f"{name}_removals", now)
         removals = union_all([now, known.join(concerned, ROW, "left_anti")])
@@ -147,19 +151,22 @@ class DeleteLedger:
         return aside.join(spared, "id", "left_semi")
 
     def _stored_rows_met(
-        self, models: Collection[str], named: DataFrame, calls: DataFrame
+        self, models: Collection[str], involved: DataFrame, calls: DataFrame
     ) -> DataFrame:
-        """The stored rows that the batch writes or may delete, as writes at the `BEGINNING`."""
-        store, columns = self._commit.store, {"id": "string", "origin": "string"}
+        """The stored rows that are involved or have a deleted origin, each as the write that gave
+        it that origin. That is how the ledger learns what a load or another job has done."""
+        store = self._commit.store
+        columns = {"id": TEXT, "origin": TEXT, "_set_origin": POSITION, "_created": POSITION}
+        position = f"coalesce(_set_origin, _created, {BEGINNING}) AS position"
         tables = [store.read_together(list(filter(store.has_written, models)), columns)]
         for model in models:
             if not store.has_written(model) and (rows := store.stored(model)) is not None:
-                tables.append(rows.select(*columns, F.lit(model).alias("table")))
+                tables.append(rows.select("id", "origin", F.lit(model).alias("table")))
         return (
             union_all(tables)
             .withColumnRenamed("table", "model")
-            .join(named.selectExpr(*ROW, "true AS written").distinct(), ROW, "left")
+            .join(involved.selectExpr(*ROW, "true AS involved"), ROW, "left")
             .join(calls.selectExpr(*TARGET, "true AS targeted").distinct(), TARGET, "left")
-            .where("written OR targeted")
-            .selectExpr(*ROW, "origin", f"{BEGINNING} AS position", "true AS sets")
+            .where("involved OR targeted")
+            .selectExpr(*ROW, "origin", position, "true AS sets", "true AS was_stored")
         )

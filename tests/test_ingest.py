@@ -276,6 +276,16 @@ def test_late_posts_are_put_in_order_with_the_deletes_of_earlier_calls(spark, ex
     assert rows(report, "post_id", "rows_removed") == [(1, 2), (5, 1)]
 
 
+def test_a_delete_goes_by_the_origin_that_another_job_has_given_a_row(spark, export, store_dir):
+    def run(job, *posts: dict) -> list[tuple]:
+        return rows(job(spark, export(api_posts=posts), store_dir), "id", "origin")
+
+    run(ingest.replay_tasks_with_deletes, task_post(1, "a", "old"), task_post(2, "b", "new"))
+    run(ingest.ingest_tasks, task_post(3, "a", "new"), task_post(4, "b", "old"))
+    left = run(ingest.replay_tasks_with_deletes, post(5, "delete_tms_task", data_origin="old"))
+    assert left == [("t|a", "new")]
+
+
 def test_each_delete_endpoint_touches_only_its_own_model(spark, export, store_dir):
     posts = [
         post(1, "cicd_artifact_commit_association", **ARTIFACT, **COMMIT, data_origin="o"),
