@@ -17,7 +17,7 @@ from shiptally.operators.asof import as_of_join
 from shiptally.operators.fanout import Changes
 from shiptally.operators.frames import having_keys_of, splittable, union_all
 from shiptally.operators.upsert import POSITION
-from shiptally.sources import Commit
+from shiptally.sources import Commit, Store
 from shiptally.sources.scratch import materialize, materialize_measuring
 
 ROW = ["model", "id"]
@@ -77,33 +77,12 @@ class DeleteLedger:
     def __init__(
         self, commit: Commit, name: str, models: Collection[str], named: DataFrame, calls: DataFrame
     ):
-        self._commit, self._name, store = commit, name, commit.store
-        named = commit.append(f"{name}_timeline", named.withColumn("was_stored", F.lit(False)))
-        self._named, earlier = named, store.read_like(f"{name}_timeline", named)
-        involved = union_all([named, having_keys_of(earlier, calls, *TARGET)])
-        involved = materialize(involved.select(ROW).distinct())
-        found = self._stored_rows_met(models, involved, calls).join(
-            earlier.join(involved, ROW, "left_semi"), [*ROW, "position"], "left_anti"
-        )
-        found = commit.append(f"{name}_timeline", found.select(named.columns))
-        timeline = union_all([earlier, named, found])
-        deletes = union_all([calls, store.read_like(f"{name}_deletes", calls)]).drop("rows_removed")
-
-        last_deletes = splittable(deletes.groupBy("model").agg(F.max("position").alias("last")))
-        late = union_all([named, found]).join(last_deletes, "model").where("position < last")
-        concerned = union_all([late, having_keys_of(timeline, calls, *TARGET)])
-        concerned = materialize(concerned.select(ROW).distinct())
-        now = materialize(find_removals(timeline.join(concerned, ROW, "left_semi"), deletes))
-        known = store.read_like(f"{name}_removals", now)
-        removals = union_all([now, known.join(concerned, ROW, "left_anti")])
-        removed = commit.replace(f"{name}_removals", removals).groupBy("removed_at").count()
-        report = deletes.join(removed, F.col("position") == F.col("removed_at"), "left")
-        report = report.selectExpr(*calls.columns, "coalesce(count, 0) AS rows_removed")
-        commit.replace(f"{name}_deletes", report)
-
-        before = known.join(concerned, ROW, "left_semi").withColumnRenamed("removed_at", "before")
-        last = [F.max(column).alias(column) for column in ("removed_at", "before", "was_stored")]
-        fates = union_all([now, before]).groupBy(*ROW).agg(*last)
+        self._commit, self._name = commit, name
+        timeline, named = f"{name}_timeline", named.selectExpr("*", "false AS was_stored")
+        earlier = commit.store.read_like(timeline, named)
+        self._named = commit.append(timeline, named)
+        added = union_all([self._named, self._enter_stored_rows(models, earlier, calls)])
+        fates = self._enter_removals(earlier, added, calls)
         self._fates, self._models = materialize_measuring(
             fates.selectExpr("*", "NOT removed_at <=> before AS redone"),
             removed=F.collect_set("model"),
@@ -150,23 +129,57 @@ class DeleteLedger:
         self._commit.replace(table, union_all(kept))
         return aside.join(spared, "id", "left_semi")
 
-    def _stored_rows_met(
-        self, models: Collection[str], involved: DataFrame, calls: DataFrame
+    def _enter_stored_rows(
+        self, models: Collection[str], earlier: DataFrame, calls: DataFrame
     ) -> DataFrame:
-        """The stored rows that are involved or have a deleted origin, each as the write that gave
-        it that origin. That is how the ledger learns what a load or another job has done."""
-        store = self._commit.store
-        columns = {"id": TEXT, "origin": TEXT, "_set_origin": POSITION, "_created": POSITION}
-        position = f"coalesce(_set_origin, _created, {BEGINNING}) AS position"
-        tables = [store.read_together(list(filter(store.has_written, models)), columns)]
-        for model in models:
-            if not store.has_written(model) and (rows := store.stored(model)) is not None:
-                tables.append(rows.select("id", "origin", F.lit(model).alias("table")))
-        return (
-            union_all(tables)
-            .withColumnRenamed("table", "model")
+        """Add to the timeline what a load or another job has done to the rows of this batch.
+
+        Each stored row counts as the write that gave it its origin. Returns those that were new.
+        """
+        involved = union_all([self._named, having_keys_of(earlier, calls, *TARGET)])
+        involved = materialize(involved.select(ROW).distinct())
+        found = (
+            _stored_origins(self._commit.store, models)
             .join(involved.selectExpr(*ROW, "true AS involved"), ROW, "left")
             .join(calls.selectExpr(*TARGET, "true AS targeted").distinct(), TARGET, "left")
             .where("involved OR targeted")
-            .selectExpr(*ROW, "origin", position, "true AS sets", "true AS was_stored")
+            .join(earlier.join(involved, ROW, "left_semi"), [*ROW, "position"], "left_anti")
+            .selectExpr("*", "true AS sets", "true AS was_stored")
         )
+        return self._commit.append(f"{self._name}_timeline", found.select(self._named.columns))
+
+    def _enter_removals(self, earlier: DataFrame, added: DataFrame, calls: DataFrame) -> DataFrame:
+        """Recompute the removals that may have changed, and what each delete has removed.
+
+        Returns the rows concerned, with when they are last `removed_at` now and were `before`.
+        """
+        commit, name = self._commit, self._name
+        timeline = union_all([earlier, added])
+        deletes = union_all([calls, commit.store.read_like(f"{name}_deletes", calls)])
+        last_deletes = splittable(deletes.groupBy("model").agg(F.max("position").alias("last")))
+        late = added.join(last_deletes, "model").where("position < last")
+        concerned = union_all([late, having_keys_of(timeline, calls, *TARGET)])
+        concerned = materialize(concerned.select(ROW).distinct())
+
+        now = materialize(find_removals(timeline.join(concerned, ROW, "left_semi"), deletes))
+        known = commit.store.read_like(f"{name}_removals", now)
+        removals = union_all([now, known.join(concerned, ROW, "left_anti")])
+        removed = commit.replace(f"{name}_removals", removals).groupBy("removed_at").count()
+        report = deletes.join(removed, F.col("position") == F.col("removed_at"), "left")
+        report = report.selectExpr(*calls.columns, "coalesce(count, 0) AS rows_removed")
+        commit.replace(f"{name}_deletes", report)
+
+        before = known.join(concerned, ROW, "left_semi").withColumnRenamed("removed_at", "before")
+        last = [F.max(column).alias(column) for column in ("removed_at", "before", "was_stored")]
+        return union_all([now, before]).groupBy(*ROW).agg(*last)
+
+
+def _stored_origins(store: Store, models: Collection[str]) -> DataFrame:
+    """Every row's model, id and origin, and the `position` at which it got that origin."""
+    columns = {"id": TEXT, "origin": TEXT, "_set_origin": POSITION, "_created": POSITION}
+    tables = [store.read_together(list(filter(store.has_written, models)), columns)]
+    for model in models:
+        if not store.has_written(model) and (rows := store.stored(model)) is not None:
+            tables.append(rows.select("id", "origin", F.lit(model).alias("table")))
+    position = f"coalesce(_set_origin, _created, {BEGINNING}) AS position"
+    return union_all(tables).selectExpr("table AS model", "id", "origin", position)
