@@ -8,10 +8,10 @@ lies between them, mostly a word, is a chunk; chunks repeat so often that few ne
 import os
 import string
 from collections.abc import Callable
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The split pattern of the public byte-level vocabularies with 50,000 merges.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -19,7 +19,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Token ids travel as one binary value per text, each id an unsigned little-endian 32-bit integer.
 ID = np.dtype("<u4")
 
-REMEMBERED_CHUNKS = 400_000
+# The most that an encoder keeps of earlier batches' chunks and their ids, offsets included.
+REMEMBERED_BYTES = 16 << 20
 
 _LETTER, _VISIBLE, _ASCII, _SPACE = 1, 2, 4, 8
 _BYTE_CLASS = bytes(
@@ -40,7 +41,9 @@ class ChunkEncoder:
     """Encodes batches of texts with a function that gives the packed ids of a short text."""
 
     def __init__(self, encode: Callable[[str], bytes]):
-        self._encode = lru_cache(REMEMBERED_CHUNKS)(encode)
+        self._encode = encode
+        # The latest used come first. As Python objects they would take six times the memory.
+        self._chunks, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         encoded = [text.encode() for text in texts]
@@ -51,9 +54,23 @@ class ChunkEncoder:
         chunks = pa.LargeStringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
         ).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        ids = pa.array(list(map(self._encode, distinct)), pa.large_binary())
-        return concatenated(ids.take(chunks.indices), np.searchsorted(cuts, text_bounds))
+        ids = self._ids_of(chunks.dictionary).take(chunks.indices)
+        return concatenated(ids, np.searchsorted(cuts, text_bounds))
+
+    def _ids_of(self, distinct: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        places = pc.index_in(self._chunks, distinct)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), known)
+        encoded = list(map(self._encode, distinct.take(new).to_numpy(zero_copy_only=False)))
+        parts = [self._ids.filter(places.is_valid()), pa.array(encoded, self._ids.type)]
+        ids = pa.concat_arrays(parts).take(np.argsort(np.concatenate([known, new])))
+
+        idle = np.flatnonzero(places.is_null())
+        sizes = pc.add(pc.binary_length(self._chunks), pc.binary_length(self._ids)).to_numpy()
+        idle = idle[np.cumsum(sizes[idle] + 16) <= REMEMBERED_BYTES]
+        self._chunks = pa.concat_arrays([distinct, self._chunks.take(idle)])
+        self._ids = pa.concat_arrays([ids, self._ids.take(idle)])
+        return ids
 
 
 def concatenated(parts: pa.LargeBinaryArray, bounds: np.ndarray) -> list[bytes]:

@@ -15,6 +15,7 @@ import json
 import re
 import struct
 from collections.abc import Iterable, Iterator
+from itertools import batched
 from pathlib import Path
 from typing import NamedTuple
 
@@ -32,6 +33,7 @@ PIECE_COLUMNS = (
     "start long, length long, doc_tokens long, sequence_id long, offset long, cost double, "
     "ids binary"
 )
+PIECES_AT_ONCE = 256
 
 # A chunk that the split pattern is sure to leave whole.
 LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
@@ -80,17 +82,21 @@ def pack_documents(
             for doc_id, ids in zip(others["doc_id"].to_pylist(), encoder()(texts), strict=True):
                 yield doc_id, ids + end
 
-    def pack(batches):
+    def placed(batches):
         first_sequence = TaskContext.get().partitionId() << 32
         for pool in _pools(tokenized(batches), pool_tokens):
             lengths = [len(ids) // ID.itemsize for _, ids in pool]
-            pieces, rows = sorted(balance(lengths, capacity, cost)), []
+            pieces = sorted(balance(lengths, capacity, cost))
             for sequence, offset, document, start, length in pieces:
                 doc_id, ids = pool[document]
                 place = first_sequence + sequence, offset, cost.of(length)
                 own = ids[start * ID.itemsize : (start + length) * ID.itemsize]
-                rows.append((doc_id, start, length, lengths[document], *place, own))
+                yield doc_id, start, length, lengths[document], *place, own
             first_sequence += pieces[-1].sequence + 1
+            pool.clear()
+
+    def pack(batches):
+        for rows in batched(placed(batches), PIECES_AT_ONCE):
             yield map(list, zip(*rows, strict=True))
 
     # Sorted, so that a retried task makes the same sequences even if its rows come in a new order.

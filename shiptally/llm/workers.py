@@ -23,6 +23,8 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
         for start, end in pairwise([*starts, len(batch)]):
             rows = batch.slice(start, end - start)
             yield rows.drop_columns("text"), rows["text"].to_pylist()
+            # Arrow would hold on to what was freed, and a worker lives as long as its executor.
+            pa.default_memory_pool().release_unused()
 
 
 def map_texts(rows: DataFrame, compute: Callable[[list[str]], Iterable], added: str) -> DataFrame:

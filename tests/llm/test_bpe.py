@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tiktoken import Encoding
 
-from shiptally.llm import jobs
+from shiptally.llm import chunks, jobs
 from shiptally.llm.bpe import Codec, decode_documents, encode_documents, read_ranks
 from shiptally.llm.chunks import SPLIT_PATTERN, tokenizer_path
 from tests.llm.support import ODD_TEXTS, by_id, documents, frame, odd_documents
@@ -64,6 +64,15 @@ def test_the_work_on_one_endless_word_is_linear(ranks):
     assert checks.hits + checks.misses < 3 * len(word)
 
 
+def test_an_encoder_forgets_the_chunks_it_has_not_seen_for_longest(monkeypatch):
+    monkeypatch.setattr(chunks, "REMEMBERED_BYTES", 300)
+    asked = []
+    encode = chunks.ChunkEncoder(lambda chunk: asked.append(chunk[0]) or chunk.encode())
+    for letter in "abacdab":
+        assert encode([letter * 50, ""]) == [letter.encode() * 50, b""]
+    assert asked == list("abcdb")
+
+
 def test_odd_documents_make_the_round_trip(spark, ranks):
     encoded, merge = encode_documents(odd_documents(spark), ranks), merging_encoder(ranks)
     texts = dict(enumerate(ODD_TEXTS)) | {None: None}
