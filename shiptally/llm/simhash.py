@@ -73,7 +73,9 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, radius: int
     """
     components = simhash_components(docs, shingle_words=shingle_words, radius=radius)
     keepers = components.where("doc_id <=> component_id").select("identity").distinct()
-    keyed = docs.select(F.struct("*").alias("row"), row_identity("text").alias("identity"))
+    # With exactly the keepers' type the join adds no cast, and reuses the shuffle before it.
+    identity = row_identity("text").cast(keepers.schema["identity"].dataType)
+    keyed = docs.select(F.struct("*").alias("row"), identity.alias("identity"))
     return keyed.dropDuplicates(["identity"]).join(keepers, "identity").select("row.*")
 
 
