@@ -3,8 +3,9 @@
 Equal vectors are merged first. The others meet in buckets, to which only their codes travel. A
 pair whose estimated cosine cannot reach the threshold even at the top of its confidence interval
 is dismissed there. Only the vectors of the remaining pairs are fetched, and their cosines are
-computed in double precision, so no link is false. A crowded bucket is cut into tiles of bounded
-size, and links are counted where they are found instead of being written out as pairs.
+computed in double precision, so no link is false. Links are counted where they are found instead of
+being written out as pairs. A crowded bucket is cut into tiles of bounded size, and if a large group
+of near copies crowds it, the pairs within that group are settled at once by `find_cliques`.
 
 A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
 Nor do vectors of different lengths. A cosine equal to the threshold links. Repeated rows each get
@@ -19,9 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiptally.llm.binary_codes import Bands, Quantizer
+from shiptally.llm.cliques import find_cliques
 from shiptally.llm.components import connected_components, spanning_stars
 from shiptally.llm.workers import map_batches
-from shiptally.operators.frames import splittable
+from shiptally.operators.frames import splittable, union_all
 from shiptally.sources.scratch import discard, materialize, materialize_measuring
 
 BUCKET = ["dimensions", "band", "bucket"]
@@ -55,13 +57,15 @@ def embedding_components(
     search = Search(bands, threshold, deviations, seed)
 
     codes = materialize(map_batches(distinct.select("slot", "embedding"), search.encode, CODES))
-    tiles = _tiles(codes, tile_size)
+    cliques = _cliques(distinct, codes, threshold, 2 * tile_size)
+    tiles = _tiles(codes.join(cliques.select("slot", "clique"), "slot", "left"), tile_size)
     undecided = tiles.groupBy(*TILE).applyInArrow(lambda tile: search.screen(tile), tiles.schema)
     found = materialize(
         undecided.join(distinct.drop("digest"), "slot")
         .groupBy(*TILE)
         .applyInArrow(lambda tile: search.verify(tile), FOUND)
     )
+    found = union_all([found, cliques])
     discard(codes)
 
     roots = connected_components(found.where("node != root"))
@@ -126,7 +130,7 @@ class Search:
     def _open_pairs(self, tile: pa.Table) -> np.ndarray:
         """The row numbers (2 x pairs) of the pairs whose upper bound reaches the threshold.
 
-        A pair belongs to the first band in which it meets, so it is counted once.
+        A pair belongs to the first band in which it meets, or to its clique, so it is counted once.
         """
         dimensions, band, _, low, high = (tile[column][0].as_py() for column in TILE)
         codes = np.frombuffer(b"".join(tile["code"].to_pylist()), np.uint8)
@@ -136,6 +140,8 @@ class Search:
         left, right = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
         estimate, deviation = self._quantizer(dimensions).estimate(signs, factors, left, right)
         is_open = estimate + self._deviations * deviation >= self._threshold
+        cliques = pc.coalesce(tile["clique"], tile["slot"]).to_numpy()
+        is_open &= cliques[left, None] != cliques[right]
         if low == high:
             is_open &= slots[left, None] < slots[right]
         rows, columns = np.nonzero(is_open)
@@ -168,19 +174,50 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
     return vectors.join(members, "digest").withColumn("slot", F.monotonically_increasing_id())
 
 
+def _placed(codes: DataFrame) -> DataFrame:
+    return codes.selectExpr("*", "posexplode(buckets) AS (band, bucket)").drop("buckets")
+
+
+def _cliques(distinct: DataFrame, codes: DataFrame, threshold: float, most: int) -> DataFrame:
+    """The cliques among the vectors of buckets that hold more than the `most` of one tile."""
+    sizes = _placed(codes).groupBy(*BUCKET).count()
+    crowded, seen = materialize_measuring(sizes.where(F.col("count") > most), n=F.count("*"))
+    if not seen["n"]:
+        return distinct.selectExpr("slot", "slot AS clique").limit(0)
+    crowd = F.struct("count", *BUCKET).alias("crowd")
+    crowds = _placed(codes).join(crowded, BUCKET).select("slot", crowd)
+    return find_cliques(distinct, crowds, threshold)
+
+
 def _tiles(codes: DataFrame, tile_size: int) -> DataFrame:
-    """The codes of each bucket, cut into parts; the tile (low, high) compares two of its parts."""
-    placed = codes.selectExpr(
-        "slot", "dimensions", "code", "factors", "posexplode(buckets) AS (band, bucket)"
+    """The codes of each bucket, cut into parts; the tile (low, high) compares two of its parts.
+
+    A clique that fills most of a bucket has parts of its own, numbered after the `loose` ones, and
+    those are not compared with each other.
+    """
+    placed = _placed(codes)
+    layouts = (
+        placed.groupBy(*BUCKET, "clique")
+        .count()
+        .groupBy(*BUCKET)
+        .agg(F.sum("count").alias("size"), F.max(F.struct("count", "clique")).alias("most"))
+        .where("size > 1")
+        .selectExpr("*", "IF(most.clique IS NULL OR 2 * most.count <= size, 0, most.count) AS held")
+        .selectExpr(
+            *BUCKET,
+            "IF(held > 0, most.clique, NULL) AS core",
+            f"ceil((size - held) / {tile_size}) AS loose",
+            f"ceil(held / {tile_size}) AS tight",
+        )
+        .where("loose > 0")
     )
-    sizes = placed.groupBy(*BUCKET).count().where("count > 1")
-    sizes = sizes.select(*BUCKET, F.ceil(F.col("count") / tile_size).alias("parts"))
+    part = "IF(clique = core, loose + pmod(xxhash64(slot), tight), pmod(xxhash64(slot), loose))"
     return (
-        placed.join(splittable(sizes), BUCKET)
-        .selectExpr("*", "pmod(xxhash64(slot), parts) AS part")
-        .selectExpr("*", "explode(sequence(0, parts - 1)) AS other")
+        placed.join(splittable(layouts), BUCKET)
+        .selectExpr("*", f"{part} AS part", "IF(clique = core, loose, loose + tight) AS partners")
+        .selectExpr("*", "explode(sequence(0, partners - 1)) AS other")
         .selectExpr("*", "least(part, other) AS low", "greatest(part, other) AS high")
-        .select(*TILE, "part", "slot", "code", "factors")
+        .select(*TILE, "part", "slot", "clique", "code", "factors")
     )
 
 

@@ -148,6 +148,14 @@ def test_links_near_the_threshold_and_in_a_hot_group_equal_all_cosines(spark):
     assert by_id(found, "n_links", "component_id", "kept") == expected
 
 
+def test_a_group_far_too_large_for_all_its_pairs_is_counted(spark):
+    size = 30_000
+    noise = "transform(sequence(1, 8), k -> k + pmod(xxhash64(id, k), 1000) / 10000D)"
+    table = spark.range(size).selectExpr("id AS vec_id", f"{noise} AS embedding")
+    found = embedding_components(table).groupBy("n_links", "component_id").count()
+    assert rows(found) == [(size - 1, 0, size)]
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     listed = list(enumerate(unusable * 2))
