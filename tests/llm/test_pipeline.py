@@ -2,7 +2,6 @@
 
 from collections import defaultdict
 from pathlib import Path
-from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -12,7 +11,7 @@ import corpus_pipeline
 from shiptally.llm import __main__ as command_line
 from shiptally.llm import jobs
 from shiptally.llm.chunks import ID, tokenizer_path
-from shiptally.sources.scratch import new_folder
+from shiptally.sources import scratch
 from tests.llm.support import ODD_TEXTS, documents, frame, odd_documents, prose
 from tests.support import rows
 from tests.test_task_failures import failing_once
@@ -44,11 +43,10 @@ def test_each_stage_takes_effect_and_clean_documents_arrive_whole(spark, tmp_pat
     assert {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in tokens.items()} == expected
 
 
-def test_no_documents_give_no_pieces_and_only_the_result_is_left_behind(spark, tmp_path):
-    shared = Path(urlparse(new_folder(spark, "unused")).path).parent
-    before = set(shared.iterdir())
+def test_no_documents_give_no_pieces_and_only_the_result_is_left(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path / "shared"))
     assert run(spark, tmp_path, documents(spark, []), []).isEmpty()
-    assert len(set(shared.iterdir()) - before) == 1
+    assert len(list(tmp_path.glob("shared/*"))) == 1
 
 
 @pytest.mark.parametrize("name", ["quality_rules", "simhash_near_dedup", "packing"])
