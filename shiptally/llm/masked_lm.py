@@ -7,9 +7,11 @@ the corpus: each task improves a copy on the documents that it reads, and the co
 between rounds. Only the averaged weights are collected.
 
 A token is a run of letters, digits and non-ASCII characters, or one other character that is not
-white space. One that is too rare for the vocabulary is predicted as `RARE` and then spelled, each
-byte given the one before, so that it too has a true probability and nonsense costs more than a
-rare word.
+white space. One that is too rare for the network's vocabulary is predicted as `RARE`, and then
+chosen among the rare ones by its count in the lexicon, a table of all the corpus's tokens. Each
+count is lowered by one, so that a hidden token does not vouch for itself. What that frees is shared
+out by spelling, each byte given the one before. So an unseen token has a true probability too, and
+nonsense costs more than a rare word.
 
 A null text is empty. A text without tokens has the log-likelihood 0 and no perplexity. Tokens of
 equal frequency enter the vocabulary in alphabetical order. Every row is learned from and scored,
@@ -21,6 +23,8 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
+from math import log
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +33,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiptally.llm.chunks import concatenated
 from shiptally.llm.corpus import lot, or_empty
+from shiptally.llm.lexicon import Lexicon
 from shiptally.llm.window_network import Shape, WindowNetwork
-from shiptally.llm.workers import map_batches, map_texts, text_slices
+from shiptally.llm.workers import map_batches, map_texts, once_per_worker, text_slices
+from shiptally.sources.scratch import materialize
 
 _BLANK, _WORD, _MARK = range(3)
 _BYTE_CLASS = bytes(
@@ -47,10 +54,15 @@ ROUNDS = (0, 0.05, 0.2, 0.5, 1)
 SCORED_AT_ONCE = 1024
 STRIP = 8192
 BYTE_PAIRS = 256 * 256
+# With their counts, so many tokens take at most 15 MB.
+HELD_TOKENS = 250_000
+SCORES = "n_tokens long, n_words long, partial double, unheld array<binary>, spelled array<double>"
 
 
 @dataclass(frozen=True)
-class MaskedModel:
+class Predictor:
+    """The part of the model whose size is fixed: the network, and how rare tokens are spelled."""
+
     shape: Shape
     vocabulary: dict[bytes, int]
     counts: np.ndarray
@@ -60,19 +72,21 @@ class MaskedModel:
     def network(self) -> WindowNetwork:
         return WindowNetwork(self.shape, self.counts, self.weights)
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """The ids of the texts with `OUTSIDE` around each, each text's number of tokens, and its
-        rare tokens, with a space around each."""
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, pa.LargeBinaryArray]:
+        """The ids of the texts with `OUTSIDE` around each, each text's number of tokens, and the
+        tokens whose id is `RARE`."""
         tokens, bounds = tokenize(texts)
         places = pc.index_in(tokens, pa.array(list(self.vocabulary), tokens.type))
         lengths, reach = np.diff(bounds), self.shape.reach
         ids = np.full(len(tokens) + reach * len(bounds), OUTSIDE)
         margins = np.repeat(reach * np.arange(1, len(bounds)), lengths)
         ids[np.arange(len(tokens)) + margins] = pc.add(places, FIRST_WORD).fill_null(RARE)
-        rare = np.flatnonzero(places.is_null())
-        by_text = pa.ListArray.from_arrays(np.searchsorted(rare, bounds), tokens.take(rare))
-        joined = pc.binary_join(by_text, pa.scalar(b" ", tokens.type)).to_pylist()
-        return ids, lengths, [b" %b " % spelling if spelling else b"" for spelling in joined]
+        return ids, lengths, tokens.filter(places.is_null())
+
+
+class MaskedModel(NamedTuple):
+    predictor: Predictor
+    lexicon: Lexicon
 
 
 def tokenize(texts: list[str]) -> tuple[pa.LargeBinaryArray, np.ndarray]:
@@ -96,15 +110,21 @@ def train_masked_model(
     batch_tokens: int = 2048,
     rate: float = 0.05,
     seed: int = 0,
+    held_tokens: int = HELD_TOKENS,
 ) -> MaskedModel:
-    """Count the tokens of all texts, then learn from each of them once per epoch."""
+    """Count the tokens of all texts, then learn from each of them once per epoch.
+
+    Scoring broadcasts the counts of the `held_tokens` most frequent tokens, and joins the others
+    to the lexicon. So that number changes the size of a shuffle, and no score.
+    """
     texts = docs.select(lot("doc_id").alias("draw"), or_empty("text").alias("text"))
-    vocabulary, counts = _vocabulary(texts, shape.vocabulary)
-    model = MaskedModel(shape, vocabulary, counts, shape.initial_weights(seed), np.ones(BYTE_PAIRS))
+    counted = map_batches(texts.select("text"), _count_tokens, "token binary, n long")
+    lexicon = Lexicon.of(counted, max(held_tokens, shape.vocabulary - FIRST_WORD))
+    predictor = _untrained(lexicon, shape, seed)
     for step, (start, end) in enumerate(list(pairwise(ROUNDS)) * epochs):
         share = texts.where((F.col("draw") >= start) & (F.col("draw") < end)).select("text")
-        model = _train_round(share, model, batch_tokens, rate, [seed, step])
-    return model
+        predictor = _train_round(share, predictor, batch_tokens, rate, [seed, step])
+    return MaskedModel(predictor, lexicon)
 
 
 def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -113,55 +133,101 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     The logarithm is natural. The perplexity is per word, so padding a text with predictable
     punctuation does not improve it. For a text of endless words it may be infinite.
     """
-
-    def score(texts):
-        network, (ids, lengths, spellings) = model.network(), model.encode(texts)
-        batches = _batches(np.flatnonzero(ids != OUTSIDE), SCORED_AT_ONCE)
-        by_token = np.concatenate([[], *(network.log_probabilities(ids, at) for at in batches)])
-        predicted = np.bincount(np.repeat(np.arange(len(texts)), lengths), by_token, len(texts))
-        follows = model.byte_pair_counts.reshape(256, 256)
-        by_pair = np.log(follows / follows.sum(axis=1, keepdims=True))
-        spelled = [by_pair.take(_byte_pairs(rare)).sum() for rare in spellings]
-        return lengths, list(map(_count_words, texts)), predicted + spelled
-
-    added = "n_tokens long, n_words long, log_likelihood double"
-    scored = map_texts(docs.select("doc_id", "text"), score, added)
-    return scored.selectExpr("*", "exp(-try_divide(log_likelihood, n_words)) AS pseudo_perplexity")
+    predictor, lexicon = model
+    scorer = once_per_worker(
+        docs.sparkSession, _Scorer, predictor, lexicon.frequent, lexicon.distinct
+    )
+    scored = map_texts(docs.select("doc_id", "text"), lambda texts: scorer()(texts), SCORES)
+    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+    # The gain is ln(1 + e^odds), as a decimal so that the order of adding does not matter.
+    gains = (
+        scored.selectExpr("row", "inline(arrays_zip(unheld, spelled)) AS (token, spelled)")
+        .join(lexicon.counts.where("n > 1"), "token")
+        .selectExpr("row", "ln(n - 1) - spelled AS odds")
+        .selectExpr("row", "greatest(odds, 0) + log1p(exp(-abs(odds))) AS gain")
+        .groupBy("row")
+        .agg(F.sum(F.col("gain").cast("decimal(18, 7)")).cast("double").alias("gain"))
+    )
+    return (
+        scored.join(gains, "row", "left")
+        .selectExpr("doc_id", "n_tokens", "n_words", "partial + nvl(gain, 0) AS log_likelihood")
+        .selectExpr("*", "exp(-try_divide(log_likelihood, n_words)) AS pseudo_perplexity")
+    )
 
 
-def _vocabulary(texts: DataFrame, size: int) -> tuple[dict[bytes, int], np.ndarray]:
-    """The ids of the most frequent tokens, and how often each id occurs in all the texts."""
+class _Scorer:
+    """Gives the columns of `SCORES` for some texts.
 
-    def count(batches):
-        for _, some in text_slices(batches):
-            yield tokenize(some)[0].value_counts().flatten()
+    `partial` takes the tokens whose counts are not held for unseen. They are listed in `unheld`,
+    and `spelled` has the logarithm of the count that each was given for its spelling.
+    """
 
-    counted = map_batches(texts.select("text"), count, "token binary, n long")
-    counted = counted.groupBy("token").agg(F.sum("n").alias("count"))
-    # The row without a token is the total, which sorts first.
-    with_total = counted.rollup("token").agg(F.sum("count").alias("n"))
-    rows = with_total.orderBy(F.desc("n"), "token").limit(size - FIRST_WORD + 1).collect()
-    counts = np.zeros(size)
-    counts[RARE : RARE + len(rows)] = [row.n for row in rows]
-    counts[RARE] -= counts[FIRST_WORD:].sum()
-    return {bytes(row.token): at for at, row in enumerate(rows[1:], FIRST_WORD)}, counts
+    def __init__(self, predictor: Predictor, frequent: pa.Table, distinct: int):
+        self._encode, self._network = predictor.encode, predictor.network()
+        self._held, self._counts = (column.combine_chunks() for column in frequent.columns)
+        follows = predictor.byte_pair_counts.reshape(256, 256)
+        self._log_follows = np.log(follows / follows.sum(axis=1, keepdims=True))
+        self._log_freed = log(max(1, distinct - len(predictor.vocabulary)))
+        self._log_rare = log(max(1, predictor.counts[RARE]))
+
+    def __call__(self, texts: list[str]) -> list:
+        ids, lengths, rare = self._encode(texts)
+        positions = np.flatnonzero(ids != OUTSIDE)
+        batches = _batches(positions, SCORED_AT_ONCE)
+        logs = np.concatenate([[], *(self._network.log_probabilities(ids, at) for at in batches)])
+
+        places, spelled = pc.index_in(rare, self._held), self._spelled(rare)
+        others = self._counts.take(places).fill_null(1).to_numpy() - 1
+        is_rare = ids[positions] == RARE
+        with np.errstate(divide="ignore"):
+            logs[is_rare] += np.logaddexp(np.log(others), spelled) - self._log_rare
+
+        text_of = np.repeat(np.arange(len(texts)), lengths)
+        unheld = np.flatnonzero(places.is_null())
+        bounds = np.searchsorted(text_of[is_rare][unheld], np.arange(len(texts) + 1))
+        return [
+            lengths,
+            list(map(_count_words, texts)),
+            np.bincount(text_of, logs, len(texts)),
+            pa.ListArray.from_arrays(bounds, rare.take(unheld).cast(pa.binary())),
+            pa.ListArray.from_arrays(bounds, spelled[unheld]),
+        ]
+
+    def _spelled(self, tokens: pa.LargeBinaryArray) -> np.ndarray:
+        pairs = pc.binary_length(tokens).to_numpy() + 1
+        by_pair = self._log_follows.take(_byte_pairs(tokens))
+        return self._log_freed + np.add.reduceat(by_pair, np.cumsum(pairs) - pairs)
+
+
+def _count_tokens(batches):
+    for _, texts in text_slices(batches):
+        yield tokenize(texts)[0].value_counts().flatten()
+
+
+def _untrained(lexicon: Lexicon, shape: Shape, seed: int) -> Predictor:
+    """Ids for the most frequent tokens, how often each id occurs, and random weights."""
+    words = lexicon.frequent.slice(0, shape.vocabulary - FIRST_WORD)
+    vocabulary = {token: at for at, token in enumerate(words["token"].to_pylist(), FIRST_WORD)}
+    counts = np.zeros(shape.vocabulary)
+    counts[FIRST_WORD : FIRST_WORD + len(words)] = words["n"].to_numpy()
+    counts[RARE] = lexicon.total - counts.sum()
+    return Predictor(shape, vocabulary, counts, shape.initial_weights(seed), np.ones(BYTE_PAIRS))
 
 
 def _train_round(
-    texts: DataFrame, model: MaskedModel, batch_tokens: int, rate: float, seed: list[int]
-) -> MaskedModel:
+    texts: DataFrame, model: Predictor, batch_tokens: int, rate: float, seed: list[int]
+) -> Predictor:
     """Train a copy in each task, and average the copies by the tokens that they saw."""
 
     def train(batches):
         random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
         network, tokens, pair_counts = model.network(), 0, np.zeros(BYTE_PAIRS)
         for _, some in text_slices(batches):
-            ids, lengths, spellings = model.encode(some)
+            ids, lengths, rare = model.encode(some)
             for at in _batches(random.permutation(np.flatnonzero(ids != OUTSIDE)), batch_tokens):
                 network.learn(ids, at, rate)
             tokens += lengths.sum()
-            pairs = np.concatenate(list(map(_byte_pairs, spellings)))
-            pair_counts += np.bincount(pairs, minlength=BYTE_PAIRS)
+            pair_counts += np.bincount(_byte_pairs(rare), minlength=BYTE_PAIRS)
         if tokens:
             report = np.concatenate([[tokens], pair_counts, tokens * network.weights])
             strips = [strip.astype(np.float32).tobytes() for strip in _batches(report, STRIP)]
@@ -190,8 +256,12 @@ def _sum_strips(batches):
     yield list(sums), [total.tobytes() for total in sums.values()]
 
 
-def _byte_pairs(spelling: bytes) -> np.ndarray:
-    values = np.frombuffer(spelling, np.uint8).astype(np.uint16)
+def _byte_pairs(tokens: pa.LargeBinaryArray) -> np.ndarray:
+    """The neighbouring bytes of each token in turn, with a space before it and one after."""
+    nothing, space = pa.scalar(b"", tokens.type), pa.scalar(b" ", tokens.type)
+    ended = pc.binary_join_element_wise(tokens, nothing, space)
+    (spelling,) = concatenated(ended, np.array([0, len(tokens)]))
+    values = np.frombuffer(b" " + spelling, np.uint8).astype(np.uint16)
     return values[:-1] << 8 | values[1:]
 
 

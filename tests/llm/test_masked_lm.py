@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -26,10 +27,14 @@ def random_network() -> WindowNetwork:
     return WindowNetwork(SMALL, random.integers(0, 50, SMALL.vocabulary), weights)
 
 
+# Too many words for the vocabulary of `SMALL`: seen once, seen ten times, and too long to hold.
+LONG_WORD = "long" * 20
+CORPUS = [f"{sentences(n)} rare{n} odd{n % 40} {LONG_WORD * (n < 50)}" for n in range(400)]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    docs = documents(spark, [f"{sentences(n)} rare{n}" for n in range(400)])
-    return train_masked_model(docs, shape=SMALL, batch_tokens=64, rate=0.2)
+    return train_masked_model(documents(spark, CORPUS), shape=SMALL, batch_tokens=64, rate=0.2)
 
 
 def test_predictions_sum_to_one_and_start_as_the_corpus_frequencies():
@@ -64,40 +69,63 @@ def test_held_out_text_scores_far_above_its_own_words_out_of_order(spark, model)
 
 
 def test_a_token_is_predicted_from_either_side(model):
-    ids, *_ = model.encode(["c0. a3 b3 c3. a1"])
+    ids, *_ = model.predictor.encode(["c0. a3 b3 c3. a1"])
     only_the_right_tells, only_the_left_tells = 4, 6
     at = np.array([only_the_right_tells, only_the_left_tells])
-    assert np.exp(model.network().log_probabilities(ids, at)).min() > 0.8
+    assert np.exp(model.predictor.network().log_probabilities(ids, at)).min() > 0.8
 
 
-def test_scores_equal_a_sum_over_each_token_alone(spark, model):
-    texts = ["a1 b1 rare7 c1.", "a2", "zzqq 😀"]
-    follows, network = model.byte_pair_counts.reshape(256, 256), model.network()
+@pytest.mark.parametrize("held", [0, 40, 1000])
+def test_scores_equal_a_sum_over_each_token_alone_however_many_counts_are_held(spark, model, held):
+    texts = ["a1 b1 rare7 c1.", "a2", "zzqq 😀", f"odd20 odd9 a1 odd9 {LONG_WORD}", ""]
+    predictor, lexicon = model
+    follows, network = predictor.byte_pair_counts.reshape(256, 256), predictor.network()
+    counted = Counter(token.encode() for text in CORPUS for token in re.findall(TOKEN, text))
+    rare = Counter({t: n for t, n in counted.items() if t not in predictor.vocabulary})
 
     def by_hand(text: str) -> float:
         tokens = [token.encode() for token in re.findall(TOKEN, text)]
-        ids = [OUTSIDE] * 2 + [model.vocabulary.get(t, RARE) for t in tokens] + [OUTSIDE] * 2
+        ids = [OUTSIDE] * 2 + [predictor.vocabulary.get(t, RARE) for t in tokens] + [OUTSIDE] * 2
         total = 0
         for at, token in enumerate(tokens):
             total += network.log_probabilities(np.array(ids[at : at + 5]), np.array([2]))[0]
-            if token not in model.vocabulary:
-                for before, byte in zip(b" " + token, token + b" "):
-                    total += np.log(follows[before, byte] / follows[before].sum())
+            if token not in predictor.vocabulary:
+                pairs = zip(b" " + token, token + b" ")
+                spelling = np.prod([follows[one, two] / follows[one].sum() for one, two in pairs])
+                total += np.log((max(rare[token] - 1, 0) + len(rare) * spelling) / rare.total())
         return total
 
+    model = model._replace(lexicon=replace(lexicon, frequent=lexicon.frequent.slice(0, held)))
     scored = by_id(score_pseudo_likelihood(documents(spark, texts), model), "log_likelihood")
     assert scored == pytest.approx(dict(enumerate(map(by_hand, texts))), abs=1e-3)
 
 
+def test_the_lexicon_has_every_token_and_holds_only_the_most_frequent_short_ones(spark):
+    model = train_masked_model(documents(spark, CORPUS), shape=SMALL, epochs=0, held_tokens=30)
+    counted = Counter(token.encode() for text in CORPUS for token in re.findall(TOKEN, text))
+    assert by_id(model.lexicon.counts, "n") == counted
+    del counted[LONG_WORD.encode()]
+    ranked = sorted(counted, key=lambda token: (-counted[token], token))
+    assert model.lexicon.frequent["token"].to_pylist() == ranked[:30]
+
+
+def test_a_word_outside_the_vocabulary_is_likelier_if_the_corpus_has_it(spark, model):
+    assert b"odd34" not in model.predictor.vocabulary
+    docs = documents(spark, ["a1 odd34", "a1 odd43"])
+    scored = by_id(score_pseudo_likelihood(docs, model), "log_likelihood")
+    assert scored[0] > scored[1] + 3
+
+
 def test_odd_documents_are_all_counted_learned_from_and_scored(spark):
     docs = odd_documents(spark, ["b a"])
     model = train_masked_model(docs, shape=SMALL._replace(radix=2))
     tokens = [re.findall(TOKEN, text or "") for text in [*ODD_TEXTS, "b a", "b a"]]
     counted = Counter(token.encode() for own in tokens for token in own)
-    assert list(model.vocabulary) == sorted(counted, key=lambda token: (-counted[token], token))[:6]
-    assert model.counts.sum() == counted.total()
-    spelled = sum((len(t) + 1) * n for t, n in counted.items() if t not in model.vocabulary)
-    assert (model.byte_pair_counts - 1).sum() == spelled
+    vocabulary = model.predictor.vocabulary
+    assert list(vocabulary) == sorted(counted, key=lambda token: (-counted[token], token))[:6]
+    assert model.predictor.counts.sum() == counted.total()
+    spelled = sum((len(t) + 1) * n for t, n in counted.items() if t not in vocabulary)
+    assert (model.predictor.byte_pair_counts - 1).sum() == spelled
 
     scored = score_pseudo_likelihood(docs, model)
     found = by_id(scored, "n_tokens", "log_likelihood", "pseudo_perplexity")
