@@ -20,7 +20,6 @@ rows.
 """
 
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
 from math import log
@@ -36,7 +35,7 @@ from pyspark.sql import functions as F
 from shiptally.llm.chunks import concatenated
 from shiptally.llm.corpus import lot, or_empty
 from shiptally.llm.lexicon import Lexicon
-from shiptally.llm.window_network import Shape, WindowNetwork
+from shiptally.llm.window_network import Shape, WindowNetwork, in_batches
 from shiptally.llm.workers import map_batches, map_texts, once_per_worker, text_slices
 from shiptally.sources.scratch import materialize
 
@@ -51,7 +50,6 @@ OUTSIDE, RARE, FIRST_WORD = 0, 1, 2
 # The shares of the corpus at which the copies are averaged. The first rounds are short, so the
 # copies agree on what the hidden units mean before they are left alone for long.
 ROUNDS = (0, 0.05, 0.2, 0.5, 1)
-SCORED_AT_ONCE = 1024
 STRIP = 8192
 BYTE_PAIRS = 256 * 256
 # With their counts, so many tokens take at most 15 MB.
@@ -164,7 +162,8 @@ class _Scorer:
 
     def __init__(self, predictor: Predictor, frequent: pa.Table, distinct: int):
         self._encode, self._network = predictor.encode, predictor.network()
-        self._held, self._counts = (column.combine_chunks() for column in frequent.columns)
+        self._held = frequent["token"].combine_chunks().cast(pa.large_binary())
+        self._counts = frequent["n"].combine_chunks()
         follows = predictor.byte_pair_counts.reshape(256, 256)
         self._log_follows = np.log(follows / follows.sum(axis=1, keepdims=True))
         self._log_freed = log(max(1, distinct - len(predictor.vocabulary)))
@@ -173,17 +172,15 @@ class _Scorer:
     def __call__(self, texts: list[str]) -> list:
         ids, lengths, rare = self._encode(texts)
         positions = np.flatnonzero(ids != OUTSIDE)
-        batches = _batches(positions, SCORED_AT_ONCE)
-        logs = np.concatenate([[], *(self._network.log_probabilities(ids, at) for at in batches)])
+        logs = self._network.log_probabilities(ids, positions)
 
-        places, spelled = pc.index_in(rare, self._held), self._spelled(rare)
-        others = self._counts.take(places).fill_null(1).to_numpy() - 1
+        counts, spelled = self._held_counts(rare), self._spelled(rare)
         is_rare = ids[positions] == RARE
         with np.errstate(divide="ignore"):
-            logs[is_rare] += np.logaddexp(np.log(others), spelled) - self._log_rare
+            logs[is_rare] += np.logaddexp(np.log((counts - 1).clip(0)), spelled) - self._log_rare
 
         text_of = np.repeat(np.arange(len(texts)), lengths)
-        unheld = np.flatnonzero(places.is_null())
+        unheld = np.flatnonzero(counts == 0)
         bounds = np.searchsorted(text_of[is_rare][unheld], np.arange(len(texts) + 1))
         return [
             lengths,
@@ -193,6 +190,14 @@ class _Scorer:
             pa.ListArray.from_arrays(bounds, spelled[unheld]),
         ]
 
+    def _held_counts(self, tokens: pa.LargeBinaryArray) -> np.ndarray:
+        """Zero where none is held. The tokens are the smaller side, so they are the ones hashed."""
+        encoded = tokens.dictionary_encode()
+        places = pc.index_in(self._held, encoded.dictionary)
+        counts = np.zeros(len(encoded.dictionary))
+        counts[places.drop_null()] = self._counts.filter(places.is_valid())
+        return counts.take(encoded.indices)
+
     def _spelled(self, tokens: pa.LargeBinaryArray) -> np.ndarray:
         pairs = pc.binary_length(tokens).to_numpy() + 1
         by_pair = self._log_follows.take(_byte_pairs(tokens))
@@ -224,13 +229,13 @@ def _train_round(
         network, tokens, pair_counts = model.network(), 0, np.zeros(BYTE_PAIRS)
         for _, some in text_slices(batches):
             ids, lengths, rare = model.encode(some)
-            for at in _batches(random.permutation(np.flatnonzero(ids != OUTSIDE)), batch_tokens):
+            for at in in_batches(random.permutation(np.flatnonzero(ids != OUTSIDE)), batch_tokens):
                 network.learn(ids, at, rate)
             tokens += lengths.sum()
             pair_counts += np.bincount(_byte_pairs(rare), minlength=BYTE_PAIRS)
         if tokens:
             report = np.concatenate([[tokens], pair_counts, tokens * network.weights])
-            strips = [strip.astype(np.float32).tobytes() for strip in _batches(report, STRIP)]
+            strips = [strip.astype(np.float32).tobytes() for strip in in_batches(report, STRIP)]
             yield list(range(len(strips))), strips
 
     schema = "strip int, numbers binary"
@@ -268,7 +273,3 @@ def _byte_pairs(tokens: pa.LargeBinaryArray) -> np.ndarray:
 def _count_words(text: str) -> int:
     is_visible = np.frombuffer(f" {text}".encode().translate(_BYTE_CLASS), np.uint8) != _BLANK
     return np.count_nonzero(is_visible[1:] > is_visible[:-1])
-
-
-def _batches(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    return (values[start : start + size] for start in range(0, len(values), size))

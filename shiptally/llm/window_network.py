@@ -7,6 +7,9 @@ of the digit given those before it, so the untrained network is the unigram mode
 only has to learn what the context adds.
 """
 
+from collections.abc import Iterator
+from itertools import accumulate, pairwise
+from math import prod
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +17,7 @@ import numpy as np
 DIGITS = 3
 # Logits are held within this, which keeps exp() and the probabilities in float32's range.
 MAX_LOGIT = 25.0
+SCORED_AT_ONCE = 1024
 
 
 class Shape(NamedTuple):
@@ -39,8 +43,9 @@ class Shape(NamedTuple):
 
     def views(self, flat: np.ndarray) -> list[np.ndarray]:
         """The layers in a flat vector: embeddings, hidden weights, hidden bias, output weights."""
-        parts = np.split(flat, np.cumsum([rows * columns for rows, columns in self.layers[:-1]]))
-        return [part.reshape(layer) for part, layer in zip(parts, self.layers, strict=True)]
+        layers = self.layers
+        bounds = pairwise(accumulate(map(prod, layers), initial=0))
+        return [flat[start:end].reshape(layer) for layer, (start, end) in zip(layers, bounds)]
 
     def initial_weights(self, seed: int) -> np.ndarray:
         weights = np.zeros(sum(rows * columns for rows, columns in self.layers), np.float32)
@@ -64,20 +69,24 @@ class WindowNetwork:
         self._outputs = np.stack(
             [ids // radix**place % radix + place * radix for place in range(DIGITS)], axis=1
         )
-        self._priors = np.hstack(
-            [_digit_shares(counts + 0.5, radix, place) for place in range(DIGITS)]
-        ).astype(np.float32)
-        self._digit_of = np.repeat(np.eye(DIGITS, dtype=np.float32), radix, axis=0)
+        # They depend only on the lower digits, so one row for each of those is enough.
+        priors = [_digit_shares(counts + 0.5, radix, place) for place in range(DIGITS)]
+        self._priors = np.hstack(priors)[: len(ids) // radix].astype(np.float32)
+        self._prior_of = ids % len(self._priors)
 
     def log_probabilities(self, ids: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """For each position of `ids`, the log-probability of its id given its neighbours."""
-        *_, probabilities, chosen = self._forward(ids, positions)
-        return np.log(probabilities.take(chosen)) @ np.ones(DIGITS)
+        logs = [np.zeros(0)]
+        for block in in_batches(positions, SCORED_AT_ONCE):
+            *_, odds, totals, chosen = self._forward(ids, block)
+            logs.append(np.log(odds.take(chosen) / totals) @ np.ones(DIGITS))
+        return np.concatenate(logs)
 
     def gradient(self, ids: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The gradient of minus the sum of `log_probabilities`, laid out like the weights."""
         embeddings, hidden_weights, _, output_weights = self._layers
-        context, inputs, hidden, error, chosen = self._forward(ids, positions)
+        context, inputs, hidden, error, totals, chosen = self._forward(ids, positions)
+        error *= np.reciprocal(totals).repeat(self.shape.radix, axis=1)
         error.ravel()[chosen] -= 1
         hidden_error = error @ output_weights.T
         hidden_error *= 1 - hidden * hidden
@@ -104,19 +113,23 @@ class WindowNetwork:
 
     def _forward(self, ids: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, ...]:
         embeddings, hidden_weights, hidden_bias, output_weights = self._layers
-        targets, context = ids.take(positions), ids.take(positions[:, None] + self._neighbours)
+        targets, context = ids.take(positions), ids.take(self._neighbours[:, None] + positions).T
         inputs = embeddings.take(context, axis=0).reshape(len(positions), -1)
         hidden = inputs @ hidden_weights
         hidden += hidden_bias
         np.tanh(hidden, out=hidden)
         odds = hidden @ output_weights
         np.exp(np.clip(odds, -MAX_LOGIT, MAX_LOGIT, out=odds), out=odds)
-        odds *= self._priors.take(targets, axis=0)
-        # Matrix products sum and spread within each digit much faster than short reductions do.
-        odds *= np.reciprocal(odds @ self._digit_of) @ self._digit_of.T
+        odds *= self._priors.take(self._prior_of.take(targets), axis=0)
+        # Over so short an axis, einsum is several times faster than sum.
+        totals = np.einsum("pdv->pd", odds.reshape(len(positions), DIGITS, -1))
         chosen = self._outputs.take(targets, axis=0)
         chosen += np.arange(0, odds.size, odds.shape[1])[:, None]
-        return context, inputs, hidden, odds, chosen
+        return context, inputs, hidden, odds, totals, chosen
+
+
+def in_batches(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (values[start : start + size] for start in range(0, len(values), size))
 
 
 def _digit_shares(counts: np.ndarray, radix: int, place: int) -> np.ndarray:

@@ -136,7 +136,10 @@ def test_odd_documents_are_all_counted_learned_from_and_scored(spark):
 
 def test_no_documents_give_a_model_and_no_scores(spark):
     nothing = documents(spark, [])
-    assert score_pseudo_likelihood(nothing, train_masked_model(nothing)).isEmpty()
+    model = train_masked_model(nothing)
+    assert score_pseudo_likelihood(nothing, model).isEmpty()
+    assert by_id(score_pseudo_likelihood(documents(spark, [None]), model), "log_likelihood")[0] == 0
+    assert by_id(score_pseudo_likelihood(documents(spark, ["a"]), model), "log_likelihood")[0] < 0
 
 
 def test_the_job_scores_every_whole_text(spark, tiny):
