@@ -16,6 +16,8 @@ JOBS = (
     jobs.packed_pieces,
     jobs.near_duplicate_embeddings,
     jobs.pseudo_likelihoods,
+    jobs.chat_transcripts,
+    jobs.capture_verdicts,
 )
 
 

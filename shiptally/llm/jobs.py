@@ -1,8 +1,10 @@
 """The operators applied to a folder of tables, with the settings used in production.
 
-The folder holds `documents` (doc_id, text, lang, source), `labels` (doc_id, toxic) and
-`embeddings` (vec_id, embedding) as Parquet. Where an operator's output is bulky, the job reports
-digests of it, by which two runs or two implementations can be compared.
+The folder holds those of these Parquet tables that the job reads: `documents` (doc_id, text, lang,
+source), `labels` (doc_id, toxic), `embeddings` (vec_id, embedding), `conversations` (conv_id, turn,
+role, text), `captures` (page_id, url, fetched_at) and `list_entries` (list_name, pattern, action,
+listed_at, expires_at). Where an operator's output is bulky, the job reports digests of it, by which
+two runs or two implementations can be compared.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +21,7 @@ from shiptally.llm.pii import find_pii, fit_pii_model
 from shiptally.llm.pii.candidates import BASE_KINDS
 from shiptally.llm.quality import judge_quality
 from shiptally.llm.simhash import simhash_components
+from shiptally.llm.url_lists import judge_captures
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -85,6 +88,17 @@ def pseudo_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_pseudo_likelihood(docs, train_masked_model(docs))
 
 
+def chat_transcripts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each conversation as training text, with the spans that the loss is computed on."""
+    return chat.format_chats(read_table(spark, sf_dir, "conversations"))
+
+
+def capture_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each capture passes the lists that were in force when it was fetched, and why."""
+    captures = read_table(spark, sf_dir, "captures")
+    return judge_captures(captures, read_table(spark, sf_dir, "list_entries"))
+
+
 def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "labels").where(f"NOT ({HELD_OUT})")
 
