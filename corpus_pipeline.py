@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of a session, the documents that the stage before kept, and the folder of
-the tables. All but the last return documents with the columns that they came with.
+the tables. All but the last return documents with the columns that they came with, whatever their
+names. Every stage reads whole texts, however long, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,28 +13,47 @@ from shiptally.sources.scratch import discard, materialize, temporary_steps
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short, too repetitive, or far from normal for its language and source."""
+    """Drop what is too short, too repetitive, or far from normal for its language and source.
+
+    Null and empty texts go. A null language or source is a group of its own. A text right on a
+    threshold stays, and repeated rows stay or go together.
+    """
     return quality.drop_low_quality(docs)
 
 
 def keep_non_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model learned from these documents and their labels takes for toxic."""
+    """Drop what a model learned from these documents and their labels takes for toxic.
+
+    Null and empty texts score like any text without a sign of abuse, and null labels are ignored.
+    A score right on the threshold goes, and repeated rows stay or go together.
+    """
     model = toxicity.fit_toxicity_model(docs, jobs.training_labels(spark, sf_dir))
     return toxicity.drop_toxic(docs, model)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by fingerprints at most two bits apart, keep the first."""
+    """Of documents linked by fingerprints at most two bits apart, keep the first.
+
+    Null and empty texts are copies of each other. Of repeated rows one stays, and of the rows
+    without a `doc_id` one per text.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, radius=2)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers. Every document stays, and a clean one as it is."""
+    """Replace personal data by markers. Every document stays, and a clean one as it is.
+
+    A null text stays null. Overlapping spans get one marker, and repeated rows are changed alike.
+    """
     return pii.redact(docs, pii.fit_pii_model(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack: one row per piece of a document, with its ids and its place."""
+    """Tokenize and pack: one row per piece of a document, with its ids and its place.
+
+    A null or empty text is just the end id, and a long one is cut into pieces. Equal lengths go in
+    the order of `doc_id`. Every row is packed, even if it repeats another or its `doc_id` is null.
+    """
     return jobs.pack_for_training(docs)
 
 
@@ -49,7 +69,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents`, writing each result to the shared folder.
 
-    Odd rows fare as each operator describes. If no document is left, there are no pieces.
+    Odd rows fare as each stage describes. If no document is left, there are no pieces.
     """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
