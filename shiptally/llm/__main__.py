@@ -18,6 +18,9 @@ JOBS = (
     jobs.pseudo_likelihoods,
     jobs.chat_transcripts,
     jobs.capture_verdicts,
+    jobs.resampled_documents,
+    jobs.archived_pages,
+    jobs.spelling_variants,
 )
 
 

@@ -2,19 +2,23 @@
 
 The folder holds those of these Parquet tables that the job reads: `documents` (doc_id, text, lang,
 source), `labels` (doc_id, toxic), `embeddings` (vec_id, embedding), `conversations` (conv_id, turn,
-role, text), `captures` (page_id, url, fetched_at) and `list_entries` (list_name, pattern, action,
-listed_at, expires_at). Where an operator's output is bulky, the job reports digests of it, by which
-two runs or two implementations can be compared.
+role, text), `captures` (page_id, url, fetched_at), `list_entries` (list_name, pattern, action,
+listed_at, expires_at), `pages` (page_id, url, html) and `benchmark` (text). Where an operator's
+output is bulky, the job reports digests of it, by which two runs or two implementations can be
+compared.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiptally.llm import chat, toxicity
+from shiptally.llm import chat, spelling, toxicity, warc
 from shiptally.llm.bpe import encode_documents, read_ranks
 from shiptally.llm.chunks import tokenizer_path
 from shiptally.llm.corpus import read_table
 from shiptally.llm.embeddings import embedding_components
+from shiptally.llm.importance import fit_importance, resample
 from shiptally.llm.masked_lm import score_pseudo_likelihood, train_masked_model
 from shiptally.llm.packing import pack_documents
 from shiptally.llm.pii import find_pii, fit_pii_model
@@ -22,11 +26,17 @@ from shiptally.llm.pii.candidates import BASE_KINDS
 from shiptally.llm.quality import judge_quality
 from shiptally.llm.simhash import simhash_components
 from shiptally.llm.url_lists import judge_captures
+from shiptally.sources.layout import DEFAULT_AS_OF
+from shiptally.sources.scratch import materialize, new_folder
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
 
+# Shorter words have too many neighbours that are words of their own, and rarer ones prove nothing.
+SHORTEST_VARIANT = 6
+RAREST_VARIANT = 5
+
 # The labels of a quarter of the documents are never learned from, so quality can be measured there.
 HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 4 <=> 2"
 
@@ -99,6 +109,56 @@ def capture_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judge_captures(captures, read_table(spark, sf_dir, "list_entries"))
 
 
+def resampled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and its rank if it is in the drawn tenth."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = fit_importance(docs, read_table(spark, sf_dir, "benchmark"))
+    drawn = resample(docs, model, percent=10, min_words=20, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def archived_pages(
+    spark: SparkSession,
+    sf_dir: str,
+    archive_dir: str | None = None,
+    captured_at: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Write the pages as WARC archives, and report each page's record as it is read back."""
+    pages = read_table(spark, sf_dir, "pages")
+    archives = warc.write_archives(pages, archive_dir or new_folder(spark, "warc"), captured_at)
+    return record_digests(warc.read_archives(archives))
+
+
+def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each word of the documents with the far more frequent spelling that it is a variant of."""
+    return variants_among(spelling.words_of(read_table(spark, sf_dir, "documents"), SHORTEST_VARIANT))
+
+
+def variants_among(occurrences: DataFrame) -> DataFrame:
+    """Count a column of `word`s, and group those that are long and frequent enough."""
+    words = spelling.count_words(occurrences, SHORTEST_VARIANT, RAREST_VARIANT)
+    return spelling.group_variants(words)
+
+
+def record_digests(records: DataFrame) -> DataFrame:
+    """The size and digest of each page's payload; a revisit has those of the record it names."""
+    digested = records.selectExpr(
+        "record_id",
+        "record_type",
+        "refers_to",
+        "bigint(fields['page-id']) AS page_id",
+        "bigint(octet_length(payload)) AS payload_bytes",
+        "sha2(payload, 256) AS payload_digest",
+    )
+    measures = ["payload_bytes", "payload_digest"]
+    return warc.resolve_revisits(materialize(digested), "page_id", *measures).selectExpr(
+        "page_id",
+        *(f"IF(record_type = 'revisit', original.{name}, {name}) AS {name}" for name in measures),
+        "record_type",
+        "original.page_id AS refers_to",
+    )
+
+
 def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "labels").where(f"NOT ({HELD_OUT})")
 
