@@ -73,6 +73,12 @@ def flatten(frame: DataFrame, model: Model) -> DataFrame:
     return parsed.selectExpr("*", *aliased(derived)).drop(*documents)
 
 
+def as_stored(rows: DataFrame, model: Model) -> DataFrame:
+    """`conform`, keeping all further columns; derived columns that the rows have stay current."""
+    rows = conform(rows, model, keep=rows.columns)
+    return flatten(rows, model) if derived_columns(model).keys() & rows.columns else rows
+
+
 def aliased(columns: dict[str, str]) -> list[str]:
     """A mapping of column names to SQL, as arguments for `selectExpr`."""
     return [f"{sql} AS `{name}`" for name, sql in columns.items()]

@@ -16,6 +16,7 @@ from shiptally.model.spec import TEXT
 from shiptally.operators.asof import as_of_join
 from shiptally.operators.fanout import Changes
 from shiptally.operators.frames import having_keys_of, splittable, union_all
+from shiptally.operators.merge import merge_model, merge_rows
 from shiptally.operators.upsert import POSITION
 from shiptally.sources import Commit, Store
 from shiptally.sources.scratch import materialize, materialize_measuring
@@ -102,20 +103,24 @@ class DeleteLedger:
         which only the `models_to_redo` need be given.
         """
         model, rows = changes.model.name, changes.rows
-        stored = self._commit.store.stored(model)
         fates, ids = (frame.where(F.col("model") == model) for frame in (self._fates, self._named))
-        if model in self.models_to_redo and stored is not None:
-            redone = fates.where("redone")
+        redone = fates.where("redone")
+        if model in self.models_to_redo:
             rows = union_all([rows, earlier.join(redone, "id", "left_semi")])
-            parts = [stored.join(redone, "id", "left_anti")]
-            if model in self._models["stored_redone"]:
-                parts.append(self._spared(model, stored, redone.where("was_stored")))
-                ids = union_all([ids, redone])
-            stored = union_all(parts)
+            ids = union_all([ids, redone])
         if model in self._models["removed"]:
             void = F.expr("change.id = fate.id AND change.position < fate.removed_at")
             rows = rows.alias("change").join(fates.alias("fate"), void, "left_anti")
-        self._commit.replace(model, replace(changes, rows=rows).applied_to(stored, ids))
+
+        def merge(touched: DataFrame | None) -> DataFrame:
+            if model in self.models_to_redo and touched is not None:
+                parts = [touched.join(redone, "id", "left_anti")]
+                if model in self._models["stored_redone"]:
+                    parts.append(self._spared(model, touched, redone.where("was_stored")))
+                touched = union_all(parts)
+            return replace(changes, rows=rows).merged_into(touched)
+
+        merge_model(self._commit, changes.model, ids, merge)
 
     def _spared(self, model: str, stored: DataFrame, redone: DataFrame) -> DataFrame:
         """Set aside removed rows that no changes could build again; return those that come back.
@@ -162,14 +167,16 @@ class DeleteLedger:
         concerned = materialize(concerned.select(ROW).distinct())
 
         now = materialize(find_removals(timeline.join(concerned, ROW, "left_semi"), deletes))
-        known = commit.store.read_like(f"{name}_removals", now)
-        removals = union_all([now, known.join(concerned, ROW, "left_anti")])
-        removed = commit.replace(f"{name}_removals", removals).groupBy("removed_at").count()
-        report = deletes.join(removed, F.col("position") == F.col("removed_at"), "left")
-        report = report.selectExpr(*calls.columns, "coalesce(count, 0) AS rows_removed")
+        known = commit.store.table_like(f"{name}_removals", now).rows_with(concerned)
+        merge_rows(commit, f"{name}_removals", concerned, lambda *_: now)
+        signed = [now.selectExpr("removed_at", "1 AS n"), known.selectExpr("removed_at", "-1 AS n")]
+        gained = union_all(signed).groupBy("removed_at").agg(F.sum("n").alias("gained"))
+        report = deletes.join(gained, F.col("position") == F.col("removed_at"), "left")
+        so_far = "coalesce(rows_removed, 0)" if "rows_removed" in deletes.columns else "0"
+        report = report.selectExpr(*calls.columns, f"{so_far} + nvl(gained, 0) AS rows_removed")
         commit.replace(f"{name}_deletes", report)
 
-        before = known.join(concerned, ROW, "left_semi").withColumnRenamed("removed_at", "before")
+        before = known.withColumnRenamed("removed_at", "before")
         last = [F.max(column).alias(column) for column in ("removed_at", "before", "was_stored")]
         return union_all([now, before]).groupBy(*ROW).agg(*last)
 

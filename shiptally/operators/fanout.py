@@ -5,16 +5,20 @@ from dataclasses import dataclass, field, replace
 from statistics import mode
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shiptally.model import MODELS, Model
-from shiptally.model.columns import aliased, conform, derived_columns, flatten
-from shiptally.operators.frames import change_matching, union_all
+from shiptally.model.columns import aliased, as_stored
+from shiptally.operators.frames import union_all
 from shiptally.operators.upsert import upsert
 
 
 @dataclass(frozen=True)
 class Write:
-    """A row that every event meeting `when` writes. `values` maps columns to SQL over the event."""
+    """A row that every event meeting `when` writes. `values` maps columns to SQL over the event.
+
+    The row's id is made from its key columns, unless it is among the values itself.
+    """
 
     model: str
     values: Mapping[str, str]
@@ -23,7 +27,7 @@ class Write:
 
     @property
     def id(self) -> str:
-        return MODELS[self.model].id_from(self.values)
+        return self.values.get("id") or MODELS[self.model].id_from(self.values)
 
 
 @dataclass
@@ -85,21 +89,13 @@ class Changes:
     rows: DataFrame
     overwrites: list[tuple[str, ...]]
 
-    def applied_to(self, stored: DataFrame | None, ids: DataFrame | None = None) -> DataFrame:
-        """The model's table after these changes; derived columns that it has stay current.
-
-        Only the stored rows with a changed id take part in the merge. A caller that has those `ids`
-        at hand, or more, spares their being worked out again.
-        """
-
-        def merge(touched: DataFrame | None) -> DataFrame:
-            return upsert(touched, self.rows, self.overwrites)
+    def merged_into(self, stored: DataFrame | None) -> DataFrame:
+        """Some stored rows, or none, after these changes."""
+        return upsert(stored, self.rows, self.overwrites)
 
-        ids = (self.rows if ids is None else ids).select("id")
-        merged = merge(None) if stored is None else change_matching(stored, ids, merge)
-        merged = conform(merged, self.model, keep=merged.columns)
-        is_flattened = derived_columns(self.model).keys() & merged.columns
-        return flatten(merged, self.model) if is_flattened else merged
+    def as_table(self) -> DataFrame:
+        """The table that these changes alone would make."""
+        return as_stored(self.merged_into(None), self.model)
 
 
 Mapped = tuple[DataFrame, list[Write]]
@@ -113,14 +109,16 @@ def fan_out(model: str, batches: Iterable[Mapped]) -> Changes:
     """
     per_frame = [(events, _distinct_writes(model, writes)) for events, writes in batches]
     rules = [write for _, writes in per_frame for write in writes]
-    types = {c: MODELS[model].columns[c] for write in rules for c in write.values}
+    written = [*(column for write in rules for column in write.values), *MODELS[model].key]
+    types = {column: MODELS[model].columns[column] for column in written}
     frames, first_rule = [], 0
     for events, writes in per_frame:
         if writes:
             frames.append(_written_rows(events, dict(enumerate(writes, first_rule)), types))
             first_rule += len(writes)
     overwrites = [(*write.overwrites, "refreshed_at") for write in rules]
-    rows = union_all(frames).selectExpr("*", f"{MODELS[model].id_from()} AS id")
+    given = ["id"] if "id" in types else []
+    rows = union_all(frames).withColumn("id", F.coalesce(*given, F.expr(MODELS[model].id_from())))
     return Changes(MODELS[model], rows, overwrites)
 
 

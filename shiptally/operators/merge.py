@@ -1,20 +1,77 @@
-"""Applying a batch of changes to the tables of a store."""
+"""Applying a batch of changes to the tables of a store, at a cost that follows the batch."""
 
 from collections.abc import Callable, Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shiptally.model import load_tiers
+from shiptally.functions.text import differs
+from shiptally.model import Model, load_tiers
+from shiptally.model.columns import as_stored
 from shiptally.operators.fanout import Changes
-from shiptally.operators.frames import change_matching
+from shiptally.operators.frames import change_matching, union_all
 from shiptally.session import concurrently
 from shiptally.sources import Commit
+from shiptally.sources.tables import Partitioning
+
+# Rows that are only copied are not shuffled, unless their folders average more files than this.
+FILES_PER_FOLDER = 8
+
+
+def merge_rows(
+    commit: Commit,
+    table: str,
+    keys: DataFrame,
+    merge: Callable[..., DataFrame],
+    partitioning: Partitioning | None = None,
+) -> None:
+    """Replace a table's rows that have one of the `keys` by `merge(those rows)`.
+
+    Only the keys' partitions are searched, and only the folders that hold such a row are written
+    anew, so new keys cost no more than their own rows. A table whose buckets have doubled in size
+    is cut into more of them on the way.
+
+    A table that does not exist yet is made of `merge()`, by default partitioned by the keys.
+    """
+    if not commit.store.has_written(table):
+        commit.replace(table, merge(), partitioning=partitioning or Partitioning(keys.columns))
+        return
+    held, keys = commit.store.table(table).by_partition(), keys.distinct()
+    layout = held.partitioning
+    if layout and (buckets := held.buckets_needed()) > layout.buckets:
+        rows = change_matching(held.rows(), keys, merge)
+        commit.replace(table, rows, partitioning=replace(layout, buckets=buckets))
+        return
+    near = held.near(keys)
+    folders = sorted({*near.holding(keys), *near.fragments()})
+    old = held.only(folders).rows()
+    changed = merge(old.join(keys, keys.columns, "left_semi"))
+    copied = old.join(keys, keys.columns, "left_anti")
+    if layout:
+        changed = layout.placed(changed, gather=layout.buckets > 1)
+        copied = layout.placed(copied, len(old.inputFiles()) > FILES_PER_FOLDER * len(folders))
+    rows = union_all([changed, copied])
+    in_order = dict.fromkeys([*held.columns, *rows.columns])
+    commit.replace(table, rows.select(*in_order), only=folders)
+
+
+def merge_model(
+    commit: Commit, model: Model, ids: DataFrame, merge: Callable[[DataFrame | None], DataFrame]
+) -> None:
+    """`merge_rows` by `id`. A table from an export or in an older layout is written whole."""
+    store, ids = commit.store, ids.select("id")
+    if store.has_columns(model.name, model.columns):
+        merge_rows(commit, model.name, ids, lambda touched: as_stored(merge(touched), model))
+    elif (stored := store.stored(model.name)) is None:
+        commit.replace(model.name, as_stored(merge(None), model))
+    else:
+        commit.replace(model.name, as_stored(change_matching(stored, ids, merge), model))
 
 
 def merge_changes(commit: Commit, changes: Changes) -> None:
     """Upsert into a model's table."""
-    table = changes.model.name
-    commit.replace(table, changes.applied_to(commit.store.stored(table)))
+    merge_model(commit, changes.model, changes.rows, changes.merged_into)
 
 
 def upsert_models(
@@ -25,14 +82,11 @@ def upsert_models(
     concurrently(commit.store.spark, lambda name: merge_changes(commit, changes_to(name)), ordered)
 
 
-def merge_rows(
-    commit: Commit, table: str, keys: DataFrame, merge: Callable[..., DataFrame]
-) -> None:
-    """Replace a table's rows that have one of the `keys` by `merge(those rows)`.
-
-    A table that does not exist yet is made of `merge()`.
-    """
-    if commit.store.has_written(table):
-        commit.replace(table, change_matching(commit.store.read(table), keys, merge))
+def delete_origin(commit: Commit, table: str, origin: str) -> None:
+    """Remove an origin's rows. Of a partitioned table, only that origin's slot is touched."""
+    store = commit.store
+    if store.has_written(table):
+        keys = store.spark.range(0, 1, 1, 1).select(F.lit(origin).alias("origin"))
+        merge_rows(commit, table, keys, lambda own: own.limit(0))
     else:
-        commit.replace(table, merge())
+        commit.replace(table, store.read(table).where(differs("origin", origin)))

@@ -52,10 +52,10 @@ def upsert(
     merged = {column: old(column) for column in held if column != "id"}
     for column, rules in writers.items():
         created_with = f"IF({creates}, new._first.`{column}`, {old(column)})"
+        last, stamp = f"new.{_last(rules)}", old(f"_set_{column}", never)
         if not rules:
-            merged[column] = created_with
+            merged[column] = f"IF({stamp} IS NULL, {created_with}, {old(column)})"
             continue
-        last, stamp = f"new.{_last(rules)}", old(f"_set_{column}", never)
         wins = f"coalesce({last}.position >= {stamp}, {last} IS NOT NULL)"
         kept = old(column)
         if len(rules) < len(overwrites):
@@ -67,6 +67,24 @@ def upsert(
     return rows.selectExpr("id", *aliased(merged))
 
 
+def retract(stored: DataFrame | None, changes: DataFrame) -> DataFrame | None:
+    """Take back `changes` (id, position) that were merged into `stored`.
+
+    A column that the last of a row's changes still sets becomes null, and a row that has seen no
+    other change goes. A row that was loaded rather than created by a change keeps its values.
+    """
+    if stored is None or "_writes" not in stored.columns:
+        return stored
+    tally = F.count("*").alias("_undone"), F.max("position").alias("_undone_at")
+    rows = stored.join(changes.groupBy("id").agg(*tally), "id", "left")
+    undone = {"_writes": F.expr("_writes - coalesce(_undone, 0)")}
+    for stamp in (column for column in stored.columns if column.startswith("_set_")):
+        column, is_void = stamp.removeprefix("_set_"), f"`{stamp}` = _undone_at"
+        undone[column] = F.expr(f"IF({is_void} AND _created IS NOT NULL, NULL, `{column}`)")
+        undone[stamp] = F.expr(f"IF({is_void}, NULL, `{stamp}`)")
+    return rows.withColumns(undone).where("_writes > 0 OR _created IS NULL").select(stored.columns)
+
+
 def _reduce(changes: DataFrame, writers: dict[str, tuple[int, ...]], rule_count: int) -> DataFrame:
     """Per id, its first change, and its last for each set of rules that overwrites a column."""
 

@@ -53,7 +53,7 @@ def _metrics(models: Models) -> list[DataFrame]:
     if isinstance(models, Store):
         return [models[name] for name in names]
     posts = materialize(_posts_to(models, *endpoints_writing(*names)))
-    return [posted_changes(posts, name).applied_to(None) for name in names]
+    return [posted_changes(posts, name).as_table() for name in names]
 
 
 def survey_results(spark: SparkSession, data: Source) -> DataFrame:
@@ -102,7 +102,7 @@ def _responses_and_questions(models: Models) -> tuple[DataFrame, DataFrame]:
         .agg(F.min_by(F.expr(post.text("data_response?")), "position").alias("response"))
     )
     questions = posted_changes(_posts_to(models, "survey_question"), "survey_Question")
-    return responses, questions.applied_to(None)
+    return responses, questions.as_table()
 
 
 def tool_adoption_weekly(spark: SparkSession, data: Source) -> DataFrame:

@@ -1,16 +1,18 @@
 """Filling a store from an export, and removing an origin from it."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiptally.functions.text import differs
 from shiptally.model import MODELS, load_tiers
 from shiptally.model.columns import conform
 from shiptally.operators.frames import union_all
+from shiptally.operators.merge import delete_origin
 from shiptally.session import concurrently
 from shiptally.sources import Export, Store, open_store
+from shiptally.sources.export import split_by_model
 from shiptally.sources.layout import CONTENTS, EXPORTED_IN, SHARED
 from shiptally.sources.scratch import materialize
 
@@ -42,7 +44,7 @@ def _copy_models(export: Export, store: Store) -> None:
 
     def load(exported: str) -> None:
         if exported in SHARED:
-            commit.replace_split(*export.read_all(exported))
+            commit.replace_split(*split_by_model(export.table(exported), exported))
         else:
             (name,) = CONTENTS[exported]
             rows = export.read(name)
@@ -77,13 +79,9 @@ def purge(store: Store, origin: str) -> DataFrame:
         .agg(F.count("*").alias("deleted"))
     )
     holding = [row.table for row in deleted.select("table").distinct().collect()]
-
-    def delete_from(table: str) -> None:
-        commit.replace(table, store.read(table).where(differs("origin", origin)))
-
     for tier in reversed(load_tiers(holding)):
         with store.commit() as commit:
-            concurrently(store.spark, delete_from, tier)
+            concurrently(store.spark, partial(delete_origin, commit, origin=origin), tier)
     kept = provenance(store, tables).select("table", "model", F.lit(True).alias("is_kept"))
     return (
         union_all([deleted, kept])

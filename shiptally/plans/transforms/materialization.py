@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from shiptally.functions.times import in_utc
 from shiptally.model import MODELS
 from shiptally.model.columns import conform, flatten
-from shiptally.operators.frames import newest_per_key, union_all
-from shiptally.sources import Store
-from shiptally.sources.scratch import materialize_measuring, temporary_steps
+from shiptally.operators.frames import newest_per_key, row_differences, union_all
+from shiptally.operators.merge import merge_rows
+from shiptally.sources import Commit, Store
+from shiptally.sources.scratch import materialize, materialize_measuring, temporary_steps
 
 
 def as_table(rows: DataFrame, target: str, run_at: datetime, keep: tuple = ()) -> DataFrame:
@@ -42,5 +43,36 @@ def run_incrementally(store: Store, target: str, derived: DataFrame, run_at: dat
         # Once written, a small increment is known to be small, and the target is not shuffled.
         increment, seen = materialize_measuring(rows, count=F.count("*"))
         if seen["count"]:
-            others = store.read(target).join(increment, "id", "left_anti")
-            commit.replace(target, flatten(union_all([increment, others]), model))
+            replace_rows(commit, target, increment, increment)
+
+
+def reconcile(
+    commit: Commit, target: str, derived: DataFrame, run_at: datetime, *displaced: DataFrame
+) -> None:
+    """Make the derived rows of `target` equal `derived`, writing only those that differ.
+
+    Unlike an incremental run, this notices a source row that comes late or no longer qualifies. Of
+    derived rows with one id, that with the greatest `source_row_id` wins, and it replaces any other
+    row with the id. Once it is no longer derived, the row with its id in `displaced` comes back.
+    """
+    store, model = commit.store, MODELS[target]
+    winners = newest_per_key(derived, ["id"], ["source_row_id"])
+    wanted = materialize(as_table(winners, target, run_at, ("source_row_id",)))
+    compared = [column for column in (*model.columns, "source_row_id") if column != "refreshed_at"]
+    held = wanted.limit(0)
+    if store.has_columns(target, {"source_row_id": "string"}):
+        held = store.read(target).where("source_row_id IS NOT NULL")
+    differing = row_differences(held.select(compared), wanted.select(compared)).select("id")
+    ids, seen = materialize_measuring(differing, count=F.count("*"))
+    if seen["count"]:
+        back = (flatten(rows, model).join(wanted, "id", "left_anti") for rows in displaced)
+        replace_rows(commit, target, ids, union_all([wanted, *back]).join(ids, "id", "left_semi"))
+
+
+def replace_rows(commit: Commit, target: str, ids: DataFrame, rows: DataFrame) -> None:
+    """Put flat `rows` in the place of those with the `ids`. A table that is not flat becomes so."""
+    if commit.store.has_columns(target, dict(rows.dtypes)):
+        merge_rows(commit, target, ids.select("id"), lambda _: rows)
+    else:
+        others = [commit.store.read(target).join(ids, "id", "anti")] if target in commit.store else []
+        commit.replace(target, flatten(union_all([rows, *others]), MODELS[target]))

@@ -4,7 +4,7 @@ They serve teams whose tools have no notion of a deployment or an incident: such
 a CI workflow and file incidents as tasks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiptally.functions.json import enum
@@ -30,10 +30,18 @@ def base(models: Models, name: str) -> DataFrame:
     return models[name].select(*BASE_COLUMNS[name].split())
 
 
+def deploys(workflow_name: str) -> Column:
+    return F.col(workflow_name).contains("deploy")
+
+
 def deployments_from_builds(builds: DataFrame, workflows: DataFrame) -> DataFrame:
     """A deployment for each build of a workflow with 'deploy' in its name."""
-    deploying = workflows.where(F.col("name").contains("deploy")).selectExpr("id AS pipeline_id")
-    return builds.join(deploying, "pipeline_id", "left_semi").selectExpr(
+    deploying = workflows.where(deploys("name")).selectExpr("id AS pipeline_id")
+    return as_deployments(builds.join(deploying, "pipeline_id", "left_semi"))
+
+
+def as_deployments(builds: DataFrame) -> DataFrame:
+    return builds.selectExpr(
         f"concat('{DEPLOYMENT_SOURCE}|', uid) AS id",
         f"'{DEPLOYMENT_SOURCE}' AS source",
         "uid",

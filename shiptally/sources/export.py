@@ -52,13 +52,14 @@ class Export(Models):
             self._opened[table] = reader.parquet(self.path(table))
         return self._opened[table]
 
-    def spread(self, table: str) -> DataFrame:
-        """A table for work that costs much per row, such as parsing.
+    def spread(self, table: str, rows: DataFrame | None = None) -> DataFrame:
+        """A table, or some `rows` of it, for work that costs much per row, such as parsing.
 
         A scan cannot split a row group, so a table with fewer of them than there are cores is
         dealt out to them. A larger one is left as the scan cuts it.
         """
-        rows, tasks = self.table(table), tasks_for(self.spark, self.size(table))
+        rows = self.table(table) if rows is None else rows
+        tasks = tasks_for(self.spark, self.size(table))
         is_small = 1 < tasks <= self.spark.sparkContext.defaultParallelism
         return rows.repartition(tasks) if is_small else rows
 
@@ -94,28 +95,29 @@ class Export(Models):
             return rows.where(f"NOT {_is_any(CONTENTS[exported])}")
         return _parsed(rows.where(_is_any([table]))).selectExpr(*aliased(_values(table)))
 
-    def read_all(self, exported: str) -> tuple[DataFrame, dict[str, dict[str, str]]]:
-        """All models of a shared table in one scan, for `Commit.append_split`.
 
-        Gives the rows, with the columns of every model and a `table` column that names each
-        row's own, and the schema of each of those tables.
-        """
-        models, rest = CONTENTS[exported], SHARED[exported]
-        readers: dict[str, dict[str, list[str]]] = {column: {} for column in SCHEMAS[exported]}
-        schemas = {rest: SCHEMAS[exported]}
-        for name in models:
-            values = _values(name)
-            for column, sql in values.items():
-                readers.setdefault(column, {}).setdefault(sql, []).append(name)
-            extra = {column: kind for column, kind in schemas[rest].items() if column in values}
-            schemas[name] = {**MODELS[name].columns, **extra}
-        columns = {"table": f"IF({_is_any(models)}, model, '{rest}')"}
-        for column, cases in readers.items():
-            branches = [f"WHEN {_is_any(names)} THEN {sql}" for sql, names in cases.items()]
-            if column in SCHEMAS[exported]:
-                branches.append(f"WHEN NOT {_is_any(models)} THEN {column}")
-            columns[column] = f"CASE {' '.join(branches)} END"
-        return _parsed(self.table(exported)).selectExpr(*aliased(columns)), schemas
+def split_by_model(rows: DataFrame, exported: str) -> tuple[DataFrame, dict[str, dict[str, str]]]:
+    """Rows of a shared table as those of all its models, for `Commit.append_split`.
+
+    Gives the rows, with the columns of every model and a `table` column that names each
+    row's own, and the schema of each of those tables.
+    """
+    models, rest = CONTENTS[exported], SHARED[exported]
+    readers: dict[str, dict[str, list[str]]] = {column: {} for column in SCHEMAS[exported]}
+    schemas = {rest: SCHEMAS[exported]}
+    for name in models:
+        values = _values(name)
+        for column, sql in values.items():
+            readers.setdefault(column, {}).setdefault(sql, []).append(name)
+        extra = {column: kind for column, kind in schemas[rest].items() if column in values}
+        schemas[name] = {**MODELS[name].columns, **extra}
+    columns = {"table": f"IF({_is_any(models)}, model, '{rest}')"}
+    for column, cases in readers.items():
+        branches = [f"WHEN {_is_any(names)} THEN {sql}" for sql, names in cases.items()]
+        if column in SCHEMAS[exported]:
+            branches.append(f"WHEN NOT {_is_any(models)} THEN {column}")
+        columns[column] = f"CASE {' '.join(branches)} END"
+    return _parsed(rows).selectExpr(*aliased(columns)), schemas
 
 
 def reference_targets(table: str, model: str) -> dict[str, str]:

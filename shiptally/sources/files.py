@@ -33,9 +33,11 @@ class Folder:
         matches = self._fs.globStatus(self._at(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def names(self, pattern: str) -> list[str]:
-        """The names of all that matches a glob pattern."""
-        return [match.getPath().getName() for match in self._fs.globStatus(self._at(pattern)) or ()]
+    def glob(self, pattern: str) -> list[str]:
+        """All that matches a glob pattern, as paths from this folder."""
+        matches = self._fs.globStatus(self._at(pattern)) or ()
+        depth = len(pattern.split("/"))
+        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))

@@ -73,6 +73,9 @@ class Models(ABC):
         rows = self.stored(name)
         if rows is None:
             return conform(self.spark.range(0).drop("id").limit(0), MODELS[name])
+        return self._conformed(name, rows)
+
+    def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
         lists = [
             embedding.list_column
             for child, embedding in EMBEDDED.items()

@@ -37,7 +37,7 @@ def parquet_writer(frame: DataFrame) -> DataFrameWriter:
     return frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
     """Cut a frame's lineage by writing it to the shared folder and reading it back.
 
     Unlike `checkpoint()`, the result has a true size, so Spark plans later joins on facts.
@@ -46,7 +46,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     folder = NewFolder(spark, f"{_shared_folder(spark)}/step-")
     _TEMPORARY.get([]).append(folder)
     parquet_writer(frame).parquet(folder.path)
-    written = spark.read.schema(frame.schema).parquet(folder.path)
+    written = (read_with or spark).read.schema(frame.schema).parquet(folder.path)
     _STEP_FOLDERS[written] = folder
     return written
 

@@ -4,22 +4,28 @@ Spark writes every result to a new folder under `data/`. A small JSON file under
 says which folders make up each table and how far each job has read its input. Readers follow the
 newest such file, so they never see a half-written table, and a job that stops midway leaves the
 store as it was. Published data is never overwritten or deleted, and one job writes at a time.
+
+Models are partitioned by origin and id, and a job may replace just some of a table's partitions.
 """
 
 import json
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from dataclasses import asdict
+from functools import reduce
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiptally.functions.json import allow_repeated_members
+from shiptally.model import MODELS
 from shiptally.sources.export import Export
 from shiptally.sources.files import Folder, NewFolder
-from shiptally.sources.layout import ddl
 from shiptally.sources.models import Models
 from shiptally.sources.scratch import parquet_writer
+from shiptally.sources.tables import BUCKET, BY_ORIGIN_AND_ID, PARTITION, Partitioning, Table
 
 
 class ConcurrentChange(RuntimeError):
@@ -35,6 +41,7 @@ class Store(Models):
     def __init__(self, spark: SparkSession, folder: str, export: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, folder)
+        self.data = Folder(spark, self.folder / "data")
         self.version, self.state = self._load()
         export = self.state["export"] or export
         self.export = Export(spark, export) if export else None
@@ -50,28 +57,48 @@ class Store(Models):
     def has_written(self, table: str) -> bool:
         return table in self.state["tables"]
 
+    def has_columns(self, table: str, columns: dict[str, str]) -> bool:
+        """Whether the store has written a table with at least these columns and types."""
+        return self.has_written(table) and columns.items() <= self.table(table).columns.items()
+
+    def table(self, name: str) -> Table:
+        """A table that the store has written."""
+        return self.described(**self.state["tables"][name])
+
+    def described(self, columns: dict[str, str], paths=(), partitioning=None) -> Table:
+        """The table that an entry of a commit file describes."""
+        layout = partitioning and Partitioning(**partitioning)
+        return Table(self.spark, self.data, columns, paths, layout)
+
     def read(self, table: str) -> DataFrame:
         if self.export and not self.has_written(table):
             return self.export.read(table)
-        return self.scan(**self.state["tables"][table])
+        return self.table(table).rows()
 
     def read_like(self, table: str, like: DataFrame) -> DataFrame:
         """A table that the store has written, or else no rows with the columns of `like`."""
-        return self.read(table) if self.has_written(table) else self.scan(dict(like.dtypes), [])
+        return self.table_like(table, like).rows()
+
+    def table_like(self, name: str, like: DataFrame) -> Table:
+        return self.table(name) if self.has_written(name) else self.described(dict(like.dtypes))
 
     def read_together(self, tables: Collection[str], columns: dict[str, str]) -> DataFrame:
-        """Columns that several written tables share, in one scan, with the `table` of each row."""
-        paths = [path for table in tables for path in self.state["tables"][table]["paths"]]
-        partitioned = columns | {"write": "string", "table": "string"}
-        return self.scan(partitioned, paths, basePath=self.folder / "data").drop("write")
-
-    def scan(self, columns: dict[str, str], paths: list[str], **options: str) -> DataFrame:
-        """Read paths of this store. A column that older files lack reads as null."""
-        if not paths:
-            nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
-        reader = self.spark.read.schema(ddl(columns)).options(**options)
-        return reader.parquet(*(self.folder / f"data/{path}" for path in paths))
+        """Columns that several written tables share, with the `table` of each row.
+
+        One scan reads all that are partitioned, and one all others.
+        """
+        plain, partitioned = [], []
+        for table in map(self.table, tables):
+            (partitioned if table.partitioning else plain).extend(table.paths)
+        scans = [Table(self.spark, self.data, columns, plain)] if plain or not partitioned else []
+        if partitioned:
+            scans.append(Table(self.spark, self.data, columns, partitioned, Partitioning()))
+        return reduce(DataFrame.union, (scan.located().drop("write", *PARTITION) for scan in scans))
+
+    def by_origin(self, name: str, origin: str | None) -> DataFrame:
+        if self.has_columns(name, {"origin": "string"}) and self.table(name).partitioning:
+            return self._conformed(name, self.table(name).rows_of(origin))
+        return super().by_origin(name, origin)
 
     def mark(self, name: str, default=None):
         """A job's record of its progress, as last committed."""
@@ -79,14 +106,18 @@ class Store(Models):
 
     def paths(self, table: str) -> list[str]:
         """The folders that make up a written table."""
-        return [self.folder / f"data/{path}" for path in self.state["tables"][table]["paths"]]
+        return [self.data / path for path in self.table(table).paths]
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced tables, and those that a killed or still running job wrote."""
-        tables = self.state["tables"].values()
-        used = {path.partition("/")[0] for table in tables for path in table["paths"]}
-        written = self.folder.names("data/write=*")
-        return [self.folder / f"data/{name}" for name in written if name not in used]
+        """Replaced tables and partitions, and what a killed or still running job wrote."""
+        used = {path for table in self.state["tables"].values() for path in table["paths"]}
+        above = {path.rsplit("/", cut)[0] for path in used for cut in range(1, path.count("/") + 1)}
+        unused, patterns = [], ["write=*"]
+        for pattern in patterns:
+            found = set(self.data.glob(pattern)) - used
+            patterns += [f"{path}/*=*" for path in found & above]
+            unused += found - above
+        return [self.data / path for path in sorted(unused)]
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
@@ -136,29 +167,58 @@ class Commit:
         self.marks: dict = {}
         self.folders: list[NewFolder] = []
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return them as written."""
-        return self._write(table, rows, kept=[])
+    def replace(
+        self,
+        table: str,
+        rows: DataFrame,
+        *,
+        partitioning: Partitioning | None = None,
+        only: Collection[str] | None = None,
+    ) -> DataFrame:
+        """Put `rows` in the place of a table, or `only` of some of its folders.
+
+        Returns them as written. A table keeps its partitioning unless it is given another.
+        """
+        held = self._table(table)
+        kept = [] if only is None else (held.by_partition() if only else held).paths
+        replaced, layout = set(only or ()), partitioning or held.partitioning
+        return self._write(table, rows, layout, [path for path in kept if path not in replaced])
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to what the store has written of a table, and return them as written."""
-        return self._write(table, rows, kept=self._paths(table))
+        held = self._tidied(table)
+        return self._write(table, rows, held.partitioning, held.paths)
+
+    def create(self, table: str, like: DataFrame, partitioning: Partitioning | None = None) -> None:
+        """Start a table without rows, unless it exists. No Spark job is run."""
+        if not self._entry(table):
+            self._enter(table, dict(like.dtypes), [], partitioning or self._table(table).partitioning)
 
     def append_split(
         self, rows: DataFrame, schemas: dict[str, dict[str, str]]
     ) -> Callable[[str], DataFrame]:
         """Append to several tables in one pass, each row to the one its `table` column names.
 
-        Returns a function that reads the rows just added to one of the tables.
+        If there are models among them, all are partitioned like models. Returns a function that
+        reads the rows just added to one of the tables.
         """
+        held = {table: self._tidied(table) for table in schemas}
+        usual = BY_ORIGIN_AND_ID if MODELS.keys() & schemas else None
+        if usual:
+            rows = usual.placed(rows, gather=False)
+        for table in schemas:
+            if (layout := held[table].partitioning) and layout.buckets > 1:
+                own = F.when(F.col("table") == table, layout.known_from(rows.columns)[BUCKET])
+                rows = rows.withColumn(BUCKET, own.otherwise(F.col(BUCKET)))
         folder = self._new_folder()
-        parquet_writer(rows).partitionBy("table").parquet(folder.path)
+        parquet_writer(rows).partitionBy("table", *(PARTITION if usual else ())).parquet(folder.path)
         added = {}
         for table, columns in schemas.items():
             part = f"table={table}"
             added[table] = [f"{folder.name}/{part}"] if folder.exists(part) else []
-            self.tables[table] = {"columns": columns, "paths": self._paths(table) + added[table]}
-        return lambda table: self.store.scan(schemas[table], added[table])
+            paths = [*held[table].paths, *added[table]]
+            self._enter(table, columns, paths, held[table].partitioning or usual)
+        return lambda table: self._table(table).only(added[table]).rows()
 
     def replace_split(self, rows: DataFrame, schemas: dict[str, dict[str, str]]) -> None:
         """`append_split` to tables that start out empty."""
@@ -179,24 +239,46 @@ class Commit:
         """Record progress as any JSON value; None forgets it."""
         self.marks[name] = value
 
-    def _write(self, table: str, rows: DataFrame, kept: list[str]) -> DataFrame:
+    def _write(
+        self, table: str, rows: DataFrame, layout: Partitioning | None, kept: Collection[str]
+    ) -> DataFrame:
         path = f"{self._new_folder().name}/table={table}"
-        parquet_writer(rows).parquet(self.store.folder / f"data/{path}")
-        columns = dict(rows.dtypes)
-        self.tables[table] = {"columns": columns, "paths": [*kept, path]}
-        return self.store.scan(columns, [path])
+        if layout:
+            placed = rows if BUCKET in rows.columns else layout.placed(rows, layout.buckets > 1)
+            ordered = placed.sortWithinPartitions(*PARTITION, *layout.sorted_by)
+            writer = parquet_writer(ordered).partitionBy(*PARTITION)
+        else:
+            writer = parquet_writer(rows)
+        writer.parquet(self.store.data / path)
+        columns = {name: kind for name, kind in rows.dtypes if name not in PARTITION}
+        self._enter(table, columns, [*kept, path], layout)
+        return self._table(table).only([path]).rows()
+
+    def _tidied(self, table: str) -> Table:
+        """A table once its small folders, if it has many, have been written as one."""
+        held = self._table(table)
+        if fragments := held.fragments():
+            self.replace(table, held.only(fragments).rows(), only=fragments)
+        return self._table(table)
+
+    def _enter(self, table: str, columns: dict, paths: list, layout: Partitioning | None) -> None:
+        described = layout and asdict(layout)
+        self.tables[table] = {"columns": columns, "paths": paths, "partitioning": described}
 
     def _new_folder(self) -> NewFolder:
-        folder = NewFolder(self.store.spark, self.store.folder / "data/write=")
+        folder = NewFolder(self.store.spark, self.store.data / "write=")
         self.folders.append(folder)
         return folder
 
     def _entry(self, table: str) -> dict | None:
         return self.tables.get(table, self.store.state["tables"].get(table))
 
-    def _paths(self, table: str) -> list[str]:
-        entry = self._entry(table)
-        return entry["paths"] if entry else []
+    def _table(self, name: str) -> Table:
+        """A table with what this commit has done to it, or else what a new one starts as."""
+        if entry := self._entry(name):
+            return self.store.described(**entry)
+        layout = BY_ORIGIN_AND_ID if name in MODELS else None
+        return Table(self.store.spark, self.store.data, {}, partitioning=layout)
 
 
 def _commit_file(version: int) -> str:

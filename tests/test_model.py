@@ -1,6 +1,7 @@
 from shiptally.model import MODELS, load_tiers
 from shiptally.model.columns import conform, derived_columns, flatten
 from shiptally.sources import Export, Store
+from shiptally.sources.export import split_by_model
 from shiptally.sources.layout import SHARED
 from tests.support import enum, rows
 
@@ -43,7 +44,7 @@ def test_flattening_reads_enums_counts_and_verbatim_members(spark):
 
 def test_models_that_share_an_exported_table_agree_on_column_types(spark, tiny):
     for table in SHARED:
-        together, schemas = Export(spark, tiny).read_all(table)
+        together, schemas = split_by_model(Export(spark, tiny).table(table), table)
         for columns in schemas.values():
             assert all(columns.get(name, kind) == kind for name, kind in together.dtypes)
 

@@ -83,7 +83,9 @@ def scans_before_any_shuffle(node) -> list[str]:
 def test_builds_that_a_small_batch_leaves_alone_are_not_shuffled(
     spark, tiny, export, store_dir, job, is_loaded
 ):
+    stored = dict(zip(RUN, read_rows(tiny, "cicd_builds")[0]["id"].split("|"), strict=True))
     posts = [
+        post(0, "cicd_build", **stored, run_status=enum("Failed")),
         post(1, "cicd_build", **RUN, run_status=enum("Failed")),
         post(2, "delete_cicd_build", data_origin="demo-data"),
     ]
@@ -91,11 +93,11 @@ def test_builds_that_a_small_batch_leaves_alone_are_not_shuffled(
     if is_loaded:
         maintenance.load_model_store(spark, data, store_dir)
 
-    def recording(commit, table, rows, replace=Commit.replace):
+    def recording(commit, table, rows, replace=Commit.replace, **options):
         if table == "cicd_Build":
             plan = rows._jdf.queryExecution().executedPlan().executedPlan()
             scans.extend(scans_before_any_shuffle(plan))
-        return replace(commit, table, rows)
+        return replace(commit, table, rows, **options)
 
     with patch.object(Commit, "replace", recording):
         job(spark, data, store_dir)

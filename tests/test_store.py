@@ -53,7 +53,7 @@ def test_opening_finds_the_newest_commit_without_listing_them(spark, store_dir):
     for number in range(1, 19):
         with store.commit() as commit:
             commit.mark("number", number)
-        with patch.object(Folder, "last", None), patch.object(Folder, "names", None):
+        with patch.object(Folder, "last", None), patch.object(Folder, "glob", None):
             assert Store(spark, store_dir).mark("number") == number
 
 
