@@ -61,6 +61,16 @@ def string_members(value: str) -> str:
     return f"CAST(try_cast({value} AS MAP<STRING, BINARY>) AS MAP<STRING, STRING>)"
 
 
+def items(value: str) -> str:
+    """The elements of an array; anything else has none."""
+    return f"coalesce(try_cast({value} AS ARRAY<VARIANT>), array())"
+
+
+def string_items(value: str) -> str:
+    """The texts of an array's elements, null for those that are not strings."""
+    return f"transform({items(value)}, element -> {as_string('element')})"
+
+
 def as_boolean(value: str) -> str:
     return _if_typed(value, "BOOLEAN")
 

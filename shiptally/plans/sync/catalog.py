@@ -21,6 +21,16 @@ DEDUPLICATED = (Mode.SNAPSHOT_DEDUP, Mode.APPEND_DEDUP)
 
 TIME_TYPES = ("timestamp", "loose_timestamp", "epoch_ms", "epoch_seconds")
 
+# The cursors of all kinds share one type, so that one join judges all records. A kind fills one of
+# its fields, by which the whole then compares. Text compares by code point.
+CURSOR = "struct<time:timestamp,whole:bigint,number:double,text:string>"
+CURSOR_FIELDS = {
+    "time": TIME_TYPES,
+    "whole": ("int", "bigint"),
+    "number": ("double",),
+    "text": ("string",),
+}
+
 
 @dataclass(frozen=True)
 class Field:
@@ -54,12 +64,15 @@ class StreamKind:
             raise ValueError(f"the key and the cursor of {self.name} must be among its fields")
         if self.mode in DEDUPLICATED and not (self.key and self.cursor):
             raise ValueError(f"{self.name} needs a key and a cursor to be deduplicated")
-        if self.cursor and self.fields[self.cursor].type not in (*TIME_TYPES, "bigint"):
-            raise ValueError(f"the cursor of {self.name} must be a time or a bigint")
-
-    @property
-    def has_time_cursor(self) -> bool:
-        return self.cursor is not None and self.fields[self.cursor].type in TIME_TYPES
+        ordered = {kind for kinds in CURSOR_FIELDS.values() for kind in kinds}
+        if self.cursor and self.fields[self.cursor].type not in ordered:
+            raise ValueError(f"the cursor of {self.name} must be a time, a number or a text")
+
+    def comparable(self, cursor: str) -> str:
+        """SQL for a value of this kind's cursor field as a `CURSOR`."""
+        own = self.fields[self.cursor].type
+        values = (cursor if own in kinds else "NULL" for kinds in CURSOR_FIELDS.values())
+        return f"CAST(struct({', '.join(values)}) AS {CURSOR})"
 
     @property
     def recency(self) -> list[str]:

@@ -1,14 +1,11 @@
 """The streams of a CI service, and the builds, workflows and commit links that they write."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from shiptally.functions.json import enum
 from shiptally.operators.fanout import FanOut
-from shiptally.operators.frames import newest_per_key
-from shiptally.plans.sync.catalog import Field, StreamKind, newest_by_id, strings
-from shiptally.plans.sync.conversion import SIBLINGS, Conversion, sibling_lookup, synced, translated
-from shiptally.sources import Store
+from shiptally.plans.sync.catalog import Field, newest_by_id, strings
+from shiptally.plans.sync.code_host import IN_REPOSITORY, REPOSITORY_PATH, REPOSITORY_PIECES
+from shiptally.plans.sync.conversion import Conversion, translated
+from shiptally.plans.sync.lookups import from_newest
 
 _COMMON = strings("repository") | {
     "id": Field("id", "bigint"),
@@ -41,32 +38,8 @@ CATEGORIES = {
 }
 
 
-def _newest_in_organization(store: Store, kind: StreamKind, *key: str) -> DataFrame:
-    """Across connections, the newest record per source, `organization` and key.
-
-    The organization is null unless the record's repository is spelled `organization/name`.
-    """
-    organization = F.expr(r"nullif(regexp_extract(repository, r'^([^/]+)/[^/]+\z'), '')")
-    records = synced(store, kind).withColumn("organization", organization)
-    return newest_per_key(records, ["source", "organization", *key], kind.recency)
-
-
-def _resolve_runs(store: Store) -> DataFrame:
-    names = sibling_lookup(store, WORKFLOWS, "id", "id AS workflow_id", "name AS workflow_name")
-    return (
-        _newest_in_organization(store, RUNS, "workflow_id", "id")
-        .join(names, [*SIBLINGS, "workflow_id"], "left")
-        .selectExpr(
-            "*",
-            "IF(status = 'completed', conclusion, status) AS status_detail",
-            "IF(status = 'completed', updated_at, NULL) AS ended_at",
-        )
-        .withColumn("status_category", F.expr(translated("status_detail", CATEGORIES, "Unknown")))
-    )
-
-
 def _builds() -> Conversion:
-    record = FanOut("connection", when="(organization IS NOT NULL AND workflow_id IS NOT NULL)")
+    record = FanOut("connection", when=f"({IN_REPOSITORY} AND workflow_id IS NOT NULL)")
     build = record.put(
         "cicd_Build",
         record.key("cicd_Build", "source", "organization", "string(workflow_id)", "string(id)"),
@@ -78,21 +51,22 @@ def _builds() -> Conversion:
         ended_at="ended_at",
     )
     built = record.only_if("head_sha IS NOT NULL")
-    repository = "source", "organization", "substring_index(repository, '/', -1)"
-    commit = built.stub("vcs_Commit", *repository, "head_sha")
+    commit = built.stub("vcs_Commit", *REPOSITORY_PATH, "head_sha")
     built.link("cicd_BuildCommitAssociation", build, commit)
-    return Conversion("builds", RUNS, record, _resolve_runs, [WORKFLOWS])
-
-
-def _resolve_workflows(store: Store) -> DataFrame:
-    return _newest_in_organization(store, WORKFLOWS, "id")
+    workflow = from_newest(WORKFLOWS, "workflow_id", "id", workflow_name="name")
+    derived = {
+        "status_detail": "IF(status = 'completed', conclusion, status)",
+        "status_category": translated("status_detail", CATEGORIES, "Unknown"),
+        "ended_at": "IF(status = 'completed', updated_at, NULL)",
+    }
+    return Conversion("builds", RUNS, record, build, REPOSITORY_PIECES, [workflow], derived)
 
 
 def _workflows() -> Conversion:
-    record = FanOut("connection", when="organization IS NOT NULL")
+    record = FanOut("connection", when=IN_REPOSITORY)
     key = record.key("cicd_Pipeline", "source", "organization", "string(id)")
-    record.put("cicd_Pipeline", key, name="name")
-    return Conversion("workflows", WORKFLOWS, record, _resolve_workflows)
+    workflow = record.put("cicd_Pipeline", key, name="name")
+    return Conversion("workflows", WORKFLOWS, record, workflow, REPOSITORY_PIECES)
 
 
 BUILDS = _builds()

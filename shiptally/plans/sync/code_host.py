@@ -1,21 +1,66 @@
 """What the streams of a code host write: users, repositories, branches, commits and requests."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shiptally.operators.fanout import FanOut
-from shiptally.operators.frames import splittable, union_all
 from shiptally.plans.sync import catalog
-from shiptally.plans.sync.conversion import SIBLINGS, Conversion, categorized, synced
-from shiptally.sources import Store
+from shiptally.plans.sync.changes import merge_logged
+from shiptally.plans.sync.conversion import Conversion, categorized
+from shiptally.plans.sync.lookups import Lookup
+from shiptally.sources import Export, Store
+from shiptally.sources.layout import REPOSITORY_OWNERS
+from shiptally.sources.tables import Partitioning
+
+OWNERS = "sync_repository_owners"
+
+# The two pieces of a `repository` that is spelled organization/name. Otherwise the first is null.
+REPOSITORY_PIECES = {
+    "organization": r"nullif(regexp_extract(repository, r'^([^/]+)/[^/]+\z'), '')",
+    "repo": "substring_index(repository, '/', -1)",
+}
+IN_REPOSITORY = "organization IS NOT NULL"
+REPOSITORY_PATH = ("source", "organization", "repo")
+
+
+def declare_owners(store: Store, export: Export) -> None:
+    """Keep in the store where the export says that repository records belong.
+
+    A declaration stays in force until a later one for the same record replaces it, so an export
+    need not repeat it, or have the table at all.
+    """
+    nothing = store.described(REPOSITORY_OWNERS).rows()
+    declared = export.table(OWNERS) if export.folder.exists(f"{OWNERS}.parquet") else nothing
+    if store.has_written(OWNERS):
+        declared = declared.subtract(store.read(OWNERS).select(declared.columns))
+        if declared.isEmpty():
+            return
+    with store.commit() as commit:
+        keys, by_record = declared.select("stream", "record_id"), Partitioning(["record_id"])
+        merge_logged(commit, OWNERS, keys, lambda *_: declared, by_record)
+
+
+def repository_places(store: Store) -> DataFrame:
+    """Each synced repository record with the id of its row, which is null if nothing places it."""
+    return store.read(REPOSITORIES.table).selectExpr(
+        "stream", "id AS record_id", "name", "IF(is_placed, unit.id, NULL) AS repository_id"
+    )
+
 
-NAMES_REPOSITORY = "repository LIKE '_%/_%'"
-ORGANIZATION = "substring_index(repository, '/', 1)"
-REPOSITORY = "substr(repository, instr(repository, '/') + 1)"
-REPOSITORY_PATH = ("source", ORGANIZATION, REPOSITORY)
-NAMING_KINDS = (catalog.BRANCHES, catalog.COLLABORATORS, catalog.PULL_REQUESTS)
+def _repositories() -> Conversion:
+    """A record does not say where it belongs. One that no owner is declared for has no parent."""
+    record = FanOut("connection")
+    organization = record.only_if("is_placed").stub("vcs_Organization", "source", "organization")
+    key = {
+        "organization_id": f"IF(is_placed, {organization}, NULL)",
+        "uid": "IF(is_placed, repo, concat(source, ':', id))",
+    }
+    repository = record.put("vcs_Repository", key, name="name", updated_at="modified_at")
+    place = {"organization": "max(organization)", "repo": "max(repository)"}
+    owner = Lookup(OWNERS, "id", "record_id", place, ["organization", "repository"], ["stream"])
+    derived = {"is_placed": "(organization != '' AND repo != '') IS TRUE"}
+    return Conversion(
+        "repositories", catalog.REPOSITORIES, record, repository, lookups=[owner], derived=derived
+    )
 
 
 def _users() -> Conversion:
@@ -26,90 +71,60 @@ def _users() -> Conversion:
         url="html_url",
         type=categorized("type", "User", "Bot", "Organization"),
     )
-    member = record.only_if(NAMES_REPOSITORY)
-    member.link("vcs_Membership", member.stub("vcs_Organization", "source", ORGANIZATION), user)
-    return Conversion("collaborators", catalog.COLLABORATORS, record)
+    return Conversion("collaborators", catalog.COLLABORATORS, record, user)
 
 
-def _placed_repositories(store: Store, owners: DataFrame | None) -> DataFrame:
-    """Add each record's `place` (organization, uid), which the record itself does not say.
-
-    It is what `owners` declares, or else the one repository of the record's name that its sibling
-    streams mention. If they mention none, or several, it is null.
-    """
-    mentions = [
-        synced(store, kind).where(NAMES_REPOSITORY).selectExpr(*SIBLINGS, ORGANIZATION, REPOSITORY)
-        for kind in NAMING_KINDS
-    ]
-    commits = synced(store, catalog.COMMITS).where("org != '' AND repo != ''")
-    mentions.append(commits.select(*SIBLINGS, "org", "repo"))
-    unambiguous = (
-        union_all(frame.toDF(*SIBLINGS, "organization", "name") for frame in mentions)
-        .groupBy(*SIBLINGS, "name")
-        .agg(F.min("organization").alias("organization"), F.max("organization").alias("last"))
-        .where("organization = last")
-        .selectExpr(*SIBLINGS, "name", "struct(organization, name AS uid) AS place")
-    )
-    records = synced(store, catalog.REPOSITORIES)
-    placed = records.join(splittable(unambiguous), [*SIBLINGS, "name"], "left")
-    if owners is None:
-        return placed
-    declared = owners.where("organization != '' AND repository != ''").selectExpr(
-        "stream", "record_id AS id", "struct(organization, repository AS uid) AS declared"
-    )
-    joined = placed.join(declared, ["stream", "id"], "left")
-    return joined.withColumn("place", F.coalesce("declared", "place")).drop("declared")
-
-
-def _repositories(owners: DataFrame | None) -> Conversion:
-    record = FanOut("connection", when="place IS NOT NULL")
-    key = record.key("vcs_Repository", "source", "place.organization", "place.uid")
-    record.put("vcs_Repository", key, name="name", updated_at="modified_at")
-    resolve = partial(_placed_repositories, owners=owners)
-    siblings = (*NAMING_KINDS, catalog.COMMITS)
-    return Conversion(
-        "repositories", catalog.REPOSITORIES, record, resolve, siblings, "unknown_organization"
-    )
+def _memberships() -> Conversion:
+    """A record that names no user or no repository is no membership, and no fault of its own."""
+    record, is_member = FanOut("connection"), f"login != '' AND {IN_REPOSITORY}"
+    member = record.only_if(is_member)
+    organization = member.stub("vcs_Organization", "source", "organization")
+    link = member.link("vcs_Membership", organization, member.stub("vcs_User", "source", "login"))
+    describes = f"IF({is_member}, {link}, string(line_id))"
+    return Conversion("memberships", catalog.COLLABORATORS, record, describes, REPOSITORY_PIECES)
 
 
 def _branches() -> Conversion:
-    record = FanOut("connection", when=f"({NAMES_REPOSITORY} AND name != '')")
+    record = FanOut("connection", when=f"({IN_REPOSITORY} AND name != '')")
     key = record.key("vcs_Branch", *REPOSITORY_PATH, "name")
     branch = record.put("vcs_Branch", key, name="name")
     headed = record.only_if("commit_sha != ''")
     head = headed.touch("vcs_Commit", repository_id=key["repository_id"], uid="commit_sha")
     headed.link("vcs_BranchCommitAssociation", head, branch)
-    return Conversion("branches", catalog.BRANCHES, record)
+    return Conversion("branches", catalog.BRANCHES, record, branch, REPOSITORY_PIECES)
 
 
 def _commits() -> Conversion:
     record = FanOut("connection", when="(org != '' AND repo != '' AND oid != '')")
     key = record.key("vcs_Commit", "source", "org", "repo", "oid")
-    record.put("vcs_Commit", key, sha="oid", message="message", created_at="committed_at")
-    return Conversion("commits", catalog.COMMITS, record)
+    commit = record.put("vcs_Commit", key, sha="oid", message="message", created_at="committed_at")
+    return Conversion("commits", catalog.COMMITS, record, commit)
 
 
 def _pull_requests() -> Conversion:
-    record = FanOut("connection", when=NAMES_REPOSITORY)
-    record.put(
+    record = FanOut("connection", when=IN_REPOSITORY)
+    request = record.put(
         "vcs_PullRequest",
         record.key("vcs_PullRequest", *REPOSITORY_PATH, "CAST(id AS STRING)"),
         title="title",
         state=categorized("state", "Open", "Merged", "Closed"),
         updated_at="updated_at",
     )
-    return Conversion("pull_requests", catalog.PULL_REQUESTS, record)
+    return Conversion("pull_requests", catalog.PULL_REQUESTS, record, request, REPOSITORY_PIECES)
 
 
 def _labels() -> Conversion:
     record = FanOut("connection", when="name != ''")
-    record.put("vcs_Label", {"name": "name"})
-    return Conversion("labels", catalog.LABELS, record)
-
-
-USERS = _users()
-
-
-def conversions(owners: DataFrame | None = None) -> list[Conversion]:
-    """`owners` declares the organization and repository of records by record_id and stream."""
-    return [_repositories(owners), USERS, _branches(), _commits(), _pull_requests(), _labels()]
+    return Conversion("labels", catalog.LABELS, record, record.put("vcs_Label", {"name": "name"}))
+
+
+REPOSITORIES, USERS, COMMITS = _repositories(), _users(), _commits()
+CONVERSIONS = (
+    REPOSITORIES,
+    USERS,
+    _memberships(),
+    _branches(),
+    COMMITS,
+    _pull_requests(),
+    _labels(),
+)

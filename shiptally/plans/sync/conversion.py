@@ -1,64 +1,105 @@
-"""Converting synced streams to canonical models by declared mappings.
+"""Converting synced streams to canonical models by declared mappings, a change at a time.
 
-The second piece of a stream's name is the `source` of the rows it writes, and the first piece, the
-`connection`, is their `origin`. Streams that share both are siblings, and look each other up. Of
-several records for one row, the one emitted last wins.
+A conversion keeps a table of *resolved* records: each with what it has looked up, the row that it
+describes (its `unit`), and whether it `is_newest` of that row's records. Only the newest writes.
 
-A later sync can change what a record looks up, or take the record back. So a conversion derives
-its rows anew from the stream tables whenever those have changed, and drops the rows that it made
-before unless another job has written them since.
+A later sync can add a record, take one back, or change what others look up. Just those records are
+resolved again, and just their units choose their newest anew. What the old choices wrote is
+retracted from the models, and what the new ones write is upserted. So the models always equal those
+of converting everything at once.
+
+A record's connection is the `origin` of the rows that it puts, and a row must be put by one record
+at a time. The rows that it only names are stubs, without origin or load time. They last as long as
+any record names them, which takes a count and no look at those records, however many they are.
 """
 
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiptally.functions.json import enum
+from shiptally.model import load_tiers
 from shiptally.operators.fanout import Changes, FanOut, fan_out
-from shiptally.operators.frames import newest_per_key, splittable, union_all
-from shiptally.operators.upsert import position
+from shiptally.operators.frames import newest_per_key, union_all
+from shiptally.operators.merge import merge_model, merge_rows
+from shiptally.operators.upsert import position, retract
 from shiptally.plans.sync.catalog import StreamKind
-from shiptally.plans.sync.modes import landed_mark, sync_streams
+from shiptally.plans.sync.changes import mark_read, unread_changes
+from shiptally.plans.sync.lookups import Lookup, with_siblings
+from shiptally.plans.sync.modes import sync_streams
+from shiptally.plans.sync.records import RECORD_COLUMNS
 from shiptally.session import concurrently
 from shiptally.sources import Commit, Store
+from shiptally.sources.scratch import materialize, materialize_measuring, temporary_steps
+from shiptally.sources.tables import Partitioning
+
+QUARANTINE = "conversion_quarantine"
+BY_UNIT = Partitioning(["unit"])
 
-SIBLINGS = ["connection", "source"]
-EMITTED = position("timestamp_micros(try_multiply(emitted_at, 1000))", "line_id")
+EMITTED = position("timestamp_micros(try_multiply(emitted_at, 1000))", "xxhash64(line_id)")
+# A stub comes after all other changes, so it never takes the place of one that creates its row.
+LAST = "named_struct('at', TIMESTAMP '9999-01-01 00:00:00Z', 'seq', 0L, 'feed', 0)"
 
 
 @dataclass(frozen=True)
 class Conversion:
     """What a record of one kind writes. Records that fail `record.when` cannot be converted.
 
-    `resolve` gives the records with what they take from streams of the kinds in `looks_up`.
+    `describes` is SQL for the id of the row that a record is about. That and the writes can use the
+    record's fields, the `prepared` columns, the results of the `lookups` and the `derived` columns,
+    which are computed in this order. `lists` has further writes for each `item` of a list. Of the
+    records that describe one row, the greatest by `precedence` wins, and then the newest.
     """
 
     name: str
     kind: StreamKind
     record: FanOut
-    resolve: Callable[[Store], DataFrame] | None = None
-    looks_up: Sequence[StreamKind] = ()
+    describes: str
+    prepared: Mapping[str, str] = field(default_factory=dict)
+    lookups: Sequence[Lookup] = ()
+    derived: Mapping[str, str] = field(default_factory=dict)
+    lists: Mapping[str, FanOut] = field(default_factory=dict)
+    precedence: Sequence[str] = ()
     reason: str = "incomplete_key"
 
     @property
     def table(self) -> str:
-        """Where the result of `resolve` is kept."""
+        """Where the resolved records are kept."""
         return f"resolved_{self.name}"
 
+    @property
+    def mark(self) -> str:
+        """The store's mark for when it last had work, and how many `records` it then resolved."""
+        return f"converted/{self.name}"
 
-def synced(store: Store, kind: StreamKind) -> DataFrame:
-    """A kind's synced records, with their `connection` and `source`."""
-    return store.read(kind.table).selectExpr(
-        "*", "split_part(stream, '__', 1) AS connection", "split_part(stream, '__', 2) AS source"
-    )
+    @property
+    def inputs(self) -> list[str]:
+        return [self.kind.table, *(lookup.table for lookup in self.lookups)]
 
+    @property
+    def models(self) -> set[str]:
+        return {write.model for part in (self.record, *self.lists.values()) for write in part.writes}
 
-def sibling_lookup(store: Store, kind: StreamKind, key: str, *columns: str) -> DataFrame:
-    """Some columns of each stream's newest record per `key`, to be joined by `SIBLINGS`."""
-    newest = newest_per_key(synced(store, kind), [*SIBLINGS, key], kind.recency)
-    return splittable(newest.selectExpr(*SIBLINGS, *columns))
+
+class Resolved(NamedTuple):
+    conversion: Conversion
+    rows: DataFrame
+
+    def winners(self) -> DataFrame:
+        return self.rows.where(f"is_newest AND ({self.conversion.record.when})")
+
+    def unconvertible(self) -> DataFrame:
+        return self.rows.where(f"({self.conversion.record.when}) IS NOT TRUE").select(
+            F.lit(self.conversion.name).alias("conversion"),
+            "line_id",
+            "stream",
+            F.to_json(F.struct(*self.conversion.kind.fields), {"timeZone": "UTC"}).alias("data"),
+            F.lit(self.conversion.reason).alias("reason"),
+        )
 
 
 def categorized(detail: str, *categories: str) -> str:
@@ -72,65 +113,172 @@ def translated(word: str, meanings: Mapping[str, str], otherwise: str) -> str:
     return f"CASE {word} {known} ELSE '{otherwise}' END"
 
 
-def models_of(conversions: Sequence[Conversion]) -> list[str]:
-    return list(dict.fromkeys(write.model for c in conversions for write in c.record.writes))
+def kinds_of(conversions: Iterable[Conversion]) -> list[StreamKind]:
+    """The kinds of stream that conversions read or look up."""
+    sources = [s for c in conversions for s in (c.kind, *(lookup.source for lookup in c.lookups))]
+    return list({kind.name: kind for kind in sources if isinstance(kind, StreamKind)}.values())
+
+
+def converted(store: Store, conversion: Conversion) -> DataFrame:
+    """The resolved records that the models hold now."""
+    return Resolved(conversion, store.read(conversion.table)).winners()
 
 
-def sync_and_convert(
-    store: Store,
-    lines: DataFrame,
-    name: str,
-    conversions: Sequence[Conversion],
-    models: Collection[str] | None = None,
-    always: bool = False,
-) -> None:
-    """Sync the kinds that the conversions read, then write `models`, by default all of theirs.
+def converted_rows(store: Store, conversion: Conversion, model: str) -> DataFrame:
+    """The rows of a model as one conversion alone would have written them."""
+    return _changes(model, [Resolved(conversion, store.read(conversion.table))]).as_table()
 
-    Records that cannot be converted go to the table `<name>_quarantine`. If no line has landed
-    since the conversion called `name` last ran, it is run again only if `always`.
+
+def sync_and_convert(store: Store, lines: DataFrame, conversions: Sequence[Conversion]) -> None:
+    """Sync the kinds that the conversions read, and `convert`."""
+    sync_streams(store, lines, kinds_of(conversions))
+    convert(store, conversions)
+
+
+def convert(store: Store, conversions: Sequence[Conversion]) -> None:
+    """Bring the models up to date with the synced streams, in one commit and parents first.
+
+    Records that cannot be converted are in `conversion_quarantine` for as long as that is so.
     """
-    kinds = {kind.name: kind for c in conversions for kind in (c.kind, *c.looks_up)}
-    sync_streams(store, lines, list(kinds.values()))
-    landed = {kind.name: store.mark(landed_mark(kind)) for kind in kinds.values()}
-    if landed == store.mark(name) and not always:
-        return
+    due = [conversion for conversion in conversions if _is_due(store, conversion)]
+    with temporary_steps(), store.commit() as commit:
+        revisions = concurrently(store.spark, partial(_revise, commit), due)
+        old = [Resolved(c, rows) for c, (rows, _) in zip(due, revisions) if rows is not None]
+        new = [Resolved(c, rows) for c, (_, rows) in zip(due, revisions) if rows is not None]
+        tiers = load_tiers(sorted({model for c, _ in new for model in c.models}))
+        steps = [partial(_update_model, commit, model) for tier in tiers for model in tier]
+        if new:
+            steps.append(partial(_update_quarantine, commit))
+        concurrently(store.spark, lambda step: step(old, new), steps)
+        tables = {table for conversion in due for table in conversion.inputs}
+        mark_read(commit, {table: [c.name for c in due if table in c.inputs] for table in tables})
 
-    def records_of(conversion: Conversion) -> DataFrame:
-        if conversion.resolve:
-            return commit.replace(conversion.table, conversion.resolve(store))
-        return synced(store, conversion.kind)
-
-    def write(model: str) -> None:
-        _derive_again(commit, name, fan_out(model, batches))
-
-    with store.commit() as commit:
-        records = list(zip(concurrently(store.spark, records_of, conversions), conversions))
-        batches = [(rows.selectExpr("*", EMITTED), c.record.writes) for rows, c in records]
-        concurrently(store.spark, write, models or models_of(conversions))
-        commit.replace(f"{name}_quarantine", union_all(_unconvertible(*pair) for pair in records))
-        commit.mark(name, landed)
-
-
-def _derive_again(commit: Commit, name: str, changes: Changes) -> None:
-    """A row that a conversion creates is stamped with its name and the row's number of writes, so
-    the stamp holds for as long as nobody else writes the row."""
-    stamp, model = F.concat_ws("/", F.lit(name), "_writes"), changes.model.name
-    stored = commit.store.stored(model)
-    if stored is not None:
-        if "_derived" not in stored.columns:
-            stored = stored.withColumn("_derived", F.lit(""))
-        else:
-            stored = stored.fillna({"_derived": ""}).where(F.col("_derived") != stamp)
-    merged = changes.applied_to(stored)
-    earlier = [] if stored is None else ["_derived"]
-    commit.replace(model, merged.withColumn("_derived", F.coalesce(*earlier, stamp)))
-
-
-def _unconvertible(rows: DataFrame, conversion: Conversion) -> DataFrame:
-    fields = [column for column in conversion.kind.fields if column in rows.columns]
-    return rows.where(f"({conversion.record.when}) IS NOT TRUE").select(
-        "line_id",
-        "stream",
-        F.to_json(F.struct(*fields)).alias("data"),
-        F.lit(conversion.reason).alias("reason"),
+
+def _is_due(store: Store, conversion: Conversion) -> bool:
+    return not store.has_written(conversion.table) or any(
+        unread_changes(store, table, conversion.name) is not None for table in conversion.inputs
     )
+
+
+def _revise(commit: Commit, conversion: Conversion) -> tuple[DataFrame | None, DataFrame | None]:
+    """Update the resolved records; return any of the changed units, as they were and as they are."""
+    store = commit.store
+    if not store.has_written(conversion.table):
+        return None, _resolve_all(commit, conversion)
+    changed = _changed_records(store, conversion)
+    if changed is None:
+        return None, None
+    changed, seen = materialize_measuring(changed, records=F.count("*"))
+    commit.mark(conversion.mark, {"version": store.version, **seen})
+    fresh = materialize(_resolved(store, conversion, changed, are_few=True))
+    units = fresh.selectExpr("explode(array_compact(array(unit, former_unit))) AS unit")
+    old = materialize(store.table(conversion.table).rows_with(units))
+    staying = old.drop("is_newest").join(fresh, "line_id", "left_anti")
+    rivals = staying.union(fresh.where("NOT is_withdrawn").select(staying.columns))
+    new = materialize(_with_newest(conversion, rivals))
+    merge_rows(commit, conversion.table, units, lambda _: new)
+    return old, new
+
+
+def _resolve_all(commit: Commit, conversion: Conversion) -> DataFrame | None:
+    store, synced = commit.store, commit.store.table(conversion.kind.table)
+    records = synced.rows().select(*RECORD_COLUMNS, *conversion.kind.fields)
+    rows = _with_newest(conversion, _resolved(store, conversion, records, are_few=False))
+    commit.mark(conversion.mark, {"version": store.version, "records": "all"})
+    commit.create(conversion.table, rows, BY_UNIT)
+    return commit.replace(conversion.table, rows) if synced.paths else None
+
+
+def _changed_records(store: Store, conversion: Conversion) -> DataFrame | None:
+    """The records that were added, that look up something changed, or that are `is_withdrawn`.
+
+    A lookup can move a record to another unit, so those found by one have their `former_unit`.
+    """
+    changes = unread_changes(store, conversion.kind.table, conversion.name)
+    dependents = _dependents(store, conversion)
+    if changes is None and not dependents:
+        return None
+    columns, table = [*RECORD_COLUMNS, *conversion.kind.fields], store.table(conversion.table)
+    held = table.rows_with(union_all(dependents)) if dependents else table.only([]).rows()
+    parts = [held.selectExpr(*columns, "unit AS former_unit", "0 AS _sign")]
+    if changes is not None:
+        parts.append(changes.select(*columns, "_sign"))
+    net = F.sum("_sign").alias("_sign"), F.max("former_unit").alias("former_unit")
+    return (
+        newest_per_key(union_all(parts), ["line_id"], ["_sign"], *net)
+        .where("_sign != 0 OR former_unit IS NOT NULL")
+        .selectExpr(*columns, "former_unit", "_sign < 0 AS is_withdrawn")
+    )
+
+
+def _dependents(store: Store, conversion: Conversion) -> list[DataFrame]:
+    """For each lookup with changed results, the unit and line of the records that seek those."""
+    found = []
+    for lookup in conversion.lookups:
+        changes = unread_changes(store, lookup.table, conversion.name)
+        if changes is None:
+            continue
+        values, seen = materialize_measuring(lookup.changed_values(changes), values=F.count("*"))
+        if seen["values"]:
+            seeking = lookup.sought_by(store.read(conversion.table), "unit", "line_id")
+            found.append(seeking.join(values, values.columns, "semi").select("unit", "line_id"))
+    return found
+
+
+def _resolved(store: Store, conversion: Conversion, records: DataFrame, are_few: bool) -> DataFrame:
+    """A record that cannot be converted is a unit of its own, so that such records do not crowd."""
+    rows = prepared = _with_columns(with_siblings(records), conversion.prepared)
+    for lookup in conversion.lookups:
+        rows = lookup.joined(rows, lookup.results(store, prepared if are_few else None))
+    unit = f"""IF({conversion.record.when},
+        named_struct('id', {conversion.describes}, 'line_id', NULL),
+        named_struct('id', NULL, 'line_id', line_id))"""
+    return _with_columns(rows, {**conversion.derived, "unit": unit})
+
+
+def _with_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    for name, sql in columns.items():
+        rows = rows.withColumn(name, F.expr(sql))
+    return rows
+
+
+def _with_newest(conversion: Conversion, rows: DataFrame) -> DataFrame:
+    best = F.max(F.struct(*conversion.precedence, *conversion.kind.recency)).alias("best")
+    winners = rows.groupBy("unit").agg(best).selectExpr("best.line_id", "true AS is_newest")
+    return rows.join(winners, "line_id", "left").fillna({"is_newest": False})
+
+
+def _changes(model: str, resolved: Iterable[Resolved]) -> Changes | None:
+    """What the winners among some resolved records write to a model, if they write it at all."""
+    batches = []
+    for part in resolved:
+        if model in part.conversion.models:
+            events = part.winners().selectExpr("*", EMITTED)
+            batches.append((events, part.conversion.record.writes))
+            for items, each in part.conversion.lists.items():
+                item = f"explode(array_distinct(array_compact({items}))) AS item"
+                batches.append((events.selectExpr("*", item), each.writes))
+    if not batches:
+        return None
+    changes = fan_out(model, batches)
+    overwrites = [columns if "origin" in columns else () for columns in changes.overwrites]
+    is_put = F.col("rule").isin([rule for rule, columns in enumerate(overwrites) if columns])
+    own = {name: F.when(is_put, F.col(name)) for name in ("origin", "refreshed_at", "position")}
+    own["position"] = own["position"].otherwise(F.expr(LAST))
+    return Changes(changes.model, changes.rows.withColumns(own), overwrites)
+
+
+def _update_model(commit: Commit, model: str, old: list[Resolved], new: list[Resolved]) -> None:
+    withdrawn, added = _changes(model, old), _changes(model, new)
+    if withdrawn is None:
+        merge_model(commit, added.model, added.rows, added.merged_into)
+        return
+    undone = withdrawn.rows.selectExpr("id", f"nullif(position, {LAST}) AS position")
+    ids = union_all([undone, added.rows.select("id")])
+    merge_model(commit, added.model, ids, lambda rows: added.merged_into(retract(rows, undone)))
+
+
+def _update_quarantine(commit: Commit, old: list[Resolved], new: list[Resolved]) -> None:
+    now = union_all(part.unconvertible() for part in new)
+    keys = union_all([now, *(part.unconvertible() for part in old)]).select("conversion", "line_id")
+    merge_rows(commit, QUARANTINE, keys, lambda *_: now)

@@ -7,15 +7,32 @@ from pyspark.sql import functions as F
 
 from shiptally.functions.text import Choice, chosen, is_set
 from shiptally.functions.times import DAY, from_epoch_ms, micros_between
-from shiptally.operators.frames import count_differences
+from shiptally.operators.frames import count_differences, having_keys_of, union_all
 from shiptally.plans.sync import catalog, ci_runs, code_host, pager, tracker
 from shiptally.plans.sync.catalog import CATALOG, StreamKind
-from shiptally.plans.sync.conversion import Conversion, models_of, sync_and_convert
+from shiptally.plans.sync.conversion import Conversion, converted, sync_and_convert
 from shiptally.plans.sync.modes import RUN, run_report, sync_streams
 from shiptally.plans.sync.records import mentioning, read_envelopes, read_kind
-from shiptally.sources import Export, open_store
+from shiptally.sources import Export, Store, open_store
 from shiptally.sources.scratch import materialize, new_folder
 
+UNPLACED = "unplaced_repositories"
+
+# What `sync_convert_all_sources` shows of each model, beside its id and origin.
+SHOWN = {
+    "vcs_Label": ["name"],
+    "vcs_Organization": [],
+    "vcs_Repository": ["organization_id AS parent_id", "name", "updated_at AS changed_at"],
+    "vcs_Branch": ["repository_id AS parent_id", "name"],
+    "vcs_Commit": ["repository_id AS parent_id", "message AS name", "created_at AS changed_at"],
+    "vcs_PullRequest": [
+        "repository_id AS parent_id",
+        "title AS name",
+        "state.detail AS state_detail",
+        "updated_at AS changed_at",
+    ],
+}
+
 
 def sync_route_records(
     spark: SparkSession, data_dir: str, landing_dir: str | None = None
@@ -98,8 +115,7 @@ def sync_collaborators_to_users(
 ) -> DataFrame:
     """Sync collaborators and upsert a code-host user for each login in the latest snapshots."""
     store = open_store(spark, store_dir)
-    lines = _lines(spark, data_dir)
-    sync_and_convert(store, lines, "user_conversion", [code_host.USERS], ["vcs_User"])
+    sync_and_convert(store, _lines(spark, data_dir), [code_host.USERS])
     return store["vcs_User"].selectExpr(
         "id",
         "uid",
@@ -116,42 +132,34 @@ def sync_convert_all_sources(
 ) -> DataFrame:
     """Sync every stream, and upsert the canonical models that the declared mappings make of them.
 
-    A repository's organization is taken from the other streams of its connection; where they do
-    not settle it, the record goes to `conversion_quarantine`. Returns each written row with its
-    name or title and the number of records that named it.
+    Repositories are placed as `sync_repository_owners` declares, now or in any earlier call. The
+    others get a row without an organization, and are listed in `unplaced_repositories`. A later
+    call converts only what its new lines change.
+
+    Returns the labels, branches, commits and pull requests that records describe, and the
+    repositories with their organizations, each with its parent and the record's cursor.
     """
-    store, conversions = open_store(spark, store_dir), code_host.conversions()
-    sync_and_convert(store, _lines(spark, data_dir), "conversion", conversions)
-    texts = dict.fromkeys(["id", "name", "title", "origin"], "string")
-    rows = store.read_together(
-        models_of(conversions), texts | {"refreshed_at": "timestamp", "_writes": "bigint"}
-    )
-    return rows.where("_writes > 0").selectExpr(
-        "table AS model",
-        "id",
-        "coalesce(name, title) AS name",
-        "origin",
-        "refreshed_at",
-        "_writes AS records",
+    store = _convert_code_host(spark, data_dir, store_dir)
+    shown = {
+        model: store[model].selectExpr(f"'{model}' AS model", "id", *columns, "origin")
+        for model, columns in SHOWN.items()
+    }
+    owners = shown["vcs_Repository"].selectExpr("parent_id AS id")
+    shown["vcs_Organization"] = having_keys_of(shown["vcs_Organization"], owners, "id")
+    shown["vcs_Commit"] = shown["vcs_Commit"].where("origin IS NOT NULL")
+    return union_all(shown.values()).select(
+        "model", "id", "parent_id", "name", "state_detail", "changed_at", "origin"
     )
 
 
 def sync_owned_repositories(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """`sync_convert_all_sources` with the repositories placed as `sync_repository_owners` declares.
+    """`sync_convert_all_sources`, reporting where each repository record has been placed.
 
-    Returns each repository record with the id of its row, which is null if nothing places it.
+    Returns each such record with the id of its row, which is null if no owner is declared for it.
     """
-    store, export = open_store(spark, store_dir), Export(spark, data_dir)
-    conversions = code_host.conversions(export.table("sync_repository_owners"))
-    sync_and_convert(store, _lines(spark, data_dir), "conversion", conversions, always=True)
-    return store.read("resolved_repositories").selectExpr(
-        "stream",
-        "id AS record_id",
-        "name",
-        "source || '|' || place.organization || '|' || place.uid AS repository_id",
-    )
+    return code_host.repository_places(_convert_code_host(spark, data_dir, store_dir))
 
 
 def sync_tracker_to_tasks(
@@ -162,7 +170,7 @@ def sync_tracker_to_tasks(
     A task is named by its key, and a status has the category that its own connection gives it.
     Returns the tasks, each with its changes of status in order of time.
     """
-    issues = _convert(spark, data_dir, store_dir, "tracker", tracker.CONVERSIONS, tracker.TASKS)
+    issues = _convert(spark, data_dir, store_dir, tracker.CONVERSIONS, tracker.TASKS)
     return issues.selectExpr(
         "source || '|' || key AS id",
         "summary AS name",
@@ -189,7 +197,7 @@ def sync_ci_runs_to_builds(
 
     A run that is tried again stays one build, and only a completed one has an end.
     """
-    runs = _convert(spark, data_dir, store_dir, "ci_runs", ci_runs.CONVERSIONS, ci_runs.BUILDS)
+    runs = _convert(spark, data_dir, store_dir, ci_runs.CONVERSIONS, ci_runs.BUILDS)
     return runs.selectExpr(
         "concat_ws('|', source, organization, workflow_id, id) AS id",
         "concat_ws('|', source, organization, workflow_id) AS pipeline_id",
@@ -212,9 +220,9 @@ def sync_pager_to_incidents(
     """Sync a paging service into incidents, with their events and the applications they hit.
 
     An incident's status follows its log, so one that is triggered again is open. Log entries
-    without an incident go to `pager_quarantine`.
+    without an incident go to `conversion_quarantine`.
     """
-    incidents = _convert(spark, data_dir, store_dir, "pager", pager.CONVERSIONS, pager.INCIDENTS)
+    incidents = _convert(spark, data_dir, store_dir, pager.CONVERSIONS, pager.INCIDENTS)
     return incidents.selectExpr(
         "source || '|' || id AS id",
         "title",
@@ -305,15 +313,27 @@ def _sync_one(
     return store.read(kind.table)
 
 
+def _convert_code_host(spark: SparkSession, data_dir: str, store_dir: str | None) -> Store:
+    store = open_store(spark, store_dir)
+    code_host.declare_owners(store, Export(spark, data_dir))
+    sync_and_convert(store, _lines(spark, data_dir), code_host.CONVERSIONS)
+    progress = store.mark(code_host.REPOSITORIES.mark)
+    if store.mark(UNPLACED) != progress:
+        unplaced = code_host.repository_places(store).where("repository_id IS NULL")
+        with store.commit() as commit:
+            commit.replace(UNPLACED, unplaced.drop("repository_id"))
+            commit.mark(UNPLACED, progress)
+    return store
+
+
 def _convert(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None,
-    name: str,
     conversions: Sequence[Conversion],
     reported: Conversion,
 ) -> DataFrame:
     """Sync and convert `connector_lines`; return the records that one conversion has written."""
     store = open_store(spark, store_dir)
-    sync_and_convert(store, Export(spark, data_dir).spread("connector_lines"), name, conversions)
-    return store.read(reported.table).where(reported.record.when)
+    sync_and_convert(store, Export(spark, data_dir).spread("connector_lines"), conversions)
+    return converted(store, reported)

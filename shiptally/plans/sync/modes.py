@@ -10,18 +10,21 @@ are then judged again, so the tables never depend on when a sync was called.
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiptally.operators.frames import change_matching, having_keys_of, newest_per_key, union_all
+from shiptally.operators.frames import having_keys_of, newest_per_key, union_all
 from shiptally.operators.merge import merge_rows
-from shiptally.plans.sync.catalog import DEDUPLICATED, INCREMENTAL, Mode, StreamKind
+from shiptally.plans.sync.catalog import CURSOR, DEDUPLICATED, INCREMENTAL, Mode, StreamKind
+from shiptally.plans.sync.changes import append_logged, merge_logged
 from shiptally.plans.sync.records import of_kind, read_connector_output, read_records, unusable
 from shiptally.session import concurrently
 from shiptally.sources import Commit, Store
 from shiptally.sources.scratch import cached, materialize_measuring, temporary_steps
+from shiptally.sources.tables import Partitioning
 
 RUN_LOG = "sync_runs"
 QUARANTINE = "sync_quarantine"
@@ -33,39 +36,66 @@ def landed_mark(kind: StreamKind) -> str:
     return f"sync/{kind.name}"
 
 
-def sync_streams(store: Store, lines: DataFrame, kinds: Sequence[StreamKind]) -> None:
+def sync_streams(
+    store: Store, lines: DataFrame, kinds: Sequence[StreamKind], connections: Sequence[str] = ()
+) -> None:
     """Load the lines that landed since the last call into the tables of `kinds`.
 
     Tables, run log (which holds the cursors) and progress are committed together, so a restart
-    neither skips nor repeats anything. A run may land in parts, or after a later run.
+    neither skips nor repeats anything. A run may land in parts, or after a later run. If only some
+    `connections` are named, the lines of the others wait for a call that includes them.
     """
-    done = {kind.name: store.mark(landed_mark(kind)) for kind in kinds}
-    fresh = lines if None in done.values() else lines.where(F.col("line_id") > min(done.values()))
-    parsed = read_records(fresh, kinds)
-    with temporary_steps(), store.commit() as commit, cached(parsed):
-        records = parsed.where(F.col("kind").isNull() | F.col("kind").isin(*done))
-        for name, last in done.items():
-            if last is not None:
-                records = records.where(f"NOT (kind <=> '{name}' AND line_id <= {last})")
-        runs, seen = materialize_measuring(
-            _runs_with_saved_cursor(store, records, kinds),
-            overtaken=F.expr("collect_set(IF(is_overtaken, kind, NULL))"),
-        )
-        upheld = {k.name: _upheld(store, k, runs) for k in kinds if k.name in seen["overtaken"]}
-        accepted = (
-            records.where("reason IS NULL")
-            .join(runs.select(*RUN, "saved_cursor", "is_latest"), RUN)
-            .where("saved_cursor IS NULL OR cursor > saved_cursor")
-        )
+    if connections:
+        lines = lines.where(F.col("origin").isin(*connections))
+    is_new = {kind.name: _is_new(store, kind) for kind in kinds}
+    fresh = lines.where(reduce(or_, is_new.values()))
+    if all(store.has_written(kind.table) for kind in kinds) and fresh.select("line_id").isEmpty():
+        return
+    is_due = reduce(or_, ((F.col("kind") == name) & new for name, new in is_new.items()))
+    with temporary_steps(), store.commit() as commit, cached(read_records(fresh, kinds)) as parsed:
         steps = [
-            *(partial(_load, commit, k, accepted, runs, upheld.get(k.name)) for k in kinds),
-            partial(_log_runs, commit, runs, accepted, *upheld.values()),
-            partial(commit.append, QUARANTINE, unusable(records)),
-            partial(_mark_progress, commit, kinds, lines),
+            partial(load_records, commit, parsed.where(F.isnull("kind") | is_due), kinds),
+            partial(_mark_progress, commit, kinds, fresh, connections),
         ]
         concurrently(store.spark, lambda step: step(), steps)
 
 
+def load_records(commit: Commit, records: DataFrame, kinds: Sequence[StreamKind]) -> None:
+    """Load what `read_records` makes of lines that the store has not seen; it is best cached."""
+    store = commit.store
+    records = records.where(F.isnull("kind") | F.col("kind").isin([kind.name for kind in kinds]))
+    runs, seen = materialize_measuring(
+        _runs_with_saved_cursor(store, records, kinds),
+        landed=F.expr("collect_set(IF(has_landed, kind, NULL))"),
+        overtaken=F.expr("collect_set(IF(is_overtaken, kind, NULL))"),
+    )
+    rejudged = {k.name: _rejudged(store, k, runs) for k in kinds if k.name in seen["overtaken"]}
+    accepted = (
+        records.where("reason IS NULL")
+        .join(runs.select(*RUN, "saved_cursor", "is_latest"), RUN)
+        .where("saved_cursor IS NULL OR cursor > saved_cursor")
+    )
+
+    def load(kind: StreamKind) -> None:
+        new = of_kind(accepted, kind)
+        if kind.name not in seen["landed"]:
+            like = _newest(kind, new) if kind.mode in DEDUPLICATED else new
+            commit.create(kind.table, like, _partitioning(kind))
+        elif kind.mode == Mode.OVERWRITE:
+            _overwrite(commit, kind, of_kind(accepted.where("is_latest"), kind), runs)
+        elif kind.mode == Mode.APPEND:
+            _append(commit, kind, new, rejudged.get(kind.name))
+        else:
+            _deduplicate(commit, kind, new, rejudged.get(kind.name))
+
+    steps = [
+        *(partial(load, kind) for kind in kinds),
+        partial(_log_runs, commit, runs, accepted, *rejudged.values()),
+        partial(commit.append, QUARANTINE, unusable(records)),
+    ]
+    concurrently(store.spark, lambda step: step(), steps)
+
+
 def sync_connector_output(
     store: Store, path: str, origin: str, run_started_at: datetime, kinds: Sequence[StreamKind]
 ) -> None:
@@ -73,7 +103,9 @@ def sync_connector_output(
 
     Their lines are numbered on from the last that the store has synced for these kinds.
     """
-    last = max(store.mark(landed_mark(kind), 0) for kind in kinds)
+    last = max(
+        max(store.mark(landed_mark(kind), 0), _ahead(store, kind).get(origin, 0)) for kind in kinds
+    )
     lines = read_connector_output(store.spark, path, origin, run_started_at, last)
     sync_streams(store, lines, kinds)
 
@@ -89,18 +121,7 @@ def read_stream(store: Store, stream: str) -> DataFrame:
 def merge_newest(commit: Commit, table: str, kind: StreamKind, records: DataFrame) -> None:
     """Keep per stream and key the record with the latest cursor, then emission, then landing."""
     keys = records.select("stream", *kind.key)
-    merge_rows(commit, table, keys, partial(_newest, kind, records))
-
-
-def _newest(kind: StreamKind, records: DataFrame, *stored: DataFrame) -> DataFrame:
-    seen = records.withColumns(dict.fromkeys(["first_seen_at", "last_seen_at"], F.col(RUN[1])))
-    return newest_per_key(
-        union_all([seen, *stored]),
-        ["stream", *kind.key],
-        kind.recency,
-        F.min("first_seen_at").alias("first_seen_at"),
-        F.max("last_seen_at").alias("last_seen_at"),
-    )
+    merge_rows(commit, table, keys, partial(_newest, kind, records), _partitioning(kind))
 
 
 def run_report(store: Store, kinds: Sequence[StreamKind]) -> DataFrame:
@@ -113,8 +134,7 @@ def run_report(store: Store, kinds: Sequence[StreamKind]) -> DataFrame:
         .agg(F.count("*").alias("new_keys"))
     )
     so_far = Window.partitionBy("stream").orderBy("run_started_at")
-    timed = F.col("kind").isin([kind.name for kind in kinds if kind.has_time_cursor])
-    mode, time_cursor = F.col("mode"), F.when(timed, F.col("top_cursor"))
+    mode = F.col("mode")
     rows_after = (
         F.when(mode == Mode.OVERWRITE.value, F.col("accepted"))
         .when(mode == Mode.APPEND.value, F.sum("accepted").over(so_far))
@@ -126,24 +146,31 @@ def run_report(store: Store, kinds: Sequence[StreamKind]) -> DataFrame:
         "records",
         "accepted",
         rows_after.alias("rows_after"),
-        F.timestamp_micros(F.max(time_cursor).over(so_far)).alias("cursor_after"),
+        F.max("top_cursor.time").over(so_far).alias("cursor_after"),
     )
 
 
+def saved_cursors(store: Store) -> DataFrame:
+    """The cursor that each incremental stream's next run starts from, in the column of its type."""
+    log = store.read(RUN_LOG).where("top_cursor IS NOT NULL")
+    return log.groupBy("stream").agg(F.max("top_cursor").alias("top")).select("stream", "top.*")
+
+
 def _runs_with_saved_cursor(
     store: Store, records: DataFrame, kinds: Sequence[StreamKind]
 ) -> DataFrame:
     """One row per stream and run, logged or new, with the cursor that the run starts from.
 
-    A run `is_overtaken` if it has accepted records against a lower cursor than that.
+    A run `has_landed` if it has new records, and `is_overtaken` if it has accepted earlier ones
+    against a lower cursor than that.
     """
     modes = F.create_map(*(F.lit(text) for kind in kinds for text in (kind.name, kind.mode.value)))
     incremental = F.col("mode").isin([mode.value for mode in INCREMENTAL])
     landed = (
         records.where("kind IS NOT NULL")
         .select(*RUN, "kind", "cursor", modes[F.col("kind")].alias("mode"))
-        .selectExpr("*", "1 AS records", "0 AS accepted", "CAST(NULL AS BIGINT) AS saved_cursor")
-        .withColumn("top_cursor", F.when(incremental, F.col("cursor")))
+        .selectExpr("*", "1 AS records", "0 AS accepted", f"CAST(NULL AS {CURSOR}) AS saved_cursor")
+        .withColumns({"top_cursor": F.when(incremental, F.col("cursor")), "is_new": F.lit(True)})
     )
     logged = [store.read(RUN_LOG)] if store.has_written(RUN_LOG) else []
     runs = (
@@ -154,6 +181,7 @@ def _runs_with_saved_cursor(
             F.sum("accepted").alias("accepted"),
             F.max("top_cursor").alias("top_cursor"),
             F.max("saved_cursor").alias("judged_by"),
+            (F.count("is_new") > 0).alias("has_landed"),
         )
     )
     in_order = Window.partitionBy("stream").orderBy("run_started_at")
@@ -166,59 +194,102 @@ def _runs_with_saved_cursor(
     )
 
 
+def _partitioning(kind: StreamKind) -> Partitioning | None:
+    return None if kind.mode == Mode.APPEND else Partitioning(kind.key, "stream")
+
+
 def _accepted_table(kind: StreamKind) -> str:
     """Where an incremental kind keeps all records that it accepted, superseded ones too."""
     return kind.table if kind.mode == Mode.APPEND else f"accepted_{kind.name}"
 
 
-def _upheld(store: Store, kind: StreamKind, runs: DataFrame) -> DataFrame:
-    """The records that streams with an overtaken run accepted before, and still would."""
+def _rejudged(store: Store, kind: StreamKind, runs: DataFrame) -> DataFrame:
+    """The records that streams with an overtaken run have accepted, and whether that `holds`."""
     cursors = having_keys_of(runs, runs.where("is_overtaken"), "stream")
-    cursor = f"unix_micros({kind.cursor})" if kind.has_time_cursor else kind.cursor
-    return (
-        store.read(_accepted_table(kind))
-        .join(cursors.select(*RUN, "saved_cursor"), RUN)
-        .where(f"saved_cursor IS NULL OR {cursor} > saved_cursor")
-        .drop("saved_cursor")
-    )
+    holds = f"saved_cursor IS NULL OR {kind.comparable(kind.cursor)} > saved_cursor"
+    accepted = store.read(_accepted_table(kind)).join(cursors.select(*RUN, "saved_cursor"), RUN)
+    return accepted.withColumn("holds", F.expr(holds)).drop("saved_cursor")
 
 
-def _load(
-    commit: Commit, kind: StreamKind, accepted: DataFrame, runs: DataFrame, upheld: DataFrame | None
+def _overwrite(commit: Commit, kind: StreamKind, latest: DataFrame, runs: DataFrame) -> None:
+    snapshots = runs.where("is_latest AND has_landed").where(F.col("kind") == kind.name)
+
+    def completed(*held: DataFrame) -> DataFrame:
+        return union_all([latest, *(rows.join(snapshots, RUN, "left_semi") for rows in held)])
+
+    merge_logged(commit, kind.table, snapshots.select("stream"), completed, _partitioning(kind))
+
+
+def _append(commit: Commit, kind: StreamKind, new: DataFrame, rejudged: DataFrame | None) -> None:
+    if rejudged is None:
+        append_logged(commit, kind.table, new)
+    else:
+        revoked = rejudged.where("NOT holds").select("line_id")
+        merge_logged(commit, kind.table, revoked, lambda _: new)
+
+
+def _deduplicate(
+    commit: Commit, kind: StreamKind, new: DataFrame, rejudged: DataFrame | None
 ) -> None:
-    store, new = commit.store, of_kind(accepted, kind)
+    """A key that loses a record to a late run is settled anew from those that still hold."""
     if kind.mode == Mode.APPEND_DEDUP:
         new = commit.append(_accepted_table(kind), new)
-    if upheld is not None:
-        rows = union_all([new, upheld])
-        streams = runs.where("is_overtaken").select("stream").distinct()
-        others = store.read(kind.table).join(streams, "stream", "left_anti")
-        if kind.mode == Mode.APPEND:
-            commit.replace(kind.table, union_all([rows, others]))
-        else:
-            keys = rows.select("stream", *kind.key)
-            commit.replace(kind.table, change_matching(others, keys, partial(_newest, kind, rows)))
-    elif kind.mode in DEDUPLICATED:
-        merge_newest(commit, kind.table, kind, new)
-    elif kind.mode == Mode.APPEND:
-        commit.append(kind.table, new)
-    else:
-        latest = of_kind(accepted.where("is_latest"), kind)
-        held = store.read_like(kind.table, latest).join(runs.where("is_latest"), RUN, "left_semi")
-        commit.replace(kind.table, union_all([latest, held]))
+    key = ["stream", *kind.key]
+    revoked = [] if rejudged is None else [rejudged.where("NOT holds").select(key)]
+
+    def merged(*held: DataFrame) -> DataFrame:
+        if not revoked:
+            return _newest(kind, new, *held)
+        upheld = having_keys_of(rejudged.where("holds").drop("holds"), *revoked, *key)
+        return _newest(kind, union_all([new, upheld]), held[0].join(*revoked, key, "left_anti"))
+
+    keys = union_all([new.select(key), *revoked])
+    merge_logged(commit, kind.table, keys, merged, _partitioning(kind))
+
+
+def _newest(kind: StreamKind, records: DataFrame, *stored: DataFrame) -> DataFrame:
+    seen = records.withColumns(dict.fromkeys(["first_seen_at", "last_seen_at"], F.col(RUN[1])))
+    return newest_per_key(
+        union_all([seen, *stored]),
+        ["stream", *kind.key],
+        kind.recency,
+        F.min("first_seen_at").alias("first_seen_at"),
+        F.max("last_seen_at").alias("last_seen_at"),
+    )
 
 
-def _log_runs(commit: Commit, runs: DataFrame, accepted: DataFrame, *upheld: DataFrame) -> None:
-    records = [accepted.selectExpr(*RUN, "true AS is_new"), *(rows.select(RUN) for rows in upheld)]
+def _log_runs(commit: Commit, runs: DataFrame, accepted: DataFrame, *rejudged: DataFrame) -> None:
+    upheld = (rows.where("holds").select(RUN) for rows in rejudged)
+    records = [accepted.selectExpr(*RUN, "true AS is_new"), *upheld]
     tally = [F.count("is_new").alias("new"), F.count("*").alias("valid")]
     counted = runs.join(union_all(records).groupBy(*RUN).agg(*tally), RUN, "left")
     total = F.expr("IF(is_overtaken, coalesce(valid, 0), accepted + coalesce(new, 0))")
-    logged = counted.withColumn("accepted", total).drop("new", "valid", "is_latest", "is_overtaken")
-    commit.replace(RUN_LOG, logged)
+    passing = "new", "valid", "is_latest", "is_overtaken", "has_landed"
+    commit.replace(RUN_LOG, counted.withColumn("accepted", total).drop(*passing))
+
+
+def _ahead(store: Store, kind: StreamKind) -> dict[str, int]:
+    """The last `line_id` of each connection that has been synced without the others."""
+    return store.mark(f"{landed_mark(kind)}/connections", {})
+
 
+def _is_new(store: Store, kind: StreamKind) -> Column:
+    line_id, last, ahead = F.col("line_id"), store.mark(landed_mark(kind)), _ahead(store, kind)
+    is_new = F.lit(True) if last is None else line_id > last
+    if ahead:
+        own = F.map_from_arrays(F.lit(list(ahead)), F.lit(list(ahead.values())))[F.col("origin")]
+        is_new &= F.coalesce(line_id > own, F.lit(True))
+    return is_new
 
-def _mark_progress(commit: Commit, kinds: Sequence[StreamKind], lines: DataFrame) -> None:
-    last = lines.agg(F.max("line_id")).first()[0]
-    if last is not None:
-        for kind in kinds:
-            commit.mark(landed_mark(kind), max(last, commit.store.mark(landed_mark(kind), last)))
+
+def _mark_progress(
+    commit: Commit, kinds: Sequence[StreamKind], lines: DataFrame, connections: Sequence[str]
+) -> None:
+    store, last = commit.store, lines.agg(F.max("line_id")).first()[0]
+    for kind in kinds if last is not None else ():
+        mark, ahead = landed_mark(kind), _ahead(store, kind)
+        if connections:
+            reached = {name: max(last, ahead.get(name, last)) for name in connections}
+            commit.mark(f"{mark}/connections", ahead | reached)
+        else:
+            commit.mark(mark, max(last, store.mark(mark, last)))

@@ -1,15 +1,11 @@
 """The streams of a paging service, and the incidents, events and impacts that they write."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from shiptally.functions.json import enum
 from shiptally.functions.keys import entity_key
 from shiptally.operators.fanout import FanOut
-from shiptally.operators.frames import newest_per_key, splittable
 from shiptally.plans.sync.catalog import Field, Mode, StreamKind, newest_by_id, strings
-from shiptally.plans.sync.conversion import SIBLINGS, Conversion, sibling_lookup, synced, translated
-from shiptally.sources import Store
+from shiptally.plans.sync.conversion import Conversion, translated
+from shiptally.plans.sync.lookups import Lookup, from_newest
 
 _CREATED = {"created_at": Field("created_at", "timestamp")}
 
@@ -32,35 +28,15 @@ STATUSES = {"trigger": "Created", "acknowledge": "Investigating", "resolve": "Re
 EVENT_TYPES = {"trigger": "Created", "acknowledge": "Acknowledged", "resolve": "Resolved"}
 
 
-def _newest_incidents(store: Store) -> DataFrame:
-    records = synced(store, INCIDENT_RECORDS)
-    return newest_per_key(records, ["source", "id"], INCIDENT_RECORDS.recency)
-
-
-def _resolve_incidents(store: Store) -> DataFrame:
+def _log() -> Lookup:
     """An incident's record is sent once, so its status and response times come from its log."""
-    entry_type = F.col("type")
-    move = F.when(entry_type.isin(*STATUSES), F.struct(*LOG_ENTRIES.recency, "type"))
-    logs = (
-        synced(store, LOG_ENTRIES)
-        .groupBy(*SIBLINGS, F.col("incident").alias("id"))
-        .agg(
-            F.count("*").alias("entries"),
-            F.expr("min(IF(type = 'acknowledge', created_at, NULL)) AS acknowledged_at"),
-            F.max(move).alias("last_move"),
-        )
-    )
-    priorities = sibling_lookup(store, PRIORITIES, "id", "id AS priority_id", "name AS priority")
-    return (
-        _newest_incidents(store)
-        .join(logs, [*SIBLINGS, "id"], "left")
-        .join(priorities, [*SIBLINGS, "priority_id"], "left")
-        .selectExpr(
-            "*",
-            f"{translated('last_move.type', STATUSES, 'Created')} AS status_category",
-            "IF(last_move.type = 'resolve', last_move.created_at, NULL) AS resolved_at",
-        )
-    )
+    move = f"struct({', '.join(LOG_ENTRIES.recency)}, type)"
+    takes = {
+        "entries": "count(*)",
+        "acknowledged_at": "min(IF(type = 'acknowledge', created_at, NULL))",
+        "last_move": f"max(IF(type IN {tuple(STATUSES)}, {move}, NULL))",
+    }
+    return Lookup(LOG_ENTRIES, "id", "incident", takes, [*LOG_ENTRIES.recency, "type"])
 
 
 def _incidents() -> Conversion:
@@ -78,35 +54,32 @@ def _incidents() -> Conversion:
     hit = record.only_if("service IS NOT NULL")
     application = hit.touch("compute_Application", uid="service")
     hit.link("ims_IncidentApplicationImpact", incident, application)
-    looks_up = [LOG_ENTRIES, PRIORITIES]
-    return Conversion("incidents", INCIDENT_RECORDS, record, _resolve_incidents, looks_up)
-
-
-def _resolve_entries(store: Store) -> DataFrame:
-    """Add whether an entry's own connection `has_incident`, and whether its record `is_newest`."""
-
-    def flags(incidents: DataFrame, name: str) -> DataFrame:
-        return splittable(incidents.selectExpr(*SIBLINGS, "id AS incident", f"true AS {name}"))
-
-    incident = [*SIBLINGS, "incident"]
-    return (
-        synced(store, LOG_ENTRIES)
-        .join(flags(synced(store, INCIDENT_RECORDS), "has_incident"), incident, "left")
-        .join(flags(_newest_incidents(store), "is_newest"), incident, "left")
-    )
+    lookups = [_log(), from_newest(PRIORITIES, "priority_id", "id", priority="name")]
+    derived = {
+        "status_category": translated("last_move.type", STATUSES, "Created"),
+        "resolved_at": "IF(last_move.type = 'resolve', last_move.created_at, NULL)",
+    }
+    return Conversion("incidents", INCIDENT_RECORDS, record, incident, {}, lookups, derived)
 
 
 def _events() -> Conversion:
-    record = FanOut("connection", when="has_incident")
-    record.only_if("is_newest").put(
+    """An entry needs an incident of its own connection, and is an event if that one is newest."""
+    record = FanOut("connection", when="array_contains(seen_by, connection)")
+    record.only_if("connection = last_seen_by").put(
         "ims_IncidentEvent",
         {"incident_id": entity_key("source", "incident"), "uid": "id"},
         type=enum(translated("type", EVENT_TYPES, "Custom"), "type"),
         detail="agent",
         created_at="created_at",
     )
-    looks_up = [INCIDENT_RECORDS]
-    return Conversion("events", LOG_ENTRIES, record, _resolve_entries, looks_up, "no_incident")
+    recency = INCIDENT_RECORDS.recency
+    takes = {
+        "seen_by": "sort_array(collect_set(connection))",
+        "last_seen_by": f"max_by(connection, struct({', '.join(recency)}))",
+    }
+    incident = Lookup(INCIDENT_RECORDS, "incident", "id", takes, recency, ["source"])
+    entry = entity_key("stream", "id")
+    return Conversion("events", LOG_ENTRIES, record, entry, {}, [incident], reason="no_incident")
 
 
 INCIDENTS = _incidents()

@@ -10,7 +10,7 @@ from shiptally.functions import json
 from shiptally.functions.times import in_utc
 from shiptally.model.columns import aliased
 from shiptally.operators.frames import evaluated_once
-from shiptally.plans.sync.catalog import StreamKind
+from shiptally.plans.sync.catalog import CURSOR, StreamKind
 
 ENVELOPE = (
     "STRUCT<type: VARIANT, record: STRUCT<stream: VARIANT, data: VARIANT, emitted_at: VARIANT>>"
@@ -70,7 +70,7 @@ def read_records(lines: DataFrame, kinds: Sequence[StreamKind]) -> DataFrame:
     """Parse lines once for several kinds of stream; `of_kind` and `unusable` pick from the result.
 
     A record's `kind` becomes the name of its catalog entry, its typed fields are in the struct
-    `<kind>_data`, and its `cursor` is a number. A line that cannot be loaded keeps its text and
+    `<kind>_data`, and its `cursor` is a `CURSOR`. A line that cannot be loaded keeps its text and
     gets a `reason`.
     """
 
@@ -82,13 +82,13 @@ def read_records(lines: DataFrame, kinds: Sequence[StreamKind]) -> DataFrame:
         return f"IF(kind = '{kind.name}', struct({', '.join(aliased(fields))}), NULL)"
 
     reasons = ["WHEN outcome IN ('corrupt', 'invalid') THEN outcome"]
-    cursors = ["CAST(NULL AS BIGINT)"]
+    cursors = [f"WHEN reason IS NOT NULL THEN CAST(NULL AS {CURSOR})"]
     for kind in kinds:
         needed = dict.fromkeys(kind.key, "no_key")
         if kind.cursor:
             needed[kind.cursor] = "no_cursor"
-            cursor = f"{kind.name}_data.{kind.cursor}"
-            cursors.append(f"unix_micros({cursor})" if kind.has_time_cursor else cursor)
+            cursor = kind.comparable(f"{kind.name}_data.{kind.cursor}")
+            cursors.append(f"WHEN kind = '{kind.name}' THEN {cursor}")
         reasons += [
             f"WHEN kind = '{kind.name}' AND {kind.name}_data.{column} IS NULL THEN '{reason}'"
             for column, reason in needed.items()
@@ -106,7 +106,7 @@ def read_records(lines: DataFrame, kinds: Sequence[StreamKind]) -> DataFrame:
     return records.drop("data", "outcome").withColumns(
         {
             "line": F.expr("IF(reason IS NULL, NULL, line)"),
-            "cursor": F.expr(f"IF(reason IS NULL, coalesce({', '.join(cursors)}), NULL)"),
+            "cursor": F.expr(f"CASE {' '.join(cursors)} END"),
         }
     )
 

@@ -40,6 +40,7 @@ WITH members AS (
         cursor > coalesce(max(cursor) OVER (PARTITION BY stream ORDER BY run_started_at
             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP), '-infinity'))
 )
-SELECT connection, source, kind, id, recency, data, text, whole, time
+SELECT connection, source, kind, id, recency, data, text, whole, time,
+    line_id, stream, emitted_at, cursor
 FROM accepted
 QUALIFY is_snapshot OR recency = max(recency) OVER (PARTITION BY stream, id)

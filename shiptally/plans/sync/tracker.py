@@ -1,23 +1,11 @@
 """The streams of an issue tracker, and the tasks, epics, sprints, users and links they write."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from shiptally.functions import json
 from shiptally.functions.json import enum
-from shiptally.functions.keys import entity_key
 from shiptally.operators.fanout import FanOut
-from shiptally.operators.frames import newest_per_key
 from shiptally.plans.sync.catalog import Field, Mode, StreamKind, newest_by_id, strings
-from shiptally.plans.sync.conversion import (
-    SIBLINGS,
-    Conversion,
-    categorized,
-    sibling_lookup,
-    synced,
-)
-from shiptally.plans.sync.records import RECORD_COLUMNS
-from shiptally.sources import Store
+from shiptally.plans.sync.conversion import Conversion, categorized
+from shiptally.plans.sync.lookups import from_newest
 
 _UPDATED = {"updated_at": Field("fields.updated", "timestamp")}
 _ISSUE = strings("id", "key", "fields.summary", "fields.status", "fields.project") | _UPDATED
@@ -48,53 +36,22 @@ STATUSES = StreamKind("workflow_statuses", Mode.OVERWRITE, strings("name", "cate
 USERS = StreamKind("users", Mode.OVERWRITE, strings("id", "name"))
 
 
-def _items(value: str) -> str:
-    """The elements of a JSON array; anything else has none."""
-    return f"coalesce(try_cast({value} AS ARRAY<VARIANT>), array())"
-
-
 def _text(value: str, name: str) -> str:
     return json.as_string(json.member(value, name))
 
 
 _STATUS_CHANGES = f"""filter(
-    flatten(transform({_items("try_parse_json(changelog)")}, entry -> transform(
-        filter({_items(json.member("entry", "items"))},
+    flatten(transform({json.items("try_parse_json(changelog)")}, entry -> transform(
+        filter({json.items(json.member("entry", "items"))},
             item -> {_text("item", "field")} = 'status'),
         item -> struct(
             {json.as_timestamp(json.member("entry", "created"))} AS changed_at,
             {_text("item", "to")} AS status)))),
     change -> change.changed_at IS NOT NULL)"""
 
-
-def _categories(store: Store) -> DataFrame:
-    """What a status means differs between connections, so each has its own categories."""
-    return sibling_lookup(store, STATUSES, "name", "name AS status", "category")
-
-
-def _newest_by_key(store: Store, kind: StreamKind) -> DataFrame:
-    """Of the records with one source and key the newest, and all those that have no key."""
-    records = synced(store, kind).withColumn("keyless", F.expr("IF(key != '', NULL, line_id)"))
-    return newest_per_key(records, ["source", "key", "keyless"], kind.recency).drop("keyless")
-
-
-def _resolve_issues(store: Store) -> DataFrame:
-    """Add the status's `category`, the `sprint`, and the status `changes` in order of time."""
-    issues, categories = _newest_by_key(store, ISSUES), _categories(store)
-    change = F.struct("changed_at", "place", "category", "status")
-    changes = (
-        issues.selectExpr("line_id", *SIBLINGS, f"posexplode({_STATUS_CHANGES}) AS (place, change)")
-        .select("*", "change.*")
-        .join(categories, [*SIBLINGS, "status"], "left")
-        .groupBy("line_id")
-        .agg(F.sort_array(F.collect_list(change)).alias("changes"))
-    )
-    return (
-        issues.join(categories, [*SIBLINGS, "status"], "left")
-        .join(sibling_lookup(store, SPRINT_ISSUES, "id", "id", "sprint"), [*SIBLINGS, "id"], "left")
-        .join(changes, "line_id", "left")
-        .withColumn("changes", F.coalesce("changes", F.array()))
-    )
+_CHANGES_IN_ORDER = """sort_array(transform(moves, (move, place) -> named_struct(
+    'changed_at', move.changed_at, 'place', place,
+    'category', try_element_at(categories, move.status), 'status', move.status)))"""
 
 
 def _reference(record: FanOut, model: str, uid: str) -> str:
@@ -125,43 +82,40 @@ def _tasks() -> Conversion:
     project = _reference(record, "tms_Project", "project")
     record.only_if("assignee IS NOT NULL").link("tms_TaskAssignment", task, assignee)
     record.only_if("project IS NOT NULL").link("tms_TaskProjectRelationship", task, project)
-    return Conversion("tasks", ISSUES, record, _resolve_issues, [STATUSES, SPRINT_ISSUES])
-
-
-def _resolve_labels(store: Store) -> DataFrame:
-    """One row per task and `label`."""
-    names = f"transform({_items('try_parse_json(labels)')}, label -> {json.as_string('label')})"
-    issues = _newest_by_key(store, ISSUES).where("key != ''")
-    label = f"explode(array_distinct(array_compact({names}))) AS label"
-    return issues.selectExpr(*RECORD_COLUMNS, *SIBLINGS, "key", label)
-
-
-def _labels() -> Conversion:
-    record = FanOut("connection")
-    label = record.put("tms_Label", {"name": "label"})
-    record.link("tms_TaskTag", label, entity_key("source", "key"))
-    return Conversion("task_labels", ISSUES, record, _resolve_labels)
-
-
-def _resolve_epics(store: Store) -> DataFrame:
-    return _newest_by_key(store, EPICS).join(_categories(store), [*SIBLINGS, "status"], "left")
+    label = FanOut("connection")
+    label.link("tms_TaskTag", label.touch("tms_Label", name="item"), task)
+    return Conversion(
+        "tasks",
+        ISSUES,
+        record,
+        task,
+        prepared={"moves": _STATUS_CHANGES, "statuses": "array_append(moves.status, status)"},
+        # What a status means differs between connections, so each has its own categories.
+        lookups=[
+            from_newest(STATUSES, "statuses", "name", categories="category"),
+            from_newest(SPRINT_ISSUES, "id", "id", sprint="sprint"),
+        ],
+        derived={"category": "try_element_at(categories, status)", "changes": _CHANGES_IN_ORDER},
+        lists={json.string_items("try_parse_json(labels)"): label},
+    )
 
 
 def _epics() -> Conversion:
     record = FanOut("connection", when="key != ''")
-    record.put(
+    epic = record.put(
         "tms_Epic",
         record.key("tms_Epic", "source", "key"),
         name="summary",
         status=enum("category", "status"),
         project_id=_reference(record, "tms_Project", "project"),
     )
-    return Conversion("epics", EPICS, record, _resolve_epics, [STATUSES])
+    category = from_newest(STATUSES, "status", "name", category="category")
+    return Conversion("epics", EPICS, record, epic, lookups=[category])
 
 
 def _sprints() -> Conversion:
     record = FanOut("connection", when="id != ''")
-    record.put(
+    sprint = record.put(
         "tms_Sprint",
         record.key("tms_Sprint", "source", "id"),
         name="name",
@@ -169,14 +123,14 @@ def _sprints() -> Conversion:
         started_at="started_at",
         ended_at="ended_at",
     )
-    return Conversion("sprints", SPRINTS, record)
+    return Conversion("sprints", SPRINTS, record, sprint)
 
 
 def _users() -> Conversion:
     record = FanOut("connection", when="id != ''")
-    record.put("tms_User", record.key("tms_User", "source", "id"), name="name")
-    return Conversion("tracker_users", USERS, record)
+    user = record.put("tms_User", record.key("tms_User", "source", "id"), name="name")
+    return Conversion("tracker_users", USERS, record, user)
 
 
 TASKS = _tasks()
-CONVERSIONS = (TASKS, _labels(), _epics(), _sprints(), _users())
+CONVERSIONS = (TASKS, _epics(), _sprints(), _users())

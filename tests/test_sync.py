@@ -4,6 +4,7 @@ from itertools import product
 
 import pytest
 
+from shiptally.model import MODELS
 from shiptally.plans import dashboards, delivery, sync
 from shiptally.plans.quality import orphan_references
 from shiptally.plans.sync.catalog import (
@@ -152,12 +153,12 @@ def test_a_source_can_have_its_own_mode_and_cursor_for_a_kind(spark, export, sto
     [
         ((), None, "needs a key"),
         (("id",), "name", "among its fields"),
-        (("name",), "name", "a time"),
+        (("name",), "name", "a time, a number or a text"),
     ],
 )
 def test_an_unusable_catalog_entry_is_refused(key, cursor, complaint):
     with pytest.raises(ValueError, match=complaint):
-        StreamKind("tags", Mode.APPEND_DEDUP, {"name": Field("name")}, key, cursor)
+        StreamKind("tags", Mode.APPEND_DEDUP, {"name": Field("name", "json")}, key, cursor)
 
 
 def test_include_and_exclude_lists_and_the_cutoff(spark, export, store_dir):
@@ -204,13 +205,17 @@ def test_every_kind_is_converted_once_to_rows_that_refer_to_each_other(spark, ex
         line(7, 1, "c__git__repositories", id=1, fields={"name": "api", "dateModified": 60}),
         line(0, 1, "c__git__repositories", id=2, fields={"name": "web", "dateModified": 60}),
     ]
-    sync.sync_convert_all_sources(spark, export(sync_lines=lines), store_dir)
+    owner = {"record_id": 1, "stream": "c__git__repositories", "organization": "acme"}
+    first = export(sync_lines=lines, sync_repository_owners=[owner | {"repository": "api"}])
+    sync.sync_convert_all_sources(spark, first, store_dir)
     later = "2025-06-02T00:00:00Z"
     lines.append(
         line(8, 2, "c__git__pull_requests", 9, **api, id=5, state="merged", updated_at=later)
     )
-    converted = sync.sync_convert_all_sources(spark, export(sync_lines=lines), store_dir)
-    assert rows(converted, "model", "id", "records") == [
+    sync.sync_convert_all_sources(spark, export(sync_lines=lines), store_dir)
+    store = Store(spark, store_dir)
+    written = store.read_together(MODELS.keys() & store.tables(), {"id": "string", "_writes": "long"})
+    assert rows(written, "table", "id", "_writes") == [
         ("vcs_Branch", "git|acme|api|main", 1),
         ("vcs_BranchCommitAssociation", "git|acme|api|abc|git|acme|api|main", 1),
         ("vcs_Commit", "git|acme|api|abc", 2),
@@ -219,16 +224,16 @@ def test_every_kind_is_converted_once_to_rows_that_refer_to_each_other(spark, ex
         ("vcs_Organization", "git|acme", 5),
         ("vcs_PullRequest", "git|acme|api|5", 1),
         ("vcs_Repository", "git|acme|api", 4),
-        ("vcs_User", "git|kim", 1),
+        ("vcs_Repository", "|git:2", 1),
+        ("vcs_User", "git|kim", 2),
     ]
-    store = Store(spark, store_dir)
     assert rows(store["vcs_PullRequest"], "state", "origin") == [(enum("Merged", "merged"), "c")]
     assert rows(store["vcs_Commit"], "message") == [("Fix",)]
     repositories = store["vcs_Repository"].selectExpr("id AS repository_id", "name AS shown")
     for child in ("vcs_Branch", "vcs_PullRequest"):
         assert rows(store[child].join(repositories, "repository_id"), "shown") == [("api",)]
     quarantined = rows(store.read("conversion_quarantine"), "line_id", "reason")
-    assert quarantined == [(0, "unknown_organization"), (5, "incomplete_key")]
+    assert quarantined == [(5, "incomplete_key")]
     assert orphan_references(spark, store).isEmpty()
 
 
@@ -296,7 +301,7 @@ def test_a_run_tried_again_stays_one_build_beside_the_stored_ones(spark, export,
         assert found == [("ci|acme|3|7", "CI", "ci|acme|api|abc", *outcome)]
     store = Store(spark, store_dir)
     assert rows(store["cicd_Build"], "id") == [("ci|acme|3|7",), ("stored",)]
-    assert rows(store.read("ci_runs_quarantine"), "line_id") == [(2,)]
+    assert rows(store.read("conversion_quarantine"), "line_id") == [(2,)]
 
 
 def test_an_incident_follows_its_log_and_is_open_once_triggered_again(spark, export, store_dir):
@@ -317,4 +322,4 @@ def test_an_incident_follows_its_log_and_is_open_once_triggered_again(spark, exp
     store = Store(spark, store_dir)
     assert rows(delivery.time_to_restore(spark, store)) == [("shop", 2, 1, 48, 48)]
     assert store["ims_IncidentEvent"].count() == 5
-    assert rows(store.read("pager_quarantine"), "line_id", "reason") == [(5, "no_incident")]
+    assert rows(store.read("conversion_quarantine"), "line_id", "reason") == [(5, "no_incident")]
