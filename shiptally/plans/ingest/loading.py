@@ -41,7 +41,7 @@ def load_posts(
     if models:
         endpoints = endpoints or endpoints_writing(*models)
         posts = posts.where(F.col("endpoint").isin(*endpoints))
-    accepted = _admit(commit, journal, posts)
+    accepted = admit_posts(commit, journal, posts)
     due = _due(commit.store, accepted, models or POSTED_MODELS)
     upsert_models(commit, due, partial(posted_changes, accepted))
 
@@ -59,7 +59,7 @@ def replay_posts(
     if models:
         posts = posts.where(F.col("endpoint").isin(*endpoints_writing(*models), *deleted))
     store, models = commit.store, list(deleted.values())
-    accepted = _admit(commit, journal, posts)
+    accepted = admit_posts(commit, journal, posts)
     earlier = store.read_like(journal, accepted.drop("position")).selectExpr("*", PLACE)
     model_of = F.map_from_arrays(F.lit(list(deleted)), F.lit(models))[F.col("endpoint")]
     calls = accepted.where(F.col("endpoint").isin(*deleted)).selectExpr(
@@ -97,8 +97,11 @@ def _endpoints_in(posts: DataFrame) -> set[str]:
     return {row.endpoint for row in posts.select("endpoint").distinct().collect()}
 
 
-def _admit(commit: Commit, journal: str, posts: DataFrame) -> DataFrame:
-    """The journal is sorted by endpoint, so each model's scan skips the posts it has no use for."""
+def admit_posts(commit: Commit, journal: str, posts: DataFrame) -> DataFrame:
+    """Journal the posts that are new, quarantine the invalid ones, and return the others.
+
+    The journal is sorted by endpoint, so each model's scan skips the posts it has no use for.
+    """
     if "feed" not in posts.columns:
         posts = posts.withColumn("feed", F.lit(0))
     judged = judge_posts(unseen(commit.store, journal, posts, "post_id", "feed"))

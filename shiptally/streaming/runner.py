@@ -7,27 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shiptally.sources import Commit, Export, Store, open_store
-from shiptally.sources.export import tasks_for
+from shiptally.sources.files import Folder
 from shiptally.sources.layout import FEEDS, ddl
+from shiptally.sources.scratch import materialize, temporary_steps
+from shiptally.streaming.deliveries import delivered
+
+# By default Spark would skip a file that is a week older than one it has read.
+ANY_AGE = {"maxFileAge": "36500d"}
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """`prepare` turns the streams of the `feeds` into the one whose batches `apply` writes.
 
-    It keeps no state; all that a job remembers is in the tables of the store.
+    Unless it `keeps_state` in Spark's checkpoint, all that a job remembers is in the store.
     """
 
     name: str
     feeds: Sequence[str]
     apply: Callable[[Commit, DataFrame], None]
     prepare: Callable[..., DataFrame] = lambda stream: stream
+    keeps_state: bool = False
 
 
 def follow(spark: SparkSession, folder: str, feed: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the feed's declared schema."""
-    # By default Spark would skip a file that is a week older than one it has read.
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    options = {"maxFilesPerTrigger": files_per_batch, **ANY_AGE}
     return spark.readStream.schema(ddl(FEEDS[feed])).options(**options).parquet(folder)
 
 
@@ -47,7 +52,11 @@ def start(job: StreamJob, store_dir: str, *streams: DataFrame, **trigger) -> Str
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_once(Store(batch.sparkSession, store_dir), job, batch, batch_id)
+        with temporary_steps():
+            # State advances only if a batch is computed, and once, even if the store has it already.
+            if job.keeps_state:
+                batch = materialize(batch, read_with=streams[0].sparkSession)
+            apply_once(Store(batch.sparkSession, store_dir), job, batch, batch_id)
 
     writer = job.prepare(*streams).writeStream.foreachBatch(on_batch)
     writer = writer.option("checkpointLocation", f"{store_dir}/checkpoints/{job.name}")
@@ -59,23 +68,7 @@ def catch_up(
 ) -> Store:
     """Run a job over what is new in exported feeds, and return the store as it then is."""
     export, store = Export(spark, data_dir), open_store(spark, store_dir)
-    streams = [_deliver(export, feed, store, job, batches) for feed in job.feeds]
-    start(job, store.folder.path, *streams, availableNow=True).awaitTermination()
+    tickets = Folder(spark, store.folder / f"deliveries/{job.name}")
+    with delivered(export, job.feeds, tickets, batches) as streams:
+        start(job, store.folder.path, *streams, availableNow=True).awaitTermination()
     return Store(spark, store.folder.path)
-
-
-def _deliver(export: Export, feed: str, store: Store, job: StreamJob, batches: int) -> DataFrame:
-    """Add the rows that a job's inbox lacks to it, as files for so many batches, and follow it.
-
-    A file stream tells new from old by a file's path, and a later export may hold more rows under
-    the same path. So on every run, new rows are told by their ids instead.
-    """
-    inbox, rows = f"inbox/{job.name}/{feed}", export.table(feed)
-    tasks = tasks_for(store.spark, export.size(feed) // batches)
-    is_first = not store.folder.exists(inbox)
-    if not is_first:
-        delivered = store.spark.read.schema(rows.schema).parquet(store.folder / inbox)
-        rows = rows.join(delivered, rows.columns[0], "left_anti")
-    if is_first or not rows.isEmpty():
-        rows.repartition(batches * tasks).write.mode("append").parquet(store.folder / inbox)
-    return follow(store.spark, store.folder / inbox, feed, tasks)

@@ -79,9 +79,10 @@ def stream_ingest_with_deletes(
 def _merge_pull_requests(commit: Commit, lines: DataFrame) -> None:
     with cached(read_records(lines, [PULL_REQUESTS])) as records:
         usable = of_kind(records.where("reason IS NULL"), PULL_REQUESTS)
+        faulty, quarantine = unusable(records), "live_pull_requests_quarantine"
         steps = [
             partial(merge_newest, commit, "live_pull_requests", PULL_REQUESTS, usable),
-            partial(commit.append, "live_pull_requests_quarantine", unusable(records)),
+            partial(merge_rows, commit, quarantine, faulty.select("line_id"), lambda *_: faulty),
         ]
         concurrently(lines.sparkSession, lambda step: step(), steps)
 

@@ -5,7 +5,9 @@ from pathlib import Path
 import pytest
 
 from shiptally.session import build_session
-from tests.support import write_export
+from shiptally.sources import Store
+from shiptally.streaming.runner import follow, start
+from tests.support import write_export, write_rows
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +51,17 @@ def export(spark, tmp_path):
     """`export(tms_tasks=[...])` writes an export of the given rows and returns its folder."""
     numbers = count()
     return lambda **tables: write_export(tmp_path / f"export-{next(numbers)}", tables)
+
+
+@pytest.fixture
+def land(spark, tmp_path, store_dir):
+    """`land(job, rows)` adds a file to a live folder, lets the job read it, and gives the store."""
+    folder = tmp_path / "landing"
+
+    def run(job, feed_rows: list[dict]) -> Store:
+        write_rows(folder / f"{len(list(folder.glob('*')))}.parquet", job.feeds[0], feed_rows)
+        stream = follow(spark, str(folder), job.feeds[0])
+        start(job, store_dir, stream, availableNow=True).awaitTermination()
+        return Store(spark, store_dir)
+
+    return run

@@ -9,7 +9,7 @@ from shiptally.sources.journal import received_near
 from shiptally.sources.layout import FEEDS
 from shiptally.statements import statement
 from shiptally.streaming.events import BUILD_TIME_WEEKLY, COMMIT_TO_PRODUCTION
-from shiptally.streaming.runner import apply_once, follow, start
+from shiptally.streaming.runner import apply_once
 from shiptally.streaming.tables import ALL_POSTS, task_stages_job
 from tests.support import (
     START,
@@ -20,11 +20,13 @@ from tests.support import (
     rows,
     stopped_at,
     write_export,
-    write_rows,
 )
 
+# Overdue tasks need their posts in order, and landed files are no export. Both have their own tests.
+IN_ANY_ORDER = sorted({*streaming.__all__} - {"stream_overdue_tasks", "sync_landed_files"})
 
-@pytest.mark.parametrize("name", streaming.__all__)
+
+@pytest.mark.parametrize("name", IN_ANY_ORDER)
 def test_a_stream_resumes_after_a_stop_and_takes_in_what_landed_since(
     spark, tiny, tmp_path, store_dir, name
 ):
@@ -46,20 +48,6 @@ def test_a_replayed_batch_changes_nothing(spark, tiny, store_dir):
     assert Store(spark, store_dir).version == 1
 
 
-@pytest.fixture
-def land(spark, tmp_path, store_dir):
-    """`land(job, rows)` adds a file to a live folder, lets the job read it, and gives the store."""
-    folder = tmp_path / "landing"
-
-    def run(job, feed_rows: list[dict]) -> Store:
-        write_rows(folder / f"{len(list(folder.glob('*')))}.parquet", job.feeds[0], feed_rows)
-        stream = follow(spark, str(folder), job.feeds[0])
-        start(job, store_dir, stream, availableNow=True).awaitTermination()
-        return Store(spark, store_dir)
-
-    return run
-
-
 def test_a_late_post_cannot_bring_back_the_stages_of_an_emptied_changelog(land):
     def stages_after(post_id: int, changelog) -> list[tuple]:
         fields = dict(source="t", id="1", type={}, status={}, points=1, priority="")
@@ -116,3 +104,26 @@ def test_all_endpoints_can_be_loaded_as_a_stream(land):
     assert rows(store.read_together(POSTED_MODELS, {"id": "string"})) == [
         ("shop", "compute_Application")
     ]
+
+
+def test_a_late_delete_and_a_late_write_take_their_places(land):
+    def application(post_id: int, uid: str, origin: str) -> dict:
+        return post(post_id, "compute_application", uid=uid, name="", platform="", data_origin=origin)
+
+    def left_after(*posts: dict) -> list[tuple]:
+        store = land(ALL_POSTS, list(posts))
+        removed = rows(store.read("live_posts_deletes"), "rows_removed")
+        return [*rows(store["compute_Application"], "id"), *removed]
+
+    left_after(application(1, "gone", "x"), application(2, "moved", "x"), application(9, "new", "x"))
+    assert left_after(post(5, "delete_compute_application", data_origin="x")) == [("new",), (2,)]
+    late = application(3, "void", "x"), application(4, "moved", "y")
+    assert left_after(*late) == [("moved",), ("new",), (2,)]
+
+
+def test_an_export_is_streamed_without_a_copy_and_only_once(spark, tiny, tmp_path, store_dir):
+    for _ in range(2):
+        streaming.stream_build_time_weekly(spark, tiny, store_dir, batches=2)
+    assert Store(spark, store_dir).version == 2
+    written = {file.relative_to(store_dir).parts[0] for file in tmp_path.glob("store/**/*.parquet")}
+    assert written == {"data"}
