@@ -1,18 +1,28 @@
 """What each node of a directed graph reaches, over paths of any length and through cycles.
 
-Where branches can meet again, exact counts need the set that each node reaches. A node with one
-way out that no branch leads back to needs no set of its own: its figures are those of its *lead-in*
-plus those of the node at which that ends. So neither the many nodes before one hub nor a long
-chain makes the work quadratic.
+No path leaves a connected component, so components are searched side by side, with bitsets of sources
+instead of a row per pair. Small ones share a tile, and the sources of a large one are dealt out to
+several tasks. A component with too many edges for a task is searched by joins instead, with the same
+result.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shiptally.operators.frames import having_keys_of, union_all
+from shiptally.operators.bitset_search import reach_in_tile
+from shiptally.operators.components import connected_components
+from shiptally.operators.frames import having_keys_of, splittable, union_all
 from shiptally.operators.hierarchies import find_roots, subtree_sums
 from shiptally.sources.scratch import materialize, materialize_measuring, temporary_steps
 
+MAX_EDGES_IN_TILE = 1_000_000
+# A component gets a task for so many of its edges, up to `MAX_SHARES`. Smaller ones share tiles.
+EDGES_PER_SHARE = 4096
+MAX_SHARES = 128
+EDGES_PER_SHARED_TILE = 50_000
+FIGURES = "reached long, flagged long, farthest long, cyclic boolean"
+
 # Doubling finds a node once for each path end that leads to it. Where sources have more ends than
 # this on average, that waste outweighs the saved passes, and paths grow by one edge instead.
 NARROW_FRONTIER = 8
@@ -59,12 +69,58 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         longest += stride
 
 
-def reach(edges: DataFrame) -> DataFrame:
+def reach(edges: DataFrame, max_edges_in_tile: int = MAX_EDGES_IN_TILE) -> DataFrame:
     """For each source of distinct (source, target, flagged) edges, what it reaches.
 
     Gives the number of other nodes `reached`, how many of them are `flagged` as a target, the
     distance to the `farthest`, and whether the source is `cyclic`.
     """
+    with temporary_steps() as keep:
+        sized, seen = materialize_measuring(
+            _with_components(edges), edges=F.count("*"), largest=F.max("size")
+        )
+        keep(sized)
+    fits = F.col("size") <= max_edges_in_tile
+    parts = [_reach_in_tiles(sized.where(fits), 1 + seen["edges"] // EDGES_PER_SHARED_TILE)]
+    if (seen["largest"] or 0) > max_edges_in_tile:
+        parts.append(_reach_by_joins(sized.where(~fits).select(edges.columns)))
+    return union_all(parts).withColumn("farthest", F.col("farthest").cast("int"))
+
+
+def _with_components(edges: DataFrame) -> DataFrame:
+    """Add each edge's `component` and its `size`. Hashes that collide only join two components."""
+    hashed = edges.withColumn("node", F.xxhash64("source"))
+    roots = connected_components(hashed.withColumn("root", F.xxhash64("target")))
+    placed = hashed.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node"))
+    sizes = splittable(placed.groupBy("component").agg(F.count("*").alias("size")))
+    return placed.join(sizes, "component").drop("node", "root")
+
+
+def _reach_in_tiles(edges: DataFrame, shared_tiles: int) -> DataFrame:
+    dealt = edges.selectExpr(
+        *("source", "target", "flagged"),
+        f"IF(size <= {EDGES_PER_SHARE}, pmod(component, {shared_tiles}), component) AS tile",
+        f"least(ceil(size / {EDGES_PER_SHARE}), {MAX_SHARES}) AS shares",
+    ).selectExpr("*", "explode(sequence(0L, shares - 1)) AS share")
+    task = ["tile", "share", "shares"]
+    # A tile is small for the work that it takes, so adaptive execution must not merge these.
+    tasks = max(2 * edges.sparkSession.sparkContext.defaultParallelism, 4 * shared_tiles)
+    return (
+        dealt.repartition(tasks, *task)
+        .groupBy(*task)
+        .applyInArrow(
+            lambda key, rows: reach_in_tile(rows, key[1].as_py(), key[2].as_py()),
+            StructType([edges.schema["source"], *StructType.fromDDL(FIGURES)]),
+        )
+    )
+
+
+def _reach_by_joins(edges: DataFrame) -> DataFrame:
+    """A node with one way out that no branch leads back to needs no paths of its own.
+
+    Its figures are those of its *lead-in* plus those of the node at which that ends. So neither the
+    many nodes before one hub nor a long chain makes the work quadratic.
+    """
     single = (
         edges.groupBy("source")
         .agg(F.count("*").alias("ways"), F.min(F.struct("target", "flagged")).alias("edge"))

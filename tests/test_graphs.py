@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from shiptally.operators.hierarchies import find_roots, subtree_sums
-from shiptally.operators.reachability import reach
+from shiptally.operators.reachability import MAX_EDGES_IN_TILE, reach
 from shiptally.sources.scratch import materialize
 from tests.support import rows
 
@@ -78,11 +78,36 @@ def test_reach_equals_a_breadth_first_search(spark, random_edges, length):
     frame = materialize(
         spark.createDataFrame(listed, "source string, target string, flagged boolean")
     )
-    assert rows(reach(frame)) == [search(source) for source in sorted({a for a, _ in edges})]
+    expected = [search(source) for source in sorted({a for a, _ in edges})]
+    assert rows(reach(frame)) == rows(reach(frame, max_edges_in_tile=12)) == expected
 
 
-def test_a_chain_far_too_long_for_all_its_pairs_is_counted(spark):
+@pytest.mark.parametrize("in_tile", [MAX_EDGES_IN_TILE, 0])
+def test_a_chain_far_too_long_for_all_its_pairs_is_counted(spark, in_tile):
     length = 50_000
     edges = spark.range(length).selectExpr("id + 1 AS source", "id AS target", "id < 9 AS flagged")
     expected = [(n, n, min(n, 9), n, False) for n in range(1, length + 1)]
-    assert rows(reach(materialize(edges))) == expected
+    assert rows(reach(materialize(edges), in_tile)) == expected
+
+
+def test_twenty_thousand_tangled_tasks_are_counted_exactly(spark):
+    """Each waits for three of the 300 before it, and a few for a later one, which makes cycles."""
+    chance, size = random.Random(0), 20_000
+    waits = {n: {max(0, n - chance.randrange(-3, 300)) for _ in range(3)} for n in range(size)}
+
+    def search(source: int) -> tuple:
+        distances, frontier, steps = {}, {source}, 0
+        while frontier:
+            ahead = {target for node in frontier for target in waits.get(node, ())}
+            frontier, steps = {node for node in ahead if node not in distances}, steps + 1
+            distances |= dict.fromkeys(frontier, steps)
+        cyclic = distances.pop(source, None) is not None
+        flagged = sum(node % 3 == 0 for node in distances)
+        return source, len(distances), flagged, max(distances.values(), default=0), cyclic
+
+    listed = [(source, target, target % 3 == 0) for source in waits for target in waits[source]]
+    edges = spark.createDataFrame(listed, "source long, target long, flagged boolean")
+    found = rows(reach(materialize(edges)))
+    assert len(found) == size and sum(row[1] for row in found) > 100_000_000
+    checked = [*range(0, size, 200), *(row[0] for row in found if row[4])]
+    assert [found[source] for source in checked] == list(map(search, checked))
