@@ -1,5 +1,6 @@
 """Looking after a store: loading, purging, migrating and backfilling it."""
 
+from shiptally.plans.maintenance.enforced_load import load_with_enforced_references
 from shiptally.plans.maintenance.flattening import (
     backfill_pull_request_columns,
     expand_quality_attributes,
@@ -13,6 +14,7 @@ __all__ = [
     "expand_quality_attributes",
     "expand_test_executions",
     "load_model_store",
+    "load_with_enforced_references",
     "migrate_store",
     "purge_origin",
 ]
