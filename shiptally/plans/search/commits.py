@@ -52,7 +52,7 @@ def _write_index(commit: Commit) -> DataFrame:
 
 def search_index(store: Store, searches: Sequence[str]) -> DataFrame:
     """(search, commit_id, hits) from the stored index, reading only the searched terms."""
-    wanted = _by_search(_search_terms(store.spark, searches))
+    wanted = terms_by_search(store.spark, searches)
     return _matches(_indexed(store, {term: term for term in _all_terms(wanted)}), wanted)
 
 
@@ -88,7 +88,7 @@ def commit_search(
     Words match whole and in any case, and `hits` counts how often the search's words occur. All
     searches are answered in one scan, without a shuffle.
     """
-    wanted = _by_search(_search_terms(spark, searches))
+    wanted = terms_by_search(spark, searches)
     commits = open_models(spark, data)["vcs_Commit"]
     return _matches(_found_in(commits, {term: term for term in _all_terms(wanted)}), wanted)
 
@@ -108,6 +108,11 @@ def commit_search_english(
     return _matches(_found_in(commits, dict(forms.collect())), wanted)
 
 
+def terms_by_search(spark: SparkSession, searches: Sequence[str]) -> Wanted:
+    """The terms of each search that has any, in order."""
+    return _by_search(_search_terms(spark, searches))
+
+
 def _stemmed(words: DataFrame) -> DataFrame:
     is_stop_word = F.col("term").isin(StopWordsRemover.loadDefaultStopWords("english"))
     return evaluated_once(with_stem(words.where(~is_stop_word), "term"))
