@@ -5,11 +5,18 @@ signs are kept, along with a correction factor: the cosine between the vector an
 signs divided by that factor equal the vector on average over rotations. Each vector is coded
 under two independent rotations, so one's first code times another's second estimates their inner
 product without bias, and neither vector is needed.
+
+Embeddings often share a direction, which would give them all nearly the same code. So what is coded
+is a vector's *residual*, its difference from a centre, and the residual's length is a third factor.
 """
 
+from itertools import product
+from typing import NamedTuple
+
 import numpy as np
 
 LEAST_BITS = 256
+BITS_TRIED = 64
 
 
 class Quantizer:
@@ -27,6 +34,11 @@ class Quantizer:
         rotated = np.stack([units @ rotation.T for rotation in self._rotations], axis=1)
         return rotated > 0, np.abs(rotated).sum(axis=2) / np.sqrt(self.bits)
 
+    def planes(self) -> np.ndarray:
+        """The unit normal of the plane behind each of the bits that codes of all lengths have."""
+        normals = np.vstack(self._rotations)[: 2 * LEAST_BITS]
+        return normals / np.linalg.norm(normals, axis=1, keepdims=True)
+
     def estimate(
         self, signs: np.ndarray, factors: np.ndarray, left: np.ndarray, right: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -42,25 +54,61 @@ class Quantizer:
         return decoded(left, 0) @ decoded(right, 1).T, deviation
 
 
+class Spread(NamedTuple):
+    """How unit vectors lie: the length of their `mean`, and the `closest` cosine with it to plan for."""
+
+    vectors: int
+    dimensions: int
+    mean: float
+    closest: float
+
+    def near_differs(self, shift: float, threshold: float) -> float:
+        """The chance that a bit differs at the threshold, for a centre at `shift` along the mean."""
+        shortest = np.clip(1 - 2 * shift * self.closest + shift**2, 1e-9, 1)
+        chance = np.arccos(max(-1, 1 - (1 - threshold) / shortest)) / np.pi
+        # The share of differing bits itself varies from pair to pair.
+        return min(0.99, chance + 2 * np.sqrt(chance * (1 - chance) / (2 * LEAST_BITS)))
+
+    def random_differs(self, shift: float) -> float:
+        """That chance for two vectors drawn at random."""
+        usual = max(1 - 2 * shift * self.mean + shift**2, 1e-9)
+        return np.arccos(min(1, (self.mean - shift) ** 2 / usual)) / np.pi
+
+
 class Bands:
     """Samples of code bits. Vectors are compared only if they agree in all bits of some band.
 
-    Bands get wider as the table grows, so that buckets keep about `bucket_size` vectors, and more
-    numerous, so that a pair right at the threshold shares none with a chance of at most `miss`.
+    Wider bands make smaller buckets, but there must be more of them for a pair right at the
+    threshold to share none with a chance of at most `miss`. The width and the centre's `shift` are
+    those that cost the fewest comparisons, with no gain counted below `bucket_size` vectors.
     """
 
-    def __init__(self, vectors: int, threshold: float, bucket_size: int, miss: float, seed: int):
-        width = max(1, int(np.ceil(np.log2(max(1, vectors) / bucket_size))))
-        differing = np.arccos(threshold) / np.pi
-        # The share of differing bits itself varies from pair to pair.
-        differing += 2 * np.sqrt(differing * (1 - differing) / (2 * LEAST_BITS))
-        self.count = int(np.ceil(np.log(miss) / np.log1p(-((1 - differing) ** width))))
-        random = np.random.default_rng(seed)
-        self._positions = np.stack(
-            [random.choice(2 * LEAST_BITS, width, replace=False) for _ in range(self.count)]
-        )
+    def __init__(self, spread: Spread, threshold: float, bucket_size: int, miss: float, seed: int):
+        def count(shift: float, width: int) -> float:
+            meets = (1 - spread.near_differs(shift, threshold)) ** width
+            return np.ceil(np.log(miss) / np.log1p(-meets))
+
+        def cost(shift: float, width: int) -> float:
+            bucket = spread.vectors * (1 - spread.random_differs(shift)) ** width
+            return count(shift, width) * max(bucket_size, bucket)
+
+        layouts = product(np.linspace(0, spread.mean, 21), range(1, 63))
+        self.shift, width = min(layouts, key=lambda layout: cost(*layout))
+        self.count = int(count(self.shift, width))
+        random, planes = np.random.default_rng(seed), Quantizer(spread.dimensions, seed).planes()
+        overlaps = (planes @ planes.T) ** 2
+        self._positions = np.stack([_unlike_bits(overlaps, width, random) for _ in range(self.count)])
 
     def buckets(self, signs: np.ndarray) -> np.ndarray:
         """Each vector's bucket in each band (vectors x bands)."""
         sampled = signs.reshape(len(signs), -1)[:, self._positions]
         return sampled @ (1 << np.arange(sampled.shape[2]))
+
+
+def _unlike_bits(overlaps: np.ndarray, width: int, random: np.random.Generator) -> list[int]:
+    """Random bits whose planes stand nearly at right angles, which keeps their buckets even."""
+    chosen = []
+    for _ in range(width):
+        tried = random.choice(np.delete(np.arange(len(overlaps)), chosen), BITS_TRIED)
+        chosen.append(tried[overlaps[tried][:, chosen].sum(axis=1).argmin()])
+    return chosen

@@ -19,10 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiptally.llm.binary_codes import Bands, Quantizer
+from shiptally.llm.binary_codes import Bands, Quantizer, Spread
 from shiptally.llm.cliques import find_cliques
-from shiptally.llm.components import connected_components, spanning_stars
 from shiptally.llm.workers import map_batches
+from shiptally.operators.components import connected_components, spanning_stars
 from shiptally.operators.frames import splittable, union_all
 from shiptally.sources.scratch import discard, materialize, materialize_measuring
 
@@ -30,6 +30,9 @@ BUCKET = ["dimensions", "band", "bucket"]
 TILE = [*BUCKET, "low", "high"]
 CODES = "slot long, dimensions int, code binary, factors array<float>, buckets array<long>"
 FOUND = "slot long, links long, node long, root long"
+PAIRS_AT_ONCE = 1 << 12
+# The bands are laid out for the residuals of this share of the vectors, all but the shortest.
+COVERED = 0.99
 
 
 def embedding_components(
@@ -47,14 +50,16 @@ def embedding_components(
     `n_links` counts the other vectors whose `embedding` has a cosine of at least `threshold` with
     the row's. The component is the smallest `vec_id` that links lead to, and that vector is kept.
     A link is missed if its estimate is more than `deviations` error bounds too low, or its vectors
-    share no bucket; the chance of that is `miss` at the threshold and falls quickly above it.
+    share no bucket; the chance of that is `miss` at the threshold and falls quickly above it. Among
+    the hundredth of the vectors that lie closest to their mean it can be higher.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
     rows = embeddings.select("vec_id", "embedding", _digest().alias("digest"))
     distinct, seen = materialize_measuring(_distinct_vectors(rows), vectors=F.count("*"))
-    bands = Bands(seen["vectors"], threshold, bucket_size, miss, seed)
-    search = Search(bands, threshold, deviations, seed)
+    direction, spread = _common_direction(distinct, seen["vectors"])
+    bands = Bands(spread, threshold, bucket_size, miss, seed)
+    search = Search(bands.shift * direction, bands, threshold, deviations, seed)
 
     codes = materialize(map_batches(distinct.select("slot", "embedding"), search.encode, CODES))
     cliques = _cliques(distinct, codes, threshold, 2 * tile_size)
@@ -88,25 +93,26 @@ def embedding_components(
 class Search:
     """What the tasks do: code vectors, screen the pairs of a tile, and verify those that remain."""
 
-    def __init__(self, bands: Bands, threshold: float, deviations: float, seed: int):
+    def __init__(
+        self, centre: np.ndarray, bands: Bands, threshold: float, deviations: float, seed: int
+    ):
         self._bands, self._threshold, self._deviations = bands, threshold, deviations
-        self._seed = seed
+        self._centre, self._seed = centre, seed
         self._quantizers: dict[int, Quantizer] = {}
 
     def encode(self, batches):
-        for batch in batches:
-            lengths = pc.list_value_length(batch["embedding"]).to_numpy()
-            for dimensions in np.unique(lengths).tolist():
-                rows = batch.filter(lengths == dimensions)
-                vectors, norms = _scaled_vectors(rows["embedding"])
-                signs, factors = self._quantizer(dimensions).encode(vectors / norms[:, None])
-                yield (
-                    rows["slot"],
-                    [dimensions] * len(rows),
-                    [code.tobytes() for code in np.packbits(signs, axis=2)],
-                    factors.tolist(),
-                    list(self._bands.buckets(signs)),
-                )
+        for rows, units in _units_by_length(batches):
+            dimensions = units.shape[1]
+            residuals = units - self._centre if dimensions == len(self._centre) else units
+            lengths = np.linalg.norm(residuals, axis=1, keepdims=True)
+            signs, factors = self._quantizer(dimensions).encode(residuals / lengths)
+            yield (
+                rows["slot"],
+                [dimensions] * len(rows),
+                [code.tobytes() for code in np.packbits(signs, axis=2)],
+                np.hstack([factors, lengths]).tolist(),
+                list(self._bands.buckets(signs)),
+            )
 
     def screen(self, tile: pa.Table) -> pa.Table:
         """The rows of a tile that belong to a pair that the codes cannot dismiss."""
@@ -116,7 +122,9 @@ class Search:
         """For each linked row: how many vectors it links to here, and the smallest it reaches."""
         left, right = self._open_pairs(tile)
         vectors, norms = _scaled_vectors(tile["embedding"].combine_chunks())
-        cosines = (vectors @ vectors.T)[left, right] / (norms[left] * norms[right])
+        blocks = np.array_split(np.stack([left, right]), 1 + len(left) // PAIRS_AT_ONCE, axis=1)
+        products = [np.einsum("pd,pd->p", *vectors[pairs]) for pairs in blocks]
+        cosines = np.concatenate(products) / (norms[left] * norms[right])
         left, right = left[cosines >= self._threshold], right[cosines >= self._threshold]
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         links = np.zeros(len(tile), np.int64)
@@ -135,11 +143,14 @@ class Search:
         dimensions, band, _, low, high = (tile[column][0].as_py() for column in TILE)
         codes = np.frombuffer(b"".join(tile["code"].to_pylist()), np.uint8)
         signs = np.unpackbits(codes).reshape(len(tile), 2, -1)
-        factors = tile["factors"].combine_chunks().flatten().to_numpy().reshape(-1, 2)
+        factors = tile["factors"].combine_chunks().flatten().to_numpy().reshape(-1, 3)
         parts, slots = tile["part"].to_numpy(), tile["slot"].to_numpy()
         left, right = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
         estimate, deviation = self._quantizer(dimensions).estimate(signs, factors, left, right)
-        is_open = estimate + self._deviations * deviation >= self._threshold
+        # Residuals are as far apart as their vectors, so their lengths tell the cosine they need.
+        one, other = factors[left, 2, None], factors[right, 2]
+        needed = (one * one + other * other - 2 * (1 - self._threshold)) / (2 * one * other)
+        is_open = estimate + self._deviations * deviation >= needed
         cliques = pc.coalesce(tile["clique"], tile["slot"]).to_numpy()
         is_open &= cliques[left, None] != cliques[right]
         if low == high:
@@ -174,6 +185,44 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
     return vectors.join(members, "digest").withColumn("slot", F.monotonically_increasing_id())
 
 
+def _common_direction(distinct: DataFrame, size: int) -> tuple[np.ndarray, Spread]:
+    """The direction of the mean of the vectors of the commonest length, and how they lie to it."""
+
+    def partial_sums(batches):
+        for _, units in _units_by_length(batches):
+            count, dimensions = units.shape
+            yield [dimensions] * dimensions, range(dimensions), [count] * dimensions, units.sum(0)
+
+    def cosines(batches):
+        return ([units @ direction] for _, units in _units_by_length(batches))
+
+    vectors = distinct.select("embedding")
+    commonest = (
+        map_batches(vectors, partial_sums, "dimensions int, place int, n long, total double")
+        .groupBy("dimensions", "place")
+        .agg(F.sum("n").alias("n"), F.expr("round(sum(total) / sum(n), 6) AS mean"))
+        .groupBy("dimensions", "n")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "mean")))["mean"].alias("mean"))
+        .agg(F.max_by("mean", F.struct("n", "dimensions")))
+    )
+    mean = np.array(commonest.first()[0] or [])
+    length = np.linalg.norm(mean)
+    direction = mean / (length or 1)
+    along = map_batches(vectors.where(F.size("embedding") == len(mean)), cosines, "cosine double")
+    closest = along.agg(F.percentile(F.round("cosine", 3), COVERED)).first()[0] or 0
+    return direction, Spread(size, max(1, len(mean)), min(1, length), closest)
+
+
+def _units_by_length(batches):
+    """The rows of each batch whose vectors are equally long, and those vectors at length one."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch["embedding"]).to_numpy()
+        for dimensions in np.unique(lengths).tolist():
+            rows = batch.filter(lengths == dimensions)
+            vectors, norms = _scaled_vectors(rows["embedding"])
+            yield rows, vectors / norms[:, None]
+
+
 def _placed(codes: DataFrame) -> DataFrame:
     return codes.selectExpr("*", "posexplode(buckets) AS (band, bucket)").drop("buckets")
 

@@ -8,7 +8,7 @@ forest that is too large for that is joined to them by shard instead. No link is
 A null text is empty. A text without words has the fingerprint zero, and links like any other. A
 bit that is set in exactly half of the shingles is 0. Repeated rows each get the same result. A row
 without a `doc_id` has no component, and links nothing. Other columns are ignored, and kept by
-`drop_near_duplicates`. No rows give no rows.
+`drop_near_duplicates`. No rows give no rows. Every shingle of a very long text counts.
 """
 
 from itertools import combinations, islice, repeat
@@ -20,9 +20,9 @@ from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
 from shiptally.llm.bktree import BKTree
-from shiptally.llm.components import LINK, connected_components, spanning_stars
 from shiptally.llm.corpus import row_identity
 from shiptally.llm.workers import map_batches, map_texts
+from shiptally.operators.components import LINK, connected_components, spanning_stars
 from shiptally.operators.frames import splittable, union_all
 from shiptally.sources.scratch import discard, materialize, materialize_measuring
 

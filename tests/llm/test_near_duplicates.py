@@ -9,10 +9,10 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from shiptally.llm import jobs, simhash
-from shiptally.llm.binary_codes import Quantizer
+from shiptally.llm.binary_codes import Bands, Quantizer, Spread
 from shiptally.llm.bktree import BKTree
-from shiptally.llm.components import LINK, connected_components
 from shiptally.llm.embeddings import embedding_components
+from shiptally.operators.components import LINK, connected_components
 from tests.llm.support import (
     ODD_TEXTS,
     by_id,
@@ -133,9 +133,10 @@ def test_estimates_from_codes_are_unbiased_and_within_their_bounds(cosine):
     assert np.std(in_bounds) < 1 and np.abs(in_bounds).max() < 4
 
 
-def test_links_near_the_threshold_and_in_a_hot_group_equal_all_cosines(spark):
+@pytest.mark.parametrize("mean_cosine", [0, 0.7])
+def test_links_near_the_threshold_and_in_a_hot_group_equal_all_cosines(spark, mean_cosine):
     random = np.random.default_rng(0)
-    centres = random.normal(size=(60, 32))
+    centres = random.normal(np.sqrt(mean_cosine), np.sqrt(1 - mean_cosine), size=(60, 32))
     loose = np.repeat(centres, 8, axis=0) + random.normal(0, 0.23, (480, 32))
     hot = centres[0] + random.normal(0, 0.05, (250, 32))
     vectors = random.permutation(np.vstack([loose, hot, loose[:20], 3 * loose[20:30]]))
@@ -148,6 +149,29 @@ def test_links_near_the_threshold_and_in_a_hot_group_equal_all_cosines(spark):
     assert by_id(found, "n_links", "component_id", "kept") == expected
 
 
+def test_vectors_that_share_a_direction_cost_far_less_than_their_pairs_and_lose_no_recall():
+    def comparisons_and_recall(size: int) -> tuple[float, float]:
+        random = np.random.default_rng(size)
+        vectors = random.normal(np.sqrt(0.7), np.sqrt(0.3), (size, 64)).astype(np.float32)
+        vectors[1::20] = vectors[::20] + random.normal(0, 0.3, (size // 20, 64))
+        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        mean = np.linalg.norm(units.mean(axis=0))
+        direction = units.mean(axis=0) / mean
+        spread = Spread(size, 64, mean, np.quantile(units @ direction, 0.99))
+        bands, quantizer = Bands(spread, 0.95, 256, 1e-4, 0), Quantizer(64, 0)
+        parts = np.split(units - bands.shift * direction, size // 5000)
+        buckets = np.vstack([bands.buckets(quantizer.encode(part)[0]) for part in parts])
+        found = []
+        for queries in np.split(np.arange(0, size, 20), size // 5000):
+            rows, others = np.nonzero(units[queries] @ units.T >= 0.95)
+            meet = (buckets[queries[rows]] == buckets[others]).any(axis=1)
+            found.extend(meet[queries[rows] != others])
+        return sum((np.bincount(band) ** 2).sum() / 2 for band in buckets.T), np.mean(found)
+
+    (fewer, _), (more, recall) = map(comparisons_and_recall, (25_000, 100_000))
+    assert more < 8 * fewer and recall > 0.99
+
+
 def test_a_group_far_too_large_for_all_its_pairs_is_counted(spark):
     size = 30_000
     noise = "transform(sequence(1, 8), k -> k + pmod(xxhash64(id, k), 1000) / 10000D)"
