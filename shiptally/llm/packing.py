@@ -2,12 +2,13 @@
 
 With attention kept within documents, one long document costs more than several short ones of the
 same total length, and a training step waits for its dearest sequence. So documents are taken
-longest first, and each goes to the cheapest sequence that still has room. Every task packs the
-documents that it reads, one pool of bounded size after another, so no token is shuffled.
+longest first, and each goes to the cheapest sequence that still has room. Documents are tokenized
+where they lie, and a hash of each deals it to a shard that is packed on its own. So the sequences
+depend on the documents alone, not on their files or partitions, and each mixes the whole corpus.
 
-A null or empty text is just the end id. Equal lengths go in the order of `doc_id`, and equal costs
-to the first sequence. Every row is a document, even if it repeats another or its `doc_id` is null.
-Other columns are ignored, and no rows give no rows.
+A null or empty text is just the end id, and a very long one is cut into many pieces. Equal lengths
+go in the order of `doc_id`, and equal costs to the first sequence. Every row is a document, even if
+it repeats another or its `doc_id` is null. Other columns are ignored, and no rows give no rows.
 """
 
 import heapq
@@ -15,11 +16,11 @@ import json
 import re
 import struct
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from itertools import batched, groupby
+from operator import itemgetter
 from pathlib import Path
 from typing import NamedTuple
 
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,13 +28,16 @@ from tokenizers import Tokenizer
 
 from shiptally.llm.chunks import ID, ChunkEncoder
 from shiptally.llm.corpus import or_empty
-from shiptally.llm.workers import map_batches, once_per_worker, text_slices
+from shiptally.llm.workers import map_batches, map_texts, once_per_worker
 
 PIECE_COLUMNS = (
     "start long, length long, doc_tokens long, sequence_id long, offset long, cost double, "
     "ids binary"
 )
 PIECES_AT_ONCE = 256
+# Fewer than in most text, so that a shard is usually one pool.
+BYTES_PER_TOKEN = 2
+SHARDS_PER_TASK = 4
 
 # A chunk that the split pattern is sure to leave whole.
 LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
@@ -77,32 +81,36 @@ def pack_documents(
     encoder = once_per_worker(docs.sparkSession, _chunk_encoder, _read_tokenizer(tokenizer_file))
     end = struct.pack("<I", end_id)
 
-    def tokenized(batches):
-        for others, texts in text_slices(batches):
-            for doc_id, ids in zip(others["doc_id"].to_pylist(), encoder()(texts), strict=True):
-                yield doc_id, ids + end
+    def tokenized(texts):
+        return [[ids + end for ids in encoder()(texts)]]
 
     def placed(batches):
-        first_sequence = TaskContext.get().partitionId() << 32
-        for pool in _pools(tokenized(batches), pool_tokens):
-            lengths = [len(ids) // ID.itemsize for _, ids in pool]
-            pieces = sorted(balance(lengths, capacity, cost))
-            for sequence, offset, document, start, length in pieces:
-                doc_id, ids = pool[document]
-                place = first_sequence + sequence, offset, cost.of(length)
-                own = ids[start * ID.itemsize : (start + length) * ID.itemsize]
-                yield doc_id, start, length, lengths[document], *place, own
-            first_sequence += pieces[-1].sequence + 1
-            pool.clear()
+        for shard, rows in groupby(_rows(batches), itemgetter(0)):
+            first_sequence = shard << 32
+            for pool in _pools((row[1:] for row in rows), pool_tokens):
+                lengths = [len(ids) // ID.itemsize for _, ids in pool]
+                pieces = sorted(balance(lengths, capacity, cost))
+                for sequence, offset, document, start, length in pieces:
+                    doc_id, ids = pool[document]
+                    place = first_sequence + sequence, offset, cost.of(length)
+                    own = ids[start * ID.itemsize : (start + length) * ID.itemsize]
+                    yield doc_id, start, length, lengths[document], *place, own
+                first_sequence += pieces[-1].sequence + 1
+                pool.clear()
 
     def pack(batches):
         for rows in batched(placed(batches), PIECES_AT_ONCE):
             yield map(list, zip(*rows, strict=True))
 
-    # Sorted, so that a retried task makes the same sequences even if its rows come in a new order.
     texts = docs.select("doc_id", or_empty("text").alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text") + BYTES_PER_TOKEN)).first()[0] or 0
+    shards = 1 + size // (BYTES_PER_TOKEN * pool_tokens)
+    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int").alias("shard")
+    encoded = map_texts(texts.select(shard, "doc_id", "text"), tokenized, "ids binary")
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    dealt = encoded.repartitionById(min(shards, max(cores, shards // SHARDS_PER_TASK)), "shard")
     schema = StructType([texts.schema[0], *StructType.fromDDL(PIECE_COLUMNS)])
-    return map_batches(texts.sortWithinPartitions("doc_id", "text"), pack, schema)
+    return map_batches(dealt.sortWithinPartitions(*dealt.columns), pack, schema)
 
 
 def assemble_sequences(pieces: DataFrame, *, pad_id: int, capacity: int = 2048) -> DataFrame:
@@ -149,6 +157,12 @@ def balance(lengths: list[int], capacity: int, cost: AttentionCost) -> Iterator[
             heapq.heappush(waiting, (length - wanted, document, start + length))
 
 
+def _rows(batches) -> Iterator[tuple]:
+    for batch in batches:
+        for start in range(0, len(batch), PIECES_AT_ONCE):
+            yield from zip(*batch.slice(start, PIECES_AT_ONCE).to_pydict().values(), strict=True)
+
+
 def _pools(documents: Iterable[tuple], tokens: int) -> Iterator[list[tuple]]:
     pool, held = [], 0
     for doc_id, ids in documents:

@@ -90,10 +90,12 @@ def test_every_id_of_odd_and_tricky_texts_lies_in_exactly_one_piece(spark, ids_o
     }
 
 
-def test_the_order_in_which_a_task_gets_its_rows_changes_nothing(spark):
+def test_neither_partitions_nor_the_order_of_rows_change_anything(spark):
     docs = documents(spark, [prose(n % 5, 10 + n % 3) for n in range(40)]).coalesce(1)
-    backwards = docs.sortWithinPartitions(F.desc("doc_id"))
-    assert rows(pack(docs, capacity=100)) == rows(pack(backwards, capacity=100))
+    expected = rows(pack(docs, capacity=100, pool_tokens=300))
+    assert len({sequence >> 32 for *_, sequence, _, _, _ in expected}) > 3
+    for other in docs.sortWithinPartitions(F.desc("doc_id")), *map(docs.repartition, (4, 32)):
+        assert rows(pack(other, capacity=100, pool_tokens=300)) == expected
 
 
 @pytest.mark.parametrize(("words", "padding"), [(3, 0), (4, 11)])
