@@ -3,16 +3,17 @@
 Every token is hidden in turn and predicted from its neighbours on both sides, and a document's
 score is the sum of those log-probabilities. Per word, garbled or foreign text is far less likely
 than the corpus's usual text, and boilerplate far more. The network is trained on every token of
-the corpus: each task improves a copy on the documents that it reads, and the copies are averaged
-between rounds. Only the averaged weights are collected.
+the corpus: a copy learns from each shard, and the copies are averaged between rounds. Shards follow
+from the rows alone, so the model is the same on any cluster. Only the averaged weights are collected.
 
 A token is a run of letters, digits and non-ASCII characters, or one other character that is not
-white space. One that is too rare for the network's vocabulary is predicted as `RARE`, and then
-chosen among the rare ones by its count in the lexicon, a table of all the corpus's tokens. Each
-count is lowered by one, so that a hidden token does not vouch for itself. What that frees is shared
-out by spelling, each byte given the one before. So an unseen token has a true probability too, and
-nonsense costs more than a rare word.
+white space. A frequent one has an id of its own, and all others are hashed to the remaining ids, so
+the network reads and predicts every token. Among the tokens of one id, it is chosen by its count in
+the lexicon, a table of all the corpus's tokens. Each count is lowered by one, so that a hidden token
+does not vouch for itself. What that frees is shared out by spelling, each byte given the one before.
+So an unseen token has a probability too, and nonsense costs more than a rare word.
 
+A very long text is learned from and scored whole.
 A null text is empty. A text without tokens has the log-likelihood 0 and no perplexity. Tokens of
 equal frequency enter the vocabulary in alphabetical order. Every row is learned from and scored,
 whatever its `doc_id`, and equal texts score alike. Other columns are ignored, and no rows give no
@@ -24,14 +25,15 @@ from dataclasses import dataclass, replace
 from itertools import pairwise
 from math import log
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiptally.llm.averaging import sum_over_shards
 from shiptally.llm.chunks import concatenated
 from shiptally.llm.corpus import lot, or_empty
 from shiptally.llm.lexicon import Lexicon
@@ -45,12 +47,14 @@ _BYTE_CLASS = bytes(
     for byte in (bytes([value]) for value in range(256))
 )
 
-OUTSIDE, RARE, FIRST_WORD = 0, 1, 2
+OUTSIDE, FIRST_WORD = 0, 1
 
 # The shares of the corpus at which the copies are averaged. The first rounds are short, so the
 # copies agree on what the hidden units mean before they are left alone for long.
 ROUNDS = (0, 0.05, 0.2, 0.5, 1)
-STRIP = 8192
+SHARD_BYTES = 3 << 20
+# A copy reports how its weights have changed in whole multiples of this.
+WEIGHT_UNIT = 2.0**-14
 BYTE_PAIRS = 256 * 256
 # With their counts, so many tokens take at most 15 MB.
 HELD_TOKENS = 250_000
@@ -59,7 +63,10 @@ SCORES = "n_tokens long, n_words long, partial double, unheld array<binary>, spe
 
 @dataclass(frozen=True)
 class Predictor:
-    """The part of the model whose size is fixed: the network, and how rare tokens are spelled."""
+    """The part of the model whose size is fixed: the network, and how rare tokens are spelled.
+
+    `counts` says how often each id occurs; for a hashed id, after the lowering and sharing out.
+    """
 
     shape: Shape
     vocabulary: dict[bytes, int]
@@ -72,14 +79,18 @@ class Predictor:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, pa.LargeBinaryArray]:
         """The ids of the texts with `OUTSIDE` around each, each text's number of tokens, and the
-        tokens whose id is `RARE`."""
+        tokens whose id is hashed."""
         tokens, bounds = tokenize(texts)
         places = pc.index_in(tokens, pa.array(list(self.vocabulary), tokens.type))
         lengths, reach = np.diff(bounds), self.shape.reach
         ids = np.full(len(tokens) + reach * len(bounds), OUTSIDE)
         margins = np.repeat(reach * np.arange(1, len(bounds)), lengths)
-        ids[np.arange(len(tokens)) + margins] = pc.add(places, FIRST_WORD).fill_null(RARE)
-        return ids, lengths, tokens.filter(places.is_null())
+        own, is_rare = np.arange(len(tokens)) + margins, places.is_null()
+        ids[own] = pc.add(places, FIRST_WORD).fill_null(OUTSIDE)
+        rare, hashed = tokens.filter(is_rare), hashed_ids(self.shape)
+        checksums = np.fromiter(map(crc32, rare.to_numpy(zero_copy_only=False)), np.int64, len(rare))
+        ids[own[is_rare.to_numpy(zero_copy_only=False)]] = hashed.start + checksums % len(hashed)
+        return ids, lengths, rare
 
 
 class MaskedModel(NamedTuple):
@@ -87,6 +98,11 @@ class MaskedModel(NamedTuple):
     lexicon: Lexicon
 
 
+def hashed_ids(shape: Shape) -> range:
+    """The ids that the tokens outside the vocabulary share."""
+    return range(FIRST_WORD + shape.words, shape.vocabulary)
+
+
 def tokenize(texts: list[str]) -> tuple[pa.LargeBinaryArray, np.ndarray]:
     """The tokens of all the texts, and the bounds of each text's among them."""
     encoded = [text.encode() + b" " for text in texts]
@@ -108,6 +124,7 @@ def train_masked_model(
     batch_tokens: int = 2048,
     rate: float = 0.05,
     seed: int = 0,
+    shard_bytes: int = SHARD_BYTES,
     held_tokens: int = HELD_TOKENS,
 ) -> MaskedModel:
     """Count the tokens of all texts, then learn from each of them once per epoch.
@@ -115,13 +132,18 @@ def train_masked_model(
     Scoring broadcasts the counts of the `held_tokens` most frequent tokens, and joins the others
     to the lexicon. So that number changes the size of a shuffle, and no score.
     """
-    texts = docs.select(lot("doc_id").alias("draw"), or_empty("text").alias("text"))
+    texts = docs.select("doc_id", or_empty("text").alias("text"))
+    texts = texts.select(F.xxhash64("doc_id", "text").alias("key"), "text")
     counted = map_batches(texts.select("text"), _count_tokens, "token binary, n long")
-    lexicon = Lexicon.of(counted, max(held_tokens, shape.vocabulary - FIRST_WORD))
+    lexicon = Lexicon.of(counted, max(held_tokens, shape.words))
     predictor = _untrained(lexicon, shape, seed)
-    for step, (start, end) in enumerate(list(pairwise(ROUNDS)) * epochs):
-        share = texts.where((F.col("draw") >= start) & (F.col("draw") < end)).select("text")
-        predictor = _train_round(share, predictor, batch_tokens, rate, [seed, step])
+    rounds = [(lot("key") >= start) & (lot("key") < end) for start, end in pairwise(ROUNDS)]
+    sizes = texts.agg(*(F.sum(F.when(own, F.octet_length("text"))) for own in rounds)).first()
+    for step, (own, size) in enumerate(list(zip(rounds, sizes, strict=True)) * epochs):
+        if size:
+            train = _trainer(predictor, batch_tokens, rate, [seed, step])
+            reports = sum_over_shards(texts.where(own), 1 + size // shard_bytes, train)
+            predictor = _averaged(predictor, reports)
     return MaskedModel(predictor, lexicon)
 
 
@@ -129,7 +151,8 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Each row's `doc_id`, `n_tokens`, `n_words`, `log_likelihood` and `pseudo_perplexity`.
 
     The logarithm is natural. The perplexity is per word, so padding a text with predictable
-    punctuation does not improve it. For a text of endless words it may be infinite.
+    punctuation does not improve it. For a text of endless words it may be infinite, while
+    `log_likelihood_per_token` never is.
     """
     predictor, lexicon = model
     scorer = once_per_worker(
@@ -150,6 +173,7 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
         scored.join(gains, "row", "left")
         .selectExpr("doc_id", "n_tokens", "n_words", "partial + nvl(gain, 0) AS log_likelihood")
         .selectExpr("*", "exp(-try_divide(log_likelihood, n_words)) AS pseudo_perplexity")
+        .selectExpr("*", "try_divide(log_likelihood, n_tokens) AS log_likelihood_per_token")
     )
 
 
@@ -167,7 +191,7 @@ class _Scorer:
         follows = predictor.byte_pair_counts.reshape(256, 256)
         self._log_follows = np.log(follows / follows.sum(axis=1, keepdims=True))
         self._log_freed = log(max(1, distinct - len(predictor.vocabulary)))
-        self._log_rare = log(max(1, predictor.counts[RARE]))
+        self._id_counts, self._first_hashed = predictor.counts, hashed_ids(predictor.shape).start
 
     def __call__(self, texts: list[str]) -> list:
         ids, lengths, rare = self._encode(texts)
@@ -175,9 +199,10 @@ class _Scorer:
         logs = self._network.log_probabilities(ids, positions)
 
         counts, spelled = self._held_counts(rare), self._spelled(rare)
-        is_rare = ids[positions] == RARE
+        is_rare = ids[positions] >= self._first_hashed
+        logs[is_rare] -= np.log(self._id_counts[ids[positions[is_rare]]])
         with np.errstate(divide="ignore"):
-            logs[is_rare] += np.logaddexp(np.log((counts - 1).clip(0)), spelled) - self._log_rare
+            logs[is_rare] += np.logaddexp(np.log((counts - 1).clip(0)), spelled)
 
         text_of = np.repeat(np.arange(len(texts)), lengths)
         unheld = np.flatnonzero(counts == 0)
@@ -211,56 +236,45 @@ def _count_tokens(batches):
 
 def _untrained(lexicon: Lexicon, shape: Shape, seed: int) -> Predictor:
     """Ids for the most frequent tokens, how often each id occurs, and random weights."""
-    words = lexicon.frequent.slice(0, shape.vocabulary - FIRST_WORD)
+    words = lexicon.frequent.slice(0, shape.words)
     vocabulary = {token: at for at, token in enumerate(words["token"].to_pylist(), FIRST_WORD)}
-    counts = np.zeros(shape.vocabulary)
+    counts, hashed = np.zeros(shape.vocabulary), hashed_ids(shape)
     counts[FIRST_WORD : FIRST_WORD + len(words)] = words["n"].to_numpy()
-    counts[RARE] = lexicon.total - counts.sum()
+    by_hash = lexicon.counts.groupBy((F.crc32("token") % len(hashed) + hashed.start).alias("id"))
+    lowered = by_hash.agg(F.sum(F.col("n") - 1).alias("n")).toArrow()
+    counts[lowered["id"].to_numpy()] = lowered["n"].to_numpy()
+    for token, own in vocabulary.items():
+        counts[hashed[crc32(token) % len(hashed)]] -= counts[own] - 1
+    counts[hashed.start :] += max(1, lexicon.distinct - len(vocabulary)) / len(hashed)
     return Predictor(shape, vocabulary, counts, shape.initial_weights(seed), np.ones(BYTE_PAIRS))
 
 
-def _train_round(
-    texts: DataFrame, model: Predictor, batch_tokens: int, rate: float, seed: list[int]
-) -> Predictor:
-    """Train a copy in each task, and average the copies by the tokens that they saw."""
+def _trainer(model: Predictor, batch_tokens: int, rate: float, seed: list[int]):
+    """Trains a copy on a shard. It reports 1, the byte pairs that it saw, and how it changed."""
 
-    def train(batches):
-        random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
-        network, tokens, pair_counts = model.network(), 0, np.zeros(BYTE_PAIRS)
-        for _, some in text_slices(batches):
-            ids, lengths, rare = model.encode(some)
+    def train(shard: int, texts) -> np.ndarray:
+        random = np.random.default_rng([*seed, shard])
+        network, pair_counts = model.network(), np.zeros(BYTE_PAIRS, np.int64)
+        for some in texts:
+            ids, _, rare = model.encode(some)
             for at in in_batches(random.permutation(np.flatnonzero(ids != OUTSIDE)), batch_tokens):
                 network.learn(ids, at, rate)
-            tokens += lengths.sum()
             pair_counts += np.bincount(_byte_pairs(rare), minlength=BYTE_PAIRS)
-        if tokens:
-            report = np.concatenate([[tokens], pair_counts, tokens * network.weights])
-            strips = [strip.astype(np.float32).tobytes() for strip in in_batches(report, STRIP)]
-            yield list(range(len(strips))), strips
-
-    schema = "strip int, numbers binary"
-    reports = map_batches(texts, train, schema).repartition("strip")
-    sums = sorted(map_batches(reports, _sum_strips, schema).collect())
-    if not sums:
-        return model
-    total = np.concatenate([np.frombuffer(row.numbers) for row in sums])
-    tokens, pair_counts, weights = np.split(total, [1, 1 + BYTE_PAIRS])
+        change = np.rint((network.weights - model.weights) / WEIGHT_UNIT).astype(np.int64)
+        return np.concatenate([[1], pair_counts, change])
+
+    return train
+
+
+def _averaged(model: Predictor, reports: np.ndarray) -> Predictor:
+    copies, pair_counts, change = np.split(reports, [1, 1 + BYTE_PAIRS])
     return replace(
         model,
-        weights=(weights / tokens).astype(np.float32),
+        weights=(model.weights + change * WEIGHT_UNIT / copies).astype(np.float32),
         byte_pair_counts=model.byte_pair_counts + pair_counts,
     )
 
 
-def _sum_strips(batches):
-    sums = {}
-    for batch in batches:
-        for strip, numbers in zip(batch["strip"].to_pylist(), batch["numbers"], strict=True):
-            addend = np.frombuffer(numbers.as_buffer(), np.float32).astype(np.float64)
-            sums[strip] = sums.get(strip, 0) + addend
-    yield list(sums), [total.tobytes() for total in sums.values()]
-
-
 def _byte_pairs(tokens: pa.LargeBinaryArray) -> np.ndarray:
     """The neighbouring bytes of each token in turn, with a space before it and one after."""
     nothing, space = pa.scalar(b"", tokens.type), pa.scalar(b" ", tokens.type)

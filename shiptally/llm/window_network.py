@@ -1,7 +1,7 @@
 """A small network that predicts a token from the tokens on both sides of it.
 
 The embeddings of the neighbours are laid side by side and pass one tanh layer. A softmax over the
-whole vocabulary would cost more than all the rest, so a token's id is written as three digits and
+whole vocabulary would cost more than all the rest, so a token's id is written as four digits and
 predicted by the chain rule, one small softmax per digit. The bias of each is the corpus frequency
 of the digit given those before it, so the untrained network is the unigram model, and training
 only has to learn what the context adds.
@@ -14,19 +14,20 @@ from typing import NamedTuple
 
 import numpy as np
 
-DIGITS = 3
+DIGITS = 4
 # Logits are held within this, which keeps exp() and the probabilities in float32's range.
 MAX_LOGIT = 25.0
 SCORED_AT_ONCE = 1024
 
 
 class Shape(NamedTuple):
-    """`reach` neighbours on each side, and a vocabulary of `radix` ** 3 ids."""
+    """`reach` neighbours on each side, and `radix` ** 4 ids, so many `words` having one each."""
 
     reach: int = 2
-    radix: int = 20
+    radix: int = 16
     embedding: int = 16
     hidden: int = 32
+    words: int = 8000
 
     @property
     def vocabulary(self) -> int:
@@ -62,7 +63,7 @@ class WindowNetwork:
     def __init__(self, shape: Shape, counts: np.ndarray, weights: np.ndarray):
         self.shape, self.weights = shape, weights.astype(np.float32)
         self._layers = shape.views(self.weights)
-        self._squared_gradients = np.ones_like(self.weights)
+        self._squared_gradients = shape.views(np.ones_like(self.weights))
         self._neighbours = np.delete(np.arange(-shape.reach, shape.reach + 1), shape.reach)
         ids, radix = np.arange(shape.vocabulary), shape.radix
         # The last digit comes first, so that frequent tokens part ways at once.
@@ -71,7 +72,7 @@ class WindowNetwork:
         )
         # They depend only on the lower digits, so one row for each of those is enough.
         priors = [_digit_shares(counts + 0.5, radix, place) for place in range(DIGITS)]
-        self._priors = np.hstack(priors)[: len(ids) // radix].astype(np.float32)
+        self._priors = np.hstack(priors).astype(np.float32)
         self._prior_of = ids % len(self._priors)
 
     def log_probabilities(self, ids: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -84,32 +85,35 @@ class WindowNetwork:
 
     def gradient(self, ids: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The gradient of minus the sum of `log_probabilities`, laid out like the weights."""
-        embeddings, hidden_weights, _, output_weights = self._layers
+        gradient = np.zeros_like(self.weights)
+        for layer, (rows, own) in zip(self.shape.views(gradient), self._backward(ids, positions)):
+            layer[rows] = own
+        return gradient
+
+    def learn(self, ids: np.ndarray, positions: np.ndarray, rate: float) -> None:
+        """One Adagrad step, which touches only the embeddings of these positions' neighbours."""
+        gradients = self._backward(ids, positions)
+        for layer, squares, (rows, own) in zip(self._layers, self._squared_gradients, gradients):
+            squares[rows] = summed = squares[rows] + own * own
+            layer[rows] -= rate * own / np.sqrt(summed)
+
+    def _backward(self, ids: np.ndarray, positions: np.ndarray) -> list[tuple]:
+        """For each layer, the rows that have a gradient, and that gradient."""
+        _, hidden_weights, _, output_weights = self._layers
         context, inputs, hidden, error, totals, chosen = self._forward(ids, positions)
         error *= np.reciprocal(totals).repeat(self.shape.radix, axis=1)
         error.ravel()[chosen] -= 1
         hidden_error = error @ output_weights.T
         hidden_error *= 1 - hidden * hidden
-        gradient = np.zeros_like(self.weights)
-        by_embedding, by_hidden, by_bias, by_output = self.shape.views(gradient)
-        by_output[:] = hidden.T @ error
-        by_bias[:] = np.ones(len(positions), np.float32) @ hidden_error
-        by_hidden[:] = inputs.T @ hidden_error
+        by_bias = np.ones((1, len(positions)), np.float32) @ hidden_error
+        dense = inputs.T @ hidden_error, by_bias, hidden.T @ error
         input_error = hidden_weights @ hidden_error.T
         input_error = input_error.reshape(-1, self.shape.embedding, len(positions))
-        rows = context.T.ravel()
+        rows, slots = np.unique(context.T.ravel(), return_inverse=True)
+        by_embedding = np.empty((len(rows), self.shape.embedding), np.float32)
         for column in range(self.shape.embedding):
-            spread = input_error[:, column].ravel()
-            by_embedding[:, column] = np.bincount(rows, spread, len(embeddings))
-        return gradient
-
-    def learn(self, ids: np.ndarray, positions: np.ndarray, rate: float) -> None:
-        """One Adagrad step."""
-        gradient = self.gradient(ids, positions)
-        self._squared_gradients += gradient * gradient
-        gradient /= np.sqrt(self._squared_gradients)
-        gradient *= rate
-        self.weights -= gradient
+            by_embedding[:, column] = np.bincount(slots, input_error[:, column].ravel())
+        return [(rows, by_embedding), *((slice(None), gradient) for gradient in dense)]
 
     def _forward(self, ids: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, ...]:
         embeddings, hidden_weights, hidden_bias, output_weights = self._layers
@@ -133,7 +137,7 @@ def in_batches(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
 
 
 def _digit_shares(counts: np.ndarray, radix: int, place: int) -> np.ndarray:
-    """For each id, the distribution of the digit at `place` among ids with its lower digits."""
+    """For all ids without their last digit, how the one at `place` is spread given the lower."""
     lower = radix**place
     joint = counts.reshape(-1, radix, lower).sum(axis=0).T
-    return (joint / joint.sum(axis=1, keepdims=True))[np.arange(len(counts)) % lower]
+    return (joint / joint.sum(axis=1, keepdims=True))[np.arange(len(counts) // radix) % lower]

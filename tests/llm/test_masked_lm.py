@@ -2,18 +2,19 @@ import random
 import re
 from collections import Counter
 from dataclasses import replace
+from zlib import crc32
 
 import numpy as np
 import pytest
 
-from shiptally.llm import jobs
-from shiptally.llm.masked_lm import OUTSIDE, RARE, score_pseudo_likelihood, train_masked_model
-from shiptally.llm.window_network import Shape, WindowNetwork
+from shiptally.llm import averaging, jobs
+from shiptally.llm.masked_lm import OUTSIDE, hashed_ids, score_pseudo_likelihood, train_masked_model
+from shiptally.llm.window_network import DIGITS, Shape, WindowNetwork
 from tests.llm.support import ODD_TEXTS, by_id, documents, odd_documents
 from tests.support import read_rows
 
 TOKEN = r"[0-9A-Za-z\x80-\U0010FFFF]+|[^ \t-\r]"
-SMALL = Shape(reach=2, radix=3, embedding=8, hidden=16)
+SMALL = Shape(reach=2, radix=3, embedding=8, hidden=16, words=25)
 
 
 def sentences(seed: int, count: int = 30) -> str:
@@ -27,6 +28,19 @@ def random_network() -> WindowNetwork:
     return WindowNetwork(SMALL, random.integers(0, 50, SMALL.vocabulary), weights)
 
 
+def log_probability_by_hand(predictor, window: list[int]) -> float:
+    """The forward pass for the middle of five ids, one digit at a time and in double precision."""
+    embeddings, hidden_weights, bias, output = SMALL.views(predictor.weights.astype(float))
+    hidden = np.tanh(embeddings[window[:2] + window[3:]].ravel() @ hidden_weights + bias[0])
+    ids, total = np.arange(SMALL.vocabulary), 0
+    for place, logits in enumerate((hidden @ output).reshape(DIGITS, SMALL.radix)):
+        lower = SMALL.radix**place
+        alike, digit = ids % lower == window[2] % lower, ids // lower % SMALL.radix
+        odds = np.exp(logits) * np.bincount(digit[alike], predictor.counts[alike] + 0.5)
+        total += np.log(odds[digit[window[2]]] / odds.sum())
+    return total
+
+
 # Too many words for the vocabulary of `SMALL`: seen once, seen ten times, and too long to hold.
 LONG_WORD = "long" * 20
 CORPUS = [f"{sentences(n)} rare{n} odd{n % 40} {LONG_WORD * (n < 50)}" for n in range(400)]
@@ -79,20 +93,25 @@ def test_a_token_is_predicted_from_either_side(model):
 def test_scores_equal_a_sum_over_each_token_alone_however_many_counts_are_held(spark, model, held):
     texts = ["a1 b1 rare7 c1.", "a2", "zzqq 😀", f"odd20 odd9 a1 odd9 {LONG_WORD}", ""]
     predictor, lexicon = model
-    follows, network = predictor.byte_pair_counts.reshape(256, 256), predictor.network()
+    follows, hashed = predictor.byte_pair_counts.reshape(256, 256), hashed_ids(SMALL)
     counted = Counter(token.encode() for text in CORPUS for token in re.findall(TOKEN, text))
     rare = Counter({t: n for t, n in counted.items() if t not in predictor.vocabulary})
 
+    def id_of(token: bytes) -> int:
+        return predictor.vocabulary.get(token, hashed[crc32(token) % len(hashed)])
+
     def by_hand(text: str) -> float:
         tokens = [token.encode() for token in re.findall(TOKEN, text)]
-        ids = [OUTSIDE] * 2 + [predictor.vocabulary.get(t, RARE) for t in tokens] + [OUTSIDE] * 2
+        ids = [OUTSIDE] * 2 + list(map(id_of, tokens)) + [OUTSIDE] * 2
         total = 0
         for at, token in enumerate(tokens):
-            total += network.log_probabilities(np.array(ids[at : at + 5]), np.array([2]))[0]
+            total += log_probability_by_hand(predictor, ids[at : at + 5])
             if token not in predictor.vocabulary:
                 pairs = zip(b" " + token, token + b" ")
                 spelling = np.prod([follows[one, two] / follows[one].sum() for one, two in pairs])
-                total += np.log((max(rare[token] - 1, 0) + len(rare) * spelling) / rare.total())
+                of_id = sum(n - 1 for other, n in rare.items() if id_of(other) == id_of(token))
+                own = max(rare[token] - 1, 0) + len(rare) * spelling
+                total += np.log(own / (of_id + len(rare) / len(hashed)))
         return total
 
     model = model._replace(lexicon=replace(lexicon, frequent=lexicon.frequent.slice(0, held)))
@@ -118,12 +137,12 @@ def test_a_word_outside_the_vocabulary_is_likelier_if_the_corpus_has_it(spark, m
 
 def test_odd_documents_are_all_counted_learned_from_and_scored(spark):
     docs = odd_documents(spark, ["b a"])
-    model = train_masked_model(docs, shape=SMALL._replace(radix=2))
+    model = train_masked_model(docs, shape=SMALL._replace(radix=2, words=6))
     tokens = [re.findall(TOKEN, text or "") for text in [*ODD_TEXTS, "b a", "b a"]]
     counted = Counter(token.encode() for own in tokens for token in own)
     vocabulary = model.predictor.vocabulary
     assert list(vocabulary) == sorted(counted, key=lambda token: (-counted[token], token))[:6]
-    assert model.predictor.counts.sum() == counted.total()
+    assert model.predictor.counts.sum() == pytest.approx(counted.total(), abs=1e-6)
     spelled = sum((len(t) + 1) * n for t, n in counted.items() if t not in vocabulary)
     assert (model.predictor.byte_pair_counts - 1).sum() == spelled
 
@@ -134,6 +153,27 @@ def test_odd_documents_are_all_counted_learned_from_and_scored(spark):
         assert found[n][0] == len(tokens[n]) and -np.inf < found[n][1] < 0 and found[n][2] >= 1
 
 
+def test_the_model_is_the_same_for_any_partitions_and_any_order_of_adding(spark, monkeypatch):
+    def weights(partitions: int) -> np.ndarray:
+        docs = documents(spark, CORPUS).repartition(partitions)
+        return train_masked_model(docs, shape=SMALL, shard_bytes=25_000).predictor.weights
+
+    expected = weights(1)
+    monkeypatch.setattr(averaging, "FAN_IN", 2)
+    assert np.array_equal(weights(32), expected)
+
+
+def test_held_out_documents_are_likelier_than_by_their_tokens_alone(spark, sample):
+    docs = spark.read.parquet(f"{sample}/documents.parquet")
+    trained = train_masked_model(docs.where("doc_id % 4 > 0"))
+    unigram = replace(trained.predictor, weights=Shape().initial_weights(0))
+    with_context, without = (
+        by_id(score_pseudo_likelihood(docs.where("doc_id % 4 = 0"), model), "log_likelihood")
+        for model in (trained, trained._replace(predictor=unigram))
+    )
+    assert np.mean([with_context[n] > without[n] for n in without]) > 0.9
+
+
 def test_no_documents_give_a_model_and_no_scores(spark):
     nothing = documents(spark, [])
     model = train_masked_model(nothing)
