@@ -1,8 +1,9 @@
-"""A logistic classifier over named features, trained on probabilities instead of labels."""
+"""A logistic classifier over hashed features, trained on probabilities instead of labels."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
 from math import fsum
+from zlib import crc32
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from shiptally.llm.label_models import sigmoid
 from shiptally.sources.scratch import discard, materialize_measuring
 
-MAX_FEATURES = 50_000
+# Every feature is hashed into one of these, which bounds the model however many there are.
+BUCKETS = 1 << 20
 EXAMPLES_PER_TASK = 100_000
 # The penalty on a squared weight, in units of one example's loss.
 RIDGE = 0.2
@@ -20,19 +22,22 @@ RIDGE = 0.2
 
 @dataclass(frozen=True)
 class LinearClassifier:
-    weights: dict[str, float]
+    weights: dict[int, float]
     intercept: float
 
+    def weight(self, feature: str) -> float:
+        return self.weights.get(_bucket(feature), 0.0)
+
     def probability(self, features: Iterable[str]) -> float:
-        known = (self.weights.get(feature, 0.0) for feature in set(features))
+        known = (self.weights.get(bucket, 0.0) for bucket in set(map(_bucket, features)))
         return float(sigmoid(self.intercept + fsum(known)))
 
 
 def fit_classifier(examples: DataFrame) -> LinearClassifier:
     """Fit to rows of `features` (strings) and `positive`, the chance that the row's label is 1.
 
-    Each row counts as a positive and a negative example, weighted by that chance. The model has
-    the `MAX_FEATURES` most frequent features. Without examples it takes everything for negative.
+    Each row counts as a positive and a negative example, weighted by that chance. Without
+    examples the model takes everything for negative.
     """
     rows, seen = materialize_measuring(examples.select("features", "positive"), n=F.count("*"))
     try:
@@ -44,9 +49,10 @@ def fit_classifier(examples: DataFrame) -> LinearClassifier:
 def _fit(rows: DataFrame, count: int) -> LinearClassifier:
     # Sorted, so that sums are rounded alike in every run.
     rows = rows.coalesce(1 + count // EXAMPLES_PER_TASK).sortWithinPartitions(*rows.columns)
-    uses = rows.select(F.explode("features").alias("name")).groupBy("name").count()
-    frequent = uses.orderBy(F.desc("count"), "name").limit(MAX_FEATURES).collect()
-    names = [row.name for row in frequent] or [""]
+    hashed = F.transform("features", lambda feature: (F.crc32(feature) % BUCKETS).cast("string"))
+    rows = rows.withColumn("features", hashed)
+    used = rows.select(F.explode("features")).distinct().collect()
+    names = sorted(name for (name,) in used) or ["0"]
     vectors = CountVectorizerModel.from_vocabulary(names, "features", "vector", binary=True)
     weighted = vectors.transform(rows).selectExpr(
         "vector", "stack(2, 1D, positive + 1e-9, 0D, 1 - positive + 1e-9) AS (label, weight)"
@@ -59,5 +65,9 @@ def _fit(rows: DataFrame, count: int) -> LinearClassifier:
         maxIter=40,
         tol=1e-5,
     ).fit(weighted)
-    weights = dict(zip(names, model.coefficients.toArray().tolist(), strict=True))
+    weights = dict(zip(map(int, names), model.coefficients.toArray().tolist(), strict=True))
     return LinearClassifier(weights, model.intercept)
+
+
+def _bucket(feature: str) -> int:
+    return crc32(feature.encode()) % BUCKETS

@@ -2,26 +2,24 @@
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from shiptally.llm.toxicity.voters import terms_of, words_of
 from shiptally.llm.workers import map_texts
-from shiptally.sources.scratch import discard, materialize, materialize_measuring
+from shiptally.sources.scratch import discard, materialize_measuring
 
 MIN_PRECISION = 0.8
 # In nats. Chance alone gives a term this much evidence about once in three thousand times.
 MIN_EVIDENCE = 8.0
-NOMINATIONS = 3
 
 
 def telling_terms(examples: DataFrame) -> list[str]:
     """The terms that mark the toxic ones among rows of `text` and `positive`, a label or chance.
 
-    A term must occur mostly in toxic texts, and too often for luck. Each toxic text then nominates
-    its `NOMINATIONS` best words and stems, which leaves out terms that only keep bad company, and
-    bounds the result by the examples. Near copies count as one text, or all their words would tell.
+    A term must occur mostly in toxic texts, and too often for luck. All such terms are kept, so
+    only the examples bound their number. Near copies count as one text, or all their words would tell.
     """
 
     def describe(texts):
@@ -43,24 +41,15 @@ def telling_terms(examples: DataFrame) -> list[str]:
     divergence = share * F.log(share / usual) + F.coalesce(
         (1 - share) * F.log((1 - share) / (1 - usual)), F.lit(0.0)
     )
-    telling = materialize(
+    telling = (
         uses.groupBy("term")
         .agg(F.count("*").alias("texts"), F.avg("positive").alias("share"))
         .where((share >= max(MIN_PRECISION, usual)) & (F.col("term") != ""))
         .select("term", (F.col("texts") * divergence).alias("evidence"))
         .where(F.col("evidence") >= MIN_EVIDENCE)
     )
-    best_first = Window.partitionBy("family", F.col("term").endswith("*")).orderBy(
-        F.desc(F.round("evidence", 6)), "term"
-    )
-    nominated = (
-        uses.where("positive >= 0.5")
-        .join(telling, "term")
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= NOMINATIONS)
-    )
-    terms = sorted(row.term for row in nominated.select("term").distinct().collect())
-    discard(families, telling)
+    terms = sorted(row.term for row in telling.collect())
+    discard(families)
     return terms
 
 

@@ -1,6 +1,7 @@
 """All abuse here is made up for the tests."""
 
 import random
+import re
 import zlib
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 
 from shiptally.llm import jobs, toxicity
 from shiptally.llm.label_models import CorrelatedVoters
+from shiptally.llm.toxicity.voters import PATTERNS
 from tests.llm.support import ODD_TEXTS, by_id, documents, frame, odd_documents, prose
 from tests.support import read_rows, rows
 
@@ -21,6 +23,22 @@ def abusive(seed: int, words: list[str], *more: str) -> str:
     return " ".join([prose(seed, 30), *random.Random(seed).sample(words, 2), *more])
 
 
+def score_by_hand(model: toxicity.ToxicityModel, text: str) -> float:
+    """Every term is searched for on its own, with a regular expression."""
+    spaced = " " + re.sub(r"[^\w ]+", " ", text.lower()) + " "
+
+    def occurs(term: str) -> bool:
+        stem = term.rstrip("*")
+        endings = set(re.findall(f" {re.escape(stem)}([^ ]*)", spaced))
+        return "" in endings if stem == term else len(endings) >= len(term) - len(stem)
+
+    fired = [name for name, terms in model.lexicons.items() if any(map(occurs, terms))]
+    fired += [name for name, (_, pattern) in PATTERNS.items() if pattern.search(text)]
+    terms = filter(occurs, set(model.terms).union(*model.lexicons.values()))
+    weights = map(model.classifier.weight, [*terms, *(f"voter: {name}" for name in fired)])
+    return 1 / (1 + np.exp(-model.classifier.intercept - sum(weights)))
+
+
 def test_the_label_model_finds_accuracies_and_counts_an_echo_once():
     random, size = np.random.default_rng(1), 40_000
     truth = random.random(size) < 0.2
@@ -64,7 +82,14 @@ def test_without_labels_the_classifier_learns_a_word_that_no_voter_has(spark):
     docs = documents(spark, texts)
     model = toxicity.fit_toxicity_model(docs, max_examples=300)
     assert rows(toxicity.drop_toxic(docs, model), "doc_id") == [(n,) for n in range(60, 400)]
-    assert model.classifier.weights["zhvakor"] > 0
+    assert model.classifier.weight("zhvakor") > 0
+
+    probes = [*texts[50:70], "You are such a MORON, idiots!", "SHUT UP!! I will hurt you"]
+    scores = by_id(toxicity.score_toxicity(documents(spark, probes), model), "score")
+    assert scores == pytest.approx({n: score_by_hand(model, text) for n, text in enumerate(probes)})
+    on_the_threshold = documents(spark, probes[:1])
+    assert toxicity.drop_toxic(on_the_threshold, model, scores[0]).isEmpty()
+    assert toxicity.drop_toxic(on_the_threshold, model, np.nextafter(scores[0], 2)).count() == 1
 
 
 def test_no_documents_give_no_scores_and_a_model_that_flags_nothing(spark):
@@ -86,3 +111,12 @@ def test_the_job_is_accurate_on_held_out_labels_that_it_never_reads(spark, sampl
     toxic = {row["doc_id"] for row in labels if row["toxic"]}
     flagged = {row["doc_id"] for row in labels if scored[row["doc_id"]][2]}
     assert len(toxic & flagged) >= max(0.9 * len(flagged), 0.6 * len(toxic))
+
+
+def test_with_more_labels_nine_in_ten_held_out_toxic_documents_are_found(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    scored = by_id(jobs.toxicity_scores(spark, folder).where("held_out"), "predicted")
+    labels = [row for row in read_rows(folder, "labels") if row["doc_id"] in scored]
+    toxic = {row["doc_id"] for row in labels if row["toxic"]}
+    flagged = {row["doc_id"] for row in labels if scored[row["doc_id"]]}
+    assert len(toxic & flagged) >= 0.9 * max(len(flagged), len(toxic))
