@@ -19,15 +19,12 @@ class Reliabilities:
     reliability: np.ndarray
 
     @classmethod
-    def fit(
-        cls, votes: np.ndarray, counts: np.ndarray, balance: float, ceiling: float = 0.9
-    ) -> "Reliabilities":
+    def fit(cls, votes: np.ndarray, counts: np.ndarray, balance: float) -> "Reliabilities":
         """`balance` is the chance that an item is positive before anyone has voted.
 
         Only items with several votes count, as a lone vote says nothing about its labeler. Each
-        labeler starts with eight right votes in ten to its name. Labelers that agree on the easy
-        items would come to seem infallible and then overrule all others on the hard ones, so none
-        is trusted beyond `ceiling`. Nor is any taken to mean the opposite of what it says.
+        labeler starts with eight right votes in ten to its name. One that turns out worse than
+        chance is ignored, rather than taken to mean the opposite of what it says.
         """
         weights = counts * (np.count_nonzero(votes, axis=1) > 1)
         model = cls(balance, np.full(votes.shape[1], 0.8))
@@ -35,11 +32,11 @@ class Reliabilities:
             positive = model.posterior(votes)
             right = (weights * positive) @ (votes > 0) + (weights * (1 - positive)) @ (votes < 0)
             reliability = (right + 8) / (weights @ (votes != 0) + 10)
-            model = cls(balance, np.clip(reliability, 0.5, ceiling))
+            model = cls(balance, reliability)
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
-        return sigmoid(_logit(self.balance) + votes @ _logit(self.reliability))
+        return sigmoid(_logit(self.balance) + votes @ _logit(self.reliability).clip(0))
 
 
 @dataclass(frozen=True)

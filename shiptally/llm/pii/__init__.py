@@ -9,7 +9,8 @@ the classifier adds to them.
 A null text is empty: it has no spans, and `redact` leaves it null. Base spans of different kinds
 may overlap. An added span that lies within another span is left out; of equal ones the likelier
 stays. Every row is searched on its own, whatever its `doc_id`. Other columns are ignored, and kept
-by `redact`. No rows give no rows, and a model that adds nothing.
+by `redact`. No rows give no rows, and a model that goes by the labelers' votes alone. A very long
+text is searched whole, in linear time.
 """
 
 from shiptally.llm.pii.detection import PiiModel, find_pii, fit_pii_model, redact

@@ -23,15 +23,27 @@ LONGEST_SHAPE = 10
 
 @dataclass(frozen=True)
 class PiiModel:
-    reliabilities: dict[str, float]
+    """`patterns` are the patterns of votes that the corpus has, and so the classifier has seen."""
+
+    labelers: Reliabilities
+    patterns: frozenset[tuple[int, ...]]
     classifier: LinearClassifier
 
+    @property
+    def reliabilities(self) -> dict[str, float]:
+        names = (labeler.__name__ for labeler in LABELERS)
+        return dict(zip(names, self.labelers.reliability.tolist(), strict=True))
+
+    def score(self, span: Span) -> float:
+        """The classifier's chance, or the label model's for votes that are new to it."""
+        votes, features = _describe(span)
+        if tuple(votes) in self.patterns:
+            return self.classifier.probability(features)
+        return float(self.labelers.posterior(np.array(votes)))
+
     def spans(self, text: str, threshold: float) -> list[tuple[str, int, int, bool, float]]:
         """Kind, start, end, whether it is a base span, and score; in the order of `KINDS`."""
-        scored = [
-            (candidate, self.classifier.probability(_describe(Span.of(text, candidate))[1]))
-            for candidate in candidates(text)
-        ]
+        scored = [(span, self.score(Span.of(text, span))) for span in candidates(text)]
         scored.sort(key=lambda pair: (pair[0].start, -pair[0].end, not pair[0].is_base, -pair[1]))
         found, covered = [], 0
         for candidate, score in scored:
@@ -77,8 +89,7 @@ def fit_pii_model(docs: DataFrame, *, balance: float = 0.3, max_examples: int =
     drawn = labelled.where(draw * F.col("count") < quota)
     classifier = fit_classifier(drawn.orderBy(draw * F.col("count")).limit(max_examples))
     discard(voted)
-    names = (labeler.__name__ for labeler in LABELERS)
-    return PiiModel(dict(zip(names, labelers.reliability.tolist(), strict=True)), classifier)
+    return PiiModel(labelers, frozenset(map(tuple, votes.tolist())), classifier)
 
 
 def find_pii(docs: DataFrame, model: PiiModel, *, threshold: float = 0.5) -> DataFrame:
