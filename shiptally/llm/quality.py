@@ -2,10 +2,12 @@
 
 What is normal differs: German words are long, and a forum for programmers is full of symbols. So
 each signal is sketched per language and source, and a document goes if it lies far outside the
-quartiles of its own group. The sketches merge, which lets a group with few texts borrow from its
-language or the whole corpus, and lets sketches of earlier crawls be reused. No Python runs on the
-executors.
+quartiles of its own group. What is far follows from the distance of those quartiles and from the
+text's size, as a short text strays further by chance. No cutoff is set by hand. The sketches merge,
+which lets a group with few texts borrow from its language or the whole corpus, and lets sketches of
+earlier crawls be reused. No Python runs on the executors.
 
+A very long text is measured whole.
 A null text is empty and fails the base rule. A null language or source is a group of its own. A
 value equal to a threshold passes. Repeated rows each get the same verdict, and count once in the
 sketches. Other columns are ignored, and kept by `drop_low_quality`. No rows give no rows.
@@ -17,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiptally.llm.corpus import let, or_empty, row_identity
+from shiptally.llm.corpus import let, or_empty
 from shiptally.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -31,52 +33,57 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 
 SKETCH_SIZE = 1024
+# A group's sketches are merged by this many tasks before one task merges their results.
+MERGING_TASKS = 32
 
 
 class Signal(NamedTuple):
-    """A ratio of counts. Where nearly all texts have one value, so that the quartiles coincide,
-    `least_spread` stands in for their distance."""
+    """A ratio of counts, and the count of the `units` by which it varies: repeats come by lines."""
 
     sql: str
-    least_spread: float
+    units: str = "n_words"
     low_is_bad: bool = False
 
 
 SIGNALS = {
-    "word_length": Signal("try_divide(word_chars, n_words)", 0.5, low_is_bad=True),
-    "symbols_per_word": Signal("try_divide(n_symbols, n_words)", 0.04),
-    "duplicate_line_share": Signal("try_divide(n_dup_lines, n_lines)", 0.16),
-    "repeated_word_share": Signal("try_divide(n_repeat_words, n_words)", 0.16),
-    "capital_share": Signal("try_divide(n_capitals, word_chars)", 0.08),
-    "non_letter_share": Signal("try_divide(n_non_letters, word_chars)", 0.08),
+    "word_length": Signal("try_divide(word_chars, n_words)", low_is_bad=True),
+    "symbols_per_word": Signal("try_divide(n_symbols, n_words)"),
+    "duplicate_line_share": Signal("try_divide(n_dup_lines, n_lines)", "n_lines"),
+    "repeated_word_share": Signal("try_divide(n_repeat_words, n_words)", "n_lines"),
+    "capital_share": Signal("try_divide(n_capitals, word_chars)"),
+    "non_letter_share": Signal("try_divide(n_non_letters, word_chars)"),
 }
 
 
 def judge_quality(docs: DataFrame, *, fence: float = 3.0, min_texts: int = 100) -> DataFrame:
     """One row per row of `docs` (doc_id, text, lang, source), with its counts and its verdict.
 
-    `failed_rules` names the signals that are out of bounds. See `thresholds` for the parameters.
+    `failed_rules` names the signals that are more than `fence` standard errors beyond the bounds that
+    `thresholds` gives.
     """
-    judged = _judged(docs, fence, min_texts)
+    judged = _judged(measure(docs), fence, min_texts)
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", "failed_rules")
 
 
 def drop_low_quality(docs: DataFrame, *, fence: float = 3.0, min_texts: int = 100) -> DataFrame:
-    """The rows that `judge_quality` keeps, with all their columns."""
-    rejected = _judged(docs, fence, min_texts).where("NOT kept").select("identity").distinct()
-    keyed = docs.select(F.struct("*").alias("row"), _identity().alias("identity"))
-    return keyed.join(rejected, "identity", "left_anti").select("row.*")
+    """The rows that `judge_quality` keeps, with all their columns.
+
+    Each row is written down beside its signals, so only the small table of bounds is joined to it.
+    """
+    measured = measure(docs, row=F.struct("*"))
+    return _judged(measured, fence, min_texts).where("kept").select("row.*")
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """The counts and signals of every text, in one pass without a shuffle."""
+def measure(docs: DataFrame, **also: Column) -> DataFrame:
+    """The counts and signals of every text, and `also` other columns, without a shuffle."""
     text = F.col("text")
-    carried = ["doc_id", "identity", "origin"]
+    carried = ["doc_id", "content", "origin", *also]
     split = docs.select(
         "doc_id",
-        _identity().alias("identity"),
+        F.xxhash64("text").alias("content"),
         F.struct("lang", "source").alias("origin"),
         or_empty("text").alias("text"),
+        *(column.alias(name) for name, column in also.items()),
     ).select(
         "*",
         F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
@@ -94,7 +101,7 @@ def measure(docs: DataFrame) -> DataFrame:
     }
     counted = split.select(*carried, *(n.cast("long").alias(name) for name, n in counts.items()))
     signals = (f"{signal.sql} AS {name}" for name, signal in SIGNALS.items())
-    return counted.selectExpr(*carried, *COUNTS, f"{BASE_FAILED} AS base_failed", *signals)
+    return counted.selectExpr("*", f"{BASE_FAILED} AS base_failed", *signals)
 
 
 def sketch_signals(measured: DataFrame) -> DataFrame:
@@ -102,9 +109,10 @@ def sketch_signals(measured: DataFrame) -> DataFrame:
 
     The union of such tables, say one per crawl, is a valid input of `thresholds` too.
     """
-    texts = measured.where("NOT base_failed").select("origin", "identity.content", *SIGNALS)
+    texts = measured.where("NOT base_failed").select("origin", "content", *SIGNALS).distinct()
+    parts = texts.withColumn("part", F.spark_partition_id() % MERGING_TASKS).groupBy("origin", "part")
     sketches = (F.kll_sketch_agg_double(name, SKETCH_SIZE).alias(name) for name in SIGNALS)
-    return texts.distinct().groupBy("origin").agg(F.count("*").alias("texts"), *sketches)
+    return _merged(parts.agg(F.count("*").alias("texts"), *sketches), "origin")
 
 
 def thresholds(sketches: DataFrame, fence: float, min_texts: int) -> DataFrame:
@@ -120,10 +128,7 @@ def thresholds(sketches: DataFrame, fence: float, min_texts: int) -> DataFrame:
             struct(1 AS level, origin.lang AS lang, NULL AS source),
             struct(2 AS level, NULL AS lang, NULL AS source))) AS pool""",
     )
-    merged = members.groupBy("pool").agg(
-        F.sum("texts").alias("texts"),
-        *(F.kll_merge_agg_double(name, SKETCH_SIZE).alias(name) for name in SIGNALS),
-    )
+    merged = _merged(members, "pool")
     bounds = F.struct(*(_bounds(name, fence).alias(name) for name in SIGNALS))
     usable = merged.where((F.col("texts") >= min_texts) | (F.col("pool.level") == 2))
     return (
@@ -134,14 +139,16 @@ def thresholds(sketches: DataFrame, fence: float, min_texts: int) -> DataFrame:
     )
 
 
-def _judged(docs: DataFrame, fence: float, min_texts: int) -> DataFrame:
-    measured = materialize(measure(docs))
+def _merged(sketches: DataFrame, key: str) -> DataFrame:
+    merges = (F.kll_merge_agg_double(name, SKETCH_SIZE).alias(name) for name in SIGNALS)
+    return sketches.groupBy(key).agg(F.sum("texts").alias("texts"), *merges)
+
+
+def _judged(measured: DataFrame, fence: float, min_texts: int) -> DataFrame:
+    measured = materialize(measured)
     # A sketch samples at random, so the bounds are written down: a retried task sees the same.
     limits = materialize(thresholds(sketch_signals(measured), fence, min_texts))
-    breaches = (
-        F.expr(f"IF({name} NOT BETWEEN bounds.{name}.low AND bounds.{name}.high, '{name}', NULL)")
-        for name in SIGNALS
-    )
+    breaches = (F.when(_is_out_of_bounds(name, fence), name) for name in SIGNALS)
     return (
         measured.join(limits, "origin", "left")
         .withColumn("failed_rules", F.array_compact(F.array(*breaches)))
@@ -149,16 +156,19 @@ def _judged(docs: DataFrame, fence: float, min_texts: int) -> DataFrame:
     )
 
 
-def _identity() -> Column:
-    return row_identity("text", "lang", "source")
+def _is_out_of_bounds(name: str, fence: float) -> Column:
+    """A share of n units has a standard error of at most 1 / (2 sqrt(n)). A ratio that is usually
+    above one is given that error in proportion."""
+    bounds = F.col("bounds")[name]
+    error = F.try_divide(F.greatest(bounds["median"], F.lit(1)), 2 * F.sqrt(SIGNALS[name].units))
+    return ~F.col(name).between(bounds["low"] - fence * error, bounds["high"] + fence * error)
 
 
 def _bounds(name: str, fence: float) -> Column:
-    signal = SIGNALS[name]
-    lower, upper = (F.kll_sketch_get_quantile_double(name, F.lit(rank)) for rank in (0.25, 0.75))
-    reach = fence * F.greatest(upper - lower, F.lit(signal.least_spread))
-    low = lower - reach if signal.low_is_bad else F.lit(0.0)
-    return F.struct(low.alias("low"), (upper + reach).alias("high"))
+    lower, median, upper = (F.kll_sketch_get_quantile_double(name, F.lit(n / 4)) for n in (1, 2, 3))
+    reach = fence * (upper - lower)
+    low = lower - reach if SIGNALS[name].low_is_bad else F.lit(0.0)
+    return F.struct(low.alias("low"), median.alias("median"), (upper + reach).alias("high"))
 
 
 def _repeated_words(words: Column) -> Column:

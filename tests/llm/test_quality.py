@@ -1,6 +1,9 @@
 import random
 import re
 from collections import Counter
+from math import ceil, sqrt
+
+import pytest
 
 from shiptally.llm import jobs, quality
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, frame, odd_documents, prose
@@ -49,11 +52,27 @@ def test_thresholds_follow_each_source_and_small_groups_borrow_theirs(spark):
     ]
     judged = quality.judge_quality(frame(spark, usual + probes, DOCUMENTS), min_texts=20)
     assert by_id(judged.where("NOT kept"), "failed_rules") == {
-        **dict.fromkeys([201, 202, 203], ["symbols_per_word"]),
+        **dict.fromkeys([201, 202, 203], ["symbols_per_word", "non_letter_share"]),
         204: ["capital_share"],
     }
 
 
+@pytest.mark.parametrize("fence", [0, 1])
+def test_verdicts_equal_exact_quartiles_and_no_single_cutoff_gives_them(spark, fence):
+    """The sources have the same upper quartile, so only their spreads tell them apart."""
+    stars = {"narrow": [30] * 37 + [36, 50, 90], "wide": [0, 15, 30] * 12 + [30, 36, 50, 90]}
+    listed, expected = [], {}
+    for source, counts in stars.items():
+        lower, upper = (sorted(counts)[ceil(len(counts) * rank) - 1] / 120 for rank in (0.25, 0.75))
+        for count in counts:
+            expected[len(listed)] = count / 120 > upper + fence * (upper - lower + 0.5 / sqrt(120))
+            listed.append((len(listed), prose(len(listed)).replace(" ", "* ", count), "en", source))
+    judged = quality.judge_quality(frame(spark, listed, DOCUMENTS), fence=fence, min_texts=40)
+    assert by_id(judged, "array_contains(failed_rules, 'symbols_per_word')") == expected
+    assert judged.where("kept != (size(failed_rules) = 0)").isEmpty()
+    assert (expected[38], expected[78]) == (True, not fence)
+
+
 def test_a_flood_of_copies_does_not_make_junk_normal(spark):
     texts = [prose(n) for n in range(30)] + [with_symbols(prose(0))] * 60
     assert rows(quality.drop_low_quality(documents(spark, texts)), "doc_id") == [
