@@ -7,7 +7,8 @@ ones at a dead end. Only one compatible row ends at any position, so none is vis
 
 A null text is empty and has no ids; null ids decode to no bytes. Strings that look like special
 tokens are ordinary text. Of equal pairs the leftmost merges first. Every row is encoded on its
-own, whatever its `doc_id`. Other columns are ignored, and no rows give no rows.
+own, whatever its `doc_id`. Other columns are ignored, and no rows give no rows. A very long text
+or word is encoded whole, in linear time.
 """
 
 import base64

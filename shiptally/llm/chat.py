@@ -7,7 +7,7 @@ which is nearly all text, stays exactly as it was written. No Python runs on the
 
 A null role or text is empty. Turns go by `turn`, those without one last, and ties by role, then
 text. A repeated row is a repeated turn. The rows without a `conv_id` are one conversation. Other
-columns are ignored, and no rows give no rows.
+columns are ignored, and no rows give no rows. A very long text is one turn like any other.
 """
 
 import re

@@ -12,7 +12,7 @@ readable pattern, a known action or a date is ignored; one without a list is on
 An entry is valid from its date on, and no longer at its end. On any tie `block` beats `allow`,
 and that beats `remove`. Repeated captures each get the same verdict, and repeated entries count
 once. Other columns are ignored, and kept by `drop_blocked`. No entries block nothing, and no
-captures give no rows.
+captures give no rows. A very long URL is read whole.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -49,11 +49,23 @@ def test_no_documents_give_no_pieces_and_only_the_result_is_left(spark, tmp_path
     assert len(list(tmp_path.glob("shared/*"))) == 1
 
 
-@pytest.mark.parametrize("name", ["quality_rules", "simhash_near_dedup", "packing"])
-def test_a_stage_whose_tasks_fail_midway_and_are_retried_gives_the_same_rows(spark, name):
-    stage = dict(corpus_pipeline.STAGES)[name]
-    docs = documents(spark, [prose(n % 30, 40 + n % 30) for n in range(40)])
-    assert rows(stage(spark, failing_once(docs), "")) == rows(stage(spark, docs, ""))
+# The ids that each stage gives back of the odd documents alone.
+ODD_IDS = {None, *range(len(ODD_TEXTS))}
+LEFT_OF_ODD = dict.fromkeys(["toxicity", "pii", "packing"], ODD_IDS)
+LEFT_OF_ODD |= {"quality_rules": set(), "simhash_near_dedup": ODD_IDS - {1, 2}}
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_a_stage_takes_odd_rows_and_gives_the_same_if_its_tasks_are_retried(
+    spark, tmp_path, name, stage
+):
+    frame(spark, [], LABELS).write.parquet(str(tmp_path / "labels.parquet"))
+    docs = odd_documents(spark, [prose(n % 30, 40 + n % 30) for n in range(40)])
+    result = stage(spark, docs, str(tmp_path))
+    assert rows(stage(spark, failing_once(docs.drop("dotted.name")), str(tmp_path))) == rows(
+        result.drop("dotted.name")
+    )
+    assert {doc_id for (doc_id,) in rows(result, "doc_id")} & ODD_IDS == LEFT_OF_ODD[name]
 
 
 def test_a_job_can_be_run_from_the_command_line(spark, tmp_path, monkeypatch):
