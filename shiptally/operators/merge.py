@@ -49,7 +49,7 @@ def merge_rows(
     changed = merge(old.join(keys, keys.columns, "left_semi"))
     copied = old.join(keys, keys.columns, "left_anti")
     if layout:
-        changed = layout.placed(changed, gather=layout.buckets > 1)
+        changed = layout.placed(changed)
         copied = layout.placed(copied, len(old.inputFiles()) > FILES_PER_FOLDER * len(folders))
     rows = union_all([changed, copied])
     in_order = dict.fromkeys([*held.columns, *rows.columns])

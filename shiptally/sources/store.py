@@ -244,7 +244,7 @@ class Commit:
     ) -> DataFrame:
         path = f"{self._new_folder().name}/table={table}"
         if layout:
-            placed = rows if BUCKET in rows.columns else layout.placed(rows, layout.buckets > 1)
+            placed = rows if BUCKET in rows.columns else layout.placed(rows)
             ordered = placed.sortWithinPartitions(*PARTITION, *layout.sorted_by)
             writer = parquet_writer(ordered).partitionBy(*PARTITION)
         else:

@@ -42,8 +42,13 @@ class Partitioning:
             known[BUCKET] = F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")
         return known
 
-    def placed(self, rows: DataFrame, gather: bool) -> DataFrame:
-        """Add the partition columns. To `gather` the rows costs a shuffle and gives few files."""
+    def placed(self, rows: DataFrame, gather: bool | None = None) -> DataFrame:
+        """Add the partition columns. To `gather` the rows costs a shuffle and gives few files.
+
+        By default that is spared only where there is one bucket, whose rows a merge has shuffled.
+        """
+        if gather is None:
+            gather = self.buckets > 1 or not self.key
         rows = rows.withColumns(dict.fromkeys(PARTITION, F.lit(0)) | self.known_from(rows.columns))
         return rows.hint("rebalance", *PARTITION) if gather else rows
 
