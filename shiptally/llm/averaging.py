@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shiptally.llm.workers import SLICE_BYTES, map_batches, text_slices
 
-SHARDS_PER_TASK = 16
+SHARDS_PER_TASK = 4
 # Reports travel in strips, and one task adds up a strip of at most `FAN_IN` others.
 STRIP = 1 << 15
 FAN_IN = 128
