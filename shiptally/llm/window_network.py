@@ -65,11 +65,12 @@ class WindowNetwork:
         self._layers = shape.views(self.weights)
         self._squared_gradients = shape.views(np.ones_like(self.weights))
         self._neighbours = np.delete(np.arange(-shape.reach, shape.reach + 1), shape.reach)
-        ids, radix = np.arange(shape.vocabulary), shape.radix
+        self._places = np.zeros(shape.vocabulary, np.int32)
+        ids, radix = np.arange(shape.vocabulary, dtype=np.int32), shape.radix
         # The last digit comes first, so that frequent tokens part ways at once.
         self._outputs = np.stack(
             [ids // radix**place % radix + place * radix for place in range(DIGITS)], axis=1
-        )
+        ).astype(np.int16)
         # They depend only on the lower digits, so one row for each of those is enough.
         priors = [_digit_shares(counts + 0.5, radix, place) for place in range(DIGITS)]
         self._priors = np.hstack(priors).astype(np.float32)
@@ -85,20 +86,26 @@ class WindowNetwork:
 
     def gradient(self, ids: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The gradient of minus the sum of `log_probabilities`, laid out like the weights."""
-        gradient = np.zeros_like(self.weights)
-        for layer, (rows, own) in zip(self.shape.views(gradient), self._backward(ids, positions)):
-            layer[rows] = own
-        return gradient
+        rows, by_embedding, by_dense = self._backward(ids, positions)
+        gradient = np.zeros_like(self._layers[0])
+        gradient[rows] = by_embedding
+        return np.concatenate([gradient, *by_dense], axis=None)
 
     def learn(self, ids: np.ndarray, positions: np.ndarray, rate: float) -> None:
         """One Adagrad step, which touches only the embeddings of these positions' neighbours."""
-        gradients = self._backward(ids, positions)
-        for layer, squares, (rows, own) in zip(self._layers, self._squared_gradients, gradients):
-            squares[rows] = summed = squares[rows] + own * own
-            layer[rows] -= rate * own / np.sqrt(summed)
-
-    def _backward(self, ids: np.ndarray, positions: np.ndarray) -> list[tuple]:
-        """For each layer, the rows that have a gradient, and that gradient."""
+        rows, by_embedding, by_dense = self._backward(ids, positions)
+        tables, *dense = zip(self._layers, self._squared_gradients, strict=True)
+        taken = [table.take(rows, axis=0) for table in tables]
+        for (weights, squares), gradient in zip([taken, *dense], [by_embedding, *by_dense]):
+            squares += gradient * gradient
+            gradient *= rate
+            gradient /= np.sqrt(squares)
+            weights -= gradient
+        for table, changed in zip(tables, taken, strict=True):
+            _as_items(table).put(rows, _as_items(changed))
+
+    def _backward(self, ids: np.ndarray, positions: np.ndarray) -> tuple:
+        """The embeddings that have a gradient, that gradient, and those of the other layers."""
         _, hidden_weights, _, output_weights = self._layers
         context, inputs, hidden, error, totals, chosen = self._forward(ids, positions)
         error *= np.reciprocal(totals).repeat(self.shape.radix, axis=1)
@@ -107,13 +114,8 @@ class WindowNetwork:
         hidden_error *= 1 - hidden * hidden
         by_bias = np.ones((1, len(positions)), np.float32) @ hidden_error
         dense = inputs.T @ hidden_error, by_bias, hidden.T @ error
-        input_error = hidden_weights @ hidden_error.T
-        input_error = input_error.reshape(-1, self.shape.embedding, len(positions))
-        rows, slots = np.unique(context.T.ravel(), return_inverse=True)
-        by_embedding = np.empty((len(rows), self.shape.embedding), np.float32)
-        for column in range(self.shape.embedding):
-            by_embedding[:, column] = np.bincount(slots, input_error[:, column].ravel())
-        return [(rows, by_embedding), *((slice(None), gradient) for gradient in dense)]
+        input_error = (hidden_error @ hidden_weights.T).reshape(-1, self.shape.embedding)
+        return *_summed_by_id(context.ravel(), input_error, self._places), dense
 
     def _forward(self, ids: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, ...]:
         embeddings, hidden_weights, hidden_bias, output_weights = self._layers
@@ -127,8 +129,7 @@ class WindowNetwork:
         odds *= self._priors.take(self._prior_of.take(targets), axis=0)
         # Over so short an axis, einsum is several times faster than sum.
         totals = np.einsum("pdv->pd", odds.reshape(len(positions), DIGITS, -1))
-        chosen = self._outputs.take(targets, axis=0)
-        chosen += np.arange(0, odds.size, odds.shape[1])[:, None]
+        chosen = self._outputs.take(targets, axis=0) + np.arange(0, odds.size, odds.shape[1])[:, None]
         return context, inputs, hidden, odds, totals, chosen
 
 
@@ -136,6 +137,25 @@ def in_batches(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
     return (values[start : start + size] for start in range(0, len(values), size))
 
 
+def _summed_by_id(ids: np.ndarray, values: np.ndarray, places: np.ndarray) -> tuple:
+    """The distinct ids, and the sum of the rows of `values` for each, without sorting.
+
+    Each id writes its place into the scratch table `places`, and the one that stays stands for it.
+    """
+    places[ids] = np.arange(len(ids))
+    stands = places.take(ids) == np.arange(len(ids))
+    distinct, sums = ids[stands], values.compress(stands, axis=0)
+    places[distinct] = np.arange(0, sums.size, sums.shape[1])
+    cells = places.take(ids[~stands])[:, None] + np.arange(sums.shape[1])
+    np.add.at(sums.ravel(), cells.ravel(), values.compress(~stands, axis=0).ravel())
+    return distinct, sums
+
+
+def _as_items(matrix: np.ndarray) -> np.ndarray:
+    """A view with each row as one item, which numpy moves far faster than a row."""
+    return matrix.view(f"V{matrix.strides[0]}").ravel()
+
+
 def _digit_shares(counts: np.ndarray, radix: int, place: int) -> np.ndarray:
     """For all ids without their last digit, how the one at `place` is spread given the lower."""
     lower = radix**place
