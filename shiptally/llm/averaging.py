@@ -1,7 +1,8 @@
 """Training a copy of a model on each shard of a corpus, and adding up what the copies report.
 
-A row's shard follows from its own content, a shard's rows are sorted, and reports are whole numbers,
-whose sum is the same in any order. So the result does not depend on files, partitions or cores.
+A row's shard follows from its own content, a shard's rows are sorted, and reports are whole
+numbers, whose sum is the same in any order. So the result does not depend on files, partitions or
+cores.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -37,7 +38,9 @@ def sum_over_shards(texts: DataFrame, shards: int, report: Report) -> np.ndarray
             own = report(shard, _in_lists(text for _, text in rows))
             total = own if total is None else np.add(total, own, out=total)
         if total is not None:
-            strips = [total[start : start + STRIP].tobytes() for start in range(0, len(total), STRIP)]
+            strips = [
+                total[start : start + STRIP].tobytes() for start in range(0, len(total), STRIP)
+            ]
             yield [TaskContext.get().partitionId()] * len(strips), range(len(strips)), strips
 
     cores = texts.sparkSession.sparkContext.defaultParallelism

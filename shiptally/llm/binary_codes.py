@@ -55,7 +55,7 @@ class Quantizer:
 
 
 class Spread(NamedTuple):
-    """How unit vectors lie: the length of their `mean`, and the `closest` cosine with it to plan for."""
+    """The length of the `mean` of unit vectors, and the `closest` cosine with it to plan for."""
 
     vectors: int
     dimensions: int
@@ -63,7 +63,7 @@ class Spread(NamedTuple):
     closest: float
 
     def near_differs(self, shift: float, threshold: float) -> float:
-        """The chance that a bit differs at the threshold, for a centre at `shift` along the mean."""
+        """The chance that a bit differs at the threshold, for a centre `shift` along the mean."""
         shortest = np.clip(1 - 2 * shift * self.closest + shift**2, 1e-9, 1)
         chance = np.arccos(max(-1, 1 - (1 - threshold) / shortest)) / np.pi
         # The share of differing bits itself varies from pair to pair.
@@ -97,7 +97,9 @@ class Bands:
         self.count = int(count(self.shift, width))
         random, planes = np.random.default_rng(seed), Quantizer(spread.dimensions, seed).planes()
         overlaps = (planes @ planes.T) ** 2
-        self._positions = np.stack([_unlike_bits(overlaps, width, random) for _ in range(self.count)])
+        self._positions = np.stack(
+            [_unlike_bits(overlaps, width, random) for _ in range(self.count)]
+        )
 
     def buckets(self, signs: np.ndarray) -> np.ndarray:
         """Each vector's bucket in each band (vectors x bands)."""

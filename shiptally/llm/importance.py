@@ -109,7 +109,9 @@ def bucket_counts(corpus: DataFrame, ngrams: HashedNgrams) -> Counter:
                 ngrams.count_into(counts, text)
         yield list(counts), list(counts.values())
 
-    by_task = map_batches(corpus.select(or_empty("text").alias("text")), count, "bucket int, n long")
+    by_task = map_batches(
+        corpus.select(or_empty("text").alias("text")), count, "bucket int, n long"
+    )
     return Counter(dict(by_task.groupBy("bucket").sum("n").collect()))
 
 

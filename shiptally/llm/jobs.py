@@ -131,7 +131,9 @@ def archived_pages(
 
 def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each word of the documents with the far more frequent spelling that it is a variant of."""
-    return variants_among(spelling.words_of(read_table(spark, sf_dir, "documents"), SHORTEST_VARIANT))
+    return variants_among(
+        spelling.words_of(read_table(spark, sf_dir, "documents"), SHORTEST_VARIANT)
+    )
 
 
 def variants_among(occurrences: DataFrame) -> DataFrame:

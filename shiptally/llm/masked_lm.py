@@ -2,22 +2,22 @@
 
 Every token is hidden in turn and predicted from its neighbours on both sides, and a document's
 score is the sum of those log-probabilities. Per word, garbled or foreign text is far less likely
-than the corpus's usual text, and boilerplate far more. The network is trained on every token of
-the corpus: a copy learns from each shard, and the copies are averaged between rounds. Shards follow
-from the rows alone, so the model is the same on any cluster. Only the averaged weights are collected.
+than the corpus's usual text, and boilerplate far more. The network is trained on every token of the
+corpus: a copy learns from each shard, and the copies are averaged between rounds. Shards follow
+from the rows alone, so the model is the same on any cluster. Only the averaged weights are
+collected.
 
 A token is a run of letters, digits and non-ASCII characters, or one other character that is not
 white space. A frequent one has an id of its own, and all others are hashed to the remaining ids, so
 the network reads and predicts every token. Among the tokens of one id, it is chosen by its count in
-the lexicon, a table of all the corpus's tokens. Each count is lowered by one, so that a hidden token
-does not vouch for itself. What that frees is shared out by spelling, each byte given the one before.
-So an unseen token has a probability too, and nonsense costs more than a rare word.
-
-A very long text is learned from and scored whole.
-A null text is empty. A text without tokens has the log-likelihood 0 and no perplexity. Tokens of
-equal frequency enter the vocabulary in alphabetical order. Every row is learned from and scored,
-whatever its `doc_id`, and equal texts score alike. Other columns are ignored, and no rows give no
-rows.
+the lexicon, a table of all the corpus's tokens. Each count is lowered by one, so that a hidden
+token does not vouch for itself. What that frees is shared out by spelling, each byte given the one
+before. So an unseen token has a probability too, and nonsense costs more than a rare word.
+
+A very long text is learned from and scored whole. A null text is empty. A text without tokens has
+the log-likelihood 0 and no perplexity. Tokens of equal frequency enter the vocabulary in
+alphabetical order. Every row is learned from and scored, whatever its `doc_id`, and equal texts
+score alike. Other columns are ignored, and no rows give no rows.
 """
 
 import string
@@ -88,7 +88,9 @@ class Predictor:
         own, is_rare = np.arange(len(tokens)) + margins, places.is_null()
         ids[own] = pc.add(places, FIRST_WORD).fill_null(OUTSIDE)
         rare, hashed = tokens.filter(is_rare), hashed_ids(self.shape)
-        checksums = np.fromiter(map(crc32, rare.to_numpy(zero_copy_only=False)), np.int64, len(rare))
+        checksums = np.fromiter(
+            map(crc32, rare.to_numpy(zero_copy_only=False)), np.int64, len(rare)
+        )
         ids[own[is_rare.to_numpy(zero_copy_only=False)]] = hashed.start + checksums % len(hashed)
         return ids, lengths, rare
 

@@ -7,10 +7,10 @@ text's size, as a short text strays further by chance. No cutoff is set by hand.
 which lets a group with few texts borrow from its language or the whole corpus, and lets sketches of
 earlier crawls be reused. No Python runs on the executors.
 
-A very long text is measured whole.
-A null text is empty and fails the base rule. A null language or source is a group of its own. A
-value equal to a threshold passes. Repeated rows each get the same verdict, and count once in the
-sketches. Other columns are ignored, and kept by `drop_low_quality`. No rows give no rows.
+A very long text is measured whole. A null text is empty and fails the base rule. A null language or
+source is a group of its own. A value equal to a threshold passes. Repeated rows each get the same
+verdict, and count once in the sketches. Other columns are ignored, and kept by `drop_low_quality`.
+No rows give no rows.
 """
 
 from collections.abc import Callable
@@ -58,8 +58,8 @@ SIGNALS = {
 def judge_quality(docs: DataFrame, *, fence: float = 3.0, min_texts: int = 100) -> DataFrame:
     """One row per row of `docs` (doc_id, text, lang, source), with its counts and its verdict.
 
-    `failed_rules` names the signals that are more than `fence` standard errors beyond the bounds that
-    `thresholds` gives.
+    `failed_rules` names the signals that are more than `fence` standard errors beyond the bounds
+    that `thresholds` gives.
     """
     judged = _judged(measure(docs), fence, min_texts)
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", "failed_rules")
@@ -110,7 +110,9 @@ def sketch_signals(measured: DataFrame) -> DataFrame:
     The union of such tables, say one per crawl, is a valid input of `thresholds` too.
     """
     texts = measured.where("NOT base_failed").select("origin", "content", *SIGNALS).distinct()
-    parts = texts.withColumn("part", F.spark_partition_id() % MERGING_TASKS).groupBy("origin", "part")
+    parts = texts.withColumn(
+        "part", F.spark_partition_id() % MERGING_TASKS
+    ).groupBy("origin", "part")
     sketches = (F.kll_sketch_agg_double(name, SKETCH_SIZE).alias(name) for name in SIGNALS)
     return _merged(parts.agg(F.count("*").alias("texts"), *sketches), "origin")
 

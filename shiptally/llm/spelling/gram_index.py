@@ -145,7 +145,9 @@ def _count_grams(words: list[str], length: int, shorter: GramDictionary | None)
             if shorter is None:
                 counts.update([(word_class, gram) for gram in grams])
             elif known := shorter.frequent.get(word_class):
-                counts.update([(word_class, g) for g in grams if g[1:] in known and g[:-1] in known])
+                counts.update(
+                    [(word_class, g) for g in grams if g[1:] in known and g[:-1] in known]
+                )
     return counts
 
 

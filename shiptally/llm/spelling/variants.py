@@ -26,7 +26,7 @@ def words_of(docs: DataFrame, min_length: int = 1) -> DataFrame:
 
 
 def count_words(occurrences: DataFrame, min_length: int, min_count: int) -> DataFrame:
-    """Each `word` of at least `min_length` code points and `min_count` rows, with that count `n`."""
+    """Each `word` of at least `min_length` code points and `min_count` rows, with its count `n`."""
     # As an aggregate, the length is taken once per word rather than filtered for on every row.
     counts = occurrences.groupBy("word").agg(F.count("*").alias("n"))
     return counts.where(F.when(F.length("word") >= min_length, F.col("n")) >= min_count)

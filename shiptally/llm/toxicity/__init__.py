@@ -6,12 +6,11 @@ and turns the votes into probabilities. A linear classifier is trained on those,
 own choosing, so it also catches what no voter names. Labels are optional; where there are some,
 they supply further lexicons, in any language, and anchor the generative model.
 
-A score depends on the text alone, which is scanned whole in one pass however long it is.
-A null text is empty, and scores like any text without a hit. A
-score equal to the threshold is toxic. Null labels are ignored, and of conflicting ones toxic wins.
-Repeated rows each get the same score, and a row without a `doc_id` is scored but is no example for
-the classifier. Other columns are ignored, and kept by `drop_toxic`. No rows give no rows, and a
-model that takes nothing for toxic.
+A score depends on the text alone, which is scanned whole in one pass however long it is. A null
+text is empty, and scores like any text without a hit. A score equal to the threshold is toxic. Null
+labels are ignored, and of conflicting ones toxic wins. Repeated rows each get the same score, and a
+row without a `doc_id` is scored but is no example for the classifier. Other columns are ignored,
+and kept by `drop_toxic`. No rows give no rows, and a model that takes nothing for toxic.
 """
 
 from shiptally.llm.toxicity.scoring import (

@@ -19,7 +19,8 @@ def telling_terms(examples: DataFrame) -> list[str]:
     """The terms that mark the toxic ones among rows of `text` and `positive`, a label or chance.
 
     A term must occur mostly in toxic texts, and too often for luck. All such terms are kept, so
-    only the examples bound their number. Near copies count as one text, or all their words would tell.
+    only the examples bound their number. Near copies count as one text, or all their words would
+    tell.
     """
 
     def describe(texts):

@@ -114,7 +114,8 @@ def read_archives(archives: DataFrame, *, split_bytes: int = 32 << 20) -> DataFr
 
     bytes_per_task = max(split_bytes, WINDOW_BYTES)
     tasks = archives.agg(F.sum(F.ceil(F.col("size") / bytes_per_task))).first()[0]
-    return map_batches(splits.repartitionByRange(tasks or 1, "path", "start"), read, _READ).selectExpr(
+    dealt = splits.repartitionByRange(tasks or 1, "path", "start")
+    return map_batches(dealt, read, _READ).selectExpr(
         "path",
         "offset",
         "length",
@@ -135,7 +136,9 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """
     is_revisit = F.col("record_type") == "revisit"
     revisits, others = records.where(is_revisit), records.where(~is_revisit)
-    named = others.select(F.col("record_id").alias("refers_to"), F.struct(*columns).alias("original"))
+    named = others.select(
+        F.col("record_id").alias("refers_to"), F.struct(*columns).alias("original")
+    )
     originals = having_keys_of(named, revisits, "refers_to").groupBy("refers_to")
     originals = splittable(originals.agg(F.min("original").alias("original")))
     return union_all([others, revisits.join(originals, "refers_to", "left")])

@@ -30,7 +30,9 @@ class Record(NamedTuple):
         """The record that is exactly these bytes, if there is one."""
         head, _, rest = data.partition(BLANK_LINE)
         unfolded = head.replace(LINE_END + b" ", b" ").replace(LINE_END + b"\t", b" ")
-        lines = (line.partition(":") for line in unfolded.decode(errors="replace").split("\r\n")[1:])
+        lines = (
+            line.partition(":") for line in unfolded.decode(errors="replace").split("\r\n")[1:]
+        )
         fields = {name.lower(): value.strip(" \t") for name, _, value in lines}
         block, length = rest[: -len(BLANK_LINE)], fields.get("content-length", "")
         is_whole = rest.endswith(BLANK_LINE) and length.isdecimal() and int(length) == len(block)

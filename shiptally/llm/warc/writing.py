@@ -22,7 +22,9 @@ from shiptally.sources.files import Folder
 from shiptally.sources.scratch import materialize, temporary_steps
 
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 GZIP = 16 + zlib.MAX_WBITS
 ROWS_AT_ONCE = 64
 

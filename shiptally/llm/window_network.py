@@ -129,7 +129,8 @@ class WindowNetwork:
         odds *= self._priors.take(self._prior_of.take(targets), axis=0)
         # Over so short an axis, einsum is several times faster than sum.
         totals = np.einsum("pdv->pd", odds.reshape(len(positions), DIGITS, -1))
-        chosen = self._outputs.take(targets, axis=0) + np.arange(0, odds.size, odds.shape[1])[:, None]
+        row_starts = np.arange(0, odds.size, odds.shape[1])[:, None]
+        chosen = self._outputs.take(targets, axis=0) + row_starts
         return context, inputs, hidden, odds, totals, chosen
 
 

@@ -48,10 +48,14 @@ def brute_force(docs: list[tuple], targets: list[str], ngrams: HashedNgrams) ->
         digest = hashlib.sha256(f"7:{'' if doc_id is None else doc_id}".encode()).hexdigest()
         noise = math.floor(-1000 * math.log(-math.log((int(digest[:8], 16) + 0.5) / 2**32)))
         gains = list(map(gain, buckets_of(text, ngrams)))
-        scored.append((len(words_of(text)) >= 2, (doc_id, len(gains), sum(gains), sum(gains) + noise)))
+        scored.append(
+            (len(words_of(text)) >= 2, (doc_id, len(gains), sum(gains), sum(gains) + noise))
+        )
     scored.sort(key=lambda item: (not item[0], -item[1][3], item[1][0] or 0))
     drawn = sum(takes_part for takes_part, _ in scored) // 2
-    return Counter((*row, rank if rank <= drawn else None) for rank, (_, row) in enumerate(scored, 1))
+    return Counter(
+        (*row, rank if rank <= drawn else None) for rank, (_, row) in enumerate(scored, 1)
+    )
 
 
 @given(st.text("aB9 _\n\x85\xa0éÉ日", max_size=60), st.integers(1, 4), st.integers(1, 9))
