@@ -1,9 +1,10 @@
 """What the nodes of one tile of a graph reach: a task's share of the work of `reachability.reach`.
 
-Strongly connected components tell which nodes lie on a cycle, and order the nodes so that each comes
-after those it leads to. A node with one way out that is on no cycle then takes its figures from the
-next, and a ring without exits has them by its size. From all other nodes a breadth-first search runs,
-for 64 of them in each machine word (Then et al., 2014). No pair of nodes is ever listed.
+Strongly connected components tell which nodes lie on a cycle, and order the nodes so that each
+comes after those it leads to. A node with one way out that is on no cycle then takes its figures
+from the next, and a ring without exits has them by its size. From all other nodes a breadth-first
+search runs, for 64 of them in each machine word (Then et al., 2014). No pair of nodes is ever
+listed.
 """
 
 import sys
@@ -58,10 +59,12 @@ def reach_in_tile(edges: pa.Table, share: int, shares: int) -> pa.Table:
     owner[searched] = np.arange(len(searched)) // WORD % shares
     own, at_once = searched[owner[searched] == share], WORD * max(1, WORDS_AT_ONCE // len(edges))
     for start in range(0, len(own), at_once):
-        figures[own[start : start + at_once]] = _search(graph, own[start : start + at_once], flagged)
+        block = own[start : start + at_once]
+        figures[block] = _search(graph, block, flagged)
     for node in order[leads_on[order]]:
         following = graph.targets[graph.starts[node]]
-        figures[node], owner[node] = figures[following] + (1, flagged[following], 1), owner[following]
+        figures[node] = figures[following] + (1, flagged[following], 1)
+        owner[node] = owner[following]
 
     shown = np.flatnonzero((degrees > 0) & (owner == share))
     columns = [nodes.take(shown), *figures[shown].T, cyclic[shown]]

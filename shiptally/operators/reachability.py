@@ -1,9 +1,9 @@
 """What each node of a directed graph reaches, over paths of any length and through cycles.
 
-No path leaves a connected component, so components are searched side by side, with bitsets of sources
-instead of a row per pair. Small ones share a tile, and the sources of a large one are dealt out to
-several tasks. A component with too many edges for a task is searched by joins instead, with the same
-result.
+No path leaves a connected component, so components are searched side by side, with bitsets of
+sources instead of a row per pair. Small ones share a tile, and the sources of a large one are dealt
+out to several tasks. A component with too many edges for a task is searched by joins instead, with
+the same result.
 """
 
 from pyspark.sql import DataFrame

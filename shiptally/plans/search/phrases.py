@@ -2,8 +2,8 @@
 
 `commit_postings` has a row per commit and term with all its positions. It is partitioned like the
 commits and sorted by term within each file. So a change touches only the partitions of the changed
-commits, and a search skips all but the pages of its terms. `indexed_commits` remembers which version
-of each commit the index holds.
+commits, and a search skips all but the pages of its terms. `indexed_commits` remembers which
+version of each commit the index holds.
 """
 
 from collections.abc import Sequence
@@ -46,9 +46,9 @@ def refresh_index(store: Store) -> int:
         with store.commit() as commit:
             commit.replace(COMMITS, store[COMMITS])
     versions = _versions(store.read(COMMITS))
-    differing = row_differences(store.read_like(INDEXED, versions), versions).select("id").distinct()
+    differing = row_differences(store.read_like(INDEXED, versions), versions).select("id")
     with temporary_steps(), store.commit() as commit:
-        ids, seen = materialize_measuring(differing, changed=F.count("*"))
+        ids, seen = materialize_measuring(differing.distinct(), changed=F.count("*"))
         if seen["changed"] or not store.has_written(INDEXED):
             commits = store.table(COMMITS).rows_with(ids)
             by_term = replace(BY_ORIGIN_AND_ID, sorted_by=["term"])

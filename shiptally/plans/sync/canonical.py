@@ -41,9 +41,12 @@ REVIEWS = StreamKind(
 VERSIONS = StreamKind(
     "canonical__project_versions",
     Mode.OVERWRITE,
-    strings("id", "source_name", "uid", "name", "description") | _times("started_at", "released_at"),
+    strings("id", "source_name", "uid", "name", "description")
+    | _times("started_at", "released_at"),
+)
+BOARDS = StreamKind(
+    "canonical__boards", Mode.OVERWRITE, strings("id", "source_name", "uid", "name")
 )
-BOARDS = StreamKind("canonical__boards", Mode.OVERWRITE, strings("id", "source_name", "uid", "name"))
 ISSUES = newest_by_id(
     "canonical__issues",
     strings("id", "source_name", "uid", "name", "status.category", "status.detail")
@@ -113,7 +116,9 @@ RELEASES_AND_BOARDS = (
     _conversion(VERSIONS, "tms_Release", _BY_ID, **_SOURCED),
     _conversion(BOARDS, "tms_TaskBoard", _BY_ID, **_SOURCED),
     _tasks(),
-    _conversion(BOARD_ISSUES, "tms_TaskBoardRelationship", {"task_id": "id", "board_id": "board_id"}),
+    _conversion(
+        BOARD_ISSUES, "tms_TaskBoardRelationship", {"task_id": "id", "board_id": "board_id"}
+    ),
 )
 DEPLOYMENTS_AND_STEPS = (
     _conversion(

@@ -82,7 +82,9 @@ class Conversion:
 
     @property
     def models(self) -> set[str]:
-        return {write.model for part in (self.record, *self.lists.values()) for write in part.writes}
+        return {
+            write.model for part in (self.record, *self.lists.values()) for write in part.writes
+        }
 
 
 class Resolved(NamedTuple):
@@ -161,7 +163,7 @@ def _is_due(store: Store, conversion: Conversion) -> bool:
 
 
 def _revise(commit: Commit, conversion: Conversion) -> tuple[DataFrame | None, DataFrame | None]:
-    """Update the resolved records; return any of the changed units, as they were and as they are."""
+    """Update the resolved records; return those of the changed units before and after."""
     store = commit.store
     if not store.has_written(conversion.table):
         return None, _resolve_all(commit, conversion)

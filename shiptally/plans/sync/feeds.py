@@ -19,7 +19,9 @@ from shiptally.sources import Store
 from shiptally.sources.layout import DEFAULT_AS_OF
 
 
-def feed_pull_requests(store: Store, lines: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def feed_pull_requests(
+    store: Store, lines: DataFrame, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Sync pull requests and reviews, and publish the cards of the pull request dashboard.
 
     Returns each request with its reviews in order. It `is_stub` if only reviews name it.

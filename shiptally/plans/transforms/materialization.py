@@ -74,5 +74,7 @@ def replace_rows(commit: Commit, target: str, ids: DataFrame, rows: DataFrame) -
     if commit.store.has_columns(target, dict(rows.dtypes)):
         merge_rows(commit, target, ids.select("id"), lambda _: rows)
     else:
-        others = [commit.store.read(target).join(ids, "id", "anti")] if target in commit.store else []
+        others = [
+            commit.store.read(target).join(ids, "id", "anti")
+        ] if target in commit.store else []
         commit.replace(target, flatten(union_all([rows, *others]), MODELS[target]))

@@ -192,7 +192,9 @@ class Commit:
     def create(self, table: str, like: DataFrame, partitioning: Partitioning | None = None) -> None:
         """Start a table without rows, unless it exists. No Spark job is run."""
         if not self._entry(table):
-            self._enter(table, dict(like.dtypes), [], partitioning or self._table(table).partitioning)
+            self._enter(
+                table, dict(like.dtypes), [], partitioning or self._table(table).partitioning
+            )
 
     def append_split(
         self, rows: DataFrame, schemas: dict[str, dict[str, str]]
@@ -211,7 +213,8 @@ class Commit:
                 own = F.when(F.col("table") == table, layout.known_from(rows.columns)[BUCKET])
                 rows = rows.withColumn(BUCKET, own.otherwise(F.col(BUCKET)))
         folder = self._new_folder()
-        parquet_writer(rows).partitionBy("table", *(PARTITION if usual else ())).parquet(folder.path)
+        levels = ["table", *PARTITION] if usual else ["table"]
+        parquet_writer(rows).partitionBy(*levels).parquet(folder.path)
         added = {}
         for table, columns in schemas.items():
             part = f"table={table}"

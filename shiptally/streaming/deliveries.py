@@ -21,8 +21,8 @@ from shiptally.sources.layout import FEEDS
 TICKET = "feed string, file string, modified long, first long, last long"
 EARLIEST, LATEST = -(2**63), 2**63 - 1
 
-_FILE = """concat_ws(' ',
-    _metadata.file_path, _metadata.file_size, unix_micros(_metadata.file_modification_time)) AS file"""
+_FILE = """concat_ws(' ', _metadata.file_path, _metadata.file_size,
+    unix_micros(_metadata.file_modification_time)) AS file"""
 
 
 @contextmanager
@@ -50,7 +50,9 @@ def delivered(
         folder.create(f"_done-{issued:012d}", "")
 
 
-def _new_tickets(export: Export, feed: str, earlier: Folder | None, batches: int) -> list[list[dict]]:
+def _new_tickets(
+    export: Export, feed: str, earlier: Folder | None, batches: int
+) -> list[list[dict]]:
     """The lines of each batch's ticket, one per file that no earlier ticket names."""
     spark = export.spark
     listed = spark.read.format("binaryFile").load(export.path(feed))

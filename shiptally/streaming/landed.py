@@ -1,9 +1,9 @@
 """Syncing the text files that connectors print, as they land in a folder.
 
 A run's files lie in `origin=<connection>/run_started_at=<ISO time>/`, with special characters
-percent-escaped as Spark's `partitionBy` writes them. A file that lies elsewhere is a run of its own,
-dated by when it was written. Files are read where they lie, and the order in which they land changes
-nothing, as a late run is put in its place.
+percent-escaped as Spark's `partitionBy` writes them. A file that lies elsewhere is a run of its
+own, dated by when it was written. Files are read where they lie, and the order in which they land
+changes nothing, as a late run is put in its place.
 """
 
 from collections.abc import Sequence
@@ -59,11 +59,17 @@ def numbered(lines: DataFrame) -> DataFrame:
     splits before. No line is sorted, and a large file stays spread over many tasks.
     """
     read = lines.withColumn("place", F.monotonically_increasing_id())
-    sizes = read.groupBy("file", "split").agg(F.count("*").alias("n"), F.min("place").alias("start"))
+    sizes = read.groupBy("file", "split").agg(
+        F.count("*").alias("n"), F.min("place").alias("start")
+    )
     before = F.sum("n").over(Window.partitionBy("file").orderBy("split")) - F.col("n")
-    shifts = materialize(sizes.select("file", "split", (before - F.col("start") + 1).alias("shift")))
+    shifts = materialize(
+        sizes.select("file", "split", (before - F.col("start") + 1).alias("shift"))
+    )
     line_id = "struct(run_started_at, origin, file, place + shift AS line_number) AS line_id"
-    return read.join(shifts, ["file", "split"]).selectExpr(line_id, "origin", "run_started_at", "line")
+    return read.join(shifts, ["file", "split"]).selectExpr(
+        line_id, "origin", "run_started_at", "line"
+    )
 
 
 def _load_batch(commit: Commit, lines: DataFrame, kinds: Sequence[StreamKind]) -> None:

@@ -136,4 +136,6 @@ def _report(commit: Commit, batch: DataFrame, allowed: int) -> None:
     passed = batch.where("finding = 'out_of_order'").selectExpr("move_id AS post_id", "finding")
     new = unseen(commit.store, JOURNAL, posts, "post_id").join(passed.distinct(), "post_id", "left")
     judged = judge_posts(new).withColumn("verdict", F.coalesce("finding", "verdict"))
-    write_journal(commit, JOURNAL, judged.drop("finding", "texts", "variants"), ["body", "at_fault"])
+    write_journal(
+        commit, JOURNAL, judged.drop("finding", "texts", "variants"), ["body", "at_fault"]
+    )

@@ -53,7 +53,7 @@ def start(job: StreamJob, store_dir: str, *streams: DataFrame, **trigger) -> Str
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with temporary_steps():
-            # State advances only if a batch is computed, and once, even if the store has it already.
+            # State advances as a batch is computed, so that is done once even for a replayed one.
             if job.keeps_state:
                 batch = materialize(batch, read_with=streams[0].sparkSession)
             apply_once(Store(batch.sparkSession, store_dir), job, batch, batch_id)

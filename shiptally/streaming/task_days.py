@@ -1,8 +1,8 @@
 """Daily counts of created and completed tasks, published once when the day closes.
 
 A *report* says that a task was created, or completed, on a day. Reports that come in time wait in
-Spark's state, in an event-time window for their day. The watermark follows the arrival of all posts,
-and when it passes a day's deadline, the window closes and the day's row is appended.
+Spark's state, in an event-time window for their day. The watermark follows the arrival of all
+posts, and when it passes a day's deadline, the window closes and the day's row is appended.
 
 Spark would drop what comes after that. So every report is also kept in a side table until a
 published row counts it, and the published rows and the side table always add up to the whole.
@@ -91,7 +91,9 @@ def _publish(commit: Commit, batch: DataFrame) -> None:
     counted = commit.store.table_like(COUNTED, closing).rows_with(new.select(REPORT))
 
     def still_uncounted(*held: DataFrame) -> DataFrame:
-        first = union_all([new, *held]).groupBy(REPORT).agg(F.min("received_at").alias("received_at"))
+        first = union_all([new, *held]).groupBy(REPORT).agg(
+            F.min("received_at").alias("received_at")
+        )
         return first.join(union_all([counted, closing]), REPORT, "left_anti")
 
     concerned = union_all([closing, new.select(REPORT)])

@@ -26,7 +26,8 @@ def test_lines_that_land_in_any_order_give_the_models_of_one_call(
 ):
     sent = read_rows(sample, feed)
     random.Random(0).shuffle(sent)
-    lines = Export(spark, export(**{feed: [r | {"line_id": n} for n, r in enumerate(sent)]})).table(feed)
+    renumbered = [row | {"line_id": number} for number, row in enumerate(sent)]
+    lines = Export(spark, export(**{feed: renumbered})).table(feed)
     pieces, once = (Store(spark, str(tmp_path / name)) for name in "ab")
     for store in (pieces, once):
         code_host.declare_owners(store, Export(spark, sample))
@@ -47,11 +48,15 @@ def test_lines_that_land_in_any_order_give_the_models_of_one_call(
 def test_a_new_line_converts_only_the_records_that_depend_on_it(spark, export, store_dir):
     def issue(line_id: int, run: int, number: int, status: str) -> dict:
         fields = {"status": status, "project": "P", "updated": june(run)}
-        return line(line_id, run, "c__Jira__issues", id=str(number), key=f"K{number}", fields=fields)
+        return line(
+            line_id, run, "c__Jira__issues", id=str(number), key=f"K{number}", fields=fields
+        )
 
     def statuses(first_id: int, run: int, review: str) -> list[dict]:
         named = enumerate([("Open", "Todo"), ("Review", review)], first_id)
-        return [line(n, run, "c__Jira__workflow_statuses", name=s, category=c) for n, (s, c) in named]
+        return [
+            line(n, run, "c__Jira__workflow_statuses", name=s, category=c) for n, (s, c) in named
+        ]
 
     lines = [issue(n, 1, n, "Review" if n < 3 else "Open") for n in range(50)]
     store = Store(spark, store_dir)
@@ -78,13 +83,22 @@ def test_declared_owners_stay_in_force_and_can_move_a_repository(spark, export,
     stream = "c__git__repositories"
 
     def repository(line_id: int, record: int, name: str) -> dict:
-        return line(line_id, line_id, stream, id=record, fields={"name": name, "dateModified": line_id})
+        return line(
+            line_id, line_id, stream, id=record, fields={"name": name, "dateModified": line_id}
+        )
 
     def owner(record: int, organization: str) -> dict:
-        return {"record_id": record, "stream": stream, "organization": organization, "repository": "api"}
+        return {
+            "record_id": record,
+            "stream": stream,
+            "organization": organization,
+            "repository": "api",
+        }
 
     def repositories() -> list[tuple]:
-        return rows(Store(spark, store_dir)["vcs_Repository"], "id", "organization_id", "name", "origin")
+        return rows(
+            Store(spark, store_dir)["vcs_Repository"], "id", "organization_id", "name", "origin"
+        )
 
     lines = [repository(1, 1, "The API"), repository(2, 2, "Web")]
     lines.append(line(3, 1, "c__git__branches", repository="acme/api", name="main"))
@@ -92,7 +106,10 @@ def test_declared_owners_stay_in_force_and_can_move_a_repository(spark, export,
     sync.sync_owned_repositories(spark, first, store_dir)
     lines.append(repository(4, 1, "Renamed"))
     sync.sync_convert_all_sources(spark, export(sync_lines=lines), store_dir)
-    assert repositories() == [("git|acme|api", "git|acme", "Renamed", "c"), ("|git:2", None, "Web", "c")]
+    assert repositories() == [
+        ("git|acme|api", "git|acme", "Renamed", "c"),
+        ("|git:2", None, "Web", "c"),
+    ]
     assert rows(Store(spark, store_dir).read("unplaced_repositories"), "record_id") == [(2,)]
 
     moved = export(sync_lines=lines, sync_repository_owners=[owner(1, "new"), owner(2, "new")])
@@ -105,7 +122,9 @@ def test_declared_owners_stay_in_force_and_can_move_a_repository(spark, export,
     ]
 
 
-def test_a_review_waits_in_a_stub_until_its_pull_request_fills_the_dashboard(spark, export, store_dir):
+def test_a_review_waits_in_a_stub_until_its_pull_request_fills_the_dashboard(
+    spark, export, store_dir
+):
     review = {"pull_request_id": "p", "uid": "1", "reviewer_id": "kim", "submitted_at": june(2)}
     request = {"id": "p", "author_id": "lee", "state": enum("Merged"), "updated_at": june(3)}
     times = {"created_at": june(1), "merged_at": june(3)}
@@ -125,7 +144,9 @@ def test_a_review_waits_in_a_stub_until_its_pull_request_fills_the_dashboard(spa
     assert rows(store.read("pull_requests.cycle_time"), "cycle_text") == [("2 days",)]
 
 
-def test_a_refresh_resumes_follows_changes_and_takes_up_a_connection_later(spark, export, store_dir):
+def test_a_refresh_resumes_follows_changes_and_takes_up_a_connection_later(
+    spark, export, store_dir
+):
     def issue(line_id: int, run: int, issuetype: str) -> dict:
         fields = {"issuetype": issuetype, "created": june(5), "updated": june(run)}
         return line(line_id, run, "a__x__issues", id="1", key="I-1", fields=fields)

@@ -16,7 +16,12 @@ def test_rows_are_held_until_the_batch_that_completes_them(spark, export, store_
         return {name: depth or admitted_at.day for name, depth, admitted_at in named}
 
     def task(name: str, parent: str | None, day: int, **references: str) -> dict:
-        return {"id": name, "parent_id": parent, "refreshed_at": at(f"2025-06-0{day}"), **references}
+        return {
+            "id": name,
+            "parent_id": parent,
+            "refreshed_at": at(f"2025-06-0{day}"),
+            **references,
+        }
 
     chain = [task(f"c{n}", f"c{n - 1}" if n else "ring1", 1) for n in range(5)]
     first = [*chain, task("ring1", "ring2", 2), task("self", "self", 3), task("blank", "", 1)]
@@ -25,7 +30,8 @@ def test_rows_are_held_until_the_batch_that_completes_them(spark, export, store_
     settled = {"self": 3, "blank": 1}
     assert verdicts == held | settled
     store = Store(spark, store_dir)
-    assert rows(store["tms_Task"], "id") == [("self",)] and orphan_references(spark, store).isEmpty()
+    assert rows(store["tms_Task"], "id") == [("self",)]
+    assert orphan_references(spark, store).isEmpty()
     waits = rows(store.read(HELD).where("row.id = 'c0'"), "waits_for.id", "waits_through")
     assert waits == [("ring2", "from_id"), ("ring2", "parent_id")]
 

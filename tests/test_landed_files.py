@@ -6,7 +6,11 @@ from shiptally.sources import Commit, Store
 from shiptally.streaming import sync_landed_files
 from tests.support import at, line, rows, stopped_at
 
-FIELDS = {"id": Field("id", "bigint"), "version": Field("version"), "share": Field("share", "double")}
+FIELDS = {
+    "id": Field("id", "bigint"),
+    "version": Field("version"),
+    "share": Field("share", "double"),
+}
 KINDS = [
     StreamKind("jobs", Mode.APPEND_DEDUP, FIELDS, key=("id",), cursor="version"),
     StreamKind("rollouts", Mode.APPEND, FIELDS, cursor="share"),
@@ -44,7 +48,9 @@ def test_text_and_number_cursors_resume_and_put_a_late_run_in_its_place(spark, t
     assert rows(held, "origin", "run_started_at", "line_number") == expected
     store = Store(spark, store_dir)
     assert rows(saved_cursors(store), "number", "text") == [(2.0, None), (None, "😀")]
-    faults = rows(store.read(QUARANTINE), "right(line_id.file, 12)", "line_id.line_number", "reason")
+    faults = rows(
+        store.read(QUARANTINE), "right(line_id.file, 12)", "line_id.line_number", "reason"
+    )
     assert faults == [("output.jsonl", 1, "corrupt")]
 
 
@@ -53,7 +59,9 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
     lines = [printed("jobs", id=number, version="v") for number in range(1, 301)]
     (tmp_path / "landing").mkdir()
-    (tmp_path / "landing" / "loose.jsonl").write_text("\r\n".join([*lines, json.dumps({"type": "LOG"})]))
+    (tmp_path / "landing" / "loose.jsonl").write_text(
+        "\r\n".join([*lines, json.dumps({"type": "LOG"})])
+    )
     sync_landed_files(session, str(tmp_path / "landing"), store_dir, KINDS)
     jobs = read_stream(Store(spark, store_dir), "c__ci__jobs")
     assert rows(jobs, "id", "line_id.line_number") == [(n, n) for n in range(1, 301)]

@@ -58,7 +58,8 @@ def test_deleting_an_origin_leaves_the_files_of_other_slots(spark, store):
         None,
     }
     (unused,) = store.unused_folders()
-    assert {file for file in before if unused.partition("/data/")[2] in file} == before - files(store)
+    listed = {file for file in before if unused.partition("/data/")[2] in file}
+    assert listed == before - files(store)
 
 
 def test_a_small_batch_writes_only_its_partitions_once_the_table_is_large(spark, store, export):

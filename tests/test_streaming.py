@@ -22,7 +22,7 @@ from tests.support import (
     write_export,
 )
 
-# Overdue tasks need their posts in order, and landed files are no export. Both have their own tests.
+# Overdue tasks need their posts in order, and landed files are no export. Both are tested apart.
 IN_ANY_ORDER = sorted({*streaming.__all__} - {"stream_overdue_tasks", "sync_landed_files"})
 
 
@@ -37,7 +37,9 @@ def test_a_stream_resumes_after_a_stop_and_takes_in_what_landed_since(
     assert list(Store(spark, store_dir).state["marks"].values()) == [0]
     write_export(tmp_path / "growing", feeds)
     assert assert_matches_sql(job(spark, data, store_dir, batches=2), statement(name), tiny) > 0
-    assert list(Store(spark, store_dir).state["marks"].values()) == [3]
+    # A job with windows ends with one more batch, in which the last watermark closes them.
+    last_batch = 4 if name == "stream_close_task_days" else 3
+    assert list(Store(spark, store_dir).state["marks"].values()) == [last_batch]
 
 
 def test_a_replayed_batch_changes_nothing(spark, tiny, store_dir):
