@@ -55,7 +55,7 @@ class Quantizer:
 
 
 class Spread(NamedTuple):
-    """The length of the `mean` of unit vectors, and the `closest` cosine with it to plan for."""
+    """The length of the unit vectors' `mean`, and the `closest` cosine with it to plan for."""
 
     vectors: int
     dimensions: int

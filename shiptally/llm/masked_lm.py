@@ -2,10 +2,10 @@
 
 Every token is hidden in turn and predicted from its neighbours on both sides, and a document's
 score is the sum of those log-probabilities. Per word, garbled or foreign text is far less likely
-than the corpus's usual text, and boilerplate far more. The network is trained on every token of the
-corpus: a copy learns from each shard, and the copies are averaged between rounds. Shards follow
-from the rows alone, so the model is the same on any cluster. Only the averaged weights are
-collected.
+than the corpus's usual text, and boilerplate far more. Junk that the corpus is full of is usual
+text, so this is no quality filter. The network is trained on every token of the corpus: a copy
+learns from each shard, and the copies are averaged between rounds. Shards follow from the rows
+alone, so the model is the same on any cluster. Only the averaged weights are collected.
 
 A token is a run of letters, digits and non-ASCII characters, or one other character that is not
 white space. A frequent one has an id of its own, and all others are hashed to the remaining ids, so
