@@ -20,7 +20,9 @@ from tests.support import (
 )
 
 
-def task(post_id: int, hour: float, uid: str, category: str | None, day: str = "2025-07-01") -> dict:
+def task(
+    post_id: int, hour: float, uid: str, category: str | None, day: str = "2025-07-01"
+) -> dict:
     fields = dict(source="t", id=uid, type={}, status=enum(category), points=1, priority="")
     fields |= dict.fromkeys(["created_at", "updated_at"], f"{day}T12:00:00Z")
     variables = {f"data_task_{k}": v for k, v in (fields | {"status_changelog": []}).items()}
@@ -61,8 +63,12 @@ def test_a_stay_is_reported_once_without_another_post_of_its_task(land):
     assert reported_after(*sent, *back) == expected
 
 
-@pytest.mark.parametrize(("delay", "verdicts", "reports"), [(0, [("out_of_order",)], 0), (180, [], 1)])
-def test_a_post_behind_the_clock_is_set_aside_unless_a_delay_allows_it(land, delay, verdicts, reports):
+@pytest.mark.parametrize(
+    ("delay", "verdicts", "reports"), [(0, [("out_of_order",)], 0), (180, [], 1)]
+)
+def test_a_post_behind_the_clock_is_set_aside_unless_a_delay_allows_it(
+    land, delay, verdicts, reports
+):
     job = overdue.overdue_tasks_job(allowed_hours=10, delay_minutes=delay)
     land(job, [tick(1, 3)])
     store = land(job, [task(2, 1, "a", "Todo"), tick(3, 99)])

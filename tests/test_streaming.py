@@ -110,14 +110,18 @@ def test_all_endpoints_can_be_loaded_as_a_stream(land):
 
 def test_a_late_delete_and_a_late_write_take_their_places(land):
     def application(post_id: int, uid: str, origin: str) -> dict:
-        return post(post_id, "compute_application", uid=uid, name="", platform="", data_origin=origin)
+        return post(
+            post_id, "compute_application", uid=uid, name="", platform="", data_origin=origin
+        )
 
     def left_after(*posts: dict) -> list[tuple]:
         store = land(ALL_POSTS, list(posts))
         removed = rows(store.read("live_posts_deletes"), "rows_removed")
         return [*rows(store["compute_Application"], "id"), *removed]
 
-    left_after(application(1, "gone", "x"), application(2, "moved", "x"), application(9, "new", "x"))
+    left_after(
+        application(1, "gone", "x"), application(2, "moved", "x"), application(9, "new", "x")
+    )
     assert left_after(post(5, "delete_compute_application", data_origin="x")) == [("new",), (2,)]
     late = application(3, "void", "x"), application(4, "moved", "y")
     assert left_after(*late) == [("moved",), ("new",), (2,)]

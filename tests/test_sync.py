@@ -214,7 +214,9 @@ def test_every_kind_is_converted_once_to_rows_that_refer_to_each_other(spark, ex
     )
     sync.sync_convert_all_sources(spark, export(sync_lines=lines), store_dir)
     store = Store(spark, store_dir)
-    written = store.read_together(MODELS.keys() & store.tables(), {"id": "string", "_writes": "long"})
+    written = store.read_together(
+        MODELS.keys() & store.tables(), {"id": "string", "_writes": "long"}
+    )
     assert rows(written, "table", "id", "_writes") == [
         ("vcs_Branch", "git|acme|api|main", 1),
         ("vcs_BranchCommitAssociation", "git|acme|api|abc|git|acme|api|main", 1),
