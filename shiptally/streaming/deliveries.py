@@ -21,6 +21,7 @@ from shiptally.sources.layout import FEEDS
 TICKET = "feed string, file string, modified long, first long, last long"
 EARLIEST, LATEST = -(2**63), 2**63 - 1
 
+_TICKETS = {"pathGlobFilter": "*.json"}
 _FILE = """concat_ws(' ', _metadata.file_path, _metadata.file_size,
     unix_micros(_metadata.file_modification_time)) AS file"""
 
@@ -44,7 +45,8 @@ def delivered(
         issued += 1
     pending = [folder / _ticket_file(number) for number in range(done, issued)]
     oldest = pending and spark.read.schema(TICKET).json(pending).agg(F.min("modified")).first()[0]
-    stream = spark.readStream.schema(TICKET).options(maxFilesPerTrigger=1).json(folder.path)
+    reader = spark.readStream.schema(TICKET).options(maxFilesPerTrigger=1, **_TICKETS)
+    stream = reader.json(folder.path)
     yield [_rows(export, feed, stream, oldest or 0) for feed in feeds]
     if done < issued:
         folder.create(f"_done-{issued:012d}", "")
@@ -58,7 +60,9 @@ def _new_tickets(
     listed = spark.read.format("binaryFile").load(export.path(feed))
     listed = listed.selectExpr(_FILE, "unix_micros(modificationTime) AS modified")
     if earlier:
-        listed = listed.join(spark.read.schema(TICKET).json(earlier.path), "file", "left_anti")
+        # A run that was stopped before it wrote a file's last ticket has not delivered all of it.
+        issued = spark.read.schema(TICKET).json(earlier.path, **_TICKETS)
+        listed = listed.join(issued.where(F.col("last") == LATEST), "file", "left_anti")
     files = [row.asDict() for row in listed.collect()]
     if not files:
         return []

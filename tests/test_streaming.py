@@ -5,6 +5,7 @@ import pytest
 from shiptally import streaming
 from shiptally.plans.ingest.endpoints import POSTED_MODELS
 from shiptally.sources import Commit, Export, Store
+from shiptally.sources.files import Folder
 from shiptally.sources.journal import received_near
 from shiptally.sources.layout import FEEDS
 from shiptally.statements import statement
@@ -128,8 +129,11 @@ def test_a_late_delete_and_a_late_write_take_their_places(land):
 
 
 def test_an_export_is_streamed_without_a_copy_and_only_once(spark, tiny, tmp_path, store_dir):
-    for _ in range(2):
+    with stopped_at(Folder, "create", lambda name, _: name.endswith("1.json")):
         streaming.stream_build_time_weekly(spark, tiny, store_dir, batches=2)
-    assert Store(spark, store_dir).version == 2
+    for _ in range(2):
+        weeks = streaming.stream_build_time_weekly(spark, tiny, store_dir, batches=2)
+        assert Store(spark, store_dir).version == 3
+    assert_matches_sql(weeks, statement("stream_build_time_weekly"), tiny)
     written = {file.relative_to(store_dir).parts[0] for file in tmp_path.glob("store/**/*.parquet")}
     assert written == {"data"}
