@@ -100,9 +100,8 @@ class Table:
     def near(self, keys: DataFrame) -> "Table":
         """The partitions in which rows with these keys can lie."""
         known = self.partitioning.known_from(keys.columns) if self.partitioning else {}
-        if known and self.partitioning.buckets == 1:
-            known.pop(BUCKET, None)
-        if not known or not self.paths:
+        # A table that could have more buckets and needs only one is too small to be worth a job.
+        if not known or not self.paths or (BUCKET in known and self.partitioning.buckets == 1):
             return self
         typed = keys.select(*(F.col(name).cast(self.columns[name]) for name in keys.columns))
         wanted = set(map(tuple, typed.select(*known.values()).distinct().collect()))

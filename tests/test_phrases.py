@@ -40,8 +40,8 @@ def test_phrases_overlap_keep_their_order_and_are_found_by_term(store, capsys):
 
 
 def test_only_changed_commits_are_indexed_and_old_messages_leave_no_trace(spark, store):
-    sent = "SELECT *, now() AS refreshed_at FROM VALUES ('b', 'fix cache'), ('e', 'x') t(id, message)"
-    changed = conform(spark.sql(sent), MODELS["vcs_Commit"])
+    sent = spark.sql("VALUES ('b', 'fix cache'), ('e', 'x') t(id, message)")
+    changed = conform(sent.selectExpr("*", "now() AS refreshed_at"), MODELS["vcs_Commit"])
     with store.commit() as commit:
         merge_rows(commit, "vcs_Commit", changed.select("id"), lambda _: changed)
     with store.commit() as commit:
