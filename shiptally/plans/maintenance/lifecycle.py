@@ -44,11 +44,15 @@ def _copy_models(export: Export, store: Store) -> None:
 
     def load(exported: str) -> None:
         if exported in SHARED:
-            commit.replace_split(*split_by_model(export.table(exported), exported))
+            rows, schemas = split_by_model(export.table(exported), exported)
+            for name in CONTENTS[exported]:
+                commit.create(name, rows, export.partitioning(name))
+            commit.append_split(rows, schemas)
         else:
             (name,) = CONTENTS[exported]
             rows = export.read(name)
-            commit.replace(name, conform(rows, MODELS[name], keep=rows.columns))
+            rows = conform(rows, MODELS[name], keep=rows.columns)
+            commit.replace(name, rows, partitioning=export.partitioning(name))
 
     with store.commit() as commit:
         concurrently(store.spark, load, CONTENTS)

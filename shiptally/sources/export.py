@@ -1,7 +1,9 @@
 """Reading an export folder, as it is laid out or as canonical models."""
 
 import re
+from collections import Counter
 from collections.abc import Collection, Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,7 @@ from shiptally.model.spec import CONDITION, MEASURE
 from shiptally.sources.files import Folder
 from shiptally.sources.layout import CONTENTS, EXPORTED_IN, SCHEMAS, SHARED, ddl
 from shiptally.sources.models import Models
+from shiptally.sources.tables import BY_ORIGIN_AND_ID, Partitioning, buckets_for
 
 # Besides measures and conditions, the columns that `entities` keeps in its `attributes` JSON.
 ATTRIBUTES = {"compute_Application": ["platform"], "qa_TestCase": ["type"]}
@@ -37,6 +40,7 @@ class Export(Models):
         self.spark = spark
         self.folder = Folder(spark, folder)
         self._opened: dict[str, DataFrame] = {}
+        self._counted: dict[str, Counter] = {}
         json.allow_repeated_members(spark)
 
     def path(self, table: str) -> str:
@@ -45,6 +49,25 @@ class Export(Models):
     def size(self, table: str) -> int:
         return self.folder.size(f"{table}.parquet")
 
+    def partitioning(self, model: str) -> Partitioning:
+        """How a store lays out a model's rows: in as many buckets as their bytes here call for.
+
+        The bytes of a large table that several models share are split by their numbers of rows.
+        """
+        exported = EXPORTED_IN[model]
+        size = self.size(exported)
+        if exported in SHARED and buckets_for(self.spark, size) > 1:
+            counts = self._rows_by_model(exported)
+            size = size * counts[model] // max(1, counts.total())
+        return replace(BY_ORIGIN_AND_ID, buckets=buckets_for(self.spark, size))
+
+    def _rows_by_model(self, exported: str) -> Counter:
+        if exported not in self._counted:
+            known = f"IF({_is_any(CONTENTS[exported])}, model, NULL) AS model"
+            counts = self.table(exported).selectExpr(known).groupBy("model").count()
+            self._counted[exported] = Counter(dict(counts.collect()))
+        return self._counted[exported]
+
     def table(self, table: str) -> DataFrame:
         """A feed or stored table as exported, read with its declared schema."""
         if table not in self._opened:

@@ -10,9 +10,9 @@ Models are partitioned by origin and id, and a job may replace just some of a ta
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import reduce
 from threading import Lock
 
@@ -25,7 +25,14 @@ from shiptally.sources.export import Export
 from shiptally.sources.files import Folder, NewFolder
 from shiptally.sources.models import Models
 from shiptally.sources.scratch import parquet_writer
-from shiptally.sources.tables import BUCKET, BY_ORIGIN_AND_ID, PARTITION, Partitioning, Table
+from shiptally.sources.tables import (
+    BUCKET,
+    BY_ORIGIN_AND_ID,
+    PARTITION,
+    Partitioning,
+    Table,
+    tables_near,
+)
 
 
 class ConcurrentChange(RuntimeError):
@@ -82,13 +89,16 @@ class Store(Models):
     def table_like(self, name: str, like: DataFrame) -> Table:
         return self.table(name) if self.has_written(name) else self.described(dict(like.dtypes))
 
-    def read_together(self, tables: Collection[str], columns: dict[str, str]) -> DataFrame:
+    def read_together(
+        self, tables: Collection[str], columns: dict[str, str], near: Sequence[DataFrame] = ()
+    ) -> DataFrame:
         """Columns that several written tables share, with the `table` of each row.
 
-        One scan reads all that are partitioned, and one all others.
+        One scan reads all that are partitioned, and one all others. Given frames of keys to stay
+        `near`, each key with its `table`, only partitions in which such rows can lie are read.
         """
-        plain, partitioned = [], []
-        for table in map(self.table, tables):
+        plain, partitioned, held = [], [], {name: self.table(name) for name in tables}
+        for table in tables_near(held, near) if near else held.values():
             (partitioned if table.partitioning else plain).extend(table.paths)
         scans = [Table(self.spark, self.data, columns, plain)] if plain or not partitioned else []
         if partitioned:
@@ -208,12 +218,16 @@ class Commit:
         usual = BY_ORIGIN_AND_ID if MODELS.keys() & schemas else None
         if usual:
             rows = usual.placed(rows, gather=False)
-        for table in schemas:
-            if (layout := held[table].partitioning) and layout.buckets > 1:
-                own = F.when(F.col("table") == table, layout.known_from(rows.columns)[BUCKET])
-                rows = rows.withColumn(BUCKET, own.otherwise(F.col(BUCKET)))
-        folder = self._new_folder()
         levels = ["table", *PARTITION] if usual else ["table"]
+        own_buckets = [
+            F.when(F.col("table") == table, layout.known_from(rows.columns)[BUCKET])
+            for table in schemas
+            if (layout := held[table].partitioning) and layout.buckets > 1
+        ]
+        if own_buckets:
+            rows = rows.withColumn(BUCKET, F.coalesce(*own_buckets, BUCKET))
+            rows = rows.hint("rebalance", *levels)
+        folder = self._new_folder()
         parquet_writer(rows).partitionBy(*levels).parquet(folder.path)
         added = {}
         for table, columns in schemas.items():
@@ -258,9 +272,12 @@ class Commit:
         return self._table(table).only([path]).rows()
 
     def _tidied(self, table: str) -> Table:
-        """A table once its small folders, if it has many, have been written as one."""
+        """A table with the buckets that it needs, and its small folders, if many, made one."""
         held = self._table(table)
-        if fragments := held.fragments():
+        layout = held.partitioning
+        if layout and held.paths and (buckets := held.buckets_needed()) > layout.buckets:
+            self.replace(table, held.rows(), partitioning=replace(layout, buckets=buckets))
+        elif fragments := held.fragments():
             self.replace(table, held.only(fragments).rows(), only=fragments)
         return self._table(table)
 
@@ -280,7 +297,9 @@ class Commit:
         """A table with what this commit has done to it, or else what a new one starts as."""
         if entry := self._entry(name):
             return self.store.described(**entry)
-        layout = BY_ORIGIN_AND_ID if name in MODELS else None
+        layout, export = BY_ORIGIN_AND_ID if name in MODELS else None, self.store.export
+        if layout and export is not None and name in export:
+            layout = export.partitioning(name)
         return Table(self.store.spark, self.store.data, {}, partitioning=layout)
 
 

@@ -6,6 +6,8 @@ whoever owns a row and the bucket of its key, so no value in the data can add fo
 
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,12 @@ def slot_of(owner: Column) -> Column:
     return F.when(owner.isNull(), 0).otherwise(F.pmod(F.xxhash64(owner), F.lit(SLOTS))).cast("int")
 
 
+def buckets_for(spark: SparkSession, size: int) -> int:
+    """How many buckets of the session's set size so many bytes fill."""
+    wanted = int(spark.conf.get(BUCKET_BYTES_SETTING, None) or DEFAULT_BUCKET_BYTES)
+    return min(MAX_BUCKETS, max(1, size // wanted))
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """Rows lie by the hash of their `owner`, then by that of their `key`, then `sorted_by`."""
@@ -108,6 +116,19 @@ class Table:
         paths = self.by_partition().paths
         return self.only(p for p in paths if tuple(map(_partition_of(p).get, known)) in wanted)
 
+    def within(self, places: Collection[tuple[int | None, int | None]]) -> "Table":
+        """The partitions at one of the (slot, bucket) `places`, where None stands for any."""
+
+        def is_wanted(path: str) -> bool:
+            slot, bucket = map(_partition_of(path).get, PARTITION)
+            return any(place in places for place in product((slot, None), (bucket, None)))
+
+        if not places:
+            return self.only([])
+        if (None, None) in places or ((None, 0) in places and self.partitioning.buckets == 1):
+            return self
+        return self.only(filter(is_wanted, self.by_partition().paths))
+
     def holding(self, keys: DataFrame) -> list[str]:
         """The folders that do have a row with one of these keys. Only the key columns are read."""
         if not self.paths:
@@ -142,8 +163,7 @@ class Table:
         if BUCKET not in self.partitioning.known_from(self.columns):
             return buckets
         first = [path for path in self.by_partition().paths if _partition_of(path)[BUCKET] == 0]
-        wanted = int(self.spark.conf.get(BUCKET_BYTES_SETTING, None) or DEFAULT_BUCKET_BYTES)
-        return min(MAX_BUCKETS, buckets * max(1, sum(map(self.data.size, first)) // wanted))
+        return min(MAX_BUCKETS, buckets * buckets_for(self.spark, sum(map(self.data.size, first))))
 
     @property
     def _location(self) -> dict[str, str]:
@@ -158,6 +178,28 @@ class Table:
         return reader.parquet(*(self.data / path for path in self.paths))
 
 
+def tables_near(tables: dict[str, Table], keys: Sequence[DataFrame]) -> list[Table]:
+    """`Table.near` for many tables and several frames of keys, in one job.
+
+    Each key names its own `table`. The job gives at most a row for each partition of each table.
+    """
+    layouts = {name: table.partitioning or Partitioning() for name, table in tables.items()}
+    alike: dict[str, list[str]] = {}
+    for name, layout in layouts.items():
+        alike.setdefault(repr(layout), []).append(name)
+
+    def places_of(frame: DataFrame, names: list[str]) -> DataFrame:
+        known = layouts[names[0]].known_from(frame.columns)
+        place = (known.get(column, F.lit(None).cast("int")) for column in PARTITION)
+        return frame.where(F.col("table").isin(names)).select("table", *place)
+
+    asked = [places_of(frame, names) for frame in keys for names in alike.values()]
+    places = {name: set() for name in tables}
+    for name, *place in reduce(DataFrame.union, asked).distinct().collect() if asked else ():
+        places[name].add(tuple(place))
+    return [table.within(places[name]) for name, table in tables.items()]
+
+
 def _partition_of(path: str) -> dict[str, int]:
     named = (part.partition("=") for part in path.split("/"))
     return {name: int(value) for name, _, value in named if name in PARTITION}
