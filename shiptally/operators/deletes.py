@@ -4,6 +4,9 @@ Whether a delete removes a row depends only on the row's origin at that moment.
 keeps a narrow timeline of origins for all models, and the removals that follow from it. A batch
 recomputes the removals of just the rows that its deletes or its late writes concern. All that
 happened to a row before its last removal is void, and the rest is a plain upsert.
+
+The timeline is partitioned like the models. Of both, a batch reads only the buckets of the rows
+concerned and the slots of the origins that it deletes.
 """
 
 from collections.abc import Collection
@@ -17,12 +20,14 @@ from shiptally.operators.asof import as_of_join
 from shiptally.operators.fanout import Changes
 from shiptally.operators.frames import having_keys_of, splittable, union_all
 from shiptally.operators.merge import merge_model, merge_rows
-from shiptally.operators.upsert import POSITION
+from shiptally.operators.upsert import POSITION, remains_after, restore
 from shiptally.sources import Commit, Store
 from shiptally.sources.scratch import materialize, materialize_measuring
+from shiptally.sources.tables import Partitioning
 
 ROW = ["model", "id"]
 TARGET = ["model", "origin"]
+BY_ORIGIN_AND_ROW = Partitioning(ROW, "origin")
 
 # The position of a row that was loaded rather than upserted. Nulls sort before all else.
 BEGINNING = f"CAST(named_struct('at', NULL, 'seq', NULL, 'feed', NULL) AS {POSITION})"
@@ -80,10 +85,12 @@ class DeleteLedger:
     ):
         self._commit, self._name = commit, name
         timeline, named = f"{name}_timeline", named.selectExpr("*", "false AS was_stored")
-        earlier = commit.store.read_like(timeline, named)
+        self._earlier = commit.store.table_like(timeline, named)
+        commit.create(timeline, named, BY_ORIGIN_AND_ROW)
         self._named = commit.append(timeline, named)
-        added = union_all([self._named, self._enter_stored_rows(models, earlier, calls)])
-        fates = self._enter_removals(earlier, added, calls)
+        targeted = self._earlier.rows_with(calls.select(TARGET))
+        added = union_all([self._named, self._enter_stored_rows(models, targeted, calls)])
+        fates = self._enter_removals(targeted, added, calls)
         self._fates, self._models = materialize_measuring(
             fates.selectExpr("*", "NOT removed_at <=> before AS redone"),
             removed=F.collect_set("model"),
@@ -96,11 +103,22 @@ class DeleteLedger:
         """The models in which the batch has changed when some row was last removed."""
         return self._models["redone"]
 
+    def writes_to_repeat(self) -> DataFrame:
+        """The `position` of each earlier write that a row which is built again still needs.
+
+        A delete that comes on time leaves none.
+        """
+        redone = self._fates.where("redone").select(*ROW, "removed_at")
+        writes = self._earlier.near(redone.select(ROW)).rows().join(redone, ROW)
+        is_needed = "NOT was_stored AND coalesce(position >= removed_at, true)"
+        return writes.where(is_needed).select("position")
+
     def apply(self, changes: Changes, earlier: DataFrame | None) -> None:
         """Upsert what is not void of a model's new changes.
 
-        A row whose last removal has changed is built again. That takes the `earlier` changes,
-        which only the `models_to_redo` need be given.
+        A row whose last removal has changed is built again. That takes the `earlier` changes, at
+        least the `writes_to_repeat`, which only the `models_to_redo` need be given. If a load or
+        another job has set the row's origin, it also keeps all that was written since the removal.
         """
         model, rows = changes.model.name, changes.rows
         fates, ids = (frame.where(F.col("model") == model) for frame in (self._fates, self._named))
@@ -113,12 +131,17 @@ class DeleteLedger:
             rows = rows.alias("change").join(fates.alias("fate"), void, "left_anti")
 
         def merge(touched: DataFrame | None) -> DataFrame:
-            if model in self.models_to_redo and touched is not None:
-                parts = [touched.join(redone, "id", "left_anti")]
-                if model in self._models["stored_redone"]:
-                    parts.append(self._spared(model, touched, redone.where("was_stored")))
-                touched = union_all(parts)
-            return replace(changes, rows=rows).merged_into(touched)
+            valid = replace(changes, rows=rows)
+            if model not in self.models_to_redo or touched is None:
+                return valid.merged_into(touched)
+            unchanged, shared = touched.join(redone, "id", "left_anti"), redone.where("was_stored")
+            if model not in self._models["stored_redone"]:
+                return valid.merged_into(unchanged)
+            merged = valid.merged_into(union_all([unchanged, self._spared(model, touched, shared)]))
+            if "_created" not in touched.columns:
+                return merged
+            removed = touched.join(shared.select("id", "removed_at"), "id")
+            return restore(merged, remains_after(removed, "removed_at", changes.model.key))
 
         merge_model(self._commit, changes.model, ids, merge)
 
@@ -135,38 +158,40 @@ class DeleteLedger:
         return aside.join(spared, "id", "left_semi")
 
     def _enter_stored_rows(
-        self, models: Collection[str], earlier: DataFrame, calls: DataFrame
+        self, models: Collection[str], targeted: DataFrame, calls: DataFrame
     ) -> DataFrame:
         """Add to the timeline what a load or another job has done to the rows of this batch.
 
         Each stored row counts as the write that gave it its origin. Returns those that were new.
         """
-        involved = union_all([self._named, having_keys_of(earlier, calls, *TARGET)])
-        involved = materialize(involved.select(ROW).distinct())
+        involved = materialize(union_all([self._named, targeted]).select(ROW).distinct())
         found = (
-            _stored_origins(self._commit.store, models)
+            _stored_origins(self._commit.store, models, involved, calls.select(TARGET))
             .join(involved.selectExpr(*ROW, "true AS involved"), ROW, "left")
             .join(calls.selectExpr(*TARGET, "true AS targeted").distinct(), TARGET, "left")
             .where("involved OR targeted")
-            .join(earlier.join(involved, ROW, "left_semi"), [*ROW, "position"], "left_anti")
+            .join(self._earlier.rows_with(involved), [*ROW, "position"], "left_anti")
             .selectExpr("*", "true AS sets", "true AS was_stored")
         )
         return self._commit.append(f"{self._name}_timeline", found.select(self._named.columns))
 
-    def _enter_removals(self, earlier: DataFrame, added: DataFrame, calls: DataFrame) -> DataFrame:
+    def _enter_removals(self, targeted: DataFrame, added: DataFrame, calls: DataFrame) -> DataFrame:
         """Recompute the removals that may have changed, and what each delete has removed.
 
         Returns the rows concerned, with when they are last `removed_at` now and were `before`.
         """
         commit, name = self._commit, self._name
-        timeline = union_all([earlier, added])
         deletes = union_all([calls, commit.store.read_like(f"{name}_deletes", calls)])
         last_deletes = splittable(deletes.groupBy("model").agg(F.max("position").alias("last")))
         late = added.join(last_deletes, "model").where("position < last")
-        concerned = union_all([late, having_keys_of(timeline, calls, *TARGET)])
-        concerned = materialize(concerned.select(ROW).distinct())
-
-        now = materialize(find_removals(timeline.join(concerned, ROW, "left_semi"), deletes))
+        concerned = union_all([late, targeted, having_keys_of(added, calls, *TARGET)])
+        concerned, seen = materialize_measuring(concerned.select(ROW).distinct(), rows=F.count("*"))
+
+        if seen["rows"]:
+            timeline = [self._earlier.rows_with(concerned), added.join(concerned, ROW, "left_semi")]
+            now = materialize(find_removals(union_all(timeline), deletes))
+        else:
+            now = added.selectExpr(*ROW, "position AS removed_at", "was_stored").limit(0)
         known = commit.store.table_like(f"{name}_removals", now).rows_with(concerned)
         merge_rows(commit, f"{name}_removals", concerned, lambda *_: now)
         signed = [now.selectExpr("removed_at", "1 AS n"), known.selectExpr("removed_at", "-1 AS n")]
@@ -181,10 +206,11 @@ class DeleteLedger:
         return union_all([now, before]).groupBy(*ROW).agg(*last)
 
 
-def _stored_origins(store: Store, models: Collection[str]) -> DataFrame:
-    """Every row's model, id and origin, and the `position` at which it got that origin."""
+def _stored_origins(store: Store, models: Collection[str], *keys: DataFrame) -> DataFrame:
+    """Model, id, origin, and the `position` at which they got it, of the rows near the keys."""
     columns = {"id": TEXT, "origin": TEXT, "_set_origin": POSITION, "_created": POSITION}
-    tables = [store.read_together(list(filter(store.has_written, models)), columns)]
+    near = [frame.withColumnRenamed("model", "table") for frame in keys]
+    tables = [store.read_together(list(filter(store.has_written, models)), columns, near)]
     for model in models:
         if not store.has_written(model) and (rows := store.stored(model)) is not None:
             tables.append(rows.select("id", "origin", F.lit(model).alias("table")))

@@ -85,6 +85,50 @@ def retract(stored: DataFrame | None, changes: DataFrame) -> DataFrame | None:
     return rows.withColumns(undone).where("_writes > 0 OR _created IS NULL").select(stored.columns)
 
 
+def remains_after(stored: DataFrame, moment: str, key: Collection[str]) -> DataFrame:
+    """What merged rows show of the changes after the position in their column `moment`.
+
+    Older values become null, except in the columns of the `key`. A row counts as created by the
+    first change that it still shows, and goes if it shows none. A null moment precedes all changes.
+    """
+
+    def if_later(stamp: str, value: str) -> str:
+        return f"IF(coalesce({stamp} > {moment}, {stamp} IS NOT NULL), {value}, NULL)"
+
+    left = {stamp: if_later(f"`{stamp}`", f"`{stamp}`") for stamp in _stamps(stored)}
+    left["_created"] = f"array_min(array({', '.join(left.values())}))"
+    for column in stored.drop(moment, *left).columns:
+        stamp = f"coalesce(`_set_{column}`, _created)" if f"_set_{column}" in left else "_created"
+        left[column] = f"`{column}`" if column in ("id", *key) else if_later(stamp, f"`{column}`")
+    return stored.selectExpr(*aliased(left)).where("_created IS NOT NULL")
+
+
+def restore(merged: DataFrame, remains: DataFrame) -> DataFrame:
+    """`merged` as if it had also seen the changes that show in the rows of `remains_after`.
+
+    A change that it has seen already alters nothing, not even `_writes`.
+    """
+    rows = merged.alias("own").withColumn("_merged", F.lit(True))
+    rows = rows.join(remains.alias("rest"), "id", "full")
+    stamps, creates = _stamps(remains), "(_merged IS NULL OR rest._created < own._created)"
+    values = {column: f"own.`{column}`" for column in merged.columns if column != "id"}
+    for column in remains.drop("id").columns:
+        stamp, wins = column if column.startswith("_set_") else f"_set_{column}", creates
+        if stamp in stamps:
+            own, rest = f"own.`{stamp}`", f"rest.`{stamp}`"
+            wins = f"IF({own} IS NULL, {rest} IS NOT NULL OR {creates}, {rest} > {own})"
+        values[column] = f"IF({wins}, rest.`{column}`, own.`{column}`)"
+    shown = ", ".join(values[stamp] for stamp in stamps)
+    seen = ", ".join(f"own.`{stamp}`" for stamp in stamps)
+    unseen = f"array_compact(array_except(array({shown}), array({seen})))"
+    values["_writes"] = f"coalesce(own._writes, 0) + size({unseen})"
+    return rows.selectExpr("id", *aliased(values))
+
+
+def _stamps(merged: DataFrame) -> list[str]:
+    return ["_created", *(column for column in merged.columns if column.startswith("_set_"))]
+
+
 def _reduce(changes: DataFrame, writers: dict[str, tuple[int, ...]], rule_count: int) -> DataFrame:
     """Per id, its first change, and its last for each set of rules that overwrites a column."""
 

@@ -19,7 +19,7 @@ from shiptally.plans.ingest.endpoints import (
 from shiptally.plans.ingest.validation import judge_posts
 from shiptally.session import concurrently
 from shiptally.sources import Commit, Store
-from shiptally.sources.journal import unseen, write_journal
+from shiptally.sources.journal import received_near, unseen, write_journal
 from shiptally.sources.scratch import temporary_steps
 
 # Posts may come from several feeds, numbered by the column `feed`, whose ids are unrelated.
@@ -74,6 +74,9 @@ def replay_posts(
     with temporary_steps():
         named = named_rows(accepted, writes)
         ledger = DeleteLedger(commit, journal, models, named, calls.withColumn("model", model_of))
+        if ledger.models_to_redo and store.has_written(journal):
+            times = ledger.writes_to_repeat().selectExpr("position.at AS received_at")
+            earlier = earlier.where(received_near(times))
         due = {*_due(store, accepted, models), *ledger.models_to_redo}
         concurrently(store.spark, apply, [model for model in models if model in due])
 

@@ -286,6 +286,21 @@ def test_a_delete_goes_by_the_origin_that_another_job_has_given_a_row(spark, exp
     assert left == [("t|a", "new")]
 
 
+def test_a_late_delete_spares_what_another_job_wrote_after_its_time(spark, export, store_dir):
+    stored = [{"id": f"t|{n}", "uid": n, "name": n, "origin": "old"} for n in ("gone", "back")]
+
+    def run(job, *posts: dict) -> None:
+        job(spark, export(tms_tasks=stored, api_posts=posts), store_dir)
+
+    run(ingest.replay_tasks_with_deletes, task_post(1, "gone", "old"), task_post(2, "back", "old"))
+    run(ingest.ingest_tasks, task_post(4, "back", "new"))
+    run(ingest.replay_tasks_with_deletes, post(3, "delete_tms_task", data_origin="old"))
+    store = Store(spark, store_dir)
+    columns = "id", "uid", "name", "origin", "status.category", "_created.seq", "_writes"
+    assert rows(store.read("tms_Task"), *columns) == [("t|back", "back", None, "new", "Todo", 4, 1)]
+    assert rows(store.read("task_replay_deletes"), "post_id", "rows_removed") == [(3, 2)]
+
+
 def test_each_delete_endpoint_touches_only_its_own_model(spark, export, store_dir):
     posts = [
         post(1, "cicd_artifact_commit_association", **ARTIFACT, **COMMIT, data_origin="o"),

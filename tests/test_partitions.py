@@ -6,12 +6,19 @@ import pytest
 
 from shiptally.model import MODELS
 from shiptally.model.columns import conform
+from shiptally.operators.deletes import DeleteLedger
 from shiptally.operators.merge import delete_origin, merge_rows
-from shiptally.plans import ingest
-from shiptally.sources import Store
-from shiptally.sources.tables import BUCKET_BYTES_SETTING, FOLDERS_PER_PARTITION
+from shiptally.plans import ingest, maintenance
+from shiptally.plans.ingest.loading import replay_posts
+from shiptally.sources import Export, Store
+from shiptally.sources.tables import (
+    BUCKET_BYTES_SETTING,
+    FOLDERS_PER_PARTITION,
+    Partitioning,
+    Table,
+)
 from tests.support import enum, post, rows
-from tests.test_ingest import named
+from tests.test_ingest import named, task_post
 
 BUILDS = 40_000
 
@@ -93,3 +100,68 @@ def test_many_small_batches_leave_few_folders(spark, store_dir):
     for table in ("journal", "keyed"):
         assert len(store.paths(table)) <= FOLDERS_PER_PARTITION
         assert rows(store.read(table)) == [(number,) for number in range(batches)]
+
+
+@pytest.mark.parametrize("job", [maintenance.load_model_store, maintenance.purge_origin])
+def test_a_large_exported_table_has_its_buckets_from_the_first_write(spark, export, store_dir, job):
+    origins = ["web", "demo-data"]
+    listed = [{"id": f"ci|{n}", "origin": origins[n == 7]} for n in range(20_000)]
+    entities = [row | {"model": "vcs_User"} for row in listed]
+    entities += [row | {"model": "tms_User"} for row in listed[:8]]
+    data, session = export(cicd_builds=listed, entities=entities), spark.newSession()
+    session.conf.set(BUCKET_BYTES_SETTING, str(50_000))
+    job(session, data, store_dir)
+    store, key = Store(session, store_dir), session.createDataFrame([("ci|5",)], "id string")
+    assert store.table("tms_User").partitioning.buckets == 1
+    for table in map(store.table, ["cicd_Build", "vcs_User"]):
+        assert table.partitioning.buckets > 3 and table.near(key).rows().count() < 6000
+        assert rows(table.rows_with(key), "id") == [("ci|5",)]
+        assert table.rows_of("web").count() == len(listed) - 1
+
+
+def test_a_table_that_is_only_appended_to_gets_more_buckets_too(spark, store_dir):
+    store = Store(spark.newSession(), store_dir)
+    store.spark.conf.set(BUCKET_BYTES_SETTING, str(10_000))
+    for batch in (store.spark.range(0, 10_000, 1, 1), store.spark.range(10_000, 10_010, 1, 1)):
+        with store.commit() as commit:
+            commit.create("log", batch, Partitioning(["id"]))
+            commit.append("log", batch)
+    log, keys = store.table("log"), store.spark.range(9_999, 10_001)
+    assert log.partitioning.buckets > 2 and log.rows().count() == 10_010
+    assert rows(log.rows_with(keys)) == rows(keys)
+
+
+def test_a_replayed_batch_reads_only_the_history_that_it_concerns(
+    spark, export, store_dir, monkeypatch
+):
+    store, scanned, repeated = Store(spark.newSession(), store_dir), set(), []
+    scan, apply = Table._scan, DeleteLedger.apply
+
+    def noting_files(table, *arguments, **options):
+        frame = scan(table, *arguments, **options)
+        scanned.update(frame.inputFiles())
+        return frame
+
+    def noting_history(ledger, changes, earlier):
+        repeated.append(earlier and earlier.count())
+        apply(ledger, changes, earlier)
+
+    def replay(*posts: dict) -> None:
+        feed = Export(store.spark, export(api_posts=posts)).table("api_posts")
+        with store.commit() as commit:
+            replay_posts(commit, feed, "calls", ["tms_Task"])
+
+    replay(*(task_post(n, str(n), "rare" if n < 3 else "usual") for n in range(4000)))
+    store.spark.conf.set(BUCKET_BYTES_SETTING, str(15_000))
+    replay(task_post(4000, "0", "rare"))
+    store.spark.conf.unset(BUCKET_BYTES_SETTING)
+    monkeypatch.setattr(Table, "_scan", noting_files)
+    monkeypatch.setattr(DeleteLedger, "apply", noting_history)
+
+    replay(task_post(4001, "5", "other"))
+    for table in ("tms_Task", "calls_timeline"):
+        assert 0 < rows_in(spark, {file for file in scanned if f"={table}/" in file}) < 2000
+    replay(post(4002, "delete_tms_task", data_origin="other"))
+    replay(post(4003, "delete_tms_task", minute=3999, data_origin="rare"))
+    assert repeated == [None, 0, 1]
+    assert rows(store.count_by_origin("tms_Task")) == [("rare", 1), ("usual", 3996)]

@@ -8,7 +8,7 @@ import pytest
 from shiptally.model import MODELS
 from shiptally.operators.deletes import DeleteLedger
 from shiptally.operators.fanout import Changes
-from shiptally.operators.upsert import POSITION, upsert
+from shiptally.operators.upsert import POSITION, remains_after, restore, upsert
 from shiptally.sources import Store
 from shiptally.sources.scratch import materialize
 from tests.support import START, rows
@@ -77,6 +77,24 @@ def test_columns_that_changes_do_not_carry_are_passed_on(spark):
     assert rows(merged, "note", "name", "platform", "_writes") == [("kept", "new", None, 1)]
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_rebuilt_rows_get_back_what_others_wrote_after_a_removal(spark, seed):
+    stored, changes, _ = random_history(random.Random(seed), len(RULES))
+    moment = sorted(change["position"] for change in changes)[len(changes) // 2]
+    later = [change for change in changes if change["position"] > moment]
+    table = upsert(spark.createDataFrame(stored, ROW), as_changes(spark, changes), RULES)
+    removals = [(str(n), moment) for n in range(60)]
+    moments = spark.createDataFrame(removals, f"id string, t {POSITION}")
+    remains = materialize(remains_after(table.join(moments, "id"), "t", []))
+
+    own = as_changes(spark, [change for change in later if change["rule"] == 2])
+    overwritten = one_at_a_time([], [change for change in later if change["rule"] < 2])[0]
+    restored = restore(upsert(None, own, RULES), remains).where("_set_origin IS NOT NULL")
+    assert rows(restored, "id", "name", "origin") == [(i, n, o) for i, n, _, o in overwritten]
+    complete = upsert(None, as_changes(spark, later), RULES)
+    assert rows(restore(complete, remains)) == rows(complete)
+
+
 @pytest.mark.parametrize(("seed", "rules", "batches"), [(1, 2, 1), (2, 3, 2), (3, 3, 3)])
 def test_deletes_among_upserts_in_any_batches_equal_one_call_at_a_time(
     spark, store_dir, seed, rules, batches
