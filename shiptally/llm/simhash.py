@@ -24,6 +24,7 @@ from shiptally.llm.corpus import row_identity
 from shiptally.llm.workers import map_batches, map_texts
 from shiptally.operators.components import LINK, connected_components, spanning_stars
 from shiptally.operators.frames import splittable, union_all
+from shiptally.operators.sieve import MAX_WORDS, sift
 from shiptally.sources.scratch import discard, materialize, materialize_measuring
 
 SEED = 42
@@ -66,17 +67,25 @@ def simhash_components(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, radius: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, *, shingle_words: int = 3, radius: int = 2, sieve_words: int = MAX_WORDS
+) -> DataFrame:
     """One row of each component, that with the smallest `doc_id`, with all its columns.
 
-    Of the rows without a `doc_id`, one per text stays.
+    Of the rows without a `doc_id`, one per text stays. Texts stay or go where they lie, except for
+    repeated rows and those that two sieves of `sieve_words` leave undecided, which are shuffled.
     """
     components = simhash_components(docs, shingle_words=shingle_words, radius=radius)
-    keepers = components.where("doc_id <=> component_id").select("identity").distinct()
+    stays = F.expr("doc_id <=> component_id").alias("stays")
+    verdicts = materialize(components.groupBy("identity", stays).count())
+    keepers = verdicts.where("stays").select("identity")
+    disputed = verdicts.where("NOT stays OR count > 1").select("identity")
     # With exactly the keepers' type the join adds no cast, and reuses the shuffle before it.
     identity = row_identity("text").cast(keepers.schema["identity"].dataType)
     keyed = docs.select(F.struct("*").alias("row"), identity.alias("identity"))
-    return keyed.dropDuplicates(["identity"]).join(keepers, "identity").select("row.*")
+    cleared, undecided = sift(keyed, disputed, keepers, sieve_words)
+    upheld = undecided.dropDuplicates(["identity"]).join(keepers, "identity")
+    return union_all([cleared, upheld]).select("row.*")
 
 
 def fingerprint(text: str, shingle_words: int) -> int:

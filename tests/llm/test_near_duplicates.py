@@ -107,6 +107,14 @@ def test_odd_documents_have_defined_fingerprints_and_one_of_each_group_stays(spa
     assert rows(kept, "doc_id") == [(None,), *((n,) for n in sorted(set(roots.values())))]
 
 
+@pytest.mark.parametrize("sieve_words", [1, 1000])
+def test_the_size_of_the_sieves_does_not_change_who_stays(spark, sieve_words):
+    docs = documents(spark, [prose(n % 200) for n in range(600)])
+    repeated = docs.union(docs.where("doc_id % 50 = 0"))
+    kept = simhash.drop_near_duplicates(repeated, sieve_words=sieve_words)
+    assert rows(kept) == rows(docs.where("doc_id < 200"))
+
+
 def test_the_text_job_equals_comparing_all_documents(spark, tiny):
     prints = {r["doc_id"]: fingerprint_by_hand(r["text"]) for r in read_rows(tiny, "documents")}
     expected = {n: (f"{prints[n]:016x}", root) for n, root in components_by_hand(prints).items()}
