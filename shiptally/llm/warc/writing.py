@@ -18,6 +18,7 @@ from shiptally.llm.corpus import or_empty
 from shiptally.llm.warc.records import PAGE_ID, Record, file_system
 from shiptally.llm.workers import map_batches
 from shiptally.operators.frames import splittable, union_all
+from shiptally.operators.sieve import sift
 from shiptally.sources.files import Folder
 from shiptally.sources.scratch import materialize, temporary_steps
 
@@ -63,15 +64,24 @@ def write_archives(
 
     location = target.path
     with temporary_steps() as keep:
-        revisits = _revisits(captures.where(F.col("length") >= min_revisit_bytes))
-        responses = captures.join(revisits, "capture", "left_anti")
+        listed = materialize(captures.drop("payload"))
+        revisits = _revisits(listed.where(F.col("length") >= min_revisit_bytes))
+        responses = _responses(captures, listed, revisits)
         records = union_all([responses, revisits]).sortWithinPartitions("capture")
         return keep(materialize(map_batches(records, write, "path string, size long")))
 
 
-def _revisits(captures: DataFrame) -> DataFrame:
-    """The captures whose payload another page holds, with that `original`. No payload is moved."""
-    digests = materialize(captures.selectExpr("capture", "capture.digest", "length"))
+def _responses(captures: DataFrame, listed: DataFrame, revisits: DataFrame) -> DataFrame:
+    """The captures that are no revisits. Only payloads that the sieves leave undecided move."""
+    page = F.col("capture.page_id")
+    stored = listed.join(revisits, "capture", "left_anti").select(page)
+    cleared, undecided = sift(captures.select("*", page), revisits.select(page), stored)
+    return union_all([cleared, undecided.join(revisits, "capture", "left_anti")]).drop("page_id")
+
+
+def _revisits(listed: DataFrame) -> DataFrame:
+    """The captures whose payload another page holds, with that `original`."""
+    digests = listed.selectExpr("capture", "capture.digest", "length")
     first = F.min(F.struct(F.isnull("capture.page_id").alias("is_unnamed"), "capture"))
     shared = (
         digests.groupBy("digest")
