@@ -2,17 +2,21 @@
 
 No path leaves a connected component, so components are searched side by side, with bitsets of
 sources instead of a row per pair. Small ones share a tile, and the sources of a large one are dealt
-out to several tasks. A component with too many edges for a task is searched by joins instead, with
-the same result.
+out to several tasks. A component with too many edges for a task first sheds the nodes that need no
+search of their own. What is still too large then is searched by joins, with bitsets as well.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shiptally.operators.bitset_joins import reach_by_joins
 from shiptally.operators.bitset_search import reach_in_tile
 from shiptally.operators.components import connected_components
-from shiptally.operators.frames import having_keys_of, splittable, union_all
+from shiptally.operators.frames import splittable, union_all
 from shiptally.operators.hierarchies import find_roots, subtree_sums
 from shiptally.sources.scratch import materialize, materialize_measuring, temporary_steps
 
@@ -23,50 +27,7 @@ MAX_SHARES = 128
 EDGES_PER_SHARED_TILE = 50_000
 FIGURES = "reached long, flagged long, farthest long, cyclic boolean"
 
-# Doubling finds a node once for each path end that leads to it. Where sources have more ends than
-# this on average, that waste outweighs the saved passes, and paths grow by one edge instead.
-NARROW_FRONTIER = 8
-# Paths compress so well that their files look small enough to broadcast long after they are not.
-MAX_BROADCAST_PATHS = 100_000
-
-
-def shortest_paths(edges: DataFrame) -> DataFrame:
-    """(source, target, distance) for all that each source reaches over distinct `edges`.
-
-    A shortest path longer than the `longest` found so far starts with one of exactly that length,
-    so only those are extended. Further columns of an edge describe its target and are carried.
-    A source without such a path is finished: its paths are no longer compared with new ones, and
-    take part only if another source has just arrived at it.
-    """
-    carried = edges.drop("source", "target").columns
-    found, count, longest = [], 0, 1
-    paths = edges.withColumn("distance", F.lit(1))
-    while True:
-        extensible = F.expr(f"distance = {longest} AND source != target")
-        paths, seen = materialize_measuring(
-            paths,
-            paths=F.count("*"),
-            ends=F.count_if(extensible),
-            sources=F.approx_count_distinct(F.when(extensible, F.col("source"))),
-        )
-        found.append(paths)
-        count += seen["paths"]
-        if not seen["ends"]:
-            return union_all(found)
-        ends = paths.where(extensible).selectExpr("source", "target AS via")
-        is_narrow = seen["ends"] <= NARROW_FRONTIER * seen["sources"]
-        tails, stride = (union_all(found), longest) if is_narrow else (found[0], 1)
-        tails = having_keys_of(tails.withColumnRenamed("source", "via"), ends, "via")
-        known = having_keys_of(union_all(found), ends, "source")
-        if count > MAX_BROADCAST_PATHS:
-            tails, known = tails.hint("merge"), known.hint("merge")
-        paths = (
-            ends.join(tails, "via")
-            .groupBy("source", "target", *carried)
-            .agg((F.min("distance") + longest).alias("distance"))
-            .join(known, ["source", "target"], "left_anti")
-        )
-        longest += stride
+Search = Callable[[DataFrame], DataFrame]
 
 
 def reach(edges: DataFrame, max_edges_in_tile: int = MAX_EDGES_IN_TILE) -> DataFrame:
@@ -75,6 +36,13 @@ def reach(edges: DataFrame, max_edges_in_tile: int = MAX_EDGES_IN_TILE) -> DataF
     Gives the number of other nodes `reached`, how many of them are `flagged` as a target, the
     distance to the `farthest`, and whether the source is `cyclic`.
     """
+    by_component = partial(_by_component, max_edges_in_tile=max_edges_in_tile)
+    search_core = partial(by_component, search_large=reach_by_joins)
+    figures = by_component(edges, search_large=partial(_past_lead_ins, search=search_core))
+    return figures.withColumn("farthest", F.col("farthest").cast("int"))
+
+
+def _by_component(edges: DataFrame, max_edges_in_tile: int, search_large: Search) -> DataFrame:
     with temporary_steps() as keep:
         sized, seen = materialize_measuring(
             _with_components(edges), edges=F.count("*"), largest=F.max("size")
@@ -83,8 +51,8 @@ def reach(edges: DataFrame, max_edges_in_tile: int = MAX_EDGES_IN_TILE) -> DataF
     fits = F.col("size") <= max_edges_in_tile
     parts = [_reach_in_tiles(sized.where(fits), 1 + seen["edges"] // EDGES_PER_SHARED_TILE)]
     if (seen["largest"] or 0) > max_edges_in_tile:
-        parts.append(_reach_by_joins(sized.where(~fits).select(edges.columns)))
-    return union_all(parts).withColumn("farthest", F.col("farthest").cast("int"))
+        parts.append(search_large(sized.where(~fits).select(edges.columns)))
+    return union_all(parts)
 
 
 def _with_components(edges: DataFrame) -> DataFrame:
@@ -115,8 +83,8 @@ def _reach_in_tiles(edges: DataFrame, shared_tiles: int) -> DataFrame:
     )
 
 
-def _reach_by_joins(edges: DataFrame) -> DataFrame:
-    """A node with one way out that no branch leads back to needs no paths of its own.
+def _past_lead_ins(edges: DataFrame, search: Search) -> DataFrame:
+    """A node with one way out that no branch leads back to needs no `search` of its own.
 
     Its figures are those of its *lead-in* plus those of the node at which that ends. So neither the
     many nodes before one hub nor a long chain makes the work quadratic.
@@ -130,8 +98,8 @@ def _reach_by_joins(edges: DataFrame) -> DataFrame:
     with temporary_steps() as keep:
         lead_ins = keep(materialize(_lead_ins(edges, materialize(single))))
     with temporary_steps() as keep:
-        paths = shortest_paths(edges.join(lead_ins, "source", "left_anti"))
-        inner = keep(materialize(_figures(paths)))
+        core = materialize(edges.join(lead_ins, "source", "left_anti"))
+        inner = keep(materialize(search(core)))
     ends = inner.selectExpr("source AS target", "struct(*) AS beyond")
     outer = lead_ins.join(ends, "target", "left").selectExpr(
         "source",
@@ -143,16 +111,6 @@ def _reach_by_joins(edges: DataFrame) -> DataFrame:
     return inner.unionByName(outer)
 
 
-def _figures(paths: DataFrame) -> DataFrame:
-    other = F.col("source") != F.col("target")
-    return paths.groupBy("source").agg(
-        F.count_if(other).alias("reached"),
-        F.count_if(other & F.col("flagged")).alias("flagged"),
-        F.max(F.when(other, F.col("distance")).otherwise(0)).alias("farthest"),
-        F.bool_or(~other).alias("cyclic"),
-    )
-
-
 def _lead_ins(edges: DataFrame, single: DataFrame) -> DataFrame:
     """Follow the `single` ways out for as long as no branch joins them, unless they circle."""
     forking = edges.join(single, "source", "left_anti")
