@@ -32,6 +32,7 @@ from shiptally.plans.sync.changes import mark_read, unread_changes
 from shiptally.plans.sync.lookups import Lookup, with_siblings
 from shiptally.plans.sync.modes import sync_streams
 from shiptally.plans.sync.records import RECORD_COLUMNS
+from shiptally.plans.sync.seekers import Seekers
 from shiptally.session import concurrently
 from shiptally.sources import Commit, Store
 from shiptally.sources.scratch import materialize, materialize_measuring, temporary_steps
@@ -179,6 +180,7 @@ def _revise(commit: Commit, conversion: Conversion) -> tuple[DataFrame | None, D
     rivals = staying.union(fresh.where("NOT is_withdrawn").select(staying.columns))
     new = materialize(_with_newest(conversion, rivals))
     merge_rows(commit, conversion.table, units, lambda _: new)
+    Seekers(store, conversion.table, conversion.lookups).follow(commit, old, new)
     return old, new
 
 
@@ -215,15 +217,14 @@ def _changed_records(store: Store, conversion: Conversion) -> DataFrame | None:
 
 def _dependents(store: Store, conversion: Conversion) -> list[DataFrame]:
     """For each lookup with changed results, the unit and line of the records that seek those."""
-    found = []
+    seekers, found = Seekers(store, conversion.table, conversion.lookups), []
     for lookup in conversion.lookups:
         changes = unread_changes(store, lookup.table, conversion.name)
         if changes is None:
             continue
         values, seen = materialize_measuring(lookup.changed_values(changes), values=F.count("*"))
         if seen["values"]:
-            seeking = lookup.sought_by(store.read(conversion.table), "unit", "line_id")
-            found.append(seeking.join(values, values.columns, "semi").select("unit", "line_id"))
+            found.append(seekers.of(lookup, values))
     return found
 
 
