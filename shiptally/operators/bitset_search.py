@@ -36,18 +36,13 @@ def reach_in_tile(edges: pa.Table, share: int, shares: int) -> pa.Table:
 
     The edges must include all that their nodes have. Every share numbers the nodes alike.
     """
-    edges = edges.sort_by([("source", "ascending"), ("target", "ascending")])
-    nodes = pc.unique(pa.chunked_array(edges["source"].chunks + edges["target"].chunks)).sort()
-    source, target = (pc.index_in(edges[end], nodes).to_numpy() for end in ("source", "target"))
-    degrees = np.bincount(source, minlength=len(nodes))
-    graph = Graph(np.cumsum(degrees) - degrees, degrees, target.astype(np.int64))
-    flagged = np.zeros(len(nodes), np.int64)
-    flagged[target] = edges["flagged"].to_numpy()
+    edges, nodes, graph = _numbered(edges)
+    degrees, flagged = graph.degrees, np.zeros(len(nodes), np.int64)
+    flagged[graph.targets] = edges["flagged"].to_numpy()
 
     component = strong_components(graph)
     size = np.bincount(component)[component]
-    cyclic = size > 1
-    cyclic[source[source == target]] = True
+    cyclic = _on_cycles(graph, component)
     leads_on = (degrees == 1) & ~cyclic
     on_ring = cyclic & (np.bincount(component, degrees)[component] == size)
     others_flagged = np.bincount(component, flagged)[component].astype(np.int64) - flagged
@@ -71,6 +66,15 @@ def reach_in_tile(edges: pa.Table, share: int, shares: int) -> pa.Table:
     return pa.table(columns, ["source", "reached", "flagged", "farthest", "cyclic"])
 
 
+def cycles_in_tile(edges: pa.Table) -> pa.Table:
+    """Each `node` on a cycle of (source, target) edges, and the smallest of its `group`."""
+    _, nodes, graph = _numbered(edges)
+    component = strong_components(graph)
+    _, smallest = np.unique(component, return_index=True)
+    shown = np.flatnonzero(_on_cycles(graph, component))
+    return pa.table([nodes.take(shown), nodes.take(smallest[component[shown]])], ["node", "group"])
+
+
 def strong_components(graph: Graph) -> np.ndarray:
     """Each node's component, numbered so that no edge leads to a greater one (Tarjan, 1972)."""
     following, ends = graph.starts.tolist(), (graph.starts + graph.degrees).tolist()
@@ -99,6 +103,22 @@ def strong_components(graph: Graph) -> np.ndarray:
     return np.array(component)
 
 
+def _numbered(edges: pa.Table) -> tuple[pa.Table, pa.Array, Graph]:
+    """The edges and the nodes in order, and the graph of the nodes' places in that order."""
+    edges = edges.sort_by([("source", "ascending"), ("target", "ascending")])
+    nodes = pc.unique(pa.chunked_array(edges["source"].chunks + edges["target"].chunks)).sort()
+    source, target = (pc.index_in(edges[end], nodes).to_numpy() for end in ("source", "target"))
+    degrees = np.bincount(source, minlength=len(nodes))
+    return edges, nodes, Graph(np.cumsum(degrees) - degrees, degrees, target.astype(np.int64))
+
+
+def _on_cycles(graph: Graph, component: np.ndarray) -> np.ndarray:
+    cyclic = np.bincount(component)[component] > 1
+    sources = np.repeat(np.arange(len(component)), graph.degrees)
+    cyclic[sources[sources == graph.targets]] = True
+    return cyclic
+
+
 def _search(graph: Graph, sources: np.ndarray, flagged: np.ndarray) -> np.ndarray:
     """For each source, the other nodes it reaches, the flagged ones, and the greatest distance.
 

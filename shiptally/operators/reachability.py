@@ -9,7 +9,7 @@ search of their own. What is still too large then is searched by joins, with bit
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,7 +45,7 @@ def reach(edges: DataFrame, max_edges_in_tile: int = MAX_EDGES_IN_TILE) -> DataF
 def _by_component(edges: DataFrame, max_edges_in_tile: int, search_large: Search) -> DataFrame:
     with temporary_steps() as keep:
         sized, seen = materialize_measuring(
-            _with_components(edges), edges=F.count("*"), largest=F.max("size")
+            with_components(edges), edges=F.count("*"), largest=F.max("size")
         )
         keep(sized)
     fits = F.col("size") <= max_edges_in_tile
@@ -55,7 +55,7 @@ def _by_component(edges: DataFrame, max_edges_in_tile: int, search_large: Search
     return union_all(parts)
 
 
-def _with_components(edges: DataFrame) -> DataFrame:
+def with_components(edges: DataFrame) -> DataFrame:
     """Add each edge's `component` and its `size`. Hashes that collide only join two components."""
     hashed = edges.withColumn("node", F.xxhash64("source"))
     roots = connected_components(hashed.withColumn("root", F.xxhash64("target")))
@@ -64,10 +64,15 @@ def _with_components(edges: DataFrame) -> DataFrame:
     return placed.join(sizes, "component").drop("node", "root")
 
 
+def tile_of(shared_tiles: int) -> Column:
+    """The `tile` of an edge `with_components`. Only small components share one."""
+    shared = f"pmod(component, {shared_tiles})"
+    return F.expr(f"IF(size <= {EDGES_PER_SHARE}, {shared}, component)").alias("tile")
+
+
 def _reach_in_tiles(edges: DataFrame, shared_tiles: int) -> DataFrame:
-    dealt = edges.selectExpr(
-        *("source", "target", "flagged"),
-        f"IF(size <= {EDGES_PER_SHARE}, pmod(component, {shared_tiles}), component) AS tile",
+    dealt = edges.select("*", tile_of(shared_tiles)).selectExpr(
+        *("source", "target", "flagged", "tile"),
         f"least(ceil(size / {EDGES_PER_SHARE}), {MAX_SHARES}) AS shares",
     ).selectExpr("*", "explode(sequence(0L, shares - 1)) AS share")
     task = ["tile", "share", "shares"]

@@ -7,7 +7,12 @@ from shiptally.plans.navigation.nesting import (
     task_commit_activity,
     tasks_with_children,
 )
-from shiptally.plans.navigation.task_graph import task_blockers, task_hierarchy, task_subtree_points
+from shiptally.plans.navigation.task_graph import (
+    task_blockers,
+    task_deadlocks,
+    task_hierarchy,
+    task_subtree_points,
+)
 
 __all__ = [
     "builds_with_ancestors",
@@ -15,6 +20,7 @@ __all__ = [
     "nested_reads_by_catalog",
     "task_blockers",
     "task_commit_activity",
+    "task_deadlocks",
     "task_hierarchy",
     "task_subtree_points",
     "tasks_with_children",

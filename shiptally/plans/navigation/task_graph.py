@@ -1,12 +1,15 @@
 """The parent hierarchy of tasks and their blocking dependencies, followed to any depth."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiptally.functions.text import differs
+from shiptally.operators.cycles import cyclic_groups
+from shiptally.operators.frames import splittable
 from shiptally.operators.hierarchies import find_roots, subtree_sums
 from shiptally.operators.reachability import reach
 from shiptally.operators.relations import linked, look_up
-from shiptally.sources import Source, open_models
+from shiptally.sources import Models, Source, open_models
 from shiptally.sources.scratch import materialize
 
 
@@ -30,17 +33,41 @@ def task_subtree_points(spark: SparkSession, data: Source) -> DataFrame:
 
 def task_blockers(spark: SparkSession, data: Source) -> DataFrame:
     """For each blocked task, all that it waits for, directly or through other tasks."""
-    models = open_models(spark, data)
-    waiting = linked(models, "tms_TaskDependency", "dependent_task_id").where("blocking")
-    is_open = differs("status.category", "Done")
-    edges = look_up(waiting, "fulfilling_task_id", models["tms_Task"], "inner", flagged=is_open)
-    edges = edges.selectExpr(
-        "dependent_task_id AS source", "fulfilling_task_id AS target", "flagged"
-    )
-    return reach(materialize(edges)).selectExpr(
+    return reach(_blocking_edges(open_models(spark, data))).selectExpr(
         "source AS id",
         "reached AS blockers",
         "flagged AS open_blockers",
         "farthest AS max_distance",
         "cyclic AS in_cycle",
     )
+
+
+def task_deadlocks(spark: SparkSession, data: Source) -> DataFrame:
+    """The groups of tasks that wait for each other, so that none of them can be finished first.
+
+    One row per task on a cycle of blocking dependencies: the smallest id in its group, and how many
+    tasks and open tasks that has. A task that waits only for itself is a group of one.
+    """
+    edges = _blocking_edges(open_models(spark, data))
+    members = cyclic_groups(edges)
+    states = edges.selectExpr("target AS node", "flagged").distinct()
+    groups = (
+        members.join(states, "node")
+        .groupBy("group")
+        .agg(
+            F.min("node").alias("deadlock_id"),
+            F.count("*").alias("tasks"),
+            F.count_if("flagged").alias("open_tasks"),
+        )
+    )
+    return members.join(splittable(groups), "group").drop("group").withColumnRenamed("node", "id")
+
+
+def _blocking_edges(models: Models) -> DataFrame:
+    """Each stored task as the `source` that waits for a stored `target`, `flagged` while open."""
+    waiting = linked(models, "tms_TaskDependency", "dependent_task_id").where("blocking")
+    is_open = differs("status.category", "Done")
+    edges = look_up(waiting, "fulfilling_task_id", models["tms_Task"], "inner", flagged=is_open)
+    return materialize(
+        edges.selectExpr("dependent_task_id AS source", "fulfilling_task_id AS target", "flagged")
+    )
