@@ -109,7 +109,6 @@ def _advanced(cells: DataFrame, steps: Steps) -> DataFrame:
     # Paths and cells compress so well that their files look small enough to broadcast for too long.
     arrivals = (
         setting_out.selectExpr("node", "word", "frontier", "explode(sequence(0L, lanes - 1)) lane")
-        .repartition("node", "lane")
         .join(steps.paths.hint("merge"), ["node", "lane"])
         .groupBy(F.col("target").alias("node"), "word", "flagged", "distance")
         .agg(F.bit_or("frontier").alias("bits"))
