@@ -121,6 +121,23 @@ def _assert_close(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def shuffled(frame: DataFrame, column: str) -> int:
+    """Compute a frame, and count the rows that are shuffled together with a column."""
+
+    def below(node) -> int:
+        if "QueryStage" in node.nodeName():
+            return below(node.plan())
+        children = (node.children().apply(n) for n in range(node.children().size()))
+        is_counted = node.nodeName() == "Exchange" and column in node.schema().catalogString()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if is_counted else 0
+        return own + sum(map(below, children))
+
+    execution = frame.select("*")._jdf.queryExecution()
+    execution.toRdd().count()
+    plan = execution.executedPlan()
+    return below(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+
+
 class Stopped(Exception):
     """Stands in for a job that is killed."""
 

@@ -1,11 +1,12 @@
 import pytest
 
 from shiptally.model import MODELS
+from shiptally.operators.sieve import SIEVE_BYTES_SETTING
 from shiptally.plans import maintenance
 from shiptally.plans.maintenance.enforced_load import ADMISSIONS, HELD
 from shiptally.plans.quality import orphan_references
 from shiptally.sources import Commit, Store
-from tests.support import at, links, rows, stopped_at
+from tests.support import at, links, rows, shuffled, stopped_at
 
 
 def test_rows_are_held_until_the_batch_that_completes_them(spark, export, store_dir):
@@ -47,6 +48,28 @@ def test_rows_are_held_until_the_batch_that_completes_them(spark, export, store_
     assert (store["tms_Task"].count(), store["tms_TaskDependency"].count()) == (8, 2)
 
 
+def test_admitted_rows_of_a_large_batch_are_not_shuffled(spark, export, store_dir, monkeypatch):
+    session, moved, append = spark.newSession(), [], Commit.append
+    session.conf.set(SIEVE_BYTES_SETTING, "1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def counting(commit, table, added):
+        if table == "cicd_Build":
+            moved.append(shuffled(added, "steps"))
+        return append(commit, table, added)
+
+    def load(**tables) -> list[int]:
+        maintenance.load_with_enforced_references(session, export(**tables), store_dir, batches=1)
+        store = Store(spark, store_dir)
+        return [store.read(table).count() for table in ("cicd_Build", HELD, ADMISSIONS)]
+
+    monkeypatch.setattr(Commit, "append", counting)
+    builds = [{"id": str(n), "pipeline_id": [None, "late", "never"][n % 3]} for n in range(9000)]
+    assert load(cicd_builds=builds) == [3000, 6000, 9000]
+    assert load(entities=[{"id": "late", "model": "cicd_Pipeline"}]) == [6000, 3000, 9001]
+    assert len(moved) == 2 and max(moved) < 100
+
+
 def test_a_store_that_was_filled_otherwise_is_refused(spark, tiny, store_dir):
     with Store(spark, store_dir).commit() as commit:
         commit.replace("tms_Task", spark.sql("SELECT 'a' AS id"))
