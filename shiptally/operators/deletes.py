@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from shiptally.model.spec import TEXT
 from shiptally.operators.asof import as_of_join
 from shiptally.operators.fanout import Changes
-from shiptally.operators.frames import having_keys_of, splittable, union_all
+from shiptally.operators.frames import splittable, union_all
 from shiptally.operators.merge import merge_model, merge_rows
+from shiptally.operators.sieve import Keys
 from shiptally.operators.upsert import POSITION, remains_after, restore
 from shiptally.sources import Commit, Store
 from shiptally.sources.scratch import materialize, materialize_measuring
-from shiptally.sources.tables import Partitioning
+from shiptally.sources.tables import Partitioning, Table
 
 ROW = ["model", "id"]
 TARGET = ["model", "origin"]
@@ -88,7 +89,7 @@ class DeleteLedger:
         self._earlier = commit.store.table_like(timeline, named)
         commit.create(timeline, named, BY_ORIGIN_AND_ROW)
         self._named = commit.append(timeline, named)
-        targeted = self._earlier.rows_with(calls.select(TARGET))
+        targeted = _rows_with(self._earlier, calls.select(TARGET))
         added = union_all([self._named, self._enter_stored_rows(models, targeted, calls)])
         fates = self._enter_removals(targeted, added, calls)
         self._fates, self._models = materialize_measuring(
@@ -109,7 +110,7 @@ class DeleteLedger:
         A delete that comes on time leaves none.
         """
         redone = self._fates.where("redone").select(*ROW, "removed_at")
-        writes = self._earlier.near(redone.select(ROW)).rows().join(redone, ROW)
+        writes = _rows_with(self._earlier, redone.select(ROW)).join(redone, ROW)
         is_needed = "NOT was_stored AND coalesce(position >= removed_at, true)"
         return writes.where(is_needed).select("position")
 
@@ -165,14 +166,12 @@ class DeleteLedger:
         Each stored row counts as the write that gave it its origin. Returns those that were new.
         """
         involved = materialize(union_all([self._named, targeted]).select(ROW).distinct())
-        found = (
-            _stored_origins(self._commit.store, models, involved, calls.select(TARGET))
-            .join(involved.selectExpr(*ROW, "true AS involved"), ROW, "left")
-            .join(calls.selectExpr(*TARGET, "true AS targeted").distinct(), TARGET, "left")
-            .where("involved OR targeted")
-            .join(self._earlier.rows_with(involved), [*ROW, "position"], "left_anti")
-            .selectExpr("*", "true AS sets", "true AS was_stored")
-        )
+        stored = _stored_origins(self._commit.store, models, involved, calls.select(TARGET))
+        named, others = Keys(involved).split(stored)
+        found = materialize(union_all([named, Keys(calls.select(TARGET)).matching(others)]))
+        entered = _rows_with(self._earlier, found.select(ROW))
+        found = found.join(entered, [*ROW, "position"], "left_anti")
+        found = found.selectExpr("*", "true AS sets", "true AS was_stored")
         return self._commit.append(f"{self._name}_timeline", found.select(self._named.columns))
 
     def _enter_removals(self, targeted: DataFrame, added: DataFrame, calls: DataFrame) -> DataFrame:
@@ -182,14 +181,13 @@ class DeleteLedger:
         """
         commit, name = self._commit, self._name
         deletes = union_all([calls, commit.store.read_like(f"{name}_deletes", calls)])
-        last_deletes = splittable(deletes.groupBy("model").agg(F.max("position").alias("last")))
-        late = added.join(last_deletes, "model").where("position < last")
-        concerned = union_all([late, targeted, having_keys_of(added, calls, *TARGET)])
+        concerned = union_all([targeted, *self._decisive(added, deletes)])
         concerned, seen = materialize_measuring(concerned.select(ROW).distinct(), rows=F.count("*"))
 
         if seen["rows"]:
-            timeline = [self._earlier.rows_with(concerned), added.join(concerned, ROW, "left_semi")]
-            now = materialize(find_removals(union_all(timeline), deletes))
+            timeline = union_all([self._earlier.near(concerned).rows(), added])
+            timeline = materialize(Keys(concerned).matching(timeline))
+            now = materialize(find_removals(timeline, deletes))
         else:
             now = added.selectExpr(*ROW, "position AS removed_at", "was_stored").limit(0)
         known = commit.store.table_like(f"{name}_removals", now).rows_with(concerned)
@@ -205,6 +203,26 @@ class DeleteLedger:
         last = [F.max(column).alias(column) for column in ("removed_at", "before", "was_stored")]
         return union_all([now, before]).groupBy(*ROW).agg(*last)
 
+    def _decisive(self, added: DataFrame, deletes: DataFrame) -> list[DataFrame]:
+        """The added writes that can change when their row is removed.
+
+        One that no delete of its own origin follows cannot cause a removal. It can only avert or
+        move one, if its row has been removed before and some delete of its model follows it.
+        """
+        last = materialize(deletes.groupBy(*TARGET).agg(F.max("position").alias("last")))
+        exposed = Keys(last.select(TARGET)).matching(added)
+        decisive = [exposed.join(last, TARGET).where("position <= last")]
+        removals = self._commit.store.table_like(f"{self._name}_removals", added)
+        if removals.paths:
+            removed = Keys(removals.near(added.select(ROW)).rows().select(ROW)).matching(added)
+            of_model = splittable(last.groupBy("model").agg(F.max("last").alias("last")))
+            decisive.append(removed.join(of_model, "model").where("position <= last"))
+        return decisive
+
+
+def _rows_with(table: Table, keys: DataFrame) -> DataFrame:
+    return Keys(keys).matching(table.near(keys).rows())
+
 
 def _stored_origins(store: Store, models: Collection[str], *keys: DataFrame) -> DataFrame:
     """Model, id, origin, and the `position` at which they got it, of the rows near the keys."""

@@ -8,16 +8,17 @@ from shiptally.model import MODELS
 from shiptally.model.columns import conform
 from shiptally.operators.deletes import DeleteLedger
 from shiptally.operators.merge import delete_origin, merge_rows
+from shiptally.operators.sieve import SIEVE_BYTES_SETTING
 from shiptally.plans import ingest, maintenance
 from shiptally.plans.ingest.loading import replay_posts
-from shiptally.sources import Export, Store
+from shiptally.sources import Commit, Export, Store
 from shiptally.sources.tables import (
     BUCKET_BYTES_SETTING,
     FOLDERS_PER_PARTITION,
     Partitioning,
     Table,
 )
-from tests.support import enum, post, rows
+from tests.support import enum, post, rows, shuffled
 from tests.test_ingest import named, task_post
 
 BUILDS = 40_000
@@ -90,6 +91,23 @@ def test_a_small_batch_writes_only_its_partitions_once_the_table_is_large(spark,
     assert failed == [("new", None, None), ("n|4", None, 64), ("n|5", None, 64)]
 
 
+def test_a_merge_shuffles_little_more_than_the_rows_that_it_changes(store, monkeypatch):
+    store.spark.conf.set(SIEVE_BYTES_SETTING, "1")
+    store.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    moved, replace = [], Commit.replace
+
+    def counting(commit, table, merged, **options):
+        moved.append(shuffled(merged, "name"))
+        return replace(commit, table, merged, **options)
+
+    monkeypatch.setattr(Commit, "replace", counting)
+    keys = store.spark.range(1000).selectExpr("'ci|acme|main|' || nullif(id, 0) AS id")
+    with store.commit() as commit:
+        merge_rows(commit, "cicd_Build", keys, lambda touched: touched.where("origin = 'web'"))
+    assert store.read("cicd_Build").count() == BUILDS - 750
+    assert len(moved) == 1 and moved[0] < 2500
+
+
 def test_many_small_batches_leave_few_folders(spark, store_dir):
     store, batches = Store(spark, store_dir), 2 * FOLDERS_PER_PARTITION + 2
     for number in range(batches):
