@@ -6,7 +6,8 @@ recomputes the removals of just the rows that its deletes or its late writes con
 happened to a row before its last removal is void, and the rest is a plain upsert.
 
 The timeline is partitioned like the models. Of both, a batch reads only the buckets of the rows
-concerned and the slots of the origins that it deletes.
+concerned and the slots of the origins that it deletes. The stored rows of a model are compared with
+the timeline only if a load or another job has written to it.
 """
 
 from collections.abc import Collection
@@ -28,7 +29,7 @@ from shiptally.sources.tables import Partitioning, Table
 
 ROW = ["model", "id"]
 TARGET = ["model", "origin"]
-BY_ORIGIN_AND_ROW = Partitioning(ROW, "origin")
+BY_ORIGIN_AND_ROW = Partitioning(ROW, "origin", ["model"])
 
 # The position of a row that was loaded rather than upserted. Nulls sort before all else.
 BEGINNING = f"CAST(named_struct('at', NULL, 'seq', NULL, 'feed', NULL) AS {POSITION})"
@@ -90,7 +91,11 @@ class DeleteLedger:
         commit.create(timeline, named, BY_ORIGIN_AND_ROW)
         self._named = commit.append(timeline, named)
         targeted = _rows_with(self._earlier, calls.select(TARGET))
-        added = union_all([self._named, self._enter_stored_rows(models, targeted, calls)])
+        store, added = commit.store, self._named
+        unsigned = (model for model in models if store.sole_writer(model) != name)
+        self._shared = [model for model in unsigned if store.stored(model) is not None]
+        if self._shared:
+            added = union_all([added, self._enter_stored_rows(self._shared, targeted, calls)])
         fates = self._enter_removals(targeted, added, calls)
         self._fates, self._models = materialize_measuring(
             fates.selectExpr("*", "NOT removed_at <=> before AS redone"),
@@ -145,6 +150,8 @@ class DeleteLedger:
             return restore(merged, remains_after(removed, "removed_at", changes.model.key))
 
         merge_model(self._commit, changes.model, ids, merge)
+        if model not in self._shared:
+            self._commit.sign(model, self._name)
 
     def _spared(self, model: str, stored: DataFrame, redone: DataFrame) -> DataFrame:
         """Set aside removed rows that no changes could build again; return those that come back.

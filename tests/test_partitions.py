@@ -183,3 +183,34 @@ def test_a_replayed_batch_reads_only_the_history_that_it_concerns(
     replay(post(4003, "delete_tms_task", minute=3999, data_origin="rare"))
     assert repeated == [None, 0, 1]
     assert rows(store.count_by_origin("tms_Task")) == [("rare", 1), ("usual", 3996)]
+
+
+def test_a_batch_repeats_only_needed_posts_and_trusts_tables_that_nobody_else_wrote(
+    spark, export, store_dir, monkeypatch
+):
+    store, repeated, compared = Store(spark, store_dir), [], []
+    apply, enter = DeleteLedger.apply, DeleteLedger._enter_stored_rows
+
+    def noting_history(ledger, changes, earlier):
+        repeated.append(earlier and earlier.count())
+        apply(ledger, changes, earlier)
+
+    def noting_models(ledger, models, *others):
+        compared.append(models)
+        return enter(ledger, models, *others)
+
+    def replay(*posts: dict) -> None:
+        feed = Export(spark, export(api_posts=posts)).table("api_posts")
+        with store.commit() as commit:
+            replay_posts(commit, feed, "calls", ["tms_Task"])
+
+    monkeypatch.setattr(DeleteLedger, "apply", noting_history)
+    monkeypatch.setattr(DeleteLedger, "_enter_stored_rows", noting_models)
+    others = [task_post(n, str(n), "usual") for n in range(4, 9)]
+    replay(task_post(1, "a", "rare"), task_post(3, "a", "rare"), *others, task_post(9, "a", "new"))
+    replay(post(2, "delete_tms_task", data_origin="rare"))
+    assert (repeated, compared) == ([None, 2], [])
+    assert rows(store.count_by_origin("tms_Task")) == [("new", 1), ("usual", 5)]
+    with store.commit() as commit:
+        delete_origin(commit, "tms_Task", "usual")
+    assert store.sole_writer("tms_Task") is None
