@@ -23,7 +23,7 @@ from shiptally.plans.sync.changes import append_logged, merge_logged
 from shiptally.plans.sync.records import of_kind, read_connector_output, read_records, unusable
 from shiptally.session import concurrently
 from shiptally.sources import Commit, Store
-from shiptally.sources.scratch import cached, materialize_measuring, temporary_steps
+from shiptally.sources.scratch import materialize, materialize_measuring, temporary_steps
 from shiptally.sources.tables import Partitioning
 
 RUN_LOG = "sync_runs"
@@ -52,7 +52,8 @@ def sync_streams(
     if all(store.has_written(kind.table) for kind in kinds) and fresh.select("line_id").isEmpty():
         return
     is_due = reduce(or_, ((F.col("kind") == name) & new for name, new in is_new.items()))
-    with temporary_steps(), store.commit() as commit, cached(read_records(fresh, kinds)) as parsed:
+    with temporary_steps(), store.commit() as commit:
+        parsed = parse_once(fresh, kinds)
         steps = [
             partial(load_records, commit, parsed.where(F.isnull("kind") | is_due), kinds),
             partial(_mark_progress, commit, kinds, fresh, connections),
@@ -60,8 +61,13 @@ def sync_streams(
         concurrently(store.spark, lambda step: step(), steps)
 
 
+def parse_once(lines: DataFrame, kinds: Sequence[StreamKind]) -> DataFrame:
+    """`read_records`, written out: each later step reads only its columns, in bounded splits."""
+    return materialize(read_records(lines, kinds))
+
+
 def load_records(commit: Commit, records: DataFrame, kinds: Sequence[StreamKind]) -> None:
-    """Load what `read_records` makes of lines that the store has not seen; it is best cached."""
+    """Load what `parse_once` makes of lines that the store has not seen."""
     store = commit.store
     records = records.where(F.isnull("kind") | F.col("kind").isin([kind.name for kind in kinds]))
     runs, seen = materialize_measuring(

@@ -17,10 +17,9 @@ from shiptally.operators.frames import union_all
 from shiptally.plans.refresh.everything import CONVERSIONS
 from shiptally.plans.sync.catalog import TIME_TYPES, StreamKind
 from shiptally.plans.sync.conversion import kinds_of
-from shiptally.plans.sync.modes import load_records
-from shiptally.plans.sync.records import read_records
+from shiptally.plans.sync.modes import load_records, parse_once
 from shiptally.sources import Commit, Store, open_store
-from shiptally.sources.scratch import cached, materialize, temporary_steps
+from shiptally.sources.scratch import materialize, temporary_steps
 from shiptally.streaming.runner import ANY_AGE, StreamJob, start
 
 KNOWN_KINDS = tuple(kinds_of(CONVERSIONS))
@@ -73,8 +72,8 @@ def numbered(lines: DataFrame) -> DataFrame:
 
 
 def _load_batch(commit: Commit, lines: DataFrame, kinds: Sequence[StreamKind]) -> None:
-    with temporary_steps(), cached(read_records(numbered(lines), kinds)) as records:
-        load_records(commit, records, kinds)
+    with temporary_steps():
+        load_records(commit, parse_once(numbered(lines), kinds), kinds)
 
 
 def landed_files_job(kinds: Sequence[StreamKind] = KNOWN_KINDS) -> StreamJob:

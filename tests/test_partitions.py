@@ -11,6 +11,8 @@ from shiptally.operators.merge import delete_origin, merge_rows
 from shiptally.operators.sieve import SIEVE_BYTES_SETTING
 from shiptally.plans import ingest, maintenance
 from shiptally.plans.ingest.loading import replay_posts
+from shiptally.plans.sync.catalog import LABELS
+from shiptally.plans.sync.modes import sync_streams
 from shiptally.sources import Commit, Export, Store
 from shiptally.sources.tables import (
     BUCKET_BYTES_SETTING,
@@ -18,7 +20,7 @@ from shiptally.sources.tables import (
     Partitioning,
     Table,
 )
-from tests.support import enum, post, rows, shuffled
+from tests.support import enum, line, post, rows, shuffled
 from tests.test_ingest import named, task_post
 
 BUILDS = 40_000
@@ -108,6 +110,16 @@ def test_a_merge_shuffles_little_more_than_the_rows_that_it_changes(store, monke
     assert len(moved) == 1 and moved[0] < 2500
 
 
+def test_the_snapshot_of_one_stream_is_not_gathered_in_one_task(spark, export, store_dir):
+    store = Store(spark.newSession(), store_dir)
+    store.spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    labels = [line(n, 1, "c__host__labels", id=n, name=str(n)) for n in range(4000)]
+    lines = Export(store.spark, export(sync_lines=labels)).table("sync_lines")
+    sync_streams(store, lines.repartition(4), [LABELS])
+    sizes = [rows_in(spark, {file}) for file in files(store, LABELS.table)]
+    assert sum(sizes) == len(labels) and max(sizes) <= len(labels) // 2
+
+
 def test_many_small_batches_leave_few_folders(spark, store_dir):
     store, batches = Store(spark, store_dir), 2 * FOLDERS_PER_PARTITION + 2
     for number in range(batches):
