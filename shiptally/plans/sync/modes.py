@@ -78,7 +78,7 @@ def load_records(commit: Commit, records: DataFrame, kinds: Sequence[StreamKind]
     rejudged = {k.name: _rejudged(store, k, runs) for k in kinds if k.name in seen["overtaken"]}
     accepted = (
         records.where("reason IS NULL")
-        .join(runs.select(*RUN, "saved_cursor", "is_latest"), RUN)
+        .join(runs.select(*RUN, "kind", "saved_cursor", "is_latest"), [*RUN, "kind"])
         .where("saved_cursor IS NULL OR cursor > saved_cursor")
     )
 
@@ -211,6 +211,7 @@ def _accepted_table(kind: StreamKind) -> str:
 
 def _rejudged(store: Store, kind: StreamKind, runs: DataFrame) -> DataFrame:
     """The records that streams with an overtaken run have accepted, and whether that `holds`."""
+    runs = runs.where(F.col("kind") == kind.name)
     cursors = having_keys_of(runs, runs.where("is_overtaken"), "stream")
     holds = f"saved_cursor IS NULL OR {kind.comparable(kind.cursor)} > saved_cursor"
     accepted = store.read(_accepted_table(kind)).join(cursors.select(*RUN, "saved_cursor"), RUN)

@@ -28,6 +28,26 @@ KNOWN_KINDS = tuple(kinds_of(CONVERSIONS))
 LINE_ID = "struct<run_started_at:timestamp,origin:string,file:string,line_number:bigint>"
 
 
+# Spark counts 4 MB for opening a file. Here it is worth about as much as parsing this many bytes.
+OPEN_COST_BYTES = 64 << 10
+
+
+def for_small_files(spark: SparkSession) -> SparkSession:
+    """A session like the given one, in which the number of tasks follows bytes rather than files.
+
+    By default Spark lists each file of a batch in a task of its own, and reads only a few per task.
+    """
+    session, listing_tasks = spark.newSession(), spark.sparkContext.defaultParallelism
+    own = {
+        "spark.sql.files.openCostInBytes": OPEN_COST_BYTES,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
+    }
+    for name, value in (spark.conf.getAll | own).items():
+        if value != session.conf.get(name, None):
+            session.conf.set(name, value)
+    return session
+
+
 def follow_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The lines of the files that land below a folder, each with its run, `file` and `split`."""
 
@@ -94,7 +114,7 @@ def sync_landed_files(
     that the stream tables hold, with where it came from and its cursor if that is a time.
     """
     store_dir = open_store(spark, store_dir).folder.path
-    lines = follow_files(spark, folder, files_per_batch)
+    lines = follow_files(for_small_files(spark), folder, files_per_batch)
     start(landed_files_job(kinds), store_dir, lines, availableNow=True).awaitTermination()
     store = Store(spark, store_dir)
     columns = {"line_id": LINE_ID, "stream": "string", "emitted_at": "bigint"}

@@ -3,7 +3,7 @@ import json
 from shiptally.plans.sync.catalog import Field, Mode, StreamKind
 from shiptally.plans.sync.modes import QUARANTINE, read_stream, saved_cursors
 from shiptally.sources import Commit, Store
-from shiptally.streaming import sync_landed_files
+from shiptally.streaming import landed, sync_landed_files
 from tests.support import at, line, rows, stopped_at
 
 FIELDS = {
@@ -65,3 +65,23 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     sync_landed_files(session, str(tmp_path / "landing"), store_dir, KINDS)
     jobs = read_stream(Store(spark, store_dir), "c__ci__jobs")
     assert rows(jobs, "id", "line_id.line_number") == [(n, n) for n in range(1, 301)]
+
+
+def test_the_tasks_of_a_batch_follow_its_bytes_not_its_files(
+    spark, tmp_path, store_dir, monkeypatch
+):
+    session, folder, tasks, numbered = spark.newSession(), tmp_path / "landing", [], landed.numbered
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    folder.mkdir()
+    for number in range(100):
+        (folder / f"{number}.jsonl").write_text(printed("rollouts", share=1))
+
+    def counting(lines):
+        tasks.append(lines.rdd.getNumPartitions())
+        return numbered(lines)
+
+    monkeypatch.setattr(landed, "numbered", counting)
+    sync_landed_files(session, str(folder), store_dir, KINDS)
+    assert rows(Store(spark, store_dir).read("sync_runs"), "sum(records)") == [(100,)]
+    assert tasks == [2]
