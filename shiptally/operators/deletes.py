@@ -7,7 +7,8 @@ happened to a row before its last removal is void, and the rest is a plain upser
 
 The timeline is partitioned like the models. Of both, a batch reads only the buckets of the rows
 concerned and the slots of the origins that it deletes. The stored rows of a model are compared with
-the timeline only if a load or another job has written to it.
+the timeline only if a load or another job has written to it. Which rows change, and where they lie,
+is worked out for all models at once, and each model's merge reads just its own part of that.
 """
 
 from collections.abc import Collection
@@ -20,11 +21,11 @@ from shiptally.model.spec import TEXT
 from shiptally.operators.asof import as_of_join
 from shiptally.operators.fanout import Changes
 from shiptally.operators.frames import splittable, union_all
-from shiptally.operators.merge import merge_model, merge_rows
+from shiptally.operators.merge import folders_holding, merge_model, merge_rows
 from shiptally.operators.sieve import Keys
 from shiptally.operators.upsert import POSITION, remains_after, restore
 from shiptally.sources import Commit, Store
-from shiptally.sources.scratch import materialize, materialize_measuring
+from shiptally.sources.scratch import materialize, materialize_measuring, part
 from shiptally.sources.tables import Partitioning, Table
 
 ROW = ["model", "id"]
@@ -98,11 +99,18 @@ class DeleteLedger:
             added = union_all([added, self._enter_stored_rows(self._shared, targeted, calls)])
         fates = self._enter_removals(targeted, added, calls)
         self._fates, self._models = materialize_measuring(
-            fates.selectExpr("*", "NOT removed_at <=> before AS redone"),
+            fates.selectExpr("*", "NOT removed_at <=> before AS redone").hint("rebalance", "model"),
+            by="model",
             removed=F.collect_set("model"),
             redone=F.expr("collect_set(IF(redone, model, NULL))"),
             stored_redone=F.expr("collect_set(IF(redone AND was_stored, model, NULL))"),
         )
+        # Ids serve only to find stored rows, so a batch into an empty store does not list them.
+        self._changed = self._holding = None
+        if (written := list(filter(store.has_written, models))) or self._shared:
+            changed = union_all([self._named, self._fates.where("redone")]).select(ROW).distinct()
+            self._changed = materialize(changed.hint("rebalance", "model"), by="model")
+            self._holding = folders_holding(store, written, self._changed)
 
     @property
     def models_to_redo(self) -> list[str]:
@@ -110,14 +118,14 @@ class DeleteLedger:
         return self._models["redone"]
 
     def writes_to_repeat(self) -> DataFrame:
-        """The `position` of each earlier write that a row which is built again still needs.
+        """Model and `position` of each earlier write that a row which is built again still needs.
 
         A delete that comes on time leaves none.
         """
         redone = self._fates.where("redone").select(*ROW, "removed_at")
         writes = _rows_with(self._earlier, redone.select(ROW)).join(redone, ROW)
         is_needed = "NOT was_stored AND coalesce(position >= removed_at, true)"
-        return writes.where(is_needed).select("position")
+        return writes.where(is_needed).select("model", "position")
 
     def apply(self, changes: Changes, earlier: DataFrame | None) -> None:
         """Upsert what is not void of a model's new changes.
@@ -127,11 +135,10 @@ class DeleteLedger:
         another job has set the row's origin, it also keeps all that was written since the removal.
         """
         model, rows = changes.model.name, changes.rows
-        fates, ids = (frame.where(F.col("model") == model) for frame in (self._fates, self._named))
+        fates = part(self._fates, "model", model)
         redone = fates.where("redone")
         if model in self.models_to_redo:
             rows = union_all([rows, earlier.join(redone, "id", "left_semi")])
-            ids = union_all([ids, redone])
         if model in self._models["removed"]:
             void = F.expr("change.id = fate.id AND change.position < fate.removed_at")
             rows = rows.alias("change").join(fates.alias("fate"), void, "left_anti")
@@ -149,7 +156,8 @@ class DeleteLedger:
             removed = touched.join(shared.select("id", "removed_at"), "id")
             return restore(merged, remains_after(removed, "removed_at", changes.model.key))
 
-        merge_model(self._commit, changes.model, ids, merge)
+        ids = rows if self._changed is None else part(self._changed, "model", model)
+        merge_model(self._commit, changes.model, ids, merge, self._holding)
         if model not in self._shared:
             self._commit.sign(model, self._name)
 

@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from functools import cache
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shiptally.sources import Commit
 from shiptally.sources.layout import SCHEMAS, ddl
 
 START = datetime(2025, 7, 1, tzinfo=timezone.utc)
@@ -124,12 +126,36 @@ def _assert_close(actual: list[tuple], expected: list[tuple]) -> None:
 def shuffled(frame: DataFrame, column: str) -> int:
     """Compute a frame, and count the rows that are shuffled together with a column."""
 
+    def is_counted(node) -> bool:
+        return node.nodeName() == "Exchange" and column in node.schema().catalogString()
+
+    return _summed(frame, "shuffleRecordsWritten", is_counted)
+
+
+def scanned(frame: DataFrame) -> int:
+    """Compute a frame, and count the rows that it reads from Parquet files."""
+    return _summed(frame, "numOutputRows", lambda node: node.nodeName().startswith("Scan parquet"))
+
+
+@contextmanager
+def scans_by_table() -> Iterator[Counter]:
+    """Count, for each table of a store that the block writes, the rows that are read to do so."""
+    counts, write = Counter(), Commit._write
+
+    def counting(commit, table, frame, *others):
+        counts[table] += scanned(frame)
+        return write(commit, table, frame, *others)
+
+    with patch.object(Commit, "_write", counting):
+        yield counts
+
+
+def _summed(frame: DataFrame, metric: str, is_counted: Callable[..., bool]) -> int:
     def below(node) -> int:
         if "QueryStage" in node.nodeName():
             return below(node.plan())
         children = (node.children().apply(n) for n in range(node.children().size()))
-        is_counted = node.nodeName() == "Exchange" and column in node.schema().catalogString()
-        own = node.metrics().apply("shuffleRecordsWritten").value() if is_counted else 0
+        own = node.metrics().apply(metric).value() if is_counted(node) else 0
         return own + sum(map(below, children))
 
     execution = frame.select("*")._jdf.queryExecution()
