@@ -13,7 +13,7 @@ from datetime import datetime
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from shiptally.operators.frames import having_keys_of, newest_per_key, union_all
@@ -53,12 +53,10 @@ def sync_streams(
         return
     is_due = reduce(or_, ((F.col("kind") == name) & new for name, new in is_new.items()))
     with temporary_steps(), store.commit() as commit:
-        parsed = parse_once(fresh, kinds)
-        steps = [
-            partial(load_records, commit, parsed.where(F.isnull("kind") | is_due), kinds),
-            partial(_mark_progress, commit, kinds, fresh, connections),
-        ]
-        concurrently(store.spark, lambda step: step(), steps)
+        landed = Observation()
+        parsed = parse_once(fresh.observe(landed, F.max("line_id").alias("last")), kinds)
+        load_records(commit, parsed.where(F.isnull("kind") | is_due), kinds)
+        _mark_progress(commit, kinds, landed.get["last"], connections)
 
 
 def parse_once(lines: DataFrame, kinds: Sequence[StreamKind]) -> DataFrame:
@@ -73,6 +71,7 @@ def load_records(commit: Commit, records: DataFrame, kinds: Sequence[StreamKind]
     runs, seen = materialize_measuring(
         _runs_with_saved_cursor(store, records, kinds),
         landed=F.expr("collect_set(IF(has_landed, kind, NULL))"),
+        resumed=F.expr("collect_set(IF(has_landed AND saved_cursor IS NOT NULL, kind, NULL))"),
         overtaken=F.expr("collect_set(IF(is_overtaken, kind, NULL))"),
     )
     rejudged = {k.name: _rejudged(store, k, runs) for k in kinds if k.name in seen["overtaken"]}
@@ -94,9 +93,10 @@ def load_records(commit: Commit, records: DataFrame, kinds: Sequence[StreamKind]
         else:
             _deduplicate(commit, kind, new, rejudged.get(kind.name))
 
+    resumed = accepted.where(F.col("kind").isin(seen["resumed"]))
     steps = [
         *(partial(load, kind) for kind in kinds),
-        partial(_log_runs, commit, runs, accepted, *rejudged.values()),
+        partial(_log_runs, commit, runs, resumed, *rejudged.values()),
         partial(commit.append, QUARANTINE, unusable(records)),
     ]
     concurrently(store.spark, lambda step: step(), steps)
@@ -168,13 +168,14 @@ def _runs_with_saved_cursor(
     """One row per stream and run, logged or new, with the cursor that the run starts from.
 
     A run `has_landed` if it has new records, and `is_overtaken` if it has accepted earlier ones
-    against a lower cursor than that.
+    against a lower cursor than that. `usable` counts the new records that only a cursor can refuse.
     """
     modes = F.create_map(*(F.lit(text) for kind in kinds for text in (kind.name, kind.mode.value)))
     incremental = F.col("mode").isin([mode.value for mode in INCREMENTAL])
+    is_usable = F.expr("reason IS NULL AND run_started_at IS NOT NULL").alias("is_usable")
     landed = (
         records.where("kind IS NOT NULL")
-        .select(*RUN, "kind", "cursor", modes[F.col("kind")].alias("mode"))
+        .select(*RUN, "kind", "cursor", modes[F.col("kind")].alias("mode"), is_usable)
         .selectExpr("*", "1 AS records", "0 AS accepted", f"CAST(NULL AS {CURSOR}) AS saved_cursor")
         .withColumns({"top_cursor": F.when(incremental, F.col("cursor")), "is_new": F.lit(True)})
     )
@@ -185,6 +186,7 @@ def _runs_with_saved_cursor(
         .agg(
             F.sum("records").alias("records"),
             F.sum("accepted").alias("accepted"),
+            F.count_if("is_usable").alias("usable"),
             F.max("top_cursor").alias("top_cursor"),
             F.max("saved_cursor").alias("judged_by"),
             (F.count("is_new") > 0).alias("has_landed"),
@@ -265,13 +267,18 @@ def _newest(kind: StreamKind, records: DataFrame, *stored: DataFrame) -> DataFra
     )
 
 
-def _log_runs(commit: Commit, runs: DataFrame, accepted: DataFrame, *rejudged: DataFrame) -> None:
+def _log_runs(commit: Commit, runs: DataFrame, resumed: DataFrame, *rejudged: DataFrame) -> None:
+    """A run without a saved cursor accepts all that is `usable`, so its records are not read.
+
+    `resumed` has the accepted records of the kinds in which a new run does start from a cursor.
+    """
     upheld = (rows.where("holds").select(RUN) for rows in rejudged)
-    records = [accepted.selectExpr(*RUN, "true AS is_new"), *upheld]
-    tally = [F.count("is_new").alias("new"), F.count("*").alias("valid")]
+    records = [resumed.selectExpr(*RUN, "true AS is_new"), *upheld]
+    tally = [F.count("is_new").alias("new"), F.count_if(F.isnull("is_new")).alias("upheld")]
     counted = runs.join(union_all(records).groupBy(*RUN).agg(*tally), RUN, "left")
-    total = F.expr("IF(is_overtaken, coalesce(valid, 0), accepted + coalesce(new, 0))")
-    passing = "new", "valid", "is_latest", "is_overtaken", "has_landed"
+    earlier = F.expr("IF(is_overtaken, coalesce(upheld, 0), accepted)")
+    total = earlier + F.expr("IF(saved_cursor IS NULL, usable, coalesce(new, 0))")
+    passing = "new", "upheld", "usable", "is_latest", "is_overtaken", "has_landed"
     commit.replace(RUN_LOG, counted.withColumn("accepted", total).drop(*passing))
 
 
@@ -290,9 +297,9 @@ def _is_new(store: Store, kind: StreamKind) -> Column:
 
 
 def _mark_progress(
-    commit: Commit, kinds: Sequence[StreamKind], lines: DataFrame, connections: Sequence[str]
+    commit: Commit, kinds: Sequence[StreamKind], last: int | None, connections: Sequence[str]
 ) -> None:
-    store, last = commit.store, lines.agg(F.max("line_id")).first()[0]
+    store = commit.store
     for kind in kinds if last is not None else ():
         mark, ahead = landed_mark(kind), _ahead(store, kind)
         if connections:
