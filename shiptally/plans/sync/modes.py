Let each stream read only its own lines in refresh_sources_to_dashboards

Symptom: Every kind of stream, and the quarantine, scanned all parsed lines of its feed to pick out its own, so reads grew with lines times kinds.
Evidence: On three executors over sf0.01, syncing 4,104 lines of 17 kinds read 61,786 rows.
Fix: Parsed lines are written to one folder per target table, with a file kept open for each instead of a sort, and every load prunes the other folders.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2420 -> 2444 s, shuffle 2.59 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 3.09 GB, longest task 33 -> 34 s, peak JVM execution memory of a task 251 -> 251 MB; at 6 GB of input CPU 6966 -> 6541 s, shuffle 22.59 -> 22.05 GB, spill 0.00 -> 0.00 GB, read 20.56 -> 14.09 GB, longest task 122 -> 142 s, peak JVM execution memory of a task 453 -> 503 MB; with hot keys, at 1 GB of input CPU 2420 -> 2304 s, shuffle 2.59 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 3.09 GB, longest task 29 -> 35 s, peak JVM execution memory of a task 251 -> 251 MB.

@@ -23,7 +23,12 @@ from shiptally.plans.sync.changes import append_logged, merge_logged
 from shiptally.plans.sync.records import of_kind, read_connector_output, read_records, unusable
 from shiptally.session import concurrently
 from shiptally.sources import Commit, Store
-from shiptally.sources.scratch import materialize, materialize_measuring, temporary_steps
+from shiptally.sources.scratch import (
+    materialize,
+    materialize_measuring,
+    temporary_steps,
+    without_sorting,
+)
 from shiptally.sources.tables import Partitioning
 
 RUN_LOG = "sync_runs"
@@ -60,14 +65,20 @@ def sync_streams(
 
 
 def parse_once(lines: DataFrame, kinds: Sequence[StreamKind]) -> DataFrame:
-    """`read_records`, written out: each later step reads only its columns, in bounded splits."""
-    return materialize(read_records(lines, kinds))
+    """`read_records`, written out so that each later step reads only its own rows and columns.
+
+    They are partitioned by the `table` that a line is for, which is null if it is for none.
+    """
+    tables = F.create_map(*(F.lit(text) for kind in kinds for text in (kind.name, kind.table)))
+    table = F.when(F.isnull("reason"), tables[F.col("kind")]).otherwise(QUARANTINE)
+    with without_sorting(lines.sparkSession, partitions=len(kinds) + 2):
+        return materialize(read_records(lines, kinds).withColumn("table", table), by="table")
 
 
 def load_records(commit: Commit, records: DataFrame, kinds: Sequence[StreamKind]) -> None:
     """Load what `parse_once` makes of lines that the store has not seen."""
     store = commit.store
-    records = records.where(F.isnull("kind") | F.col("kind").isin([kind.name for kind in kinds]))
+    records = records.where(F.isnotnull("table"))
     runs, seen = materialize_measuring(
         _runs_with_saved_cursor(store, records, kinds),
         landed=F.expr("collect_set(IF(has_landed, kind, NULL))"),
@@ -82,22 +93,23 @@ def load_records(commit: Commit, records: DataFrame, kinds: Sequence[StreamKind]
     )
 
     def load(kind: StreamKind) -> None:
-        new = of_kind(accepted, kind)
+        own = accepted.where(F.col("table") == kind.table)
+        new = of_kind(own, kind)
         if kind.name not in seen["landed"]:
             like = _newest(kind, new) if kind.mode in DEDUPLICATED else new
             commit.create(kind.table, like, _partitioning(kind))
         elif kind.mode == Mode.OVERWRITE:
-            _overwrite(commit, kind, of_kind(accepted.where("is_latest"), kind), runs)
+            _overwrite(commit, kind, of_kind(own.where("is_latest"), kind), runs)
         elif kind.mode == Mode.APPEND:
             _append(commit, kind, new, rejudged.get(kind.name))
         else:
             _deduplicate(commit, kind, new, rejudged.get(kind.name))
 
-    resumed = accepted.where(F.col("kind").isin(seen["resumed"]))
+    is_resumed = F.col("table").isin([kind.table for kind in kinds if kind.name in seen["resumed"]])
     steps = [
         *(partial(load, kind) for kind in kinds),
-        partial(_log_runs, commit, runs, resumed, *rejudged.values()),
-        partial(commit.append, QUARANTINE, unusable(records)),
+        partial(_log_runs, commit, runs, accepted.where(is_resumed), *rejudged.values()),
+        partial(commit.append, QUARANTINE, unusable(records.where(F.col("table") == QUARANTINE))),
     ]
     concurrently(store.spark, lambda step: step(), steps)
 

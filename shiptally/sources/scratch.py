@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 
 from shiptally.sources.files import NewFolder
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 _STEP_FOLDERS: WeakKeyDictionary[DataFrame, NewFolder] = WeakKeyDictionary()
 _TEMPORARY: ContextVar[list[NewFolder]] = ContextVar("temporary steps")
 
@@ -37,6 +39,18 @@ def parquet_writer(frame: DataFrame) -> DataFrameWriter:
     return frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
 
 
+@contextmanager
+def without_sorting(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Let the block's writes to so few `partitions` keep a file open for each, and sort nothing."""
+    usual = spark.conf.get(OPEN_FILES_SETTING)
+    # Spark falls back to sorting as soon as the limit is reached, not when it is exceeded.
+    spark.conf.set(OPEN_FILES_SETTING, partitions + 1)
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES_SETTING, usual)
+
+
 def materialize(
     frame: DataFrame, read_with: SparkSession | None = None, by: str | None = None
 ) -> DataFrame:

@@ -1,11 +1,14 @@
 """How often a sync reads its lines. All lines, the corrupt ones too, are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from shiptally.plans.sync.catalog import LABELS, PULL_REQUESTS, REPOSITORIES
-from shiptally.plans.sync.modes import QUARANTINE, RUN_LOG, landed_mark, sync_streams
+from shiptally.plans.sync.modes import QUARANTINE, RUN_LOG, landed_mark, parse_once, sync_streams
 from shiptally.sources import Export, Store
+from shiptally.sources.scratch import OPEN_FILES_SETTING
 from tests.support import line, rows, scans_by_table
 
 LINES = 200
@@ -89,3 +92,30 @@ def test_run_counts_with_nulls_repeats_and_a_late_run(store, feed):
     quarantined = rows(store.read(QUARANTINE), "line_id", "reason")
     assert quarantined == [(3, "corrupt"), (4, "no_key"), (6, "no_key")]
     assert store.mark(landed_mark(LABELS)) == 12
+
+
+def test_each_table_reads_only_its_own_lines_however_they_are_mixed(store, feed):
+    lines = [label(n, 0) for n in range(LINES)]
+    lines[50], lines[150] = request(50, 0, 1, day=1), request(150, 1, 1, day=2)
+    lines[100]["line"] = "{"
+    with scans_by_table() as read:
+        sync_streams(store, feed(*lines), [LABELS, PULL_REQUESTS])
+    runs = store.read(RUN_LOG).count()
+    assert read["accepted_pull_requests"] <= 2 + runs
+    assert read[RUN_LOG] <= 2 + 2 * runs
+    assert read[QUARANTINE] == 1
+    assert rows(store.read(PULL_REQUESTS.table), "line_id") == [(150,)]
+    assert store.read(LABELS.table).count() == LINES - 3
+
+
+def test_parsed_lines_are_not_sorted_and_unknown_kinds_add_no_folders(spark, feed):
+    unknown = (line(n, 0, f"a__hub__kind/{n}", id=n) for n in range(2, 6))
+    lines = feed(label(0, 0), label(1, 0) | {"line": None}, *unknown, label(6, 0))
+    usual = spark.conf.get(OPEN_FILES_SETTING)
+    parsed = parse_once(lines, [LABELS])
+    assert len({Path(file).parent for file in parsed.inputFiles()}) == 3
+    assert spark.conf.get(OPEN_FILES_SETTING) == usual
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    write = spark._jsparkSession.sharedState().statusStore().executionsList().last()
+    plan = write.physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan and "Exchange" not in plan
